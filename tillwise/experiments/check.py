@@ -1,7 +1,9 @@
-"""The experiment check: one run decides, for every experiment of a group table, whether the pilot had an effect."""
+"""The experiment check: one run decides, for every experiment of a group table, whether the pilot had an effect.
+
+Shoppers and receipts are CSV exports; the group table is Parquet in the form of `campaigns`.
+"""
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,35 +19,29 @@ OUTLIER_CAP = 1090.844079
 GENDER_WEIGHTS = {0: 0.570202, 1: 0.429798}
 
 
-class CheckInputs(NamedTuple):
-    """URIs of the shoppers and receipts (CSV) and of the group table (Parquet)."""
-
-    shoppers: str
-    receipts: str
-    groups: str
-
-
-def _mean_purchase(spark: SparkSession, inputs: CheckInputs) -> DataFrame:
-    shoppers = read_delimited(spark, inputs.shoppers, SCHEMAS["shoppers"], multiline=True)
-    receipts = read_delimited(spark, inputs.receipts, SCHEMAS["receipts"])
-    enrolled = members(read_parquet(spark, inputs.groups, SCHEMAS["campaigns"]))
-    metrics = user_metric(enrolled, receipts, "purchase_sum", during(), "metric", aggregate="mean")
-    return metrics.join(shoppers.select("customer_id", "gender"), "customer_id")
+def _mean_purchase(spark: SparkSession, shoppers: str, receipts: str, groups: str) -> DataFrame:
+    profiles = read_delimited(spark, shoppers, SCHEMAS["shoppers"], multiline=True)
+    purchases = read_delimited(spark, receipts, SCHEMAS["receipts"])
+    enrolled = members(read_parquet(spark, groups, SCHEMAS["campaigns"]))
+    metrics = user_metric(enrolled, purchases, "purchase_sum", during(), "metric", aggregate="mean")
+    return metrics.join(profiles.select("customer_id", "gender"), "customer_id")
 
 
 def check_experiments(
-    spark: SparkSession, inputs: CheckInputs, outlier_cap: float = OUTLIER_CAP, alpha: float = 0.05
+    spark: SparkSession, shoppers: str, receipts: str, groups: str, outlier_cap: float = OUTLIER_CAP, alpha: float = 0.05
 ) -> DataFrame:
     """Student's test of the mean purchase per user, as it is ('plain') and with outliers 'capped'."""
     variants = stacked("method", "value", {"plain": "metric", "capped": cap("metric", outlier_cap)})
-    tests = t_test(_mean_purchase(spark, inputs).select("*", variants), "value", ["experiment_id", "method"])
+    metrics = _mean_purchase(spark, shoppers, receipts, groups).select("*", variants)
+    tests = t_test(metrics, "value", ["experiment_id", "method"])
     figures = "n_control", "n_pilot", "mean_control", "mean_pilot", "t_stat", "p_value"
     return tests.select("experiment_id", "method", *figures, is_significant(alpha=alpha).alias("has_effect"))
 
 
 def check_experiments_stratified(
-    spark: SparkSession, inputs: CheckInputs, weights: Mapping[int, float] = GENDER_WEIGHTS, alpha: float = 0.05
+    spark: SparkSession, shoppers: str, receipts: str, groups: str, weights: Mapping = GENDER_WEIGHTS, alpha: float = 0.05
 ) -> DataFrame:
-    """The same metric post-stratified by gender, which removes chance imbalance between the arms."""
-    tests = poststratified_test(_mean_purchase(spark, inputs), "gender", "metric", weights, ["experiment_id"])
+    """Test the mean purchase per user post-stratified by gender, which removes chance imbalance between the arms."""
+    metrics = _mean_purchase(spark, shoppers, receipts, groups)
+    tests = poststratified_test(metrics, "gender", "metric", weights, ["experiment_id"])
     return tests.withColumn("has_effect", is_significant(alpha=alpha))

@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training loops repeat a few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,9 +33,10 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def shard_count(rows: int, rows_per_shard: int, at_least: int = 1) -> int:
-    """How many hash shards keep each near or below `rows_per_shard` rows."""
-    return max(at_least, math.ceil(rows / rows_per_shard))
+def shard_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
+    """Hash shards for a table: one per core if each then has `fewest_rows`, and more to stay below `most_rows`."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
+    return max(1, worthwhile, math.ceil(rows / most_rows))
 
 
 def concurrently(spark: SparkSession, work: Callable, items: Iterable, threads: int = 6) -> list:

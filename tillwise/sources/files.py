@@ -1,13 +1,16 @@
 """Delimited text, JSON records, word-vector files and published outputs."""
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillwise.sources.storage import latest_version, mark_complete, new_version
+from tillwise.sources.storage import latest_version, mark_complete, new_version, write_text
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +79,15 @@ def read_published(
 
 def report(spark: SparkSession, figures: Sequence[Mapping], folder: str) -> None:
     """Log a job's few summary figures and publish them as JSON lines."""
-    for line in figures:
-        log.info("%s: %s", folder.rsplit("/", 1)[-1], dict(line))
-    if figures:
-        publish(spark.createDataFrame(pa.Table.from_pylist(list(figures))).coalesce(1), folder, "json")
+    lines, version = [json.dumps(dict(line), default=str, ensure_ascii=False) for line in figures], new_version(folder)
+    for line in lines:
+        log.info("%s: %s", folder.rsplit("/", 1)[-1], line)
+    write_text(spark, f"{version}/report.json", "".join(f"{line}\n" for line in lines))
+    mark_complete(spark, version)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as a model's nodes, as a local relation that needs no job to read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -6,6 +6,7 @@ the newest complete one, so a failed or concurrent run never exposes half a tabl
 
 import tempfile
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,19 @@ def _resolve(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Create a small file, such as a model's description."""
+    filesystem, path = _resolve(spark, uri)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, uri: str) -> str:
+    filesystem, path = _resolve(spark, uri)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def new_version(folder: str, label: str | None = None) -> str:
     """An unused path under `folder` that sorts by `label`, by default the current UTC time."""
     label = label or datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
