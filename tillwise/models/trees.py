@@ -129,6 +129,11 @@ class HeapTrees(Fitted):
     threshold: list[list[float]]
     leaf: list[list[float]]
 
+    @classmethod
+    def together(cls, ensembles: Sequence["HeapTrees"]) -> "HeapTrees":
+        parts = zip(*((ensemble.feature, ensemble.threshold, ensemble.leaf) for ensemble in ensembles))
+        return cls(*(list(chain(*part)) for part in parts))
+
     def total(self, values: Col) -> Column:
         """The sum of the trees' predictions for an array of features. The plan doesn't grow with the trees."""
         width = len(self.leaf[0])

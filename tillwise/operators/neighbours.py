@@ -1,0 +1,281 @@
+"""Nearest-neighbour joins of two tables of vectors.
+
+Items are divided into cells around learned centres, and a query visits only the cells that can hold one of
+its neighbours. Each task gets a tile of bounded size, multiplies it out in NumPy and emits k rows per query,
+so candidate pairs are never shuffled. Large cells are cut by hash into several tiles.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.columns import literal_array
+from tillwise.functions.hashing import seeded_hash, uniform_index
+from tillwise.functions.vectors import to_matrix, to_ragged
+from tillwise.operators.ordered import top_k_per_group
+from tillwise.session import parallelism
+from tillwise.sources.storage import checkpoint
+
+TILE_ROWS = 32_768
+_MAX_CELLS, _SAMPLE_PER_CELL = 4096, 32
+_COSTS_PER_STEP, _COSTS_PER_TASK = 2**20, 2**21
+_DECIMALS = 9
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    squares = left @ (-2 * right.T)
+    squares += np.einsum("ij,ij->i", left, left)[:, None]
+    squares += np.einsum("ij,ij->i", right, right)
+    return np.maximum(squares, 0, out=squares)
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
+class Metric:
+    """How rows are compared. A cost is lower for a better match; the reported measure is `sign` times the cost."""
+
+    sign = 1
+
+    def points(self, rows: pa.Table) -> np.ndarray:
+        """Coordinates by which rows are assigned to cells."""
+        return to_matrix(rows["vec"])
+
+    def tile(self, queries: pa.Table, items: pa.Table) -> tuple[Callable, Callable | None]:
+        """A function from a slice of the queries to their costs against all items, and one that recomputes
+        chosen (query, item) positions precisely, or None if the first is precise already."""
+        raise NotImplementedError
+
+    def cell_costs(self, points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per point and cell: how promising the cell is, and a cost that none of its items can go below."""
+        distances = squared_distances(points, centres)
+        return distances, np.full_like(distances, -np.inf)
+
+
+class Euclidean(Metric):
+    def tile(self, queries, items):
+        left, right = self.points(queries), self.points(items)
+        centred_left, centred_right = left - right.mean(axis=0), right - right.mean(axis=0)
+
+        def costs(rows: slice) -> np.ndarray:
+            return self.sign * np.sqrt(squared_distances(centred_left[rows], centred_right))
+
+        return costs, lambda rows, columns: self.sign * np.linalg.norm(left[rows] - right[columns], axis=1)
+
+    def cell_costs(self, points, centres, radii):
+        squares = squared_distances(points, centres)
+        apart = np.sqrt(squared_distances(centres[squares.argmin(axis=1)], centres))
+        to_border = (squares - squares.min(axis=1, keepdims=True)) / (2 * apart + 1e-6)
+        return squares, np.maximum(np.sqrt(squares) - radii, to_border)
+
+
+class Farthest(Euclidean):
+    sign = -1
+
+    def cell_costs(self, points, centres, radii):
+        reach = np.sqrt(squared_distances(points, centres)) + radii
+        return -reach, -reach
+
+
+class InnerProduct(Metric):
+    sign = -1
+
+    def tile(self, queries, items):
+        left, right = -self.points(queries), self.points(items).T
+        return (lambda rows: left[rows] @ right), None
+
+    def cell_costs(self, points, centres, radii):
+        at_centre = -points @ centres.T
+        return at_centre, at_centre - np.outer(np.linalg.norm(points, axis=1), radii)
+
+
+class Cosine(InnerProduct):
+    def points(self, rows):
+        return unit_rows(to_matrix(rows["vec"]))
+
+
+METRICS = {"l2": Euclidean(), "farthest": Farthest(), "inner_product": InnerProduct(), "cosine": Cosine()}
+
+
+def _forbidden(queries: pa.Table, items: pa.Table, exclude_self: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The (query, item) positions of a tile that must not be returned, ordered by query."""
+    rows, ids = [np.arange(len(queries) * exclude_self)], [queries["id"].combine_chunks()[: len(queries) * exclude_self]]
+    if "excluded" in queries.column_names:
+        listed, offsets = to_ragged(queries["excluded"])
+        rows.append(np.arange(len(queries)).repeat(np.diff(offsets)))
+        ids.append(listed)
+    wanted = pa.concat_arrays([part.cast(items["id"].type) for part in ids])
+    rows, columns = np.concatenate(rows), pc.index_in(wanted, items["id"].combine_chunks()).fill_null(-1).to_numpy()
+    order = np.argsort(rows[columns >= 0], kind="stable")
+    return rows[columns >= 0][order], columns[columns >= 0][order]
+
+
+def best_in_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric, exclude_self: bool) -> pa.Table:
+    """Each query's k best items of one tile, by rounded cost and then by id."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(queries) and len(items):
+        items = items.sort_by("id")
+        costs_of, recompute = metric.tile(queries, items)
+        barred_rows, barred_columns = _forbidden(queries, items, exclude_self)
+        step, last = max(1, _COSTS_PER_STEP // len(items)), min(k, len(items)) - 1
+        for start in range(0, len(queries), step):
+            costs = costs_of(slice(start, start + step))
+            barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
+            costs[barred_rows[barred] - start, barred_columns[barred]] = np.inf
+            # The margin keeps everything that could tie with the k-th once costs are precise and rounded.
+            kth = np.partition(costs, last, axis=1)[:, last, None]
+            rows, columns = np.nonzero(costs < kth + 1e-6 * (1 + np.abs(kth)))
+            precise = recompute(rows + start, columns) if recompute else costs[rows, columns]
+            order = np.lexsort((precise.round(_DECIMALS), rows))
+            ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            kept = order[ranks < k]
+            found.append((rows[kept] + start, ranks[ranks < k] + 1, columns[kept], precise[kept]))
+    rows, ranks, columns, costs = map(np.concatenate, zip(*found))
+    neighbours = {"rank": ranks.astype(np.int32), "neighbour_id": items["id"].take(columns), "cost": costs}
+    return pa.table({"id": queries["id"].take(rows), **neighbours})
+
+
+class _Cells(NamedTuple):
+    """Items with their `cell`, and per cell its size, centre and radius."""
+
+    items: DataFrame
+    sizes: np.ndarray
+    centres: np.ndarray | None = None
+    radii: np.ndarray | None = None
+
+
+def _learn_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """A few steps of k-means. The centres only steer the search; no result depends on them."""
+    centres = np.unique(sample[:count], axis=0)
+    for _ in range(4):
+        chunks = np.array_split(sample, 1 + len(sample) * len(centres) // _COSTS_PER_STEP)
+        nearest = np.concatenate([squared_distances(chunk, centres).argmin(axis=1) for chunk in chunks])
+        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
+        np.add.at(sums, nearest, sample)
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
+def _into_cells(items: DataFrame, count: int, metric: Metric) -> _Cells:
+    sample = items.orderBy(seeded_hash("centres", "id")).limit(max(count * _SAMPLE_PER_CELL, 4096)).toArrow()
+    centres = _learn_centres(metric.points(sample), count)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            squares = squared_distances(metric.points(pa.table(batch)), centres)
+            placed = batch.append_column("cell", pa.array(squares.argmin(axis=1), pa.int32()))
+            yield placed.append_column("radius", pa.array(np.sqrt(squares.min(axis=1))))
+
+    placed = checkpoint(items.mapInArrow(assign, items.withColumns({"cell": F.lit(0), "radius": F.lit(0.0)}).schema))
+    sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
+        sizes[cell], radii[cell] = size, radius
+    return _Cells(placed.drop("radius"), sizes, centres, radii)
+
+
+def _route(queries: DataFrame, cells: _Cells, metric: Metric, probes: int) -> DataFrame:
+    """Add `cells`: the most promising ones or, for queries that have a `bound`, all others that could beat it."""
+    centres, radii, empty = cells.centres, cells.radii, cells.sizes == 0
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = _COSTS_PER_STEP // len(centres)
+        for chunk in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            promise, floor = metric.cell_costs(metric.points(pa.table(chunk)), centres, radii)
+            wanted = np.where(empty, np.inf, promise).argsort(axis=1).argsort(axis=1) < probes
+            if "bound" in chunk.column_names:
+                visited, offsets = to_ragged(chunk["cells"])
+                bound = chunk["bound"].fill_null(np.inf).to_numpy()[:, None]
+                wanted = floor < bound + 1e-6 * (1 + np.abs(bound))
+                wanted[np.arange(len(chunk)).repeat(np.diff(offsets)), visited.to_numpy()] = False
+                chunk = chunk.drop_columns(["bound", "cells"])
+            wanted &= ~empty
+            offsets = np.concatenate([[0], wanted.sum(axis=1).cumsum()]).astype(np.int32)
+            yield chunk.append_column("cells", pa.ListArray.from_arrays(offsets, wanted.nonzero()[1].astype(np.int32)))
+
+    schema = queries.drop("bound", "cells").withColumn("cells", F.lit(None).cast("array<int>")).schema
+    return checkpoint(queries.mapInArrow(choose, schema))
+
+
+def _search(
+    routed: DataFrame, cells: _Cells, k: int, metric: Metric, exclude: DataFrame | None, exclude_self: bool, tile_rows: int
+) -> DataFrame:
+    """The best k of every tile that each query is routed to."""
+    spark, visits = routed.sparkSession, routed.withColumn("cell", F.explode("cells")).drop("cells")
+    visitors = np.zeros_like(cells.sizes)
+    for cell, count in visits.groupBy("cell").count().collect():
+        visitors[cell] = count
+    parts, work = np.maximum(1, -(-cells.sizes // tile_rows)), visitors * cells.sizes.astype(float)
+    per_task = max(_COSTS_PER_TASK, work.sum() / spark.sparkContext.defaultParallelism)
+    shards = np.maximum(np.ceil(np.maximum(visitors / TILE_ROWS, work / parts / per_task)), 1).astype(np.int64)
+    first_tile = np.concatenate([[0], np.cumsum(parts * shards)])
+    n_parts, n_shards, base = (literal_array(values, "bigint")[F.col("cell")] for values in (parts, shards, first_tile))
+
+    items = cells.items.withColumn("part", uniform_index(n_parts, "part", "id"))
+    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    if exclude is not None:
+        located = exclude.join(items.select(F.col("id").alias("neighbour_id"), "cell", "part"), "neighbour_id")
+        per_tile = located.groupBy("id", "cell", "part").agg(F.collect_set("neighbour_id").alias("excluded"))
+        visits = visits.join(per_tile, ["id", "cell", "part"], "left")
+    visits = visits.withColumn("shard", uniform_index(n_shards, "shard", "id"))
+    items = items.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+
+    def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        return best_in_tile(left, right, k, metric, exclude_self)
+
+    tile, tasks = (base + F.col("part") * n_shards + F.col("shard")).cast("int"), min(int(first_tile[-1]), 4 * parallelism(spark))
+    # Fresh column identities let the two sides come from the same table.
+    tiled = (side.toDF(*side.columns).withColumn("tile", tile) for side in (visits, items))
+    left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in tiled)
+    query_id, item_id = (side.schema["id"].dataType.simpleString() for side in (routed, cells.items))
+    return left.cogroup(right).applyInArrow(search_tile, f"id {query_id}, rank int, neighbour_id {item_id}, cost double")
+
+
+def knn_join(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int = 10,
+    metric: str | Metric = "l2",
+    exclude: DataFrame | None = None,
+    exclude_self: bool = False,
+    probes: int | None = None,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Each query's k best items as (id, rank, neighbour_id, measure). Both tables have `id` and `vec`.
+
+    Measures are compared to nine decimals and the lower id wins a tie. `exclude` lists (id, neighbour_id) pairs
+    to leave out. The result is exact: a first visit to the most promising cell bounds the k-th cost, and a
+    second goes to every cell that could beat it. With `probes`, only that many cells are visited, which is
+    approximate once there are more cells than probes but grows linearly with the tables.
+    """
+    metric = METRICS[metric] if isinstance(metric, str) else metric
+    queries, items = (checkpoint(items),) * 2 if queries is items else (checkpoint(queries), checkpoint(items))
+    count = items.count()
+
+    def search(routed: DataFrame, cells: _Cells) -> DataFrame:
+        return _search(routed, cells, k, metric, exclude, exclude_self, tile_rows)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_k_per_group(found, ["id"], [F.rint(F.col("cost") * 10**_DECIMALS), "neighbour_id"], k)
+
+    if count <= tile_rows:
+        found = search(queries.withColumn("cells", F.lit([0])), _Cells(items.withColumn("cell", F.lit(0)), np.array([count])))
+    else:
+        if exclude is None:
+            # Of identical items only the first k + 1 can ever be returned, so a mass of copies makes no hot cell.
+            items = top_k_per_group(items, items.drop("id").columns, ["id"], k + 1).drop("rank")
+        cells = _into_cells(items, min(math.ceil(2 * count / tile_rows), _MAX_CELLS), metric)
+        routed = _route(queries, cells, metric, probes or 1)
+        found = best(search(routed, cells))
+        if probes is None:
+            found = checkpoint(found)
+            bounds = found.where(F.col("rank") == k).select("id", F.col("cost").alias("bound"))
+            found = best(found.unionByName(search(_route(routed.join(bounds, "id", "left"), cells, metric, 1), cells)))
+    return found.select("id", "rank", "neighbour_id", (metric.sign * F.col("cost") + 0.0).alias("measure"))

@@ -44,3 +44,8 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable, threads:
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable) -> list:
+    """Run a few different, independent steps side by side and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
