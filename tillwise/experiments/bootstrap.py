@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.experiments.significance import ARMS, in_arm
 from tillwise.functions.columns import lookup, stacked, varies
 from tillwise.functions.hashing import Seed
-from tillwise.operators.relational import Keys, attach, with_group_facts
+from tillwise.operators.relational import Keys, attach
 from tillwise.operators.resampling import replicate_totals
 from tillwise.sources.storage import checkpoint
 
@@ -21,7 +21,6 @@ def _percentile_interval(replicated: DataFrame, statistic: str, by: Keys, alpha:
 
 def stratified_bootstrap(
     df: DataFrame,
-    key: str,
     stratum: str,
     value: str,
     weights: Mapping,
@@ -36,23 +35,23 @@ def stratified_bootstrap(
     """
     cell = [*by, "pilot", stratum]
     counted = lookup(stratum, weights).isNotNull() & F.col(value).isNotNull()
-    units = checkpoint(df.where(counted).select(*cell, key, value))
+    units = checkpoint(df.where(counted).select(*cell, value))
     term = F.when(F.col("pilot"), 1).otherwise(-1) * lookup(stratum, weights) * F.try_divide("total", "n")
     difference = F.when(F.count(term) == 2 * len(weights), F.sum(term)).alias("difference")
 
     cells = units.groupBy(*cell).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
     observed = cells.groupBy(*by).agg(*[F.sum(in_arm(arm, "n")).alias(f"n_{arm}") for arm in ARMS], difference)
-    resampled = replicate_totals(units, [key], {"total": value}, replicates, cell, seed=seed)
+    resampled = replicate_totals(units, [value], replicates, cell, {"total": value}, seed=seed)
     interval = _percentile_interval(resampled.groupBy(*by, "replicate").agg(difference), "difference", by, alpha, "ci")
     return attach(observed.where(F.col("difference").isNotNull()), interval, by)
 
 
 def bootstrap_diff_test(
-    df: DataFrame, key: str, value: str, by: Keys = (), replicates: int = 1000, alpha: float = 0.05, seed: Seed = 0
+    df: DataFrame, value: str, by: Keys = (), replicates: int = 1000, alpha: float = 0.05, seed: Seed = 0
 ) -> DataFrame:
     """The difference in means and its interval; `significant` when the interval excludes 0."""
     one_stratum = df.withColumn("_stratum", F.lit(0))
-    result = stratified_bootstrap(one_stratum, key, "_stratum", value, {0: 1.0}, by, replicates, alpha, seed)
+    result = stratified_bootstrap(one_stratum, "_stratum", value, {0: 1.0}, by, replicates, alpha, seed)
     return result.withColumn("significant", F.coalesce((F.col("ci_low") > 0) | (F.col("ci_high") < 0), F.lit(False)))
 
 
@@ -65,14 +64,16 @@ def _shape_statistics() -> Column:
 
 
 def bootstrap_ci(
-    df: DataFrame, key: str, value: str, by: Keys = (), replicates: int = 2000, alpha: float = 0.05, seed: Seed = 0
+    df: DataFrame, value: str, by: Keys = (), replicates: int = 2000, alpha: float = 0.05, seed: Seed = 0
 ) -> DataFrame:
     """Percentile and reflected intervals for the mean and the skewness of a value."""
-    units = checkpoint(df.select(*by, key, value).dropna(subset=[value]))
-    centred = with_group_facts(units, by, centre=F.when(varies(value), F.avg(value)).otherwise(F.min(value)))
-    powers = {f"m{power}": (F.col(value) - F.col("centre")) ** power for power in (1, 2, 3)}
-    totals = centred.groupBy(*by, "centre").agg(F.count("*").alias("n"), *[F.sum(p).alias(n) for n, p in powers.items()])
-    resampled = replicate_totals(centred, [key], powers, replicates, [*by, "centre"], seed=seed)
+    units = checkpoint(df.select(*by, value).dropna(subset=[value]))
+    centres = checkpoint(units.groupBy(*by).agg(F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("centre")))
+    centred = attach(units, centres, by).withColumn("distance", F.col(value) - F.col("centre"))
+    powers = {f"m{power}": F.col("distance") ** power for power in (1, 2, 3)}
+    sums = [F.sum(power).alias(name) for name, power in powers.items()]
+    totals = centred.groupBy(*by, "centre").agg(F.count("*").alias("n"), *sums)
+    resampled = attach(replicate_totals(centred, ["distance"], replicates, by, powers, seed=seed), centres, by)
 
     keys = [*by, "statistic"]
     interval = _percentile_interval(resampled.select(*by, _shape_statistics()), "estimate", keys, alpha, "pct")

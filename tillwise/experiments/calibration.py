@@ -10,13 +10,12 @@ from tillwise.experiments.significance import ARMS, Sample, compare_means, in_ar
 from tillwise.functions.columns import stacked
 from tillwise.functions.hashing import Seed
 from tillwise.operators.relational import Keys, attach, for_each, named
-from tillwise.operators.resampling import coin_weights, replicate_totals
+from tillwise.operators.resampling import RANDOM_SPLIT, replicate_totals
 from tillwise.sources.storage import checkpoint
 
 
 def resampled_error_rates(
     df: DataFrame,
-    key: str,
     value: str,
     effects_pct: Sequence[float] = (0,),
     by: Keys = (),
@@ -32,9 +31,9 @@ def resampled_error_rates(
     every unit as a shift of the mean plus independent noise of that many pilot deviations.
     Effects act on a resample's moments, so all of them share one pass. Arms need two units.
     """
-    units = checkpoint(df.select(*by, key, "pilot", value).dropna(subset=[value]))
+    units = checkpoint(df.select(*by, "pilot", value).dropna(subset=[value]))
     sums = {"total": value, "squares": F.col(value) ** 2}
-    totals = replicate_totals(units, [key], sums, replicates, [*by, "pilot"], seed=seed)
+    totals = replicate_totals(units, [value], replicates, [*by, "pilot"], sums, seed=seed)
     moments = totals.select(*by, "replicate", "pilot", *named(Sample.of_totals("n", "total", "squares")._asdict()))
     samples = for_each(side_by_side(moments, [*by, "replicate"], *Sample._fields), "effect_pct", effects_pct)
 
@@ -51,7 +50,7 @@ def resampled_error_rates(
 
 
 def random_split_tests(
-    units: DataFrame, key: str, metrics: Keys, splits: int, by: Keys = (), share: float | None = None, seed: Seed = 0
+    units: DataFrame, metrics: Keys, splits: int, by: Keys = (), share: float | None = None, seed: Seed = 0
 ) -> DataFrame:
     """Student's test of every `metric` under each random split `split_no`, where no effect can exist.
 
@@ -64,14 +63,11 @@ def random_split_tests(
     )
     overall = checkpoint(overall)
     sharing = attach(units, overall.select(*by, "_share"), by)
-    chosen = replicate_totals(sharing, [key], sums, splits, by, F.col("_share"), coin_weights, seed)
-
-    parts = [(prefix, part) for prefix in ("", "all_") for part in ("sum", "squares")]
-    per_metric = [
-        F.struct(F.lit(name).alias("metric"), *[F.col(f"{prefix}{part}_{name}").alias(prefix + part) for prefix, part in parts])
-        for name in metrics
-    ]
-    long = attach(chosen, overall, by).select(*by, "replicate", "n", "all_n", F.inline(F.array(*per_metric)))
+    chosen = replicate_totals(sharing, metrics, splits, by, sums, F.col("_share"), RANDOM_SPLIT, seed)
+
+    cells = ", ".join(f"'{name}', `sum_{name}`, `squares_{name}`, `all_sum_{name}`, `all_squares_{name}`" for name in metrics)
+    per_metric = F.expr(f"stack({len(metrics)}, {cells}) AS (metric, sum, squares, all_sum, all_squares)")
+    long = attach(chosen, overall, by).select(*by, "replicate", "n", "all_n", per_metric)
     pilot = Sample.of_totals("n", "sum", "squares")
     control = Sample.of_totals(*(F.col(f"all_{part}") - F.col(part) for part in ("n", "sum", "squares")))
     samples = long.select(
@@ -86,9 +82,9 @@ def random_split_tests(
     return compare_means(samples)
 
 
-def aa_calibration(df: DataFrame, key: str, value: str, by: Keys = (), splits: int = 1000, seed: Seed = 0) -> DataFrame:
+def aa_calibration(df: DataFrame, value: str, by: Keys = (), splits: int = 1000, seed: Seed = 0) -> DataFrame:
     """Even random splits with their p-values and `p_ecdf`. For a sound test the two agree."""
-    tests = random_split_tests(checkpoint(df.select(*by, key, value)), key, [value], splits, by, 0.5, seed)
+    tests = random_split_tests(checkpoint(df.select(*by, value)), [value], splits, by, 0.5, seed)
     at_most = Window.partitionBy(*by, "metric").orderBy("p_value")
     ecdf = F.when(F.col("p_value").isNotNull(), F.count("p_value").over(at_most) / splits)
     return tests.withColumn("p_ecdf", ecdf)
@@ -100,16 +96,16 @@ class MetricCounts(NamedTuple):
 
 
 def significant_metric_count(
-    df: DataFrame, key: str, metrics: Keys, by: Keys = (), splits: int = 1000, alpha: float = 0.05, seed: Seed = 0
+    df: DataFrame, metrics: Keys, by: Keys = (), splits: int = 1000, alpha: float = 0.05, seed: Seed = 0
 ) -> MetricCounts:
     """Whether more of a group's correlated metrics improved significantly than chance explains.
 
     `summary` sets the `observed_count` against its 95th percentile under random re-splits of the units.
     `splits` has each re-split's `significant_count` and `largest_lift`. Arms need two units.
     """
-    units = checkpoint(df.select(*by, key, "pilot", *[F.col(name).cast("double") for name in metrics]))
+    units = checkpoint(df.select(*by, "pilot", *[F.col(name).cast("double") for name in metrics]))
     improved = F.count_if(is_significant(alpha=alpha) & (F.col("difference") > 0)).cast("int")
-    chance = random_split_tests(units, key, metrics, splits, by, seed=seed).groupBy(*by, "split_no")
+    chance = random_split_tests(units, metrics, splits, by, seed=seed).groupBy(*by, "split_no")
     largest_lift = F.max(F.try_divide("difference", "mean_control"))
     chance = checkpoint(chance.agg(improved.alias("significant_count"), largest_lift.alias("largest_lift")))
 

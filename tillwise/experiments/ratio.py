@@ -49,9 +49,9 @@ def ratio_delta_test(users: DataFrame, by: Keys = ()) -> DataFrame:
     return tested.select(*by, "value_control", "value_pilot", "statistic", normal_p("statistic").alias("p_value"))
 
 
-def ratio_bootstrap_test(users: DataFrame, key: str, by: Keys = (), replicates: int = 1000, seed: Seed = 0) -> DataFrame:
+def ratio_bootstrap_test(users: DataFrame, by: Keys = (), replicates: int = 1000, seed: Seed = 0) -> DataFrame:
     """A z-test of the ratio whose standard error comes from resampling whole users. Arms need two active users."""
-    active = checkpoint(users.where(F.col("y") > 0).select(*by, key, "pilot", "x", "y"))
+    active = checkpoint(users.where(F.col("y") > 0).select(*by, "pilot", "x", "y"))
     difference = (_arm_ratio("pilot") - _arm_ratio("control")).alias("difference")
     own_ratio = F.col("x") / F.col("y")
     observed = active.groupBy(*by).agg(
@@ -59,7 +59,7 @@ def ratio_bootstrap_test(users: DataFrame, key: str, by: Keys = (), replicates:
         difference,
         (varies(in_arm("control", own_ratio)) | varies(in_arm("pilot", own_ratio))).alias("_varies"),
     )
-    resampled = replicate_totals(active, [key], {"x": "x", "y": "y"}, replicates, [*by, "pilot"], seed=seed)
+    resampled = replicate_totals(active, ["x", "y"], replicates, [*by, "pilot"], seed=seed)
     spread = resampled.groupBy(*by, "replicate").agg(difference).groupBy(*by).agg(F.stddev_pop("difference").alias("_std"))
     return (
         attach(observed.where(F.least("n_control", "n_pilot") >= 2), spread, by)

@@ -57,15 +57,22 @@ def poisson(rate: float, draw: Col) -> Column:
     return count.otherwise(len(others) + 1)
 
 
-def random_words(keys: np.ndarray, count: int) -> np.ndarray:
-    """Inside a task: `count` random 64-bit words per hashed key (the SplitMix64 generator)."""
-    state = keys.view(np.uint64)[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def draw_table(cdf: np.ndarray) -> np.ndarray:
+    """The count that each 16-bit number stands for under a distribution of counts."""
+    widths = np.diff(np.round(cdf[:-1] * 2**16).astype(int), prepend=0, append=2**16)
+    return np.arange(len(cdf), dtype=np.float64).repeat(widths)
+
+
+def table_draws(table: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
+    """Inside a task: `count` draws from a `draw_table` for each hashed key, by the SplitMix64 generator."""
+    words = np.arange(1, math.ceil(count / 4) + 1, dtype=np.uint64)
+    state = keys.view(np.uint64)[:, None] + words * np.uint64(0x9E3779B97F4A7C15)
     state ^= state >> np.uint64(30)
     state *= np.uint64(0xBF58476D1CE4E5B9)
     state ^= state >> np.uint64(27)
     state *= np.uint64(0x94D049BB133111EB)
     state ^= state >> np.uint64(31)
-    return state
+    return table.take(state.view(np.uint16)[:, :count])
 
 
 def hash_bucket(key: Col, buckets: int, salt: str | int = "", scheme: str = "append") -> Column:

@@ -213,7 +213,7 @@ def _search(
     for cell, count in visits.groupBy("cell").count().collect():
         visitors[cell] = count
     parts, work = np.maximum(1, -(-cells.sizes // tile_rows)), visitors * cells.sizes.astype(float)
-    per_task = max(_COSTS_PER_TASK, work.sum() / spark.sparkContext.defaultParallelism)
+    per_task = max(_COSTS_PER_TASK, work.sum() / parallelism(spark))
     shards = np.maximum(np.ceil(np.maximum(visitors / TILE_ROWS, work / parts / per_task)), 1).astype(np.int64)
     first_tile = np.concatenate([[0], np.cumsum(parts * shards)])
     n_parts, n_shards, base = (literal_array(values, "bigint")[F.col("cell")] for values in (parts, shards, first_tile))
@@ -270,7 +270,8 @@ def knn_join(
     else:
         if exclude is None:
             # Of identical items only the first k + 1 can ever be returned, so a mass of copies makes no hot cell.
-            items = top_k_per_group(items, items.drop("id").columns, ["id"], k + 1).drop("rank")
+            content = {half: seeded_hash(half, *items.drop("id").columns) for half in ("_high", "_low")}
+            items = top_k_per_group(items.withColumns(content), list(content), ["id"], k + 1).drop("rank", *content)
         cells = _into_cells(items, min(math.ceil(2 * count / tile_rows), _MAX_CELLS), metric)
         routed = _route(queries, cells, metric, probes or 1)
         found = best(search(routed, cells))

@@ -12,6 +12,7 @@ from tillwise.session import parallelism
 
 Keys = Sequence[str]
 _RANGE_CHUNK = 4096
+_BROADCAST_BYTES = 64 << 20
 
 
 def attach(df: DataFrame, facts: DataFrame, by: Keys = (), how: str = "left") -> DataFrame:
@@ -27,6 +28,11 @@ def attach(df: DataFrame, facts: DataFrame, by: Keys = (), how: str = "left") ->
     return df.join(facts.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def build_side(df: DataFrame, rows: int, bytes_per_row: int) -> DataFrame:
+    """Mark the lookup side of a join whose row count is known: broadcast up to 64 MiB, and shuffled beyond."""
+    return F.broadcast(df) if rows * bytes_per_row <= _BROADCAST_BYTES else df.hint("merge")
+
+
 def with_group_facts(df: DataFrame, by: Keys, **aggregates: Column) -> DataFrame:
     """Add whole-group aggregates to each row. Unlike a window, this never gathers a group in one task."""
     return attach(df, df.groupBy(*by).agg(*named(aggregates)), by)

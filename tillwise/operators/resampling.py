@@ -1,11 +1,14 @@
-"""Weighted totals for thousands of resamples in one pass over the units.
+"""Weighted totals for thousands of resamples in one pass.
 
-Each unit gets an independent random weight in each replicate: a Poisson count for the bootstrap
-(Hanley and MacGibbon 2006), or a coin flip for a random re-split. Tasks multiply small weight matrices
-with their units' values, so the units-by-replicates table never exists and is never shuffled.
+Each unit gets an independent random weight in each replicate: a Poisson count for the bootstrap (Hanley and
+MacGibbon 2006), or a coin flip for a random re-split. Units with equal values are counted first and draw their
+joint weight at once, so the work follows the distinct values and the usual mass of zeros costs one row.
+Tasks multiply small weight matrices with the values; a units-by-replicates table never exists.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,76 +16,89 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import Col, or_zero
-from tillwise.functions.hashing import Seed, poisson_cdf, random_words, seeded_hash
+from tillwise.functions.hashing import Seed, draw_table, poisson_cdf, seeded_hash, table_draws
 from tillwise.functions.vectors import to_matrix
 from tillwise.operators.relational import Keys
 from tillwise.session import parallelism
 
 _WEIGHTS_PER_STEP = 2**16
+# Within these limits, 16 random bits resolve a weight's distribution and a table lookup draws it.
+_TABLE_MIN_RATE = 0.05
+_TABLE_MAX_WEIGHT = 32
 
-Weigher = Callable[[np.ndarray], np.ndarray]
 
+class Scheme(NamedTuple):
+    """The joint weight of `count` units at a rate: its distribution function, and how a NumPy generator draws it."""
 
-def _random_lanes(keys: np.ndarray, count: int, dtype) -> np.ndarray:
-    per_word = 8 // np.dtype(dtype).itemsize
-    return random_words(keys, -(-count // per_word)).view(dtype)[:, :count]
+    cdf: Callable[[int, float], np.ndarray]
+    draw: Callable[[np.random.Generator, int, float, int], np.ndarray]
 
 
-def poisson_weights(rate: float, replicates: int) -> Weigher:
-    """Sampling with replacement: a unit is drawn `rate` times on average."""
-    cdf = poisson_cdf(rate)
-    if rate < 1:
-        return lambda keys: np.searchsorted(cdf * 2**32, _random_lanes(keys, replicates, np.uint32) + 0.5)
-    # From a rate of 1 on, 16 random bits resolve the distribution, and a table replaces the search.
-    table = np.searchsorted(cdf * 2**16, np.arange(2**16) + 0.5).astype(np.float64)
-    return lambda keys: table.take(_random_lanes(keys, replicates, np.uint16))
+def _binomial_cdf(count: int, rate: float) -> np.ndarray:
+    return np.cumsum([math.comb(count, k) * rate**k * (1 - rate) ** (count - k) for k in range(count + 1)])
 
 
-def coin_weights(rate: float, replicates: int) -> Weigher:
-    """A random split: a unit is chosen with probability `rate`."""
-    bound = np.uint32(min(rate * 2**32, 2**32 - 1))
-    return lambda keys: _random_lanes(keys, replicates, np.uint32) < bound
+WITH_REPLACEMENT = Scheme(
+    lambda count, rate: poisson_cdf(count * rate),
+    lambda random, count, rate, size: random.poisson(count * rate, size),
+)
+RANDOM_SPLIT = Scheme(_binomial_cdf, lambda random, count, rate, size: random.binomial(count, rate, size))
+
+
+def _weighted_sums(cells: pa.RecordBatch, replicates: int, scheme: Scheme) -> np.ndarray:
+    """For the cells of one group: a row per value and a column per replicate."""
+    keys = cells["_key"].to_numpy().view(np.uint64)
+    counts = cells["_count"].to_numpy()
+    values = to_matrix(cells["_values"])
+    rate = cells["_rate"][0].as_py()
+    sums = np.zeros((values.shape[1], replicates))
+    for count in np.unique(counts).tolist():
+        rows = np.flatnonzero(counts == count)
+        if rate >= _TABLE_MIN_RATE and count * max(rate, 1) <= _TABLE_MAX_WEIGHT:
+            table = draw_table(scheme.cdf(count, rate))
+            for chunk in np.array_split(rows, math.ceil(len(rows) * replicates / _WEIGHTS_PER_STEP)):
+                sums += values[chunk].T @ table_draws(table, keys[chunk], replicates)
+        else:
+            for row in rows:
+                sums += np.outer(values[row], scheme.draw(np.random.default_rng(keys[row]), count, rate, replicates))
+    return sums
 
 
 def replicate_totals(
     df: DataFrame,
-    unit: Keys,
-    values: Mapping[str, Col],
+    columns: Keys,
     replicates: int,
     by: Keys = (),
+    totals: Mapping[str, Col] | None = None,
     rate: Column | float = 1.0,
-    weights: Callable[[float, int], Weigher] = poisson_weights,
+    scheme: Scheme = WITH_REPLACEMENT,
     seed: Seed = 0,
 ) -> DataFrame:
-    """Per group and `replicate` from 1: the total weight `n` and the weighted total of each named value.
+    """Per group and `replicate` from 1: the total weight `n` and the weighted total of each numeric column.
 
-    Weights depend only on the seed and the `unit` columns, which must identify a row within its group.
+    `totals` names expressions of the columns to add up instead. `rate` is a unit's mean weight in its group.
     """
-    names, groups = ["n", *values], [*by, "_rate"]
-    step = max(1, _WEIGHTS_PER_STEP // replicates)
+    totals = totals or {name: name for name in columns}
+    names = ["n", *totals]
+    groups = [*by, "_rate"]
 
     def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = np.arange(1, replicates + 1, dtype=np.int32)
         for batch in batches:
-            keys, matrix = batch["_key"].to_numpy(), to_matrix(batch["_values"])
             indexed = pa.table(batch.select(groups)).append_column("_row", [np.arange(len(batch))])
-            for members in indexed.group_by(groups, use_threads=False).aggregate([("_row", "list")])["_row_list"]:
-                rows = members.values.to_numpy()
-                weigh = weights(batch["_rate"][rows[0]].as_py(), replicates)
-                sums = np.zeros((len(names), replicates))
-                for start in range(0, len(rows), step):
-                    chunk = rows[start : start + step]
-                    sums += matrix[chunk].T @ weigh(keys[chunk]).astype(np.float64, copy=False)
-                labels = {key: pa.repeat(batch[key][rows[0]], replicates) for key in by}
-                numbers = np.arange(1, replicates + 1, dtype=np.int32)
+            for rows in indexed.group_by(groups, use_threads=False).aggregate([("_row", "list")])["_row_list"]:
+                cells = batch.take(rows.values)
+                labels = {key: pa.repeat(cells[key][0], replicates) for key in by}
+                sums = _weighted_sums(cells, replicates, scheme)
                 yield pa.record_batch({**labels, "replicate": numbers, **dict(zip(names, sums))})
 
-    units = df.select(
-        *by,
-        F.lit(rate).cast("double").alias("_rate"),
-        seeded_hash(f"{seed}:replicate", *unit).alias("_key"),
-        F.array(F.lit(1.0), *[or_zero(value).cast("double") for value in values.values()]).alias("_values"),
-    )
-    spread = units.repartitionByRange(parallelism(df.sparkSession), *by, "_key").sortWithinPartitions(*by, "_key")
+    # Values count as equal when they agree to six decimals and seven digits, whatever order they were summed in.
+    rounded = [F.expr(f"struct(float(`{name}`), rint(`{name}` * 1e6))") for name in columns]
+    key = seeded_hash(f"{seed}:replicate", *by, *rounded).alias("_key")
+    cells = df.groupBy(*by, F.lit(rate).cast("double").alias("_rate"), key)
+    cells = cells.agg(F.count("*").alias("_count"), *[F.min(name).alias(name) for name in columns])
+    values = F.array(F.lit(1.0), *[or_zero(total).cast("double") for total in totals.values()])
+    spread = cells.repartitionByRange(parallelism(df.sparkSession), *by, "_key").sortWithinPartitions(*by, "_key")
     schema = df.select(*by, F.lit(0).alias("replicate"), *[F.lit(0.0).alias(name) for name in names]).schema
-    partial = spread.mapInArrow(partial_totals, schema)
+    partial = spread.select(*groups, "_key", "_count", values.alias("_values")).mapInArrow(partial_totals, schema)
     return partial.groupBy(*by, "replicate").agg(*[F.sum(name).alias(name) for name in names])

@@ -11,7 +11,7 @@ from tillwise.experiments.check import GENDER_WEIGHTS
 from tillwise.experiments.metrics import before, during, period_totals, user_metric
 from tillwise.functions.columns import grade, stacked, within
 from tillwise.operators.relational import cohort_filter
-from tillwise.operators.summaries import pivot_summary
+from tillwise.operators.summaries import pivot_summary, value_shares
 from tillwise.sources.files import publish, report
 from tillwise.sources.storage import checkpoint, scratch_folder
 from tillwise.sources.tables import load
@@ -122,6 +122,22 @@ def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.experiment_report(totals, measured, EXPERIMENT)
 
 
+def arm_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gender's share in both arms of every experiment, to check that the split was fair."""
+    profiles = _members(spark, data_dir).join(load(spark, data_dir, "shoppers"), "customer_id", "left")
+    return value_shares(profiles, "gender", [*EXPERIMENT, "pilot"]).withColumnRenamed("count", "n_members")
+
+
+def zero_padded_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student's test of the discount received, from buyers' rows and arm sizes; other members count as zeros."""
+    enrolled = _members(spark, data_dir)
+    daily = load(spark, data_dir, "receipts").groupBy("customer_id", "day_num").agg(F.sum("discount").alias("given"))
+    buyers = metrics.member_receipts(enrolled, daily).groupBy(*EXPERIMENT, "pilot", "customer_id")
+    sizes = enrolled.groupBy(*EXPERIMENT, "pilot").agg(F.count("*").alias("size"))
+    result = tests.zero_padded_t_test(buyers.agg(F.sum("given").alias("given")), "given", sizes, EXPERIMENT)
+    return result.select(*EXPERIMENT, "n_control", "n_pilot", "mean_control", "mean_pilot", "t_stat", "p_value")
+
+
 def conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's share of members who bought, with a 95% interval."""
     totals = _member_totals(spark, data_dir, {"purchases": F.count("*")})
@@ -149,30 +165,30 @@ def distribution_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's difference in mean spend with a 95% bootstrap interval."""
-    return bootstrap.bootstrap_diff_test(_member_spend(spark, data_dir), "customer_id", "spend", EXPERIMENT)
+    return bootstrap.bootstrap_diff_test(_member_spend(spark, data_dir), "spend", EXPERIMENT)
 
 
 def stratified_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference in spend weighted by gender, with an interval from resampling inside each gender."""
     spend = _with_profile(_member_spend(spark, data_dir), spark, data_dir, "gender")
-    result = bootstrap.stratified_bootstrap(spend, "customer_id", "gender", "spend", GENDER_WEIGHTS, EXPERIMENT)
+    result = bootstrap.stratified_bootstrap(spend, "gender", "spend", GENDER_WEIGHTS, EXPERIMENT)
     return result.select(*EXPERIMENT, "difference", "ci_low", "ci_high")
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile and reflected bootstrap intervals for the mean and skewness of weekly spend."""
-    return bootstrap.bootstrap_ci(_planning_spend(spark, data_dir), "customer_id", "spend")
+    return bootstrap.bootstrap_ci(_planning_spend(spark, data_dir), "spend")
 
 
 def resampled_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's type I error, and its type II error at effects of 1% to 20%, from 10,000 resamples."""
     spend = _member_spend(spark, data_dir)
-    return calibration.resampled_error_rates(spend, "customer_id", "spend", (0, 1, 3, 5, 10, 20), EXPERIMENT)
+    return calibration.resampled_error_rates(spend, "spend", (0, 1, 3, 5, 10, 20), EXPERIMENT)
 
 
 def aa_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thousand A/A splits of weekly spend; uniform p-values show that the test keeps its error rate."""
-    return calibration.aa_calibration(_planning_spend(spark, data_dir), "customer_id", "spend").select(
+    return calibration.aa_calibration(_planning_spend(spark, data_dir), "spend").select(
         "split_no",
         F.col("n_units").alias("n_shoppers"),
         F.col("mean_overall").alias("mean_spend"),
@@ -193,7 +209,7 @@ def significant_metric_count(spark: SparkSession, data_dir: str, output: str | N
         measures[f"purchases_{weekday}"] = F.count_if(on_weekday)
         measures[f"spend_{weekday}"] = F.sum(F.when(on_weekday, F.col("purchase_sum")))
     totals = _member_totals(spark, data_dir, measures)
-    counts = calibration.significant_metric_count(totals, "customer_id", list(measures), EXPERIMENT)
+    counts = calibration.significant_metric_count(totals, list(measures), EXPERIMENT)
     publish(counts.splits, f"{output or scratch_folder(spark, 'metric-count')}/splits")
     return counts.summary
 
@@ -255,7 +271,7 @@ def ratio_metric_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratio_bootstrap_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average check, tested by resampling whole members."""
     users = _member_totals(spark, data_dir, ratio.ratio_measures("purchase_sum"))
-    return ratio.ratio_bootstrap_test(users, "customer_id", EXPERIMENT)
+    return ratio.ratio_bootstrap_test(users, EXPERIMENT)
 
 
 def linearized_test(spark: SparkSession, data_dir: str) -> DataFrame:

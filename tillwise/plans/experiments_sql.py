@@ -193,6 +193,23 @@ SELECT experiment_id, metric, n_control, n_pilot, mean_control, mean_pilot, t_st
 FROM judged
 """
 
+ARM_BALANCE = f"""
+WITH {_MEMBERS}
+SELECT experiment_id, pilot, gender, count(*) AS n_members,
+       count(*) / sum(count(*)) OVER (PARTITION BY experiment_id, pilot) AS share
+FROM members LEFT JOIN shoppers USING (customer_id) GROUP BY 1, 2, 3
+"""
+
+ZERO_PADDED_TEST = f"""
+WITH {_MEMBERS},
+metrics AS (
+    SELECT experiment_id, pilot, coalesce(sum(discount), 0) AS v
+    FROM members LEFT JOIN covered USING (experiment_id, pilot, customer_id) GROUP BY 1, 2, customer_id),
+{_t_tests("metrics", "experiment_id")}
+SELECT experiment_id, n_control, n_pilot, mean_control, mean_pilot, t_stat, {_student_p("t_stat", "dof")} AS p_value
+FROM tests
+"""
+
 CONVERSION_INTERVALS = f"""
 WITH {_MEMBERS}
 SELECT experiment_id, if(pilot, 'pilot', 'control') AS arm, count(*) AS n_members,

@@ -7,7 +7,7 @@ from tillwise.functions.text import word_count
 from tillwise.operators import summaries
 from tillwise.operators.quantiles import histogram
 from tillwise.pricing.flats import MEASURES
-from tillwise.sources.pages import publish_page_records
+from tillwise.sources.pages import extract_html_records, extract_links, publish_page_records
 from tillwise.sources.storage import scratch_folder
 from tillwise.sources.tables import load
 
@@ -58,6 +58,11 @@ def title_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("title_type", "genre_name", "n_titles", share, "n_described", "mean_chars", "mean_words")
 
 
+def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link graph of the stored pages: every link within a site, made absolute, in document order."""
+    return extract_links(extract_html_records(load(spark, data_dir, "pages"), fields={}, link_limit=None))
+
+
 def page_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each stored page's title, heading and first site links, also written as JSON lines."""
     return publish_page_records(load(spark, data_dir, "pages"), output or scratch_folder(spark, "pages"))

@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import bind, load_config
+from tillwise.experiments.metrics import user_metric
+from tillwise.functions.columns import total
 from tillwise.models import encoders
 from tillwise.models.saving import Chain, save_model
 from tillwise.operators.quantiles import quantile_bin_summary
 from tillwise.operators.relational import flag_cohort, new_entities, union_tagged
 from tillwise.operators.sampling import split_stratified
-from tillwise.experiments.metrics import user_metric
-from tillwise.functions.columns import total
 from tillwise.session import concurrently
 from tillwise.sources.files import publish, report
 from tillwise.sources.storage import checkpoint, scratch_folder
 from tillwise.sources.tables import load
-from tillwise.uplift import evaluation, features, learners
+from tillwise.uplift import evaluation, features, learners, tree
 from tillwise.uplift.campaign import MARGIN_PER_GRAM, training_examples
 from tillwise.uplift.features import KEY
-from tillwise.uplift.tree import grow_uplift_tree
 
 OFFER, OFFER_DAY, OFFER_DAYS = "offer_102", 102, 7
+TREE_FEATURES = ["age", "count_30d", "sum_30d", "count_60d", "sum_60d"]
 
 
 def _tables(spark: SparkSession, data_dir: str) -> features.Tables:
@@ -88,18 +88,22 @@ def stratified_split_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def treatment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer's average effect on profit, spend and visits, with resampled intervals."""
     outcomes = {"profit": "y", "spend": "purchase_sum", "visit": F.col("purchases") > 0}
-    return evaluation.treatment_effect_ci(_outcomes(spark, data_dir), KEY, outcomes)
+    return evaluation.treatment_effect_ci(_outcomes(spark, data_dir), outcomes)
 
 
 def uplift_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The nodes of a tree over age and recent purchases. Split gains and customers' scores go to `output`."""
     output = output or scratch_folder(spark, "uplift-tree")
-    inputs = ["age", "count_30d", "sum_30d", "count_60d", "sum_60d"]
-    examples = checkpoint(_examples(spark, data_dir).select(KEY, "w", "y", *inputs))
-    tree, gains = grow_uplift_tree(examples, inputs)
+    examples = checkpoint(_examples(spark, data_dir).select(KEY, "w", "y", *TREE_FEATURES))
+    model, gains = tree.grow_uplift_tree(examples, TREE_FEATURES)
     publish(gains, f"{output}/gains")
-    publish(tree.transform(examples).select(KEY, "node_id", "uplift"), f"{output}/scores")
-    return tree.table(spark)
+    publish(model.transform(examples).select(KEY, "node_id", "uplift"), f"{output}/scores")
+    return model.table(spark)
+
+
+def uplift_split_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which single splits of the customers separate the offer's effect, for any sides with both arms."""
+    return tree.uplift_split_gains(_examples(spark, data_dir), TREE_FEATURES, tree.LeafMinimums(2, 1, 1))
 
 
 def uplift_meta_learners(spark: SparkSession, data_dir: str) -> DataFrame:

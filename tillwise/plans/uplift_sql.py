@@ -26,6 +26,27 @@ SELECT customer_id, w AS target_group_flag, grams AS target_purchase_amt, given
 FROM outcomes FULL JOIN two_months USING (customer_id) LEFT JOIN month USING (customer_id)
 """
 
+UPLIFT_SPLIT_GAINS = f"""
+WITH cells AS (
+    SELECT coalesce(target_group_flag, 0) AS w, coalesce(28 * target_purchase_amt - target_discount_sum - w, 0) AS y,
+           unnest(['age', 'count_30d', 'sum_30d', 'count_60d', 'sum_60d']) AS feature,
+           unnest(list_transform([age, count_30d, sum_30d, count_60d, sum_60d], lambda x: coalesce(x, 0))) AS v
+    FROM ({CAMPAIGN_FEATURISE})),
+cuts AS (
+    SELECT feature, if(count(DISTINCT v) > 10,
+                       quantile_cont(v, [0.03, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 0.97]),
+                       quantile_cont(DISTINCT v, [0.1, 0.5, 0.9])) AS places
+    FROM cells GROUP BY 1),
+sides AS (
+    SELECT feature, threshold, v <= threshold AS is_left, count(*) AS n,
+           avg(y) FILTER (w = 1) - avg(y) FILTER (w = 0) AS ate
+    FROM cells JOIN (SELECT DISTINCT feature, round(unnest(places), 6) AS threshold FROM cuts) USING (feature)
+    GROUP BY 1, 2, 3)
+SELECT feature, threshold, abs(l.ate - r.ate) AS gain,
+       l.n AS n_left, l.ate AS ate_left, r.n AS n_right, r.ate AS ate_right
+FROM sides l JOIN sides r USING (feature, threshold) WHERE l.is_left AND NOT r.is_left AND gain IS NOT NULL
+"""
+
 SHOPPER_FEATURE_MART = f"""
 WITH recent AS (SELECT * FROM receipts WHERE transaction_datetime >= '2019-02-17' AND transaction_datetime < '2019-03-19'),
 weekdays AS (

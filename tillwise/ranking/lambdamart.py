@@ -62,7 +62,7 @@ def fit_lambdamart(
     rate: float = 0.5,
     row_share: float = 0.6,
     feature_share: float = 0.9,
-    patience: int = 10,
+    patience: int = 5,
     seed: int = 0,
 ) -> tuple[LambdaMart, list[float]]:
     """The prefix of trees with the best mean NDCG@10 on `valid`, and that metric after every tree.
@@ -90,7 +90,8 @@ def fit_lambdamart(
     (train, tree), valid, grown, history, best = grow(gradients.docs, 0), unscored(valid), [], [], 0
     while len(grown) < trees and len(grown) - best < patience:
         grown.append(tree)
-        train, valid = (docs.withColumn("score", F.col("score") + tree.total("features")) for docs in (train, valid))
+        score = F.col("score") + tree.total("features")
+        train, valid = train.withColumn("score", score), valid.withColumn("score", score)
         steps = partial(grow, train, len(grown)), partial(evaluate, valid)
         (train, tree), (valid, quality) = together(train.sparkSession, *steps)
         history.append(quality)

@@ -19,6 +19,7 @@ from tillwise.functions.vectors import to_matrix, to_ragged, vector_sum
 from tillwise.operators.ordered import row_numbers
 from tillwise.operators.relational import union_all
 from tillwise.ranking.metrics import discount, ideal_dcg
+from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint
 
 BLOCK_DOCS = 1024
@@ -101,7 +102,8 @@ def _pair_sums(
     if longest > block_docs:
         ranked = row_numbers(keyed.where(F.col("n_docs") > block_docs), ["query_id"], ["_worse", "_tie", "doc_id"])
         ranked = checkpoint(ranked.withColumn("block", floor_div(F.col("rank") - 1, block_docs)))
-        blocks = union_all([blocks, packed(ranked).join(_other_blocks(ranked, block_docs), ["query_id", "block"])])
+        spread = ranked.repartition(parallelism(docs.sparkSession), "query_id", "block")
+        blocks = union_all([blocks, packed(spread).join(_other_blocks(ranked, block_docs), ["query_id", "block"])])
 
     @F.arrow_udf("array<struct<{}>>".format(", ".join(f"{name}: double" for name in names)))
     def sums_over_partners(block: pa.Array, labels: pa.Array, scores: pa.Array, others: pa.Array) -> pa.Array:

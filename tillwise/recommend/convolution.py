@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.experiments.significance import mann_whitney
-from tillwise.functions.columns import clamp, sigmoid, softplus, stacked
+from tillwise.functions.columns import clamp, sigmoid, softplus, stacked, total
 from tillwise.functions.hashing import uniform_vector
 from tillwise.functions.vectors import dot, vector_mean
 from tillwise.models.trees import fit_regressor, random_forest
 from tillwise.operators.relational import union_all, with_group_facts
-from tillwise.recommend.algebra import arranged_for_sums, neighbour_sums
+from tillwise.recommend.algebra import SparseMatrix
 from tillwise.recommend.baselines import negative_samples
 from tillwise.recommend.contrastive import node_of, vectors_of
 from tillwise.recommend.factorisation import Factors
@@ -18,19 +18,19 @@ from tillwise.session import parallelism, together
 from tillwise.sources.storage import checkpoint, stage
 
 
-def normalised_edges(links: DataFrame) -> DataFrame:
-    """A symmetric graph as (src, dst, weight), each link weighing 1 / sqrt of the product of its ends' degrees."""
-    sizes = degrees(links)
+def normalised_edges(links: DataFrame) -> SparseMatrix:
+    """A symmetric graph as a matrix, each link weighing 1 / sqrt of the product of its ends' degrees."""
+    sizes = checkpoint(degrees(links))
     weighted = links.join(sizes, "uid").join(sizes.selectExpr("uid AS friend_uid", "degree AS friend_degree"), "friend_uid")
     edges = weighted.selectExpr("friend_uid AS src", "uid AS dst", "1 / sqrt(double(degree) * friend_degree) AS weight")
-    return arranged_for_sums(edges, links.count())
+    return SparseMatrix.for_repeated_use(edges, *sizes.agg(total("degree"), F.count("*")).first())
 
 
-def propagate_embeddings(edges: DataFrame, vectors: DataFrame, dimension: int, layers: int = 2) -> DataFrame:
+def propagate_embeddings(edges: SparseMatrix, vectors: DataFrame, dimension: int, layers: int = 2) -> DataFrame:
     """The mean of the vectors and of `layers` successive neighbour sums of them, with one shuffle per layer."""
     summed = vectors
     for _ in range(layers):
-        summed = neighbour_sums(edges, summed, dimension, plus=vectors)
+        summed = edges.times(summed, dimension, plus=vectors)
     return summed.select("id", F.transform("vec", lambda value: value / (layers + 1)).alias("vec"))
 
 
@@ -50,7 +50,7 @@ def bpr_metrics(scored: DataFrame, by: str) -> DataFrame:
     return losses.join(mann_whitney(classes, "score", [by]).select(by, auc.alias("roc_auc")), by)
 
 
-def _loss_gradient(scored: DataFrame, final: DataFrame, dimension: int) -> DataFrame:
+def _loss_gradient(scored: DataFrame, final: DataFrame, nodes: int, dimension: int) -> DataFrame:
     """The BPR gradient by the final embeddings, which is itself a weighted neighbour sum over the triples."""
     error = sigmoid(F.col("unplayed_score") - F.col("played_score"))
     terms = [
@@ -58,7 +58,7 @@ def _loss_gradient(scored: DataFrame, final: DataFrame, dimension: int) -> DataF
         for item, sign in (("played", -1), ("unplayed", 1))
         for source, target in (("user", item), (item, "user"))
     ]
-    return checkpoint(neighbour_sums(scored.select(F.inline(F.array(*terms))), final, dimension))
+    return checkpoint(SparseMatrix(scored.select(F.inline(F.array(*terms))), nodes).times(final, dimension))
 
 
 def _adam_step(state: DataFrame, gradient: DataFrame, step: int, rate: float, penalty: float) -> DataFrame:
@@ -103,7 +103,8 @@ def lightgcn(
         scores.append(checkpoint(score_triples(triples.where(F.col("pass") == step), final)))
         squares = penalty * F.sum(F.col("degree") * dot("vec", "vec")) / F.sum("degree")
         penalties.append(state.agg(F.lit(step).alias("pass"), squares.alias("squared_penalty")))
-        gradient = propagate_embeddings(edges, _loss_gradient(scores[-1], final, dimension), dimension, layers)
+        by_final = _loss_gradient(scores[-1], final, edges.sources, dimension)
+        gradient = propagate_embeddings(edges, by_final, dimension, layers)
         state = _adam_step(state, gradient, step, rate, penalty)
 
     def history() -> list[dict]:

@@ -30,12 +30,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def parallelism(spark: SparkSession) -> int:
     """Partitions for a step whose cost is CPU, not bytes, and which adaptive execution must not coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    # A cluster may still be growing, so its present cores are only a lower bound.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def shard_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Hash shards for a table: one per core if each then has `fewest_rows`, and more to stay below `most_rows`."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
+    worthwhile = min(parallelism(spark), rows // fewest_rows)
     return max(1, worthwhile, math.ceil(rows / most_rows))
 
 

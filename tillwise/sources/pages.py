@@ -80,7 +80,7 @@ def extract_html_records(
     fields: Mapping[str, str],
     list_fields: Mapping[str, str] | None = None,
     link_pattern: str = SITE_RELATIVE,
-    link_limit: int = 15,
+    link_limit: int | None = 15,
 ) -> DataFrame:
     """Replace the `html` column by trimmed texts and by the page's first matching links, made absolute from `url`.
 
@@ -92,7 +92,9 @@ def extract_html_records(
     def texts(selector: str) -> Column:
         return F.filter("_elements", _matches(selector))["text"]
 
-    links = F.slice(F.filter("_elements", lambda e: (e.tag == "a") & e.href.rlike(link_pattern)), 1, link_limit)
+    links = F.filter("_elements", lambda e: (e.tag == "a") & e.href.rlike(link_pattern))
+    if link_limit is not None:
+        links = F.slice(links, 1, link_limit)
     origin = F.coalesce(F.regexp_extract("url", _ORIGIN, 0), F.lit(""))
     absolute = F.transform(links, lambda e: F.when(e.href.rlike(SITE_RELATIVE), F.concat(origin, e.href)).otherwise(e.href))
     parsed = pages.repartition(parallelism(pages.sparkSession)).withColumn("_elements", _elements("html", tags))

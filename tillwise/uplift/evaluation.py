@@ -32,13 +32,13 @@ def treatment_effect(df: DataFrame, outcomes: Mapping[str, Col]) -> DataFrame:
 
 
 def treatment_effect_ci(
-    df: DataFrame, key: str, outcomes: Mapping[str, Col], draws: int = 5000, replicates: int = 30, seed: Seed = 0
+    df: DataFrame, outcomes: Mapping[str, Col], draws: int = 5000, replicates: int = 30, seed: Seed = 0
 ) -> DataFrame:
     """`treatment_effect` with intervals: the mean and two deviations over resamples of `draws` units per arm."""
-    units = checkpoint(df.select(key, "w", *[as_column(y).cast("double").alias(name) for name, y in outcomes.items()]))
+    units = checkpoint(df.select("w", *[as_column(y).cast("double").alias(name) for name, y in outcomes.items()]))
     names = {name: name for name in outcomes}
     sized = with_group_facts(units, ["w"], _size=F.count("*"))
-    totals = replicate_totals(sized, [key], names, replicates, ["w"], draws / F.col("_size"), seed=seed)
+    totals = replicate_totals(sized, list(names), replicates, ["w"], rate=draws / F.col("_size"), seed=seed)
     long = totals.select("replicate", "w", "n", stacked("outcome", "y", names))
     resampled = long.groupBy("outcome", "replicate").agg(*_effects(_arm_mean(1, "y", "n"), _arm_mean(0, "y", "n")))
     ends = [

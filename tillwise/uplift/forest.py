@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import require
-from tillwise.functions.hashing import seeded_hash
+from tillwise.functions.hashing import draw_table, poisson_cdf, seeded_hash, table_draws
 from tillwise.functions.vectors import to_matrix
 from tillwise.models.saving import Fitted
 from tillwise.models.trees import MISSING, HeapTrees
-from tillwise.operators.resampling import poisson_weights
 from tillwise.sources.storage import checkpoint
 
 BINS = 32
@@ -54,12 +53,12 @@ def _histogram(
     per_tree = int(np.prod(shape[1:]))
 
     def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, bag = np.zeros((2, len(trees), per_tree)), poisson_weights(1.0, len(feature))
+        sums, bag = np.zeros((2, len(trees), per_tree)), draw_table(poisson_cdf(1.0))
         for batch in batches:
             x, w, y = to_matrix(batch["x"]), batch["w"].to_numpy(), batch["y"].to_numpy()
             bins = np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(edges, x.T)])
             in_node = (np.arange(len(edges)) * BINS + bins) * 2 + w[:, None]
-            weights = bag(batch["lottery"].to_numpy())
+            weights = table_draws(bag, batch["lottery"].to_numpy(), len(feature))
             for slot, tree in enumerate(trees):
                 node = _descend(x, feature[tree], threshold[tree], level)
                 cells = (node[:, None] * (len(edges) * BINS * 2) + in_node).ravel()
