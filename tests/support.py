@@ -7,6 +7,24 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Per table: columns to blank out at random, whether rows may repeat, and a key that gets a third of the rows.
+_UNTIDY = {
+    "shoppers": (["age", "gender", "location_name"], False, None),
+    "campaigns": ([], True, None),
+    "receipts": (["store_id", "purchase_amt", "purchase_sum", "discount"], True, None),
+    "sku_transactions": (["user_id", "price", "action_id", "bought"], True, "user_id"),
+    "flats": (["sub_area", "full_sq", "life_sq", "build_year", "price"], False, None),
+    "titles": (["description", "rating_value", "genre", "keywords"], False, None),
+    "friendships": ([], True, "uid"),
+    "question_pairs": (["text_left", "id_right"], True, None),
+    "judged_docs": (["served_score"], False, None),
+    "embeddings": (["embedding"], False, "embedding"),
+    "documents": (["text", "lang"], False, None),
+    "pages": (["url", "html"], False, None),
+    "lineitem": (["l_quantity", "l_extendedprice", "l_suppkey"], True, "l_partkey"),
+    "part": (["p_type", "p_brand"], False, None),
+}
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -15,22 +33,48 @@ def data_dir(scale: str) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for table in Path(folder).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+    for file in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
     return connection
 
 
-def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as tuples, in an order that doesn't depend on Spark."""
-    table = (df.select(*columns) if columns else df).toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+def write_untidy_copy(source: str, target: Path) -> None:
+    """Copy the tables with nulls, repeated rows and hot keys that are made up for the tests."""
+    connection = duck(source)
+    for file in Path(source).glob("*.parquet"):
+        nullable, repeats, hot = _UNTIDY.get(file.stem, ([], False, None))
+        values = {name: name for name in nullable}
+        if hot:
+            values[hot] = f"if(hash(t) % 3 = 0, (SELECT min({hot}) FROM {file.stem}), {hot})"
+        for name in nullable:
+            values[name] = f"if(hash(t::varchar || '{name}') % 50 = 0, NULL, {values[name]})"
+        changes = ", ".join(f"{value} AS {name}" for name, value in values.items())
+        rows = f"SELECT * {f'REPLACE ({changes})' if changes else ''} FROM {file.stem} t"
+        if repeats:
+            rows = f"WITH once AS ({rows}) FROM once UNION ALL FROM once o WHERE hash(o) % 30 = 0"
+        connection.execute(f"COPY ({rows}) TO '{target / file.name}'")
+
+
+def value(db: duckdb.DuckDBPyConnection, sql: str):
+    """The single value, or the single row, that a statement returns."""
+    (row,) = db.execute(sql).fetchall()
+    return row[0] if len(row) == 1 else row
+
+
+def holds(db: duckdb.DuckDBPyConnection, condition: str, source: str = "result") -> bool:
+    """Whether the source has rows and the condition is true, not null, on all of them."""
+    return value(db, f"SELECT bool_and(coalesce({condition}, false)) FROM {source}") is True
 
 
 def _sort_key(row: tuple):
-    exact = [(value is None, value) for value in row if isinstance(value, (int, str)) or hasattr(value, "isoformat")]
-    shape = [value is None for value in row]
-    return shape, exact, [round(value, 5) for value in row if isinstance(value, float)]
+    nulls = [cell is None for cell in row]
+    exact = [cell for cell in row if isinstance(cell, (int, str)) or hasattr(cell, "isoformat")]
+    return nulls, exact, [round(cell, 5) for cell in row if isinstance(cell, float)]
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples; those with nulls come last."""
+    return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
 
 
 def close(left, right, tolerance: float = 1e-9) -> bool:
@@ -42,13 +86,14 @@ def close(left, right, tolerance: float = 1e-9) -> bool:
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    """Compare in any order. `actual` may be a DataFrame."""
+    actual = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
+    expected = sorted(map(tuple, expected), key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for left, right in zip(actual, expected):
         assert close(left, right, tolerance), f"{left} instead of {right}"
 
 
-def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
-    result = duck(folder).execute(sql)
-    assert df.columns == [column[0] for column in result.description]
-    assert_same_rows(rows_of(df), result.fetchall())
+def assert_result_matches(db: duckdb.DuckDBPyConnection, sql: str) -> None:
+    assert db.sql(sql).columns == db.sql("FROM result").columns
+    assert_same_rows(db.execute("FROM result").fetchall(), db.execute(sql).fetchall())

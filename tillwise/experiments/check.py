@@ -3,7 +3,7 @@
 Shoppers and receipts are CSV exports; the group table is Parquet in the form of `campaigns`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +14,9 @@ from tillwise.functions.columns import cap, stacked
 from tillwise.sources.files import read_delimited
 from tillwise.sources.tables import SCHEMAS, read_parquet
 
-# Fixed from history before any experiment: the cap on a user's mean purchase, and the genders' population shares.
+# Fixed from history before any experiment: the cap on a user's mean purchase, and the shares of genders 0 and 1.
 OUTLIER_CAP = 1090.844079
-GENDER_WEIGHTS = {0: 0.570202, 1: 0.429798}
+GENDER_SHARES = (0.570202, 0.429798)
 
 
 def _mean_purchase(spark: SparkSession, shoppers: str, receipts: str, groups: str) -> DataFrame:
@@ -39,9 +39,9 @@ def check_experiments(
 
 
 def check_experiments_stratified(
-    spark: SparkSession, shoppers: str, receipts: str, groups: str, weights: Mapping = GENDER_WEIGHTS, alpha: float = 0.05
+    spark: SparkSession, shoppers: str, receipts: str, groups: str, weights: Sequence[float] = GENDER_SHARES, alpha: float = 0.05
 ) -> DataFrame:
     """Test the mean purchase per user post-stratified by gender, which removes chance imbalance between the arms."""
     metrics = _mean_purchase(spark, shoppers, receipts, groups)
-    tests = poststratified_test(metrics, "gender", "metric", weights, ["experiment_id"])
+    tests = poststratified_test(metrics, "gender", "metric", dict(enumerate(weights)), ["experiment_id"])
     return tests.withColumn("has_effect", is_significant(alpha=alpha))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.experiments import bootstrap, calibration, design, metrics, multiple, overlap, ratio, sequential, variance
 from tillwise.experiments import significance as tests
-from tillwise.experiments.check import GENDER_WEIGHTS
+from tillwise.experiments.check import GENDER_SHARES
 from tillwise.experiments.metrics import before, during, period_totals, user_metric
 from tillwise.functions.columns import grade, stacked, within
 from tillwise.operators.relational import cohort_filter
@@ -171,7 +171,7 @@ def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference in spend weighted by gender, with an interval from resampling inside each gender."""
     spend = _with_profile(_member_spend(spark, data_dir), spark, data_dir, "gender")
-    result = bootstrap.stratified_bootstrap(spend, "gender", "spend", GENDER_WEIGHTS, EXPERIMENT)
+    result = bootstrap.stratified_bootstrap(spend, "gender", "spend", dict(enumerate(GENDER_SHARES)), EXPERIMENT)
     return result.select(*EXPERIMENT, "difference", "ci_low", "ci_high")
 
 

@@ -21,14 +21,14 @@ def _normal_p(z: str) -> str:
     return f"CASE WHEN {z} IS NOT NULL THEN greatest(2 * {_upper_normal(f'abs({z})')}, 1e-12) END"
 
 
-def _student_p(t: str, dof: str, steps: int = 2000) -> str:
+def student_p(t: str, dof: str, steps: int = 2000) -> str:
     start = f"atan(abs({t}) / sqrt({dof}))"
     tail = _simpson(f"pow(abs(cos({{u}})), {dof} - 1)", start, f"least(pi() / 2, {start} + 9 / sqrt({dof}))", steps)
     scale = f"2 * exp(lgamma(({dof} + 1) / 2) - lgamma(({dof}) / 2)) / sqrt(pi())"
     return f"CASE WHEN {t} IS NOT NULL THEN greatest({scale} * {tail}, 1e-12) END"
 
 
-def _t_tests(source: str, keys: str) -> str:
+def t_tests(source: str, keys: str) -> str:
     """Common table expressions that end in `tests`, Student's test of `v` in each group of `source`."""
     arms = ", ".join(
         f"""count(v) FILTER ({test}) AS n_{arm}, avg(v) FILTER ({test}) AS mean_{arm},
@@ -52,7 +52,7 @@ def _theta(value: str, covariate: str) -> str:
         THEN covar_samp({covariate}, {value}) {over} / var_pop({covariate}) {over} ELSE 0 END"""
 
 
-_MEMBERS = """
+MEMBERS = """
     members AS (
         SELECT DISTINCT experiment_id, customer_id, target_group_flag = 1 AS pilot, start_day, n_offer_days FROM campaigns),
     covered AS (
@@ -95,7 +95,7 @@ FROM range(DATE '1995-01-01', DATE '2002-01-01', INTERVAL 1 DAY) AS calendar(d)
 """
 
 DAILY_ARM_REVENUE = f"""
-WITH {_MEMBERS}
+WITH {MEMBERS}
 SELECT experiment_id, day_num, count(*) FILTER (NOT pilot) AS receipts_control, count(*) FILTER (pilot) AS receipts_pilot,
        coalesce(sum(purchase_sum) FILTER (NOT pilot), 0) AS revenue_control,
        coalesce(sum(purchase_sum) FILTER (pilot), 0) AS revenue_pilot
@@ -124,7 +124,7 @@ FROM (SELECT avg(v) AS mean_spend, stddev_pop(v) AS std_spend FROM spend), range
 """
 
 EXPERIMENT_SENSITIVITY = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 controls AS (
     SELECT experiment_id, count(*) AS n_control, avg(spend) AS mean_spend, stddev_pop(spend) AS std_spend,
            std_spend * sqrt(2 / n_control) AS s
@@ -143,75 +143,42 @@ SELECT customer_id, coalesce(name, 'none') AS experiment_id, slot,
 FROM placed LEFT JOIN (VALUES ('exp_1', 1), ('exp_2', 1), ('exp_3', 3)) AS running(name, last_slot) ON slot <= last_slot
 """
 
-EXPERIMENT_CHECK = f"""
-WITH {_MEMBERS},
-metrics AS (
-    SELECT experiment_id, pilot, method, least(coalesce(spend / nullif(checks, 0), 0), bound) AS v
-    FROM totals JOIN shoppers USING (customer_id), (VALUES ('plain', NULL), ('capped', 1090.844079)) AS methods(method, bound)),
-{_t_tests("metrics", "experiment_id, method")},
-judged AS (SELECT *, {_student_p("t_stat", "dof")} AS p_value FROM tests)
-SELECT experiment_id, method, n_control, n_pilot, mean_control, mean_pilot, t_stat, p_value,
-       coalesce(p_value < 0.05, false) AS has_effect
-FROM judged
-"""
-
-EXPERIMENT_CHECK_STRATIFIED = f"""
-WITH {_MEMBERS},
-cells AS (
-    SELECT experiment_id, pilot, if(gender = 0, 0.570202, 0.429798) AS weight, count(*) AS n, avg(v) AS mean, var_samp(v) AS var
-    FROM (SELECT *, coalesce(spend / nullif(checks, 0), 0) AS v FROM totals) JOIN shoppers USING (customer_id)
-    WHERE gender IN (0, 1) GROUP BY ALL),
-arms AS (
-    SELECT experiment_id, pilot, sum(n) AS size, count(var) AS strata, sum(weight * mean) AS m, sum(weight * var) / size AS v
-    FROM cells GROUP BY 1, 2),
-tests AS (
-    SELECT experiment_id, sum(if(pilot, 0, size))::bigint AS n_control, sum(if(pilot, size, 0))::bigint AS n_pilot,
-           CASE WHEN sum(strata) = 4 THEN sum(if(pilot, m, -m)) END AS difference,
-           CASE WHEN sum(strata) = 4 THEN sqrt(sum(v)) END AS std_error,
-           difference / nullif(std_error, 0) AS t_stat, sum(v) ** 2 / sum(v * v / (size - 1)) AS dof
-    FROM arms GROUP BY 1),
-judged AS (SELECT *, {_student_p("t_stat", "dof")} AS p_value FROM tests)
-SELECT experiment_id, n_control, n_pilot, difference, std_error, difference - 1.96 * std_error AS ci_low,
-       difference + 1.96 * std_error AS ci_high, p_value, coalesce(p_value < 0.05, false) AS has_effect
-FROM judged
-"""
-
 EXPERIMENT_REPORT = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 metrics AS (
     SELECT experiment_id, pilot, unnest(['spend', 'purchases', 'conversion', 'buyer_spend']) AS metric,
            unnest([spend, purchases, (purchases > 0)::int, CASE WHEN purchases > 0 THEN spend END]) AS v
     FROM totals),
-{_t_tests("metrics", "experiment_id, metric")},
+{t_tests("metrics", "experiment_id, metric")},
 welch AS (
     SELECT *, var_control / n_control AS a, var_pilot / n_pilot AS b, difference / nullif(sqrt(a + b), 0) AS welch_t,
            (a + b) ** 2 / nullif(a * a / (n_control - 1) + b * b / (n_pilot - 1), 0) AS welch_df
     FROM tests),
-judged AS (SELECT *, {_student_p("t_stat", "dof")} AS student_p, {_student_p("welch_t", "welch_df")} AS welch_p FROM welch)
+judged AS (SELECT *, {student_p("t_stat", "dof")} AS student_p, {student_p("welch_t", "welch_df")} AS welch_p FROM welch)
 SELECT experiment_id, metric, n_control, n_pilot, mean_control, mean_pilot, t_stat AS student_t, student_p,
        welch_t, welch_df, welch_p, coalesce(student_p < 0.05, false) AS has_effect
 FROM judged
 """
 
 ARM_BALANCE = f"""
-WITH {_MEMBERS}
+WITH {MEMBERS}
 SELECT experiment_id, pilot, gender, count(*) AS n_members,
        count(*) / sum(count(*)) OVER (PARTITION BY experiment_id, pilot) AS share
 FROM members LEFT JOIN shoppers USING (customer_id) GROUP BY 1, 2, 3
 """
 
 ZERO_PADDED_TEST = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 metrics AS (
     SELECT experiment_id, pilot, coalesce(sum(discount), 0) AS v
     FROM members LEFT JOIN covered USING (experiment_id, pilot, customer_id) GROUP BY 1, 2, customer_id),
-{_t_tests("metrics", "experiment_id")}
-SELECT experiment_id, n_control, n_pilot, mean_control, mean_pilot, t_stat, {_student_p("t_stat", "dof")} AS p_value
+{t_tests("metrics", "experiment_id")}
+SELECT experiment_id, n_control, n_pilot, mean_control, mean_pilot, t_stat, {student_p("t_stat", "dof")} AS p_value
 FROM tests
 """
 
 CONVERSION_INTERVALS = f"""
-WITH {_MEMBERS}
+WITH {MEMBERS}
 SELECT experiment_id, if(pilot, 'pilot', 'control') AS arm, count(*) AS n_members,
        count(*) FILTER (purchases > 0) AS n_converted, n_converted / n_members AS rate,
        greatest(rate - 1.96 * sqrt(rate * (1 - rate) / n_members), 0) AS ci_low,
@@ -220,7 +187,7 @@ FROM totals GROUP BY 1, 2
 """
 
 MANN_WHITNEY_TEST = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 ranked AS (
     SELECT experiment_id, pilot, count(*) OVER (PARTITION BY experiment_id, round(spend, 6)) AS tied,
            rank() OVER (PARTITION BY experiment_id ORDER BY round(spend, 6)) + (tied - 1) / 2 AS mid_rank
@@ -235,39 +202,39 @@ SELECT experiment_id, n_control, n_pilot, u_pilot, z_stat, {_normal_p("z_stat")}
 """
 
 BUCKET_TEST = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 placed AS (SELECT *, {md5_modulo("customer_id || 'bucket'", 100)} AS bucket FROM totals),
 buckets AS (
     SELECT experiment_id, pilot, b, sum(if(bucket = b, spend, 0)) * 100 / count(*) AS v
     FROM placed, range(100) AS every(b) GROUP BY 1, 2, 3),
-{_t_tests("buckets", "experiment_id")}
-SELECT experiment_id, mean_control, mean_pilot, t_stat, {_student_p("t_stat", "dof")} AS p_value FROM tests WHERE dof = 198
+{t_tests("buckets", "experiment_id")}
+SELECT experiment_id, mean_control, mean_pilot, t_stat, {student_p("t_stat", "dof")} AS p_value FROM tests WHERE dof = 198
 """
 
 CUPED_METRIC = f"""
-WITH {_MEMBERS}
+WITH {MEMBERS}
 SELECT experiment_id, customer_id, spend, pre_spend, {_theta("spend", "pre_spend")} AS theta,
        spend - theta * pre_spend AS spend_cuped
 FROM totals
 """
 
 CUPED_TEST = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 metrics AS (
     SELECT experiment_id, pilot, unnest(['raw', 'cuped']) AS metric, unnest([spend, spend - theta * pre_spend]) AS v
     FROM (SELECT *, {_theta("spend", "pre_spend")} AS theta FROM totals)),
-{_t_tests("metrics", "experiment_id, metric")}
-SELECT experiment_id, metric, n_control, n_pilot, difference, std_error, t_stat, {_student_p("t_stat", "dof")} AS p_value
+{t_tests("metrics", "experiment_id, metric")}
+SELECT experiment_id, metric, n_control, n_pilot, difference, std_error, t_stat, {student_p("t_stat", "dof")} AS p_value
 FROM tests
 """
 
 RATIO_METRIC_TESTS = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 metrics AS (
     SELECT experiment_id, pilot, 'receipt' AS method, purchase_sum AS v FROM covered
     UNION ALL SELECT experiment_id, pilot, 'receipt', NULL FROM members
     UNION ALL SELECT experiment_id, pilot, 'user_mean', spend / nullif(checks, 0) FROM totals),
-{_t_tests("metrics", "experiment_id, method")},
+{t_tests("metrics", "experiment_id, method")},
 ratios AS (
     SELECT experiment_id, pilot, sum(spend) / sum(checks) AS ratio,
            (var_pop(spend) + ratio ** 2 * var_pop(checks) - 2 * ratio * covar_samp(spend, checks)) / avg(checks) ** 2 / count(*)
@@ -280,20 +247,20 @@ delta AS (
     LEFT JOIN ratios c ON c.experiment_id = e.experiment_id AND NOT c.pilot
     LEFT JOIN ratios p ON p.experiment_id = e.experiment_id AND p.pilot)
 SELECT experiment_id, method, mean_control AS value_control, mean_pilot AS value_pilot, t_stat AS statistic,
-       {_student_p("t_stat", "dof")} AS p_value
+       {student_p("t_stat", "dof")} AS p_value
 FROM tests
 UNION ALL SELECT experiment_id, 'delta', value_control, value_pilot, z, {_normal_p("z")} FROM delta
 """
 
 LINEARIZED_METRIC = f"""
-WITH {_MEMBERS}
+WITH {MEMBERS}
 SELECT experiment_id, customer_id, spend, checks AS n_checks, sum(spend) OVER whole / nullif(sum(checks) OVER whole, 0) AS kappa,
        spend - kappa * checks AS linearized
 FROM totals WINDOW whole AS (PARTITION BY experiment_id)
 """
 
 LINEARIZED_TEST = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 linear AS (
     SELECT experiment_id, pilot, sum(if(pilot, 0, spend)) OVER whole / nullif(sum(if(pilot, 0, checks)) OVER whole, 0) AS kappa,
            spend - kappa * checks AS later, pre_spend - kappa * pre_checks AS earlier
@@ -301,17 +268,17 @@ linear AS (
 metrics AS (
     SELECT experiment_id, pilot, kappa, unnest(['linearized', 'cuped']) AS metric, unnest([later, later - theta * earlier]) AS v
     FROM (SELECT *, {_theta("later", "earlier")} AS theta FROM linear)),
-{_t_tests("metrics", "experiment_id, metric, kappa")}
-SELECT experiment_id, metric, kappa, difference, t_stat, {_student_p("t_stat", "dof")} AS p_value FROM tests
+{t_tests("metrics", "experiment_id, metric, kappa")}
+SELECT experiment_id, metric, kappa, difference, t_stat, {student_p("t_stat", "dof")} AS p_value FROM tests
 """
 
 MULTIPLE_TESTING = f"""
-WITH {_MEMBERS},
+WITH {MEMBERS},
 metrics AS (SELECT *, spend AS v FROM totals JOIN shoppers USING (customer_id) WHERE location_name IS NOT NULL),
-{_t_tests("metrics", "experiment_id, location_name")},
+{t_tests("metrics", "experiment_id, location_name")},
 ranked AS (
     SELECT *, count(*) OVER (PARTITION BY experiment_id) AS m, row_number() OVER (PARTITION BY experiment_id ORDER BY p) AS i
-    FROM (SELECT experiment_id, location_name, {_student_p("t_stat", "dof")} AS p FROM tests WHERE t_stat IS NOT NULL))
+    FROM (SELECT experiment_id, location_name, {student_p("t_stat", "dof")} AS p FROM tests WHERE t_stat IS NOT NULL))
 SELECT experiment_id, location_name, m AS n_tests, p AS p_value, least(m * p, 1) AS p_bonferroni, p < 0.05 AS reject_plain,
        p <= 0.05 / m AS reject_bonferroni,
        bool_and(p < 0.05 / (m - i + 1)) OVER (PARTITION BY experiment_id ORDER BY i) AS reject_holm,
@@ -333,17 +300,17 @@ FROM families GROUP BY 1
 """
 
 SEQUENTIAL_T_PATH = f"""
-WITH {_MEMBERS}, {_PAIRS},
+WITH {MEMBERS}, {_PAIRS},
 path AS (
     SELECT experiment_id, look, 2 * look - 2 AS dof, (avg(of_pilot) OVER so_far - avg(of_control) OVER so_far)
                / nullif(sqrt((var_samp(of_pilot) OVER so_far + var_samp(of_control) OVER so_far) / look), 0) AS t_stat
     FROM pairs WINDOW so_far AS (PARTITION BY experiment_id ORDER BY look) QUALIFY look >= 2),
-judged AS (SELECT experiment_id, look, t_stat, coalesce({_student_p("t_stat", "dof", 200)} < 0.05, false) AS significant FROM path)
+judged AS (SELECT experiment_id, look, t_stat, coalesce({student_p("t_stat", "dof", 200)} < 0.05, false) AS significant FROM path)
 SELECT *, bool_or(significant) OVER (PARTITION BY experiment_id ORDER BY look) AS stopped FROM judged
 """
 
 SPRT_DECISIONS = f"""
-WITH {_MEMBERS}, {_PAIRS},
+WITH {MEMBERS}, {_PAIRS},
 path AS (
     SELECT experiment_id, look,
            sum(0.45 * (of_pilot - of_control - 0.225) / 162) OVER (PARTITION BY experiment_id ORDER BY look) AS total,

@@ -1,7 +1,7 @@
 """The price analytics and streamed tables in DuckDB's SQL."""
 
-_SAME_WEEK = "w.sku = t.sku AND w.year_num = year(t.dates) AND w.week_num = week(t.dates)"
-_PULLS = "pulls AS (SELECT DISTINCT * FROM sku_transactions WHERE action_id IN (1, 2, 3) AND bought IN (0, 1))"
+SAME_WEEK = "w.sku = t.sku AND w.year_num = year(t.dates) AND w.week_num = week(t.dates)"
+PULLS = "pulls AS (SELECT DISTINCT * FROM sku_transactions WHERE action_id IN (1, 2, 3) AND bought IN (0, 1))"
 
 PRICE_FEATURE_TABLE = f"""
 WITH t AS (SELECT DISTINCT * FROM sku_transactions),
@@ -18,7 +18,7 @@ SELECT tr_id, t.dates, t.sku, sku_days.* EXCLUDE (sku, dates), user_min, user_ma
        week(t.dates)::int AS week_num, (t.dates - DATE '2018-01-01') / 698 AS time_scaled,
        discount, ret_net_1_price, ret_net_2_price, ret_net_3_price, t.dates <= last_training_day AS is_train
 FROM t JOIN sku_days USING (sku, dates) JOIN cuts USING (sku) LEFT JOIN user_days USING (user_id, dates)
-LEFT JOIN sku_weeks w ON {_SAME_WEEK}
+LEFT JOIN sku_weeks w ON {SAME_WEEK}
 """
 
 UNDISCOUNTED_PRICES = f"""
@@ -26,27 +26,10 @@ SELECT sku, dates, count(*) AS n_rows, min(price) AS min_price, avg(price) AS av
        min(true_price) AS min_true_price, avg(true_price) AS avg_true_price, max(true_price) AS max_true_price
 FROM (
     SELECT t.*, CASE WHEN coalesce(discount, 0) < 1 THEN price / (1 - coalesce(discount, 0)) END AS true_price
-    FROM sku_transactions t LEFT JOIN sku_weeks w ON {_SAME_WEEK})
+    FROM sku_transactions t LEFT JOIN sku_weeks w ON {SAME_WEEK})
 GROUP BY 1, 2
 """
 
-PROMO_LIFT = f"""
-WITH t AS (SELECT sku, dates, count(*) FILTER (bought = 1) AS purchases FROM sku_transactions GROUP BY 1, 2)
-SELECT t.sku, (SELECT count(discount) FROM sku_weeks p WHERE p.sku = t.sku) AS promo_count,
-       avg(purchases) FILTER (discount IS NOT NULL) AS mean_promo, avg(purchases) FILTER (discount IS NULL) AS mean_regular,
-       abs(mean_promo - mean_regular) AS promo_gap
-FROM t LEFT JOIN sku_weeks w ON {_SAME_WEEK} GROUP BY t.sku
-"""
-
-COMPETITOR_POSITION = f"""
-WITH quotes AS (SELECT *, unnest([ret_net_1_price, ret_net_2_price, ret_net_3_price]) AS quote FROM sku_weeks),
-w AS (SELECT sku, year_num, week_num, min(quote) AS cheapest FROM quotes GROUP BY ALL),
-marks AS (
-    SELECT sku, quote, NULL AS lowest FROM quotes
-    UNION ALL SELECT t.sku, NULL, price <= cheapest FROM sku_transactions t LEFT JOIN w ON {_SAME_WEEK})
-SELECT sku, count(quote) AS n_quotes, count(lowest) AS n_compared, count(*) FILTER (lowest) AS n_lowest FROM marks GROUP BY 1
-"""
-
 CATALOG_PRICE_SUMMARY = """
 WITH offers AS (
     SELECT *, CASE WHEN l_quantity > 0 AND NOT isnan(l_extendedprice / l_quantity) THEN l_extendedprice / l_quantity END AS unit
@@ -90,7 +73,7 @@ FROM gaps GROUP BY 1
 """
 
 CUMULATIVE_REGRET = f"""
-WITH {_PULLS},
+WITH {PULLS},
 valued AS (SELECT *, avg(bought) OVER (PARTITION BY sku, action_id) AS worth FROM pulls),
 losses AS (SELECT *, max(worth) OVER (PARTITION BY sku) - worth AS loss FROM valued)
 SELECT tr_id, sku, action_id, row_number() OVER steps AS step,
@@ -98,19 +81,6 @@ SELECT tr_id, sku, action_id, row_number() OVER steps AS step,
 FROM losses WINDOW steps AS (PARTITION BY sku ORDER BY dates, tr_id)
 """
 
-BANDIT_STATE_STREAM = f"""
-WITH {_PULLS}
-SELECT sku, action_id, count(*) AS pulls, sum(bought)::bigint AS reward_sum, avg(bought) AS mean_reward,
-       1 + reward_sum AS posterior_a, 1 + count(*) - reward_sum AS posterior_b
-FROM pulls GROUP BY 1, 2
-"""
-
-PRICE_FEEDBACK_MERGE = """
-SELECT dates, sku, user_id, min(tr_id) AS first_tr_id, first(price ORDER BY tr_id) FILTER (price IS NOT NULL) AS price,
-       first(bought ORDER BY tr_id) FILTER (bought IS NOT NULL) AS bought
-FROM sku_transactions WHERE user_id IS NOT NULL GROUP BY 1, 2, 3
-"""
-
 FLAT_CLEANING = """
 WITH kept AS (
     SELECT *, CASE WHEN life_sq = 0 OR life_sq > full_sq THEN 0.62 * full_sq ELSE life_sq END AS living,

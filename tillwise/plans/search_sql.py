@@ -29,7 +29,7 @@ SELECT question_id, list(code ORDER BY place) AS token_ids, n::int AS n_tokens,
 FROM coded GROUP BY question_id, n
 """
 
-_MEAN_VECTORS = f"""
+MEAN_VECTORS = f"""
     cells AS (
         SELECT question_id, unnest(coalesce(vec, {_ONES})) AS x, unnest(range(50)) AS place
         FROM (SELECT question_id, unnest(tokens) AS token FROM questions) LEFT JOIN word_vectors USING (token)),
@@ -37,14 +37,8 @@ _MEAN_VECTORS = f"""
         SELECT question_id, list(x ORDER BY place) AS embedding
         FROM (SELECT question_id, place, avg(x) AS x FROM cells GROUP BY 1, 2) GROUP BY 1)"""
 
-QUESTION_INDEX_UPDATE = f"""
-WITH {QUESTIONS}, {_MEAN_VECTORS}
-SELECT question_id, question_text, len(tokens)::int AS n_tokens, embedding
-FROM questions LEFT JOIN means USING (question_id)
-"""
-
 QUESTION_PAIR_DISTANCES = f"""
-WITH {QUESTIONS}, {_MEAN_VECTORS},
+WITH {QUESTIONS}, {MEAN_VECTORS},
 sides AS (
     SELECT pair_id, label, l.embedding AS a, r.embedding AS b
     FROM clean LEFT JOIN means l ON l.question_id = id_left LEFT JOIN means r ON r.question_id = id_right)

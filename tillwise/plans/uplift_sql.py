@@ -1,6 +1,6 @@
 """The customer feature tables and campaign evaluations in DuckDB's SQL."""
 
-_OUTCOMES = """
+OUTCOMES = """
     treated AS (SELECT customer_id FROM campaigns WHERE start_day = 102 AND target_group_flag = 1),
     s AS (SELECT *, (customer_id IN (FROM treated))::int AS w FROM shoppers),
     outcomes AS (
@@ -11,8 +11,8 @@ _OUTCOMES = """
         FROM s LEFT JOIN receipts r ON r.customer_id = s.customer_id AND day_num BETWEEN 72 AND 108
         GROUP BY 1, 2, 3, 4)"""
 
-CAMPAIGN_FEATURISE = f"""
-WITH {_OUTCOMES},
+CAMPAIGN_FEATURES = f"""
+WITH {OUTCOMES},
 month AS (
     SELECT customer_id, count(*) AS count_30d, coalesce(sum(purchase_sum), 0) AS sum_30d,
            {", ".join(f"count(*) FILTER (day_num % 7 = {day}) AS wd{day}" for day in range(7))}
@@ -31,7 +31,7 @@ WITH cells AS (
     SELECT coalesce(target_group_flag, 0) AS w, coalesce(28 * target_purchase_amt - target_discount_sum - w, 0) AS y,
            unnest(['age', 'count_30d', 'sum_30d', 'count_60d', 'sum_60d']) AS feature,
            unnest(list_transform([age, count_30d, sum_30d, count_60d, sum_60d], lambda x: coalesce(x, 0))) AS v
-    FROM ({CAMPAIGN_FEATURISE})),
+    FROM ({CAMPAIGN_FEATURES})),
 cuts AS (
     SELECT feature, if(count(DISTINCT v) > 10,
                        quantile_cont(v, [0.03, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 0.97]),
@@ -94,7 +94,7 @@ FROM shoppers LEFT JOIN codes USING (location_name)
 """
 
 UPLIFT_CURVE = f"""
-WITH {_OUTCOMES},
+WITH {OUTCOMES},
 ranked AS (
     SELECT w, y, count(*) OVER () AS n, row_number() OVER (ORDER BY age NULLS LAST, customer_id) AS place,
            row_number() OVER (PARTITION BY w ORDER BY age NULLS LAST, customer_id) AS arm_place
@@ -106,7 +106,7 @@ FROM (SELECT *, pct::int AS cutoff_pct, n * pct // 100 AS n_top FROM ranked, ran
 """
 
 OUTCOME_BY_SPEND_DECILE = f"""
-WITH {_OUTCOMES},
+WITH {OUTCOMES},
 deciles AS (SELECT quantile_cont(earlier, {[step / 10 for step in range(11)]}::double[]) AS cuts FROM outcomes),
 binned AS (
     SELECT *, greatest(len(list_filter(edges, lambda edge: edge < earlier)), 1)::int AS bin_no

@@ -25,7 +25,9 @@ _CELLS_PER_PASS = 2**22
 
 
 def _feature_array(features: Sequence[str]) -> Column:
-    return F.expr("array({})".format(", ".join(f"coalesce(cast(`{name}` as double), {MISSING}D)" for name in features)))
+    """Without any feature the array holds one constant, and the forest predicts the average effect."""
+    values = [f"coalesce(cast(`{name}` as double), {MISSING}D)" for name in features] or ["0D"]
+    return F.expr(f"array({', '.join(values)})")
 
 
 def _descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
