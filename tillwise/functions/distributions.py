@@ -14,8 +14,13 @@ from tillwise.functions.columns import Col
 SMALLEST_P = 1e-12
 _NEARLY_NORMAL_DOF = 1e5
 
-_erfc = np.vectorize(math.erfc, otypes=[float])
-_lgamma = np.vectorize(math.lgamma, otypes=[float])
+
+def _erfc(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.erfc, values), float, len(values))
+
+
+def _lgamma(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.lgamma, values), float, len(values))
 
 
 def normal_quantile(probability: float) -> float:

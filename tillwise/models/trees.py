@@ -137,18 +137,23 @@ class HeapTrees(Fitted):
     def total(self, values: Col) -> Column:
         """The sum of the trees' predictions for an array of features. The plan doesn't grow with the trees."""
         width = len(self.leaf[0])
-        feature = literal_array(chain(*self.feature), "int")
-        threshold, leaf = literal_array(chain(*self.threshold)), literal_array(chain(*self.leaf))
-        starts, steps = literal_array(range(0, width * len(self.leaf), width), "int"), F.lit([0] * (width.bit_length() - 1))
-
-        def predict(x: Column, start: Column) -> Column:
+        starts = literal_array(range(0, width * len(self.leaf), width), "int")
+        levels = literal_array(range(width.bit_length() - 1), "int")
+        arrays = F.struct(
+            as_column(values).alias("x"),
+            literal_array(chain(*self.feature), "int").alias("feature"),
+            literal_array(chain(*self.threshold)).alias("threshold"),
+            literal_array(chain(*self.leaf)).alias("leaf"),
+        )
+
+        def predict(row: Column, start: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
-                return 2 * node + (x[feature[start + node]] > threshold[start + node]).cast("int")
+                return 2 * node + (row.x[row.feature[start + node]] > row.threshold[start + node]).cast("int")
 
-            return leaf[start + F.aggregate(steps, F.lit(1), descend) - width]
+            return row.leaf[start + F.aggregate(levels, F.lit(1), descend) - width]
 
-        def vote(x: Column) -> Column:
-            return F.aggregate(starts, F.lit(0.0), lambda so_far, start: so_far + predict(x, start))
+        def vote(row: Column) -> Column:
+            return F.aggregate(starts, F.lit(0.0), lambda so_far, start: so_far + predict(row, start))
 
-        # Passing the features as a lambda argument evaluates them once per row instead of once per node.
-        return F.transform(F.array(values), vote)[0]
+        # As a lambda's argument the arrays are evaluated once per row instead of once per node.
+        return F.transform(F.array(arrays), vote)[0]

@@ -107,7 +107,7 @@ def negative_samples(spark: SparkSession, data_dir: str, exponent: float = 0.0)
 def artist_recommender_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Twenty artists per user from a truncated SVD whose rank is tuned on held-out listens."""
     lists = jobs.recommend_artists(spark, table_path(data_dir, "listens"), output or scratch_folder(spark, "artists"))
-    return lists.withColumn("n_components", F.col("setting.rank")).drop("setting")
+    return lists.withColumn("n_components", F.get_json_object("setting", "$.rank").cast("int")).drop("setting")
 
 
 def implicit_factor_recommender(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
