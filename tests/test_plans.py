@@ -52,6 +52,18 @@ def test_table_wide_facts_need_no_join(spark, plan):
     assert "Join" not in plan(relational.with_group_facts(spark.range(100), [], total=F.sum("id")))
 
 
+def test_a_hot_key_is_split_when_facts_are_too_large_to_broadcast(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(100_000, numPartitions=8).withColumn("g", F.least("id", F.lit(100)))
+    sized = relational.with_group_facts(rows, ["g"], size=F.count("*"))
+    assert sized.toArrow().num_rows == 100_000
+    assert "skew=true" in plan(sized)
+
+
 def test_only_a_side_of_known_small_size_is_broadcast(spark, plan):
     ids = spark.range(100)
     assert "BroadcastHashJoin" in plan(ids.join(relational.build_side(ids, 100, 8), "id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import nan_to_null, or_zero, total, within
 from tillwise.operators.quantiles import value_distribution
-from tillwise.operators.relational import attach, date_spine, fill_spine, filter_period, flag_cohort, named
+from tillwise.operators.relational import attach, date_spine, fill_spine, filter_period, flag_cohort, is_allowed, named
 
 Period = tuple[Column | int | date, Column | int | date]
 
@@ -95,11 +95,20 @@ def daily_sales_metrics(
     begin: date,
     end: date,
     allowed: Mapping[str, Sequence] | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
-    """Revenue, purchases, average check and items per purchase for every day of [begin, end); 0 on empty days."""
+    """Revenue, purchases, average check and items per purchase for every day of [begin, end); 0 on empty days.
+
+    If `time` is kept in a table of sale `headers`, lines are totalled per sale before they are joined to it.
+    """
     amount = nan_to_null(cost)
-    sales = filter_period(lines, time, begin, end, allowed).groupBy(F.col(time).cast("date").alias("sale_date"), sale)
-    sales = sales.agg(total(amount).alias("amount"), F.count(amount).alias("items"))
+    totals = total(amount).alias("amount"), F.count(amount).alias("items")
+    day = F.col(time).cast("date").alias("sale_date")
+    if headers is None:
+        sales = filter_period(lines, time, begin, end, allowed).groupBy(day, sale).agg(*totals)
+    else:
+        dated = filter_period(headers, time, begin, end).select(sale, day)
+        sales = lines.where(is_allowed(allowed)).groupBy(sale).agg(*totals).join(dated, sale)
     days = sales.groupBy("sale_date").agg(
         F.sum("amount").alias("revenue"),
         F.count("*").alias("number_purchases"),

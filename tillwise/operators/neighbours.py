@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import literal_array
@@ -105,42 +105,61 @@ class Cosine(InnerProduct):
 METRICS = {"l2": Euclidean(), "farthest": Farthest(), "inner_product": InnerProduct(), "cosine": Cosine()}
 
 
-def _forbidden(queries: pa.Table, items: pa.Table, exclude_self: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, item) positions of a tile that must not be returned, ordered by query."""
-    rows, ids = [np.arange(len(queries) * exclude_self)], [queries["id"].combine_chunks()[: len(queries) * exclude_self]]
+def _forbidden(queries: pa.Table, items: pa.Table, exclude_self: bool) -> np.ndarray:
+    """The cells of a tile's flattened cost matrix that must not be returned, in ascending order."""
+    item_ids = items["id"].combine_chunks()
+
+    def cells(rows: np.ndarray, ids: pa.Array) -> np.ndarray:
+        columns = pc.index_in(ids, item_ids).fill_null(-1).to_numpy()
+        return (rows * len(items) + columns)[columns >= 0]
+
+    every_row = np.arange(len(queries))
+    found = [cells(every_row, queries["id"]) if exclude_self else every_row[:0]]
     if "excluded" in queries.column_names:
         listed, offsets = to_ragged(queries["excluded"])
-        rows.append(np.arange(len(queries)).repeat(np.diff(offsets)))
-        ids.append(listed)
-    wanted = pa.concat_arrays([part.cast(items["id"].type) for part in ids])
-    rows, columns = np.concatenate(rows), pc.index_in(wanted, items["id"].combine_chunks()).fill_null(-1).to_numpy()
-    order = np.argsort(rows[columns >= 0], kind="stable")
-    return rows[columns >= 0][order], columns[columns >= 0][order]
+        found.append(cells(every_row.repeat(np.diff(offsets)), listed))
+    return np.sort(np.concatenate(found))
+
+
+def _with_margin(costs: np.ndarray) -> np.ndarray:
+    """A bound that keeps everything that could tie with a cost once it is precise and rounded."""
+    return costs + 1e-6 * (1 + np.abs(costs))
 
 
 def best_in_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric, exclude_self: bool) -> pa.Table:
     """Each query's k best items of one tile, by rounded cost and then by id."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    best_items = np.full((len(queries), k), -1)
+    best_costs = np.full((len(queries), k), np.inf)
     if len(queries) and len(items):
         items = items.sort_by("id")
         costs_of, recompute = metric.tile(queries, items)
-        barred_rows, barred_columns = _forbidden(queries, items, exclude_self)
-        step, last = max(1, _COSTS_PER_STEP // len(items)), min(k, len(items)) - 1
+        forbidden = _forbidden(queries, items, exclude_self)
+        step = max(1, _COSTS_PER_STEP // len(items))
+        last = min(k, len(items)) - 1
         for start in range(0, len(queries), step):
             costs = costs_of(slice(start, start + step))
-            barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
-            costs[barred_rows[barred] - start, barred_columns[barred]] = np.inf
-            # The margin keeps everything that could tie with the k-th once costs are precise and rounded.
+            offset = start * len(items)
+            costs.flat[forbidden[slice(*np.searchsorted(forbidden, [offset, offset + costs.size]))] - offset] = np.inf
+
             kth = np.partition(costs, last, axis=1)[:, last, None]
-            rows, columns = np.nonzero(costs < kth + 1e-6 * (1 + np.abs(kth)))
+            rows, columns = np.divmod(np.flatnonzero(costs < _with_margin(kth)), len(items))
             precise = recompute(rows + start, columns) if recompute else costs[rows, columns]
-            order = np.lexsort((precise.round(_DECIMALS), rows))
-            ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            kept = order[ranks < k]
-            found.append((rows[kept] + start, ranks[ranks < k] + 1, columns[kept], precise[kept]))
-    rows, ranks, columns, costs = map(np.concatenate, zip(*found))
-    neighbours = {"rank": ranks.astype(np.int32), "neighbour_id": items["id"].take(columns), "cost": costs}
-    return pa.table({"id": queries["id"].take(rows), **neighbours})
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            kept = np.lexsort((precise.round(_DECIMALS), rows))[places < k]
+            slots = rows[kept] + start, places[places < k]
+            best_items[slots] = columns[kept]
+            best_costs[slots] = precise[kept]
+
+    rows, places = np.nonzero(best_items >= 0)
+    return pa.table(
+        {
+            "id": queries["id"].take(rows),
+            "rank": (places + 1).astype(np.int32),
+            "neighbour_id": items["id"].take(best_items[rows, places]),
+            # Tied costs may differ in their last bits; the running maximum keeps them in order.
+            "cost": np.maximum.accumulate(best_costs, axis=1)[rows, places],
+        }
+    )
 
 
 class _Cells(NamedTuple):
@@ -193,7 +212,7 @@ def _route(queries: DataFrame, cells: _Cells, metric: Metric, probes: int) -> Da
             if "bound" in chunk.column_names:
                 visited, offsets = to_ragged(chunk["cells"])
                 bound = chunk["bound"].fill_null(np.inf).to_numpy()[:, None]
-                wanted = floor < bound + 1e-6 * (1 + np.abs(bound))
+                wanted = floor < _with_margin(bound)
                 wanted[np.arange(len(chunk)).repeat(np.diff(offsets)), visited.to_numpy()] = False
                 chunk = chunk.drop_columns(["bound", "cells"])
             wanted &= ~empty
@@ -263,7 +282,8 @@ def knn_join(
         return _search(routed, cells, k, metric, exclude, exclude_self, tile_rows)
 
     def best(found: DataFrame) -> DataFrame:
-        return top_k_per_group(found, ["id"], [F.rint(F.col("cost") * 10**_DECIMALS), "neighbour_id"], k)
+        top = top_k_per_group(found, ["id"], [F.rint(F.col("cost") * 10**_DECIMALS), "neighbour_id"], k)
+        return top.withColumn("cost", F.max("cost").over(Window.partitionBy("id").orderBy("rank")))
 
     if count <= tile_rows:
         found = search(queries.withColumn("cells", F.lit([0])), _Cells(items.withColumn("cell", F.lit(0)), np.array([count])))

@@ -18,8 +18,9 @@ _BROADCAST_BYTES = 64 << 20
 def attach(df: DataFrame, facts: DataFrame, by: Keys = (), how: str = "left") -> DataFrame:
     """Add the columns of `facts`, which has one row per group, to every row of that group.
 
-    Null keys match each other. Without keys the single row arrives as a scalar subquery. There is no
-    broadcast hint: adaptive execution broadcasts by measured size and otherwise splits hot keys.
+    Null keys match each other. Without keys the single row arrives as a scalar subquery. Adaptive execution
+    broadcasts the facts if they measure small, and otherwise splits a hot key over several tasks. It can't do that
+    for a plain join with an aggregate on the same key, so prefer this wherever a group may be large.
     """
     if not by:
         return df.withColumn("_facts", facts.select(F.struct("*")).scalar()).select(*df.columns, "_facts.*")
@@ -60,10 +61,13 @@ def expand_range(df: DataFrame, name: str, first: Column, last: Column) -> DataF
     return spread.withColumn(name, F.explode(F.sequence("_chunk", chunk_end))).drop("_chunk")
 
 
+def is_allowed(allowed: Mapping[str, Sequence] | None) -> Column:
+    return all_of(F.col(column).isin(list(values)) for column, values in (allowed or {}).items())
+
+
 def filter_period(df: DataFrame, time: Col, begin, end, allowed: Mapping[str, Sequence] | None = None) -> DataFrame:
     """Rows in [begin, end) whose columns hold one of their allowed values."""
-    permitted = all_of(F.col(column).isin(list(values)) for column, values in (allowed or {}).items())
-    return df.where(within(time, begin, end) & permitted)
+    return df.where(within(time, begin, end) & is_allowed(allowed))
 
 
 def derive_columns(
@@ -111,13 +115,13 @@ def join_feature_tables(tables: Sequence[DataFrame], keys: Keys) -> DataFrame:
 
 def cohort_filter(df: DataFrame, cohort: DataFrame, key: str, keep: bool = True) -> DataFrame:
     """Rows whose key is in the cohort, or with `keep` false those whose key is not."""
-    return df.join(cohort.select(key).distinct(), key, "left_semi" if keep else "left_anti")
+    return attach(df, cohort.select(key).dropna().distinct(), [key], "left_semi" if keep else "left_anti")
 
 
 def flag_cohort(df: DataFrame, cohort: DataFrame, key: str, name: str) -> DataFrame:
     """Add a never-null boolean that says whether the row's key is in the cohort."""
-    marks = cohort.select(key, F.lit(True).alias(name)).distinct()
-    return df.join(marks, key, "left").fillna({name: False})
+    marks = cohort.select(key, F.lit(True).alias(name)).dropna().distinct()
+    return attach(df, marks, [key]).fillna({name: False})
 
 
 def date_spine(spark: SparkSession, name: str, begin: date, end: date) -> DataFrame:

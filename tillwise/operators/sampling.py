@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import share_of
 from tillwise.functions.hashing import Seed, seeded_hash, uniform
 from tillwise.operators.ordered import group_size, position, row_numbers, scan, top_k_per_group
-from tillwise.operators.relational import Keys
+from tillwise.operators.relational import Keys, attach
 
 
 def shuffle_within(df: DataFrame, keys: Keys, strata: Keys = (), seed: Seed = 0) -> DataFrame:
@@ -64,4 +64,4 @@ def holdout_last_k(df: DataFrame, user: str, order: str, k: int = 3) -> DataFram
     """Add `held_out`, true on each user's k rows of highest `order`, which must not repeat within a user."""
     latest = top_k_per_group(df.select(user, order), [user], [F.desc(order)], k)
     cut = latest.groupBy(user).agg(F.min(order).alias("_cut"))
-    return df.join(cut, user).withColumn("held_out", F.col(order) >= F.col("_cut")).drop("_cut")
+    return attach(df, cut, [user]).withColumn("held_out", F.col(order) >= F.col("_cut")).drop("_cut")

@@ -50,11 +50,17 @@ def _testable_difference():
 
 
 def daily_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, purchases, average check and items per purchase for each day of 1995 to 2001, without returns."""
-    orders = load(spark, data_dir, "orders")
-    lines = load(spark, data_dir, "lineitem").join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    period, allowed = (date(1995, 1, 1), date(2002, 1, 1)), {"l_returnflag": ("A", "N")}
-    return metrics.daily_sales_metrics(lines, "l_extendedprice", "o_orderdate", "l_orderkey", *period, allowed)
+    """Revenue, purchases, average check and items per purchase for each day of 1995 to 2001, on lines A and N."""
+    return metrics.daily_sales_metrics(
+        load(spark, data_dir, "lineitem"),
+        cost="l_extendedprice",
+        time="o_orderdate",
+        sale="l_orderkey",
+        begin=date(1995, 1, 1),
+        end=date(2002, 1, 1),
+        allowed={"l_returnflag": ("A", "N")},
+        headers=load(spark, data_dir, "orders").withColumnRenamed("o_orderkey", "l_orderkey"),
+    )
 
 
 def daily_arm_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,17 +280,17 @@ def ratio_bootstrap_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratio.ratio_bootstrap_test(users, EXPERIMENT)
 
 
-def linearized_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def linearized_test(spark: SparkSession, data_dir: str, kappa: float | None = None) -> DataFrame:
     """The average check as a per-member metric, tested with and without adjusting for the period before."""
     users = _member_totals(spark, data_dir, ratio.ratio_measures("purchase_sum"), earlier=True)
-    result = ratio.linearized_test(users.select(*EXPERIMENT, "pilot", "x", "y", "pre_x", "pre_y"), EXPERIMENT)
+    result = ratio.linearized_test(users.select(*EXPERIMENT, "pilot", "x", "y", "pre_x", "pre_y"), EXPERIMENT, kappa)
     return result.select(*EXPERIMENT, "metric", "kappa", _testable_difference(), "t_stat", "p_value")
 
 
-def linearized_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+def linearized_metric(spark: SparkSession, data_dir: str, kappa: float | None = None) -> DataFrame:
     """Every member's linearized average check, for use in any per-user analysis."""
     users = _member_totals(spark, data_dir, ratio.ratio_measures("purchase_sum"))
-    values = ratio.linearize_metric(users.select(*EXPERIMENT, "customer_id", "x", "y"), EXPERIMENT)
+    values = ratio.linearize_metric(users.select(*EXPERIMENT, "customer_id", "x", "y"), EXPERIMENT, kappa)
     return values.withColumnsRenamed({"x": "spend", "y": "n_checks"})
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import Col, as_column, floor_div, softplus
 from tillwise.functions.vectors import to_matrix, to_ragged, vector_sum
 from tillwise.operators.ordered import row_numbers
-from tillwise.operators.relational import union_all
+from tillwise.operators.relational import attach, union_all, with_group_facts
 from tillwise.ranking.metrics import discount, ideal_dcg
 from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint
@@ -128,8 +128,7 @@ def _pair_sums(
 
 
 def _with_sizes(docs: DataFrame) -> tuple[DataFrame, int]:
-    sizes = docs.groupBy("query_id").agg(F.count("*").alias("n_docs"))
-    sized = checkpoint(docs.join(sizes, "query_id"))
+    sized = checkpoint(with_group_facts(docs, ["query_id"], n_docs=F.count("*")))
     return sized, sized.agg(F.max("n_docs")).first()[0] or 0
 
 
@@ -148,7 +147,7 @@ class LambdaGradients(NamedTuple):
 
     @classmethod
     def prepare(cls, docs: DataFrame, k: int = 10, block_docs: int = BLOCK_DOCS) -> "LambdaGradients":
-        return cls(*_with_sizes(docs.join(ideal_dcg(docs, k), "query_id")), block_docs)
+        return cls(*_with_sizes(attach(docs, ideal_dcg(docs, k), ["query_id"])), block_docs)
 
     def at(self, scored: DataFrame) -> DataFrame:
         """Add `rank` and `gradient` to the prepared documents with their current `score`."""

@@ -8,7 +8,7 @@ from tillwise.functions.columns import clamp, sigmoid, softplus, stacked, total
 from tillwise.functions.hashing import uniform_vector
 from tillwise.functions.vectors import dot, vector_mean
 from tillwise.models.trees import fit_regressor, random_forest
-from tillwise.operators.relational import union_all, with_group_facts
+from tillwise.operators.relational import attach, union_all, with_group_facts
 from tillwise.recommend.algebra import SparseMatrix
 from tillwise.recommend.baselines import negative_samples
 from tillwise.recommend.contrastive import node_of, vectors_of
@@ -127,9 +127,9 @@ def neighbourhood_features(
     for side, vectors in features.items():
         here, there = side, next(other for other in sides if other != side)
         for hop in range(3):
-            joined = joined.join(vectors.select(F.col("id").alias(here), F.col("vec").alias(f"{side}_hop{hop}")), here, "left")
+            joined = attach(joined, vectors.select("id", "vec").toDF(here, f"{side}_hop{hop}"), [here])
             added |= {f"{side}_hop{hop}_{i}": F.col(f"{side}_hop{hop}")[i] for i in range(dimension)}
-            reached = edges.select(*sides).join(vectors.withColumnRenamed("id", here), here)
+            reached = attach(edges.select(*sides), vectors.withColumnRenamed("id", here), [here], "inner")
             vectors = reached.groupBy(F.col(there).alias("id")).agg(vector_mean("vec", dimension).alias("vec"))
             here, there = there, here
         # Trees can't subtract, so a node's distance from its two-hop peers is spelled out.
