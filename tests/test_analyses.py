@@ -13,7 +13,7 @@ from tillwise.plans import (
     search_sql,
     uplift_sql,
 )
-from tillwise.plans.experiments_sql import MEMBERS, md5_modulo
+from tillwise.plans.experiments_sql import md5_modulo
 from tillwise.plans.recommend_sql import FRIEND_GRAPH, RECOMMENDATION_METRICS
 from tillwise.plans.search_sql import MEAN_VECTORS, QUESTIONS
 
@@ -24,7 +24,9 @@ STATED = {
     for name in ANALYSES
     if hasattr(module, name.upper())
 }
-SPEND_TESTS = f"(FROM ({experiments_sql.EXPERIMENT_REPORT}) WHERE metric = 'spend' AND least(n_control, n_pilot) >= 100)"
+SPEND_TESTS = (
+    f"(FROM ({experiments_sql.EXPERIMENT_REPORT}) WHERE metric = 'spend' AND least(n_control, n_pilot) >= 100)"
+)
 
 
 def each(*names: str):
@@ -176,7 +178,9 @@ def test_splits_and_folds_are_in_proportion(db):
 
 @analysis("cuped_predicted_test")
 def test_the_predicted_covariate_removes_variance(db):
-    long_ones = "result SEMI JOIN (FROM campaigns WHERE n_offer_days >= 28) USING (experiment_id) GROUP BY experiment_id"
+    long_ones = (
+        "result SEMI JOIN (FROM campaigns WHERE n_offer_days >= 28) USING (experiment_id) GROUP BY experiment_id"
+    )
     figures = f"(SELECT corr(covariate, spend) AS r, var_pop(spend_cuped) / var_pop(spend) AS kept FROM {long_ones})"
     assert holds(db, "r > 0.25 AND kept < 0.95", figures)
 
@@ -194,7 +198,9 @@ def test_arms_of_one_population_overlap_widely(db):
 
 @analysis("treatment_effect")
 def test_the_average_effect_lies_inside_its_interval(db):
-    expected = value(db, f"WITH {uplift_sql.OUTCOMES} SELECT avg(y) FILTER (w = 1) - avg(y) FILTER (w = 0) FROM outcomes")
+    expected = value(
+        db, f"WITH {uplift_sql.OUTCOMES} SELECT avg(y) FILTER (w = 1) - avg(y) FILTER (w = 0) FROM outcomes"
+    )
     assert value(db, "SELECT ate FROM result WHERE outcome = 'profit'") == pytest.approx(expected)
     assert holds(db, "ate BETWEEN ate_low AND ate_high AND ratio BETWEEN ratio_low AND ratio_high")
 
@@ -207,7 +213,8 @@ def test_the_tree_finds_that_the_young_respond(db):
 
 @analysis("uplift_meta_learners")
 def test_meta_learners_find_responsive_test_customers(db):
-    ranked = "SELECT *, percent_rank() OVER (PARTITION BY learner ORDER BY uplift DESC) < 0.3 AS top FROM result WHERE sample = 'test'"
+    ranked = """SELECT *, percent_rank() OVER (PARTITION BY learner ORDER BY uplift DESC) < 0.3 AS top
+        FROM result WHERE sample = 'test'"""
     effects = f"""(SELECT avg(y) FILTER (w = 1 AND top) - avg(y) FILTER (w = 0 AND top) AS targeted,
         avg(y) FILTER (w = 1) - avg(y) FILTER (w = 0) AS overall FROM ({ranked}) GROUP BY learner)"""
     assert holds(db, "targeted > 1.5 * overall", effects)
@@ -228,12 +235,15 @@ def test_greedy_and_ucb_choices_follow_the_log(db):
         SELECT sku, t, first(action_id ORDER BY mean DESC NULLS FIRST, action_id) AS greedy,
                first(action_id ORDER BY mean + sqrt(2 * ln(nullif(t, 0)) / n) DESC NULLS FIRST, action_id) AS ucb
         FROM arms GROUP BY 1, 2)"""
-    assert holds(db, "pulls = t AND greedy_action = greedy AND ucb_action = ucb", f"{expected} LEFT JOIN result USING (sku)")
+    assert holds(
+        db, "pulls = t AND greedy_action = greedy AND ucb_action = ucb", f"{expected} LEFT JOIN result USING (sku)"
+    )
 
 
 @analysis("flat_model_sweep")
 def test_reloaded_forests_value_test_flats(db):
-    trials = """(SELECT test_mse, avg((predicted_price - price) ** 2) AS mse, median(abs(predicted_price / price - 1)) AS miss
+    trials = """(SELECT test_mse, avg((predicted_price - price) ** 2) AS mse,
+            median(abs(predicted_price / price - 1)) AS miss
         FROM result WHERE sample = 'test' GROUP BY n_trees, test_mse)"""
     assert holds(db, "miss < 0.22 AND abs(test_mse / mse - 1) < 1e-9", trials)
 
@@ -259,17 +269,23 @@ def test_english_is_recognised_in_held_out_documents(db):
 
 @analysis("training_triplets")
 def test_triplets_tie_equal_labels_and_prefer_higher_ones(db):
-    db.execute(f"CREATE VIEW p AS WITH {QUESTIONS} SELECT id_left, id_right, max(label) AS best FROM clean GROUP BY ALL")
+    db.execute(
+        f"CREATE VIEW p AS WITH {QUESTIONS} SELECT id_left, id_right, max(label) AS best FROM clean GROUP BY ALL"
+    )
     both = """result r LEFT JOIN p a ON (a.id_left, a.id_right) = (r.id_left, id_first)
         LEFT JOIN p b ON (b.id_left, b.id_right) = (r.id_left, id_second)"""
-    assert holds(db, "a.best = label AND id_first <> id_second AND if(target = 1, b.best < label, b.best = label)", both)
+    assert holds(
+        db, "a.best = label AND id_first <> id_second AND if(target = 1, b.best < label, b.best = label)", both
+    )
 
 
 @analysis("validation_candidates")
 def test_candidate_lists_are_graded_and_filled(db):
     lists = """(SELECT list(grade ORDER BY position) AS grades, count(DISTINCT id_right) AS n, max(position) AS last,
         count(*) FILTER (grade > 0) AS judged FROM result GROUP BY id_left)"""
-    assert holds(db, "grades = list_reverse_sort(grades) AND n = last AND n = greatest(judged, 15) AND judged >= 2", lists)
+    assert holds(
+        db, "grades = list_reverse_sort(grades) AND n = last AND n = greatest(judged, 15) AND judged >= 2", lists
+    )
 
 
 @analysis("neighbour_graph")
@@ -290,7 +306,8 @@ def test_walking_the_graph_finds_most_true_neighbours(db):
 
 @analysis("embedding_probe")
 def test_embeddings_tell_films_from_series(db):
-    accuracy, films = value(db, "SELECT avg((predicted_type = title_type)::int), avg((title_type = 'Movie')::int) FROM result WHERE sample = 'test'")
+    shares = "avg((predicted_type = title_type)::int), avg((title_type = 'Movie')::int)"
+    accuracy, films = value(db, f"SELECT {shares} FROM result WHERE sample = 'test'")
     assert holds(db, f"abs(test_accuracy - {accuracy}) < 1e-9") and accuracy > max(films, 1 - films)
 
 
@@ -304,9 +321,12 @@ def test_top_rated_lists_skip_the_title_itself(db):
 
 @analysis("similar_titles_job")
 def test_similar_titles_hit_the_labelled_ones(db):
-    hits = """SELECT bool_or(list_contains(relevant_titles, similar_id))::int AS hit FROM result JOIN titles USING (title_id)
+    hits = """SELECT bool_or(list_contains(relevant_titles, similar_id))::int AS hit FROM result
+        JOIN titles USING (title_id)
         WHERE relevant_titles IS NOT NULL GROUP BY title_id"""
-    assert holds(db, f"abs(hit_rate - (SELECT avg(hit) FROM ({hits}))) < 1e-9 AND hit_rate > 0.3 AND similar_id <> title_id")
+    assert holds(
+        db, f"abs(hit_rate - (SELECT avg(hit) FROM ({hits}))) < 1e-9 AND hit_rate > 0.3 AND similar_id <> title_id"
+    )
 
 
 @analysis("neighbourhood_rating_model")
@@ -317,13 +337,20 @@ def test_edge_ratings_are_predicted_on_test_edges(db):
 
 @analysis("negative_samples")
 def test_negatives_were_never_played(db):
-    assert value(db, "SELECT count(*) FROM result r JOIN listens l USING (user_id) WHERE l.artist_id = negative_id") == 0
-    assert value(db, "SELECT count(*) FROM result") == 10 * value(db, "SELECT count(DISTINCT (user_id, artist_id)) FROM listens")
+    assert value(
+        db, "SELECT count(*) FROM result r JOIN listens l USING (user_id) WHERE l.artist_id = negative_id"
+    ) == 0
+    assert (
+        value(db, "SELECT count(*) FROM result")
+        == 10 * value(db, "SELECT count(DISTINCT (user_id, artist_id)) FROM listens")
+    )
 
 
 @analysis("degree_weighted_friends")
 def test_random_friends_are_twenty_different_strangers(db):
-    assert holds(db, "suggested_uid NOT IN (uid, friend_uid)", f"(WITH {FRIEND_GRAPH} FROM result JOIN links USING (uid))")
+    assert holds(
+        db, "suggested_uid NOT IN (uid, friend_uid)", f"(WITH {FRIEND_GRAPH} FROM result JOIN links USING (uid))"
+    )
     assert holds(db, "n = 20", "(SELECT count(DISTINCT suggested_uid) AS n FROM result GROUP BY uid)")
 
 

@@ -15,12 +15,22 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_an_analysis_writes_its_result(spark, tmp_path):
-    cli.main(["analyse", "--name", "receipt_histogram", "--data-dir", data_dir("sf0.001"), "--result", f"{tmp_path}/bins"])
+    cli.main(
+        ["analyse", "--name", "receipt_histogram", "--data-dir", data_dir("sf0.001"), "--result", f"{tmp_path}/bins"]
+    )
     assert spark.read.parquet(f"{tmp_path}/bins").count() == 50
 
 
 def test_a_saved_model_scores_a_table(spark, table, tmp_path, capsys):
-    arguments = ["score", "--model", f"{tmp_path}/model", "--table", f"{tmp_path}/rows", "--result", f"{tmp_path}/scored"]
+    arguments = [
+        "score",
+        "--model",
+        f"{tmp_path}/model",
+        "--table",
+        f"{tmp_path}/rows",
+        "--result",
+        f"{tmp_path}/scored",
+    ]
     write_table(table([(2,)], "x int"), f"{tmp_path}/rows")
     with pytest.raises(SystemExit, match="2"):
         cli.main(arguments)

@@ -6,7 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillwise.experiments import bootstrap, calibration, check, design, metrics, multiple, overlap, ratio, sequential, significance, variance
+from tillwise.experiments import (
+    bootstrap,
+    calibration,
+    check,
+    design,
+    metrics,
+    multiple,
+    overlap,
+    ratio,
+    sequential,
+    significance,
+    variance,
+)
 from tillwise.sources.files import write_table
 from tillwise.sources.tables import SCHEMAS
 
@@ -19,22 +31,45 @@ def two_arms(control, pilot, group: str = "e") -> list[tuple]:
 
 def test_period_totals_are_half_open_and_zero_filled(table):
     units = table([(1, 10, 5), (2, 10, 5)], "customer_id int, start_day int, n_offer_days int")
-    events = table([(1, 9, 1.0), (1, 10, 2.0), (1, 10, 2.0), (1, 14, None), (1, 15, 8.0)], "customer_id int, day_num int, v double")
+    events = table(
+        [(1, 9, 1.0), (1, 10, 2.0), (1, 10, 2.0), (1, 14, None), (1, 15, 8.0)], "customer_id int, day_num int, v double"
+    )
     for period in (metrics.during(), (10, 15)):
-        assert rows_of(metrics.user_metric(units, events, "v", period, "m", "mean"), "customer_id", "m") == [(1, 2.0), (2, 0.0)]
+        assert rows_of(
+            metrics.user_metric(units, events, "v", period, "m", "mean"), "customer_id", "m"
+        ) == [(1, 2.0), (2, 0.0)]
 
 
 def test_daily_sales_ignore_time_of_day_and_nan(table):
-    lines = [(1, datetime(2021, 4, 1, 9), 10.0), (1, datetime(2021, 4, 1, 23), math.nan), (2, datetime(2021, 4, 1), 30.0), (3, datetime(2021, 4, 3), 5.0)]
-    found = metrics.daily_sales_metrics(table(lines, "sale int, at timestamp_ntz, cost double"), "cost", "at", "sale", date(2021, 4, 1), date(2021, 4, 3))
+    lines = [
+        (1, datetime(2021, 4, 1, 9), 10.0),
+        (1, datetime(2021, 4, 1, 23), math.nan),
+        (2, datetime(2021, 4, 1), 30.0),
+        (3, datetime(2021, 4, 3), 5.0),
+    ]
+    found = metrics.daily_sales_metrics(
+        table(lines, "sale int, at timestamp_ntz, cost double"),
+        "cost",
+        "at",
+        "sale",
+        date(2021, 4, 1),
+        date(2021, 4, 3),
+    )
     assert rows_of(found) == [(date(2021, 4, 1), 40.0, 2, 20.0, 1.0), (date(2021, 4, 2), 0.0, 0, 0.0, 0.0)]
 
 
 def test_t_tests_are_null_where_undefined(table):
-    rows = two_arms([1, 3], [4, 8], "fine") + two_arms([0.1] * 9, [0.3] * 7, "constant") + two_arms([1], [2, 3], "short") + two_arms([], [1, 2], "empty")
+    rows = (
+        two_arms([1, 3], [4, 8], "fine")
+        + two_arms([0.1] * 9, [0.3] * 7, "constant")
+        + two_arms([1], [2, 3], "short")
+        + two_arms([], [1, 2], "empty")
+    )
     t = 4 / math.sqrt(5)
     found = significance.t_test(table(rows, ARMS), "v", ["g"]).select("g", "t_stat", "p_value")
-    assert_same_rows(found, [("fine", t, 1 - t / math.sqrt(2 + t * t)), *((g, None, None) for g in ("constant", "short", "empty"))])
+    assert_same_rows(
+        found, [("fine", t, 1 - t / math.sqrt(2 + t * t)), *((g, None, None) for g in ("constant", "short", "empty"))]
+    )
 
 
 def test_worked_examples(table):
@@ -49,8 +84,12 @@ def test_worked_examples(table):
 
 
 def test_step_up_rejects_more_than_step_down(table):
-    adjusted = multiple.adjust_p_values(table([(1, 0.01), (2, 0.04), (3, 0.045), (4, None)], "id int, p_value double"), [], ["id"])
-    rejected = adjusted.agg(*[F.count_if(f"reject_{method}") for method in ("plain", "bonferroni", "holm", "bh_stepdown", "bh")])
+    adjusted = multiple.adjust_p_values(
+        table([(1, 0.01), (2, 0.04), (3, 0.045), (4, None)], "id int, p_value double"), [], ["id"]
+    )
+    rejected = adjusted.agg(
+        *[F.count_if(f"reject_{method}") for method in ("plain", "bonferroni", "holm", "bh_stepdown", "bh")]
+    )
     assert tuple(rejected.first()) == (3, 1, 1, 1, 3)
 
 
@@ -68,17 +107,28 @@ def test_given_weights_set_the_quotas_and_a_short_stratum_fails(table):
 
 @pytest.mark.parametrize("batch, pairs", [(1, 6), (4, 8)])
 def test_wald_stops_at_the_first_checked_bound(table, batch, pairs):
-    rows = two_arms([0] * 12, [1] * 10, "up") + two_arms([0] * 9, [0] * 9, "flat") + two_arms([0] * 4, [0.5] * 9, "open") + two_arms([], [1], "lone")
+    rows = (
+        two_arms([0] * 12, [1] * 10, "up")
+        + two_arms([0] * 9, [0] * 9, "flat")
+        + two_arms([0] * 4, [0.5] * 9, "open")
+        + two_arms([], [1], "lone")
+    )
     seen = table([(*row, i) for i, row in enumerate(rows)], f"{ARMS}, i int")
-    found = sequential.sprt(seen, "v", ["i"], sequential.WaldTest.normal(1, 1, batch=batch), seen.select("g").distinct())
-    assert_same_rows(found, [("up", 1.0, pairs, pairs / 2), ("flat", 0.0, 4, -2.0), ("open", 0.5, 4, 0.0), ("lone", 0.5, 0, 0.0)])
+    found = sequential.sprt(
+        seen, "v", ["i"], sequential.WaldTest.normal(1, 1, batch=batch), seen.select("g").distinct()
+    )
+    assert_same_rows(
+        found, [("up", 1.0, pairs, pairs / 2), ("flat", 0.0, 4, -2.0), ("open", 0.5, 4, 0.0), ("lone", 0.5, 0, 0.0)]
+    )
 
 
 @pytest.fixture(scope="module")
 def spend() -> tuple[np.ndarray, np.ndarray]:
     """Skewed spend with a mass of zeros, for a control and a pilot arm."""
     random = np.random.default_rng(0)
-    return tuple(random.exponential(mean, size).round() * (random.random(size) < 0.5) for mean, size in ((100, 400), (115, 300)))
+    return tuple(
+        random.exponential(mean, size).round() * (random.random(size) < 0.5) for mean, size in ((100, 400), (115, 300))
+    )
 
 
 def resampled(values: np.ndarray, seed: int) -> np.ndarray:
@@ -86,30 +136,42 @@ def resampled(values: np.ndarray, seed: int) -> np.ndarray:
 
 
 def test_bootstrap_difference_matches_plain_resampling(table, spend):
-    (found,) = bootstrap.bootstrap_diff_test(table(two_arms(*spend) + two_arms([], [1], "lone"), ARMS), "v", ["g"]).collect()
+    (found,) = (
+        bootstrap.bootstrap_diff_test(table(two_arms(*spend) + two_arms([], [1], "lone"), ARMS), "v", ["g"])
+        .collect()
+    )
     differences = resampled(spend[1], 1).mean(axis=1) - resampled(spend[0], 2).mean(axis=1)
     assert found.difference == pytest.approx(spend[1].mean() - spend[0].mean())
-    assert [(differences < end).mean() for end in (found.ci_low, found.ci_high)] == pytest.approx([0.025, 0.975], abs=0.02)
+    assert [(differences < end).mean() for end in (found.ci_low, found.ci_high)] == pytest.approx(
+        [0.025, 0.975], abs=0.02
+    )
 
 
 def test_skewness_interval_matches_plain_resampling(table, spend):
-    found = bootstrap.bootstrap_ci(table(two_arms(spend[0] + 1e6, []) + two_arms([0.1] * 7, [], "flat"), ARMS), "v", ["g"])
+    found = bootstrap.bootstrap_ci(
+        table(two_arms(spend[0] + 1e6, []) + two_arms([0.1] * 7, [], "flat"), ARMS), "v", ["g"]
+    )
     found = {row.g: row for row in found.where(F.col("statistic") == "skewness").collect()}
     samples = resampled(spend[0], 3)
     skewness = ((samples - samples.mean(axis=1, keepdims=True)) ** 3).mean(axis=1) / samples.std(axis=1) ** 3
-    assert [(skewness < end).mean() for end in (found["e"].pct_low, found["e"].pct_high)] == pytest.approx([0.025, 0.975], abs=0.02)
+    assert [(skewness < end).mean() for end in (found["e"].pct_low, found["e"].pct_high)] == pytest.approx(
+        [0.025, 0.975], abs=0.02
+    )
     assert found["flat"].estimate is None and found["flat"].pct_low is None
 
 
 def test_error_rates_match_plain_resampling(table, spend):
-    control, pilot = resampled(spend[0], 4), resampled(spend[1], 5)
+    control = resampled(spend[0], 4)
+    pilot = resampled(spend[1], 5)
 
     def rejected(factor: float) -> float:
         error = np.sqrt(control.var(axis=1, ddof=1) / 400 + factor**2 * pilot.var(axis=1, ddof=1) / 300)
         return (np.abs(factor * pilot.mean(axis=1) - control.mean(axis=1)) > 1.964 * error).mean()
 
     found = calibration.resampled_error_rates(table(two_arms(*spend), ARMS), "v", [0, 20])
-    assert dict(rows_of(found, "effect_pct", "error_rate")) == pytest.approx({0: rejected(1), 20: 1 - rejected(1.2)}, abs=0.03)
+    assert dict(rows_of(found, "effect_pct", "error_rate")) == pytest.approx(
+        {0: rejected(1), 20: 1 - rejected(1.2)}, abs=0.03
+    )
 
 
 def test_overlap_matches_dense_integration(table):
@@ -138,7 +200,9 @@ def test_members_own_spend_never_reaches_their_covariate(table):
     def covariates(member_bonus: float):
         amounts = [(i, day, i * day + member_bonus * (i < 20 and day > 10)) for i in range(60) for day in (7, 12)]
         receipts = table(amounts, "customer_id bigint, day_num int, purchase_sum double")
-        return rows_of(variance.spend_with_predicted_covariate(enrolled, shoppers, receipts), "customer_id", "covariate")
+        return rows_of(
+            variance.spend_with_predicted_covariate(enrolled, shoppers, receipts), "customer_id", "covariate"
+        )
 
     plain = covariates(0.0)
     assert_same_rows(covariates(500.0), plain)
@@ -146,7 +210,9 @@ def test_members_own_spend_never_reaches_their_covariate(table):
 
 
 def test_the_informative_proxy_wins_on_held_out_rows(table):
-    history = table([(i, float(i), float(i % 3), 5.0 + 2 * i) for i in range(200)], "id int, a double, b double, later double")
+    history = table(
+        [(i, float(i), float(i % 3), 5.0 + 2 * i) for i in range(200)], "id int, a double, b double, later double"
+    )
     best, worst = variance.fit_proxy_models(history, "id", [["b"], ["a"]], "later")
     assert best.features == ("a",) and best.coefficients == pytest.approx([5, 2], abs=0.01)
     assert best.held_out_r2 > 0.999 and worst.held_out_r2 < 0.1
@@ -165,6 +231,9 @@ def test_the_experiment_check_reads_its_files(spark, table, tmp_path):
     paths = [f"{tmp_path}/{file}" for file in tables]
 
     plain = check.check_experiments(spark, *paths, outlier_cap=800.0)
-    assert rows_of(plain, "method", "n_pilot", "mean_control", "mean_pilot", "has_effect") == [("capped", 4, 150.0, 650.0, True), ("plain", 4, 150.0, 1700.0, False)]
+    assert rows_of(plain, "method", "n_pilot", "mean_control", "mean_pilot", "has_effect") == [
+        ("capped", 4, 150.0, 650.0, True),
+        ("plain", 4, 150.0, 1700.0, False),
+    ]
     stratified = check.check_experiments_stratified(spark, *paths, weights=[0.1, 0.9])
     assert stratified.first().difference == pytest.approx(0.1 * (2850 - 150) + 0.9 * (550 - 150))

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.support import close
 from tillwise.functions import columns, dates, distributions, hashing, text, vectors
@@ -16,11 +15,17 @@ from tillwise.functions import columns, dates, distributions, hashing, text, vec
 @given(st.floats(-50, 50))
 def test_student_tails_match_the_closed_forms(t):
     found = distributions.student_tails(np.full(3, t), np.array([1, 2, np.inf]))
-    expected = [1 - 2 * math.atan(abs(t)) / math.pi, 1 - abs(t) / math.sqrt(2 + t * t), math.erfc(abs(t) / math.sqrt(2))]
+    expected = [
+        1 - 2 * math.atan(abs(t)) / math.pi,
+        1 - abs(t) / math.sqrt(2 + t * t),
+        math.erfc(abs(t) / math.sqrt(2)),
+    ]
     assert found == pytest.approx(expected, abs=1e-12)
 
 
-@pytest.mark.parametrize("dof, critical", [(5, 2.570581836), (30, 2.042272456), (1000, 1.962339081), (1e9, 1.959963987)])
+@pytest.mark.parametrize(
+    "dof, critical", [(5, 2.570581836), (30, 2.042272456), (1000, 1.962339081), (1e9, 1.959963987)]
+)
 def test_student_tails_match_tabulated_critical_values(dof, critical):
     assert distributions.student_tails(np.array([critical]), np.array([dof])) == pytest.approx([0.05], rel=1e-8)
 
@@ -39,12 +44,19 @@ def test_hash_buckets_use_the_whole_digest(table):
     def digest(key: str) -> int:
         return int(hashlib.md5(key.encode()).hexdigest(), 16)
 
-    assert list(map(tuple, found.collect())) == [(digest(f"{i}salt") % buckets, (digest(str(i)) + 12) % buckets) for i in ids]
+    assert list(map(tuple, found.collect())) == [
+        (digest(f"{i}salt") % buckets, (digest(str(i)) + 12) % buckets) for i in ids
+    ]
 
 
 def test_seeded_draws_have_their_distributions(spark):
     u = hashing.uniform(1, "id")
-    draws = spark.range(40_000).select(u, hashing.standard_normal(1, "id"), hashing.poisson(0.5, u)).toPandas().to_numpy()
+    draws = (
+        spark.range(40_000)
+        .select(u, hashing.standard_normal(1, "id"), hashing.poisson(0.5, u))
+        .toPandas()
+        .to_numpy()
+    )
     assert draws.mean(axis=0) == pytest.approx([0.5, 0, 0.5], abs=0.02)
     assert draws.var(axis=0) == pytest.approx([1 / 12, 1, 0.5], rel=0.05)
 
@@ -91,5 +103,9 @@ def test_scalar_helpers_keep_nulls(table):
 
 def test_vector_measures(table):
     rows = table([([3.0, 4.0], [0.0, 8.0]), ([0.0, 0.0], [0.0, 1.0])], "a array<double>, b array<double>")
-    measures = [measure("a", "b") for measure in (vectors.dot, vectors.cosine, vectors.l1_distance, vectors.l2_distance)]
-    assert close(rows.select(*measures, vectors.unit_length("a")).collect(), [(32, 0.8, 7, 5, [0.6, 0.8]), (0, 0, 1, 1, [0, 0])])
+    measures = [
+        measure("a", "b") for measure in (vectors.dot, vectors.cosine, vectors.l1_distance, vectors.l2_distance)
+    ]
+    assert close(
+        rows.select(*measures, vectors.unit_length("a")).collect(), [(32, 0.8, 7, 5, [0.6, 0.8]), (0, 0, 1, 1, [0, 0])]
+    )

@@ -7,20 +7,33 @@ from tillwise.config import ConfigError
 from tillwise.models import encoders, ridge, saving, search, trees
 
 PEOPLE = "id int, town string, age int, y double, same int"
-ROWS = [(3, "b", 10, 1.0, 7), (1, "B ", 20, 2.0, 7), (2, "b", None, 6.0, None), (4, None, 90, 3.0, 7), (5, "b", 20, 2.0, 7)]
+ROWS = [
+    (3, "b", 10, 1.0, 7),
+    (1, "B ", 20, 2.0, 7),
+    (2, "b", None, 6.0, None),
+    (4, None, 90, 3.0, 7),
+    (5, "b", 20, 2.0, 7),
+]
 
 
 def test_fitted_transforms_apply_to_other_tables_after_saving(spark, table, tmp_path):
-    imputers = [{"name": "impute", "args": {"columns": ["age"], "strategy": s, "suffix": f"_{s}"}} for s in ("mean", "median", "mode")]
+    imputers = [
+        {"name": "impute", "args": {"columns": ["age"], "strategy": s, "suffix": f"_{s}"}}
+        for s in ("mean", "median", "mode")
+    ]
     config = [*imputers, {"name": "label_encode", "args": {"column": "town", "order": "id"}}, {"name": "drop_constant"}]
     saving.save_model(spark, encoders.transform_pipeline(table(ROWS, PEOPLE), config), str(tmp_path))
     others = table([(8, "b", None, None, 1), (9, "unseen", 5, None, 2)], PEOPLE)
-    assert_same_rows(saving.batch_score(others, str(tmp_path)).drop("age", "y"), [(8, 1, 35.0, 20.0, 20), (9, None, 5.0, 5.0, 5)])
+    assert_same_rows(
+        saving.batch_score(others, str(tmp_path)).drop("age", "y"), [(8, 1, 35.0, 20.0, 20), (9, None, 5.0, 5.0, 5)]
+    )
 
 
 def test_target_encoding_leaves_out_only_rows_with_a_target(table):
     encoder = encoders.loo_target_encode(table(ROWS, PEOPLE), column="town", target="y")
-    assert_same_rows(encoder.transform(table(ROWS, PEOPLE)).select("id", "town"), [(3, 4.0), (2, 1.5), (5, 3.5), (1, 2.8), (4, 2.8)])
+    assert_same_rows(
+        encoder.transform(table(ROWS, PEOPLE)).select("id", "town"), [(3, 4.0), (2, 1.5), (5, 3.5), (1, 2.8), (4, 2.8)]
+    )
     unlabelled = table([(1, "b"), (2, None), (3, "unseen")], "id int, town string")
     assert_same_rows(encoder.transform(unlabelled), [(1, 3.0), (2, 3.0), (3, 2.8)])
     assert rows_of(search.predict_blind(encoder, table(ROWS[:1], PEOPLE), ["y"]), "town", "y") == [(3.0, 1.0)]
@@ -43,19 +56,27 @@ def test_bad_configs_are_rejected_without_data(entry, complaint):
 
 def test_ridge_equals_the_closed_form_in_each_group(table):
     random = np.random.default_rng(0)
-    x, y = np.column_stack([np.ones(40), random.normal(size=(40, 2)) * [1, 1e4]]), random.normal(size=40)
+    x = np.column_stack([np.ones(40), random.normal(size=(40, 2)) * [1, 1e4]])
+    y = random.normal(size=40)
     rows = [(i % 2 or None, *x[i, 1:].tolist(), float(y[i])) for i in range(40)] + [(1, 5.0, 5.0, None)]
     found = ridge.fit_ridge(table(rows, "g int, a double, b double, y double"), ["a", "b"], "y", ["g"], penalty=3)
     halves = [(g, x[start::2], y[start::2]) for g, start in ((None, 0), (1, 1))]
-    assert_same_rows(found, [(g, np.linalg.solve(a.T @ a + np.diag([0, 3, 3]), a.T @ b).tolist()) for g, a, b in halves])
+    assert_same_rows(
+        found, [(g, np.linalg.solve(a.T @ a + np.diag([0, 3, 3]), a.T @ b).tolist()) for g, a, b in halves]
+    )
 
 
 def test_trees_learn_from_nulls_and_categories_and_reload(spark, table, tmp_path):
-    rows = [(i, "abc"[i % 3], None if i % 5 == 0 else float(i), 10.0 * (i % 3 == 1) + 100.0 * (i % 5 == 0)) for i in range(300)]
+    rows = [
+        (i, "abc"[i % 3], None if i % 5 == 0 else float(i), 10.0 * (i % 3 == 1) + 100.0 * (i % 5 == 0))
+        for i in range(300)
+    ]
     df = table(rows, "id int, kind string, x double, y double")
     model = trees.fit_regressor(df, ["kind", "x"], "y", trees.boosted_trees(trees=3, depth=3), valid=F.col("id") >= 240)
     saving.save_model(spark, model, str(tmp_path))
-    assert_same_rows(saving.batch_score(df, str(tmp_path)).select("id", "prediction"), [(row[0], row[3]) for row in rows])
+    assert_same_rows(
+        saving.batch_score(df, str(tmp_path)).select("id", "prediction"), [(row[0], row[3]) for row in rows]
+    )
     assert model.importance()["x"] > model.importance()["kind"] > 0
 
 
@@ -64,5 +85,9 @@ def test_random_search_draws_distinct_grid_points():
     drawn = search.parameter_settings(space, limit=4)
     assert len({tuple(setting.items()) for setting in drawn}) == 4
     assert all(setting in search.parameter_settings(space) for setting in drawn)
-    trials = [search.Trial({"id": 0}, [None]), search.Trial({"id": 1}, [9.0, -9.0]), search.Trial({"id": 2}, [1.0, None])]
+    trials = [
+        search.Trial({"id": 0}, [None]),
+        search.Trial({"id": 1}, [9.0, -9.0]),
+        search.Trial({"id": 2}, [1.0, None]),
+    ]
     assert search.best_trial(trials).setting == {"id": 2}

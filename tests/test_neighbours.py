@@ -29,17 +29,23 @@ def points() -> np.ndarray:
 
 def ranked(scores: dict, k: int, sign: int = -1) -> list[tuple]:
     """(owner, rank, partner, score) for the best k of each owner's partners."""
-    best = {owner: sorted(found.items(), key=lambda p: (round(sign * p[1], 9), p[0]))[:k] for owner, found in scores.items()}
+    best = {
+        owner: sorted(found.items(), key=lambda p: (round(sign * p[1], 9), p[0]))[:k] for owner, found in scores.items()
+    }
     return [(owner, rank, *pair) for owner, pairs in best.items() for rank, pair in enumerate(pairs, 1)]
 
 
 def nearest(points: np.ndarray, metric: str, k: int, barred) -> list[tuple]:
     sign, measure = MEASURES[metric]
-    scores = {i: {j: float(measure(a, b)) for j, b in enumerate(points) if not barred(i, j)} for i, a in enumerate(points)}
+    scores = {
+        i: {j: float(measure(a, b)) for j, b in enumerate(points) if not barred(i, j)} for i, a in enumerate(points)
+    }
     return ranked(scores, k, sign)
 
 
-@pytest.mark.parametrize("metric, tile_rows", [("l2", 1000), ("l2", 24), ("farthest", 24), ("inner_product", 24), ("cosine", 24)])
+@pytest.mark.parametrize(
+    "metric, tile_rows", [("l2", 1000), ("l2", 24), ("farthest", 24), ("inner_product", 24), ("cosine", 24)]
+)
 def test_pruned_search_is_exact(table, points, metric, tile_rows):
     rows = table(list(enumerate(points.tolist())), POINT)
     found = knn_join(rows, rows, 5, metric, exclude_self=True, tile_rows=tile_rows)
@@ -53,7 +59,9 @@ def test_excluded_items_are_skipped_however_many(table, points, tile_rows):
 
     rows = table(list(enumerate(points.tolist())), POINT)
     pairs = [(i, j) for i in range(len(points)) for j in range(len(points) + 5) if barred(i, j)]
-    found = knn_join(rows, rows, 5, "inner_product", table(pairs, "id bigint, neighbour_id bigint"), tile_rows=tile_rows)
+    found = knn_join(
+        rows, rows, 5, "inner_product", table(pairs, "id bigint, neighbour_id bigint"), tile_rows=tile_rows
+    )
     assert_same_rows(found, nearest(points, "inner_product", 5, barred))
 
 
@@ -82,7 +90,11 @@ def test_keyword_similarity_is_exact_with_common_keywords(table, common_from):
 @pytest.mark.parametrize("population", [200, 30])
 def test_friend_scores_are_exact_with_hubs_of_any_sign(table, population):
     random = np.random.default_rng(3)
-    edges = [*random.integers(3, 100, (120, 2)).tolist(), *((0, i) for i in range(70)), *((i, 2) for i in range(60, 89))]
+    edges = [
+        *random.integers(3, 100, (120, 2)).tolist(),
+        *((0, i) for i in range(70)),
+        *((i, 2) for i in range(60, 89)),
+    ]
     friends = defaultdict(set)
     for a, b in edges:
         if a != b:
@@ -90,11 +102,17 @@ def test_friend_scores_are_exact_with_hubs_of_any_sign(table, population):
             friends[b].add(a)
     idf = {user: math.log(population / len(theirs)) for user, theirs in friends.items()}
     scores = {
-        u: {v: idf[v] * sum(idf[m] for m in mine & theirs) for v, theirs in friends.items() if mine & theirs and v not in {u, *mine}}
+        u: {
+            v: idf[v] * sum(idf[m] for m in mine & theirs)
+            for v, theirs in friends.items()
+            if mine & theirs and v not in {u, *mine}
+        }
         for u, mine in friends.items()
     }
     links = social.symmetrize_edges(table(edges, "uid bigint, friend_uid bigint"))
-    assert_same_rows(social.friends_of_friends(links, population, 3, common_from=7).drop("common_friends"), ranked(scores, 3))
+    assert_same_rows(
+        social.friends_of_friends(links, population, 3, common_from=7).drop("common_friends"), ranked(scores, 3)
+    )
 
 
 @pytest.mark.parametrize("distance", content.DISTANCES)

@@ -80,7 +80,12 @@ def test_percentiles_equal_numpy(table, skewed, many_partitions):
 
 @pytest.mark.parametrize(
     "values, closed, counts",
-    [([0, 1, 2, 4, None], "left", [1, 1, 1, 1]), ([0, 1, 2, 4], "right", [2, 1, 0, 1]), ([5, 5], "left", [0, 0, 0, 2]), ([None], "left", [])],
+    [
+        ([0, 1, 2, 4, None], "left", [1, 1, 1, 1]),
+        ([0, 1, 2, 4], "right", [2, 1, 0, 1]),
+        ([5, 5], "left", [0, 0, 0, 2]),
+        ([None], "left", []),
+    ],
 )
 def test_histogram_edges(table, values, closed, counts):
     bins = quantiles.histogram(table([(x,) for x in values], "x int"), "x", 4, closed)
@@ -98,12 +103,17 @@ def test_kendall_tau_counts_pairs_exactly(table, many_partitions):
     signs = [(np.sign(a - c), np.sign(b - d)) for (a, b), (c, d) in itertools.combinations(rows, 2)]
     agree, disagree = (sum(int(x * y == sign) for x, y in signs) for sign in (1, -1))
     tau = (agree - disagree) / np.sqrt(np.abs(signs).sum(axis=0).prod())
-    assert_same_rows(summaries.kendall_tau(table([*rows, (1, None)], "x int, y double"), "x", "y"), [(150, agree, disagree, tau)])
+    assert_same_rows(
+        summaries.kendall_tau(table([*rows, (1, None)], "x int, y double"), "x", "y"), [(150, agree, disagree, tau)]
+    )
 
 
 def test_group_summaries(table):
     rows = table([("a", 1, 2.0), ("a", 1, None), (None, 3, None)], SCHEMA)
-    assert rows_of(summaries.group_summary(rows, ["g"], {"x": ["sum", "std"]})) == [("a", 2, 2, None), (None, 1, 0, None)]
+    assert rows_of(summaries.group_summary(rows, ["g"], {"x": ["sum", "std"]})) == [
+        ("a", 2, 2, None),
+        (None, 1, 0, None),
+    ]
     assert rows_of(summaries.distinct_counts(rows, [], ["i"])) == [(3, 2)]
     assert rows_of(summaries.missing_report(rows, ["x"], ["g"])) == [("a", "x", 1, 1, 0.5), (None, "x", 0, 1, 1.0)]
     with pytest.raises(ValueError, match="unknown aggregates"):
@@ -132,17 +142,36 @@ def test_long_ranges_expand_completely(table):
 
 
 def test_rules_apply_in_order_and_spare_nulls(table):
-    rules = [cleaning.Drop("x < 0"), cleaning.Replace("x", "x = 0", "i"), cleaning.Cap("x", 50), cleaning.CapAtPercentile("x", 50)]
+    rules = [
+        cleaning.Drop("x < 0"),
+        cleaning.Replace("x", "x = 0", "i"),
+        cleaning.Cap("x", 50),
+        cleaning.CapAtPercentile("x", 50),
+    ]
     rows = table([("a", 1, -1.0), ("a", 2, 0.0), ("a", 3, None), ("a", 4, 900.0)], SCHEMA)
     assert rows_of(cleaning.clean_by_rules(rows, rules), "i", "x") == [(2, 2.0), (4, 26.0), (3, None)]
 
 
 def test_daily_windows(table):
-    daily = table([("a", date(2019, 1, day), x) for day, x in [(1, 1.0), (2, None), (5, 4.0), (9, 8.0)]], "g string, day date, x double")
+    daily = table(
+        [("a", date(2019, 1, day), x) for day, x in [(1, 1.0), (2, None), (5, 4.0), (9, 8.0)]],
+        "g string, day date, x double",
+    )
     found = series.lag_features(daily, ["g"], "day", "x", 1, "known", skip_nulls=True)
-    found = series.rolling_stats(series.lag_features(found, ["g"], "day", "x", 1), ["g"], "day", "x", "past", 2, exclude_current=True)
-    found = series.split_by_time_quantile(found, ["g"], "day").orderBy("day").select("known_1", "lag_1", "past_max", "is_train")
-    assert list(map(tuple, found.collect())) == [(None, None, None, True), (1, 1, 1, True), (1, None, 1, True), (4, 4, 4, False)]
+    found = series.rolling_stats(
+        series.lag_features(found, ["g"], "day", "x", 1), ["g"], "day", "x", "past", 2, exclude_current=True
+    )
+    found = (
+        series.split_by_time_quantile(found, ["g"], "day")
+        .orderBy("day")
+        .select("known_1", "lag_1", "past_max", "is_train")
+    )
+    assert list(map(tuple, found.collect())) == [
+        (None, None, None, True),
+        (1, 1, 1, True),
+        (1, None, 1, True),
+        (4, 4, 4, False),
+    ]
 
 
 def test_splits_ignore_row_order_and_follow_the_seed(table, skewed, many_partitions):
@@ -161,7 +190,9 @@ def test_folds_holdouts_and_entity_samples(table, skewed):
     assert set(rows_of(sampled)) <= set(Counter(g for g, *_ in skewed).items())
 
 
-@pytest.mark.parametrize("rate, scheme, spread", [(1.0, {}, 1.0), (0.01, {}, 0.01), (0.3, {"scheme": RANDOM_SPLIT}, 0.21)])
+@pytest.mark.parametrize(
+    "rate, scheme, spread", [(1.0, {}, 1.0), (0.01, {}, 0.01), (0.3, {"scheme": RANDOM_SPLIT}, 0.21)]
+)
 def test_replicates_have_the_moments_of_independent_weights(table, rate, scheme, spread):
     values = np.array([0.0] * 500 + [2.0] * 10 + list(range(90)))
     rows = [(group, float(x)) for group in ("a", None) for x in values]
@@ -179,7 +210,9 @@ def test_replicates_have_the_moments_of_independent_weights(table, rate, scheme,
 
 @pytest.fixture(scope="module")
 def pool(table) -> Pool:
-    return Pool.of(table([("a", 1), ("b", 90), ("c", 3), ("d", 6), ("never", 0)], "item string, w int"), "item", F.col("w"))
+    return Pool.of(
+        table([("a", 1), ("b", 90), ("c", 3), ("d", 6), ("never", 0)], "item string, w int"), "item", F.col("w")
+    )
 
 
 def test_draws_are_proportional_among_what_is_not_excluded(table, pool):

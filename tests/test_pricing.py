@@ -29,7 +29,10 @@ def as_csv(table, tmp_path):
 
 def test_reports_match_weeks_across_new_year(spark, as_csv, tmp_path):
     sales = [(1, date(2018, 12, 31), 1, 5, 9.0, 1, 1)] * 2 + [(2, date(2018, 6, 1), 1, 5, None, 1, 0)]
-    inputs = as_csv("sku_transactions", sales), as_csv("sku_weeks", [(1, 2018, 1, 0.0, 9.0, None, 12.0), (2, 2018, 1, None, 1.0, None, None)])
+    inputs = (
+        as_csv("sku_transactions", sales),
+        as_csv("sku_weeks", [(1, 2018, 1, 0.0, 9.0, None, 12.0), (2, 2018, 1, None, 1.0, None, None)]),
+    )
     assert rows_of(jobs.promo_report(spark, *inputs, str(tmp_path))) == [(1, 1, 2.0, 0.0, 2.0)]
     assert rows_of(jobs.competitor_report(spark, *inputs, str(tmp_path))) == [(1, 2, 2, 2), (2, 1, 0, 0)]
 
@@ -41,7 +44,9 @@ def test_a_repeated_week_is_rejected(table):
 
 
 def test_the_user_window_can_leave_out_the_current_day(table):
-    sales = table([(day, START + timedelta(day), 1, 5, 10.0 * day, 1, 1) for day in (1, 2, 3)], SCHEMAS["sku_transactions"])
+    sales = table(
+        [(day, START + timedelta(day), 1, 5, 10.0 * day, 1, 1) for day in (1, 2, 3)], SCHEMAS["sku_transactions"]
+    )
     found = features.price_feature_table(sales, table([], SCHEMAS["sku_weeks"]), exclude_current_day=True)
     assert rows_of(found, "tr_id", "user_mean") == [(2, 10.0), (3, 15.0), (1, None)]
 
@@ -51,9 +56,15 @@ def test_seasons_and_holidays_are_recovered_and_a_failed_series_is_reported(tabl
     true = 100 + 0.02 * days + 6 * np.sin(2 * np.pi * days / (365.25 / 4)) + 20 * (days % 50 == 0)
     seen = (true + np.random.default_rng(0).normal(0, 1, 500)) * np.where(days % 97 == 5, 10, 1)
     rows = [("long", START + timedelta(day), price, day < 400) for day, price in enumerate(seen.tolist())]
-    rows += [(sku, START + timedelta(day), price, day == 0) for sku, price in (("short", 7.0), ("broken", None)) for day in (0, 30)]
+    rows += [
+        (sku, START + timedelta(day), price, day == 0)
+        for sku, price in (("short", 7.0), ("broken", None))
+        for day in (0, 30)
+    ]
     model = SeasonalModel(holidays=[[START + timedelta(day) for day in range(0, 500, 50)]])
-    found = seasonal_forecast(table(rows, "sku string, day date, price double, is_train boolean"), ["sku"], "day", "price", model)
+    found = seasonal_forecast(
+        table(rows, "sku string, day date, price double, is_train boolean"), ["sku"], "day", "price", model
+    )
     found = found.toPandas().sort_values("day").set_index("sku")
 
     assert found.forecast["long"].tolist() == pytest.approx(true[400:], abs=1.5)
@@ -75,7 +86,9 @@ def test_seasonal_and_stacked_forecasts_are_close_on_later_days(spark, exports,
     inputs = spark, exports["sku_transactions"], exports["sku_weeks"], str(tmp_path)
     assert median_miss(jobs.seasonal_forecast_job(*inputs), "predicted_price", "actual_price") < 0.04
     promoted = jobs.stacked_forecast_job(*inputs).where("sample = 'test' AND discount > 0")
-    assert median_miss(promoted, "predicted_price", "avg_price") < median_miss(promoted, "seasonal_price", "avg_price") / 2
+    assert (
+        median_miss(promoted, "predicted_price", "avg_price") < median_miss(promoted, "seasonal_price", "avg_price") / 2
+    )
 
 
 def test_recursive_forecasts_follow_a_trend_without_seeing_the_future(spark, as_csv, tmp_path):
@@ -97,13 +110,21 @@ def test_recursive_forecasts_follow_a_trend_without_seeing_the_future(spark, as_
 def test_flats_are_valued_out_of_fold(spark, exports, tmp_path):
     valued = jobs.flat_valuation_job(spark, exports["flats"], str(tmp_path))
     assert median_miss(valued.dropna(subset="fold"), "predicted_price", "price") < 0.2
-    assert read_published(spark, f"{tmp_path}/valuations", "csv").dropna().count() == valued.where("price IS NULL").count() > 0
+    assert (
+        read_published(spark, f"{tmp_path}/valuations", "csv").dropna().count()
+        == valued.where("price IS NULL").count() > 0
+    )
 
 
 def test_policies_try_unplayed_actions_and_explore_at_their_rates(spark):
     state = {"pulls": 2, "n_1": 1, "wins_1": 1, "n_2": 1, "wins_2": 0, "n_3": 0, "wins_3": 0}
     keys = spark.range(6000).withColumns({name: F.lit(count) for name, count in state.items()})
-    choices = bandits.greedy() == 3, bandits.ucb1() == 3, bandits.epsilon_greedy("id") == 3, bandits.thompson_sampling("id") == 1
+    choices = (
+        bandits.greedy() == 3,
+        bandits.ucb1() == 3,
+        bandits.epsilon_greedy("id") == 3,
+        bandits.thompson_sampling("id") == 1,
+    )
     shares = keys.agg(*[F.avg(choice.cast("int")) for choice in choices]).first()
     # A draw from Beta(2, 1) beats one from Beta(1, 2) and a uniform one with probability 0.6.
     assert tuple(shares) == pytest.approx((1, 1, 0.9 + 0.1 / 3, 0.6), abs=0.02)
@@ -111,11 +132,23 @@ def test_policies_try_unplayed_actions_and_explore_at_their_rates(spark):
 
 def test_a_saved_bandit_takes_later_rewards(spark, as_csv, tmp_path):
     random = np.random.default_rng(2)
-    rows = [(i, START + timedelta(3 * i), 1, i, float(random.integers(3000)), 1 + i % 2, int(random.random() < 0.4)) for i in range(200)]
+    rows = [
+        (i, START + timedelta(3 * i), 1, i, float(random.integers(3000)), 1 + i % 2, int(random.random() < 0.4))
+        for i in range(200)
+    ]
     jobs.contextual_bandit_job(spark, as_csv("sku_transactions", rows[:120] + rows[:5], "_old"), str(tmp_path))
-    scored = jobs.contextual_bandit_job(spark, as_csv("sku_transactions", rows[120:], "_new"), str(tmp_path), update=True)
-
-    x = np.array([(1, 3 * i / 365, day.isocalendar().week / 53, day.year - 2018, price / 1000) for i, day, _, _, price, *_ in rows])
+    scored = jobs.contextual_bandit_job(
+        spark, as_csv("sku_transactions", rows[120:], "_new"), str(tmp_path), update=True
+    )
+
+    x = np.array(
+        [
+            (1, 3 * i / 365, day.isocalendar().week / 53, day.year - 2018, price / 1000)
+            for i, day, _, _, price, *_ in rows
+        ]
+    )
     coefficients = np.linalg.solve(x[::2].T @ x[::2] + 0.25 * np.eye(5), x[::2].T @ [row[-1] for row in rows[::2]])
-    assert_same_rows(scored.select("tr_id", "reward_1", "reward_3"), [(i, x[i] @ coefficients, 0.0) for i in range(120, 200)])
+    assert_same_rows(
+        scored.select("tr_id", "reward_1", "reward_3"), [(i, x[i] @ coefficients, 0.0) for i in range(120, 200)]
+    )
     assert [gram[0] for gram in load_model(spark, f"{tmp_path}/bandit").grams] == [100, 100, 0]

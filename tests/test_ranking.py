@@ -10,7 +10,13 @@ DOCS = "query_id bigint, doc_id bigint, label int, score double"
 
 def test_metrics_of_a_worked_list_and_of_one_without_relevant_documents(table):
     docs = table([(1, 1, 0, 3.0), (1, 2, 1, 3.0), (1, 3, 1, None), (2, 4, 0, 1.0)], DOCS)
-    figures = metrics.ndcg(), metrics.average_precision(), metrics.p_found(), metrics.precision_at_k(3), metrics.reciprocal_rank()
+    figures = (
+        metrics.ndcg(),
+        metrics.average_precision(),
+        metrics.p_found(),
+        metrics.precision_at_k(3),
+        metrics.reciprocal_rank(),
+    )
     found = metrics.ranked_lists(docs).groupBy("query_id").agg(*figures)
     assert_same_rows(found, [(1, 0.693426, 0.583333, 0.85, 1.0, 0.5), (2, 0.0, -1.0, 0.0, -1.0, 0.0)], tolerance=1e-6)
     assert metrics.mean_ndcg(docs) == pytest.approx(0.693426 / 2)
@@ -18,16 +24,23 @@ def test_metrics_of_a_worked_list_and_of_one_without_relevant_documents(table):
 
 @pytest.fixture(scope="module")
 def lists() -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Labels and scores: close scores with ties, scores in the thousands, all tied, a single document, nothing relevant."""
+    """Labels and scores: close with ties, in the thousands, all tied, a single document, nothing relevant."""
     random = np.random.default_rng(0)
-    scores = [random.normal(0, 3, 333).round(1), random.normal(0, 30, 200) + 4000 * random.integers(2, size=200), np.zeros(70), np.ones(1)]
+    scores = [
+        random.normal(0, 3, 333).round(1),
+        random.normal(0, 30, 200) + 4000 * random.integers(2, size=200),
+        np.zeros(70),
+        np.ones(1),
+    ]
     found = {query: (random.integers(5, size=len(values)), values) for query, values in enumerate(scores)}
     return found | {9: (np.zeros(40, int), random.normal(size=40))}
 
 
 @pytest.fixture(scope="module")
 def docs(table, lists):
-    rows = [(q, 1000 * q + i, int(label), float(s)) for q, pair in lists.items() for i, (label, s) in enumerate(zip(*pair))]
+    rows = [
+        (q, 1000 * q + i, int(label), float(s)) for q, pair in lists.items() for i, (label, s) in enumerate(zip(*pair))
+    ]
     return table(rows, DOCS)
 
 
@@ -40,9 +53,13 @@ def test_gradients_equal_the_sum_over_all_pairs(docs, lists, block_docs):
         ideal = ((2.0**best - 1) / np.log2(np.arange(len(best)) + 2)).sum()
         discount, gain = 1 / np.log2(rank + 1), 2.0**label
         pull = 0.5 * (1 - np.sign(label[:, None] - label)) - np.exp(-np.logaddexp(0, score[:, None] - score))
-        gradient = (pull * np.abs(gain[:, None] - gain) * np.abs(discount[:, None] - discount)).sum(axis=1) / (ideal or 1)
+        gradient = (
+            (pull * np.abs(gain[:, None] - gain) * np.abs(discount[:, None] - discount)).sum(axis=1) / (ideal or 1)
+        )
         expected += zip(range(1000 * query, 1000 * query + len(rank)), rank.tolist(), gradient.tolist())
-    assert_same_rows(pairwise.lambda_gradients(docs, block_docs=block_docs).select("doc_id", "rank", "gradient"), expected, 1e-11)
+    assert_same_rows(
+        pairwise.lambda_gradients(docs, block_docs=block_docs).select("doc_id", "rank", "gradient"), expected, 1e-11
+    )
 
 
 @pytest.mark.parametrize("block_docs", [1024, 16])
@@ -61,7 +78,9 @@ def test_pairwise_loss_stays_finite(table):
 
 def test_the_listwise_gradient_matches_finite_differences():
     random = np.random.default_rng(1)
-    x, labels, weights = random.normal(size=(6, 3)), random.random(6), random.normal(size=20)
+    x = random.normal(size=(6, 3))
+    labels = random.random(6)
+    weights = random.normal(size=20)
 
     def loss(w: np.ndarray) -> float:
         scores = np.maximum(x @ w[:12].reshape(3, 4) + w[12:16], 0) @ w[16:]
@@ -75,7 +94,8 @@ def test_rankers_learn_with_one_query_holding_most_documents(table):
     x = np.random.default_rng(2).normal(size=(3000, 3))
     rows = [(max(i // 10, 130), i, int(row[0] > 0) + int(row[0] > 1), row) for i, row in enumerate(x.tolist())]
     docs = table(rows, "query_id bigint, doc_id bigint, label int, features array<double>")
-    train, valid = docs.where(F.col("query_id") < 260), docs.where(F.col("query_id") >= 260)
+    train = docs.where(F.col("query_id") < 260)
+    valid = docs.where(F.col("query_id") >= 260)
     assert listnet.fit_listnet(train, valid, 3, passes=2)[1][-1] > 0.9
 
     model, history = lambdamart.fit_lambdamart(train, valid, 3, trees=2, feature_share=1.0)

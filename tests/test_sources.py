@@ -8,7 +8,19 @@ from tests.support import assert_same_rows, rows_of
 from tillwise.sources import files, pages, storage
 
 # Awkward strings made up for the test.
-AWKWARD = ["", " padded ", 'say "hi", twice', "tab\there", "two\nlines", "crlf\r\nend", "back\\slash\\", "#", "null", "Ёлка 🙂", None]
+AWKWARD = [
+    "",
+    " padded ",
+    'say "hi", twice',
+    "tab\there",
+    "two\nlines",
+    "crlf\r\nend",
+    "back\\slash\\",
+    "#",
+    "null",
+    "Ёлка 🙂",
+    None,
+]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
@@ -61,12 +73,20 @@ def test_page_records_survive_untidy_markup(table, tmp_path):
     untidy = """<TITLE> Tom &amp; Jérry </TITLE><!-- <h1>no</h1> --><script>"<a href='/no'>"</script>
         <h1>Big <b>news</b></h1><a href=" /a?x=1&amp;y=2 ">one</a><a href="//other/x">skip</a><a name="top">skip</a>
         <li><a href="/b">two</li>after<![odd]><a href="/b">three<a href="/cut"""
-    rows = [(1, "https://u@host:8/p?q#f", untidy), (2, None, None), (3, "no-scheme", "<a href='/x'>x</a>" * 20 + "<h1>end &copy")]
+    rows = [
+        (1, "https://u@host:8/p?q#f", untidy),
+        (2, None, None),
+        (3, "no-scheme", "<a href='/x'>x</a>" * 20 + "<h1>end &copy"),
+    ]
     records = pages.publish_page_records(table(rows, "page_id bigint, url string, html string"), str(tmp_path))
     links = ["https://u@host:8/a?x=1&y=2", "https://u@host:8/b", "https://u@host:8/b"]
     assert_same_rows(
         records.drop("url"),
-        [(1, "Tom & Jérry", "Big news", ["one", "two", "three"], links), (2, None, None, [], []), (3, None, "end ©", ["x"] * 15, ["/x"] * 15)],
+        [
+            (1, "Tom & Jérry", "Big news", ["one", "two", "three"], links),
+            (2, None, None, [], []),
+            (3, None, "end ©", ["x"] * 15, ["/x"] * 15),
+        ],
     )
     assert any("Jérry" in part.read_text(encoding="utf-8") for part in tmp_path.glob("pages/*/*.json"))
     assert sum(len(part.read_text().splitlines()) for part in tmp_path.glob("links/*/*.json")) == 18

@@ -42,7 +42,13 @@ def crash_after_storing(monkeypatch):
 
 def test_upserts_ignore_replays_and_survive_compaction(spark, table, tmp_path):
     stored = sinks.UpsertTable(spark, str(tmp_path), "id int, v string", ["id"], compact_after=2)
-    for batch_id, rows in [(0, [(1, "a"), (2, "a")]), (1, [(2, None)]), (1, [(2, "replay")]), (2, [(3, "c")]), (3, [(1, "d")])]:
+    for batch_id, rows in [
+        (0, [(1, "a"), (2, "a")]),
+        (1, [(2, None)]),
+        (1, [(2, "replay")]),
+        (2, [(3, "c")]),
+        (3, [(1, "d")]),
+    ]:
         stored.upsert(table(rows, "id int, v string"), batch_id)
     assert rows_of(stored.read()) == [(1, "d"), (3, "c"), (2, None)]
     assert not any("000000000001-" in file for file in stored.read().inputFiles())
@@ -52,7 +58,10 @@ def test_bandit_state_counts_each_pull_once(spark, deliver, crash_after_storing,
     def arrive(*rows):
         return spark, deliver("inbox", rows, bandit_state.FEEDBACK, "parquet"), f"{tmp_path}/state"
 
-    crash_after_storing(bandit_state.update_bandit_state, *arrive((1, 7, 1, 1), (1, 7, 1, 1), (2, 7, 2, 0), (3, 7, 9, 1), (4, 7, 1, None)))
+    crash_after_storing(
+        bandit_state.update_bandit_state,
+        *arrive((1, 7, 1, 1), (1, 7, 1, 1), (2, 7, 2, 0), (3, 7, 9, 1), (4, 7, 1, None)),
+    )
     state = bandit_state.update_bandit_state(*arrive((1, 7, 1, 1), (0, 7, 1, 0)))
     assert rows_of(state) == [(7, 1, 2, 1, 0.5, 2, 2), (7, 2, 1, 0, 0.0, 1, 2)]
 
@@ -61,7 +70,9 @@ def test_lower_ids_win_and_nulls_never_erase(spark, deliver, crash_after_storing
     def arrive(*rows):
         return spark, deliver("inbox", rows, offer_history.RECORD, "json"), f"{tmp_path}/state"
 
-    offer_history.update_offer_history(*arrive((1, DAY, 1, 5, None, None), (9, DAY, 1, 5, 90.0, 1), (8, DAY, 2, 5, 1.0, 0)))
+    offer_history.update_offer_history(
+        *arrive((1, DAY, 1, 5, None, None), (9, DAY, 1, 5, 90.0, 1), (8, DAY, 2, 5, 1.0, 0))
+    )
     crash_after_storing(offer_history.update_offer_history, *arrive((4, DAY, 1, 5, 40.0, None)))
     history = offer_history.update_offer_history(*arrive((6, DAY, 1, 5, 60.0, 0), (7, DAY, 1, None, 1.0, 1)))
     assert rows_of(history) == [(DAY, 1, 5, 1, 40.0, 0), (DAY, 2, 5, 8, 1.0, 0)]
@@ -69,39 +80,61 @@ def test_lower_ids_win_and_nulls_never_erase(spark, deliver, crash_after_storing
 
 def test_sequential_tests_equal_the_batch_after_every_delivery(spark, table, deliver, tmp_path):
     random = np.random.default_rng(0)
-    groups = table([(1, "a", 1, 0, 9), (2, "a", 0, 0, 9), (2, "b", 1, 0, 9), (3, "b", 0, 0, 9), (4, "idle", 1, 0, 9)], SCHEMAS["campaigns"])
+    groups = table(
+        [(1, "a", 1, 0, 9), (2, "a", 0, 0, 9), (2, "b", 1, 0, 9), (3, "b", 0, 0, 9), (4, "idle", 1, 0, 9)],
+        SCHEMAS["campaigns"],
+    )
     write_table(groups, f"{tmp_path}/groups")
 
     def receipt(minute: int, customer: int, amount: float | None) -> tuple:
         return 1000 + minute, customer, 1, datetime(2019, 1, 1) + timedelta(minutes=minute), 1, amount, None, None
 
-    usual = [receipt(minute, int(c), 10.0 - 0.5 * c + random.normal(0, 0.1)) for minute, c in enumerate(random.integers(1, 4, 40))]
-    deciding, late = receipt(41, 1, 90.0), receipt(-5, 1, -90.0)
+    usual = [
+        receipt(minute, int(c), 10.0 - 0.5 * c + random.normal(0, 0.1))
+        for minute, c in enumerate(random.integers(1, 4, 40))
+    ]
+    deciding = receipt(41, 1, 90.0)
+    late = receipt(-5, 1, -90.0)
     seen = []
     for batch in (usual[:15], [*usual[15:], deciding, receipt(42, 3, None)], [late, usual[3]]):
         seen += batch
         inbox = deliver("inbox", batch, SCHEMAS["receipts"], "parquet")
-        streamed = sequential_test.update_sequential_tests(spark, inbox, f"{tmp_path}/groups", f"{tmp_path}/state", 1.0, 1.0)
+        streamed = sequential_test.update_sequential_tests(
+            spark, inbox, f"{tmp_path}/groups", f"{tmp_path}/state", 1.0, 1.0
+        )
         observed = sequential.observations(metrics.members(groups), table(seen, SCHEMAS["receipts"]))
         experiments = groups.select("experiment_id").distinct()
-        at_once = sequential.sprt(observed, "value", sequential.ARRIVAL_ORDER, sequential.WaldTest.normal(1.0, 1.0), experiments)
+        at_once = sequential.sprt(
+            observed, "value", sequential.ARRIVAL_ORDER, sequential.WaldTest.normal(1.0, 1.0), experiments
+        )
         assert_same_rows(streamed, at_once.collect())
     assert ("a", 0.0, 1) in rows_of(streamed, "experiment_id", "decision", "n_pairs")
 
 
 def test_every_request_is_priced_once(spark, table, deliver, crash_after_storing, tmp_path):
-    history = [(100 * sku + day, DAY - timedelta(day), sku, day % 3, 50.0 * sku, 1, day % 2) for sku in (1, 2) for day in range(1, 40)]
-    weeks, state = f"{tmp_path}/weeks", f"{tmp_path}/state"
+    history = [
+        (100 * sku + day, DAY - timedelta(day), sku, day % 3, 50.0 * sku, 1, day % 2)
+        for sku in (1, 2)
+        for day in range(1, 40)
+    ]
+    weeks = f"{tmp_path}/weeks"
+    state = f"{tmp_path}/state"
     write_table(table(history, SCHEMAS["sku_transactions"]), f"{tmp_path}/history", "csv")
     write_table(table([(3, 2019, 48, None, 700.0, None, None)], SCHEMAS["sku_weeks"]), weeks, "csv")
     dynamic_pricing.train_pricing_model(spark, f"{tmp_path}/history", weeks, state)
 
     def arrive(requests: list, feedback: list):
-        inboxes = deliver("requests", requests, dynamic_pricing.REQUEST, "json"), deliver("feedback", feedback, dynamic_pricing.FEEDBACK, "json")
+        inboxes = (
+            deliver("requests", requests, dynamic_pricing.REQUEST, "json"),
+            deliver("feedback", feedback, dynamic_pricing.FEEDBACK, "json"),
+        )
         return spark, *inboxes, weeks, state
 
     first = [(1, DAY, 1, 0), (1, DAY, 1, 0), (2, DAY, 3, None), (3, DAY, 4, 77)]
     crash_after_storing(dynamic_pricing.price_requests, *arrive(first, [(1, 1)]))
     offers = dynamic_pricing.price_requests(*arrive([first[0], (4, DAY + timedelta(9), 3, 1)], [(2, 0), (99, 1)]))
-    assert_same_rows(offers.select("tr_id", "offered_price", "bought"), [(1, 50.0, 1), (2, 700.0, 0), (3, 75.0, None), (4, 700.0, None)])
+    assert_same_rows(
+        offers.select("tr_id", "offered_price", "bought"),
+        [(1, 50.0, 1), (2, 700.0, 0), (3, 75.0, None), (4, 700.0, None)],
+    )
     assert rows_of(spark.read.json(f"{state}/prices/*"), "tr_id") == [(1,), (2,), (3,), (4,)]

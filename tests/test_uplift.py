@@ -23,7 +23,9 @@ TRIAL = "id bigint, w int, y double, a double, b double"
 def trial() -> np.ndarray:
     """A trial in which treatment adds 10 where a > 0 and b = 2, and 4 elsewhere where a > 0."""
     random = np.random.default_rng(0)
-    w, a, b = random.integers(2, size=3000), random.normal(size=3000).round(2), random.integers(3, size=3000)
+    w = random.integers(2, size=3000)
+    a = random.normal(size=3000).round(2)
+    b = random.integers(3, size=3000)
     y = 3 * b + w * (a > 0) * np.where(b == 2, 10, 4) + random.normal(size=3000)
     return np.column_stack([np.arange(3000), w, y, a, b])
 
@@ -41,7 +43,9 @@ def plain_tree(rows: np.ndarray, node: int = 1) -> list[tuple]:
     splits = []
     for name, values in (("a", rows[:, 3]), ("b", rows[:, 4])):
         few = len(np.unique(values)) <= 10
-        for cut in np.percentile(np.unique(values) if few else values, [10, 50, 90] if few else tree.PERCENTILES).round(6):
+        for cut in np.percentile(
+            np.unique(values) if few else values, [10, 50, 90] if few else tree.PERCENTILES
+        ).round(6):
             sides = rows[values <= cut], rows[values > cut]
             if node < 4 and all(len(side) >= 200 and 80 <= side[:, 1].sum() <= len(side) - 80 for side in sides):
                 splits.append((abs(effect(sides[0]) - effect(sides[1])), name, cut, sides))
@@ -72,23 +76,31 @@ def test_models_recover_the_planted_effect_on_held_out_rows(spark, table, trial,
 def test_the_forest_takes_binary_outcomes_by_kl_divergence(table, trial):
     rows = as_table(table, trial).withColumn("y", (F.col("y") - 3 * F.col("b") > 2).cast("int"))
     scored = MODELS.choose("forest", {"criterion": "kl", "depth": 2})(rows, ["a", "b"], "id").transform(rows)
-    assert dict(scored.groupBy(F.col("a") > 0).avg("uplift").collect()) == pytest.approx({False: 0, True: 0.95}, abs=0.15)
+    assert dict(scored.groupBy(F.col("a") > 0).avg("uplift").collect()) == pytest.approx(
+        {False: 0, True: 0.95}, abs=0.15
+    )
 
 
 def test_uplift_at_k_by_both_strategies(table):
     rows = table([(1, 1, 4.0), (2, 0, 1.0), (3, 1, 2.0), (4, 0, 3.0)], "place int, w int, y double")
-    assert [evaluation.uplift_at_k(rows, ["place"], 0.5, strategy).first().score for strategy in ("per_arm", "overall")] == [1, 3]
+    assert [
+        evaluation.uplift_at_k(rows, ["place"], 0.5, strategy).first().score for strategy in ("per_arm", "overall")
+    ] == [1, 3]
 
 
 def test_audiences_take_a_share_of_the_positive_scores(table):
     scored = table([(1, 0.0), (2, 5.0), (3, 5.0), (4, 9.0), (5, 1.0), (6, -2.0)], "id int, uplift double")
     expected = [(4, 1, True), (2, 2, True), (3, 3, False), (5, 4, False), (1, None, False), (6, None, False)]
-    assert_same_rows(evaluation.select_audience(scored, "id", [0.5]).select("id", "audience_rank", "in_top_50"), expected)
+    assert_same_rows(
+        evaluation.select_audience(scored, "id", [0.5]).select("id", "audience_rank", "in_top_50"), expected
+    )
 
 
 @pytest.fixture
 def tables(table) -> features.Tables:
-    receipts = [(i, 1, store, datetime(2019, 1, 5), 5, 1.0, 10.0, 0.0) for i, store in enumerate([3, 3, 7, 7, None, None, None])]
+    receipts = [
+        (i, 1, store, datetime(2019, 1, 5), 5, 1.0, 10.0, 0.0) for i, store in enumerate([3, 3, 7, 7, None, None, None])
+    ]
     return {"shoppers": table([(2, 30, 0, "x")], SCHEMAS["shoppers"]), "receipts": table(receipts, SCHEMAS["receipts"])}
 
 
@@ -99,13 +111,20 @@ def test_users_can_add_their_own_builders(tables, monkeypatch):
     def age_in(sources, *, years: int):
         return sources["shoppers"].select("customer_id", (F.col("age") + years).alias("future_age"))
 
-    config = [{"name": "age_in", "args": {"years": 5}}, {"name": "favourite_value", "args": {"column": "store_id", "date_to": 6, "days": 1}}]
+    config = [
+        {"name": "age_in", "args": {"years": 5}},
+        {"name": "favourite_value", "args": {"column": "store_id", "date_to": 6, "days": 1}},
+    ]
     assert_same_rows(features.compute_features(tables, config), [(2, 35, None), (1, None, 7)])
 
 
 @pytest.mark.parametrize(
     "arguments, complaint",
-    [({"days": 3, "key": "store_id"}, "share exactly one key"), ({"days": 0}, "positive number of days"), ({"days": 7}, "more than one feature builder")],
+    [
+        ({"days": 3, "key": "store_id"}, "share exactly one key"),
+        ({"days": 0}, "positive number of days"),
+        ({"days": 7}, "more than one feature builder"),
+    ],
 )
 def test_conflicting_builders_are_rejected(tables, arguments, complaint):
     config = [{"name": "purchase_totals", "args": {"date_to": 9, **args}} for args in ({"days": 7}, arguments)]
@@ -136,9 +155,14 @@ def test_the_campaign_tasks_run_one_after_the_other(spark, work):
 
     trained = run_task(spark, "forest", "train", "campaign_forest", str(work))
     assert gain_of_the_best(trained.where("sample = 'test'"), "uplift", "y") > 100
-    trials = [json.loads(line) for line in next(work.glob("metrics/forest/search/*/report.json")).read_text().splitlines()]
+    trials = [
+        json.loads(line) for line in next(work.glob("metrics/forest/search/*/report.json")).read_text().splitlines()
+    ]
     assert [len(trial["fold_scores"]) for trial in trials] == [3, 3]
-    sizes = [read_published(spark, f"{work}/metrics/forest/{name}", "csv").count() for name in ("histogram", "cutoffs", "examples")]
+    sizes = [
+        read_published(spark, f"{work}/metrics/forest/{name}", "csv").count()
+        for name in ("histogram", "cutoffs", "examples")
+    ]
     assert sizes == [50, 99, written.count()]
 
     audiences = run_task(spark, "forest", "inference", "campaign_audiences", str(work))

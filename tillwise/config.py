@@ -28,7 +28,8 @@ def load_config(source: str | Path | Mapping) -> dict:
 
 
 def _fits(value: Any, annotation: Any) -> bool:
-    origin, inner = get_origin(annotation), get_args(annotation)
+    origin = get_origin(annotation)
+    inner = get_args(annotation)
     if annotation in (inspect.Parameter.empty, Any):
         return True
     if origin is UnionType:

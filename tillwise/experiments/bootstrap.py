@@ -68,7 +68,9 @@ def bootstrap_ci(
 ) -> DataFrame:
     """Percentile and reflected intervals for the mean and the skewness of a value."""
     units = checkpoint(df.select(*by, value).dropna(subset=[value]))
-    centres = checkpoint(units.groupBy(*by).agg(F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("centre")))
+    centres = checkpoint(
+        units.groupBy(*by).agg(F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("centre"))
+    )
     centred = attach(units, centres, by).withColumn("distance", F.col(value) - F.col("centre"))
     powers = {f"m{power}": F.col("distance") ** power for power in (1, 2, 3)}
     sums = [F.sum(power).alias(name) for name, power in powers.items()]

@@ -37,9 +37,12 @@ def resampled_error_rates(
     moments = totals.select(*by, "replicate", "pilot", *named(Sample.of_totals("n", "total", "squares")._asdict()))
     samples = for_each(side_by_side(moments, [*by, "replicate"], *Sample._fields), "effect_pct", effects_pct)
 
-    no_effect, factor = F.col("effect_pct") == 0, 1 + F.col("effect_pct") / 100
+    no_effect = F.col("effect_pct") == 0
+    factor = 1 + F.col("effect_pct") / 100
     widening = F.when(no_effect, 1.0).otherwise(1 + noise**2) if noise else factor**2
-    shifted = samples.withColumns({"mean_pilot": F.col("mean_pilot") * factor, "var_pilot": F.col("var_pilot") * widening})
+    shifted = samples.withColumns(
+        {"mean_pilot": F.col("mean_pilot") * factor, "var_pilot": F.col("var_pilot") * widening}
+    )
     errs = (is_significant(alpha=alpha) == no_effect).cast("int")
     rates = compare_means(shifted, equal_var=False).groupBy(*by, "effect_pct").agg(F.avg(errs).alias("error_rate"))
 
@@ -65,7 +68,9 @@ def random_split_tests(
     sharing = attach(units, overall.select(*by, "_share"), by)
     chosen = replicate_totals(sharing, metrics, splits, by, sums, F.col("_share"), RANDOM_SPLIT, seed)
 
-    cells = ", ".join(f"'{name}', `sum_{name}`, `squares_{name}`, `all_sum_{name}`, `all_squares_{name}`" for name in metrics)
+    cells = ", ".join(
+        f"'{name}', `sum_{name}`, `squares_{name}`, `all_sum_{name}`, `all_squares_{name}`" for name in metrics
+    )
     per_metric = F.expr(f"stack({len(metrics)}, {cells}) AS (metric, sum, squares, all_sum, all_squares)")
     long = attach(chosen, overall, by).select(*by, "replicate", "n", "all_n", per_metric)
     pilot = Sample.of_totals("n", "sum", "squares")

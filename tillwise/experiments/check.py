@@ -28,7 +28,12 @@ def _mean_purchase(spark: SparkSession, shoppers: str, receipts: str, groups: st
 
 
 def check_experiments(
-    spark: SparkSession, shoppers: str, receipts: str, groups: str, outlier_cap: float = OUTLIER_CAP, alpha: float = 0.05
+    spark: SparkSession,
+    shoppers: str,
+    receipts: str,
+    groups: str,
+    outlier_cap: float = OUTLIER_CAP,
+    alpha: float = 0.05,
 ) -> DataFrame:
     """Student's test of the mean purchase per user, as it is ('plain') and with outliers 'capped'."""
     variants = stacked("method", "value", {"plain": "metric", "capped": cap("metric", outlier_cap)})
@@ -39,7 +44,12 @@ def check_experiments(
 
 
 def check_experiments_stratified(
-    spark: SparkSession, shoppers: str, receipts: str, groups: str, weights: Sequence[float] = GENDER_SHARES, alpha: float = 0.05
+    spark: SparkSession,
+    shoppers: str,
+    receipts: str,
+    groups: str,
+    weights: Sequence[float] = GENDER_SHARES,
+    alpha: float = 0.05,
 ) -> DataFrame:
     """Test the mean purchase per user post-stratified by gender, which removes chance imbalance between the arms."""
     metrics = _mean_purchase(spark, shoppers, receipts, groups)

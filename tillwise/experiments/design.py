@@ -39,10 +39,14 @@ def sample_size(
     z_alpha = lookup("alpha_pct", {alpha: normal_quantile(1 - alpha / 200) for alpha in alphas_pct})
     z_beta = lookup("beta_pct", {beta: normal_quantile(1 - beta / 100) for beta in betas_pct})
     shift = (F.col("mean") if base is None else F.lit(base)) * (F.col("effect_pct") / 100)
-    return grid.withColumn("sample_size", F.ceil(F.try_divide((z_alpha + z_beta) ** 2 * 2 * F.col("std") ** 2, shift**2)))
+    return grid.withColumn(
+        "sample_size", F.ceil(F.try_divide((z_alpha + z_beta) ** 2 * 2 * F.col("std") ** 2, shift**2))
+    )
 
 
-def minimum_detectable_effect(df: DataFrame, metric: str, by: Keys = (), alpha: float = 0.05, beta: float = 0.2) -> DataFrame:
+def minimum_detectable_effect(
+    df: DataFrame, metric: str, by: Keys = (), alpha: float = 0.05, beta: float = 0.2
+) -> DataFrame:
     """The `mde` of a two-sided test whose arms are each as large and as variable as the group."""
     errors = _baseline(df, metric, by).withColumn("std_error", F.col("std") * F.sqrt(F.try_divide(F.lit(2), "n")))
     return errors.withColumn("mde", (normal_quantile(1 - alpha / 2) + normal_quantile(1 - beta)) * F.col("std_error"))
@@ -79,7 +83,9 @@ def select_stratified_groups(
         counts = counts.unionByName(weights, allowMissingColumns=True).groupBy(*strata)
         counts = counts.agg(or_zero(F.sum("_available")).alias("_available"), or_zero(F.sum("weight")).alias("weight"))
     group = share_of("_units", size) if isinstance(size, float) else F.lit(size)
-    wanted = F.col("_available").cast("double") * group / F.col("_units") if weights is None else F.col("weight") * group
+    wanted = (
+        F.col("_available").cast("double") * group / F.col("_units") if weights is None else F.col("weight") * group
+    )
     quota = F.bround(wanted).cast("long")
     shortage = F.format_string(
         "stratum %s has %d units, too few for two groups of %d", F.to_json(F.struct(*strata)), "_available", quota
@@ -88,7 +94,10 @@ def select_stratified_groups(
         *strata, F.when(2 * quota <= F.col("_available"), quota).otherwise(F.raise_error(shortage)).alias("quota")
     )
     arm = F.when(F.col("draw") <= F.col("quota"), "pilot").when(F.col("draw") <= 2 * F.col("quota"), "control")
-    return attach(shuffle_within(df, [key], strata, seed), quotas, strata).select(*df.columns, "quota", arm.alias("arm"))
+    return (
+        attach(shuffle_within(df, [key], strata, seed), quotas, strata)
+        .select(*df.columns, "quota", arm.alias("arm"))
+    )
 
 
 def assign_experiments(
@@ -137,14 +146,19 @@ def sampling_design_variance(
     wanted = F.least(F.greatest(F.round(size * F.col("weight")).cast("long"), F.lit(1)), F.col("n"))
     offsets = _distinct_offsets(F.col("n"), wanted, seed, "scheme", "first", "replicate")
     samples = numbered(pools.where(F.col("n") > 0), "replicate", replicates).withColumn("offset", F.explode(offsets))
-    drawn = samples.select("scheme", "replicate", (F.col("first") + F.col("offset")).alias("place")).join(units, "place")
+    drawn = (
+        samples.select("scheme", "replicate", (F.col("first") + F.col("offset")).alias("place"))
+        .join(units, "place")
+    )
     cells = drawn.groupBy("scheme", "replicate", stratum).agg(F.count("*").alias("drawn"), F.avg(value).alias("mean"))
     designs = F.when(F.col("scheme") == "simple", F.lit(["simple", "poststratified"])).otherwise(F.lit(["stratified"]))
     cells = attach(cells, strata.select(stratum, "weight"), [stratum]).withColumn("design", F.explode(designs))
 
     plain = F.col("design") == "simple"
     weight = F.when(plain, F.col("drawn")).otherwise(F.col("weight"))
-    estimates = cells.groupBy("design", "replicate").agg((F.sum(weight * F.col("mean")) / F.sum(weight)).alias("estimate"))
+    estimates = cells.groupBy("design", "replicate").agg(
+        (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("estimate")
+    )
     measured = estimates.groupBy("design").agg(
         F.avg("estimate").alias("estimate_mean"), F.var_pop("estimate").alias("estimate_variance")
     )

@@ -60,7 +60,8 @@ def period_totals(
     if not any(isinstance(bound, Column) for bound in bounds):
         daily = by_day(filter_period(events, day, min(bounds), max(bounds)))
         return fill_spine(units, daily.groupBy(F.col("_key").alias(key)).agg(*totals), [key])
-    first, last = F.least(*map(F.lit, bounds)), F.greatest(*map(F.lit, bounds))
+    first = F.least(*map(F.lit, bounds))
+    last = F.greatest(*map(F.lit, bounds))
     daily = by_day(_events_in_reach(events, day, units, first, last))
     joined = units.join(daily, (F.col(key) == F.col("_key")) & within("_day", first, last), "left")
     return joined.groupBy(*units.columns).agg(*totals)

@@ -14,9 +14,12 @@ def adjust_p_values(tests: DataFrame, family: Keys, key: Keys, alpha: float = 0.
     `holm` and `bh_stepdown` stop at the first test that fails its bound. `bh` is the step-up rule of
     Benjamini and Hochberg (1995): it rejects through the last test that meets its bound.
     """
-    p, place, size = F.col("p_value"), F.col("_place"), F.col("n_tests")
+    p = F.col("p_value")
+    place = F.col("_place")
+    size = F.col("n_tests")
     ranked = scan(tests.where(p.isNotNull()), family, ["p_value", *key], _place=position(), n_tests=group_size())
-    meets_holm, meets_bh = p < alpha / (size - place + 1), p <= alpha * place / size
+    meets_holm = p < alpha / (size - place + 1)
+    meets_bh = p <= alpha * place / size
     cuts = with_group_facts(
         ranked,
         family,
@@ -36,7 +39,9 @@ def adjust_p_values(tests: DataFrame, family: Keys, key: Keys, alpha: float = 0.
     )
 
 
-def decision_error_rates(decisions: DataFrame, family: Keys, discovery: Column, real: Column, by: Keys = ()) -> DataFrame:
+def decision_error_rates(
+    decisions: DataFrame, family: Keys, discovery: Column, real: Column, by: Keys = ()
+) -> DataFrame:
     """Audit decisions whose truth is known. Rates are means over families; a ratio without cases counts as 0."""
     found = discovery.eqNullSafe(True)
     families = decisions.groupBy(*by, *family).agg(

@@ -32,7 +32,9 @@ def distribution_overlap(df: DataFrame, value: str, by: Keys = ()) -> DataFrame:
     arm = [*by, "pilot"]
     values = checkpoint(df.select(*arm, value).dropna(subset=[value]))
     bandwidth = F.when(varies(value), RULE_OF_THUMB * F.stddev_samp(value) * F.count("*") ** -0.2)
-    arms = checkpoint(values.groupBy(*arm).agg(F.count("*").alias("n"), bandwidth.alias("bandwidth")).dropna(subset="bandwidth"))
+    arms = checkpoint(
+        values.groupBy(*arm).agg(F.count("*").alias("n"), bandwidth.alias("bandwidth")).dropna(subset="bandwidth")
+    )
 
     step = F.col("bandwidth") / _STEPS_PER_BANDWIDTH
     place = F.col(value) / step
@@ -44,7 +46,9 @@ def distribution_overlap(df: DataFrame, value: str, by: Keys = ()) -> DataFrame:
         F.sum((_kernel(F.col("steps") + 1) - _kernel(F.col("steps"))) / step).alias("slope"),
     )
 
-    segments = {f"line_{name}": Running("last", in_arm(name, F.struct("x", "density", "slope")), "before") for name in ARMS}
+    segments = {
+        f"line_{name}": Running("last", in_arm(name, F.struct("x", "density", "slope")), "before") for name in ARMS
+    }
     swept = scan(nodes, by, ["x", "pilot"], previous_x=Running("last", "x", "before"), **segments)
     middle = (F.col("x") + F.col("previous_x")) / 2
     heights = [or_zero(line.density + line.slope * (middle - line.x)) for line in map(F.col, segments)]

@@ -60,7 +60,12 @@ def ratio_bootstrap_test(users: DataFrame, by: Keys = (), replicates: int = 1000
         (varies(in_arm("control", own_ratio)) | varies(in_arm("pilot", own_ratio))).alias("_varies"),
     )
     resampled = replicate_totals(active, ["x", "y"], replicates, [*by, "pilot"], seed=seed)
-    spread = resampled.groupBy(*by, "replicate").agg(difference).groupBy(*by).agg(F.stddev_pop("difference").alias("_std"))
+    spread = (
+        resampled.groupBy(*by, "replicate")
+        .agg(difference)
+        .groupBy(*by)
+        .agg(F.stddev_pop("difference").alias("_std"))
+    )
     return (
         attach(observed.where(F.least("n_control", "n_pilot") >= 2), spread, by)
         .withColumn("std_error", F.when(F.col("_varies"), F.col("_std")).otherwise(0.0))
@@ -89,9 +94,11 @@ def linearized_test(users: DataFrame, by: Keys = (), kappa: float | None = None)
     If the input has `pre_x` and `pre_y`, the earlier period is linearized with the same kappa and a second
     row tests the metric after CUPED.
     """
-    values, metrics = linearize_metric(users, by, kappa, arm="control"), {"linearized": "linearized"}
+    values = linearize_metric(users, by, kappa, arm="control")
+    metrics = {"linearized": "linearized"}
     if {"pre_x", "pre_y"} <= set(users.columns):
         earlier = values.withColumn("_earlier", F.col("pre_x") - F.col("kappa") * F.col("pre_y"))
-        values, metrics = cuped(earlier, "linearized", "_earlier", by), metrics | {"cuped": "linearized_cuped"}
+        values = cuped(earlier, "linearized", "_earlier", by)
+        metrics = metrics | {"cuped": "linearized_cuped"}
     long = values.select(*by, "pilot", "kappa", stacked("metric", "value", metrics))
     return t_test(long, "value", [*by, "metric", "kappa"])

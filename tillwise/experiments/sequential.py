@@ -13,7 +13,9 @@ from tillwise.operators.ordered import Running, position, row_numbers, scan
 from tillwise.operators.relational import Keys, attach, named, with_group_facts
 from tillwise.sources.storage import checkpoint
 
-NO_EFFECT, UNDECIDED, EFFECT = 0.0, 0.5, 1.0
+NO_EFFECT = 0.0
+UNDECIDED = 0.5
+EFFECT = 1.0
 ARRIVAL_ORDER = ("transaction_datetime", "receipt_id")
 
 
@@ -33,7 +35,9 @@ def sequential_t_path(df: DataFrame, value: str, order: Keys, by: Keys = (), alp
     prefix = Sample.of_totals("look", "_sum", "_squares")
     prefixes = sums.select(*arm, "look", *named(prefix._replace(mean=prefix.mean + F.col("_first"))._asdict()))
     looks = side_by_side(prefixes, [*by, "look"], *Sample._fields).dropna(subset=["var_control", "var_pilot"])
-    path = checkpoint(compare_means(looks).select(*by, "look", "t_stat", is_significant(alpha=alpha).alias("significant")))
+    path = checkpoint(
+        compare_means(looks).select(*by, "look", "t_stat", is_significant(alpha=alpha).alias("significant"))
+    )
     path = with_group_facts(path, by, _stop=F.min(F.when(F.col("significant"), F.col("look"))))
     return path.withColumn("stopped", F.coalesce(F.col("look") >= F.col("_stop"), F.lit(False))).drop("_stop")
 
@@ -56,11 +60,14 @@ class WaldTest(NamedTuple):
         return cls(lambda difference: effect * (difference - effect / 2) / variance, **settings)
 
     def decide(self, log_ratio: Column) -> Column:
-        lower, upper = math.log(self.beta / (1 - self.alpha)), math.log((1 - self.beta) / self.alpha)
+        lower = math.log(self.beta / (1 - self.alpha))
+        upper = math.log((1 - self.beta) / self.alpha)
         return F.when(log_ratio < lower, NO_EFFECT).when(log_ratio > upper, EFFECT).otherwise(UNDECIDED)
 
 
-def advance(df: DataFrame, value: str, order: Keys, test: WaldTest, by: Keys, start: DataFrame | None = None) -> DataFrame:
+def advance(
+    df: DataFrame, value: str, order: Keys, test: WaldTest, by: Keys, start: DataFrame | None = None
+) -> DataFrame:
     """Run the test over each group's pairs, until it decides or they run out.
 
     Gives `decision`, `n_pairs`, `log_ratio` and the order columns of each arm's last used observation
@@ -79,7 +86,10 @@ def advance(df: DataFrame, value: str, order: Keys, test: WaldTest, by: Keys, st
         test.decide(log_ratio).alias("decision"),
         (F.col("n_pairs") + F.col("look")).alias("n_pairs"),
         log_ratio.alias("log_ratio"),
-        *[F.struct(*[F.col(f"{c}_{arm}").alias(c) for c in order]).alias(f"last_{arm}") for arm in ("control", "pilot")],
+        *[
+            F.struct(*[F.col(f"{c}_{arm}").alias(c) for c in order]).alias(f"last_{arm}")
+            for arm in ("control", "pilot")
+        ],
     )
     first_decided = F.min_by("_state", F.when(F.col("_state.decision") != UNDECIDED, F.col("look")))
     final = checks.withColumn("_state", state).groupBy(*by)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import Col, as_column, clamp, or_zero, stacked, total, varies
+from tillwise.functions.columns import Col, as_column, clamp, stacked, total, varies
 from tillwise.functions.distributions import normal_p, student_p
 from tillwise.functions.hashing import hash_bucket
 from tillwise.operators.ordered import Running, scan
@@ -23,7 +23,9 @@ def in_arm(arm: str, value: Col) -> Column:
 
 def side_by_side(per_arm: DataFrame, by: Keys, *columns: str) -> DataFrame:
     """Turn one row per arm into `<column>_control` and `<column>_pilot`."""
-    return per_arm.groupBy(*by).agg(*[F.max(in_arm(arm, name)).alias(f"{name}_{arm}") for name in columns for arm in ARMS])
+    return per_arm.groupBy(*by).agg(
+        *[F.max(in_arm(arm, name)).alias(f"{name}_{arm}") for name in columns for arm in ARMS]
+    )
 
 
 class Sample(NamedTuple):
@@ -58,12 +60,17 @@ class Sample(NamedTuple):
 def arm_samples(df: DataFrame, value: Col, by: Keys = ()) -> DataFrame:
     """Per group, both arms' `n_`, `mean_` and `var_` columns. Null values are left out."""
     value = as_column(value).cast("double")
-    return df.groupBy(*by).agg(*[column for arm in ARMS for column in Sample.of_values(in_arm(arm, value)).columns(arm)])
+    return df.groupBy(*by).agg(
+        *[column for arm in ARMS for column in Sample.of_values(in_arm(arm, value)).columns(arm)]
+    )
 
 
 def welch_dof(control_variance: Column, pilot_variance: Column) -> Column:
     """Welch-Satterthwaite degrees of freedom from the variances of the two means."""
-    parts = F.try_divide(control_variance**2, F.col("n_control") - 1) + F.try_divide(pilot_variance**2, F.col("n_pilot") - 1)
+    parts = (
+        F.try_divide(control_variance**2, F.col("n_control") - 1)
+        + F.try_divide(pilot_variance**2, F.col("n_pilot") - 1)
+    )
     return F.try_divide((control_variance + pilot_variance) ** 2, parts)
 
 
@@ -72,14 +79,16 @@ def compare_means(samples: DataFrame, equal_var: bool = True) -> DataFrame:
 
     The statistic is null if an arm has under two values or both are constant.
     """
-    control, pilot = Sample.of_arm("control"), Sample.of_arm("pilot")
+    control = Sample.of_arm("control")
+    pilot = Sample.of_arm("pilot")
     if equal_var:
         dof = (control.n + pilot.n - 2).cast("double")
         pooled = F.try_divide((control.n - 1) * control.var + (pilot.n - 1) * pilot.var, dof)
         variance = F.try_divide(pooled, control.n) + F.try_divide(pooled, pilot.n)
     else:
         of_means = F.try_divide(control.var, control.n), F.try_divide(pilot.var, pilot.n)
-        dof, variance = welch_dof(*of_means), of_means[0] + of_means[1]
+        dof = welch_dof(*of_means)
+        variance = of_means[0] + of_means[1]
     return (
         samples.withColumns({"difference": pilot.mean - control.mean, "std_error": F.sqrt(variance), "dof": dof})
         .withColumn("t_stat", F.try_divide("difference", "std_error"))
@@ -94,7 +103,9 @@ def t_test(df: DataFrame, value: Col, by: Keys = (), equal_var: bool = True) ->
 def t_test_from_totals(df: DataFrame, n: Col, value_sum: Col, squares: Col, by: Keys = ()) -> DataFrame:
     """Student's test where each row summarises several observations."""
     arms = {arm: Sample.of_totals(*(total(in_arm(arm, part)) for part in (n, value_sum, squares))) for arm in ARMS}
-    return compare_means(df.groupBy(*by).agg(*[column for arm, sample in arms.items() for column in sample.columns(arm)]))
+    return compare_means(
+        df.groupBy(*by).agg(*[column for arm, sample in arms.items() for column in sample.columns(arm)])
+    )
 
 
 def zero_padded_t_test(df: DataFrame, value: str, arm_sizes: DataFrame, by: Keys = ()) -> DataFrame:
@@ -104,7 +115,9 @@ def zero_padded_t_test(df: DataFrame, value: str, arm_sizes: DataFrame, by: Keys
     return t_test_from_totals(attach(arm_sizes, logged, keys), "size", "_sum", "_squares", by)
 
 
-def bucket_test(df: DataFrame, key: str, value: str, by: Keys = (), buckets: int = 100, salt: str = "bucket") -> DataFrame:
+def bucket_test(
+    df: DataFrame, key: str, value: str, by: Keys = (), buckets: int = 100, salt: str = "bucket"
+) -> DataFrame:
     """Student's test on hash-bucket totals, scaled to a mean per unit so that unequal arms compare.
 
     Empty buckets count as zeros. Groups without both arms have no row.

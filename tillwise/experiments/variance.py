@@ -81,7 +81,11 @@ def spend_with_predicted_covariate(enrolled: DataFrame, shoppers: DataFrame, rec
     """
     calendar = enrolled.groupBy("experiment_id").agg(F.min(F.struct("start_day", "n_offer_days")).alias("period"))
     calendar = checkpoint(row_numbers(calendar.select("experiment_id", "period.*"), [], ["experiment_id"], "number"))
-    everyone = numbered(shoppers.select("customer_id"), "number", calendar.count()).join(calendar, "number").drop("number")
+    everyone = (
+        numbered(shoppers.select("customer_id"), "number", calendar.count())
+        .join(calendar, "number")
+        .drop("number")
+    )
     outsiders = everyone.join(enrolled, ["experiment_id", "customer_id"], "left_anti")
 
     start = F.col("start_day")
@@ -127,7 +131,9 @@ def fit_proxy_models(
     features = list(dict.fromkeys(name for subset in subsets for name in subset))
     labelled = history.withColumn("sample", random_label([key], {"test": held_out}, seed=seed))
     grams = dict.fromkeys(("train", "test"), np.zeros((len(features) + 2,) * 2))
-    grams |= {row.sample: as_square(row.gram) for row in normal_equations(labelled, features, target, ["sample"]).collect()}
+    grams |= {
+        row.sample: as_square(row.gram) for row in normal_equations(labelled, features, target, ["sample"]).collect()
+    }
     models = []
     for subset in subsets:
         kept = [0, *(features.index(name) + 1 for name in subset), -1]

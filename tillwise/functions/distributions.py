@@ -47,7 +47,8 @@ def student_tails(t: np.ndarray, dof: np.ndarray) -> np.ndarray:
 
     small = np.isfinite(t) & (dof > 0) & ~large
     square, half = t[small] ** 2, dof[small] / 2
-    x, y = 2 * half / (2 * half + square), square / (2 * half + square)
+    x = 2 * half / (2 * half + square)
+    y = square / (2 * half + square)
     mirror = x > (half + 1) / (half + 2.5)
     with np.errstate(divide="ignore"):
         part = _incomplete_beta(

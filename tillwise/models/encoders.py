@@ -69,7 +69,12 @@ def _commonest(df: DataFrame, column: str):
 
 @TRANSFORMS.register("impute")
 def impute(
-    df: DataFrame, *, columns: Sequence[str] | None = None, strategy: str = "constant", value: float = 0, suffix: str = ""
+    df: DataFrame,
+    *,
+    columns: Sequence[str] | None = None,
+    strategy: str = "constant",
+    value: float = 0,
+    suffix: str = "",
 ) -> Fills:
     """Fill nulls with a "constant", or with the "mean", exact "median" or "mode" (the smallest on ties).
 

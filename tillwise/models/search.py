@@ -57,7 +57,8 @@ def param_search(
     `prepare` fits the transforms, once per fold and on its training part only. `metric` takes scored rows and
     grouping columns and returns those columns and a `score`, higher being better.
     """
-    spark, numbers = df.sparkSession, range(1, folds + 1)
+    spark = df.sparkSession
+    numbers = range(1, folds + 1)
 
     def prepare_fold(fold: int) -> tuple[Fitted, DataFrame]:
         training = df.where(F.col("fold") != fold).drop("fold")
@@ -73,7 +74,9 @@ def param_search(
 
     def run(setting: dict) -> Trial:
         parts = concurrently(spark, lambda fold: held_out_predictions(setting, fold), numbers)
-        scores = dict(metric(union_tagged(dict(zip(numbers, parts)), "fold"), ["fold"]).select("fold", "score").collect())
+        scores = dict(
+            metric(union_tagged(dict(zip(numbers, parts)), "fold"), ["fold"]).select("fold", "score").collect()
+        )
         return Trial(setting, [scores.get(fold) for fold in numbers])
 
     return concurrently(spark, run, settings, threads=2)

@@ -27,7 +27,9 @@ def boosted_trees(trees: int = 30, depth: int = 5, rate: float = 0.15, min_leaf:
     )
 
 
-def random_forest(trees: int = 20, depth: int = 5, min_leaf: int = 20, features: str = "0.7", seed: int = 0) -> Estimator:
+def random_forest(
+    trees: int = 20, depth: int = 5, min_leaf: int = 20, features: str = "0.7", seed: int = 0
+) -> Estimator:
     return RandomForestRegressor(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, featureSubsetStrategy=features, seed=seed
     )
@@ -41,7 +43,10 @@ def rmse(predicted: Col, actual: Col) -> Column:
 def training_layout(rows: DataFrame, count: int) -> DataFrame:
     """Arrange rows by their content. MLlib draws per partition, so this makes a seeded fit repeatable."""
     content = F.xxhash64(*rows.columns)
-    return rows.repartition(shard_count(rows.sparkSession, count, 10_000, 1_000_000), content).sortWithinPartitions(content)
+    return (
+        rows.repartition(shard_count(rows.sparkSession, count, 10_000, 1_000_000), content)
+        .sortWithinPartitions(content)
+    )
 
 
 @dataclass(frozen=True)
@@ -104,7 +109,9 @@ def fit_regressor(
         roles["weightCol"] = as_column(weight).cast("double")
     if valid is not None:
         roles["validationIndicatorCol"] = valid
-    rows = checkpoint(df.select(unfitted.values().alias("values"), *[column.alias(role) for role, column in roles.items()]))
+    rows = checkpoint(
+        df.select(unfitted.values().alias("values"), *[column.alias(role) for role, column in roles.items()])
+    )
     count = (rows if valid is None else rows.where(~F.col("validationIndicatorCol"))).count()
     if count == 0:
         return unfitted

@@ -23,8 +23,10 @@ from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint
 
 TILE_ROWS = 32_768
-_MAX_CELLS, _SAMPLE_PER_CELL = 4096, 32
-_COSTS_PER_STEP, _COSTS_PER_TASK = 2**20, 2**21
+_MAX_CELLS = 4096
+_SAMPLE_PER_CELL = 32
+_COSTS_PER_STEP = 2**20
+_COSTS_PER_TASK = 2**21
 _DECIMALS = 9
 
 
@@ -62,8 +64,10 @@ class Metric:
 
 class Euclidean(Metric):
     def tile(self, queries, items):
-        left, right = self.points(queries), self.points(items)
-        centred_left, centred_right = left - right.mean(axis=0), right - right.mean(axis=0)
+        left = self.points(queries)
+        right = self.points(items)
+        centred_left = left - right.mean(axis=0)
+        centred_right = right - right.mean(axis=0)
 
         def costs(rows: slice) -> np.ndarray:
             return self.sign * np.sqrt(squared_distances(centred_left[rows], centred_right))
@@ -89,7 +93,8 @@ class InnerProduct(Metric):
     sign = -1
 
     def tile(self, queries, items):
-        left, right = -self.points(queries), self.points(items).T
+        left = -self.points(queries)
+        right = self.points(items).T
         return (lambda rows: left[rows] @ right), None
 
     def cell_costs(self, points, centres, radii):
@@ -177,7 +182,8 @@ def _learn_centres(sample: np.ndarray, count: int) -> np.ndarray:
     for _ in range(4):
         chunks = np.array_split(sample, 1 + len(sample) * len(centres) // _COSTS_PER_STEP)
         nearest = np.concatenate([squared_distances(chunk, centres).argmin(axis=1) for chunk in chunks])
-        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
+        sums = np.zeros_like(centres)
+        sizes = np.bincount(nearest, minlength=len(centres))
         np.add.at(sums, nearest, sample)
         centres = sums[sizes > 0] / sizes[sizes > 0, None]
     return centres
@@ -194,7 +200,8 @@ def _into_cells(items: DataFrame, count: int, metric: Metric) -> _Cells:
             yield placed.append_column("radius", pa.array(np.sqrt(squares.min(axis=1))))
 
     placed = checkpoint(items.mapInArrow(assign, items.withColumns({"cell": F.lit(0), "radius": F.lit(0.0)}).schema))
-    sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    sizes = np.zeros(len(centres), np.int64)
+    radii = np.zeros(len(centres))
     for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
         sizes[cell], radii[cell] = size, radius
     return _Cells(placed.drop("radius"), sizes, centres, radii)
@@ -202,7 +209,9 @@ def _into_cells(items: DataFrame, count: int, metric: Metric) -> _Cells:
 
 def _route(queries: DataFrame, cells: _Cells, metric: Metric, probes: int) -> DataFrame:
     """Add `cells`: the most promising ones or, for queries that have a `bound`, all others that could beat it."""
-    centres, radii, empty = cells.centres, cells.radii, cells.sizes == 0
+    centres = cells.centres
+    radii = cells.radii
+    empty = cells.sizes == 0
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = _COSTS_PER_STEP // len(centres)
@@ -224,14 +233,22 @@ def _route(queries: DataFrame, cells: _Cells, metric: Metric, probes: int) -> Da
 
 
 def _search(
-    routed: DataFrame, cells: _Cells, k: int, metric: Metric, exclude: DataFrame | None, exclude_self: bool, tile_rows: int
+    routed: DataFrame,
+    cells: _Cells,
+    k: int,
+    metric: Metric,
+    exclude: DataFrame | None,
+    exclude_self: bool,
+    tile_rows: int,
 ) -> DataFrame:
     """The best k of every tile that each query is routed to."""
-    spark, visits = routed.sparkSession, routed.withColumn("cell", F.explode("cells")).drop("cells")
+    spark = routed.sparkSession
+    visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
     visitors = np.zeros_like(cells.sizes)
     for cell, count in visits.groupBy("cell").count().collect():
         visitors[cell] = count
-    parts, work = np.maximum(1, -(-cells.sizes // tile_rows)), visitors * cells.sizes.astype(float)
+    parts = np.maximum(1, -(-cells.sizes // tile_rows))
+    work = visitors * cells.sizes.astype(float)
     per_task = max(_COSTS_PER_TASK, work.sum() / parallelism(spark))
     shards = np.maximum(np.ceil(np.maximum(visitors / TILE_ROWS, work / parts / per_task)), 1).astype(np.int64)
     first_tile = np.concatenate([[0], np.cumsum(parts * shards)])
@@ -249,12 +266,15 @@ def _search(
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return best_in_tile(left, right, k, metric, exclude_self)
 
-    tile, tasks = (base + F.col("part") * n_shards + F.col("shard")).cast("int"), min(int(first_tile[-1]), 4 * parallelism(spark))
+    tile = (base + F.col("part") * n_shards + F.col("shard")).cast("int")
+    tasks = min(int(first_tile[-1]), 4 * parallelism(spark))
     # Fresh column identities let the two sides come from the same table.
     tiled = (side.toDF(*side.columns).withColumn("tile", tile) for side in (visits, items))
     left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in tiled)
     query_id, item_id = (side.schema["id"].dataType.simpleString() for side in (routed, cells.items))
-    return left.cogroup(right).applyInArrow(search_tile, f"id {query_id}, rank int, neighbour_id {item_id}, cost double")
+    return left.cogroup(right).applyInArrow(
+        search_tile, f"id {query_id}, rank int, neighbour_id {item_id}, cost double"
+    )
 
 
 def knn_join(
@@ -286,7 +306,9 @@ def knn_join(
         return top.withColumn("cost", F.max("cost").over(Window.partitionBy("id").orderBy("rank")))
 
     if count <= tile_rows:
-        found = search(queries.withColumn("cells", F.lit([0])), _Cells(items.withColumn("cell", F.lit(0)), np.array([count])))
+        found = search(
+            queries.withColumn("cells", F.lit([0])), _Cells(items.withColumn("cell", F.lit(0)), np.array([count]))
+        )
     else:
         if exclude is None:
             # Of identical items only the first k + 1 can ever be returned, so a mass of copies makes no hot cell.

@@ -71,12 +71,16 @@ def scan(df: DataFrame, by: Keys, order: Sequence[Col], **running: Running) -> D
     rows = _sorted_blocks(df, by, order)
     blocks_of_group = Window.partitionBy("_group").orderBy("_block")
     rows_of_block = Window.partitionBy("_block", "_group").orderBy("_row")
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    start = Window.unboundedPreceding
+    end = Window.unboundedFollowing
 
     carries, results = [], []
     for name, spec in running.items():
-        aggregate, whole = _OVER_FRAME[spec.kind], spec.span == "all"
-        carries.append(aggregate(name).over(blocks_of_group.rowsBetween(start, end if whole else -1)).alias(f"_carry_{name}"))
+        aggregate = _OVER_FRAME[spec.kind]
+        whole = spec.span == "all"
+        carries.append(
+            aggregate(name).over(blocks_of_group.rowsBetween(start, end if whole else -1)).alias(f"_carry_{name}")
+        )
         local = aggregate(spec.value).over(rows_of_block.rowsBetween(start, _FRAME_END[spec.span]))
         merge = F.coalesce if whole else _MERGE[spec.kind]
         result = merge(F.col(f"_carry_{name}"), local)

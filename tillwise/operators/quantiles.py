@@ -50,7 +50,8 @@ def histogram(df: DataFrame, column: str, bins: int, closed: str = "left", **agg
         raise ValueError(f"bins are closed on the 'left' or the 'right', not {closed!r}")
     values = df.where(F.col(column).isNotNull())
     extent = checkpoint(values.agg(F.min(column).alias("_low"), F.max(column).alias("_high"), F.count("*").alias("_n")))
-    low, span = F.col("_low"), F.col("_high") - F.col("_low")
+    low = F.col("_low")
+    span = F.col("_high") - F.col("_low")
     place = F.try_divide(bins * (F.col(column) - low), span)
     index = F.least(F.floor(place), F.lit(bins - 1)) if closed == "left" else F.greatest(F.ceil(place) - 1, F.lit(0))
     filled = attach(values, extent).groupBy(index.cast("int").alias("bin_no"))
@@ -66,7 +67,9 @@ def histogram(df: DataFrame, column: str, bins: int, closed: str = "left", **agg
     )
 
 
-def quantile_bin_summary(df: DataFrame, column: str, bins: int = 10, split: Keys = (), **aggregates: Column) -> DataFrame:
+def quantile_bin_summary(
+    df: DataFrame, column: str, bins: int = 10, split: Keys = (), **aggregates: Column
+) -> DataFrame:
     """Aggregate by right-closed quantile bins, numbered from 1, and by the `split` columns.
 
     Values and edges are rounded to six decimals and equal edges merge, so equal values always share a bin.

@@ -24,7 +24,9 @@ def sample_entities(df: DataFrame, keys: Keys, fraction: float, seed: Seed = 0)
 
 def random_label(keys: Keys, shares: Mapping[str, float], rest: str = "train", seed: Seed = 0) -> Column:
     """Label rows independently with the given probabilities; this needs no shuffle."""
-    draw, reached, labels = uniform(f"{seed}:label", *keys), 0.0, []
+    draw = uniform(f"{seed}:label", *keys)
+    reached = 0.0
+    labels = []
     for label, share in shares.items():
         reached += share
         labels.append(F.when(draw < reached, label))

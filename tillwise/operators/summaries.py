@@ -113,7 +113,12 @@ def kendall_tau(df: DataFrame, x: str, y: str, by: Keys = ()) -> DataFrame:
     halves = (
         for_each(cells.join(codes, x), "bit", range(bits))
         .groupBy(*by, "bit", F.shiftright(shifted, 1).alias("branch"), y)
-        .agg(*[total(F.when(shifted % 2 == side, F.col("count"))).alias(name) for side, name in enumerate(["low", "high"])])
+        .agg(
+            *[
+                total(F.when(shifted % 2 == side, F.col("count"))).alias(name)
+                for side, name in enumerate(["low", "high"])
+            ]
+        )
     )
     below = {f"{side}_below": Running("sum", side, "before") for side in ("low", "high")}
     result = scan(halves, [*by, "bit", "branch"], [y], **below).groupBy(*by).agg(

@@ -74,7 +74,8 @@ def daily_arm_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of the weekly mean purchase per shopper, for choosing outlier caps."""
-    shoppers, receipts = load(spark, data_dir, "shoppers"), load(spark, data_dir, "receipts")
+    shoppers = load(spark, data_dir, "shoppers")
+    receipts = load(spark, data_dir, "receipts")
     quantiles = metrics.weekly_metric_quantiles(shoppers, receipts, levels=(50, 90, 95, 99))
     return quantiles.select("week_no", "level_pct", "n_buyers", "quantile_value")
 
@@ -238,7 +239,8 @@ def cuped_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cuped_predicted_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' spend adjusted by a model that learned from non-members, with the experiment's t statistic."""
-    shoppers, receipts = load(spark, data_dir, "shoppers"), load(spark, data_dir, "receipts")
+    shoppers = load(spark, data_dir, "shoppers")
+    receipts = load(spark, data_dir, "receipts")
     adjusted = variance.spend_with_predicted_covariate(_members(spark, data_dir), shoppers, receipts)
     tested = variance.with_t_stat(adjusted, "spend_cuped", EXPERIMENT)
     return tested.select(*EXPERIMENT, "customer_id", "spend", "covariate", "spend_cuped", "t_stat")
@@ -298,7 +300,9 @@ def multiple_testing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend tested in every town of every experiment, with four corrections for the many comparisons."""
     spend = _with_profile(_member_spend(spark, data_dir), spark, data_dir, "location_name")
     keys = [*EXPERIMENT, "location_name"]
-    adjusted = multiple.adjust_p_values(tests.t_test(spend, "spend", keys).select(*keys, "p_value"), EXPERIMENT, ["location_name"])
+    adjusted = multiple.adjust_p_values(
+        tests.t_test(spend, "spend", keys).select(*keys, "p_value"), EXPERIMENT, ["location_name"]
+    )
     flags = [name for name in adjusted.columns if name.startswith("reject_")]
     return adjusted.select(*keys, "n_tests", "p_value", "p_bonferroni", *flags)
 
@@ -306,7 +310,9 @@ def multiple_testing(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the rule "a served score above 1 marks a document of grade 2 or more", one family per search query."""
     docs = load(spark, data_dir, "judged_docs")
-    return multiple.decision_error_rates(docs, ["query_id"], F.col("served_score") > 1, F.col("label") >= 2, ["partition_type"])
+    return multiple.decision_error_rates(
+        docs, ["query_id"], F.col("served_score") > 1, F.col("label") >= 2, ["partition_type"]
+    )
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def _theta(value: str, covariate: str) -> str:
 
 MEMBERS = """
     members AS (
-        SELECT DISTINCT experiment_id, customer_id, target_group_flag = 1 AS pilot, start_day, n_offer_days FROM campaigns),
+        SELECT DISTINCT experiment_id, customer_id, target_group_flag = 1 AS pilot, start_day, n_offer_days
+        FROM campaigns),
     covered AS (
         SELECT m.experiment_id, m.pilot, r.* FROM members m JOIN receipts r USING (customer_id)
         WHERE day_num >= start_day AND day_num < start_day + n_offer_days),
@@ -71,7 +72,8 @@ MEMBERS = """
 
 _PAIRS = """
     seen AS (
-        SELECT *, row_number() OVER (PARTITION BY experiment_id, pilot ORDER BY transaction_datetime, receipt_id) AS look
+        SELECT *, row_number() OVER (PARTITION BY experiment_id, pilot
+            ORDER BY transaction_datetime, receipt_id) AS look
         FROM (SELECT DISTINCT * FROM covered WHERE purchase_amt IS NOT NULL)),
     pairs AS (
         SELECT experiment_id, look, p.purchase_amt AS of_pilot, c.purchase_amt AS of_control
@@ -91,19 +93,22 @@ WITH days AS (
     JOIN orders ON l_orderkey = o_orderkey WHERE l_returnflag IN ('A', 'N') GROUP BY 1)
 SELECT d::date AS sale_date, coalesce(revenue, 0) AS revenue, coalesce(sales, 0) AS number_purchases,
        coalesce(revenue / sales, 0) AS average_check, coalesce(items / sales, 0) AS average_number_items
-FROM range(DATE '1995-01-01', DATE '2002-01-01', INTERVAL 1 DAY) AS calendar(d) LEFT JOIN days ON days.sale_date = d::date
+FROM range(DATE '1995-01-01', DATE '2002-01-01', INTERVAL 1 DAY) AS calendar(d)
+LEFT JOIN days ON days.sale_date = d::date
 """
 
 DAILY_ARM_REVENUE = f"""
 WITH {MEMBERS}
-SELECT experiment_id, day_num, count(*) FILTER (NOT pilot) AS receipts_control, count(*) FILTER (pilot) AS receipts_pilot,
+SELECT experiment_id, day_num, count(*) FILTER (NOT pilot) AS receipts_control,
+       count(*) FILTER (pilot) AS receipts_pilot,
        coalesce(sum(purchase_sum) FILTER (NOT pilot), 0) AS revenue_control,
        coalesce(sum(purchase_sum) FILTER (pilot), 0) AS revenue_pilot
 FROM covered GROUP BY ALL
 """
 
 WEEKLY_METRIC_QUANTILES = """
-WITH bought AS (SELECT customer_id, floor(day_num / 7)::int AS week_no, avg(purchase_sum) AS mean FROM receipts GROUP BY ALL),
+WITH bought AS (
+    SELECT customer_id, floor(day_num / 7)::int AS week_no, avg(purchase_sum) AS mean FROM receipts GROUP BY ALL),
 weeks AS (
     SELECT w.week_no, count(b.customer_id) AS n_buyers, list_sort(list(coalesce(mean, 0))) AS ascending
     FROM (SELECT DISTINCT week_no FROM bought) w JOIN shoppers s ON true
@@ -119,7 +124,8 @@ WITH spend AS (
 rates(pct, two_sided, one_sided) AS (
     VALUES {", ".join(f"({pct}, {_z(1 - pct / 200)}::double, {_z(1 - pct / 100)}::double)" for pct in (5, 10, 15, 20))})
 SELECT e::int AS effect_pct, a.pct AS alpha_pct, b.pct AS beta_pct, mean_spend, std_spend,
-       ceil((a.two_sided + b.one_sided) ** 2 * 2 * std_spend ** 2 / nullif(mean_spend * e / 100, 0) ** 2)::bigint AS sample_size
+       ceil((a.two_sided + b.one_sided) ** 2 * 2 * std_spend ** 2 / nullif(mean_spend * e / 100, 0) ** 2)::bigint
+           AS sample_size
 FROM (SELECT avg(v) AS mean_spend, stddev_pop(v) AS std_spend FROM spend), range(1, 11) AS effects(e), rates a, rates b
 """
 
@@ -131,7 +137,8 @@ controls AS (
     FROM totals WHERE NOT pilot GROUP BY 1),
 shifts AS (SELECT *, abs(mean_spend) * e / 100 / nullif(s, 0) AS d FROM controls, range(1, 11) AS effects(e))
 SELECT experiment_id, e::int AS effect_pct, n_control, mean_spend, std_spend, {_z(0.975) + _z(0.8)} * s AS mde,
-       CASE WHEN s > 0 THEN greatest({_upper_normal(f"d - {_z(0.975)}")} - {_upper_normal(f"d + {_z(0.975)}")}, 1e-9) END
+       CASE WHEN s > 0 THEN greatest({_upper_normal(f"d - {_z(0.975)}")} - {_upper_normal(f"d + {_z(0.975)}")},
+           1e-9) END
            AS type_two_error
 FROM shifts
 """
@@ -154,7 +161,8 @@ welch AS (
     SELECT *, var_control / n_control AS a, var_pilot / n_pilot AS b, difference / nullif(sqrt(a + b), 0) AS welch_t,
            (a + b) ** 2 / nullif(a * a / (n_control - 1) + b * b / (n_pilot - 1), 0) AS welch_df
     FROM tests),
-judged AS (SELECT *, {student_p("t_stat", "dof")} AS student_p, {student_p("welch_t", "welch_df")} AS welch_p FROM welch)
+judged AS (
+    SELECT *, {student_p("t_stat", "dof")} AS student_p, {student_p("welch_t", "welch_df")} AS welch_p FROM welch)
 SELECT experiment_id, metric, n_control, n_pilot, mean_control, mean_pilot, t_stat AS student_t, student_p,
        welch_t, welch_df, welch_p, coalesce(student_p < 0.05, false) AS has_effect
 FROM judged
@@ -208,7 +216,8 @@ buckets AS (
     SELECT experiment_id, pilot, b, sum(if(bucket = b, spend, 0)) * 100 / count(*) AS v
     FROM placed, range(100) AS every(b) GROUP BY 1, 2, 3),
 {t_tests("buckets", "experiment_id")}
-SELECT experiment_id, mean_control, mean_pilot, t_stat, {student_p("t_stat", "dof")} AS p_value FROM tests WHERE dof = 198
+SELECT experiment_id, mean_control, mean_pilot, t_stat, {student_p("t_stat", "dof")} AS p_value FROM tests
+WHERE dof = 198
 """
 
 CUPED_METRIC = f"""
@@ -237,7 +246,8 @@ metrics AS (
 {t_tests("metrics", "experiment_id, method")},
 ratios AS (
     SELECT experiment_id, pilot, sum(spend) / sum(checks) AS ratio,
-           (var_pop(spend) + ratio ** 2 * var_pop(checks) - 2 * ratio * covar_samp(spend, checks)) / avg(checks) ** 2 / count(*)
+           (var_pop(spend) + ratio ** 2 * var_pop(checks) - 2 * ratio * covar_samp(spend, checks)) / avg(checks) ** 2
+               / count(*)
                AS var
     FROM totals WHERE checks > 0 GROUP BY 1, 2),
 delta AS (
@@ -254,7 +264,8 @@ UNION ALL SELECT experiment_id, 'delta', value_control, value_pilot, z, {_normal
 
 LINEARIZED_METRIC = f"""
 WITH {MEMBERS}
-SELECT experiment_id, customer_id, spend, checks AS n_checks, sum(spend) OVER whole / nullif(sum(checks) OVER whole, 0) AS kappa,
+SELECT experiment_id, customer_id, spend, checks AS n_checks,
+       sum(spend) OVER whole / nullif(sum(checks) OVER whole, 0) AS kappa,
        spend - kappa * checks AS linearized
 FROM totals WINDOW whole AS (PARTITION BY experiment_id)
 """
@@ -262,11 +273,13 @@ FROM totals WINDOW whole AS (PARTITION BY experiment_id)
 LINEARIZED_TEST = f"""
 WITH {MEMBERS},
 linear AS (
-    SELECT experiment_id, pilot, sum(if(pilot, 0, spend)) OVER whole / nullif(sum(if(pilot, 0, checks)) OVER whole, 0) AS kappa,
+    SELECT experiment_id, pilot,
+           sum(if(pilot, 0, spend)) OVER whole / nullif(sum(if(pilot, 0, checks)) OVER whole, 0) AS kappa,
            spend - kappa * checks AS later, pre_spend - kappa * pre_checks AS earlier
     FROM totals WINDOW whole AS (PARTITION BY experiment_id)),
 metrics AS (
-    SELECT experiment_id, pilot, kappa, unnest(['linearized', 'cuped']) AS metric, unnest([later, later - theta * earlier]) AS v
+    SELECT experiment_id, pilot, kappa, unnest(['linearized', 'cuped']) AS metric,
+           unnest([later, later - theta * earlier]) AS v
     FROM (SELECT *, {_theta("later", "earlier")} AS theta FROM linear)),
 {t_tests("metrics", "experiment_id, metric, kappa")}
 SELECT experiment_id, metric, kappa, difference, t_stat, {student_p("t_stat", "dof")} AS p_value FROM tests
@@ -277,9 +290,11 @@ WITH {MEMBERS},
 metrics AS (SELECT *, spend AS v FROM totals JOIN shoppers USING (customer_id) WHERE location_name IS NOT NULL),
 {t_tests("metrics", "experiment_id, location_name")},
 ranked AS (
-    SELECT *, count(*) OVER (PARTITION BY experiment_id) AS m, row_number() OVER (PARTITION BY experiment_id ORDER BY p) AS i
+    SELECT *, count(*) OVER (PARTITION BY experiment_id) AS m,
+           row_number() OVER (PARTITION BY experiment_id ORDER BY p) AS i
     FROM (SELECT experiment_id, location_name, {student_p("t_stat", "dof")} AS p FROM tests WHERE t_stat IS NOT NULL))
-SELECT experiment_id, location_name, m AS n_tests, p AS p_value, least(m * p, 1) AS p_bonferroni, p < 0.05 AS reject_plain,
+SELECT experiment_id, location_name, m AS n_tests, p AS p_value, least(m * p, 1) AS p_bonferroni,
+       p < 0.05 AS reject_plain,
        p <= 0.05 / m AS reject_bonferroni,
        bool_and(p < 0.05 / (m - i + 1)) OVER (PARTITION BY experiment_id ORDER BY i) AS reject_holm,
        bool_and(p <= 0.05 * i / m) OVER (PARTITION BY experiment_id ORDER BY i) AS reject_bh_stepdown,
@@ -291,7 +306,8 @@ DECISION_ERROR_RATES = """
 WITH families AS (
     SELECT partition_type, bool_or(found AND NOT effect) AS erred, bool_or(effect AND NOT found) AS missed,
            coalesce(avg((NOT effect)::int) FILTER (found), 0) AS false_share,
-           coalesce(avg(found::int) FILTER (NOT effect), 0) AS one, coalesce(avg((NOT found)::int) FILTER (effect), 0) AS two
+           coalesce(avg(found::int) FILTER (NOT effect), 0) AS one,
+           coalesce(avg((NOT found)::int) FILTER (effect), 0) AS two
     FROM (SELECT *, coalesce(served_score > 1, false) AS found, label >= 2 AS effect FROM judged_docs)
     GROUP BY partition_type, query_id)
 SELECT partition_type, count(*) AS n_families, avg(erred::int) AS fwer, avg(missed::int) AS any_miss_rate,
@@ -305,7 +321,9 @@ path AS (
     SELECT experiment_id, look, 2 * look - 2 AS dof, (avg(of_pilot) OVER so_far - avg(of_control) OVER so_far)
                / nullif(sqrt((var_samp(of_pilot) OVER so_far + var_samp(of_control) OVER so_far) / look), 0) AS t_stat
     FROM pairs WINDOW so_far AS (PARTITION BY experiment_id ORDER BY look) QUALIFY look >= 2),
-judged AS (SELECT experiment_id, look, t_stat, coalesce({student_p("t_stat", "dof", 200)} < 0.05, false) AS significant FROM path)
+judged AS (
+    SELECT experiment_id, look, t_stat, coalesce({student_p("t_stat", "dof", 200)} < 0.05, false) AS significant
+    FROM path)
 SELECT *, bool_or(significant) OVER (PARTITION BY experiment_id ORDER BY look) AS stopped FROM judged
 """
 
@@ -318,7 +336,9 @@ path AS (
     FROM pairs),
 stops AS (
     SELECT * FROM path
-    QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY verdict IS NULL, if(verdict IS NULL, -look, look)) = 1)
-SELECT experiment_id, coalesce(verdict, 0.5)::double AS decision, coalesce(look, 0) AS n_pairs, coalesce(total, 0) AS log_ratio
+    QUALIFY row_number() OVER (PARTITION BY experiment_id
+        ORDER BY verdict IS NULL, if(verdict IS NULL, -look, look)) = 1)
+SELECT experiment_id, coalesce(verdict, 0.5)::double AS decision, coalesce(look, 0) AS n_pairs,
+       coalesce(total, 0) AS log_ratio
 FROM (SELECT DISTINCT experiment_id FROM campaigns) LEFT JOIN stops USING (experiment_id)
 """

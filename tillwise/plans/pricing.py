@@ -36,7 +36,8 @@ def catalog_price_summary(spark: SparkSession, data_dir: str, output: str | None
         F.col("l_partkey").alias("p_partkey"), F.col("l_suppkey").alias("vendor"), unit_price.alias("price")
     )
     summary = analytics.catalog_price_summary(catalog, offers, "p_partkey")
-    prices, groups = publish(summary.prices, f"{output}/prices", "csv"), publish(summary.groups, f"{output}/groups", "csv")
+    prices = publish(summary.prices, f"{output}/prices", "csv")
+    groups = publish(summary.groups, f"{output}/groups", "csv")
     return attach(prices, groups, ["product_group"])
 
 
@@ -64,7 +65,9 @@ def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bandit_next_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU's next pricing rule by the greedy, UCB1, epsilon-greedy and Thompson policies."""
-    return bandits.next_actions(_transactions(spark, data_dir).select("tr_id", "sku", "action_id", "bought").distinct(), "sku")
+    return bandits.next_actions(
+        _transactions(spark, data_dir).select("tr_id", "sku", "action_id", "bought").distinct(), "sku"
+    )
 
 
 def cumulative_regret(spark: SparkSession, data_dir: str) -> DataFrame:

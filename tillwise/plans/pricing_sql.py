@@ -14,7 +14,8 @@ user_days AS (
            avg(avg(price)) OVER six AS user_mean
     FROM t GROUP BY 1, 2 WINDOW six AS (PARTITION BY user_id ORDER BY dates ROWS 5 PRECEDING)),
 cuts AS (SELECT sku, list(dates ORDER BY dates)[7 * (count(*) - 1) // 10 + 1] AS last_training_day FROM t GROUP BY 1)
-SELECT tr_id, t.dates, t.sku, sku_days.* EXCLUDE (sku, dates), user_min, user_max, user_mean, year(t.dates)::int AS year_num,
+SELECT tr_id, t.dates, t.sku, sku_days.* EXCLUDE (sku, dates), user_min, user_max, user_mean,
+       year(t.dates)::int AS year_num,
        week(t.dates)::int AS week_num, (t.dates - DATE '2018-01-01') / 698 AS time_scaled,
        discount, ret_net_1_price, ret_net_2_price, ret_net_3_price, t.dates <= last_training_day AS is_train
 FROM t JOIN sku_days USING (sku, dates) JOIN cuts USING (sku) LEFT JOIN user_days USING (user_id, dates)
@@ -32,7 +33,8 @@ GROUP BY 1, 2
 
 CATALOG_PRICE_SUMMARY = """
 WITH offers AS (
-    SELECT *, CASE WHEN l_quantity > 0 AND NOT isnan(l_extendedprice / l_quantity) THEN l_extendedprice / l_quantity END AS unit
+    SELECT *, CASE WHEN l_quantity > 0 AND NOT isnan(l_extendedprice / l_quantity) THEN l_extendedprice
+        / l_quantity END AS unit
     FROM lineitem JOIN part ON l_partkey = p_partkey),
 kinds AS (SELECT p_type, count(DISTINCT l_suppkey) AS vendors, count(DISTINCT p_brand) AS brands FROM offers GROUP BY 1)
 SELECT p_partkey, o.p_type AS product_group, min(unit) AS min_price, max(unit) AS max_price,
@@ -65,7 +67,8 @@ FROM (SELECT DISTINCT * FROM sku_transactions)
 
 PRICE_SERIES_GAPS = """
 WITH gaps AS (
-    SELECT sku, dates, dates - lag(dates) OVER (PARTITION BY sku ORDER BY dates) AS gap, count(*) AS n, count(price) AS priced
+    SELECT sku, dates, dates - lag(dates) OVER (PARTITION BY sku ORDER BY dates) AS gap, count(*) AS n,
+           count(price) AS priced
     FROM sku_transactions GROUP BY 1, 2)
 SELECT sku, sum(n)::bigint AS n_rows, sum(n - priced)::bigint AS null_prices, null_prices / n_rows AS null_share,
        count(*) AS n_days, max(dates) AS last_date, max(gap)::int AS max_gap, median(gap::double) AS median_gap
@@ -92,7 +95,8 @@ FROM kept
 """
 
 TOP_FLATS = """
-SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY measure DESC, flat_id)::int AS rank, flat_id, measure
+SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY measure DESC, flat_id)::int AS rank, flat_id,
+       measure
 FROM (
     SELECT flat_id, unnest(['dearest', 'largest', strftime(sold_on, '%Y-%m')]) AS list_name,
            unnest([price, full_sq, price]) AS measure, unnest([10, 5, 1]) AS places

@@ -39,13 +39,18 @@ def flat_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_score_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kendall's tau-b between relevance grades and served scores, across all queries of a partition."""
     docs = load(spark, data_dir, "judged_docs")
-    return summaries.kendall_tau(docs, "label", "served_score", ["partition_type"]).withColumnRenamed("n_rows", "n_docs")
+    return (
+        summaries.kendall_tau(docs, "label", "served_score", ["partition_type"])
+        .withColumnRenamed("n_rows", "n_docs")
+    )
 
 
 def title_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue by type and genre: each genre's share, and the length of its descriptions."""
     titles = load(spark, data_dir, "titles")
-    measured = titles.select("title_type", "genre", F.length("description").alias("chars"), word_count("description").alias("words"))
+    measured = titles.select(
+        "title_type", "genre", F.length("description").alias("chars"), word_count("description").alias("words")
+    )
     genres = measured.withColumn("genre_name", F.explode(F.array_distinct("genre"))).dropna(subset="genre_name")
     profile = genres.groupBy("title_type", "genre_name").agg(
         F.count("*").alias("n_titles"),

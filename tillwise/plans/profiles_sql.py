@@ -42,7 +42,8 @@ FROM cells a JOIN cells b ON a.flat_id = b.flat_id AND a.place < b.place GROUP B
 """
 
 LABEL_SCORE_CONCORDANCE = """
-WITH cells AS (SELECT partition_type, label, served_score AS s, count(*) AS n FROM judged_docs WHERE s IS NOT NULL GROUP BY ALL)
+WITH cells AS (
+    SELECT partition_type, label, served_score AS s, count(*) AS n FROM judged_docs WHERE s IS NOT NULL GROUP BY ALL)
 SELECT partition_type, sum(if(a.label = b.label AND a.s = b.s, a.n, 0))::bigint AS n_docs,
        sum(if(a.label > b.label AND a.s > b.s, a.n * b.n, 0))::bigint AS concordant,
        sum(if(a.label > b.label AND a.s < b.s, a.n * b.n, 0))::bigint AS discordant,
@@ -52,8 +53,10 @@ FROM cells a JOIN cells b USING (partition_type) GROUP BY 1
 """
 
 TITLE_TEXT_PROFILE = r"""
-SELECT title_type, genre_name, count(*) AS n_titles, count(*) / any_value(of_type) AS share, count(description) AS n_described,
-       avg(length(description)) AS mean_chars, avg(len(regexp_extract_all(description, '[^\pZ\t-\r\x{85}]+'))) AS mean_words
+SELECT title_type, genre_name, count(*) AS n_titles, count(*) / any_value(of_type) AS share,
+       count(description) AS n_described,
+       avg(length(description)) AS mean_chars,
+       avg(len(regexp_extract_all(description, '[^\pZ\t-\r\x{85}]+'))) AS mean_words
 FROM (
     SELECT *, unnest(list_distinct(genre)) AS genre_name
     FROM (SELECT *, count(*) OVER (PARTITION BY title_type) AS of_type FROM titles))

@@ -59,9 +59,12 @@ def lambda_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listnet_ranker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The test documents scored by a listwise network. The model and each pass's NDCG@10 go to `output`."""
-    output, (train, test) = output or scratch_folder(spark, "listnet"), _scaled_train_and_test(spark, data_dir)
+    output = output or scratch_folder(spark, "listnet")
+    train, test = _scaled_train_and_test(spark, data_dir)
     model, history = fit_listnet(train, test, FEATURES)
-    report(spark, [{"pass": number, "test_ndcg_10": value} for number, value in enumerate(history, 1)], f"{output}/quality")
+    report(
+        spark, [{"pass": number, "test_ndcg_10": value} for number, value in enumerate(history, 1)], f"{output}/quality"
+    )
     save_model(spark, model, f"{output}/model")
     return model.score_scaled(test).select("doc_id", "query_id", "label", "score")
 
@@ -70,7 +73,11 @@ def lambdamart_ranker(spark: SparkSession, data_dir: str, output: str | None = N
     """The test documents scored by boosted trees, saved to `output` and loaded again; NDCG@10 is reported per tree."""
     output = output or scratch_folder(spark, "lambdamart")
     model, history = fit_lambdamart(*_scaled_train_and_test(spark, data_dir), FEATURES)
-    report(spark, [{"tree": number, "test_ndcg_10": value} for number, value in enumerate(history, 1)], f"{output}/quality")
+    report(
+        spark, [{"tree": number, "test_ndcg_10": value} for number, value in enumerate(history, 1)], f"{output}/quality"
+    )
     save_model(spark, model, f"{output}/model")
-    scored = batch_score(load(spark, data_dir, "judged_docs").where(F.col("partition_type") == "test"), f"{output}/model")
+    scored = batch_score(
+        load(spark, data_dir, "judged_docs").where(F.col("partition_type") == "test"), f"{output}/model"
+    )
     return scored.select("doc_id", "query_id", "label", "score", F.lit(len(model.trees.leaf)).alias("n_trees"))

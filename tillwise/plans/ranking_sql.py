@@ -3,7 +3,8 @@
 RANKING_METRICS = """
 WITH ranked AS (
     SELECT query_id, label, row_number() OVER served AS r, sum((label >= 1)::int) OVER served AS hits,
-           coalesce(product((1 - label / 4) * 0.85) OVER (served ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS look,
+           coalesce(product((1 - label / 4) * 0.85) OVER (served ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+               1) AS look,
            row_number() OVER (PARTITION BY query_id ORDER BY label DESC) AS best
     FROM judged_docs WINDOW served AS (PARTITION BY query_id ORDER BY served_score DESC NULLS LAST, doc_id))
 SELECT query_id, count(*) AS n_docs, sum((2 ** label - 1) / log2(r + 1)) FILTER (r <= 10) AS dcg_10,
@@ -49,6 +50,7 @@ WITH docs AS (
 ideals AS (SELECT query_id, sum((2 ** label - 1) / log2(best + 1)) AS ideal FROM docs WHERE best <= 10 GROUP BY 1)
 SELECT i.doc_id, query_id, i.r::int AS rank,
        coalesce(sum((0.5 * (1 - sign(i.label - j.label)) - 1 / (1 + exp(least(i.s - j.s, 700))))
-           * abs(2 ** i.label - 2 ** j.label) * abs(1 / log2(i.r + 1) - 1 / log2(j.r + 1)) / nullif(ideal, 0)), 0) AS gradient
+           * abs(2 ** i.label - 2 ** j.label) * abs(1 / log2(i.r + 1) - 1 / log2(j.r + 1)) / nullif(ideal, 0)),
+           0) AS gradient
 FROM docs i JOIN docs j USING (query_id) JOIN ideals USING (query_id) GROUP BY 1, 2, 3
 """

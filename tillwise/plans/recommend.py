@@ -27,7 +27,9 @@ def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.as_interactions(load(spark, data_dir, "listens"))
 
 
-def _validated(spark: SparkSession, data_dir: str, output: str, recommend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _validated(
+    spark: SparkSession, data_dir: str, output: str, recommend: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Recommend from the training listens, report the lists' quality on the held-out ones and write the lists."""
     training, held_out = jobs.split_listens(load(spark, data_dir, "listens"), HELD_OUT)
     lists = checkpoint(recommend(training))
@@ -39,13 +41,18 @@ def _validated(spark: SparkSession, data_dir: str, output: str, recommend: Calla
 
 def title_text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title's description as a TF-IDF-weighted mean of word vectors."""
-    titles, vectors = load(spark, data_dir, "titles"), load(spark, data_dir, "word_vectors")
+    titles = load(spark, data_dir, "titles")
+    vectors = load(spark, data_dir, "word_vectors")
     return content.tfidf_text_embedding(titles, "title_id", "description", vectors)
 
 
 def embedding_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether description embeddings tell films from series, by a linear classifier's held-out accuracy."""
-    described = title_text_embeddings(spark, data_dir).where(F.col("n_known") > 0).join(load(spark, data_dir, "titles"), "title_id")
+    described = (
+        title_text_embeddings(spark, data_dir)
+        .where(F.col("n_known") > 0)
+        .join(load(spark, data_dir, "titles"), "title_id")
+    )
     return content.embedding_probe(described, "title_id", "title_type").withColumnRenamed("predicted", "predicted_type")
 
 
@@ -69,13 +76,16 @@ def similar_titles_job(spark: SparkSession, data_dir: str, output: str | None =
 
 def listening_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's listens in order as artist codes, the last three apart. Both code tables are written to `output`."""
-    output, listens = output or scratch_folder(spark, "sequences"), load(spark, data_dir, "listens")
+    output = output or scratch_folder(spark, "sequences")
+    listens = load(spark, data_dir, "listens")
 
     def codes(side: str) -> DataFrame:
         return publish(index_ids(listens, f"{side}_id", f"{side}_code"), f"{output}/{side}_codes")
 
     users, artists = concurrently(spark, codes, ("user", "artist"))
-    sequences = collect_sequences(listens.join(artists, "artist_id"), ["user_id"], "artist_code", ["listen_id"], "played")
+    sequences = collect_sequences(
+        listens.join(artists, "artist_id"), ["user_id"], "artist_code", ["listen_id"], "played"
+    )
     earlier = F.greatest(F.size("played") - HELD_OUT, F.lit(0))
     return sequences.join(users, "user_id").select(
         "user_id",
@@ -88,7 +98,10 @@ def listening_sequences(spark: SparkSession, data_dir: str, output: str | None =
 
 def popular_unseen_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the twenty most played artists they haven't heard."""
-    return baselines.popular_unseen(_interactions(spark, data_dir)).withColumnsRenamed({"item_id": "artist_id", "score": "plays"})
+    return (
+        baselines.popular_unseen(_interactions(spark, data_dir))
+        .withColumnsRenamed({"item_id": "artist_id", "score": "plays"})
+    )
 
 
 def recommendation_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,7 +114,10 @@ def recommendation_metrics(spark: SparkSession, data_dir: str, output: str | Non
 
 def negative_samples(spark: SparkSession, data_dir: str, exponent: float = 0.0) -> DataFrame:
     """Ten artists that the user never played for each artist they did, to train ranking models on."""
-    return baselines.negative_samples(_interactions(spark, data_dir), 10, exponent).withColumnRenamed("item_id", "artist_id")
+    return (
+        baselines.negative_samples(_interactions(spark, data_dir), 10, exponent)
+        .withColumnRenamed("item_id", "artist_id")
+    )
 
 
 def artist_recommender_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -160,7 +176,10 @@ def graph_convolution_recommender(spark: SparkSession, data_dir: str, output: st
 def neighbourhood_rating_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Relevance grades predicted as edge ratings of the query-document graph. Both RMSEs are reported to `output`."""
     docs = load(spark, data_dir, "judged_docs")
-    edges = docs.selectExpr("doc_id", "query_id", "label AS rating").withColumn("sample", random_label(["doc_id"], {"test": 0.1}))
+    edges = (
+        docs.selectExpr("doc_id", "query_id", "label AS rating")
+        .withColumn("sample", random_label(["doc_id"], {"test": 0.1}))
+    )
     features = {"doc_id": docs.selectExpr("doc_id AS id", "features AS vec")}
     rated = checkpoint(convolution.neighbourhood_rating_model(edges, features, ("query_id", "doc_id"), dimension=16))
     errors = rated.groupBy("sample").agg(rmse("predicted_rating", "rating").alias("rmse")).collect()
@@ -177,7 +196,9 @@ def friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def degree_weighted_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random strangers per user, drawn in proportion to their friends: what a graph model must beat."""
-    return social.degree_weighted_random(_links(spark, data_dir)).toDF("uid", "rank", "suggested_uid", "suggested_degree")
+    return social.degree_weighted_random(_links(spark, data_dir)).toDF(
+        "uid", "rank", "suggested_uid", "suggested_degree"
+    )
 
 
 def sample_friend_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ FRIEND_GRAPH = """
 
 def _popular_unseen(source: str) -> str:
     return f"""
-    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY plays DESC, artist_id)::int AS rank, artist_id, plays
-    FROM (SELECT * FROM (SELECT DISTINCT user_id FROM listens), (SELECT artist_id, count(*) AS plays FROM {source} GROUP BY 1))
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY plays DESC, artist_id)::int AS rank, artist_id,
+           plays
+    FROM (SELECT * FROM (SELECT DISTINCT user_id FROM listens),
+        (SELECT artist_id, count(*) AS plays FROM {source} GROUP BY 1))
     ANTI JOIN {source} USING (user_id, artist_id) QUALIFY rank <= 20
 """
 
@@ -18,7 +20,8 @@ def _popular_unseen(source: str) -> str:
 POPULAR_UNSEEN_ARTISTS = _popular_unseen("listens")
 
 RECOMMENDATION_METRICS = f"""
-WITH marked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY listen_id DESC) <= 3 AS held_out FROM listens),
+WITH marked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY listen_id DESC) <= 3 AS held_out FROM listens),
 training AS (SELECT * FROM marked WHERE NOT held_out),
 truth AS (SELECT user_id, list(DISTINCT artist_id) AS wanted FROM marked WHERE held_out GROUP BY 1),
 judged AS (
@@ -44,17 +47,21 @@ GROUP BY 1
 """
 
 TITLE_TEXT_EMBEDDINGS = r"""
-WITH texts AS (SELECT title_id, regexp_extract_all(lower(coalesce(description, '')), '[\pL\p{Nd}]+') AS tokens FROM titles),
-counts AS (SELECT title_id, token, count(*) AS tf FROM (SELECT title_id, unnest(tokens) AS token FROM texts) GROUP BY 1, 2),
+WITH texts AS (
+    SELECT title_id, regexp_extract_all(lower(coalesce(description, '')), '[\pL\p{Nd}]+') AS tokens FROM titles),
+counts AS (
+    SELECT title_id, token, count(*) AS tf FROM (SELECT title_id, unnest(tokens) AS token FROM texts) GROUP BY 1, 2),
 weighted AS (
-    SELECT *, tf * tf * (ln((1 + (SELECT count(*) FROM titles)) / (1 + count(*) OVER (PARTITION BY token))) + 1) AS weight
+    SELECT *, tf * tf * (ln((1 + (SELECT count(*) FROM titles)) / (1 + count(*) OVER (PARTITION BY token))) + 1)
+        AS weight
     FROM counts JOIN word_vectors USING (token)),
 cells AS (
     SELECT title_id, place, sum(tf) AS known, sum(weight * x) / sum(weight) AS mean
     FROM (SELECT *, unnest(vec) AS x, unnest(range(50)) AS place FROM weighted) GROUP BY 1, 2)
 SELECT title_id, len(tokens)::int AS n_tokens, coalesce(known, 0)::int AS n_known,
        coalesce(means, list_transform(range(50), lambda i: 0.0::double)) AS embedding
-FROM texts LEFT JOIN (SELECT title_id, known, list(mean ORDER BY place) AS means FROM cells GROUP BY 1, 2) USING (title_id)
+FROM texts LEFT JOIN (SELECT title_id, known, list(mean ORDER BY place) AS means FROM cells
+    GROUP BY 1, 2) USING (title_id)
 """
 
 SIMILAR_TITLES_BY_KEYWORDS = """
@@ -77,5 +84,6 @@ paths AS (
     FROM links a JOIN links b USING (uid) JOIN rarity USING (uid) WHERE a.friend_uid <> b.friend_uid GROUP BY 1, 2)
 SELECT p.uid, row_number() OVER (PARTITION BY p.uid ORDER BY round(idf * overlap, 9) DESC, friend_uid)::int AS rank,
        friend_uid AS suggested_uid, common_friends, idf * overlap AS score
-FROM (SELECT * FROM paths ANTI JOIN links USING (uid, friend_uid)) p JOIN rarity r ON r.uid = p.friend_uid QUALIFY rank <= 20
+FROM (SELECT * FROM paths ANTI JOIN links USING (uid, friend_uid)) p JOIN rarity r ON r.uid = p.friend_uid
+QUALIFY rank <= 20
 """

@@ -12,7 +12,8 @@ QUESTIONS = f"""
     questions AS (
         SELECT question_id, question_text, {_tokens("question_text")} AS tokens
         FROM (
-            SELECT pair_id, unnest([id_left, id_right]) AS question_id, unnest([text_left, text_right]) AS question_text,
+            SELECT pair_id, unnest([id_left, id_right]) AS question_id,
+                   unnest([text_left, text_right]) AS question_text,
                    unnest([0, 1]) AS side
             FROM clean)
         QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY side DESC, pair_id DESC) = 1)"""
@@ -21,11 +22,13 @@ ENCODE_QUESTIONS = f"""
 WITH {QUESTIONS},
 vocabulary AS (
     SELECT token, row_number() OVER (ORDER BY token) + 1 AS token_id
-    FROM (SELECT DISTINCT unnest({_tokens("text_left || ' ' || text_right")}) AS token FROM clean WHERE partition_type = 'train')),
+    FROM (SELECT DISTINCT unnest({_tokens("text_left || ' ' || text_right")}) AS token FROM clean
+        WHERE partition_type = 'train')),
 coded AS (
     SELECT question_id, len(tokens) AS n, place, if(place > len(tokens), 0, coalesce(token_id, 1)) AS code
     FROM (SELECT *, unnest(range(1, 31)) AS place FROM questions) LEFT JOIN vocabulary ON token = tokens[place])
-SELECT question_id, list(code ORDER BY place) AS token_ids, n::int AS n_tokens, count(*) FILTER (code = 1)::int AS n_unknown
+SELECT question_id, list(code ORDER BY place) AS token_ids, n::int AS n_tokens,
+       count(*) FILTER (code = 1)::int AS n_unknown
 FROM coded GROUP BY question_id, n
 """
 
@@ -50,16 +53,21 @@ FROM sides
 
 KERNEL_MATCH_FEATURES = f"""
 WITH {QUESTIONS},
-sides AS (SELECT pair_id, unnest([0, 1]) AS side, unnest([{_tokens("text_left")}[:30], {_tokens("text_right")}[:30]]) AS kept FROM clean),
+sides AS (
+    SELECT pair_id, unnest([0, 1]) AS side, unnest([{_tokens("text_left")}[:30], {_tokens("text_right")}[:30]]) AS kept
+    FROM clean),
 words AS (
     SELECT pair_id, side, place, coalesce(vec, {_ONES}) AS v, sqrt(list_dot_product(v, v)) AS norm
-    FROM (SELECT *, unnest(kept) AS token, unnest(range(len(kept))) AS place FROM sides) LEFT JOIN word_vectors USING (token)),
+    FROM (SELECT *, unnest(kept) AS token, unnest(range(len(kept))) AS place FROM sides)
+    LEFT JOIN word_vectors USING (token)),
 cosines AS (
     SELECT pair_id, l.place, coalesce(list_dot_product(l.v, r.v) / nullif(l.norm * r.norm, 0), 0) AS c
     FROM words l JOIN words r USING (pair_id) WHERE l.side = 0 AND r.side = 1),
-shapes AS (SELECT k, if(k = 20, 1, -0.95 + k / 10) AS centre, if(k = 20, 0.001, 0.1) AS width FROM range(21) AS every(k)),
+shapes AS (
+    SELECT k, if(k = 20, 1, -0.95 + k / 10) AS centre, if(k = 20, 0.001, 0.1) AS width FROM range(21) AS every(k)),
 pooled AS (
-    SELECT pair_id, k, ln(1 + sum(exp(-((c - centre) ** 2) / (2 * width ** 2)))) AS part FROM cosines, shapes GROUP BY 1, 2, place)
+    SELECT pair_id, k, ln(1 + sum(exp(-((c - centre) ** 2) / (2 * width ** 2)))) AS part FROM cosines, shapes
+    GROUP BY 1, 2, place)
 SELECT pair_id, list(feature ORDER BY k) AS kernels
 FROM (
     SELECT pair_id, k, coalesce(sum(part), 0) AS feature
@@ -76,7 +84,8 @@ measures AS (
            unnest([list_distance(a.v, b.v), list_dot_product(a.v, b.v)]) AS measure
     FROM points a JOIN points b ON a.vec_id <> b.vec_id)
 SELECT metric, vec_id,
-       row_number() OVER (PARTITION BY metric, vec_id ORDER BY direction * round(measure, 9), neighbour_id)::int AS rank,
+       row_number() OVER (PARTITION BY metric, vec_id
+           ORDER BY direction * round(measure, 9), neighbour_id)::int AS rank,
        neighbour_id, measure
 FROM measures QUALIFY rank <= 10
 """

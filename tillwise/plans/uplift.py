@@ -19,7 +19,9 @@ from tillwise.uplift import evaluation, features, learners, tree
 from tillwise.uplift.campaign import MARGIN_PER_GRAM, training_examples
 from tillwise.uplift.features import KEY
 
-OFFER, OFFER_DAY, OFFER_DAYS = "offer_102", 102, 7
+OFFER = "offer_102"
+OFFER_DAY = 102
+OFFER_DAYS = 7
 TREE_FEATURES = ["age", "count_30d", "sum_30d", "count_60d", "sum_60d"]
 
 
@@ -34,7 +36,9 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_examples(features.compute_features(_tables(spark, data_dir), load_config("campaign_features")["builders"]))
+    return training_examples(
+        features.compute_features(_tables(spark, data_dir), load_config("campaign_features")["builders"])
+    )
 
 
 def _youngest_first() -> list:
@@ -110,7 +114,8 @@ def uplift_meta_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopper's response to the offer as the S-, T- and X-learner estimate it from the same 70%."""
     examples = _examples(spark, data_dir).join(load(spark, data_dir, "shoppers"), KEY, "left_semi")
     split = checkpoint(split_stratified(examples, [KEY], {"test": 0.3}, ["w"]))
-    training, inputs = split.where(F.col("sample") == "train"), examples.drop(KEY, "w", "y").columns
+    training = split.where(F.col("sample") == "train")
+    inputs = examples.drop(KEY, "w", "y").columns
     s, t = concurrently(spark, lambda fit: fit(training, inputs, KEY), (learners.s_learner, learners.t_learner))
     models = {"s": s, "t": t, "x": learners.cross_imputed(training, t)}
     scored = union_tagged({name: model.transform(split) for name, model in models.items()}, "learner")
@@ -130,7 +135,8 @@ def uplift_cutoff_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_by_spend_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treated and control profit by decile of spend in the 30 days before the offer."""
-    shoppers, receipts = _outcomes(spark, data_dir).select(KEY, "w", "y"), load(spark, data_dir, "receipts")
+    shoppers = _outcomes(spark, data_dir).select(KEY, "w", "y")
+    receipts = load(spark, data_dir, "receipts")
     earlier = user_metric(shoppers, receipts, "purchase_sum", (OFFER_DAY - 30, OFFER_DAY), "earlier_spend")
     return quantile_bin_summary(earlier, "earlier_spend", 10, ["w"], n_shoppers=F.count("*"), mean_y=F.avg("y"))
 

@@ -72,7 +72,8 @@ def _gamma(shape: Column, seed: Seed, *keys: str) -> Column:
         cube = (1 + z / F.sqrt(9 * d)) ** 3
         return F.when(F.log(uniform(seed, *keys, number)) < z * z / 2 + d * (1 - cube + F.log(cube)), d * cube)
 
-    numbers, nothing = F.sequence(F.lit(1), F.lit(_GAMMA_ATTEMPTS)), F.lit(None).cast("double")
+    numbers = F.sequence(F.lit(1), F.lit(_GAMMA_ATTEMPTS))
+    nothing = F.lit(None).cast("double")
     return F.coalesce(F.aggregate(numbers, nothing, lambda found, number: F.coalesce(found, attempt(number))), d)
 
 
@@ -80,7 +81,8 @@ def thompson_sampling(key: str, actions: Sequence[int] = ACTIONS, seed: Seed = 0
     """The highest draw from Beta(1 + wins, 1 + losses), compared as the odds of two Gamma draws."""
 
     def odds(action: int) -> Column:
-        wins, pulls = F.col(f"wins_{action}"), F.col(f"n_{action}")
+        wins = F.col(f"wins_{action}")
+        pulls = F.col(f"n_{action}")
         success = _gamma(1 + wins, f"{seed}:wins:{action}", key, "pulls")
         return F.try_divide(success, _gamma(1 + pulls - wins, f"{seed}:losses:{action}", key, "pulls"))
 
@@ -138,12 +140,18 @@ class LinearBandit(Fitted):
     penalty: float = 0.25
 
     @classmethod
-    def untrained(cls, features: Sequence[str], actions: Sequence[int] = ACTIONS, penalty: float = 0.25) -> "LinearBandit":
+    def untrained(
+        cls, features: Sequence[str], actions: Sequence[int] = ACTIONS, penalty: float = 0.25
+    ) -> "LinearBandit":
         return cls(list(features), list(actions), [[0.0] * (len(features) + 2) ** 2 for _ in actions], penalty)
 
     def updated(self, log: DataFrame, action: str = "action_id", reward: str = "bought") -> "LinearBandit":
-        new = dict(normal_equations(log.where(F.col(action).isin(self.actions)), self.features, reward, [action]).collect())
-        return replace(self, grams=[np.add(gram, new.get(a, 0.0)).tolist() for a, gram in zip(self.actions, self.grams)])
+        new = dict(
+            normal_equations(log.where(F.col(action).isin(self.actions)), self.features, reward, [action]).collect()
+        )
+        return replace(
+            self, grams=[np.add(gram, new.get(a, 0.0)).tolist() for a, gram in zip(self.actions, self.grams)]
+        )
 
     def _linear(self, weights: np.ndarray) -> Column:
         terms = ["1", *(f"coalesce(`{name}`, 0)" for name in self.features)]

@@ -56,7 +56,8 @@ class FoldEnsemble(Fitted):
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """A row with a `fold` is predicted by the model that never saw it; any other by the mean of all."""
-        scored, parts = df, [f"_fold_{number}" for number in range(len(self.models))]
+        scored = df
+        parts = [f"_fold_{number}" for number in range(len(self.models))]
         for model, part in zip(self.models, parts):
             scored = model.transform(scored, part)
         own = F.get(F.array(*parts), F.col("fold") - 1) if "fold" in df.columns else F.lit(None)
@@ -99,10 +100,13 @@ def sweep_forests(flats: DataFrame, output: str, sizes: Sequence[int] = (10, 20)
     training = dated.transform(split.where(F.col("sample") == "train"))
 
     def trial(size: int) -> tuple[DataFrame, dict]:
-        learner, folder = random_forest(size, depth=8, min_leaf=5, seed=seed), f"{output}/models/trees_{size}"
+        learner = random_forest(size, depth=8, min_leaf=5, seed=seed)
+        folder = f"{output}/models/trees_{size}"
         forest = fit_regressor(training, ["sale_day", "sub_area", *MEASURES], "price", learner)
         save_model(spark, Chain([dated, forest]), folder)
-        scored = batch_score(split, folder).select("flat_id", "sample", "price", F.col("prediction").alias("predicted_price"))
+        scored = batch_score(split, folder).select(
+            "flat_id", "sample", "price", F.col("prediction").alias("predicted_price")
+        )
         squared_error = (F.col("predicted_price") - F.col("price")) ** 2
         error = scored.where(F.col("sample") == "test").agg(F.avg(squared_error)).first()[0]
         figures = {"n_trees": size, "max_depth": learner.getMaxDepth(), "test_mse": error, "model_path": folder}

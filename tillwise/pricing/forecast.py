@@ -20,10 +20,14 @@ def _priced_days(transactions: DataFrame, weeks: DataFrame) -> DataFrame:
     return with_week(daily, weeks, "m:1").withColumn("true_price", undiscounted("avg_price"))
 
 
-def forecast_true_prices(transactions: DataFrame, weeks: DataFrame, model: SeasonalModel = SeasonalModel()) -> DataFrame:
+def forecast_true_prices(
+    transactions: DataFrame, weeks: DataFrame, model: SeasonalModel = SeasonalModel()
+) -> DataFrame:
     """Fit each SKU's undiscounted price on its earliest 70% of days and forecast the rest, with an interval."""
     days = _priced_days(transactions, weeks).select("sku", "dates", F.col("true_price").alias("actual_price")).dropna()
-    forecasts = seasonal_forecast(split_by_time_quantile(days, ["sku"], "dates"), ["sku"], "dates", "actual_price", model)
+    forecasts = seasonal_forecast(
+        split_by_time_quantile(days, ["sku"], "dates"), ["sku"], "dates", "actual_price", model
+    )
     return forecasts.select(*days.columns, F.col("forecast").alias("predicted_price"), "lower_bound", "upper_bound")
 
 
@@ -50,7 +54,8 @@ def stacked_price_model(
     later = seasonal_forecast(days, ["sku"], "dates", "true_price", model)
     later = checkpoint(later.withColumns({"seasonal_price": seasonal_price, "level": seasonal_price, "sample": sample}))
 
-    known, valid = later.where(F.col("sample") != "test"), F.col("sample") == "valid"
+    known = later.where(F.col("sample") != "test")
+    valid = F.col("sample") == "valid"
     trees = price_regressor(known, ["max_rival_price"], ["discount", "seasonal_price"], "avg_price", valid)
     columns = "sku", "dates", "avg_price", "discount", "max_rival_price", "seasonal_price", "sample", "predicted_price"
     return StackedForecast(trees.transform(later).select(*columns), later.select("sku", "failure").dropna().distinct())
@@ -61,7 +66,8 @@ def recursive_forecast(latest: DataFrame, model: PriceModel, horizon: int) -> Da
 
     The steps are columns of a single narrow plan, so they need no shuffle and no job of their own.
     """
-    lags, steps = model.prices, {step: f"step_{step}" for step in range(1, horizon + 1)}
+    lags = model.prices
+    steps = {step: f"step_{step}" for step in range(1, horizon + 1)}
     for name in steps.values():
         predicted = model.transform(latest.withColumn("level", typical_price(lags)), name)
         latest = predicted.withColumns(dict(zip(lags, map(F.col, [name, *lags]))))
@@ -70,7 +76,8 @@ def recursive_forecast(latest: DataFrame, model: PriceModel, horizon: int) -> Da
 
 def forecast_next_days(transactions: DataFrame, first_day: date, horizon: int = 7, lags: int = 11) -> DataFrame:
     """Every priced SKU's forecast for `horizon` days from `first_day`, beside the actual price where there is one."""
-    names, daily = lag_names(lags), checkpoint(per_day(transactions, price=F.avg("price")))
+    names = lag_names(lags)
+    daily = checkpoint(per_day(transactions, price=F.avg("price")))
     history = fill_days(daily.where(F.col("dates") < first_day), ["sku"], "dates", "price").dropna(subset="price")
     examples = split_by_time_quantile(lag_features(history, ["sku"], "dates", "price", lags), ["sku"], "dates")
     examples = checkpoint(examples.withColumn("level", typical_price(names)))

@@ -18,8 +18,12 @@ from tillwise.session import parallelism
 
 YEAR = 365.25
 # Prior deviations as shares of a series' level. They keep short series flat and their intervals honest.
-_TREND_PER_YEAR, _SEASON, _HOLIDAY, _NOISE = 0.1, 0.05, 0.1, 0.03
-_NOISE_PRIOR_DAYS, _OUTLIER_DEVIATIONS = 3, 5.0
+_TREND_PER_YEAR = 0.1
+_SEASON = 0.05
+_HOLIDAY = 0.1
+_NOISE = 0.03
+_NOISE_PRIOR_DAYS = 3
+_OUTLIER_DEVIATIONS = 5.0
 
 
 class SeasonalModel(NamedTuple):
@@ -46,13 +50,16 @@ class SeasonalModel(NamedTuple):
         if len(values) == 0:
             raise ValueError("no usable day to fit on")
         level = np.median(np.abs(values)) or 1.0
-        y, (x, priors) = values / level, self.design(days, days.mean())
+        y = values / level
+        x, priors = self.design(days, days.mean())
         residuals = y - np.quantile(y, 0.5, method="lower")
         holiday = x[:, x.shape[1] - len(self.holidays) :].any(axis=1)
         for _ in range(3):
             usual = max(1.4826 * np.quantile(np.abs(residuals), 0.5, method="lower"), _NOISE)
             kept = holiday | (np.abs(residuals) <= _OUTLIER_DEVIATIONS * usual)
-            noise = (residuals[kept] @ residuals[kept] + _NOISE_PRIOR_DAYS * _NOISE**2) / (kept.sum() + _NOISE_PRIOR_DAYS)
+            noise = (
+                (residuals[kept] @ residuals[kept] + _NOISE_PRIOR_DAYS * _NOISE**2) / (kept.sum() + _NOISE_PRIOR_DAYS)
+            )
             covariance = np.linalg.inv(x[kept].T @ x[kept] / noise + np.diag(priors**-2))
             coefficients = covariance @ x[kept].T @ y[kept] / noise
             residuals = y - x @ coefficients
@@ -61,7 +68,9 @@ class SeasonalModel(NamedTuple):
         return level * ahead @ coefficients, level * deviation * normal_quantile((1 + self.interval) / 2)
 
 
-def seasonal_forecast(daily: DataFrame, by: Keys, day: str, value: str, model: SeasonalModel = SeasonalModel()) -> DataFrame:
+def seasonal_forecast(
+    daily: DataFrame, by: Keys, day: str, value: str, model: SeasonalModel = SeasonalModel()
+) -> DataFrame:
     """Fit each series on its `is_train` days and return its other days with `forecast` and interval bounds.
 
     A series whose fit fails gets null forecasts and the reason in `failure`; the others go on.
@@ -70,14 +79,19 @@ def seasonal_forecast(daily: DataFrame, by: Keys, day: str, value: str, model: S
 
     def forecast_series(series: pa.Table) -> pa.Table:
         series = series.sort_by(day)
-        days, values = series[day].cast(pa.int32()).to_numpy(), series[value].cast(pa.float64()).to_numpy()
+        days = series[day].cast(pa.int32()).to_numpy()
+        values = series[value].cast(pa.float64()).to_numpy()
         training = series["is_train"].to_numpy()
-        usable, future, failure = training & np.isfinite(values), series.filter(~training), None
+        usable = training & np.isfinite(values)
+        future = series.filter(~training)
+        failure = None
         try:
             with np.errstate(over="raise", invalid="raise"):
                 middle, margin = model.forecast(days[usable], values[usable], days[~training])
         except (ValueError, FloatingPointError) as error:
-            middle, margin, failure = np.full(len(future), np.nan), 0.0, str(error)
+            middle = np.full(len(future), np.nan)
+            margin = 0.0
+            failure = str(error)
         for name, numbers in zip(added.names, (middle, middle - margin, middle + margin)):
             future = future.append_column(name, pa.array(numbers, from_pandas=True))
         return future.append_column("failure", pa.array([failure] * len(future), pa.string()))

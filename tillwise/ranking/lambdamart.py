@@ -34,7 +34,9 @@ class LambdaMart(Fitted):
 def _fit_tree(rows: DataFrame, columns: list[int], learner: DecisionTreeRegressor, rate: float) -> HeapTrees:
     """One tree on the negated gradients, read from MLlib's description into the compact form."""
     depth = learner.getMaxDepth()
-    feature, threshold, leaf = [0] * 2**depth, [float("inf")] * 2**depth, [0.0] * 2**depth
+    feature = [0] * 2**depth
+    threshold = [float("inf")] * 2**depth
+    leaf = [0.0] * 2**depth
     values = F.expr("array({})".format(", ".join(f"features[{column}]" for column in columns)))
     table = rows.select(Regressor(list(map(str, columns)), {}).vector(values), (-F.col("gradient")).alias("label"))
     lines = iter(_TREE_LINE.findall(learner.fit(table).toDebugString))
@@ -44,7 +46,8 @@ def _fit_tree(rows: DataFrame, columns: list[int], learner: DecisionTreeRegresso
         if prediction:
             leaf[(node << (depth - level)) - 2**depth] = rate * float(prediction)
         else:
-            feature[node], threshold[node] = columns[int(index)], float(bound)
+            feature[node] = columns[int(index)]
+            threshold[node] = float(bound)
             read(2 * node, level + 1)
             read(2 * node + 1, level + 1)
 
@@ -73,7 +76,8 @@ def fit_lambdamart(
     def unscored(docs: DataFrame) -> DataFrame:
         return docs.select("query_id", "doc_id", "label", "features", F.lit(0.0).alias("score"))
 
-    gradients, draws = LambdaGradients.prepare(unscored(train)), random.Random(seed)
+    gradients = LambdaGradients.prepare(unscored(train))
+    draws = random.Random(seed)
     # Long queries need self-joins, whose size estimates would compound from tree to tree without a written table.
     keep = stage if gradients.longest > gradients.block_docs else checkpoint
     learner = DecisionTreeRegressor(featuresCol="_features", maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed)
@@ -81,17 +85,25 @@ def fit_lambdamart(
     def grow(docs: DataFrame, number: int) -> tuple[DataFrame, HeapTrees]:
         graded = keep(gradients.at(docs))
         columns = sorted(draws.sample(range(dimension), max(1, int(feature_share * dimension))))
-        return graded, _fit_tree(graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share), columns, learner, rate)
+        return (
+            graded,
+            _fit_tree(graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share), columns, learner, rate),
+        )
 
     def evaluate(docs: DataFrame) -> tuple[DataFrame, float]:
         scored = checkpoint(docs)
         return scored, mean_ndcg(scored) or 0.0
 
-    (train, tree), valid, grown, history, best = grow(gradients.docs, 0), unscored(valid), [], [], 0
+    train, tree = grow(gradients.docs, 0)
+    valid = unscored(valid)
+    grown = []
+    history = []
+    best = 0
     while len(grown) < trees and len(grown) - best < patience:
         grown.append(tree)
         score = F.col("score") + tree.total("features")
-        train, valid = train.withColumn("score", score), valid.withColumn("score", score)
+        train = train.withColumn("score", score)
+        valid = valid.withColumn("score", score)
         steps = partial(grow, train, len(grown)), partial(evaluate, valid)
         (train, tree), (valid, quality) = together(train.sparkSession, *steps)
         history.append(quality)

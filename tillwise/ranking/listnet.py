@@ -63,20 +63,29 @@ class ListNet(Fitted):
 
 
 def _train_pass(lists: DataFrame, model: ListNet, rate: float) -> ListNet:
-    start, hidden = np.array(model.weights), model.hidden
+    start = np.array(model.weights)
+    hidden = model.hidden
 
     def run_adam(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, momentum, energy, steps = start.copy(), 0.0, 0.0, 0
+        weights = start.copy()
+        momentum = 0.0
+        energy = 0.0
+        steps = 0
         for batch in batches:
             docs, offsets = to_ragged(batch["docs"])
-            x, labels = to_matrix(docs.field("features")), docs.field("label").to_numpy().astype(float)
+            x = to_matrix(docs.field("features"))
+            labels = docs.field("label").to_numpy().astype(float)
             for rows in map(slice, offsets, offsets[1:]):
-                gradient, steps = list_gradient(weights, hidden, x[rows], labels[rows]), steps + 1
-                momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
+                gradient = list_gradient(weights, hidden, x[rows], labels[rows])
+                steps = steps + 1
+                momentum = 0.9 * momentum + 0.1 * gradient
+                energy = 0.999 * energy + 0.001 * gradient**2
                 size = rate / np.sqrt(1 + steps / 100)
                 weights -= size * momentum / (1 - 0.9**steps) / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-8)
         if steps:
-            yield pa.record_batch({"index": np.arange(len(weights)), "weight": weights, "steps": np.full(len(weights), steps)})
+            yield pa.record_batch(
+                {"index": np.arange(len(weights)), "weight": weights, "steps": np.full(len(weights), steps)}
+            )
 
     local = lists.mapInArrow(run_adam, "index bigint, weight double, steps bigint")
     averaged = local.groupBy("index").agg(F.sum(F.col("weight") * F.col("steps")) / F.sum("steps")).collect()
@@ -84,7 +93,13 @@ def _train_pass(lists: DataFrame, model: ListNet, rate: float) -> ListNet:
 
 
 def fit_listnet(
-    train: DataFrame, valid: DataFrame, dimension: int, hidden: int = 30, passes: int = 5, rate: float = 0.01, seed: int = 0
+    train: DataFrame,
+    valid: DataFrame,
+    dimension: int,
+    hidden: int = 30,
+    passes: int = 5,
+    rate: float = 0.01,
+    seed: int = 0,
 ) -> tuple[ListNet, list[float | None]]:
     """The network, and the mean NDCG@10 of `valid` after each pass. Features must be scaled within queries."""
     sized = with_group_facts(train, ["query_id"], _docs=F.count("*"))
@@ -93,7 +108,8 @@ def fit_listnet(
     lists = checkpoint(training_layout(sized.groupBy("query_id", part).agg(docs).select("docs"), train.count()))
 
     start = np.random.default_rng(seed).uniform(-1, 1, (dimension + 2) * hidden) / np.sqrt(max(dimension, hidden))
-    model, history = ListNet(dimension, hidden, start.tolist()), []
+    model = ListNet(dimension, hidden, start.tolist())
+    history = []
     for done in range(passes):
         model = _train_pass(lists, model, rate / (1 + done))
         history.append(mean_ndcg(model.score_scaled(valid)))

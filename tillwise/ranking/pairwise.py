@@ -23,7 +23,8 @@ from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint
 
 BLOCK_DOCS = 1024
-_CELL_WIDTH, _NODES = 4.0, 24
+_CELL_WIDTH = 4.0
+_NODES = 24
 # Beyond this gap in scores a sigmoid is constant, and a softplus linear, to double precision.
 _SATURATED = 40.0
 
@@ -50,7 +51,8 @@ def _other_blocks(ranked: DataFrame, block_docs: int) -> DataFrame:
     basis = F.expr("array({})".format(", ".join(f"cos({order} * angle)" for order in range(_NODES))))
     docs = ranked.withColumns({"cell": cell, "angle": angle, "discount": discount()}).withColumn("basis", basis)
     cells = docs.groupBy("query_id", "n_docs", "block", "label", "cell").agg(
-        F.concat(vector_sum("basis", _NODES), vector_sum("basis", _NODES, "discount"), F.array(F.sum("score"))).alias("moments"),
+        F.concat(vector_sum("basis", _NODES), vector_sum("basis", _NODES, "discount"), F.array(F.sum("score")))
+        .alias("moments"),
         F.max("score").alias("top"),
     )
     levels = F.explode(F.sequence(F.lit(0), F.length(F.bin(floor_div(F.col("n_docs") - 1, block_docs))) - 1))
@@ -70,7 +72,8 @@ def _other_blocks(ranked: DataFrame, block_docs: int) -> DataFrame:
 def _stand_ins(others: pa.StructArray) -> list[np.ndarray]:
     """Label, score, weight, discount and side of the documents that reproduce the summaries' moments."""
     label, cell, side = (others.field(name).to_numpy(zero_copy_only=False) for name in ("label", "cell", "side"))
-    moments, far = to_matrix(others.field("moments")), np.isnan(cell)
+    moments = to_matrix(others.field("moments"))
+    far = np.isnan(cell)
     angles = np.pi * (np.arange(_NODES) + 0.5) / _NODES
     to_weights = np.cos(np.outer(np.arange(_NODES), angles)) * 2 / _NODES
     to_weights[0] /= 2
@@ -107,10 +110,15 @@ def _pair_sums(
 
     @F.arrow_udf("array<struct<{}>>".format(", ".join(f"{name}: double" for name in names)))
     def sums_over_partners(block: pa.Array, labels: pa.Array, scores: pa.Array, others: pa.Array) -> pa.Array:
-        (labels, offsets), (scores, _) = to_ragged(labels), to_ragged(scores)
-        labels, scores, sums = labels.to_numpy(), scores.to_numpy(), np.zeros((len(names), offsets[-1]))
+        labels, offsets = to_ragged(labels)
+        scores, _ = to_ragged(scores)
+        labels = labels.to_numpy()
+        scores = scores.to_numpy()
+        sums = np.zeros((len(names), offsets[-1]))
         for number, start, end, summaries in zip(block.to_pylist(), offsets, offsets[1:], others):
-            label, score, rank = labels[start:end], scores[start:end], number * block_docs + 1 + np.arange(end - start)
+            label = labels[start:end]
+            score = scores[start:end]
+            rank = number * block_docs + 1 + np.arange(end - start)
             discounts = 1 / np.log2(rank + 1)
             partners = Partners(label, score, np.ones(len(rank)), discounts, np.sign(rank[:, None] - rank))
             if summaries.is_valid:
@@ -121,7 +129,9 @@ def _pair_sums(
         return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(list(sums), names))
 
     others = F.col("others") if longest > block_docs else F.lit(None).cast("array<double>")
-    summed = blocks.withColumn("sums", sums_over_partners("block", F.col("docs.label").cast("array<double>"), "docs.score", others))
+    summed = blocks.withColumn(
+        "sums", sums_over_partners("block", F.col("docs.label").cast("array<double>"), "docs.score", others)
+    )
     rows = summed.select("query_id", "block", F.posexplode(F.arrays_zip("docs", "sums")).alias("offset", "row"))
     rank = F.col("block") * block_docs + F.col("offset") + 1
     return rows.select("query_id", "row.docs.*", rank.alias("rank"), "row.sums.*").drop("_worse", "_tie")

@@ -21,7 +21,9 @@ from tillwise.sources.storage import checkpoint, stage
 def normalised_edges(links: DataFrame) -> SparseMatrix:
     """A symmetric graph as a matrix, each link weighing 1 / sqrt of the product of its ends' degrees."""
     sizes = checkpoint(degrees(links))
-    weighted = links.join(sizes, "uid").join(sizes.selectExpr("uid AS friend_uid", "degree AS friend_degree"), "friend_uid")
+    weighted = links.join(sizes, "uid").join(
+        sizes.selectExpr("uid AS friend_uid", "degree AS friend_degree"), "friend_uid"
+    )
     edges = weighted.selectExpr("friend_uid AS src", "uid AS dst", "1 / sqrt(double(degree) * friend_degree) AS weight")
     return SparseMatrix.for_repeated_use(edges, *sizes.agg(total("degree"), F.count("*")).first())
 
@@ -39,12 +41,16 @@ def score_triples(triples: DataFrame, vectors: DataFrame) -> DataFrame:
     joined = triples
     for role in ("user", "played", "unplayed"):
         joined = joined.join(vectors.select(F.col("id").alias(role), F.col("vec").alias(f"{role}_vec")), role)
-    return joined.select(*triples.columns, *[dot("user_vec", f"{role}_vec").alias(f"{role}_score") for role in ("played", "unplayed")])
+    return joined.select(
+        *triples.columns, *[dot("user_vec", f"{role}_vec").alias(f"{role}_score") for role in ("played", "unplayed")]
+    )
 
 
 def bpr_metrics(scored: DataFrame, by: str) -> DataFrame:
     """Per group of scored triples: the mean `ranking_loss`, and the `roc_auc` of played against unplayed scores."""
-    losses = scored.groupBy(by).agg(F.avg(softplus(F.col("unplayed_score") - F.col("played_score"))).alias("ranking_loss"))
+    losses = scored.groupBy(by).agg(
+        F.avg(softplus(F.col("unplayed_score") - F.col("played_score"))).alias("ranking_loss")
+    )
     classes = scored.select(by, stacked("pilot", "score", {True: "played_score", False: "unplayed_score"}))
     auc = F.col("u_pilot") / F.col("n_pilot") / F.col("n_control")
     return losses.join(mann_whitney(classes, "score", [by]).select(by, auc.alias("roc_auc")), by)
@@ -70,19 +76,31 @@ def _adam_step(state: DataFrame, gradient: DataFrame, step: int, rate: float, pe
         "energy": 0.999 * F.col("energy") + 0.001 * dot("slope", "slope") / F.size("slope"),
     }
     size = rate / (1 - 0.9**step) / (F.sqrt(F.col("energy") / (1 - 0.999**step)) + 1e-12)
-    moved = state.join(gradient.withColumnRenamed("vec", "slope"), "id", "left").withColumn("slope", slope).withColumns(moments)
+    moved = (
+        state.join(gradient.withColumnRenamed("vec", "slope"), "id", "left")
+        .withColumn("slope", slope)
+        .withColumns(moments)
+    )
     return checkpoint(moved.withColumn("vec", F.zip_with("vec", "momentum", lambda x, m: x - size * m)).drop("slope"))
 
 
 def lightgcn(
-    interactions: DataFrame, dimension: int = 100, layers: int = 2, passes: int = 5, rate: float = 0.1, penalty: float = 1e-4, seed: int = 0
+    interactions: DataFrame,
+    dimension: int = 100,
+    layers: int = 2,
+    passes: int = 5,
+    rate: float = 0.1,
+    penalty: float = 1e-4,
+    seed: int = 0,
 ) -> tuple[Factors, list[dict]]:
     """LightGCN (He et al. 2020), and each pass's ranking loss, squared penalty and ROC AUC.
 
     A pass is one full-batch step with a fresh negative per pair. Propagation is linear and symmetric, so the
     backward pass is the same propagation applied to the gradients.
     """
-    spark, user, item = interactions.sparkSession, node_of("user", "user_id"), node_of("item", "item_id")
+    spark = interactions.sparkSession
+    user = node_of("user", "user_id")
+    item = node_of("item", "item_id")
     links = checkpoint(symmetrize_edges(interactions.select(user.alias("uid"), item.alias("friend_uid"))))
 
     def sample_triples() -> DataFrame:
@@ -91,11 +109,16 @@ def lightgcn(
         return checkpoint(drawn.repartitionByRange(parallelism(spark), "user", "played"))
 
     edges, triples = together(spark, lambda: normalised_edges(links), sample_triples)
-    start = {"vec": uniform_vector(dimension, 0.02, f"{seed}:base", "id"), "momentum": F.array_repeat(F.lit(0.0), dimension)}
+    start = {
+        "vec": uniform_vector(dimension, 0.02, f"{seed}:base", "id"),
+        "momentum": F.array_repeat(F.lit(0.0), dimension),
+    }
     state = checkpoint(degrees(links).withColumnRenamed("uid", "id").withColumns({**start, "energy": F.lit(0.0)}))
 
     def final_embeddings(base: DataFrame) -> DataFrame:
-        return stage(propagate_embeddings(edges, base, dimension, layers).withColumn("vec", F.col("vec").cast("array<float>")))
+        return stage(
+            propagate_embeddings(edges, base, dimension, layers).withColumn("vec", F.col("vec").cast("array<float>"))
+        )
 
     scores, penalties = [], []
     for step in range(1, passes + 1):
@@ -125,7 +148,8 @@ def neighbourhood_features(
     added: dict[str, Column] = {}
     joined = edges
     for side, vectors in features.items():
-        here, there = side, next(other for other in sides if other != side)
+        here = side
+        there = next(other for other in sides if other != side)
         for hop in range(3):
             joined = attach(joined, vectors.select("id", "vec").toDF(here, f"{side}_hop{hop}"), [here])
             added |= {f"{side}_hop{hop}_{i}": F.col(f"{side}_hop{hop}")[i] for i in range(dimension)}
@@ -145,7 +169,8 @@ def neighbourhood_rating_model(
     An edge weighs the count of the commonest training rating over the count of its own.
     """
     described, names = neighbourhood_features(edges, features, sides, dimension)
-    described, training = checkpoint(described), F.col("sample") == "train"
+    described = checkpoint(described)
+    training = F.col("sample") == "train"
     frequencies = with_group_facts(edges.where(training).groupBy("rating").count(), [], commonest=F.max("count"))
     learner = random_forest(depth=6, min_leaf=10, features="onethird", seed=seed)
     examples = described.where(training).join(frequencies, "rating")

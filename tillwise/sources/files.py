@@ -62,7 +62,8 @@ def write_table(df: DataFrame, uri: str, file_format: str = "parquet", **options
 
 def publish(df: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write the table as the newest version under `folder`, named by run time, and return the written rows."""
-    spark, version = df.sparkSession, new_version(folder)
+    spark = df.sparkSession
+    version = new_version(folder)
     write_table(df, version, file_format)
     mark_complete(spark, version)
     log.info("wrote %s", version)
@@ -79,7 +80,8 @@ def read_published(
 
 def report(spark: SparkSession, figures: Sequence[Mapping], folder: str) -> None:
     """Log a job's few summary figures and publish them as JSON lines."""
-    lines, version = [json.dumps(dict(line), default=str, ensure_ascii=False) for line in figures], new_version(folder)
+    lines = [json.dumps(dict(line), default=str, ensure_ascii=False) for line in figures]
+    version = new_version(folder)
     for line in lines:
         log.info("%s: %s", folder.rsplit("/", 1)[-1], line)
     write_text(spark, f"{version}/report.json", "".join(f"{line}\n" for line in lines))

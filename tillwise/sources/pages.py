@@ -33,7 +33,8 @@ class _ElementReader(HTMLParser):
             self.handle_endtag("a")
         if tag in self.tags:
             values, pieces = dict(reversed(attrs)), []
-            href, classes = values.get("href") or "", values.get("class") or ""
+            href = values.get("href") or ""
+            classes = values.get("class") or ""
             self.found.append({"tag": tag, "classes": classes.split(), "href": href.strip(), "text": pieces})
             self.gathering.append((len(self.open_tags), pieces))
         self.open_tags.append(tag)
@@ -96,7 +97,9 @@ def extract_html_records(
     if link_limit is not None:
         links = F.slice(links, 1, link_limit)
     origin = F.coalesce(F.regexp_extract("url", _ORIGIN, 0), F.lit(""))
-    absolute = F.transform(links, lambda e: F.when(e.href.rlike(SITE_RELATIVE), F.concat(origin, e.href)).otherwise(e.href))
+    absolute = F.transform(
+        links, lambda e: F.when(e.href.rlike(SITE_RELATIVE), F.concat(origin, e.href)).otherwise(e.href)
+    )
     parsed = pages.repartition(parallelism(pages.sparkSession)).withColumn("_elements", _elements("html", tags))
     return parsed.select(
         *[name for name in pages.columns if name != "html"],

@@ -33,7 +33,9 @@ def _starting_points(arrived: DataFrame, progress: DataFrame) -> DataFrame:
     earliest = arrived.groupBy(*_EXPERIMENT, "pilot").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
     known = earliest.select(*_EXPERIMENT, "pilot", "first.*").join(progress, _EXPERIMENT, "left")
     in_order = F.bool_and(_unpaired())
-    starts = known.groupBy(*_EXPERIMENT).agg(*[F.when(in_order, F.max(name)).alias(name) for name in progress.columns[1:]])
+    starts = known.groupBy(*_EXPERIMENT).agg(
+        *[F.when(in_order, F.max(name)).alias(name) for name in progress.columns[1:]]
+    )
     return starts.fillna({"decision": UNDECIDED, "n_pairs": 0, "log_ratio": 0.0}).where(F.col("decision") == UNDECIDED)
 
 
@@ -50,8 +52,10 @@ def update_sequential_tests(
 
     After every batch the decisions are published in the table `<state>/decisions`.
     """
-    test, enrolled = WaldTest.normal(effect, variance), members(read_parquet(spark, groups, SCHEMAS["campaigns"]))
-    progress, log = UpsertTable(spark, f"{state}/decisions", _PROGRESS, _EXPERIMENT), f"{state}/observations"
+    test = WaldTest.normal(effect, variance)
+    enrolled = members(read_parquet(spark, groups, SCHEMAS["campaigns"]))
+    progress = UpsertTable(spark, f"{state}/decisions", _PROGRESS, _EXPERIMENT)
+    log = f"{state}/observations"
 
     def update(receipts: DataFrame, batch_id: int) -> None:
         if progress.has(batch_id):

@@ -97,7 +97,9 @@ def train(
     Returns every customer's `sample`, `w`, `y` and `uplift`.
     """
     require(0 < test_share < 1 and 0 < top_share <= 1 and folds > 1, "shares lie between 0 and 1, and folds exceed 1")
-    require(all(isinstance(values, list) and values for values in search.values()), "search lists each argument's values")
+    require(
+        all(isinstance(values, list) and values for values in search.values()), "search lists each argument's values"
+    )
     transforms = TRANSFORMS.choose_all([*transformers, *selectors])
     publish_evaluation = bind(_publish_evaluation, evaluation, "the evaluation")
     settings = parameter_settings(search, max_trials, seed)

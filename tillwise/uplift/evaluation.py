@@ -28,7 +28,9 @@ def treatment_effect(df: DataFrame, outcomes: Mapping[str, Col]) -> DataFrame:
     """Per named `outcome`: both arms' means, their difference `ate` and their `ratio`."""
     long = df.select("w", stacked("outcome", "y", {name: as_column(y).cast("double") for name, y in outcomes.items()}))
     treated, control = _arm_mean(1), _arm_mean(0)
-    return long.groupBy("outcome").agg(treated.alias("mean_treated"), control.alias("mean_control"), *_effects(treated, control))
+    return long.groupBy("outcome").agg(
+        treated.alias("mean_treated"), control.alias("mean_control"), *_effects(treated, control)
+    )
 
 
 def treatment_effect_ci(
@@ -56,7 +58,9 @@ def _places(df: DataFrame, order: Sequence[Col], by: Keys) -> DataFrame:
     return ranked.withColumn("per_arm", per_arm)
 
 
-def uplift_at_k(df: DataFrame, order: Sequence[Col], k: float = 0.3, strategy: str = "per_arm", by: Keys = ()) -> DataFrame:
+def uplift_at_k(
+    df: DataFrame, order: Sequence[Col], k: float = 0.3, strategy: str = "per_arm", by: Keys = ()
+) -> DataFrame:
     """`score`: treated minus control mean among the first floor(k * N) rows, N counting both arms.
 
     They are the first rows "overall", or that many "per_arm".
@@ -103,7 +107,9 @@ def uplift_cutoff_curve(
         F.avg("uplift_per_arm").alias("uplift_mean"), F.stddev_pop("uplift_per_arm").alias("uplift_std")
     )
     cutoffs = df.sparkSession.range(1, 100, numPartitions=1)
-    cutoffs = cutoffs.select(F.col("id").cast("int").alias("cutoff_pct"), F.lit(size).cast("long").alias("replicate_size"))
+    cutoffs = cutoffs.select(
+        F.col("id").cast("int").alias("cutoff_pct"), F.lit(size).cast("long").alias("replicate_size")
+    )
     return cutoffs.join(spread, "cutoff_pct", "left")
 
 
@@ -115,6 +121,7 @@ def select_audience(scored: DataFrame, key: str, cutoffs: Sequence[float], thres
     """Rank the customers whose uplift exceeds the threshold, and flag the top share of them for each cutoff."""
     marked = scored.withColumn("_eligible", F.coalesce(F.col("uplift") > threshold, F.lit(False)))
     ranked = scan(marked, ["_eligible"], [F.desc("uplift"), key], _place=position(), _size=group_size())
-    eligible, place = F.col("_eligible"), F.col("_place")
+    eligible = F.col("_eligible")
+    place = F.col("_place")
     flags = [(eligible & (place <= share_of("_size", cutoff))).alias(audience_column(cutoff)) for cutoff in cutoffs]
     return ranked.select(*scored.columns, F.when(eligible, place).alias("audience_rank"), *flags)

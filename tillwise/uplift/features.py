@@ -41,7 +41,8 @@ def compute_features(tables: Tables, config: Sequence[Mapping]) -> DataFrame:
     builders = BUILDERS.choose_all(config)
     keys = {builder.keywords.get("key", KEY) for builder in builders}
     require(len(keys) == 1, f"feature builders must share exactly one key, but they have {sorted(keys)}")
-    key, parts = keys.pop(), [builder(tables) for builder in builders]
+    key = keys.pop()
+    parts = [builder(tables) for builder in builders]
     names = [name for part in parts for name in part.columns if name != key]
     clashes = sorted({name for name in names if names.count(name) > 1})
     require(not clashes, f"more than one feature builder defines {clashes}")
@@ -55,7 +56,9 @@ def compute_features(tables: Tables, config: Sequence[Mapping]) -> DataFrame:
     return join_feature_tables(frames, [key]).select(key, *names)
 
 
-def feature_mart(tables: Tables, *, builders: Sequence[Mapping], transforms: Sequence[Mapping] = ()) -> tuple[DataFrame, Chain]:
+def feature_mart(
+    tables: Tables, *, builders: Sequence[Mapping], transforms: Sequence[Mapping] = ()
+) -> tuple[DataFrame, Chain]:
     """The configured features after the configured transforms, and those transforms as fitted."""
     fitters = TRANSFORMS.choose_all(transforms)
     features = checkpoint(compute_features(tables, builders))
@@ -76,7 +79,8 @@ def _receipt_aggregates(rows: Column, columns: Mapping[str, Column]) -> Aggregat
 
 def _window_summary(date_to: int, days: int) -> dict[str, Column]:
     rows = lookback("day_num", date_to, days)
-    spend, day = F.when(rows, F.col("purchase_sum")), F.when(rows, F.col("day_num"))
+    spend = F.when(rows, F.col("purchase_sum"))
+    day = F.when(rows, F.col("day_num"))
     return {
         "n_receipts": F.count(day),
         "spend_sum": total(spend),
@@ -93,8 +97,14 @@ def _window_summary(date_to: int, days: int) -> dict[str, Column]:
 
 def purchase_window_features(receipts: DataFrame, date_to: int, lookbacks: Sequence[int], key: str = KEY) -> DataFrame:
     """One row per customer and lookback that holds a receipt. All lookbacks come from a single aggregate."""
-    windows = [F.struct(F.lit(days).alias("lookback_days"), *named(_window_summary(date_to, days))) for days in lookbacks]
-    summaries = receipts.where(lookback("day_num", date_to, max(lookbacks))).groupBy(key).agg(F.array(*windows).alias("all"))
+    windows = [
+        F.struct(F.lit(days).alias("lookback_days"), *named(_window_summary(date_to, days))) for days in lookbacks
+    ]
+    summaries = (
+        receipts.where(lookback("day_num", date_to, max(lookbacks)))
+        .groupBy(key)
+        .agg(F.array(*windows).alias("all"))
+    )
     return summaries.select(key, F.inline("all")).where(F.col("n_receipts") > 0)
 
 
@@ -106,7 +116,10 @@ def campaign_dataset(tables: Tables, start_day: int, days: int, key: str = KEY)
     """Every shopper's profile, treatment `w`, and totals over the campaign's days, 0 without receipts."""
     require(days > 0, f"a campaign needs a positive number of days, not {days}")
     shoppers = flag_cohort(tables["shoppers"], treated_customers(tables["campaigns"], start_day), key, "w")
-    measures = {"purchases": F.count("*"), **{name: F.sum(name) for name in ("purchase_amt", "purchase_sum", "discount")}}
+    measures = {
+        "purchases": F.count("*"),
+        **{name: F.sum(name) for name in ("purchase_amt", "purchase_sum", "discount")},
+    }
     totals = period_totals(shoppers, tables["receipts"], measures, {"": (start_day, start_day + days)}, key)
     return totals.withColumn("w", F.col("w").cast("int"))
 
@@ -136,13 +149,19 @@ def campaign_targets(tables: Tables, *, start_day: int, days: int, key: str = KE
 def member_outcomes(tables: Tables, *, experiment_id: str, key: str = KEY) -> DataFrame:
     """For the members of one experiment: their arm, and their receipts, spend and discount in their own period."""
     enrolled = members(tables["campaigns"].where(F.col("experiment_id") == experiment_id))
-    measures = {"target_count": F.count("*"), "target_spend": F.sum("purchase_sum"), "target_discount": F.sum("discount")}
+    measures = {
+        "target_count": F.count("*"),
+        "target_spend": F.sum("purchase_sum"),
+        "target_discount": F.sum("discount"),
+    }
     totals = period_totals(enrolled, tables["receipts"], measures, {"": during()}, key)
     return totals.select(key, F.col("pilot").cast("int").alias("treatment_flg"), *measures)
 
 
 @BUILDERS.register("purchase_totals")
-def purchase_totals(tables: Tables, *, date_to: int | date, days: int, time: str = "day_num", key: str = KEY) -> Aggregates:
+def purchase_totals(
+    tables: Tables, *, date_to: int | date, days: int, time: str = "day_num", key: str = KEY
+) -> Aggregates:
     rows = lookback(time, date_to, days)
     columns = {f"count_{days}d": F.count_if(rows), f"sum_{days}d": total(F.when(rows, F.col("purchase_sum")))}
     return _receipt_aggregates(rows, columns)
@@ -153,7 +172,9 @@ def purchase_window(tables: Tables, *, date_to: int, days: int, columns: Sequenc
     """Chosen columns of `purchase_window_features`, named `<column>_<days>d`."""
     summary = _window_summary(date_to, days)
     require(set(columns) <= set(summary), f"a purchase window offers {list(summary)}, not all of {list(columns)}")
-    return _receipt_aggregates(lookback("day_num", date_to, days), {f"{name}_{days}d": summary[name] for name in columns})
+    return _receipt_aggregates(
+        lookback("day_num", date_to, days), {f"{name}_{days}d": summary[name] for name in columns}
+    )
 
 
 @BUILDERS.register("recency")
@@ -180,7 +201,9 @@ def weekday_counts(
     weekday = F.weekday(time) if isinstance(date_to, date) else F.pmod(time, F.lit(7))
     columns = {f"{prefix}{day}": F.count_if(rows & (weekday == day)) for day in range(7)}
     if weekends:
-        columns["weekend_ratio"] = F.try_divide(row_sum(columns[f"{prefix}{day}"] for day in weekends), F.count_if(rows))
+        columns["weekend_ratio"] = F.try_divide(
+            row_sum(columns[f"{prefix}{day}"] for day in weekends), F.count_if(rows)
+        )
     return _receipt_aggregates(rows, columns)
 
 

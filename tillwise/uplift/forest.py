@@ -32,7 +32,8 @@ def _feature_array(features: Sequence[str]) -> Column:
 
 def _descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
     """Each row's node after `levels` steps down one tree, counted from the left of that level."""
-    node, rows = np.ones(len(x), dtype=np.int64), np.arange(len(x))
+    node = np.ones(len(x), dtype=np.int64)
+    rows = np.arange(len(x))
     for _ in range(levels):
         node = 2 * node + (x[rows, feature[node]] > threshold[node])
     return node - 2**levels
@@ -55,9 +56,12 @@ def _histogram(
     per_tree = int(np.prod(shape[1:]))
 
     def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, bag = np.zeros((2, len(trees), per_tree)), draw_table(poisson_cdf(1.0))
+        sums = np.zeros((2, len(trees), per_tree))
+        bag = draw_table(poisson_cdf(1.0))
         for batch in batches:
-            x, w, y = to_matrix(batch["x"]), batch["w"].to_numpy(), batch["y"].to_numpy()
+            x = to_matrix(batch["x"])
+            w = batch["w"].to_numpy()
+            y = batch["y"].to_numpy()
             bins = np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(edges, x.T)])
             in_node = (np.arange(len(edges)) * BINS + bins) * 2 + w[:, None]
             weights = table_draws(bag, batch["lottery"].to_numpy(), len(feature))
@@ -117,8 +121,11 @@ def fit_uplift_forest(
         raise ValueError("an uplift forest can't be fitted on an empty table")
     edges = np.quantile(to_matrix(sample), np.arange(1, BINS) / BINS, axis=0, method="lower").T
 
-    feature, threshold = np.zeros((trees, 2**depth), dtype=np.int64), np.full((trees, 2**depth), np.inf)
-    effect, random, divergence = np.zeros((trees, 2**depth)), np.random.default_rng(seed), DIVERGENCES[criterion]
+    feature = np.zeros((trees, 2**depth), dtype=np.int64)
+    threshold = np.full((trees, 2**depth), np.inf)
+    effect = np.zeros((trees, 2**depth))
+    random = np.random.default_rng(seed)
+    divergence = DIVERGENCES[criterion]
 
     def split(counts: np.ndarray, totals: np.ndarray, parent: np.ndarray) -> tuple[int, float, np.ndarray]:
         """One node's feature and threshold, and both children's arm means."""

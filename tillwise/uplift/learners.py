@@ -62,13 +62,17 @@ def t_learner(df: DataFrame, features: Sequence[str], key: str, *, base: Base =
     return MetaLearner(models, [-1.0, 1.0])
 
 
-def cross_imputed(df: DataFrame, outcomes: MetaLearner, base: Base = None, propensity: float | None = 0.5) -> MetaLearner:
+def cross_imputed(
+    df: DataFrame, outcomes: MetaLearner, base: Base = None, propensity: float | None = 0.5
+) -> MetaLearner:
     """The X-learner's second stage, on top of a fitted T-learner."""
 
     def effect_model(w: int) -> Regressor:
         other_arm = outcomes.models[1 - w]
         imputed = other_arm.transform(df.where(F.col("w") == w), "_otherwise")
-        return fit_regressor(imputed, other_arm.features, (2 * w - 1) * (F.col("y") - F.col("_otherwise")), _learner(base))
+        return fit_regressor(
+            imputed, other_arm.features, (2 * w - 1) * (F.col("y") - F.col("_otherwise")), _learner(base)
+        )
 
     share = df.agg(F.avg("w")).first()[0] if propensity is None else propensity
     return MetaLearner(concurrently(df.sparkSession, effect_model, (0, 1)), [share, 1 - share])

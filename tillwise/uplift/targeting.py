@@ -17,7 +17,10 @@ _WINDOW_COLUMNS = ["n_receipts", "mean_interval", "spend_sum", "spend_min", "spe
 def features_before(tables: Tables, day: int) -> DataFrame:
     """What is known of every shopper before a day. Training and serving both use this one definition."""
     windows = [{"date_to": day, "days": days, "columns": _WINDOW_COLUMNS} for days in (5, 100)]
-    builders = [{"name": "recency", "args": {"date_to": day}}, *({"name": "purchase_window", "args": a} for a in windows)]
+    builders = [
+        {"name": "recency", "args": {"date_to": day}},
+        *({"name": "purchase_window", "args": a} for a in windows),
+    ]
     return tables["shoppers"].select(KEY, "age").join(compute_features(tables, builders), KEY, "left").fillna(0)
 
 

@@ -20,7 +20,8 @@ from tillwise.sources.storage import checkpoint
 
 # Candidate thresholds: these percentiles of a node's values, or the second set of its few distinct values.
 PERCENTILES = (3, 5, 10, 20, 30, 50, 70, 80, 90, 95, 97)
-FEW_VALUES, FEW_VALUE_PERCENTILES = 10, (10, 50, 90)
+FEW_VALUES = 10
+FEW_VALUE_PERCENTILES = (10, 50, 90)
 
 NODE_SCHEMA = "node_id int, n_items bigint, ate double, split_feature string, split_threshold double"
 GAIN_SCHEMA = (
@@ -35,7 +36,9 @@ class LeafMinimums(NamedTuple):
     control: int = 300
 
 
-def uplift_split_gains(df: DataFrame, features: Keys, minimums: LeafMinimums = LeafMinimums(), by: Keys = ()) -> DataFrame:
+def uplift_split_gains(
+    df: DataFrame, features: Keys, minimums: LeafMinimums = LeafMinimums(), by: Keys = ()
+) -> DataFrame:
     """Every valid split `feature` <= `threshold` of each group; `gain` is the gap between the sides' effects."""
     keys = [*by, "feature"]
     values = stacked("feature", "value", {name: or_zero(name).cast("double") for name in features})
@@ -49,13 +52,18 @@ def uplift_split_gains(df: DataFrame, features: Keys, minimums: LeafMinimums = L
         )
     )
     running = {"through": Running("sum", "count"), "size": Running("sum", "count", "all")}
-    distribution = scan(cells.select(*keys, "value", "count"), keys, ["value"], place=position(), places=group_size(), **running)
+    distribution = scan(
+        cells.select(*keys, "value", "count"), keys, ["value"], place=position(), places=group_size(), **running
+    )
     of_rows = F.array(*[percentile_of(percent) for percent in PERCENTILES])
     of_values = F.array(*[percentile_of(percent, "place", "places") for percent in FEW_VALUE_PERCENTILES])
-    cuts = distribution.groupBy(*keys).agg(F.when(F.count("*") > FEW_VALUES, of_rows).otherwise(of_values).alias("cuts"))
+    cuts = distribution.groupBy(*keys).agg(
+        F.when(F.count("*") > FEW_VALUES, of_rows).otherwise(of_values).alias("cuts")
+    )
     threshold = F.explode(F.array_distinct(F.transform("cuts", lambda cut: F.round(cut, 6))))
 
-    sides, goes_left = [], F.col("value") <= F.col("threshold")
+    sides = []
+    goes_left = F.col("value") <= F.col("threshold")
     for side, rows in (("left", goes_left), ("right", ~goes_left)):
         n, treated, y_treated, y_control = (total(F.when(rows, F.col(name))) for name in cells.columns[-4:])
         ate = F.try_divide(y_treated, treated) - F.try_divide(y_control, n - treated)
@@ -77,7 +85,8 @@ class UpliftTree(Fitted):
         *_, feature, threshold = node
         if feature is None:
             return F.lit(node[field])
-        left, right = self._at_leaf(field, 2 * node_id), self._at_leaf(field, 2 * node_id + 1)
+        left = self._at_leaf(field, 2 * node_id)
+        right = self._at_leaf(field, 2 * node_id + 1)
         return F.when(or_zero(feature) <= threshold, left).otherwise(right)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -98,7 +107,9 @@ def grow_uplift_tree(
     gains = [small_table(df.sparkSession, [], GAIN_SCHEMA)]
     preference = [F.round("gain", 9).desc(), F.array_position(F.lit(list(features)), F.col("feature")), "threshold"]
     for level in range(depth):
-        growing = [node_id for node_id, size, *_ in nodes.values() if node_id >= 2**level and size >= 2 * minimums.customers]
+        growing = [
+            node_id for node_id, size, *_ in nodes.values() if node_id >= 2**level and size >= 2 * minimums.customers
+        ]
         if not growing:
             break
         placed = UpliftTree(list(nodes.values())).transform(rows).where(F.col("node_id").isin(growing))
