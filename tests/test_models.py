@@ -72,7 +72,9 @@ def test_trees_learn_from_nulls_and_categories_and_reload(spark, table, tmp_path
         for i in range(300)
     ]
     df = table(rows, "id int, kind string, x double, y double")
-    model = trees.fit_regressor(df, ["kind", "x"], "y", trees.boosted_trees(trees=3, depth=3), valid=F.col("id") >= 240)
+    model = trees.fit_regressor(
+        df, ["id"], ["kind", "x"], "y", trees.boosted_trees(trees=3, depth=3), valid=F.col("id") >= 240
+    )
     saving.save_model(spark, model, str(tmp_path))
     assert_same_rows(
         saving.batch_score(df, str(tmp_path)).select("id", "prediction"), [(row[0], row[3]) for row in rows]

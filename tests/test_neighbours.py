@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of
-from tillwise.operators.neighbours import knn_join
+from tillwise.neighbours.hybrid import DISTANCES, HybridDistance
+from tillwise.neighbours.join import knn_join
 from tillwise.recommend import content, social
 
 POINT = "id bigint, vec array<double>"
@@ -115,7 +116,7 @@ def test_friend_scores_are_exact_with_hubs_of_any_sign(table, population):
     )
 
 
-@pytest.mark.parametrize("distance", content.DISTANCES)
+@pytest.mark.parametrize("distance", DISTANCES)
 def test_content_distances_equal_those_of_the_dense_vectors(table, distance):
     random = np.random.default_rng(4)
     dense = np.hstack([random.normal(size=(40, 3)), random.random((40, 12)) * (random.random((40, 12)) < 0.2)])
@@ -131,5 +132,5 @@ def test_content_distances_equal_those_of_the_dense_vectors(table, distance):
     }[distance]
     scores = {i: {j: float(measure(a, b)) for j, b in enumerate(dense) if i != j} for i, a in enumerate(dense)}
     features = table(rows, f"{POINT}, tags array<struct<code: bigint, weight: double>>")
-    found = knn_join(features, features, 4, content.ContentDistance(distance), exclude_self=True, tile_rows=30)
+    found = knn_join(features, features, 4, HybridDistance(distance), exclude_self=True, tile_rows=30)
     assert_same_rows(found, ranked(scores, 4, sign=1))

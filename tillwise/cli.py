@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,17 @@ from tillwise.sources.tables import read_parquet
 from tillwise.streaming import bandit_state, dynamic_pricing, offer_history, sequential_test
 from tillwise.uplift import campaign, targeting
 
-ANALYSES = {
-    name: function
-    for module in (experiments, uplift, ranking, search, recommend, pricing, profiles)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+ANALYSES = public_functions(experiments, uplift, ranking, search, recommend, pricing, profiles)
 
 
 def analyse(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:

@@ -66,6 +66,16 @@ def to_ragged(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]
     return lists.flatten(), np.concatenate([[0], np.cumsum(lengths)])
 
 
+def owner_rows(offsets: np.ndarray) -> np.ndarray:
+    """For each of the concatenated elements, the row it came from."""
+    return np.arange(len(offsets) - 1).repeat(np.diff(offsets))
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a writable matrix."""
     values, _ = to_ragged(column)

@@ -1,8 +1,10 @@
 """Tree ensembles: MLlib's, on named columns with missing values and text categories, and compact stored ones."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from statistics import fmean
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -10,9 +12,10 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import Col, as_column, literal_array
+from tillwise.functions.columns import Col, as_column, literal_array, row_sum
 from tillwise.models.saving import Fitted
-from tillwise.session import shard_count
+from tillwise.operators.sampling import training_layout
+from tillwise.session import concurrently
 from tillwise.sources.storage import checkpoint
 
 # Below every real value, so that one split can set missing values apart.
@@ -40,13 +43,16 @@ def rmse(predicted: Col, actual: Col) -> Column:
     return F.sqrt(F.avg((as_column(predicted) - as_column(actual)) ** 2))
 
 
-def training_layout(rows: DataFrame, count: int) -> DataFrame:
-    """Arrange rows by their content. MLlib draws per partition, so this makes a seeded fit repeatable."""
-    content = F.xxhash64(*rows.columns)
-    return (
-        rows.repartition(shard_count(rows.sparkSession, count, 10_000, 1_000_000), content)
-        .sortWithinPartitions(content)
-    )
+def feature_vector(values: Column, names: Sequence[str], levels: Mapping[str, int] | None = None) -> Column:
+    """An array as MLlib's `_features`. Its metadata gives the width, and the `levels` of categorical features."""
+    attributes = defaultdict(list)
+    for index, name in enumerate(names):
+        if levels and name in levels:
+            attributes["nominal"].append({"idx": index, "name": name, "num_vals": levels[name]})
+        else:
+            attributes["numeric"].append({"idx": index, "name": name})
+    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(names)}}
+    return array_to_vector(values).alias("_features", metadata=metadata)
 
 
 @dataclass(frozen=True)
@@ -67,15 +73,8 @@ class Regressor(Fitted):
         return F.array(*map(number, self.features))
 
     def vector(self, values: Column) -> Column:
-        numeric, nominal = [], []
-        for index, name in enumerate(self.features):
-            if self.categories.get(name):
-                nominal.append({"idx": index, "name": name, "num_vals": len(self.categories[name]) + 1})
-            else:
-                numeric.append({"idx": index, "name": name})
-        attributes = {kind: group for kind, group in (("numeric", numeric), ("nominal", nominal)) if group}
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features)}}
-        return array_to_vector(values).alias("_features", metadata=metadata)
+        levels = {name: len(named) + 1 for name, named in self.categories.items() if named}
+        return feature_vector(values, self.features, levels)
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         if self.model is None:
@@ -90,13 +89,14 @@ class Regressor(Fitted):
 
 def fit_regressor(
     df: DataFrame,
+    keys: Sequence[str],
     features: Sequence[str],
     target: Col,
     learner: Estimator,
     weight: Col | None = None,
     valid: Column | None = None,
 ) -> Regressor:
-    """Fit on the rows that have a target. Rows marked `valid` only decide when boosting stops."""
+    """Fit on the rows, identified by `keys`, that have a target. `valid` rows only decide when boosting stops."""
     df = df.where(as_column(target).isNotNull())
     categories = {}
     for name in (name for name, kind in df.select(*features).dtypes if kind == "string"):
@@ -109,9 +109,7 @@ def fit_regressor(
         roles["weightCol"] = as_column(weight).cast("double")
     if valid is not None:
         roles["validationIndicatorCol"] = valid
-    rows = checkpoint(
-        df.select(unfitted.values().alias("values"), *[column.alias(role) for role, column in roles.items()])
-    )
+    rows = checkpoint(df.withColumns(roles).select(*keys, unfitted.values().alias("values"), *roles))
     count = (rows if valid is None else rows.where(~F.col("validationIndicatorCol"))).count()
     if count == 0:
         return unfitted
@@ -119,11 +117,42 @@ def fit_regressor(
     settings = {**{role: role for role in roles}, "featuresCol": "_features", "predictionCol": "_prediction"}
     if learner.hasParam("maxBins"):
         settings["maxBins"] = max([64, *(len(named) + 1 for named in categories.values())])
-    table = training_layout(rows, count).select(unfitted.vector(F.col("values")), *roles)
+    table = training_layout(rows, keys, count).select(unfitted.vector(F.col("values")), *roles)
     model = learner.fit(table, {learner.getParam(name): value for name, value in settings.items()})
     return Regressor(unfitted.features, categories, model)
 
 
+@dataclass(frozen=True)
+class FoldEnsemble(Fitted):
+    """One model per left-out fold."""
+
+    models: list[Regressor]
+
+    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
+        """A row with a `fold` is predicted by the model that never saw it; any other by the mean of all."""
+        scored = df
+        parts = [f"_fold_{number}" for number in range(len(self.models))]
+        for model, part in zip(self.models, parts):
+            scored = model.transform(scored, part)
+        own = F.get(F.array(*parts), F.col("fold") - 1) if "fold" in df.columns else F.lit(None)
+        return scored.select(*df.columns, F.coalesce(own, row_sum(parts) / len(parts)).alias(output))
+
+    def importance(self) -> dict[str, float]:
+        shares = [model.importance() for model in self.models]
+        return {name: fmean(share[name] for share in shares) for name in shares[0]}
+
+
+def cv_ensemble(
+    df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, learner: Estimator, folds: int
+) -> FoldEnsemble:
+    """Boost on all folds but one, which decides when to stop; once for each value of `fold`."""
+
+    def fit(fold: int) -> Regressor:
+        return fit_regressor(df, keys, features, target, learner, valid=F.col("fold") == fold)
+
+    return FoldEnsemble(concurrently(df.sparkSession, fit, range(1, folds + 1)))
+
+
 @dataclass(frozen=True)
 class HeapTrees(Fitted):
     """Complete binary trees of one depth, one list per tree.

@@ -9,6 +9,7 @@ from tillwise.functions.columns import share_of
 from tillwise.functions.hashing import Seed, seeded_hash, uniform
 from tillwise.operators.ordered import group_size, position, row_numbers, scan, top_k_per_group
 from tillwise.operators.relational import Keys, attach
+from tillwise.session import shard_count
 
 
 def shuffle_within(df: DataFrame, keys: Keys, strata: Keys = (), seed: Seed = 0) -> DataFrame:
@@ -22,6 +23,15 @@ def sample_entities(df: DataFrame, keys: Keys, fraction: float, seed: Seed = 0)
     return df.where(uniform(f"{seed}:sample", *keys) < fraction)
 
 
+def bounded_sample(df: DataFrame, keys: Keys, size: int, seed: Seed = 0) -> DataFrame:
+    """`size` uniformly chosen rows in random order, or all if there are fewer.
+
+    Only rows with a low enough draw compete, so the final sort stays small however many partitions there are.
+    """
+    draw = uniform(f"{seed}:bounded", *keys)
+    return df.where(draw < (2 * size + 100) / max(df.count(), 1)).orderBy(draw).limit(size)
+
+
 def random_label(keys: Keys, shares: Mapping[str, float], rest: str = "train", seed: Seed = 0) -> Column:
     """Label rows independently with the given probabilities; this needs no shuffle."""
     draw = uniform(f"{seed}:label", *keys)
@@ -62,6 +72,13 @@ def assign_folds(df: DataFrame, keys: Keys, folds: int, strata: Keys = (), seed:
     return shuffled.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
 
 
+def training_layout(df: DataFrame, keys: Keys, count: int) -> DataFrame:
+    """Shuffle `count` rows by their keys alone. Learners draw per partition, so this makes a seeded fit repeatable."""
+    lottery = seeded_hash("layout", *keys)
+    shards = shard_count(df.sparkSession, count, fewest_rows=10_000, most_rows=1_000_000)
+    return df.repartition(shards, lottery).sortWithinPartitions(lottery)
+
+
 def holdout_last_k(df: DataFrame, user: str, order: str, k: int = 3) -> DataFrame:
     """Add `held_out`, true on each user's k rows of highest `order`, which must not repeat within a user."""
     latest = top_k_per_group(df.select(user, order), [user], [F.desc(order)], k)

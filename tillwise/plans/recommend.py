@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.models.embeddings import LOSSES
 from tillwise.models.trees import rmse
 from tillwise.operators.ordered import collect_sequences, index_ids
 from tillwise.operators.relational import union_tagged
@@ -150,9 +151,9 @@ def ranking_factor_recommender(spark: SparkSession, data_dir: str, output: str |
         lists = checkpoint(contrastive.ranking_mf(training, loss).recommend(training))
         return lists, {"loss": loss, **mean_metrics(list_metrics(lists, held_out))}
 
-    by_loss, figures = zip(*concurrently(spark, run, contrastive.LOSSES))
+    by_loss, figures = zip(*concurrently(spark, run, LOSSES))
     report(spark, figures, f"{output or scratch_folder(spark, 'ranking-mf')}/quality")
-    return union_tagged(dict(zip(contrastive.LOSSES, by_loss)), "loss").withColumnRenamed("item_id", "artist_id")
+    return union_tagged(dict(zip(LOSSES, by_loss)), "loss").withColumnRenamed("item_id", "artist_id")
 
 
 def sequence_embedding_recommender(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

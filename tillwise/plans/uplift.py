@@ -117,7 +117,7 @@ def uplift_meta_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     training = split.where(F.col("sample") == "train")
     inputs = examples.drop(KEY, "w", "y").columns
     s, t = concurrently(spark, lambda fit: fit(training, inputs, KEY), (learners.s_learner, learners.t_learner))
-    models = {"s": s, "t": t, "x": learners.cross_imputed(training, t)}
+    models = {"s": s, "t": t, "x": learners.cross_imputed(training, KEY, t)}
     scored = union_tagged({name: model.transform(split) for name, model in models.items()}, "learner")
     return scored.select("learner", KEY, "sample", "w", "y", "uplift")
 

@@ -1,17 +1,13 @@
 """Cleaning, ranking and valuing flat listings."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from statistics import fmean
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import row_sum
 from tillwise.models.encoders import Expressions
-from tillwise.models.saving import Chain, Fitted, batch_score, save_model
-from tillwise.models.trees import Regressor, boosted_trees, fit_regressor, random_forest
+from tillwise.models.saving import Chain, batch_score, save_model
+from tillwise.models.trees import FoldEnsemble, boosted_trees, cv_ensemble, fit_regressor, random_forest
 from tillwise.operators.cleaning import Cap, CapAtPercentile, Drop, Replace, clean_by_rules
 from tillwise.operators.ordered import top_k_per_group, top_n
 from tillwise.operators.relational import union_all, union_tagged, with_group_facts
@@ -48,35 +44,6 @@ def top_flats(flats: DataFrame, dearest: int = 10, largest: int = 5) -> DataFram
     return union_all(lists).select("list_name", "rank", "flat_id", "measure")
 
 
-@dataclass(frozen=True)
-class FoldEnsemble(Fitted):
-    """One model per left-out fold."""
-
-    models: list[Regressor]
-
-    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
-        """A row with a `fold` is predicted by the model that never saw it; any other by the mean of all."""
-        scored = df
-        parts = [f"_fold_{number}" for number in range(len(self.models))]
-        for model, part in zip(self.models, parts):
-            scored = model.transform(scored, part)
-        own = F.get(F.array(*parts), F.col("fold") - 1) if "fold" in df.columns else F.lit(None)
-        return scored.select(*df.columns, F.coalesce(own, row_sum(parts) / len(parts)).alias(output))
-
-    def importance(self) -> dict[str, float]:
-        shares = [model.importance() for model in self.models]
-        return {name: fmean(share[name] for share in shares) for name in shares[0]}
-
-
-def cv_ensemble(df: DataFrame, features: Sequence[str], target: str, learner: Estimator, folds: int) -> FoldEnsemble:
-    """Boost on all folds but one, which decides when to stop; once for each value of `fold`."""
-
-    def fit(fold: int) -> Regressor:
-        return fit_regressor(df, features, target, learner, valid=F.col("fold") == fold)
-
-    return FoldEnsemble(concurrently(df.sparkSession, fit, range(1, folds + 1)))
-
-
 def value_flats(flats: DataFrame, folds: int = 5, seed: int = 0) -> tuple[DataFrame, FoldEnsemble]:
     """Every flat's `predicted_price`, out of fold for the flats that trained the ensemble, and the ensemble."""
     listings = clean_by_rules(flats, REPAIRS).withColumn("sale_month", F.year("sold_on") * 12 + F.month("sold_on"))
@@ -84,7 +51,7 @@ def value_flats(flats: DataFrame, folds: int = 5, seed: int = 0) -> tuple[DataFr
     priced = clean_by_rules(listings, [Drop("price IS NULL"), IMPOSSIBLE_AREA, PRICE_CAP])
     training = checkpoint(assign_folds(priced, ["flat_id"], folds, seed=seed))
     learner = boosted_trees(trees=25, depth=4, rate=0.2, seed=seed)
-    ensemble = cv_ensemble(training, ["sale_month", "sub_area", *MEASURES], "price", learner, folds)
+    ensemble = cv_ensemble(training, ["flat_id"], ["sale_month", "sub_area", *MEASURES], "price", learner, folds)
     placed = listings.join(training.select("flat_id", "fold"), "flat_id", "left")
     return ensemble.transform(placed, "predicted_price").select("flat_id", "price", "fold", "predicted_price"), ensemble
 
@@ -102,7 +69,7 @@ def sweep_forests(flats: DataFrame, output: str, sizes: Sequence[int] = (10, 20)
     def trial(size: int) -> tuple[DataFrame, dict]:
         learner = random_forest(size, depth=8, min_leaf=5, seed=seed)
         folder = f"{output}/models/trees_{size}"
-        forest = fit_regressor(training, ["sale_day", "sub_area", *MEASURES], "price", learner)
+        forest = fit_regressor(training, ["flat_id"], ["sale_day", "sub_area", *MEASURES], "price", learner)
         save_model(spark, Chain([dated, forest]), folder)
         scored = batch_score(split, folder).select(
             "flat_id", "sample", "price", F.col("prediction").alias("predicted_price")

@@ -14,6 +14,8 @@ from tillwise.pricing.features import PriceModel, price_regressor, typical_price
 from tillwise.pricing.seasonal import SeasonalModel, seasonal_forecast
 from tillwise.sources.storage import checkpoint
 
+SKU_DAY = ["sku", "dates"]
+
 
 def _priced_days(transactions: DataFrame, weeks: DataFrame) -> DataFrame:
     daily = per_day(transactions.dropna(subset="price"), avg_price=F.avg("price"))
@@ -50,13 +52,13 @@ def stacked_price_model(
         F.avg(F.when(F.col("is_train"), F.col("avg_price"))).over(Window.partitionBy("sku")).alias("mean_price"),
     )
     seasonal_price = F.coalesce("forecast", "mean_price")
-    sample = random_label(["sku", "dates"], {"valid": 0.175, "test": 0.175}, seed=seed)
+    sample = random_label(SKU_DAY, {"valid": 0.175, "test": 0.175}, seed=seed)
     later = seasonal_forecast(days, ["sku"], "dates", "true_price", model)
     later = checkpoint(later.withColumns({"seasonal_price": seasonal_price, "level": seasonal_price, "sample": sample}))
 
     known = later.where(F.col("sample") != "test")
     valid = F.col("sample") == "valid"
-    trees = price_regressor(known, ["max_rival_price"], ["discount", "seasonal_price"], "avg_price", valid)
+    trees = price_regressor(known, SKU_DAY, ["max_rival_price"], ["discount", "seasonal_price"], "avg_price", valid)
     columns = "sku", "dates", "avg_price", "discount", "max_rival_price", "seasonal_price", "sample", "predicted_price"
     return StackedForecast(trees.transform(later).select(*columns), later.select("sku", "failure").dropna().distinct())
 
@@ -81,14 +83,14 @@ def forecast_next_days(transactions: DataFrame, first_day: date, horizon: int =
     history = fill_days(daily.where(F.col("dates") < first_day), ["sku"], "dates", "price").dropna(subset="price")
     examples = split_by_time_quantile(lag_features(history, ["sku"], "dates", "price", lags), ["sku"], "dates")
     examples = checkpoint(examples.withColumn("level", typical_price(names)))
-    model = price_regressor(examples, names, [], "price", valid=~F.col("is_train"))
+    model = price_regressor(examples, SKU_DAY, names, [], "price", valid=~F.col("is_train"))
 
     next_lags = F.struct(*[F.col(source).alias(name) for source, name in zip(["price", *names], names)])
     latest = examples.groupBy("sku").agg(F.max_by(next_lags, "dates").alias("lags")).select("sku", "lags.*")
     day = F.date_add(F.lit(first_day - timedelta(1)), F.col("horizon"))
     forecasts = checkpoint(recursive_forecast(latest, model, horizon).withColumn("dates", day))
     actual = daily.where(F.col("dates") >= first_day).withColumnRenamed("price", "actual_price")
-    return forecasts.join(actual, ["sku", "dates"], "left")
+    return forecasts.join(actual, SKU_DAY, "left")
 
 
 def require_complete(forecasts: DataFrame, requested: DataFrame, horizon: int) -> None:

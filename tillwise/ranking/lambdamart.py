@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.hashing import uniform
 from tillwise.models.saving import Fitted
-from tillwise.models.trees import HeapTrees, Regressor
+from tillwise.models.trees import HeapTrees, feature_vector
 from tillwise.ranking.metrics import mean_ndcg
-from tillwise.ranking.pairwise import LambdaGradients
+from tillwise.ranking.pairwise import current_gradients, prepare_gradients
 from tillwise.ranking.scaling import scale_within_group
 from tillwise.session import together
 from tillwise.sources.storage import checkpoint, stage
@@ -38,7 +38,7 @@ def _fit_tree(rows: DataFrame, columns: list[int], learner: DecisionTreeRegresso
     threshold = [float("inf")] * 2**depth
     leaf = [0.0] * 2**depth
     values = F.expr("array({})".format(", ".join(f"features[{column}]" for column in columns)))
-    table = rows.select(Regressor(list(map(str, columns)), {}).vector(values), (-F.col("gradient")).alias("label"))
+    table = rows.select(feature_vector(values, list(map(str, columns))), (-F.col("gradient")).alias("label"))
     lines = iter(_TREE_LINE.findall(learner.fit(table).toDebugString))
 
     def read(node: int, level: int) -> None:
@@ -76,36 +76,34 @@ def fit_lambdamart(
     def unscored(docs: DataFrame) -> DataFrame:
         return docs.select("query_id", "doc_id", "label", "features", F.lit(0.0).alias("score"))
 
-    gradients = LambdaGradients.prepare(unscored(train))
-    draws = random.Random(seed)
+    prepared = prepare_gradients(unscored(train))
     # Long queries need self-joins, whose size estimates would compound from tree to tree without a written table.
-    keep = stage if gradients.longest > gradients.block_docs else checkpoint
+    keep = stage if prepared.has_long_queries else checkpoint
     learner = DecisionTreeRegressor(featuresCol="_features", maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed)
+    draws = random.Random(seed)
 
     def grow(docs: DataFrame, number: int) -> tuple[DataFrame, HeapTrees]:
-        graded = keep(gradients.at(docs))
+        graded = keep(current_gradients(prepared._replace(docs=docs)))
+        rows = graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share)
         columns = sorted(draws.sample(range(dimension), max(1, int(feature_share * dimension))))
-        return (
-            graded,
-            _fit_tree(graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share), columns, learner, rate),
-        )
+        return graded.select(*docs.columns), _fit_tree(rows, columns, learner, rate)
 
     def evaluate(docs: DataFrame) -> tuple[DataFrame, float]:
         scored = checkpoint(docs)
         return scored, mean_ndcg(scored) or 0.0
 
-    train, tree = grow(gradients.docs, 0)
+    train, tree = grow(prepared.docs, 0)
     valid = unscored(valid)
-    grown = []
-    history = []
-    best = 0
+    grown, history, best = [], [], 0
     while len(grown) < trees and len(grown) - best < patience:
         grown.append(tree)
         score = F.col("score") + tree.total("features")
-        train = train.withColumn("score", score)
-        valid = valid.withColumn("score", score)
-        steps = partial(grow, train, len(grown)), partial(evaluate, valid)
-        (train, tree), (valid, quality) = together(train.sparkSession, *steps)
+        # The next tree is already growing while this one is evaluated.
+        (train, tree), (valid, quality) = together(
+            train.sparkSession,
+            partial(grow, train.withColumn("score", score), len(grown)),
+            partial(evaluate, valid.withColumn("score", score)),
+        )
         history.append(quality)
         best = history.index(max(history)) + 1
     return LambdaMart(dimension, HeapTrees.together(grown[:best])), history

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.hashing import uniform_index
 from tillwise.functions.vectors import to_matrix, to_ragged
 from tillwise.models.saving import Fitted
-from tillwise.models.trees import training_layout
 from tillwise.operators.relational import with_group_facts
+from tillwise.operators.sampling import training_layout
 from tillwise.ranking.metrics import mean_ndcg
 from tillwise.ranking.scaling import scale_within_group
 from tillwise.sources.storage import checkpoint
@@ -105,7 +105,8 @@ def fit_listnet(
     sized = with_group_facts(train, ["query_id"], _docs=F.count("*"))
     part = uniform_index(F.ceil(F.col("_docs") / LIST_DOCS), f"{seed}:list", "doc_id")
     docs = F.sort_array(F.collect_list(F.struct("doc_id", "label", "features"))).alias("docs")
-    lists = checkpoint(training_layout(sized.groupBy("query_id", part).agg(docs).select("docs"), train.count()))
+    lists = sized.groupBy("query_id", part.alias("part")).agg(docs)
+    lists = checkpoint(training_layout(lists, ["query_id", "part"], train.count()).select("docs"))
 
     start = np.random.default_rng(seed).uniform(-1, 1, (dimension + 2) * hidden) / np.sqrt(max(dimension, hidden))
     model = ListNet(dimension, hidden, start.tolist())

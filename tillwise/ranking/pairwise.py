@@ -1,9 +1,7 @@
 """Sums over all pairs of a query's documents, without forming the pairs.
 
-A query's ranking is cut into blocks, and pairs inside a block are multiplied out in NumPy. A usual query is
-one block. In a longer one, each block sees the others through a few hundred weighted stand-in documents:
-the pair terms are smooth in the partner's score, so documents of one label and similar score can be replaced by
-Chebyshev nodes with matching moments, to a relative error near 1e-13. The work grows as n log n.
+A query's ranking is cut into blocks, and a task multiplies out the pairs inside a block. A usual query is one block.
+In a longer one each block sees the rest through `stand_ins`, so the work grows as n log n and spreads over tasks.
 """
 
 from collections.abc import Callable
@@ -14,168 +12,116 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import Col, as_column, floor_div, softplus
-from tillwise.functions.vectors import to_matrix, to_ragged, vector_sum
+from tillwise.functions.columns import Col, as_column, floor_div, or_zero, softplus
+from tillwise.functions.vectors import to_ragged
 from tillwise.operators.ordered import row_numbers
-from tillwise.operators.relational import attach, union_all, with_group_facts
-from tillwise.ranking.metrics import discount, ideal_dcg
+from tillwise.operators.relational import attach, with_group_facts
+from tillwise.ranking.metrics import ideal_dcg
+from tillwise.ranking.stand_ins import Partners, other_blocks, stand_ins
 from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint
 
 BLOCK_DOCS = 1024
-_CELL_WIDTH = 4.0
-_NODES = 24
-# Beyond this gap in scores a sigmoid is constant, and a softplus linear, to double precision.
-_SATURATED = 40.0
 
+# Takes documents as rows and their partners as columns, and gives each named sum per document.
+PairTerms = Callable[[Partners, Partners], list[np.ndarray]]
 
-class Partners(NamedTuple):
-    """What a block's documents are paired with. Each partner stands for `weight` documents whose discounts add
-    up to `discount`. `side` has a row per document: 1 where the partner ranks ahead of it, -1 where behind."""
 
-    label: np.ndarray
-    score: np.ndarray
-    weight: np.ndarray
-    discount: np.ndarray
-    side: np.ndarray
+def _lambda_terms(docs: Partners, partners: Partners) -> list[np.ndarray]:
+    pull = 0.5 * (np.tanh((docs.score - partners.score) / 2) - np.sign(docs.label - partners.label))
+    gain_gap = np.abs(2.0**docs.label - 2.0**partners.label)
+    discount_gap = np.sign(docs.rank - partners.rank) * (partners.discount - partners.weight * docs.discount)
+    return [(pull * gain_gap * discount_gap).sum(axis=1)]
 
 
-def _other_blocks(ranked: DataFrame, block_docs: int) -> DataFrame:
-    """Per block, `others`: the moments of all other blocks by label and score cell.
-
-    The other blocks are the siblings along the block's path in a binary tree over the ranking. Every sibling lies
-    wholly ahead or behind, and cells too far from its border to matter in detail merge, so its summary is small.
-    """
-    cell = F.rint(F.col("score") / _CELL_WIDTH)
-    angle = F.acos(2 * (F.col("score") / _CELL_WIDTH - cell))
-    basis = F.expr("array({})".format(", ".join(f"cos({order} * angle)" for order in range(_NODES))))
-    docs = ranked.withColumns({"cell": cell, "angle": angle, "discount": discount()}).withColumn("basis", basis)
-    cells = docs.groupBy("query_id", "n_docs", "block", "label", "cell").agg(
-        F.concat(vector_sum("basis", _NODES), vector_sum("basis", _NODES, "discount"), F.array(F.sum("score")))
-        .alias("moments"),
-        F.max("score").alias("top"),
-    )
-    levels = F.explode(F.sequence(F.lit(0), F.length(F.bin(floor_div(F.col("n_docs") - 1, block_docs))) - 1))
-    placed = checkpoint(cells).withColumn("level", levels).withColumn("node", F.expr("shiftright(block, level)"))
-
-    borders = placed.groupBy("query_id", F.col("block").alias("split")).agg(F.max("top").alias("border"))
-    bordered = placed.withColumn("split", F.expr("shiftleft(node | 1, level)")).join(borders, ["query_id", "split"])
-    near = F.abs(F.col("cell") * _CELL_WIDTH - F.col("border")) <= _SATURATED + _CELL_WIDTH
-    nodes = bordered.groupBy("query_id", "level", "node", "label", F.when(near, F.col("cell")).alias("cell"))
-    nodes = nodes.agg(vector_sum("moments", 2 * _NODES + 1).alias("moments"))
-    siblings = placed.select("query_id", "block", "level", F.expr("node ^ 1").alias("node")).distinct()
-    summary = F.struct("label", "cell", (1 - 2 * (F.col("node") % 2)).alias("side"), "moments")
-    paths = siblings.join(nodes, ["query_id", "level", "node"])
-    return paths.groupBy("query_id", "block").agg(F.collect_list(summary).alias("others"))
-
-
-def _stand_ins(others: pa.StructArray) -> list[np.ndarray]:
-    """Label, score, weight, discount and side of the documents that reproduce the summaries' moments."""
-    label, cell, side = (others.field(name).to_numpy(zero_copy_only=False) for name in ("label", "cell", "side"))
-    moments = to_matrix(others.field("moments"))
-    far = np.isnan(cell)
-    angles = np.pi * (np.arange(_NODES) + 0.5) / _NODES
-    to_weights = np.cos(np.outer(np.arange(_NODES), angles)) * 2 / _NODES
-    to_weights[0] /= 2
-    spread = (
-        label[~far].repeat(_NODES),
-        ((cell[~far, None] + np.cos(angles) / 2) * _CELL_WIDTH).ravel(),
-        (moments[~far, :_NODES] @ to_weights).ravel(),
-        (moments[~far, _NODES:-1] @ to_weights).ravel(),
-        side[~far].repeat(_NODES),
-    )
-    lumped = label[far], moments[far, -1] / moments[far, 0], moments[far, 0], moments[far, _NODES], side[far]
-    return [np.concatenate(parts) for parts in zip(spread, lumped)]
+def _loss_terms(docs: Partners, partners: Partners) -> list[np.ndarray]:
+    worse = (partners.label < docs.label) * partners.weight
+    swapped = worse * (partners.rank < docs.rank)
+    losses = worse * np.logaddexp(0, partners.score - docs.score)
+    return [worse.sum(axis=1).round(), swapped.sum(axis=1).round(), losses.sum(axis=1)]
 
 
-def _pair_sums(
-    docs: DataFrame, terms: Callable, names: list[str], tie_break: Col, longest: int, block_docs: int
-) -> DataFrame:
-    """Add each document's `rank` and the sums that `terms(label, score, discount, partners)` computes for it.
+def _block_sums(terms: PairTerms, names: list[str], block_docs: int) -> Column:
+    """For a row of `PairedDocs._blocks`: the named sums of each of its documents."""
+    fields = ", ".join(f"{name}: double" for name in names)
 
-    `docs` has `n_docs`, its query's size, and `longest` is the largest of these.
-    """
-    keyed = docs.withColumns({"_worse": -F.col("score") + 0.0, "_tie": as_column(tie_break)})
-    entry = F.struct("_worse", "_tie", *docs.drop("query_id").columns)
-
-    def packed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("query_id", "block").agg(F.sort_array(F.collect_list(entry)).alias("docs"))
-
-    blocks = packed(keyed.where(F.col("n_docs") <= block_docs).withColumn("block", F.lit(0).cast("long")))
-    if longest > block_docs:
-        ranked = row_numbers(keyed.where(F.col("n_docs") > block_docs), ["query_id"], ["_worse", "_tie", "doc_id"])
-        ranked = checkpoint(ranked.withColumn("block", floor_div(F.col("rank") - 1, block_docs)))
-        spread = ranked.repartition(parallelism(docs.sparkSession), "query_id", "block")
-        blocks = union_all([blocks, packed(spread).join(_other_blocks(ranked, block_docs), ["query_id", "block"])])
-
-    @F.arrow_udf("array<struct<{}>>".format(", ".join(f"{name}: double" for name in names)))
-    def sums_over_partners(block: pa.Array, labels: pa.Array, scores: pa.Array, others: pa.Array) -> pa.Array:
-        labels, offsets = to_ragged(labels)
-        scores, _ = to_ragged(scores)
-        labels = labels.to_numpy()
-        scores = scores.to_numpy()
-        sums = np.zeros((len(names), offsets[-1]))
-        for number, start, end, summaries in zip(block.to_pylist(), offsets, offsets[1:], others):
-            label = labels[start:end]
-            score = scores[start:end]
-            rank = number * block_docs + 1 + np.arange(end - start)
-            discounts = 1 / np.log2(rank + 1)
-            partners = Partners(label, score, np.ones(len(rank)), discounts, np.sign(rank[:, None] - rank))
-            if summaries.is_valid:
-                *columns, side = _stand_ins(summaries.values)
-                sides = np.hstack([partners.side, np.broadcast_to(side, (len(rank), len(side)))])
-                partners = Partners(*map(np.concatenate, zip(partners, columns)), sides)
-            sums[:, start:end] = terms(label[:, None], score[:, None], discounts[:, None], partners)
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def sums_over_partners(blocks: pa.Array, labels: pa.Array, scores: pa.Array, others: pa.Array) -> pa.Array:
+        all_labels, offsets = to_ragged(labels)
+        label = all_labels.to_numpy()
+        score = to_ragged(scores)[0].to_numpy()
+        sums = np.zeros((len(names), len(label)))
+        for block, start, end, summaries in zip(blocks.to_pylist(), offsets, offsets[1:], others):
+            rank = block * block_docs + 1.0 + np.arange(end - start)
+            docs = Partners(label[start:end], score[start:end], rank, np.ones(len(rank)), 1 / np.log2(rank + 1))
+            partners = Partners.joined(docs, stand_ins(summaries.values)) if summaries.is_valid else docs
+            sums[:, start:end] = terms(docs.as_rows(), partners)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(list(sums), names))
 
-    others = F.col("others") if longest > block_docs else F.lit(None).cast("array<double>")
-    summed = blocks.withColumn(
-        "sums", sums_over_partners("block", F.col("docs.label").cast("array<double>"), "docs.score", others)
-    )
-    rows = summed.select("query_id", "block", F.posexplode(F.arrays_zip("docs", "sums")).alias("offset", "row"))
-    rank = F.col("block") * block_docs + F.col("offset") + 1
-    return rows.select("query_id", "row.docs.*", rank.alias("rank"), "row.sums.*").drop("_worse", "_tie")
-
+    return sums_over_partners("block", "docs.label", "docs.score", "others")
 
-def _with_sizes(docs: DataFrame) -> tuple[DataFrame, int]:
-    sized = checkpoint(with_group_facts(docs, ["query_id"], n_docs=F.count("*")))
-    return sized, sized.agg(F.max("n_docs")).first()[0] or 0
 
-
-def _lambda_terms(label: np.ndarray, score: np.ndarray, discounts: np.ndarray, partners: Partners) -> np.ndarray:
-    pull = 0.5 * (np.tanh((score - partners.score) / 2) - np.sign(label - partners.label))
-    discount_gap = partners.side * (partners.discount - partners.weight * discounts)
-    return (pull * np.abs(2.0**label - 2.0**partners.label) * discount_gap).sum(axis=1)
-
-
-class LambdaGradients(NamedTuple):
-    """NDCG-weighted pairwise gradients (Burges 2010). What doesn't depend on the scores is computed once."""
+class PairedDocs(NamedTuple):
+    """Documents with `n_docs`, the size of their query; `longest` is the largest of these."""
 
     docs: DataFrame
     longest: int
     block_docs: int
 
     @classmethod
-    def prepare(cls, docs: DataFrame, k: int = 10, block_docs: int = BLOCK_DOCS) -> "LambdaGradients":
-        return cls(*_with_sizes(attach(docs, ideal_dcg(docs, k), ["query_id"])), block_docs)
-
-    def at(self, scored: DataFrame) -> DataFrame:
-        """Add `rank` and `gradient` to the prepared documents with their current `score`."""
-        rows = scored.select(*self.docs.columns)
-        summed = _pair_sums(rows, _lambda_terms, ["gradient"], "doc_id", self.longest, self.block_docs)
-        return summed.withColumn("gradient", F.coalesce(F.try_divide("gradient", "ideal_dcg") + 0.0, F.lit(0.0)))
+    def of(cls, docs: DataFrame, block_docs: int = BLOCK_DOCS) -> "PairedDocs":
+        sized = checkpoint(with_group_facts(docs, ["query_id"], n_docs=F.count("*")))
+        return cls(sized, sized.agg(F.max("n_docs")).first()[0] or 0, block_docs)
+
+    @property
+    def has_long_queries(self) -> bool:
+        return self.longest > self.block_docs
+
+    def _blocks(self, tie_break: Col) -> DataFrame:
+        """One row per query and `block`, with its `docs` in rank order and the summary of the `others`."""
+        keyed = self.docs.withColumns({"_worse": 0.0 - F.col("score"), "_tie": as_column(tie_break)})
+        entry = F.struct("_worse", "_tie", *self.docs.drop("query_id").columns)
+        in_rank_order = F.sort_array(F.collect_list(entry)).alias("docs")
+        is_long = F.col("n_docs") > self.block_docs
+        short = keyed.where(~is_long).groupBy("query_id", F.lit(0).cast("long").alias("block")).agg(in_rank_order)
+        if not self.has_long_queries:
+            return short.withColumn("others", F.lit(None).cast("array<double>"))
+
+        ranked = row_numbers(keyed.where(is_long), ["query_id"], ["_worse", "_tie", "doc_id"])
+        ranked = checkpoint(ranked.withColumn("block", floor_div(F.col("rank") - 1, self.block_docs)))
+        return (
+            ranked.repartition(parallelism(ranked.sparkSession), "query_id", "block")
+            .groupBy("query_id", "block")
+            .agg(in_rank_order)
+            .join(other_blocks(ranked, self.block_docs), ["query_id", "block"])
+            .unionByName(short, allowMissingColumns=True)
+        )
+
+    def sums(self, terms: PairTerms, names: list[str], tie_break: Col) -> DataFrame:
+        """Add each document's `rank` and its sums of the terms over all documents of its query."""
+        return (
+            self._blocks(tie_break)
+            .withColumn("sums", _block_sums(terms, names, self.block_docs))
+            .select("query_id", "block", F.posexplode(F.arrays_zip("docs", "sums")).alias("offset", "row"))
+            .withColumn("rank", F.col("block") * self.block_docs + F.col("offset") + 1)
+            .select("query_id", "row.docs.*", "rank", "row.sums.*")
+            .drop("_worse", "_tie")
+        )
+
+
+def prepare_gradients(docs: DataFrame, k: int = 10, block_docs: int = BLOCK_DOCS) -> PairedDocs:
+    """What gradients need apart from the scores, so that a training loop computes it once."""
+    return PairedDocs.of(attach(docs, ideal_dcg(docs, k), ["query_id"]), block_docs)
+
+
+def current_gradients(prepared: PairedDocs) -> DataFrame:
+    summed = prepared.sums(_lambda_terms, ["gradient"], tie_break="doc_id")
+    return summed.withColumn("gradient", or_zero(F.try_divide("gradient", "ideal_dcg") + 0.0))
 
 
 def lambda_gradients(docs: DataFrame, k: int = 10, block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """Add every document's `rank` and its `gradient`, scaled by the query's ideal DCG@k. Scores must not be null."""
-    prepared = LambdaGradients.prepare(docs, k, block_docs)
-    return prepared.at(prepared.docs).select(*docs.columns, "rank", "gradient")
-
-
-def _loss_terms(label: np.ndarray, score: np.ndarray, _: np.ndarray, partners: Partners) -> list[np.ndarray]:
-    worse = (partners.label < label) * partners.weight
-    losses = worse * np.logaddexp(0, partners.score - score)
-    return [worse.sum(axis=1).round(), (worse * (partners.side > 0)).sum(axis=1).round(), losses.sum(axis=1)]
+    """Add every document's `rank` and its NDCG-weighted pairwise `gradient` (Burges 2010). Scores must not be null."""
+    return current_gradients(prepare_gradients(docs, k, block_docs)).select(*docs.columns, "rank", "gradient")
 
 
 def swapped_pairs(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -183,8 +129,8 @@ def swapped_pairs(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
 
     Tied scores are ranked by label here, so a worse document ranks ahead only if it scores strictly higher.
     """
-    sized, longest = _with_sizes(docs.select("query_id", "doc_id", "label", "score"))
-    sums = _pair_sums(sized, _loss_terms, ["ordered", "swapped", "loss"], -F.col("label"), longest, block_docs)
+    paired = PairedDocs.of(docs.select("query_id", "doc_id", "label", "score"), block_docs)
+    sums = paired.sums(_loss_terms, ["ordered", "swapped", "loss"], tie_break=-F.col("label"))
     return sums.groupBy("query_id").agg(
         F.sum(F.col("ordered").cast("long")).alias("ordered_pairs"),
         F.sum(F.col("swapped").cast("long")).alias("swapped_pairs"),

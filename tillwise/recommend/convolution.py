@@ -7,11 +7,11 @@ from tillwise.experiments.significance import mann_whitney
 from tillwise.functions.columns import clamp, sigmoid, softplus, stacked, total
 from tillwise.functions.hashing import uniform_vector
 from tillwise.functions.vectors import dot, vector_mean
+from tillwise.models.embeddings import node_of, vectors_of
 from tillwise.models.trees import fit_regressor, random_forest
 from tillwise.operators.relational import attach, union_all, with_group_facts
 from tillwise.recommend.algebra import SparseMatrix
 from tillwise.recommend.baselines import negative_samples
-from tillwise.recommend.contrastive import node_of, vectors_of
 from tillwise.recommend.factorisation import Factors
 from tillwise.recommend.social import degrees, symmetrize_edges
 from tillwise.session import parallelism, together
@@ -174,5 +174,5 @@ def neighbourhood_rating_model(
     frequencies = with_group_facts(edges.where(training).groupBy("rating").count(), [], commonest=F.max("count"))
     learner = random_forest(depth=6, min_leaf=10, features="onethird", seed=seed)
     examples = described.where(training).join(frequencies, "rating")
-    model = fit_regressor(examples, names, "rating", learner, weight=F.col("commonest") / F.col("count"))
+    model = fit_regressor(examples, sides, names, "rating", learner, weight=F.col("commonest") / F.col("count"))
     return model.transform(described).select(*edges.columns, clamp("prediction", 0.0, 5.0).alias("predicted_rating"))

@@ -4,8 +4,9 @@ Each level is one pass: tasks total their rows by tree, node, feature, bin and a
 up, and the splits are chosen from a histogram whose size depends on the model's settings, not on the data.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tillwise.functions.hashing import draw_table, poisson_cdf, seeded_hash, tab
 from tillwise.functions.vectors import to_matrix
 from tillwise.models.saving import Fitted
 from tillwise.models.trees import MISSING, HeapTrees
+from tillwise.operators.sampling import bounded_sample
 from tillwise.sources.storage import checkpoint
 
 BINS = 32
@@ -30,15 +32,6 @@ def _feature_array(features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
-def _descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
-    """Each row's node after `levels` steps down one tree, counted from the left of that level."""
-    node = np.ones(len(x), dtype=np.int64)
-    rows = np.arange(len(x))
-    for _ in range(levels):
-        node = 2 * node + (x[rows, feature[node]] > threshold[node])
-    return node - 2**levels
-
-
 @dataclass(frozen=True)
 class UpliftForest(Fitted):
     features: list[str]
@@ -48,49 +41,103 @@ class UpliftForest(Fitted):
         return df.withColumn("uplift", self.trees.total(_feature_array(self.features)) / len(self.trees.leaf))
 
 
+def _euclidean(means: np.ndarray) -> np.ndarray:
+    return (means[..., 1] - means[..., 0]) ** 2
+
+
+def _kullback_leibler(means: np.ndarray) -> np.ndarray:
+    control, treated = np.moveaxis(means.clip(1e-6, 1 - 1e-6), -1, 0)
+    return treated * np.log(treated / control) + (1 - treated) * np.log((1 - treated) / (1 - control))
+
+
+# Each compares the control and the treated mean, which lie along the last axis.
+DIVERGENCES = {"euclidean": _euclidean, "kl": _kullback_leibler}
+
+
+class _SplitRule(NamedTuple):
+    divergence: Callable[[np.ndarray], np.ndarray]
+    max_features: int
+    min_leaf: int
+    min_arm: int
+    shrinkage: float
+    random: np.random.Generator
+
+    def choose(self, counts: np.ndarray, totals: np.ndarray, parent: np.ndarray) -> tuple[int, int, np.ndarray] | None:
+        """From one node's histogram by feature, bin and arm: the feature, the last left bin and both sides' means."""
+
+        def by_side(cells: np.ndarray) -> np.ndarray:
+            left = cells.cumsum(axis=1)[:, :-1]
+            return np.stack([left, cells.sum(axis=1, keepdims=True) - left])
+
+        arm_sizes = by_side(counts)
+        sizes = arm_sizes.sum(axis=-1)
+        means = (by_side(totals) + self.shrinkage * parent) / np.maximum(arm_sizes + self.shrinkage, 1e-12)
+        after = (sizes * self.divergence(means)).sum(axis=0) / np.maximum(sizes.sum(axis=0), 1)
+
+        offered = self.random.permutation(len(counts))[:, None] < self.max_features
+        large_enough = (sizes >= self.min_leaf).all(axis=0) & (arm_sizes >= self.min_arm).all(axis=(0, -1))
+        gain = np.where(offered & large_enough, after - self.divergence(parent), 0)
+        feature, cut = np.unravel_index(gain.argmax(), gain.shape)
+        return (feature, cut, means[:, feature, cut]) if gain[feature, cut] > 0 else None
+
+
+def _descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
+    """Each row's node after `levels` steps down one tree, counted from the left of that level."""
+    node = np.ones(len(x), dtype=np.int64)
+    for _ in range(levels):
+        node = 2 * node + (x[np.arange(len(x)), feature[node]] > threshold[node])
+    return node - 2**levels
+
+
 def _histogram(
-    rows: DataFrame, edges: np.ndarray, feature: np.ndarray, threshold: np.ndarray, trees: range, level: int
+    rows: DataFrame, edges: np.ndarray, feature: np.ndarray, threshold: np.ndarray, level: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Bootstrap-weighted counts and outcome totals, indexed by tree, node, feature, bin and arm."""
-    shape = (len(trees), 2**level, len(edges), BINS, 2)
-    per_tree = int(np.prod(shape[1:]))
+    trees, width = len(feature), len(edges)
+    per_node = width * BINS * 2
 
     def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, len(trees), per_tree))
-        bag = draw_table(poisson_cdf(1.0))
+        counts, totals = np.zeros((2, trees, per_node << level))
+        bootstrap = draw_table(poisson_cdf(1.0))
         for batch in batches:
             x = to_matrix(batch["x"])
-            w = batch["w"].to_numpy()
-            y = batch["y"].to_numpy()
+            y = batch["y"].to_numpy().repeat(width)
             bins = np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(edges, x.T)])
-            in_node = (np.arange(len(edges)) * BINS + bins) * 2 + w[:, None]
-            weights = table_draws(bag, batch["lottery"].to_numpy(), len(feature))
-            for slot, tree in enumerate(trees):
-                node = _descend(x, feature[tree], threshold[tree], level)
-                cells = (node[:, None] * (len(edges) * BINS * 2) + in_node).ravel()
-                for part, amounts in enumerate((weights[:, tree], weights[:, tree] * y)):
-                    sums[part, slot] += np.bincount(cells, amounts.repeat(len(edges)), per_tree)
-        filled = np.flatnonzero(sums[0])
-        yield pa.record_batch({"cell": filled, "n": sums[0].ravel()[filled], "y": sums[1].ravel()[filled]})
+            within_node = (np.arange(width) * BINS + bins) * 2 + batch["w"].to_numpy()[:, None]
+            for tree, drawn in enumerate(table_draws(bootstrap, batch["lottery"].to_numpy(), trees).T):
+                cells = (_descend(x, feature[tree], threshold[tree], level)[:, None] * per_node + within_node).ravel()
+                weights = drawn.repeat(width)
+                counts[tree] += np.bincount(cells, weights, per_node << level)
+                totals[tree] += np.bincount(cells, weights * y, per_node << level)
+        filled = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": filled, "n": counts.flat[filled], "y": totals.flat[filled]})
 
     partial = rows.mapInArrow(partial_totals, "cell bigint, n double, y double")
-    cells = partial.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("y").alias("y")).toArrow()
-    counts, totals = np.zeros(shape), np.zeros(shape)
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    totals.flat[cells["cell"].to_numpy()] = cells["y"].to_numpy()
+    summed = partial.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("y").alias("y")).toArrow()
+    counts, totals = np.zeros((2, trees, 2**level, width, BINS, 2))
+    counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+    totals.flat[summed["cell"].to_numpy()] = summed["y"].to_numpy()
     return counts, totals
 
 
-def _euclidean(means: np.ndarray) -> np.ndarray:
-    return (means[..., 1] - means[..., 0]) ** 2
-
-
-def _kullback_leibler(means: np.ndarray) -> np.ndarray:
-    control, treated = np.moveaxis(means.clip(1e-6, 1 - 1e-6), -1, 0)
-    return treated * np.log(treated / control) + (1 - treated) * np.log((1 - treated) / (1 - control))
-
-
-DIVERGENCES = {"euclidean": _euclidean, "kl": _kullback_leibler}
+def _grow(rows: DataFrame, edges: np.ndarray, trees: int, depth: int, rule: _SplitRule) -> HeapTrees:
+    feature = np.zeros((trees, 2**depth), dtype=np.int64)
+    threshold = np.full((trees, 2**depth), np.inf)
+    arm_means = np.zeros((trees, 2 ** (depth + 1), 2))
+    for level in range(depth):
+        counts, totals = _histogram(rows, edges, feature, threshold, level)
+        if level == 0:
+            arm_means[:, 1] = totals[:, 0, 0].sum(axis=1) / np.maximum(counts[:, 0, 0].sum(axis=1), 1)
+        for tree, offset in np.ndindex(trees, 2**level):
+            node = 2**level + offset
+            side_means = arm_means[tree, node]
+            if split := rule.choose(counts[tree, offset], totals[tree, offset], arm_means[tree, node]):
+                column, cut, side_means = split
+                feature[tree, node] = column
+                threshold[tree, node] = edges[column, cut]
+            arm_means[tree, [2 * node, 2 * node + 1]] = side_means
+    effect = arm_means[:, 2**depth :, 1] - arm_means[:, 2**depth :, 0]
+    return HeapTrees(feature.tolist(), threshold.tolist(), effect.tolist())
 
 
 def fit_uplift_forest(
@@ -111,45 +158,22 @@ def fit_uplift_forest(
 
     A node considers `max_features` random features. Its arm means are pulled towards its parent's as if by
     `shrinkage` more customers. Each side needs `min_leaf` customers, `min_arm` of them in each arm.
+    Bin edges come from a bounded sample, as in MLlib's trees; every row counts in the histograms.
     """
     require(criterion in DIVERGENCES, f"unknown criterion {criterion!r}; choose from {sorted(DIVERGENCES)}")
     require(trees > 0 and 0 < depth <= 12, "a forest needs at least one tree and a depth from 1 to 12")
-    columns = _feature_array(features).alias("x"), seeded_hash(f"{seed}:bag", key).alias("lottery")
-    rows = checkpoint(df.dropna(subset=["w", "y"]).select("w", F.col("y").cast("double"), *columns))
-    sample = rows.orderBy("lottery").limit(_ROWS_FOR_BIN_EDGES).select("x").toArrow()["x"]
+    known = df.dropna(subset=["w", "y"])
+    rows = checkpoint(known.select(key, "w", F.col("y").cast("double"), _feature_array(features).alias("x")))
+    sample = bounded_sample(rows, [key], _ROWS_FOR_BIN_EDGES, seed).select("x").toArrow()["x"]
     if len(sample) == 0:
         raise ValueError("an uplift forest can't be fitted on an empty table")
     edges = np.quantile(to_matrix(sample), np.arange(1, BINS) / BINS, axis=0, method="lower").T
 
-    feature = np.zeros((trees, 2**depth), dtype=np.int64)
-    threshold = np.full((trees, 2**depth), np.inf)
-    effect = np.zeros((trees, 2**depth))
-    random = np.random.default_rng(seed)
-    divergence = DIVERGENCES[criterion]
-
-    def split(counts: np.ndarray, totals: np.ndarray, parent: np.ndarray) -> tuple[int, float, np.ndarray]:
-        """One node's feature and threshold, and both children's arm means."""
-        left = counts.cumsum(1)[:, :-1], totals.cumsum(1)[:, :-1]
-        n, y = (np.stack([part, whole.sum(1, keepdims=True) - part]) for part, whole in zip(left, (counts, totals)))
-        means = (y + shrinkage * parent) / np.maximum(n + shrinkage, 1e-12)
-        gain = (n.sum(-1) * divergence(means)).sum(0) / max(counts[0].sum(), 1) - divergence(parent)
-        offered = random.permutation(len(edges)) < max_features
-        gain[~((n.sum(-1) >= min_leaf).all(0) & (n >= min_arm).all((0, -1)) & offered[:, None])] = 0
-        column, cut = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[column, cut] <= 0:
-            return 0, np.inf, np.stack([parent, parent])
-        return column, edges[column, cut], means[:, column, cut]
-
-    together = max(1, _CELLS_PER_PASS // (2**depth * len(edges) * BINS))
-    for group in (range(first, min(first + together, trees)) for first in range(0, trees, together)):
-        means = np.zeros((len(group), 2 ** (depth + 1), 2))
-        for level in range(depth):
-            counts, totals = _histogram(rows, edges, feature, threshold, group, level)
-            if level == 0:
-                means[:, 1] = totals[:, 0, 0].sum(1) / np.maximum(counts[:, 0, 0].sum(1), 1)
-            for slot, offset in np.ndindex(len(group), 2**level):
-                tree, node = group[slot], 2**level + offset
-                chosen = split(counts[slot, offset], totals[slot, offset], means[slot, node])
-                feature[tree, node], threshold[tree, node], means[slot, 2 * node : 2 * node + 2] = chosen
-        effect[group] = means[:, 2**depth :, 1] - means[:, 2**depth :, 0]
-    return UpliftForest(list(features), HeapTrees(feature.tolist(), threshold.tolist(), effect.tolist()))
+    rule = _SplitRule(DIVERGENCES[criterion], max_features, min_leaf, min_arm, shrinkage, np.random.default_rng(seed))
+    # Many deep trees grow in several groups, which bounds the histogram.
+    per_group = max(1, _CELLS_PER_PASS // (2**depth * len(edges) * BINS))
+    groups = []
+    for first in range(0, trees, per_group):
+        bagged = rows.select("w", "y", "x", seeded_hash(f"{seed}:bag:{first}", key).alias("lottery"))
+        groups.append(_grow(bagged, edges, min(per_group, trees - first), depth, rule))
+    return UpliftForest(list(features), HeapTrees.together(groups))

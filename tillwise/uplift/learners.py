@@ -50,7 +50,7 @@ class MetaLearner(Fitted):
 @MODELS.register("s_learner")
 def s_learner(df: DataFrame, features: Sequence[str], key: str, *, base: Base = None) -> MetaLearner:
     """One model with the treatment as a feature, asked about both treatments."""
-    model = fit_regressor(df.withColumn("_w", F.col("w")), [*features, "_w"], "y", _learner(base))
+    model = fit_regressor(df.withColumn("_w", F.col("w")), [key], [*features, "_w"], "y", _learner(base))
     return MetaLearner([model, model], [-1.0, 1.0], [0, 1])
 
 
@@ -58,12 +58,12 @@ def s_learner(df: DataFrame, features: Sequence[str], key: str, *, base: Base =
 def t_learner(df: DataFrame, features: Sequence[str], key: str, *, base: Base = None) -> MetaLearner:
     """The difference of one model per arm."""
     arms = [df.where(F.col("w") == w) for w in (0, 1)]
-    models = concurrently(df.sparkSession, lambda arm: fit_regressor(arm, features, "y", _learner(base)), arms)
+    models = concurrently(df.sparkSession, lambda arm: fit_regressor(arm, [key], features, "y", _learner(base)), arms)
     return MetaLearner(models, [-1.0, 1.0])
 
 
 def cross_imputed(
-    df: DataFrame, outcomes: MetaLearner, base: Base = None, propensity: float | None = 0.5
+    df: DataFrame, key: str, outcomes: MetaLearner, base: Base = None, propensity: float | None = 0.5
 ) -> MetaLearner:
     """The X-learner's second stage, on top of a fitted T-learner."""
 
@@ -71,7 +71,7 @@ def cross_imputed(
         other_arm = outcomes.models[1 - w]
         imputed = other_arm.transform(df.where(F.col("w") == w), "_otherwise")
         return fit_regressor(
-            imputed, other_arm.features, (2 * w - 1) * (F.col("y") - F.col("_otherwise")), _learner(base)
+            imputed, [key], other_arm.features, (2 * w - 1) * (F.col("y") - F.col("_otherwise")), _learner(base)
         )
 
     share = df.agg(F.avg("w")).first()[0] if propensity is None else propensity
@@ -83,7 +83,7 @@ def x_learner(
     df: DataFrame, features: Sequence[str], key: str, *, base: Base = None, propensity: float | None = 0.5
 ) -> MetaLearner:
     """A blend of two models of the effects imputed from the other arm. No `propensity` means the treated share."""
-    return cross_imputed(df, t_learner(df, features, key, base=base), base, propensity)
+    return cross_imputed(df, key, t_learner(df, features, key, base=base), base, propensity)
 
 
 @MODELS.register("r_learner")
@@ -94,10 +94,11 @@ def r_learner(
     fold = uniform_index(folds, f"{seed}:cross-fit", key)
 
     def residuals(held_out: int) -> DataFrame:
-        model = fit_regressor(df.where(fold != held_out), features, "y", _learner(base))
+        model = fit_regressor(df.where(fold != held_out), [key], features, "y", _learner(base))
         return model.transform(df.where(fold == held_out), "_expected")
 
     crossed = union_all(concurrently(df.sparkSession, residuals, range(folds)))
     surprise = F.col("w") - (df.agg(F.avg("w")).first()[0] or 0.0)
     effect = F.try_divide(F.col("y") - F.col("_expected"), surprise)
-    return MetaLearner([fit_regressor(crossed, features, effect, _learner(base), weight=surprise**2)], [1.0])
+    model = fit_regressor(crossed, [key], features, effect, _learner(base), weight=surprise**2)
+    return MetaLearner([model], [1.0])
