@@ -51,6 +51,6 @@ def running_analyses(request, spark, untidy_dir):
 @pytest.fixture
 def db(request, running_analyses, untidy_dir):
     """DuckDB over the tables, with the marked analysis's rows as the view `result`."""
-    connection = duck(untidy_dir)
-    connection.register("result", running_analyses[request.node.get_closest_marker("analysis").args[0]].result())
-    return connection
+    (name,) = request.node.get_closest_marker("analysis").args
+    with duck(untidy_dir) as connection:
+        yield connection.register("result", running_analyses[name].result())

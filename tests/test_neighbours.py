@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of
-from tillwise.neighbours.hybrid import DISTANCES, HybridDistance
+from tillwise.neighbours.hybrid import DISTANCES, HybridDistance, collect_tags, hybrid_neighbours
 from tillwise.neighbours.join import knn_join
 from tillwise.recommend import content, social
 
@@ -122,7 +122,11 @@ def test_content_distances_equal_those_of_the_dense_vectors(table, distance):
     dense = np.hstack([random.normal(size=(40, 3)), random.random((40, 12)) * (random.random((40, 12)) < 0.2)])
     dense[0] = 0
     rows = [
-        (i, row[:3], [{"code": code - 5, "weight": x} for code, x in enumerate(row[3:]) if x] or None)
+        (
+            i,
+            row[:3],
+            [{"code": code - 5, "weight": x, "is_rare": code > 3} for code, x in enumerate(row[3:]) if x] or None,
+        )
         for i, row in enumerate(dense.tolist())
     ]
     measure = {
@@ -131,6 +135,15 @@ def test_content_distances_equal_those_of_the_dense_vectors(table, distance):
         "l2": MEASURES["l2"][1],
     }[distance]
     scores = {i: {j: float(measure(a, b)) for j, b in enumerate(dense) if i != j} for i, a in enumerate(dense)}
-    features = table(rows, f"{POINT}, tags array<struct<code: bigint, weight: double>>")
+    features = table(rows, f"{POINT}, tags array<struct<code: bigint, weight: double, is_rare: boolean>>")
     found = knn_join(features, features, 4, HybridDistance(distance), exclude_self=True, tile_rows=30)
     assert_same_rows(found, ranked(scores, 4, sign=1))
+
+
+def test_a_shared_rare_tag_is_found_in_any_cell(table):
+    random = np.random.default_rng(5)
+    dense = table(list(enumerate(random.normal(size=(300, 3)).tolist())), POINT)
+    entries = [(i, code, 9.0) for i in range(300) for code in (i // 2, -1)]
+    rows = dense.join(collect_tags(table(entries, "id bigint, code bigint, weight double"), cell_rows=10), "id")
+    found = hybrid_neighbours(rows, rows, 1, "l2", probes=1, cell_rows=10)
+    assert rows_of(found, "id", "neighbour_id") == [(i, i ^ 1) for i in range(300)]

@@ -14,8 +14,9 @@ from tillwise.functions.distributions import student_p
 from tillwise.functions.hashing import Seed
 from tillwise.models.ridge import as_square, fit_ridge, linear_prediction, normal_equations, r_squared, solve_ridge
 from tillwise.operators.ordered import row_numbers
-from tillwise.operators.relational import Keys, attach, named, numbered, with_group_facts
+from tillwise.operators.relational import Keys, attach, build_side, named, numbered, with_group_facts
 from tillwise.operators.sampling import random_label
+from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint
 
 _HABIT_DAYS = 91
@@ -81,12 +82,10 @@ def spend_with_predicted_covariate(enrolled: DataFrame, shoppers: DataFrame, rec
     """
     calendar = enrolled.groupBy("experiment_id").agg(F.min(F.struct("start_day", "n_offer_days")).alias("period"))
     calendar = checkpoint(row_numbers(calendar.select("experiment_id", "period.*"), [], ["experiment_id"], "number"))
-    everyone = (
-        numbered(shoppers.select("customer_id"), "number", calendar.count())
-        .join(calendar, "number")
-        .drop("number")
-    )
-    outsiders = everyone.join(enrolled, ["experiment_id", "customer_id"], "left_anti")
+    count, longest_name = calendar.agg(F.count("*"), or_zero(F.max(F.octet_length("experiment_id")))).first()
+    spread = shoppers.select("customer_id").repartition(parallelism(shoppers.sparkSession), "customer_id")
+    everyone = numbered(spread, "number", count).join(build_side(calendar, count, longest_name + 64), "number")
+    outsiders = everyone.drop("number").join(enrolled, ["experiment_id", "customer_id"], "left_anti")
 
     start = F.col("start_day")
     periods = {"": during(), "recent_": before(), "usual_": (start - _HABIT_DAYS, start)}

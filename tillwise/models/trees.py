@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from itertools import chain
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import Col, as_column, literal_array, row_sum
+from tillwise.functions.columns import Col, as_column, row_sum
+from tillwise.functions.vectors import to_matrix
 from tillwise.models.saving import Fitted
 from tillwise.operators.sampling import training_layout
 from tillwise.session import concurrently
@@ -153,6 +156,14 @@ def cv_ensemble(
     return FoldEnsemble(concurrently(df.sparkSession, fit, range(1, folds + 1)))
 
 
+def descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
+    """Each row's node after `levels` steps down one of the `HeapTrees`, counted from the left of that level."""
+    node = np.ones(len(x), dtype=np.int64)
+    for _ in range(levels):
+        node = 2 * node + (x[np.arange(len(x)), feature[node]] > threshold[node])
+    return node - 2**levels
+
+
 @dataclass(frozen=True)
 class HeapTrees(Fitted):
     """Complete binary trees of one depth, one list per tree.
@@ -171,25 +182,13 @@ class HeapTrees(Fitted):
         return cls(*(list(chain(*part)) for part in parts))
 
     def total(self, values: Col) -> Column:
-        """The sum of the trees' predictions for an array of features. The plan doesn't grow with the trees."""
-        width = len(self.leaf[0])
-        starts = literal_array(range(0, width * len(self.leaf), width), "int")
-        levels = literal_array(range(width.bit_length() - 1), "int")
-        arrays = F.struct(
-            as_column(values).alias("x"),
-            literal_array(chain(*self.feature), "int").alias("feature"),
-            literal_array(chain(*self.threshold)).alias("threshold"),
-            literal_array(chain(*self.leaf)).alias("leaf"),
-        )
-
-        def predict(row: Column, start: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                return 2 * node + (row.x[row.feature[start + node]] > row.threshold[start + node]).cast("int")
-
-            return row.leaf[start + F.aggregate(levels, F.lit(1), descend) - width]
-
-        def vote(row: Column) -> Column:
-            return F.aggregate(starts, F.lit(0.0), lambda so_far, start: so_far + predict(row, start))
-
-        # As a lambda's argument the arrays are evaluated once per row instead of once per node.
-        return F.transform(F.array(arrays), vote)[0]
+        """The sum of the trees' predictions for an array of features."""
+        trees = [tuple(map(np.array, tree)) for tree in zip(self.feature, self.threshold, self.leaf)]
+        depth = len(self.leaf[0]).bit_length() - 1
+
+        @F.arrow_udf("double")
+        def sum_of_trees(rows: pa.Array) -> pa.Array:
+            x = to_matrix(rows)
+            return pa.array(sum(leaf[descend(x, feature, threshold, depth)] for feature, threshold, leaf in trees))
+
+        return sum_of_trees(values)

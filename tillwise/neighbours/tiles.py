@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import literal_array
@@ -115,16 +115,22 @@ class TileSearch(NamedTuple):
         tiles = parts * shards
         number = _of_cell(tiles.cumsum() - tiles) + F.col("part") * _of_cell(shards) + F.col("shard")
         tasks = min(int(tiles.sum()), 4 * parallelism(queries.sparkSession))
+        return self._best_per_tile(visits, items, number, tasks)
 
-        def by_tile(side: DataFrame):
-            # Fresh column identities let the two sides come from the same table.
-            numbered = side.toDF(*side.columns).withColumn("tile", number.cast("int"))
-            return numbered.repartitionById(tasks, "tile").groupBy("tile")
+    def run_in_buckets(self, queries: DataFrame, items: DataFrame, buckets: Column) -> DataFrame:
+        """The best k of every bucket in a query's array of `buckets`. The caller must keep buckets small."""
+        return self._best_per_tile(queries, items, F.explode(buckets), parallelism(queries.sparkSession))
 
+    def _best_per_tile(self, queries: DataFrame, items: DataFrame, tile: Column, tasks: int) -> DataFrame:
         settings = self.k, self.metric, self.exclude_self
 
         def search_tile(its_queries: pa.Table, its_items: pa.Table) -> pa.Table:
             return _best_in_tile(its_queries, its_items, *settings)
 
-        schema = f"id {dict(visits.dtypes)['id']}, rank int, neighbour_id {dict(items.dtypes)['id']}, cost double"
-        return by_tile(visits).cogroup(by_tile(items)).applyInArrow(search_tile, schema)
+        def by_tile(side: DataFrame) -> GroupedData:
+            # Fresh column identities let the two sides come from the same table.
+            numbered = side.toDF(*side.columns).withColumn("tile", tile).withColumn("tile", F.col("tile").cast("int"))
+            return numbered.repartitionById(tasks, "tile").groupBy("tile")
+
+        schema = f"id {dict(queries.dtypes)['id']}, rank int, neighbour_id {dict(items.dtypes)['id']}, cost double"
+        return by_tile(queries).cogroup(by_tile(items)).applyInArrow(search_tile, schema)

@@ -66,7 +66,7 @@ def title_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title, the best-rated other titles and as many random ones: what a content model must beat."""
     titles = load(spark, data_dir, "titles")
     best = content.top_rated_items(titles).withColumnsRenamed({"similar_id": "top_rated_id", "rating": "top_rating"})
-    return best.join(content.random_items(titles).withColumnRenamed("similar_id", "random_id"), ["title_id", "rank"])
+    return content.random_items(titles, slots=best).withColumnRenamed("similar_id", "random_id")
 
 
 def similar_titles_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

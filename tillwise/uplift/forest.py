@@ -17,7 +17,7 @@ from tillwise.config import require
 from tillwise.functions.hashing import draw_table, poisson_cdf, seeded_hash, table_draws
 from tillwise.functions.vectors import to_matrix
 from tillwise.models.saving import Fitted
-from tillwise.models.trees import MISSING, HeapTrees
+from tillwise.models.trees import MISSING, HeapTrees, descend
 from tillwise.operators.sampling import bounded_sample
 from tillwise.sources.storage import checkpoint
 
@@ -81,14 +81,6 @@ class _SplitRule(NamedTuple):
         return (feature, cut, means[:, feature, cut]) if gain[feature, cut] > 0 else None
 
 
-def _descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
-    """Each row's node after `levels` steps down one tree, counted from the left of that level."""
-    node = np.ones(len(x), dtype=np.int64)
-    for _ in range(levels):
-        node = 2 * node + (x[np.arange(len(x)), feature[node]] > threshold[node])
-    return node - 2**levels
-
-
 def _histogram(
     rows: DataFrame, edges: np.ndarray, feature: np.ndarray, threshold: np.ndarray, level: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +97,7 @@ def _histogram(
             bins = np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(edges, x.T)])
             within_node = (np.arange(width) * BINS + bins) * 2 + batch["w"].to_numpy()[:, None]
             for tree, drawn in enumerate(table_draws(bootstrap, batch["lottery"].to_numpy(), trees).T):
-                cells = (_descend(x, feature[tree], threshold[tree], level)[:, None] * per_node + within_node).ravel()
+                cells = (descend(x, feature[tree], threshold[tree], level)[:, None] * per_node + within_node).ravel()
                 weights = drawn.repeat(width)
                 counts[tree] += np.bincount(cells, weights, per_node << level)
                 totals[tree] += np.bincount(cells, weights * y, per_node << level)
