@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
+from tillwise.models.network import list_gradient
 from tillwise.ranking import lambdamart, listnet, metrics, pairwise
 
 DOCS = "query_id bigint, doc_id bigint, label int, score double"
@@ -44,21 +45,22 @@ def docs(table, lists):
     return table(rows, DOCS)
 
 
-@pytest.mark.parametrize("block_docs", [1024, 16])
-def test_gradients_equal_the_sum_over_all_pairs(docs, lists, block_docs):
+@pytest.mark.parametrize("block_docs, scheme", [(1024, "exp2"), (16, "exp2"), (1024, "linear")])
+def test_gradients_equal_the_sum_over_all_pairs(docs, lists, block_docs, scheme):
     expected = []
     for query, (label, score) in lists.items():
         rank = np.argsort(np.argsort(-score, kind="stable")) + 1
-        best = np.sort(label)[::-1][:10]
-        ideal = ((2.0**best - 1) / np.log2(np.arange(len(best)) + 2)).sum()
-        discount, gain = 1 / np.log2(rank + 1), 2.0**label
+        gain = 2.0**label - 1 if scheme == "exp2" else label
+        best = np.sort(gain)[::-1][:10]
+        ideal = (best / np.log2(np.arange(len(best)) + 2)).sum()
+        discount = 1 / np.log2(rank + 1)
         pull = 0.5 * (1 - np.sign(label[:, None] - label)) - np.exp(-np.logaddexp(0, score[:, None] - score))
         gradient = (
             (pull * np.abs(gain[:, None] - gain) * np.abs(discount[:, None] - discount)).sum(axis=1) / (ideal or 1)
         )
         expected += zip(range(1000 * query, 1000 * query + len(rank)), rank.tolist(), gradient.tolist())
     assert_same_rows(
-        pairwise.lambda_gradients(docs, block_docs=block_docs).select("doc_id", "rank", "gradient"), expected, 1e-11
+        pairwise.lambda_gradients(docs, 10, scheme, block_docs).select("doc_id", "rank", "gradient"), expected, 1e-11
     )
 
 
@@ -87,7 +89,7 @@ def test_the_listwise_gradient_matches_finite_differences():
         return np.log(np.exp(scores).sum()) - np.exp(labels) @ scores / np.exp(labels).sum()
 
     numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(20)]
-    assert listnet.list_gradient(weights, 4, x, labels) == pytest.approx(numeric, abs=1e-7)
+    assert list_gradient(weights, 4, x, labels) == pytest.approx(numeric, abs=1e-7)
 
 
 def test_rankers_learn_with_one_query_holding_most_documents(table):

@@ -66,7 +66,7 @@ def listnet_ranker(spark: SparkSession, data_dir: str, output: str | None = None
         spark, [{"pass": number, "test_ndcg_10": value} for number, value in enumerate(history, 1)], f"{output}/quality"
     )
     save_model(spark, model, f"{output}/model")
-    return model.score_scaled(test).select("doc_id", "query_id", "label", "score")
+    return test.select("doc_id", "query_id", "label", model.network.score("features").alias("score"))
 
 
 def lambdamart_ranker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

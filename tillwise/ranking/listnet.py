@@ -1,19 +1,12 @@
-"""ListNet (Cao et al. 2007): a small network trained on the softmax over each query's documents.
+"""ListNet (Cao et al. 2007): a small network trained on the softmax over each query's documents."""
 
-In a pass every partition runs Adam over its own queries, and the partitions' weights are then averaged.
-A pass is one Spark job, and only the network's few hundred weights leave the executors.
-"""
+from dataclasses import dataclass
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.hashing import uniform_index
-from tillwise.functions.vectors import to_matrix, to_ragged
+from tillwise.models.network import Network
 from tillwise.models.saving import Fitted
 from tillwise.operators.relational import with_group_facts
 from tillwise.operators.sampling import training_layout
@@ -25,71 +18,14 @@ from tillwise.sources.storage import checkpoint
 LIST_DOCS = 1024
 
 
-def _layers(weights: np.ndarray, hidden: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return weights[: -2 * hidden].reshape(-1, hidden), weights[-2 * hidden : -hidden], weights[-hidden:]
-
-
-def _softmax(values: np.ndarray) -> np.ndarray:
-    powers = np.exp(values - values.max())
-    return powers / powers.sum()
-
-
-def list_gradient(weights: np.ndarray, hidden: int, x: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The gradient of one list's cross-entropy with respect to all weights."""
-    inner, bias, outer = _layers(weights, hidden)
-    units = np.maximum(x @ inner + bias, 0)
-    by_score = _softmax(units @ outer) - _softmax(labels)
-    by_unit = np.outer(by_score, outer) * (units > 0)
-    return np.concatenate([(x.T @ by_unit).ravel(), by_unit.sum(axis=0), by_score @ units])
-
-
 @dataclass(frozen=True)
 class ListNet(Fitted):
     dimension: int
-    hidden: int
-    weights: list[float]
-
-    def score_scaled(self, docs: DataFrame) -> DataFrame:
-        inner, bias, outer = _layers(np.array(self.weights), self.hidden)
-
-        @F.arrow_udf("double")
-        def network_score(features: pa.Array) -> pa.Array:
-            return pa.array(np.maximum(to_matrix(features) @ inner + bias, 0) @ outer)
-
-        return docs.withColumn("score", network_score("features"))
+    network: Network
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return self.score_scaled(scale_within_group(df, ["query_id"], "features", self.dimension))
-
-
-def _train_pass(lists: DataFrame, model: ListNet, rate: float) -> ListNet:
-    start = np.array(model.weights)
-    hidden = model.hidden
-
-    def run_adam(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = start.copy()
-        momentum = 0.0
-        energy = 0.0
-        steps = 0
-        for batch in batches:
-            docs, offsets = to_ragged(batch["docs"])
-            x = to_matrix(docs.field("features"))
-            labels = docs.field("label").to_numpy().astype(float)
-            for rows in map(slice, offsets, offsets[1:]):
-                gradient = list_gradient(weights, hidden, x[rows], labels[rows])
-                steps = steps + 1
-                momentum = 0.9 * momentum + 0.1 * gradient
-                energy = 0.999 * energy + 0.001 * gradient**2
-                size = rate / np.sqrt(1 + steps / 100)
-                weights -= size * momentum / (1 - 0.9**steps) / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-8)
-        if steps:
-            yield pa.record_batch(
-                {"index": np.arange(len(weights)), "weight": weights, "steps": np.full(len(weights), steps)}
-            )
-
-    local = lists.mapInArrow(run_adam, "index bigint, weight double, steps bigint")
-    averaged = local.groupBy("index").agg(F.sum(F.col("weight") * F.col("steps")) / F.sum("steps")).collect()
-    return replace(model, weights=[weight for _, weight in sorted(averaged)] or model.weights)
+        scaled = scale_within_group(df, ["query_id"], "features", self.dimension)
+        return scaled.withColumn("score", self.network.score("features"))
 
 
 def fit_listnet(
@@ -101,17 +37,18 @@ def fit_listnet(
     rate: float = 0.01,
     seed: int = 0,
 ) -> tuple[ListNet, list[float | None]]:
-    """The network, and the mean NDCG@10 of `valid` after each pass. Features must be scaled within queries."""
-    sized = with_group_facts(train, ["query_id"], _docs=F.count("*"))
-    part = uniform_index(F.ceil(F.col("_docs") / LIST_DOCS), f"{seed}:list", "doc_id")
-    docs = F.sort_array(F.collect_list(F.struct("doc_id", "label", "features"))).alias("docs")
-    lists = sized.groupBy("query_id", part.alias("part")).agg(docs)
-    lists = checkpoint(training_layout(lists, ["query_id", "part"], train.count()).select("docs"))
-
-    start = np.random.default_rng(seed).uniform(-1, 1, (dimension + 2) * hidden) / np.sqrt(max(dimension, hidden))
-    model = ListNet(dimension, hidden, start.tolist())
+    """The ranker, and the mean NDCG@10 of `valid` after each pass. Features must be scaled within queries."""
+    part = uniform_index(F.ceil(F.col("n_docs") / LIST_DOCS), f"{seed}:list", "doc_id")
+    lists = (
+        with_group_facts(train, ["query_id"], n_docs=F.count("*"))
+        .groupBy("query_id", part.alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "label", "features"))).alias("entries"))
+    )
+    lists = checkpoint(training_layout(lists, ["query_id", "part"], train.count()))
+
+    network = Network.untrained(dimension, hidden, seed)
     history = []
     for done in range(passes):
-        model = _train_pass(lists, model, rate / (1 + done))
-        history.append(mean_ndcg(model.score_scaled(valid)))
-    return model, history
+        network = network.after_pass(lists, rate / (1 + done))
+        history.append(mean_ndcg(valid.withColumn("score", network.score("features"))))
+    return ListNet(dimension, network), history

@@ -5,6 +5,7 @@ In a longer one each block sees the rest through `stand_ins`, so the work grows
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +28,9 @@ BLOCK_DOCS = 1024
 PairTerms = Callable[[Partners, Partners], list[np.ndarray]]
 
 
-def _lambda_terms(docs: Partners, partners: Partners) -> list[np.ndarray]:
+def _lambda_terms(docs: Partners, partners: Partners, scheme: str) -> list[np.ndarray]:
     pull = 0.5 * (np.tanh((docs.score - partners.score) / 2) - np.sign(docs.label - partners.label))
-    gain_gap = np.abs(2.0**docs.label - 2.0**partners.label)
+    gain_gap = np.abs(2.0**docs.label - 2.0**partners.label if scheme == "exp2" else docs.label - partners.label)
     discount_gap = np.sign(docs.rank - partners.rank) * (partners.discount - partners.weight * docs.discount)
     return [(pull * gain_gap * discount_gap).sum(axis=1)]
 
@@ -109,19 +110,20 @@ class PairedDocs(NamedTuple):
         )
 
 
-def prepare_gradients(docs: DataFrame, k: int = 10, block_docs: int = BLOCK_DOCS) -> PairedDocs:
+def prepare_gradients(docs: DataFrame, k: int = 10, scheme: str = "exp2", block_docs: int = BLOCK_DOCS) -> PairedDocs:
     """What gradients need apart from the scores, so that a training loop computes it once."""
-    return PairedDocs.of(attach(docs, ideal_dcg(docs, k), ["query_id"]), block_docs)
+    return PairedDocs.of(attach(docs, ideal_dcg(docs, k, scheme), ["query_id"]), block_docs)
 
 
-def current_gradients(prepared: PairedDocs) -> DataFrame:
-    summed = prepared.sums(_lambda_terms, ["gradient"], tie_break="doc_id")
+def current_gradients(prepared: PairedDocs, scheme: str = "exp2") -> DataFrame:
+    summed = prepared.sums(partial(_lambda_terms, scheme=scheme), ["gradient"], tie_break="doc_id")
     return summed.withColumn("gradient", or_zero(F.try_divide("gradient", "ideal_dcg") + 0.0))
 
 
-def lambda_gradients(docs: DataFrame, k: int = 10, block_docs: int = BLOCK_DOCS) -> DataFrame:
+def lambda_gradients(docs: DataFrame, k: int = 10, scheme: str = "exp2", block_docs: int = BLOCK_DOCS) -> DataFrame:
     """Add every document's `rank` and its NDCG-weighted pairwise `gradient` (Burges 2010). Scores must not be null."""
-    return current_gradients(prepare_gradients(docs, k, block_docs)).select(*docs.columns, "rank", "gradient")
+    prepared = prepare_gradients(docs, k, scheme, block_docs)
+    return current_gradients(prepared, scheme).select(*docs.columns, "rank", "gradient")
 
 
 def swapped_pairs(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:

@@ -65,9 +65,10 @@ def _publish_evaluation(
     scored: DataFrame, folder: str, seed: int, *, bins: int = 50, replicates: int = 30, replicate_share: float = 0.05
 ) -> None:
     test = scored.where(F.col("sample") == "test").select(KEY, "w", "y", "uplift")
+    resampling = replicates, replicate_share, seed
     tables = {
         "histogram": lambda: histogram(test, "uplift", bins).orderBy("bin_no"),
-        "cutoffs": lambda: uplift_cutoff_curve(test, KEY, _best_first(), replicates, replicate_share, seed),
+        "cutoffs": lambda: uplift_cutoff_curve(test, KEY, _best_first(), *resampling).orderBy("cutoff_pct"),
         "examples": lambda: scored,
     }
     concurrently(scored.sparkSession, lambda table: publish(tables[table](), f"{folder}/{table}", "csv"), tables)

@@ -51,6 +51,6 @@ def target_next_campaign(
     scored = checkpoint(then.join(now, KEY).withColumn("selected", F.col("serve_score") > min_uplift))
 
     curve = uplift_curve(scored.where(F.col("sample") == "valid"), [F.desc("score"), KEY])
-    publish(curve.select("cutoff_pct", "n_top", "cumulative_gain"), f"{output}/gain_curve", "csv")
+    publish(curve.select("cutoff_pct", "n_top", "cumulative_gain").orderBy("cutoff_pct"), f"{output}/gain_curve", "csv")
     publish(scored.where("selected").select(KEY), f"{output}/selected", "csv")
     return scored.withColumnRenamed("y", "profit")

@@ -105,7 +105,7 @@ def grow_uplift_tree(
     treated, control = (F.avg(F.when(F.col("w") == w, F.col("y"))) for w in (1, 0))
     nodes = {1: [1, *rows.agg(F.count("*"), treated - control).first(), None, None]}
     gains = [small_table(df.sparkSession, [], GAIN_SCHEMA)]
-    preference = [F.round("gain", 9).desc(), F.array_position(F.lit(list(features)), F.col("feature")), "threshold"]
+    best_first = [F.round("gain", 9).desc(), F.array_position(F.lit(list(features)), F.col("feature")), "threshold"]
     for level in range(depth):
         growing = [
             node_id for node_id, size, *_ in nodes.values() if node_id >= 2**level and size >= 2 * minimums.customers
@@ -114,7 +114,7 @@ def grow_uplift_tree(
             break
         placed = UpliftTree(list(nodes.values())).transform(rows).where(F.col("node_id").isin(growing))
         gains.append(checkpoint(uplift_split_gains(placed, features, minimums, ["node_id"])))
-        for best in top_k_per_group(gains[-1].where(F.round("gain", 9) > 0), ["node_id"], preference, 1).collect():
+        for best in top_k_per_group(gains[-1].where(F.round("gain", 9) > 0), ["node_id"], best_first, 1).collect():
             left = 2 * best.node_id
             nodes[best.node_id][3:] = best.feature, best.threshold
             nodes[left] = [left, best.n_left, best.ate_left, None, None]
