@@ -37,7 +37,8 @@ def _fit_tree(rows: DataFrame, columns: list[int], learner: DecisionTreeRegresso
     feature = [0] * 2**depth
     threshold = [float("inf")] * 2**depth
     leaf = [0.0] * 2**depth
-    values = F.expr("array({})".format(", ".join(f"features[{column}]" for column in columns)))
+    # Rounding drops the last bits of the scaling, which would otherwise tell equal values apart.
+    values = F.expr("array({})".format(", ".join(f"rint(features[{column}] * 1e9) / 1e9" for column in columns)))
     table = rows.select(feature_vector(values, list(map(str, columns))), (-F.col("gradient")).alias("label"))
     lines = iter(_TREE_LINE.findall(learner.fit(table).toDebugString))
 
@@ -84,7 +85,7 @@ def fit_lambdamart(
 
     def grow(docs: DataFrame, number: int) -> tuple[DataFrame, HeapTrees]:
         graded = keep(current_gradients(prepared._replace(docs=docs)))
-        rows = graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share)
+        rows = graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share).sortWithinPartitions("doc_id")
         columns = sorted(draws.sample(range(dimension), max(1, int(feature_share * dimension))))
         return graded.select(*docs.columns), _fit_tree(rows, columns, learner, rate)
 

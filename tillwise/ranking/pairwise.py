@@ -19,7 +19,7 @@ from tillwise.operators.ordered import row_numbers
 from tillwise.operators.relational import attach, with_group_facts
 from tillwise.ranking.metrics import ideal_dcg
 from tillwise.ranking.stand_ins import Partners, other_blocks, stand_ins
-from tillwise.session import parallelism
+from tillwise.session import parallelism, shard_count
 from tillwise.sources.storage import checkpoint
 
 BLOCK_DOCS = 1024
@@ -63,16 +63,17 @@ def _block_sums(terms: PairTerms, names: list[str], block_docs: int) -> Column:
 
 
 class PairedDocs(NamedTuple):
-    """Documents with `n_docs`, the size of their query; `longest` is the largest of these."""
+    """Documents with `n_docs`, the size of their query; their `count`; and the size of the `longest` query."""
 
     docs: DataFrame
+    count: int
     longest: int
     block_docs: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_docs: int = BLOCK_DOCS) -> "PairedDocs":
         sized = checkpoint(with_group_facts(docs, ["query_id"], n_docs=F.count("*")))
-        return cls(sized, sized.agg(F.max("n_docs")).first()[0] or 0, block_docs)
+        return cls(sized, *sized.agg(F.count("*"), or_zero(F.max("n_docs"))).first(), block_docs)
 
     @property
     def has_long_queries(self) -> bool:
@@ -84,7 +85,13 @@ class PairedDocs(NamedTuple):
         entry = F.struct("_worse", "_tie", *self.docs.drop("query_id").columns)
         in_rank_order = F.sort_array(F.collect_list(entry)).alias("docs")
         is_long = F.col("n_docs") > self.block_docs
-        short = keyed.where(~is_long).groupBy("query_id", F.lit(0).cast("long").alias("block")).agg(in_rank_order)
+        shards = shard_count(keyed.sparkSession, self.count, fewest_rows=5000, most_rows=1_000_000)
+        short = (
+            keyed.where(~is_long)
+            .repartition(shards, "query_id")
+            .groupBy("query_id", F.lit(0).cast("long").alias("block"))
+            .agg(in_rank_order)
+        )
         if not self.has_long_queries:
             return short.withColumn("others", F.lit(None).cast("array<double>"))
 

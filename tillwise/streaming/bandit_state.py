@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.pricing.bandits import is_pull
 from tillwise.sources.storage import checkpoint
-from tillwise.streaming.sinks import UpsertTable, read_inbox, run_stream
+from tillwise.streaming.sinks import UpsertTable, read_inbox, run_stream, stateful_session
 
 FEEDBACK = "tr_id bigint, sku bigint, action_id int, bought int"
 _STATE = (
@@ -20,7 +20,8 @@ def update_bandit_state(spark: SparkSession, inbox: str, state: str, interval: s
     There is no watermark, because feedback counts however late it comes and a repeat must be recognised
     however late too. The ids seen live in Spark's state store, partitioned by id.
     """
-    pulls = read_inbox(spark, inbox, "parquet", FEEDBACK).where(is_pull()).dropDuplicates(["tr_id"])
+    feedback = read_inbox(stateful_session(spark), inbox, "parquet", FEEDBACK)
+    pulls = feedback.where(is_pull()).dropDuplicates(["tr_id"])
     count, wins = F.count("*"), F.sum("bought")
     totals = pulls.groupBy("sku", "action_id").agg(
         count.alias("pulls"),
