@@ -195,7 +195,7 @@ def test_overlap_matches_dense_integration(table):
 
 def test_members_own_spend_never_reaches_their_covariate(table):
     shoppers = table([(i, 20 + i % 30, i % 2, None) for i in range(60)], SCHEMAS["shoppers"])
-    enrolled = metrics.members(table([(i, "e", i % 2, 10, 5) for i in [*range(20), 99]], SCHEMAS["campaigns"]))
+    enrolled = metrics.members(table([(i, "e", 10, 5, i % 2) for i in [*range(20), 99]], SCHEMAS["campaigns"]))
 
     def covariates(member_bonus: float):
         amounts = [(i, day, i * day + member_bonus * (i < 20 and day > 10)) for i in range(60) for day in (7, 12)]
@@ -223,7 +223,7 @@ def test_the_experiment_check_reads_its_files(spark, table, tmp_path):
     tables = {
         "shoppers.csv": [(i, 30, i % 2, 'Town, "old"') for i in range(1, 9)],
         "receipts.csv": [(i, i, 1, datetime(2019, 1, 1), 3, 1.0, amount, None) for i, amount in amounts.items()],
-        "campaigns.parquet": [(i, "e", int(i > 4), 0, 7) for i in [*range(1, 9), 8, 99]],
+        "campaigns.parquet": [(i, "e", 0, 7, int(i > 4)) for i in [*range(1, 9), 8, 99]],
     }
     for file, rows in tables.items():
         name, file_format = file.split(".")

@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of
-from tillwise.sources import files, pages, storage
+from tests.support import assert_same_rows, data_dir, rows_of
+from tillwise.sources import files, pages, storage, tables
 
 # Awkward strings made up for the test.
 AWKWARD = [
@@ -30,6 +30,12 @@ def test_published_rows_come_back_unchanged(table, tmp_path, file_format):
     assert_same_rows(written, rows, tolerance=0)
 
 
+@pytest.mark.parametrize("name", tables.SCHEMAS)
+def test_declared_schemas_match_the_tables_in_order_and_type(spark, name):
+    found = tables.read_parquet(spark, tables.table_path(data_dir("sf0.001"), name))
+    assert tables.load(spark, data_dir("sf0.001"), name).dtypes == found.dtypes
+
+
 def test_readers_see_the_newest_complete_version(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError, match="no index has been saved"):
         files.read_published(spark, str(tmp_path), what="index")

@@ -81,7 +81,7 @@ def test_lower_ids_win_and_nulls_never_erase(spark, deliver, crash_after_storing
 def test_sequential_tests_equal_the_batch_after_every_delivery(spark, table, deliver, tmp_path):
     random = np.random.default_rng(0)
     groups = table(
-        [(1, "a", 1, 0, 9), (2, "a", 0, 0, 9), (2, "b", 1, 0, 9), (3, "b", 0, 0, 9), (4, "idle", 1, 0, 9)],
+        [(1, "a", 0, 9, 1), (2, "a", 0, 9, 0), (2, "b", 0, 9, 1), (3, "b", 0, 9, 0), (4, "idle", 0, 9, 1)],
         SCHEMAS["campaigns"],
     )
     write_table(groups, f"{tmp_path}/groups")

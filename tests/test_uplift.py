@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, data_dir, duck, rows_of
 from tillwise.config import ConfigError, load_config
 from tillwise.models.saving import batch_score, save_model
 from tillwise.plans.uplift_sql import CAMPAIGN_FEATURES
-from tillwise.sources.files import read_published, write_table
+from tillwise.sources.files import publish, read_published, write_table
 from tillwise.sources.tables import SCHEMAS, load
 from tillwise.uplift import evaluation, features, tree
 from tillwise.uplift.campaign import run_task
@@ -171,6 +171,26 @@ def test_the_campaign_tasks_run_one_after_the_other(spark, work):
     assert contacted == 3 * audiences.where("uplift > 0").count() // 10
 
 
+def test_test_outcomes_never_reach_a_target_encoded_model(spark, table, trial, tmp_path):
+    config = {**load_config("campaign_x_learner"), "search": {"base": [{"depth": 2, "trees": 3}]}, "folds": 2}
+    customers = as_table(table, trial[:600]).selectExpr(
+        "id AS customer_id",
+        "w AS target_group_flag",
+        "y AS target_purchase_amt",
+        "0D AS target_discount_sum",
+        "a",
+        "string(b) AS location_name",
+    )
+
+    def train(rows):
+        publish(rows, f"{tmp_path}/features/base")
+        return rows_of(run_task(spark, "x", "train", config, str(tmp_path)), "customer_id", "sample", "uplift")
+
+    first = train(customers)
+    tested = F.col("customer_id").isin([customer for customer, sample, _ in first if sample == "test"])
+    assert_same_rows(train(customers.withColumn("target_discount_sum", tested.cast("double") * 1e6)), first)
+
+
 def test_a_search_over_an_unknown_argument_fails_before_reading(spark):
     config = {**load_config("campaign_x_learner"), "search": {"colour": [1, 2]}}
     with pytest.raises(ConfigError, match="has no arguments"):

@@ -129,6 +129,29 @@ def _distinct_offsets(population: Column, count: Column, seed: Seed, *keys: str)
     return F.aggregate(F.sequence(population - count, population - 1), F.array().cast("array<bigint>"), extend)
 
 
+def _draw_samples(pools: DataFrame, size: int, replicates: int, seed: Seed) -> DataFrame:
+    """The `place` of every drawn unit. A pool has `n` units from place `first` and gets its `weight` of a sample."""
+    wanted = F.least(F.greatest(F.round(size * F.col("weight")).cast("long"), F.lit(1)), F.col("n"))
+    return (
+        numbered(pools.where(F.col("n") > 0), "replicate", replicates)
+        .withColumn("offset", F.explode(_distinct_offsets(F.col("n"), wanted, seed, "scheme", "first", "replicate")))
+        .selectExpr("scheme", "replicate", "first + offset AS place")
+    )
+
+
+def _sample_estimates(drawn: DataFrame, strata: DataFrame, stratum: str, value: str) -> DataFrame:
+    """Each `design`'s estimate per replicate. A simple sample is used twice, the second time post-stratified."""
+    cells = drawn.groupBy("scheme", "replicate", stratum).agg(F.count("*").alias("drawn"), F.avg(value).alias("mean"))
+    designs = lookup("scheme", {"simple": ["simple", "poststratified"], "stratified": ["stratified"]})
+    weight = F.when(F.col("design") == "simple", F.col("drawn")).otherwise(F.col("weight"))
+    return (
+        attach(cells, strata.select(stratum, "weight"), [stratum])
+        .withColumn("design", F.explode(designs))
+        .groupBy("design", "replicate")
+        .agg((F.sum(weight * F.col("mean")) / F.sum(weight)).alias("estimate"))
+    )
+
+
 def sampling_design_variance(
     df: DataFrame, key: str, stratum: str, value: str, size: int = 100, replicates: int = 1000, seed: Seed = 0
 ) -> DataFrame:
@@ -143,27 +166,13 @@ def sampling_design_variance(
     strata = checkpoint(strata.withColumn("weight", F.col("n") / F.col("units")))
 
     pools = union_tagged({"simple": whole.withColumn("weight", F.lit(1.0)), "stratified": strata}, "scheme")
-    wanted = F.least(F.greatest(F.round(size * F.col("weight")).cast("long"), F.lit(1)), F.col("n"))
-    offsets = _distinct_offsets(F.col("n"), wanted, seed, "scheme", "first", "replicate")
-    samples = numbered(pools.where(F.col("n") > 0), "replicate", replicates).withColumn("offset", F.explode(offsets))
-    drawn = (
-        samples.select("scheme", "replicate", (F.col("first") + F.col("offset")).alias("place"))
-        .join(units, "place")
-    )
-    cells = drawn.groupBy("scheme", "replicate", stratum).agg(F.count("*").alias("drawn"), F.avg(value).alias("mean"))
-    designs = F.when(F.col("scheme") == "simple", F.lit(["simple", "poststratified"])).otherwise(F.lit(["stratified"]))
-    cells = attach(cells, strata.select(stratum, "weight"), [stratum]).withColumn("design", F.explode(designs))
-
-    plain = F.col("design") == "simple"
-    weight = F.when(plain, F.col("drawn")).otherwise(F.col("weight"))
-    estimates = cells.groupBy("design", "replicate").agg(
-        (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("estimate")
-    )
-    measured = estimates.groupBy("design").agg(
-        F.avg("estimate").alias("estimate_mean"), F.var_pop("estimate").alias("estimate_variance")
+    drawn = _draw_samples(pools, size, replicates, seed).join(units, "place")
+    measured = (
+        _sample_estimates(drawn, strata, stratum, value)
+        .groupBy("design")
+        .agg(F.avg("estimate").alias("estimate_mean"), F.var_pop("estimate").alias("estimate_variance"))
     )
     theory = attach(whole, strata.agg(F.sum(F.col("weight") * F.col("variance")).alias("within")))
-    expected = (1 / size - 1 / F.col("n")) * F.when(plain, F.col("variance")).otherwise(F.col("within"))
-    return attach(measured, theory).select(
-        "design", "population_mean", expected.alias("expected_variance"), "estimate_mean", "estimate_variance"
-    )
+    unit_variance = F.when(F.col("design") == "simple", F.col("variance")).otherwise(F.col("within"))
+    expected = ((1 / size - 1 / F.col("n")) * unit_variance).alias("expected_variance")
+    return attach(measured, theory).select("design", "population_mean", expected, "estimate_mean", "estimate_variance")

@@ -46,6 +46,7 @@ def distribution_overlap(df: DataFrame, value: str, by: Keys = ()) -> DataFrame:
         F.sum((_kernel(F.col("steps") + 1) - _kernel(F.col("steps"))) / step).alias("slope"),
     )
 
+    # Between two neighbouring nodes of either grid, each density is the line from its own latest node.
     segments = {
         f"line_{name}": Running("last", in_arm(name, F.struct("x", "density", "slope")), "before") for name in ARMS
     }

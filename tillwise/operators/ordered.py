@@ -45,6 +45,20 @@ class Running(NamedTuple):
             return F.max_by(value, F.when(value.isNotNull(), F.col("_row")))
         return _OVER_FRAME[self.kind](value)
 
+    def from_other_blocks(self, summary: str) -> Column:
+        """Over one row per block and group: what the earlier blocks contribute, or all of them."""
+        end = Window.unboundedFollowing if self.span == "all" else -1
+        blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, end)
+        return _OVER_FRAME[self.kind](summary).over(blocks)
+
+    def of_row(self, carried: Column) -> Column:
+        rows = Window.partitionBy("_block", "_group").orderBy("_row")
+        local = _OVER_FRAME[self.kind](self.value).over(
+            rows.rowsBetween(Window.unboundedPreceding, _FRAME_END[self.span])
+        )
+        merged = F.coalesce(carried, local) if self.span == "all" else _MERGE[self.kind](carried, local)
+        return or_zero(merged) if self.kind == "sum" else merged
+
 
 def position() -> Running:
     """The row's number in its group, from 1."""
@@ -69,27 +83,15 @@ def _sorted_blocks(df: DataFrame, by: Keys, order: Sequence[Col]) -> DataFrame:
 def scan(df: DataFrame, by: Keys, order: Sequence[Col], **running: Running) -> DataFrame:
     """Add running aggregates over each group's rows in `order`, which should leave no ties."""
     rows = _sorted_blocks(df, by, order)
-    blocks_of_group = Window.partitionBy("_group").orderBy("_block")
-    rows_of_block = Window.partitionBy("_block", "_group").orderBy("_row")
-    start = Window.unboundedPreceding
-    end = Window.unboundedFollowing
-
-    carries, results = [], []
-    for name, spec in running.items():
-        aggregate = _OVER_FRAME[spec.kind]
-        whole = spec.span == "all"
-        carries.append(
-            aggregate(name).over(blocks_of_group.rowsBetween(start, end if whole else -1)).alias(f"_carry_{name}")
-        )
-        local = aggregate(spec.value).over(rows_of_block.rowsBetween(start, _FRAME_END[spec.span]))
-        merge = F.coalesce if whole else _MERGE[spec.kind]
-        result = merge(F.col(f"_carry_{name}"), local)
-        results.append((or_zero(result) if spec.kind == "sum" else result).alias(name))
-
-    summaries = rows.groupBy("_block", "_group").agg(*[spec.of_block().alias(name) for name, spec in running.items()])
-    spans_blocks = F.count("*").over(blocks_of_group.rowsBetween(start, end)) > 1
+    carries = [spec.from_other_blocks(name).alias(f"_carried_{name}") for name, spec in running.items()]
     # Only a block's first and last group can reach beyond it, so this table has at most two rows per block.
-    carried = summaries.select("_block", "_group", spans_blocks.alias("_spans"), *carries).where("_spans")
+    carried = (
+        rows.groupBy("_block", "_group")
+        .agg(*[spec.of_block().alias(name) for name, spec in running.items()])
+        .select("_block", "_group", F.count("*").over(Window.partitionBy("_group")).alias("_blocks"), *carries)
+        .where(F.col("_blocks") > 1)
+    )
+    results = [spec.of_row(F.col(f"_carried_{name}")).alias(name) for name, spec in running.items()]
     kept = [name for name in df.columns if name not in running]
     return rows.join(carried, ["_block", "_group"], "left").select(*kept, *results)
 
@@ -98,10 +100,10 @@ def row_numbers(df: DataFrame, by: Keys, order: Sequence[Col], name: str = "rank
     return scan(df, by, order, **{name: position()})
 
 
-def index_ids(df: DataFrame, column: str, name: str = "code", start: int = 0) -> DataFrame:
-    """Dense, reversible codes for the distinct non-null values of a column, in ascending order."""
+def index_ids(df: DataFrame, column: str, name: str = "code") -> DataFrame:
+    """Dense, reversible codes from 0 for the distinct non-null values of a column, in ascending order."""
     values = df.select(column).dropna().distinct()
-    return row_numbers(values, [], [column], name).withColumn(name, F.col(name) + (start - 1))
+    return row_numbers(values, [], [column], name).withColumn(name, F.col(name) - 1)
 
 
 def top_n(df: DataFrame, order: Sequence[Col], n: int, name: str = "rank") -> DataFrame:

@@ -95,45 +95,55 @@ def correlation_matrix(df: DataFrame, columns: Keys) -> DataFrame:
     )
 
 
-def _pairs_among(count: Column) -> Column:
-    return count.cast("decimal(19,0)") * (count - 1).cast("decimal(18,0)") / 2
+def _exact(count: str) -> Column:
+    """Counts of pairs outgrow 64 bits from about four billion rows."""
+    return F.col(count).cast("decimal(18,0)")
 
 
-def kendall_tau(df: DataFrame, x: str, y: str, by: Keys = ()) -> DataFrame:
-    """Kendall's tau-b on unbinned values, without forming pairs. Pass the column with fewer values as `x`.
+def _ordered_pairs(cells: DataFrame, x: str, y: str, by: Keys) -> DataFrame:
+    """The `concordant` and `discordant` pairs among rows counted by (x, y).
 
     Two different codes of x first differ in exactly one bit. So for each bit, rows that agree on the higher
     bits are ordered by y, and a running count of one side tells the other how many rows it exceeds.
-    The cost is the distinct (x, y) cells times log2 of the distinct x values.
     """
-    cells = checkpoint(df.dropna(subset=[x, y]).groupBy(*by, x, y).count())
     codes = checkpoint(index_ids(cells, x))
     bits = max(1, (codes.count() - 1).bit_length())
     shifted = F.expr("shiftright(code, bit)")
     halves = (
         for_each(cells.join(codes, x), "bit", range(bits))
         .groupBy(*by, "bit", F.shiftright(shifted, 1).alias("branch"), y)
-        .agg(
-            *[
-                total(F.when(shifted % 2 == side, F.col("count"))).alias(name)
-                for side, name in enumerate(["low", "high"])
-            ]
-        )
+        .agg(F.sum((1 - shifted % 2) * F.col("count")).alias("low"), F.sum(shifted % 2 * F.col("count")).alias("high"))
     )
     below = {f"{side}_below": Running("sum", side, "before") for side in ("low", "high")}
-    result = scan(halves, [*by, "bit", "branch"], [y], **below).groupBy(*by).agg(
-        F.sum(F.col("high").cast("decimal(19,0)") * F.col("low_below")).alias("concordant"),
-        F.sum(F.col("low").cast("decimal(19,0)") * F.col("high_below")).alias("discordant"),
+    return (
+        scan(halves, [*by, "bit", "branch"], [y], **below)
+        .groupBy(*by)
+        .agg(
+            F.sum(_exact("high") * _exact("low_below")).alias("concordant"),
+            F.sum(_exact("low") * _exact("high_below")).alias("discordant"),
+        )
     )
-    for column, name in ((x, "_apart_x"), (y, "_apart_y")):
-        ties = cells.groupBy(*by, column).agg(F.sum("count").alias("count"))
-        apart = _pairs_among(F.sum("count")) - F.sum(_pairs_among(F.col("count")))
-        facts = ties.groupBy(*by).agg(apart.cast("double").alias(name), F.sum("count").alias("n_rows"))
-        result = attach(result.drop("n_rows"), facts, by)
+
+
+def _untied_pairs(cells: DataFrame, column: str, by: Keys, name: str) -> DataFrame:
+    ties = cells.groupBy(*by, column).agg(F.sum("count").alias("count"))
+    size = _exact("count")
+    untied = (F.sum(size) * F.sum(size) - F.sum(size * size)).cast("double") / 2
+    return ties.groupBy(*by).agg(untied.alias(name), F.sum("count").alias("n_rows"))
+
+
+def kendall_tau(df: DataFrame, x: str, y: str, by: Keys = ()) -> DataFrame:
+    """Kendall's tau-b on unbinned values, without forming pairs. Pass the column with fewer values as `x`.
+
+    The cost is the distinct (x, y) cells times log2 of the distinct x values.
+    """
+    cells = checkpoint(df.dropna(subset=[x, y]).groupBy(*by, x, y).count())
+    counts = attach(_ordered_pairs(cells, x, y, by), _untied_pairs(cells, x, by, "untied_x"), by)
+    counts = attach(counts, _untied_pairs(cells, y, by, "untied_y").drop("n_rows"), by)
     balance = (F.col("concordant") - F.col("discordant")).cast("double")
-    return result.select(
+    return counts.select(
         *by,
         "n_rows",
         *[F.col(name).try_cast("long").alias(name) for name in ("concordant", "discordant")],
-        F.try_divide(balance, F.sqrt(F.col("_apart_x") * F.col("_apart_y"))).alias("tau_b"),
+        F.try_divide(balance, F.sqrt(F.col("untied_x") * F.col("untied_y"))).alias("tau_b"),
     )

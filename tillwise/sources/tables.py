@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "shoppers": "customer_id bigint, age int, gender int, location_name string",
-    "campaigns": "customer_id bigint, experiment_id string, target_group_flag int, start_day int, n_offer_days int",
+    "campaigns": "customer_id bigint, experiment_id string, start_day int, n_offer_days int, target_group_flag int",
     "receipts": (
         "receipt_id bigint, customer_id bigint, store_id bigint, transaction_datetime timestamp_ntz, day_num int, "
         "purchase_amt double, purchase_sum double, discount double"

@@ -30,68 +30,94 @@ GAIN_SCHEMA = (
 )
 
 
+class Node(NamedTuple):
+    """The root is 1; node k sends `feature <= threshold` to node 2k and the rest to 2k + 1."""
+
+    node_id: int
+    n_items: int
+    ate: float | None
+    feature: str | None = None
+    threshold: float | None = None
+
+
 class LeafMinimums(NamedTuple):
     customers: int = 1000
     treated: int = 300
     control: int = 300
 
 
+def _thresholds(cells: DataFrame, keys: Keys) -> DataFrame:
+    """Each group's distinct candidate thresholds, from its `count` per `value`."""
+    distribution = scan(
+        cells.select(*keys, "value", "count"),
+        keys,
+        ["value"],
+        through=Running("sum", "count"),
+        size=Running("sum", "count", "all"),
+        place=position(),
+        places=group_size(),
+    )
+    of_rows = F.array(*[percentile_of(percent) for percent in PERCENTILES])
+    of_values = F.array(*[percentile_of(percent, "place", "places") for percent in FEW_VALUE_PERCENTILES])
+    rounded = F.array_distinct(F.transform("cuts", lambda cut: F.round(cut, 6)))
+    return (
+        distribution.groupBy(*keys)
+        .agg(F.when(F.count("*") > FEW_VALUES, of_rows).otherwise(of_values).alias("cuts"))
+        .select(*keys, F.explode(rounded).alias("threshold"))
+    )
+
+
+def _side(name: str, rows: Column, minimums: LeafMinimums) -> list[Column]:
+    """Aggregates: one side's size and its effect, which is null if the side is too small."""
+    sums = ("count", "treated", "y_treated", "y_control")
+    n, treated, y_treated, y_control = (total(F.when(rows, F.col(column))) for column in sums)
+    ate = F.try_divide(y_treated, treated) - F.try_divide(y_control, n - treated)
+    large_enough = (n >= minimums.customers) & (treated >= minimums.treated) & (n - treated >= minimums.control)
+    return [n.alias(f"n_{name}"), F.when(large_enough, ate).alias(f"ate_{name}")]
+
+
 def uplift_split_gains(
     df: DataFrame, features: Keys, minimums: LeafMinimums = LeafMinimums(), by: Keys = ()
 ) -> DataFrame:
     """Every valid split `feature` <= `threshold` of each group; `gain` is the gap between the sides' effects."""
     keys = [*by, "feature"]
     values = stacked("feature", "value", {name: or_zero(name).cast("double") for name in features})
-    cells = df.select(*by, "w", "y", values).groupBy(*keys, "value")
     cells = checkpoint(
-        cells.agg(
+        df.select(*by, "w", "y", values)
+        .groupBy(*keys, "value")
+        .agg(
             F.count("*").alias("count"),
             F.sum("w").alias("treated"),
             total(F.col("w") * F.col("y")).alias("y_treated"),
             total((1 - F.col("w")) * F.col("y")).alias("y_control"),
         )
     )
-    running = {"through": Running("sum", "count"), "size": Running("sum", "count", "all")}
-    distribution = scan(
-        cells.select(*keys, "value", "count"), keys, ["value"], place=position(), places=group_size(), **running
-    )
-    of_rows = F.array(*[percentile_of(percent) for percent in PERCENTILES])
-    of_values = F.array(*[percentile_of(percent, "place", "places") for percent in FEW_VALUE_PERCENTILES])
-    cuts = distribution.groupBy(*keys).agg(
-        F.when(F.count("*") > FEW_VALUES, of_rows).otherwise(of_values).alias("cuts")
-    )
-    threshold = F.explode(F.array_distinct(F.transform("cuts", lambda cut: F.round(cut, 6))))
-
-    sides = []
     goes_left = F.col("value") <= F.col("threshold")
-    for side, rows in (("left", goes_left), ("right", ~goes_left)):
-        n, treated, y_treated, y_control = (total(F.when(rows, F.col(name))) for name in cells.columns[-4:])
-        ate = F.try_divide(y_treated, treated) - F.try_divide(y_control, n - treated)
-        large_enough = (n >= minimums.customers) & (treated >= minimums.treated) & (n - treated >= minimums.control)
-        sides += [n.alias(f"n_{side}"), F.when(large_enough, ate).alias(f"ate_{side}")]
-    splits = cells.join(cuts.select(*keys, threshold.alias("threshold")), keys).groupBy(*keys, "threshold").agg(*sides)
-    gain = F.abs(F.col("ate_left") - F.col("ate_right")).alias("gain")
-    return splits.select(*keys, "threshold", gain, "n_left", "ate_left", "n_right", "ate_right").dropna(subset="gain")
+    return (
+        cells.join(_thresholds(cells, keys), keys)
+        .groupBy(*keys, "threshold")
+        .agg(*_side("left", goes_left, minimums), *_side("right", ~goes_left, minimums))
+        .withColumn("gain", F.abs(F.col("ate_left") - F.col("ate_right")))
+        .dropna(subset="gain")
+        .select(*keys, "threshold", "gain", "n_left", "ate_left", "n_right", "ate_right")
+    )
 
 
 @dataclass(frozen=True)
 class UpliftTree(Fitted):
-    """Nodes as rows of NODE_SCHEMA. The root is 1; node k sends `feature <= threshold` to 2k and the rest to 2k + 1."""
-
-    nodes: list[list]
-
-    def _at_leaf(self, field: int, node_id: int = 1) -> Column:
-        node = next(node for node in self.nodes if node[0] == node_id)
-        *_, feature, threshold = node
-        if feature is None:
-            return F.lit(node[field])
-        left = self._at_leaf(field, 2 * node_id)
-        right = self._at_leaf(field, 2 * node_id + 1)
-        return F.when(or_zero(feature) <= threshold, left).otherwise(right)
+    nodes: list[Node]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the row's leaf as `node_id` and the leaf's effect as `uplift`."""
-        return df.withColumns({"node_id": self._at_leaf(0), "uplift": self._at_leaf(2).cast("double")})
+        nodes = {node.node_id: node for node in map(Node._make, self.nodes)}
+
+        def at_leaf(field: str, node: Node = nodes[1]) -> Column:
+            if node.feature is None:
+                return F.lit(getattr(node, field))
+            left, right = (at_leaf(field, nodes[2 * node.node_id + side]) for side in (0, 1))
+            return F.when(or_zero(node.feature) <= node.threshold, left).otherwise(right)
+
+        return df.withColumns({"node_id": at_leaf("node_id"), "uplift": at_leaf("ate").cast("double")})
 
     def table(self, spark: SparkSession) -> DataFrame:
         return small_table(spark, self.nodes, NODE_SCHEMA)
@@ -103,20 +129,21 @@ def grow_uplift_tree(
     """The tree and the gains of all its candidate splits. Ties go to the first feature, then the lowest threshold."""
     rows = checkpoint(df.select("w", "y", *features))
     treated, control = (F.avg(F.when(F.col("w") == w, F.col("y"))) for w in (1, 0))
-    nodes = {1: [1, *rows.agg(F.count("*"), treated - control).first(), None, None]}
+    nodes = {1: Node(1, *rows.agg(F.count("*"), treated - control).first())}
     gains = [small_table(df.sparkSession, [], GAIN_SCHEMA)]
-    best_first = [F.round("gain", 9).desc(), F.array_position(F.lit(list(features)), F.col("feature")), "threshold"]
+    # Rounding keeps the order of summation from deciding between equal splits.
+    gain = F.round("gain", 9)
+    best_first = [gain.desc(), F.array_position(F.lit(list(features)), F.col("feature")), "threshold"]
+
     for level in range(depth):
-        growing = [
-            node_id for node_id, size, *_ in nodes.values() if node_id >= 2**level and size >= 2 * minimums.customers
-        ]
+        growing = [i for i, node in nodes.items() if i >= 2**level and node.n_items >= 2 * minimums.customers]
         if not growing:
             break
         placed = UpliftTree(list(nodes.values())).transform(rows).where(F.col("node_id").isin(growing))
         gains.append(checkpoint(uplift_split_gains(placed, features, minimums, ["node_id"])))
-        for best in top_k_per_group(gains[-1].where(F.round("gain", 9) > 0), ["node_id"], best_first, 1).collect():
+        for best in top_k_per_group(gains[-1].where(gain > 0), ["node_id"], best_first, 1).collect():
             left = 2 * best.node_id
-            nodes[best.node_id][3:] = best.feature, best.threshold
-            nodes[left] = [left, best.n_left, best.ate_left, None, None]
-            nodes[left + 1] = [left + 1, best.n_right, best.ate_right, None, None]
+            nodes[best.node_id] = nodes[best.node_id]._replace(feature=best.feature, threshold=best.threshold)
+            nodes[left] = Node(left, best.n_left, best.ate_left)
+            nodes[left + 1] = Node(left + 1, best.n_right, best.ate_right)
     return UpliftTree(sorted(nodes.values())), union_all(gains)
