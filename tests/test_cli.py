@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import data_dir, rows_of
@@ -39,3 +41,10 @@ def test_a_saved_model_scores_a_table(spark, table, tmp_path, capsys):
     save_model(spark, Expressions({"prediction": "x * 10"}, []), f"{tmp_path}/model")
     cli.main(arguments)
     assert rows_of(spark.read.parquet(f"{tmp_path}/scored")) == [(2, 20)]
+
+
+def test_the_documents_name_every_job_and_analysis():
+    root = Path(__file__).parents[1]
+    for document, names in (("README.md", cli.JOBS), ("ANALYSES.md", cli.ANALYSES)):
+        text = (root / document).read_text(encoding="utf-8")
+        assert [name for name in names if name not in text] == []

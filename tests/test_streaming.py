@@ -1,5 +1,7 @@
 """Every stream is stopped and started again between batches, and must equal its batch form."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -78,6 +80,26 @@ def test_lower_ids_win_and_nulls_never_erase(spark, deliver, crash_after_storing
     assert rows_of(history) == [(DAY, 1, 5, 1, 40.0, 0), (DAY, 2, 5, 8, 1.0, 0)]
 
 
+def test_a_job_with_an_interval_keeps_running(spark, deliver, tmp_path):
+    def wait_for_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(list(tmp_path.glob("state/offsets/commits/[0-9]"))) < count:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    inbox = deliver("inbox", [(2, DAY, 1, 5, 20.0, None)], offer_history.RECORD, "json")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(offer_history.update_offer_history, spark, inbox, f"{tmp_path}/state", "1 second")
+        try:
+            wait_for_batches(1)
+            deliver("inbox", [(3, DAY, 1, 5, None, 1)], offer_history.RECORD, "json")
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result()) == [(DAY, 1, 5, 2, 20.0, 1)]
+
+
 def test_sequential_tests_equal_the_batch_after_every_delivery(spark, table, deliver, tmp_path):
     random = np.random.default_rng(0)
     groups = table(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import Col, as_column, or_zero, row_sum
-from tillwise.functions.vectors import vector_sum
 from tillwise.operators.relational import Keys
 
 
@@ -26,11 +25,6 @@ def normal_equations(df: DataFrame, features: Sequence[Col], target: Col, by: Ke
     return rows.groupBy(*by).agg(F.expr(f"array({sums})").alias("gram"))
 
 
-def merge_equations(first: DataFrame, second: DataFrame, n_features: int, by: Keys = ()) -> DataFrame:
-    """The equations of two sets of rows taken together."""
-    return first.unionByName(second).groupBy(*by).agg(vector_sum("gram", (n_features + 2) ** 2).alias("gram"))
-
-
 def as_square(gram: Sequence[float]) -> np.ndarray:
     side = round(len(gram) ** 0.5)
     return np.asarray(gram, dtype=float).reshape(side, side)

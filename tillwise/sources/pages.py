@@ -1,5 +1,6 @@
 """Records and links from stored HTML pages."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from html.parser import HTMLParser
 
@@ -24,6 +25,7 @@ class _ElementReader(HTMLParser):
         self.tags = tags
         self.found: list[dict] = []
         self.open_tags: list[str] = []
+        self.open_counts: Counter[str] = Counter()
         self.gathering: list[tuple[int, list[str]]] = []
 
     def handle_starttag(self, tag, attrs):
@@ -38,12 +40,16 @@ class _ElementReader(HTMLParser):
             self.found.append({"tag": tag, "classes": classes.split(), "href": href.strip(), "text": pieces})
             self.gathering.append((len(self.open_tags), pieces))
         self.open_tags.append(tag)
+        self.open_counts[tag] += 1
 
     def handle_endtag(self, tag):
-        if tag in self.open_tags:
-            while self.open_tags.pop() != tag:
-                pass
-            self.gathering = [entry for entry in self.gathering if entry[0] < len(self.open_tags)]
+        if not self.open_counts[tag]:
+            return
+        closed = None
+        while closed != tag:
+            closed = self.open_tags.pop()
+            self.open_counts[closed] -= 1
+        self.gathering = [(depth, pieces) for depth, pieces in self.gathering if depth < len(self.open_tags)]
 
     def handle_data(self, data):
         if self.gathering and self.open_tags[-1] not in ("script", "style"):
@@ -58,6 +64,7 @@ def _elements(html: str, tags: frozenset[str]) -> Column:
         reader = _ElementReader(tags)
         # Browsers take `<![...>` for a comment, whereas the standard parser may raise on it.
         reader.feed((page or "").replace("<![", "<! ["))
+        # Closing would turn a tag that was cut off into text.
         if not reader.rawdata.startswith("<"):
             reader.close()
         return [{**element, "text": "".join(element["text"]).strip()} for element in reader.found]

@@ -39,6 +39,14 @@ def _starting_points(arrived: DataFrame, progress: DataFrame) -> DataFrame:
     return starts.fillna({"decision": UNDECIDED, "n_pairs": 0, "log_ratio": 0.0}).where(F.col("decision") == UNDECIDED)
 
 
+def _pending(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    """The unpaired observations of the experiments to run. The time bound lets the scan skip older files."""
+    last_used = "least(last_control.transaction_datetime, last_pilot.transaction_datetime)"
+    earliest = starts.selectExpr(f"min(coalesce({last_used}, timestamp_ntz'0001-01-01'))").scalar()
+    recent = stored.where(F.col("transaction_datetime") >= earliest)
+    return recent.join(starts, _EXPERIMENT).where(_unpaired()).select(*stored.columns).distinct()
+
+
 def update_sequential_tests(
     spark: SparkSession,
     inbox: str,
@@ -63,8 +71,7 @@ def update_sequential_tests(
         arrived = write_batch_once(observations(enrolled, receipts), log, batch_id, "parquet")
         starts = checkpoint(_starting_points(arrived, progress.read()))
         stored = spark.read.schema(arrived.schema).parquet(*complete_versions(spark, log))
-        pending = stored.join(starts, _EXPERIMENT).where(_unpaired()).select(*arrived.columns).distinct()
-        advanced = advance(pending, "value", ARRIVAL_ORDER, test, _EXPERIMENT, starts)
+        advanced = advance(_pending(stored, starts), "value", ARRIVAL_ORDER, test, _EXPERIMENT, starts)
         furthest = F.max_by(F.struct(*progress.columns), "n_pairs").alias("state")
         progress.upsert(advanced.unionByName(starts).groupBy(*_EXPERIMENT).agg(furthest).select("state.*"), batch_id)
 
