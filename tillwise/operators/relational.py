@@ -13,6 +13,15 @@ from tillwise.session import parallelism
 Keys = Sequence[str]
 _RANGE_CHUNK = 4096
 _BROADCAST_BYTES = 64 << 20
+_SALTS = 1024
+
+
+def free_name(df: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
 
 
 def attach(df: DataFrame, facts: DataFrame, by: Keys = (), how: str = "left") -> DataFrame:
@@ -29,6 +38,17 @@ def attach(df: DataFrame, facts: DataFrame, by: Keys = (), how: str = "left") ->
     return df.join(facts.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def salted_join(df: DataFrame, facts: DataFrame, by: Keys, spread_by: Sequence[Col], how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads a hot key of `df` over tasks, whatever adaptive execution does.
+
+    Rows are salted by a hash of `spread_by`, and a fact is copied only to the salts that its key has.
+    """
+    salt = free_name(df, "_salt")
+    salted = df.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    copies = salted.select(*by, salt).distinct().join(facts, list(by))
+    return salted.join(copies, [*by, salt], how).drop(salt)
+
+
 def build_side(df: DataFrame, rows: int, bytes_per_row: int) -> DataFrame:
     """Mark the lookup side of a join whose row count is known: broadcast up to 64 MiB, and shuffled beyond."""
     return F.broadcast(df) if rows * bytes_per_row <= _BROADCAST_BYTES else df.hint("merge")
