@@ -180,23 +180,26 @@ class Codec:
         return pc.if_else(complete, found["bytes"].fill_null(b""), None).combine_chunks()
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add `ids`, the tokens of the whole text as tiktoken's `encode_ordinary` gives them, and `n_tokens`.
 
     Texts are split by `characters.SPLIT_PATTERN`; there are no special tokens. The ids are an array, or if `packed`
-    one binary value of little-endian 32-bit numbers, as trainers read them. A null or empty text has no ids, and no
-    text or word is too long. Each row is encoded by itself, repeated ones too; an empty table stays empty, and
-    columns with the added names are replaced.
+    one binary value of little-endian 32-bit numbers, as trainers read them. `round_trip` also adds what `decode`
+    would, in the same Python worker.
+
+    A null or empty text has no ids, and no text or word is too long. Each row is encoded by itself, repeated ones
+    too; an empty table stays empty, and columns with the added names are replaced.
     """
     codec = share(docs.sparkSession, Codec(vocabulary))
 
     def step(texts: pa.Array):
         ids, offsets = codec.value.encode(texts)
-        if packed:
-            return ragged.binaries(ids.astype("<u4").view(np.uint8), 4 * offsets), np.diff(offsets)
-        return ragged.lists(offsets, ids), np.diff(offsets)
+        rows = ragged.binaries(ids.astype("<u4").view(np.uint8), 4 * offsets) if packed else ragged.lists(offsets, ids)
+        return rows, np.diff(offsets), *([codec.value.decode(ids, offsets)] if round_trip else [])
 
-    schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded binary' if round_trip else ''}"
     return annotate(docs, step, schema, text_or_empty(text), chunk=_TEXT_CHUNK)
 
 

@@ -66,7 +66,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add the multilingual vocabulary's packed `ids`, `n_tokens`, and digests of the ids and of their decoding."""
     vocabulary = bpe.Vocabulary.read(_tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary)
+    decoded = bpe.encode(docs, vocabulary, packed=True, round_trip=True)
     digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(digests).drop("decoded")
 
