@@ -1,7 +1,8 @@
 """Removing passages that repeat earlier text, by seed and extend.
 
 1. Documents are joined on their winnowed anchors, about one word in seven. Every later occurrence of an anchor is a
-   seed and is paired with the first occurrence only, so a passage in n documents gives n - 1 pairs.
+   seed and is paired with the first occurrence only, so a passage in n documents gives n - 1 pairs. Seeds within one
+   text are extended where it is read.
 2. Neighbouring seeds that point into the same text at the same offset form a stretch. Only the words of the stretches
    are brought together, and there each seed is extended both ways. Matches over the length threshold are repeats.
 3. A window may share its anchor with the first occurrence but its other words only with a later one. Such loose
@@ -29,13 +30,16 @@ _PASSAGE_SALTS = 256
 # `variant` tells apart different texts that carry the same id.
 _DOCUMENT = ["doc", "variant"]
 _DIAGONAL = [*_DOCUMENT, "source", "source_variant", "shift"]
+_ANCHORS_AND_ECHOES = (
+    "anchors array<struct<key:long,at:int,leading:boolean>>, echoes array<struct<at:int,stop:int,shift:int>>"
+)
 
 
 def _variant(text: str) -> Column:
     return F.hash(text)
 
 
-def _later_occurrences(rows: DataFrame) -> DataFrame:
+def _later_occurrences(rows: DataFrame, may_be_first: Column) -> DataFrame:
     """Those stored rows (key, doc, variant, at) whose key occurs earlier, with the diagonal to its first occurrence.
 
     The first occurrences of a bounded number of hot keys are aggregated and broadcast, and their rows are spread by
@@ -45,7 +49,8 @@ def _later_occurrences(rows: DataFrame) -> DataFrame:
     hot_rows = max(HOT_KEY_ROWS, rows.count() / _MOST_HOT_KEYS)
     seen = rows.select("key").sample(min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows), seed=0).groupBy("key").count()
     hot = seen.where(F.col("count") >= _SAMPLED_PER_HOT_KEY).select("key").limit(_MOST_HOT_KEYS)
-    firsts = rows.join(F.broadcast(hot), "key", "left_semi").groupBy("key").agg(F.min(place).alias("first"))
+    contenders = rows.where(may_be_first).join(F.broadcast(hot), "key", "left_semi")
+    firsts = contenders.groupBy("key").agg(F.min(place).alias("first"))
 
     salt = F.when(F.col("first").isNotNull(), F.hash("doc", "at"))
     group = Window.partitionBy("key", salt).orderBy(*_DOCUMENT, "at").rowsBetween(Window.unboundedPreceding, 0)
@@ -99,9 +104,10 @@ def _repeats(docs: DataFrame, winnower: Winnower, key: str, text: str) -> DataFr
         F.col(key).alias("doc"), _variant(text).alias("variant"), F.col(text).cast("binary").alias("text")
     )
     with releasing_shuffles(docs.sparkSession):
-        anchored = annotate(texts, winnower.anchors, "anchors array<struct<key:long,at:int>>", "text")
-        anchors = stage(anchored.select(*_DOCUMENT, F.inline("anchors")))
-        stretches = _with_passages(stage(_stretches(_later_occurrences(anchors), winnower)), texts)
+        scanned = annotate(texts.sortWithinPartitions(*_DOCUMENT), winnower.anchors, _ANCHORS_AND_ECHOES, "text")
+        scanned = stage(scanned.drop("text"))
+        later = _later_occurrences(scanned.select(*_DOCUMENT, F.inline("anchors")), F.col("leading"))
+        stretches = _with_passages(stage(_stretches(later, winnower)), texts)
         lead = F.col("start") - F.col("shift") - F.col("source_start")
         seeds = F.transform("seeds", lambda at: at - F.col("start"))
         outcome = f"matches {SPANS}, loose array<struct<key:binary,at:int>>"
@@ -112,8 +118,9 @@ def _repeats(docs: DataFrame, winnower: Winnower, key: str, text: str) -> DataFr
     matches = extended.select(*_DIAGONAL, base, F.inline("matches"))
     loose = extended.select(*_DOCUMENT, base, F.inline("loose")).withColumn("at", base + F.col("at"))
     long_repeats = matches.select(*_DIAGONAL, base + F.col("start"), base + F.col("stop"))
-    single_windows = _later_occurrences(loose).select(*_DIAGONAL, "at", F.col("at") + winnower.window_words)
-    return long_repeats.union(single_windows).toDF(*_DIAGONAL, "start", "stop")
+    windows = _later_occurrences(loose, F.lit(True)).select(*_DIAGONAL, "at", F.col("at") + winnower.window_words)
+    echoes = scanned.select(*_DOCUMENT, F.inline("echoes")).select(*_DOCUMENT, *_DOCUMENT, "shift", "at", "stop")
+    return long_repeats.union(windows).union(echoes).toDF(*_DIAGONAL, "start", "stop")
 
 
 def find_repeats(

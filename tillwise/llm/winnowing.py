@@ -18,6 +18,12 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=-1) != 0
 
 
+def _diagonals(starts: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of every run of consecutive windows with the same shift."""
+    begins = _changes(starts - np.arange(len(starts))) | _changes(shifts)
+    return np.flatnonzero(begins), np.flatnonzero(np.roll(begins, -1))
+
+
 class Winnower(NamedTuple):
     """Every window of words is anchored at its run of `seed_words` that hashes lowest (Schleimer et al., 2003).
 
@@ -43,13 +49,42 @@ class Winnower(NamedTuple):
         _, starts = ragged.ranges(first, first + np.maximum(words.counts - self.window_words + 1, 0))
         return starts, (lowest[starts] & _PLACE).view(np.int64), hashes
 
+    def _echoes(self, words: Words, starts: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """Whether each window equals the one that starts `shift` words sooner. Neighbours share their comparisons."""
+        first, last = _diagonals(starts, shifts)
+        run, word = ragged.ranges(starts[first], starts[last] + self.window_words)
+        mismatches = ragged.offsets_of(~ragged.equal(words.take(word), words.take(word - shifts[first][run])))
+        at = np.arange(len(starts)) + (self.window_words - 1) * np.repeat(np.arange(len(first)), last - first + 1)
+        return mismatches[at] == mismatches[at + self.window_words]
+
     def anchors(self, texts: pa.Array) -> list[pa.Array]:
-        """For each text, its anchors as (key, at)."""
+        """For each text, its anchors as (key, at, leading) and its repeats of itself as (at, stop, shift).
+
+        An anchor is `leading` at its first occurrence in the batch. One that recurs in its own text is extended
+        against its previous occurrence right here. Windows that match there need no anchor, as the earlier ones stand
+        for them, so a phrase said a thousand times in a row is one repeat and not a thousand seeds.
+        """
         words = Words(texts)
-        _, chosen, hashes = self._windows(words)
-        chosen = chosen[_changes(chosen)]
-        text, keys = words.text_of(chosen), hashes[chosen].view(np.int64)
-        return [ragged.record_lists(text, len(texts), key=keys, at=chosen - words.offsets[text])]
+        starts, chosen, hashes = self._windows(words)
+        is_new = _changes(chosen)
+        anchors, owner = chosen[is_new], np.cumsum(is_new) - 1
+        keys, text = hashes[anchors].view(np.int64), words.text_of(anchors)
+        by_key, back = np.argsort(keys, kind="stable"), np.zeros_like(anchors)
+        back[by_key[1:]] = np.diff(anchors[by_key]) * (np.diff(keys[by_key]) == 0)
+
+        seeded = np.flatnonzero((back > 0)[owner])
+        seeded = seeded[starts[seeded] - back[owner[seeded]] >= words.offsets[text[owner[seeded]]]]
+        echoes = seeded[self._echoes(words, starts[seeded], back[owner[seeded]])]
+        first, last = (echoes[end] for end in _diagonals(starts[echoes], back[owner[echoes]]))
+        base = words.offsets[text[owner[first]]]
+        spans = {"at": starts[first] - base, "stop": starts[last] + self.window_words - base}
+
+        needed = np.bincount(owner[echoes], minlength=len(anchors)) < np.bincount(owner, minlength=len(anchors))
+        fields = {"key": keys, "at": anchors - words.offsets[text], "leading": back == 0}
+        return [
+            ragged.record_lists(text[needed], len(texts), **{name: field[needed] for name, field in fields.items()}),
+            ragged.record_lists(text[owner[first]], len(texts), **spans, shift=back[owner[first]]),
+        ]
 
     def extend(self, passages: pa.Array, sources: pa.Array, leads: pa.Array, seeds: pa.Array) -> list[pa.Array]:
         """Extend each passage's seeds both ways, word by word, for as long as its source agrees.
