@@ -9,7 +9,7 @@ from tillwise.functions.columns import share_of
 from tillwise.functions.hashing import Seed, seeded_hash, uniform
 from tillwise.operators.ordered import group_size, position, row_numbers, scan, top_k_per_group
 from tillwise.operators.relational import Keys, attach
-from tillwise.session import shard_count
+from tillwise.session import training_shards
 
 
 def shuffle_within(df: DataFrame, keys: Keys, strata: Keys = (), seed: Seed = 0) -> DataFrame:
@@ -75,7 +75,7 @@ def assign_folds(df: DataFrame, keys: Keys, folds: int, strata: Keys = (), seed:
 def training_layout(df: DataFrame, keys: Keys, count: int) -> DataFrame:
     """Shuffle `count` rows by their keys alone. Learners draw per partition, so this makes a seeded fit repeatable."""
     lottery = seeded_hash("layout", *keys)
-    shards = shard_count(df.sparkSession, count, fewest_rows=10_000, most_rows=1_000_000)
+    shards = training_shards(count, fewest_rows=10_000, most_rows=1_000_000)
     return df.repartition(shards, lottery).sortWithinPartitions(lottery)
 
 

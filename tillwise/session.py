@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SMALL_FIT_SHARDS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +44,11 @@ def shard_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int
     return max(1, worthwhile, math.ceil(rows / most_rows))
 
 
+def training_shards(rows: int, fewest_rows: int, most_rows: int) -> int:
+    """Like `shard_count` for a fit whose result depends on its shards: the rows alone decide, never the cluster."""
+    return max(1, min(_SMALL_FIT_SHARDS, rows // fewest_rows), math.ceil(rows / most_rows))
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Iterable, threads: int = 6) -> list:
     """Submit independent Spark jobs side by side, so short stages don't leave executors idle."""
     with ThreadPoolExecutor(threads) as pool:
