@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.experiments.significance import mann_whitney
-from tillwise.functions.columns import clamp, sigmoid, softplus, stacked, total
+from tillwise.functions.columns import clamp, or_zero, sigmoid, softplus, stacked, total
 from tillwise.functions.hashing import uniform_vector
 from tillwise.functions.vectors import dot, vector_mean
 from tillwise.models.embeddings import node_of, vectors_of
@@ -17,6 +17,8 @@ from tillwise.recommend.social import degrees, symmetrize_edges
 from tillwise.session import parallelism, together
 from tillwise.sources.storage import checkpoint, stage
 
+_PASSES_PER_DRAW = 8
+
 
 def normalised_edges(links: DataFrame) -> SparseMatrix:
     """A symmetric graph as a matrix, each link weighing 1 / sqrt of the product of its ends' degrees."""
@@ -46,11 +48,13 @@ def score_triples(triples: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
+def _ranking_loss() -> Column:
+    return F.avg(softplus(F.col("unplayed_score") - F.col("played_score")))
+
+
 def bpr_metrics(scored: DataFrame, by: str) -> DataFrame:
     """Per group of scored triples: the mean `ranking_loss`, and the `roc_auc` of played against unplayed scores."""
-    losses = scored.groupBy(by).agg(
-        F.avg(softplus(F.col("unplayed_score") - F.col("played_score"))).alias("ranking_loss")
-    )
+    losses = scored.groupBy(by).agg(_ranking_loss().alias("ranking_loss"))
     classes = scored.select(by, stacked("pilot", "score", {True: "played_score", False: "unplayed_score"}))
     auc = F.col("u_pilot") / F.col("n_pilot") / F.col("n_control")
     return losses.join(mann_whitney(classes, "score", [by]).select(by, auc.alias("roc_auc")), by)
@@ -88,7 +92,8 @@ def lightgcn(
     interactions: DataFrame,
     dimension: int = 100,
     layers: int = 2,
-    passes: int = 5,
+    passes: int = 50,
+    tolerance: float = 0.03,
     rate: float = 0.1,
     penalty: float = 1e-4,
     seed: int = 0,
@@ -96,16 +101,18 @@ def lightgcn(
     """LightGCN (He et al. 2020), and each pass's ranking loss, squared penalty and ROC AUC.
 
     A pass is one full-batch step with a fresh negative per pair. Propagation is linear and symmetric, so the
-    backward pass is the same propagation applied to the gradients.
+    backward pass is the same propagation applied to the gradients. Training ends before `passes` once the loss's
+    gain per pass is shrinking and below `tolerance`.
     """
     spark = interactions.sparkSession
     user = node_of("user", "user_id")
     item = node_of("item", "item_id")
     links = checkpoint(symmetrize_edges(interactions.select(user.alias("uid"), item.alias("friend_uid"))))
 
-    def sample_triples() -> DataFrame:
+    def sample_triples(done: int = 0) -> DataFrame:
         nodes = user.alias("user"), item.alias("played"), node_of("item", "negative_id").alias("unplayed")
-        drawn = negative_samples(interactions, passes, seed=seed).select(F.col("draw_no").alias("pass"), *nodes)
+        negatives = negative_samples(interactions, _PASSES_PER_DRAW, seed=f"{seed}:{done}")
+        drawn = negatives.select((F.col("draw_no") + done).alias("pass"), *nodes)
         return checkpoint(drawn.repartitionByRange(parallelism(spark), "user", "played"))
 
     edges, triples = together(spark, lambda: normalised_edges(links), sample_triples)
@@ -120,7 +127,7 @@ def lightgcn(
             propagate_embeddings(edges, base, dimension, layers).withColumn("vec", F.col("vec").cast("array<float>"))
         )
 
-    scores, penalties = [], []
+    scores, penalties, losses = [], [], []
     for step in range(1, passes + 1):
         final = final_embeddings(state)
         scores.append(checkpoint(score_triples(triples.where(F.col("pass") == step), final)))
@@ -129,6 +136,11 @@ def lightgcn(
         by_final = _loss_gradient(scores[-1], final, edges.sources, dimension)
         gradient = propagate_embeddings(edges, by_final, dimension, layers)
         state = _adam_step(state, gradient, step, rate, penalty)
+        losses.append(scores[-1].agg(or_zero(_ranking_loss())).first()[0])
+        if step >= 3 and losses[-2] - losses[-1] <= min(tolerance, losses[-3] - losses[-2]):
+            break
+        if step % _PASSES_PER_DRAW == 0:
+            triples = sample_triples(step)
 
     def history() -> list[dict]:
         rows = bpr_metrics(union_all(scores), "pass").join(union_all(penalties), "pass").collect()
