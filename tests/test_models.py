@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from tillwise.config import ConfigError
 from tillwise.models import encoders, ridge, saving, search, trees
+from tillwise.operators.totals import array_total
 
 PEOPLE = "id int, town string, age int, y double, same int"
 ROWS = [
@@ -93,3 +94,19 @@ def test_random_search_draws_distinct_grid_points():
         search.Trial({"id": 2}, [1.0, None]),
     ]
     assert search.best_trial(trials).setting == {"id": 2}
+
+
+def test_three_hundred_districts_are_told_apart(spark):
+    flats = spark.range(9000).selectExpr("id", "string(id % 300) AS district", "double(id % 300) AS price")
+    model = trees.fit_regressor(flats, ["id"], ["district"], "price", trees.random_forest(2, depth=8, min_leaf=1))
+    assert model.transform(flats).agg(F.max(F.abs(F.col("prediction") - F.col("price")))).first()[0] < 6
+
+
+def test_bin_edges_are_the_percentiles_of_all_rows(spark):
+    rows = spark.range(40_001).select(F.array("id", -F.col("id")).alias("x"))
+    assert trees.bin_edges(rows, "x", 4).tolist() == [[10_000, 20_000, 30_000], [-30_000, -20_000, -10_000]]
+
+
+def test_arrays_add_up_over_many_partitions(spark):
+    total = array_total(spark.range(0, 1000, 1, 20), lambda batch: np.bincount(batch["id"].to_numpy() % 2), (2,))
+    assert total.tolist() == [500, 500]

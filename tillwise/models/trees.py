@@ -1,7 +1,6 @@
 """Tree ensembles: MLlib's, on named columns with missing values and text categories, and compact stored ones."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 from statistics import fmean
@@ -11,23 +10,28 @@ import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import Col, as_column, row_sum
+from tillwise.functions.columns import Col, as_column, or_zero, row_sum
+from tillwise.functions.hashing import uniform_index
 from tillwise.functions.vectors import to_matrix
 from tillwise.models.saving import Fitted
+from tillwise.operators.quantiles import percentiles
+from tillwise.operators.relational import attach
 from tillwise.operators.sampling import training_layout
 from tillwise.session import concurrently
 from tillwise.sources.storage import checkpoint
 
 # Below every real value, so that one split can set missing values apart.
 MISSING = -1e12
-# The commonest categories get a code each; rarer ones, nulls and unseen ones share code 0.
-NAMED_CATEGORIES = 127
+# A category's mean is pulled towards the overall mean as if by this many more rows.
+_PRIOR_ROWS = 2
+_ENCODING_FOLDS = 10
 
 
-def boosted_trees(trees: int = 30, depth: int = 5, rate: float = 0.15, min_leaf: int = 10, seed: int = 0) -> Estimator:
+def boosted_trees(trees: int = 500, depth: int = 5, rate: float = 0.15, min_leaf: int = 10, seed: int = 0) -> Estimator:
+    """Up to `trees` trees; given validation rows, boosting ends when their error stops falling."""
     return GBTRegressor(
         maxIter=trees, maxDepth=depth, stepSize=rate, minInstancesPerNode=min_leaf, validationTol=1e-3, seed=seed
     )
@@ -46,44 +50,62 @@ def rmse(predicted: Col, actual: Col) -> Column:
     return F.sqrt(F.avg((as_column(predicted) - as_column(actual)) ** 2))
 
 
-def feature_vector(values: Column, names: Sequence[str], levels: Mapping[str, int] | None = None) -> Column:
-    """An array as MLlib's `_features`. Its metadata gives the width, and the `levels` of categorical features."""
-    attributes = defaultdict(list)
-    for index, name in enumerate(names):
-        if levels and name in levels:
-            attributes["nominal"].append({"idx": index, "name": name, "num_vals": levels[name]})
-        else:
-            attributes["numeric"].append({"idx": index, "name": name})
-    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(names)}}
+def feature_vector(values: Column, names: Sequence[str]) -> Column:
+    """An array as MLlib's `_features`. Its metadata gives the width."""
+    attributes = [{"idx": index, "name": name} for index, name in enumerate(names)]
+    metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(names)}}
     return array_to_vector(values).alias("_features", metadata=metadata)
 
 
+@dataclass(frozen=True)
+class CategoryMeans(Fitted):
+    """A table of how far each category's mean target lies from the overall mean. Null is a category too."""
+
+    column: str
+    table: DataFrame
+
+    @property
+    def output(self) -> str:
+        return self.table.columns[-1]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return attach(df, self.table, [self.column])
+
+
+def _encode_category(df: DataFrame, column: str, target: Col) -> tuple[DataFrame, CategoryMeans]:
+    """Add the category's mean from the other folds, so no row sees its own target. A null `_fold` teaches nothing."""
+    teaching = F.when(F.col("_fold").isNotNull(), as_column(target).cast("double"))
+    cells = checkpoint(df.groupBy(column, "_fold").agg(F.count(teaching).alias("_n"), F.sum(teaching).alias("_sum")))
+    overall = cells.agg(or_zero(F.try_divide(F.sum("_sum"), F.sum("_n")))).first()[0]
+    own_rows, own_excess = F.col("_n"), or_zero("_sum") - overall * F.col("_n")
+    rows, excess = (F.sum(part).over(Window.partitionBy(column)) for part in (own_rows, own_excess))
+    whole = (excess / (rows + _PRIOR_ROWS)).alias(f"_mean_{column}")
+    means = CategoryMeans(column, checkpoint(cells.select(column, whole).distinct()))
+    others = (excess - own_excess) / (rows - own_rows + _PRIOR_ROWS)
+    return attach(df, cells.select(column, "_fold", others.alias(means.output)), [column, "_fold"]), means
+
+
 @dataclass(frozen=True)
 class Regressor(Fitted):
     """A fitted ensemble. Without any training row there is no model, and every prediction is 0."""
 
     features: list[str]
-    categories: dict[str, list[str]]
+    categories: list[CategoryMeans]
     model: Model | None = None
 
     def values(self) -> Column:
-        def number(name: str) -> Column:
-            if name not in self.categories:
-                return F.expr(f"coalesce(cast(`{name}` as double), {MISSING}D)")
-            known = F.lit(self.categories[name]).cast("array<string>")
-            return F.coalesce(F.array_position(known, F.col(name)).cast("double"), F.lit(0.0))
-
-        return F.array(*map(number, self.features))
-
-    def vector(self, values: Column) -> Column:
-        levels = {name: len(named) + 1 for name, named in self.categories.items() if named}
-        return feature_vector(values, self.features, levels)
+        encoded = {means.column: f"coalesce(`{means.output}`, 0D)" for means in self.categories}
+        numbers = [encoded.get(name, f"coalesce(cast(`{name}` as double), {MISSING}D)") for name in self.features]
+        return F.expr(f"array({', '.join(numbers)})")
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         if self.model is None:
             return df.withColumn(output, F.lit(0.0))
-        scored = self.model.transform(df.select("*", self.vector(self.values())))
-        return scored.drop("_features").withColumnRenamed("_prediction", output)
+        for means in self.categories:
+            df = means.transform(df)
+        scored = self.model.transform(df.select("*", feature_vector(self.values(), self.features)))
+        encoded = [means.output for means in self.categories]
+        return scored.drop("_features", *encoded).withColumnRenamed("_prediction", output)
 
     def importance(self) -> dict[str, float]:
         shares = self.model.featureImportances.toArray().tolist() if self.model else [0.0] * len(self.features)
@@ -101,10 +123,11 @@ def fit_regressor(
 ) -> Regressor:
     """Fit on the rows, identified by `keys`, that have a target. `valid` rows only decide when boosting stops."""
     df = df.where(as_column(target).isNotNull())
-    categories = {}
-    for name in (name for name, kind in df.select(*features).dtypes if kind == "string"):
-        commonest = df.select(name).dropna().groupBy(name).count().orderBy(F.desc("count"), name).take(NAMED_CATEGORIES)
-        categories[name] = [row[0] for row in commonest]
+    fold = uniform_index(_ENCODING_FOLDS, "encoding", *keys)
+    df, categories = df.withColumn("_fold", fold if valid is None else F.when(~valid, fold)), []
+    for name in [name for name, kind in df.select(*features).dtypes if kind == "string"]:
+        df, means = _encode_category(df, name, target)
+        categories.append(means)
     unfitted = Regressor(list(features), categories)
 
     roles = {"labelCol": as_column(target).cast("double")}
@@ -119,8 +142,8 @@ def fit_regressor(
 
     settings = {**{role: role for role in roles}, "featuresCol": "_features", "predictionCol": "_prediction"}
     if learner.hasParam("maxBins"):
-        settings["maxBins"] = max([64, *(len(named) + 1 for named in categories.values())])
-    table = training_layout(rows, keys, count).select(unfitted.vector(F.col("values")), *roles)
+        settings["maxBins"] = 512 if categories else 64
+    table = training_layout(rows, keys, count).select(feature_vector(F.col("values"), features), *roles)
     model = learner.fit(table, {learner.getParam(name): value for name, value in settings.items()})
     return Regressor(unfitted.features, categories, model)
 
@@ -156,6 +179,13 @@ def cv_ensemble(
     return FoldEnsemble(concurrently(df.sparkSession, fit, range(1, folds + 1)))
 
 
+def bin_edges(rows: DataFrame, values: str, bins: int) -> np.ndarray:
+    """For each place in an array column, the percentiles of all rows that cut it into `bins` equal parts."""
+    each = rows.select(F.posexplode(values).alias("feature", "x"))
+    found = percentiles(each, "x", [100 * cut / bins for cut in range(1, bins)], ["feature"]).collect()
+    return np.array([edges for _, edges in sorted(found)])
+
+
 def descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
     """Each row's node after `levels` steps down one of the `HeapTrees`, counted from the left of that level."""
     node = np.ones(len(x), dtype=np.int64)

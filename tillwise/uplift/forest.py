@@ -17,12 +17,10 @@ from tillwise.config import require
 from tillwise.functions.hashing import draw_table, poisson_cdf, seeded_hash, table_draws
 from tillwise.functions.vectors import to_matrix
 from tillwise.models.saving import Fitted
-from tillwise.models.trees import MISSING, HeapTrees, descend
-from tillwise.operators.sampling import bounded_sample
+from tillwise.models.trees import MISSING, HeapTrees, bin_edges, descend
 from tillwise.sources.storage import checkpoint
 
 BINS = 32
-_ROWS_FOR_BIN_EDGES = 20_000
 _CELLS_PER_PASS = 2**22
 
 
@@ -150,16 +148,15 @@ def fit_uplift_forest(
 
     A node considers `max_features` random features. Its arm means are pulled towards its parent's as if by
     `shrinkage` more customers. Each side needs `min_leaf` customers, `min_arm` of them in each arm.
-    Bin edges come from a bounded sample, as in MLlib's trees; every row counts in the histograms.
+    Every row counts in the bin edges and in the histograms.
     """
     require(criterion in DIVERGENCES, f"unknown criterion {criterion!r}; choose from {sorted(DIVERGENCES)}")
     require(trees > 0 and 0 < depth <= 12, "a forest needs at least one tree and a depth from 1 to 12")
     known = df.dropna(subset=["w", "y"])
     rows = checkpoint(known.select(key, "w", F.col("y").cast("double"), _feature_array(features).alias("x")))
-    sample = bounded_sample(rows, [key], _ROWS_FOR_BIN_EDGES, seed).select("x").toArrow()["x"]
-    if len(sample) == 0:
+    edges = bin_edges(rows, "x", BINS)
+    if len(edges) == 0:
         raise ValueError("an uplift forest can't be fitted on an empty table")
-    edges = np.quantile(to_matrix(sample), np.arange(1, BINS) / BINS, axis=0, method="lower").T
 
     rule = _SplitRule(DIVERGENCES[criterion], max_features, min_leaf, min_arm, shrinkage, np.random.default_rng(seed))
     # Many deep trees grow in several groups, which bounds the histogram.
