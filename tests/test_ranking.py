@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillwise.models.network import list_gradient
+from tillwise.models.network import Network, list_gradient
 from tillwise.ranking import lambdamart, listnet, metrics, pairwise
 
 DOCS = "query_id bigint, doc_id bigint, label int, score double"
@@ -102,4 +102,20 @@ def test_rankers_learn_with_one_query_holding_most_documents(table):
 
     model, history = lambdamart.fit_lambdamart(train, valid, 3, trees=2, feature_share=1.0)
     assert len(model.trees.leaf) == np.argmax(history) + 1 and max(history) > 0.9
+    rescored = valid.withColumn("score", model.trees.total("features"))
+    assert len(history) == 2 and metrics.mean_ndcg(rescored) == pytest.approx(max(history))
     assert rows_of(model.transform(valid).where(F.col("score").isNull())) == []
+
+
+def test_the_blocks_of_a_long_query_add_up_to_its_full_softmax_gradient(table):
+    random, network = np.random.default_rng(3), Network.untrained(3, 4)
+    x, labels, weights = random.normal(size=(5000, 3)), random.integers(5, size=5000), np.array(network.weights)
+    rows = [(1, doc, *row) for doc, row in enumerate(zip(labels.tolist(), x.tolist()))]
+    docs = table(rows, "query_id bigint, doc_id bigint, label int, features array<double>")
+    blocks = listnet.with_rest_of_query(listnet.query_blocks(docs), network).collect()
+
+    def gradient(block) -> np.ndarray:
+        _, its_labels, its_features = map(np.array, zip(*block.entries))
+        return list_gradient(weights, 4, its_features, its_labels, block.rest)
+
+    assert len(blocks) == 5 and sum(map(gradient, blocks)) == pytest.approx(list_gradient(weights, 4, x, labels))

@@ -1,24 +1,30 @@
-"""LambdaMART (Burges 2010): MLlib regression trees boosted on NDCG-weighted pairwise gradients."""
+"""LambdaMART (Burges 2010): regression trees boosted on NDCG-weighted pairwise gradients.
+
+Features are binned once, to a byte each. A tree grows level by level from histograms of the gradients, whose size
+depends on the model's settings and not on the data.
+"""
 
-import random
-import re
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import or_zero
 from tillwise.functions.hashing import uniform
+from tillwise.functions.vectors import from_matrix, to_matrix
 from tillwise.models.saving import Fitted
-from tillwise.models.trees import HeapTrees, feature_vector
-from tillwise.ranking.metrics import mean_ndcg
+from tillwise.models.trees import HeapTrees, bin_edges, descend
+from tillwise.operators.ordered import top_k_per_group
+from tillwise.operators.totals import array_total
+from tillwise.ranking.metrics import discount, gain, ideal_dcg
 from tillwise.ranking.pairwise import current_gradients, prepare_gradients
 from tillwise.ranking.scaling import scale_within_group
-from tillwise.session import together
+from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint, stage
 
-_TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+BINS = 32
 
 
 @dataclass(frozen=True)
@@ -31,29 +37,85 @@ class LambdaMart(Fitted):
         return scaled.withColumn("score", self.trees.total("features"))
 
 
-def _fit_tree(rows: DataFrame, columns: list[int], learner: DecisionTreeRegressor, rate: float) -> HeapTrees:
-    """One tree on the negated gradients, read from MLlib's description into the compact form."""
-    depth = learner.getMaxDepth()
-    feature = [0] * 2**depth
-    threshold = [float("inf")] * 2**depth
-    leaf = [0.0] * 2**depth
-    # Rounding drops the last bits of the scaling, which would otherwise tell equal values apart.
-    values = F.expr("array({})".format(", ".join(f"rint(features[{column}] * 1e9) / 1e9" for column in columns)))
-    table = rows.select(feature_vector(values, list(map(str, columns))), (-F.col("gradient")).alias("label"))
-    lines = iter(_TREE_LINE.findall(learner.fit(table).toDebugString))
+def _binned(edges: np.ndarray) -> Column:
+    @F.arrow_udf("binary")
+    def feature_bins(rows: pa.Array) -> pa.Array:
+        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, to_matrix(rows).T)]).astype(np.uint8)
+        return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
+
+    return feature_bins("features")
+
+
+def _bin_matrix(rows: pa.Array, width: int) -> np.ndarray:
+    fixed = rows.cast(pa.binary(width))
+    return np.frombuffer(fixed.buffers()[1], np.uint8, len(rows) * width, fixed.offset * width).reshape(-1, width)
+
+
+class _BinnedTree:
+    """One of the `HeapTrees` while it grows; its thresholds are bin numbers, and the last bin means no split."""
+
+    def __init__(self, depth: int, width: int):
+        self.depth, self.width = depth, width
+        self.feature, self.cut, self.leaf = np.zeros(2**depth, int), np.full(2**depth, BINS - 1), np.zeros(2**depth)
+
+    def _histogram(self, rows: DataFrame, level: int) -> np.ndarray:
+        """Row counts and target totals by node, feature and bin."""
+        shape = 2, 2**level, self.width, BINS
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            bins = _bin_matrix(batch["bins"], self.width)
+            node = descend(bins, self.feature, self.cut, level)
+            cells = ((node[:, None] * self.width + np.arange(self.width)) * BINS + bins).ravel()
+            weights = None, batch["target"].to_numpy().repeat(self.width)
+            return np.reshape([np.bincount(cells, weight, np.prod(shape[1:])) for weight in weights], shape)
 
-    def read(node: int, level: int) -> None:
-        index, bound, prediction = next(lines)
-        if prediction:
-            leaf[(node << (depth - level)) - 2**depth] = rate * float(prediction)
-        else:
-            feature[node] = columns[int(index)]
-            threshold[node] = float(bound)
-            read(2 * node, level + 1)
-            read(2 * node + 1, level + 1)
+        return array_total(rows, of_batch, shape)
 
-    read(1, 0)
-    return HeapTrees([feature], [threshold], [leaf])
+    def grow(self, rows: DataFrame, offered: np.ndarray, min_leaf: int, rate: float) -> None:
+        """Split each node where the squared error falls most, among the `offered` features."""
+        for level in range(self.depth):
+            left = self._histogram(rows, level).cumsum(axis=-1)
+            counts, totals = np.stack([left, left[..., -1:] - left], axis=-1)
+            means = totals / np.maximum(counts, 1)
+            explained = (means * totals).sum(axis=-1)
+            allowed = offered[:, None] & (counts >= min_leaf).all(axis=-1)
+            # Rounding lets equal gains tie in whatever order the partitions were added.
+            gains = np.where(allowed, explained - explained[..., -1:], 0).round(10).reshape(2**level, -1)
+            feature, cut = np.divmod(np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), BINS - 1), BINS)
+            nodes = slice(2**level, 2 ** (level + 1))
+            self.feature[nodes], self.cut[nodes] = feature, cut
+            self.leaf = rate * means[np.arange(2**level), feature, cut].ravel()
+
+    def prediction(self) -> Column:
+        @F.arrow_udf("double")
+        def leaf_value(rows: pa.Array) -> pa.Array:
+            return pa.array(self.leaf[descend(_bin_matrix(rows, self.width), self.feature, self.cut, self.depth)])
+
+        return leaf_value("bins")
+
+    def on_values(self, edges: np.ndarray) -> HeapTrees:
+        thresholds = np.pad(edges, ((0, 0), (0, 1)), constant_values=np.inf)[self.feature, self.cut]
+        return HeapTrees([self.feature.tolist()], [thresholds.tolist()], [self.leaf.tolist()])
+
+
+def _ndcg_of_prefixes(docs: DataFrame, trees: HeapTrees, depth: int, k: int = 10) -> list[float]:
+    """The mean NDCG@k after each tree, from one pass over the documents."""
+    arrays = [tuple(map(np.array, tree)) for tree in zip(trees.feature, trees.threshold, trees.leaf)]
+
+    @F.arrow_udf("array<double>")
+    def running_scores(rows: pa.Array) -> pa.Array:
+        x = to_matrix(rows)
+        steps = [leaf[descend(x, feature, threshold, depth)] for feature, threshold, leaf in arrays]
+        return from_matrix(np.column_stack(steps).cumsum(axis=1))
+
+    spread = docs.repartitionByRange(parallelism(docs.sparkSession), "query_id", "doc_id")
+    prefixes = F.posexplode(running_scores("features")).alias("tree", "score")
+    scored = spread.select("query_id", "doc_id", "label", prefixes)
+    top = top_k_per_group(scored, ["query_id", "tree"], [F.desc("score"), "doc_id"], k)
+    dcg = top.groupBy("query_id", "tree").agg(F.sum(gain() * discount()).alias("dcg"))
+    by_tree = dcg.join(ideal_dcg(docs, k), "query_id").groupBy("tree")
+    found = dict(by_tree.agg(F.avg(or_zero(F.try_divide("dcg", "ideal_dcg")))).collect())
+    return [found.get(tree, 0.0) for tree in range(len(arrays))]
 
 
 def fit_lambdamart(
@@ -66,45 +128,27 @@ def fit_lambdamart(
     rate: float = 0.5,
     row_share: float = 0.6,
     feature_share: float = 0.9,
-    patience: int = 5,
     seed: int = 0,
 ) -> tuple[LambdaMart, list[float]]:
-    """The prefix of trees with the best mean NDCG@10 on `valid`, and that metric after every tree.
+    """Grow all the trees; give the prefix with the best mean NDCG@10 on `valid`, and that metric after every tree.
 
-    Boosting ends once `patience` trees in a row bring no improvement. Features must be scaled within queries.
+    Features must be scaled within queries.
     """
-
-    def unscored(docs: DataFrame) -> DataFrame:
-        return docs.select("query_id", "doc_id", "label", "features", F.lit(0.0).alias("score"))
-
-    prepared = prepare_gradients(unscored(train))
+    edges = bin_edges(train, "features", BINS)
+    # The margin keeps values together that differ only in the last bits of their scaling.
+    edges = edges + 1e-9 if len(edges) else np.zeros((dimension, BINS - 1))
+    binned = train.select("query_id", "doc_id", "label", _binned(edges).alias("bins"), F.lit(0.0).alias("score"))
+    prepared = prepare_gradients(binned)
     # Long queries need self-joins, whose size estimates would compound from tree to tree without a written table.
     keep = stage if prepared.has_long_queries else checkpoint
-    learner = DecisionTreeRegressor(featuresCol="_features", maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed)
-    draws = random.Random(seed)
-
-    def grow(docs: DataFrame, number: int) -> tuple[DataFrame, HeapTrees]:
-        graded = keep(current_gradients(prepared._replace(docs=docs)))
-        rows = graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share).sortWithinPartitions("doc_id")
-        columns = sorted(draws.sample(range(dimension), max(1, int(feature_share * dimension))))
-        return graded.select(*docs.columns), _fit_tree(rows, columns, learner, rate)
-
-    def evaluate(docs: DataFrame) -> tuple[DataFrame, float]:
-        scored = checkpoint(docs)
-        return scored, mean_ndcg(scored) or 0.0
-
-    train, tree = grow(prepared.docs, 0)
-    valid = unscored(valid)
-    grown, history, best = [], [], 0
-    while len(grown) < trees and len(grown) - best < patience:
-        grown.append(tree)
-        score = F.col("score") + tree.total("features")
-        # The next tree is already growing while this one is evaluated.
-        (train, tree), (valid, quality) = together(
-            train.sparkSession,
-            partial(grow, train.withColumn("score", score), len(grown)),
-            partial(evaluate, valid.withColumn("score", score)),
-        )
-        history.append(quality)
-        best = history.index(max(history)) + 1
-    return LambdaMart(dimension, HeapTrees.together(grown[:best])), history
+    draws, grown = np.random.default_rng(seed), []
+    for number in range(trees):
+        graded = keep(current_gradients(prepared))
+        rows = graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share).selectExpr("bins", "-gradient AS target")
+        tree = _BinnedTree(depth, dimension)
+        tree.grow(rows, draws.permutation(dimension) < max(1, int(feature_share * dimension)), min_leaf, rate)
+        grown.append(tree.on_values(edges))
+        rescored = graded.select(*prepared.docs.columns).withColumn("score", F.col("score") + tree.prediction())
+        prepared = prepared._replace(docs=rescored)
+    history = _ndcg_of_prefixes(valid, HeapTrees.together(grown), depth)
+    return LambdaMart(dimension, HeapTrees.together(grown[: np.argmax(history) + 1])), history

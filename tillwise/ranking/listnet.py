@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.hashing import uniform_index
@@ -14,8 +14,9 @@ from tillwise.ranking.metrics import mean_ndcg
 from tillwise.ranking.scaling import scale_within_group
 from tillwise.sources.storage import checkpoint
 
-# A longer query trains as several random lists of about this size. Their losses have the same minimum.
-LIST_DOCS = 1024
+# A longer query is held as blocks of about this size, which share one softmax.
+BLOCK_DOCS = 1024
+_BLOCK = ["query_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,29 @@ class ListNet(Fitted):
         return scaled.withColumn("score", self.network.score("features"))
 
 
+def query_blocks(docs: DataFrame) -> DataFrame:
+    """One row per query and `part`, with its `entries` and whether the query `is_long`."""
+    part = uniform_index(F.ceil(F.col("n_docs") / BLOCK_DOCS), "list", "doc_id")
+    return (
+        with_group_facts(docs, ["query_id"], n_docs=F.count("*"))
+        .groupBy("query_id", part.alias("part"), (F.col("n_docs") > BLOCK_DOCS).alias("is_long"))
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "label", "features"))).alias("entries"))
+    )
+
+
+def with_rest_of_query(blocks: DataFrame, network: Network) -> DataFrame:
+    """Add `rest` to the blocks of long queries: the log-sum-exp of the other blocks' scores and of their labels."""
+    docs = blocks.where("is_long").select(*_BLOCK, F.inline("entries"))
+    scored = checkpoint(docs.select(*_BLOCK, network.score("features").alias("score"), "label"))
+    scaled = with_group_facts(scored, ["query_id"], top_score=F.max("score"), top_label=F.max("label"))
+    rest = []
+    for name in ("score", "label"):
+        own = F.sum(F.exp(F.col(name) - F.col(f"top_{name}")))
+        others = F.sum(own).over(Window.partitionBy("query_id")) - own
+        rest.append(F.coalesce(F.max(f"top_{name}") + F.log(others), F.lit(float("-inf"))))
+    return blocks.join(scaled.groupBy(*_BLOCK).agg(F.array(*rest).alias("rest")), _BLOCK, "left")
+
+
 def fit_listnet(
     train: DataFrame,
     valid: DataFrame,
@@ -38,17 +62,14 @@ def fit_listnet(
     seed: int = 0,
 ) -> tuple[ListNet, list[float | None]]:
     """The ranker, and the mean NDCG@10 of `valid` after each pass. Features must be scaled within queries."""
-    part = uniform_index(F.ceil(F.col("n_docs") / LIST_DOCS), f"{seed}:list", "doc_id")
-    lists = (
-        with_group_facts(train, ["query_id"], n_docs=F.count("*"))
-        .groupBy("query_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "label", "features"))).alias("entries"))
-    )
-    lists = checkpoint(training_layout(lists, ["query_id", "part"], train.count()))
+    count = train.count()
+    blocks = checkpoint(training_layout(query_blocks(train), _BLOCK, count))
+    has_long_queries = not blocks.where("is_long").isEmpty()
 
     network = Network.untrained(dimension, hidden, seed)
     history = []
     for done in range(passes):
+        lists = training_layout(with_rest_of_query(blocks, network), _BLOCK, count) if has_long_queries else blocks
         network = network.after_pass(lists, rate / (1 + done))
         history.append(mean_ndcg(valid.withColumn("score", network.score("features"))))
     return ListNet(dimension, network), history
