@@ -152,3 +152,26 @@ def test_a_saved_bandit_takes_later_rewards(spark, as_csv, tmp_path):
         scored.select("tr_id", "reward_1", "reward_3"), [(i, x[i] @ coefficients, 0.0) for i in range(120, 200)]
     )
     assert [gram[0] for gram in load_model(spark, f"{tmp_path}/bandit").grams] == [100, 100, 0]
+
+
+def test_a_fit_and_an_update_equal_one_fit_for_returning_users(spark, as_csv, tmp_path):
+    rows = [(i, START + timedelta(i), 1, i % 7, 100.0 + 13 * i % 50, 1 + i % 3, i % 5 % 2) for i in range(90)]
+    whole = jobs.contextual_bandit_job(spark, as_csv("sku_transactions", rows, "_all"), f"{tmp_path}/whole")
+    jobs.contextual_bandit_job(spark, as_csv("sku_transactions", rows[:60], "_old"), f"{tmp_path}/parts")
+    new = as_csv("sku_transactions", rows[60:], "_new")
+    updated = jobs.contextual_bandit_job(spark, new, f"{tmp_path}/parts", update=True)
+    assert_same_rows(updated, whole.where(F.col("tr_id") >= 60).collect(), 1e-7)
+
+
+def test_a_price_far_above_its_level_is_learned_and_validation_ends_the_fit(spark):
+    days = spark.range(400).selectExpr("id", "100D AS level", "id % 2 AS peak", "100D + 150 * (id % 2) AS price")
+    model = features.price_regressor(days, ["id"], [], ["peak"], "price", valid=F.col("id") >= 300)
+    assert_same_rows(model.transform(days).select("price", "predicted_price").distinct(), [(100.0,) * 2, (250.0,) * 2])
+    assert model.regressor.model.getNumTrees < 5
+
+
+def test_a_late_change_of_price_level_moves_the_forecast():
+    days = np.arange(400)
+    steady, raised = (np.where(days < 300, 100.0, level) for level in (100.0, 150.0))
+    before, after = (SeasonalModel().forecast(days, prices, np.array([410]))[0] for prices in (steady, raised))
+    assert after > before + 15

@@ -12,7 +12,7 @@ from tillwise.functions.hashing import Seed, standard_normal, uniform, uniform_i
 from tillwise.models.ridge import as_square, normal_equations, penalised_inverse
 from tillwise.models.saving import Fitted
 from tillwise.operators.ordered import Running, position, previous_value, scan
-from tillwise.operators.relational import Keys, named
+from tillwise.operators.relational import Keys, named, union_tagged
 from tillwise.pricing.features import HISTORY_SPAN
 
 ACTIONS = (1, 2, 3)
@@ -115,8 +115,17 @@ def cumulative_regret(log: DataFrame, key: str, order: Keys, actions: Sequence[i
     return traced.select(*log.columns, "step", regret.alias("regret"))
 
 
-def pricing_contexts(transactions: DataFrame) -> DataFrame:
-    """Distinct transactions with the user's `previous_price` and the CONTEXT features, each of order one."""
+def last_offers(transactions: DataFrame) -> DataFrame:
+    """Each user's latest row, which is all that later contexts need of a log."""
+    latest = transactions.groupBy("user_id").agg(F.max(F.struct("dates", "tr_id", "price")).alias("latest"))
+    return latest.select("user_id", "latest.*")
+
+
+def pricing_contexts(transactions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Distinct transactions with the user's `previous_price` and the CONTEXT features, each of order one.
+
+    `earlier` are the `last_offers` of the logs before this one.
+    """
     rows = transactions.select("tr_id", "dates", "user_id", "price", "action_id", "bought").distinct()
     start = HISTORY_SPAN[0]
     features = (
@@ -126,8 +135,10 @@ def pricing_contexts(transactions: DataFrame) -> DataFrame:
         or_zero("price") / 1000,
         F.col("previous_price") / 1000,
     )
-    followed = previous_value(rows, ["user_id"], ["dates", "tr_id"], "price", "previous_price", default=0.0)
-    return followed.withColumns(dict(zip(CONTEXT, features)))
+    logs = {True: rows} if earlier is None else {True: rows, False: earlier.join(rows, "tr_id", "left_anti")}
+    both = union_tagged(logs, "_is_new")
+    followed = previous_value(both, ["user_id"], ["dates", "tr_id"], "price", "previous_price", default=0.0)
+    return followed.where("_is_new").drop("_is_new").withColumns(dict(zip(CONTEXT, features)))
 
 
 @dataclass(frozen=True)
@@ -138,6 +149,7 @@ class LinearBandit(Fitted):
     actions: list[int]
     grams: list[list[float]]
     penalty: float = 0.25
+    last_offers: DataFrame | None = None
 
     @classmethod
     def untrained(

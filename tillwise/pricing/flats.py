@@ -44,13 +44,15 @@ def top_flats(flats: DataFrame, dearest: int = 10, largest: int = 5) -> DataFram
     return union_all(lists).select("list_name", "rank", "flat_id", "measure")
 
 
-def value_flats(flats: DataFrame, folds: int = 5, seed: int = 0) -> tuple[DataFrame, FoldEnsemble]:
+def value_flats(
+    flats: DataFrame, folds: int = 5, seed: int = 0, max_trees: int = 500
+) -> tuple[DataFrame, FoldEnsemble]:
     """Every flat's `predicted_price`, out of fold for the flats that trained the ensemble, and the ensemble."""
     listings = clean_by_rules(flats, REPAIRS).withColumn("sale_month", F.year("sold_on") * 12 + F.month("sold_on"))
     listings = checkpoint(listings)
     priced = clean_by_rules(listings, [Drop("price IS NULL"), IMPOSSIBLE_AREA, PRICE_CAP])
     training = checkpoint(assign_folds(priced, ["flat_id"], folds, seed=seed))
-    learner = boosted_trees(trees=25, depth=4, rate=0.2, seed=seed)
+    learner = boosted_trees(max_trees, depth=4, rate=0.2, seed=seed)
     ensemble = cv_ensemble(training, ["flat_id"], ["sale_month", "sub_area", *MEASURES], "price", learner, folds)
     placed = listings.join(training.select("flat_id", "fold"), "flat_id", "left")
     return ensemble.transform(placed, "predicted_price").select("flat_id", "price", "fold", "predicted_price"), ensemble

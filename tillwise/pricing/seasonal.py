@@ -23,7 +23,9 @@ _SEASON = 0.05
 _HOLIDAY = 0.1
 _NOISE = 0.03
 _NOISE_PRIOR_DAYS = 3
-_OUTLIER_DEVIATIONS = 5.0
+# A day farther than this many robust deviations from the fit pulls no harder than one at that distance.
+_HUBER_DEVIATIONS = 3.0
+_REWEIGHTINGS = 6
 
 
 class SeasonalModel(NamedTuple):
@@ -46,7 +48,7 @@ class SeasonalModel(NamedTuple):
         return np.column_stack(columns), np.array(priors)
 
     def forecast(self, days: np.ndarray, values: np.ndarray, future: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Predictions and interval half-widths from a Bayesian ridge fit that sets gross outliers aside."""
+        """Predictions and interval half-widths from a Bayesian ridge fit of all days under Huber's loss."""
         if len(values) == 0:
             raise ValueError("no usable day to fit on")
         level = np.median(np.abs(values)) or 1.0
@@ -54,14 +56,13 @@ class SeasonalModel(NamedTuple):
         x, priors = self.design(days, days.mean())
         residuals = y - np.quantile(y, 0.5, method="lower")
         holiday = x[:, x.shape[1] - len(self.holidays) :].any(axis=1)
-        for _ in range(3):
+        for _ in range(_REWEIGHTINGS):
             usual = max(1.4826 * np.quantile(np.abs(residuals), 0.5, method="lower"), _NOISE)
-            kept = holiday | (np.abs(residuals) <= _OUTLIER_DEVIATIONS * usual)
-            noise = (
-                (residuals[kept] @ residuals[kept] + _NOISE_PRIOR_DAYS * _NOISE**2) / (kept.sum() + _NOISE_PRIOR_DAYS)
-            )
-            covariance = np.linalg.inv(x[kept].T @ x[kept] / noise + np.diag(priors**-2))
-            coefficients = covariance @ x[kept].T @ y[kept] / noise
+            weights = np.where(holiday, 1.0, 1 / np.maximum(np.abs(residuals) / (_HUBER_DEVIATIONS * usual), 1))
+            pulls = weights * residuals
+            noise = (pulls @ pulls + _NOISE_PRIOR_DAYS * _NOISE**2) / (len(y) + _NOISE_PRIOR_DAYS)
+            covariance = np.linalg.inv(x.T * weights @ x / noise + np.diag(priors**-2))
+            coefficients = covariance @ (x.T @ (weights * y)) / noise
             residuals = y - x @ coefficients
         ahead, _ = self.design(future, days.mean())
         deviation = np.sqrt(noise + ((ahead @ covariance) * ahead).sum(axis=1))
