@@ -160,3 +160,24 @@ def test_every_request_is_priced_once(spark, table, deliver, crash_after_storing
         [(1, 50.0, 1), (2, 700.0, 0), (3, 75.0, None), (4, 700.0, None)],
     )
     assert rows_of(spark.read.json(f"{state}/prices/*"), "tr_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_backlog_gets_the_prices_of_timely_deliveries(spark, table, deliver, tmp_path):
+    history = [(day, DAY - timedelta(day), 1, day % 2, 200.0 * 0.98**day, 1, 1) for day in range(1, 40)]
+    weeks = f"{tmp_path}/weeks"
+    write_table(table(history, SCHEMAS["sku_transactions"]), f"{tmp_path}/history", "csv")
+    write_table(table([(1, 2019, 48, None, None, None, None)], SCHEMAS["sku_weeks"]), weeks, "csv")
+
+    def prices(name: str, running_on: list[int]) -> list[tuple]:
+        state = f"{tmp_path}/{name}"
+        dynamic_pricing.train_pricing_model(spark, f"{tmp_path}/history", weeks, state)
+        for day in range(3):
+            asked = deliver(f"{name}-asked", [(day, DAY + timedelta(day), 1, 0)], dynamic_pricing.REQUEST, "json")
+            told = deliver(f"{name}-told", [(day, 1)], dynamic_pricing.FEEDBACK, "json")
+            if day in running_on:
+                offers = dynamic_pricing.price_requests(spark, asked, told, weeks, state)
+        return rows_of(offers, "tr_id", "offered_price")
+
+    timely = prices("timely", [0, 1, 2])
+    assert len({price for _, price in timely}) == 3
+    assert_same_rows(prices("backlog", [2]), timely)
