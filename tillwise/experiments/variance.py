@@ -12,7 +12,15 @@ from tillwise.experiments.significance import Z_95, Sample, side_by_side, t_test
 from tillwise.functions.columns import lookup, or_zero, varies
 from tillwise.functions.distributions import student_p
 from tillwise.functions.hashing import Seed
-from tillwise.models.ridge import as_square, fit_ridge, linear_prediction, normal_equations, r_squared, solve_ridge
+from tillwise.models.ridge import (
+    as_square,
+    fit_ridge,
+    linear_prediction,
+    normal_equations,
+    r_squared,
+    solve_groups,
+    solve_ridge,
+)
 from tillwise.operators.ordered import row_numbers
 from tillwise.operators.relational import Keys, attach, build_side, named, numbered, with_group_facts
 from tillwise.operators.sampling import random_label
@@ -66,38 +74,51 @@ def cuped(df: DataFrame, value: str, covariate: str, by: Keys = ()) -> DataFrame
     return with_group_facts(checkpoint(df), by, theta=theta).withColumn(f"{value}_cuped", adjusted)
 
 
+def _cuped_by_models(df: DataFrame, models: DataFrame, features: Sequence[str], value: str, by: Keys) -> DataFrame:
+    prediction = or_zero(linear_prediction(features, F.col("coefficients")))
+    predicted = attach(df, models, by).withColumn("covariate", prediction)
+    return cuped(predicted.drop("coefficients"), value, "covariate", by)
+
+
 def cuped_predicted(
     df: DataFrame, training: DataFrame, features: Sequence[str], value: str, by: Keys = (), penalty: float = 1.0
 ) -> DataFrame:
     """CUPED whose `covariate` is a ridge prediction, fitted per group on units outside the experiment."""
-    modelled = attach(df, fit_ridge(training, features, value, by, penalty), by)
-    predicted = modelled.withColumn("covariate", or_zero(linear_prediction(features, F.col("coefficients"))))
-    return cuped(predicted.drop("coefficients"), value, "covariate", by)
+    return _cuped_by_models(df, fit_ridge(training, features, value, by, penalty), features, value, by)
 
 
 def spend_with_predicted_covariate(enrolled: DataFrame, shoppers: DataFrame, receipts: DataFrame) -> DataFrame:
     """Members' `spend`, adjusted by what their profile and earlier purchases predict for the period.
 
-    Each experiment's model learns from all shoppers who are not its members.
+    Each experiment's model learns from all shoppers who are not its members. Their normal equations are those of all
+    shoppers in the period, which simultaneous experiments share, less those of the members.
     """
-    calendar = enrolled.groupBy("experiment_id").agg(F.min(F.struct("start_day", "n_offer_days")).alias("period"))
-    calendar = checkpoint(row_numbers(calendar.select("experiment_id", "period.*"), [], ["experiment_id"], "number"))
-    count, longest_name = calendar.agg(F.count("*"), or_zero(F.max(F.octet_length("experiment_id")))).first()
+    experiment, period = ["experiment_id"], ["start_day", "n_offer_days"]
+    calendar = enrolled.groupBy(*experiment).agg(F.min(F.struct(*period)).alias("period"))
+    calendar = checkpoint(calendar.select(*experiment, "period.*"))
+    spans = checkpoint(row_numbers(calendar.select(*period).distinct(), [], period, "number"))
+    count = spans.count()
     spread = shoppers.select("customer_id").repartition(parallelism(shoppers.sparkSession), "customer_id")
-    everyone = numbered(spread, "number", count).join(build_side(calendar, count, longest_name + 64), "number")
-    outsiders = everyone.drop("number").join(enrolled, ["experiment_id", "customer_id"], "left_anti")
+    everyone = numbered(spread, "number", count).join(build_side(spans, count, 64), "number").drop("number")
 
     start = F.col("start_day")
     periods = {"": during(), "recent_": before(), "usual_": (start - _HABIT_DAYS, start)}
     measures = {"spend": F.sum("purchase_sum"), "purchases": F.count("*")}
-    totals = period_totals(enrolled.unionByName(outsiders, allowMissingColumns=True), receipts, measures, periods)
+    totals = period_totals(enrolled.unionByName(everyone, allowMissingColumns=True), receipts, measures, periods)
     age = F.when(F.col("age").between(1, 110), F.col("age"))
     profiles = shoppers.select("customer_id", "gender", age.alias("age"), age.isNotNull().cast("int").alias("has_age"))
     units = checkpoint(totals.join(profiles, "customer_id", "left"))
 
     features = ["gender", "age", "has_age", "recent_spend", "recent_purchases", "usual_spend", "usual_purchases"]
     is_member = F.col("pilot").isNotNull()
-    return cuped_predicted(units.where(is_member), units.where(~is_member), features, "spend", ["experiment_id"])
+    shopped = units.where(~is_member).drop(*experiment)
+    members = enrolled.select(*experiment, "customer_id").join(calendar, experiment)
+    inside = normal_equations(members.join(shopped, ["customer_id", *period]), features, "spend", experiment)
+    both = calendar.join(normal_equations(shopped, features, "spend", period), period)
+    both = both.join(inside.toDF(*experiment, "inside"), experiment, "left")
+    outside = both.select(*experiment, F.zip_with("gram", "inside", lambda a, b: a - or_zero(b)).alias("gram"))
+    models = solve_groups(outside.where(F.col("gram")[0] > 0))
+    return _cuped_by_models(units.where(is_member), models, features, "spend", experiment)
 
 
 def with_t_stat(df: DataFrame, value: str, by: Keys = ()) -> DataFrame:

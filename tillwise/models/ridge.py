@@ -52,14 +52,19 @@ def r_squared(gram: np.ndarray, coefficients: np.ndarray) -> float | None:
     return float(1 - residual @ gram @ residual / spread) if spread > 0 else None
 
 
-def fit_ridge(df: DataFrame, features: Sequence[Col], target: Col, by: Keys = (), penalty: float = 1.0) -> DataFrame:
-    """One row of `coefficients` per group."""
+def solve_groups(equations: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """Replace each group's `gram` by its `coefficients`."""
 
     @F.pandas_udf("array<double>")
     def ridge_coefficients(grams: pd.Series) -> pd.Series:
         return grams.map(lambda gram: solve_ridge(as_square(gram), penalty))
 
-    return normal_equations(df, features, target, by).select(*by, ridge_coefficients("gram").alias("coefficients"))
+    return equations.withColumn("coefficients", ridge_coefficients("gram")).drop("gram")
+
+
+def fit_ridge(df: DataFrame, features: Sequence[Col], target: Col, by: Keys = (), penalty: float = 1.0) -> DataFrame:
+    """One row of `coefficients` per group."""
+    return solve_groups(normal_equations(df, features, target, by), penalty)
 
 
 def linear_prediction(features: Sequence[Col], coefficients: Column | Sequence[float]) -> Column:
