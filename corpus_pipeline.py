@@ -13,8 +13,12 @@ from tillwise.sources.tables import load
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row as `doc`, where no column that an operator adds can replace one of its own."""
-    return docs.select("text", F.struct("*").alias("doc"))
+    """The text, and the rest of the row as `doc`, where no column that an operator adds can replace one of its own."""
+    return docs.select("text", F.struct("*").alias("doc")).withColumn("doc", F.col("doc").withField("text", F.lit("")))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("doc", F.col("doc").withField("text", F.col("text"))).select("doc.*")
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +27,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     If no document has a label there is nothing to judge by, and all stay.
     """
     model = language.fit_language_model(docs)
-    return language.keep_languages(_wrapped(docs), model).select("doc.*") if model.references else docs
+    return _unwrapped(language.keep_languages(_wrapped(docs), model)) if model.references else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +38,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier, recount `n_chars`, and drop documents that lose all their words."""
     cut, removed = substrings.remove_repeats(_wrapped(docs), queries.REPEAT_WORDS, key="doc.doc_id"), F.col("n_removed")
-    doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        doc = doc.withField("n_chars", F.when(removed > 0, F.length("text")).otherwise(F.col("doc.n_chars")))
-    return cut.where((removed == 0) | (removed < F.col("n_words"))).select(doc.alias("doc")).select("doc.*")
+        n_chars = F.when(removed > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
+        cut = cut.withColumn("doc", F.col("doc").withField("n_chars", n_chars))
+    return _unwrapped(cut.where((removed == 0) | (removed < F.col("n_words"))))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share a window of words with an item of the table `benchmark`."""
     ngrams = decontamination.benchmark_ngrams(load(spark, sf_dir, "benchmark"), queries.BENCHMARK_WINDOW_WORDS)
-    return decontamination.decontaminate(_wrapped(docs), ngrams, remove="documents").select("doc.*")
+    return _unwrapped(decontamination.decontaminate(_wrapped(docs), ngrams, remove="documents"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
