@@ -255,6 +255,23 @@ def test_pages_give_their_heading_and_absolute_links(db):
     assert holds(db, "len(link_urls) = len(link_texts) AND len(link_urls) <= 15", both)
 
 
+@analysis("median_bootstrap")
+def test_median_intervals_hold_their_difference(db):
+    assert holds(db, "difference BETWEEN ci_low AND ci_high AND significant = (0 NOT BETWEEN ci_low AND ci_high)")
+
+
+@analysis("propensity_weighted_uplift")
+def test_fitted_propensities_average_to_the_treated_share(db):
+    assert holds(db, "uplift IS NOT NULL AND propensity BETWEEN 0 AND 1")
+    assert value(db, "SELECT abs(avg(propensity - w)) FROM result") < 0.02
+
+
+@analysis("page_navigation")
+def test_menus_hold_the_links_inside_the_navigation(db):
+    targets = """regexp_extract_all(regexp_extract(coalesce(html, ''), '<nav>.*?</nav>'), 'href="(.*?)"', 1)"""
+    assert holds(db, f"len(menu_targets) = len({targets})", "pages NATURAL FULL JOIN result")
+
+
 @analysis("page_links")
 def test_the_link_graph_has_every_site_link(db):
     expected = value(db, """SELECT sum(len(regexp_extract_all(html, '<a href="/[^/]'))) FROM pages""")

@@ -237,3 +237,16 @@ def test_the_experiment_check_reads_its_files(spark, table, tmp_path):
     ]
     stratified = check.check_experiments_stratified(spark, *paths, weights=[0.1, 0.9])
     assert stratified.first().difference == pytest.approx(0.1 * (2850 - 150) + 0.9 * (550 - 150))
+
+
+def test_the_median_bootstrap_agrees_with_drawn_resamples(table):
+    random = np.random.default_rng(4)
+    control, pilot = random.exponential(size=200), 0.5 + random.exponential(size=301)
+    rows = two_arms(control.tolist(), pilot.tolist()) + two_arms([1.0], [4.0], "single") + two_arms([], [1.0], "lone")
+    found = bootstrap.bootstrap_diff_test(table(rows, ARMS), "v", ["g"], replicates=4000, stat="median")
+    medians = [np.median(random.choice(arm, (4000, len(arm))), axis=1) for arm in (control, pilot)]
+
+    usual, single = rows_of(found)
+    assert usual[:4] == ("e", 200, 301, pytest.approx(np.median(pilot) - np.median(control)))
+    assert usual[4:6] == pytest.approx(np.quantile(medians[1] - medians[0], [0.025, 0.975]), abs=0.02)
+    assert single == ("single", 1, 1, 3.0, 3.0, 3.0, True)

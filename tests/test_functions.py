@@ -109,3 +109,9 @@ def test_vector_measures(table):
     assert close(
         rows.select(*measures, vectors.unit_length("a")).collect(), [(32, 0.8, 7, 5, [0.6, 0.8]), (0, 0, 1, 1, [0, 0])]
     )
+
+
+def test_text_dates_are_parsed_by_the_first_fitting_pattern(table):
+    texts = [" 2019-12-01 ", "2019-12-1T08:30:00", "01.12.2019 8:30", "20191201", "2019-02-30", "soon", "", None]
+    parsed = table([(one,) for one in texts], "text string").select(dates.parse_date("text"))
+    assert [day for (day,) in parsed.collect()] == [date(2019, 12, 1)] * 4 + [None] * 4

@@ -102,3 +102,12 @@ def test_list_fields_select_by_class(table):
     page = table([("", '<td class="cast x"> Ann </td><td>no</td><td class="cast">Bo</td>')], "url string, html string")
     record = pages.extract_html_records(page, {"born": "time"}, {"cast": "td.cast"}).first()
     assert (record.born, record.cast) == (None, ["Ann", "Bo"])
+
+
+def test_selectors_reach_attributes_ids_and_nested_scopes(table):
+    html = """<time datetime="PT2H">2 h</time><a title="outside">x</a><div id="cast" class="wide list"><img src="p.png">
+        <ul><li><a title=" Ann ">A</a><li><a>untitled</a><li><a title="Bo">B</a></ul></div><li><a title="after">y</a>"""
+    fields = {"runtime": "time@datetime", "poster": "div#cast.list img@src", "absent": "#crew a"}
+    page = table([("", html)], "url string, html string")
+    records = pages.extract_html_records(page, fields, {"cast": "#cast li a@title"})
+    assert rows_of(records, *fields, "cast") == [("PT2H", "p.png", None, ["Ann", "Bo"])]

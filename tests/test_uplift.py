@@ -13,7 +13,7 @@ from tillwise.sources.files import publish, read_published, write_table
 from tillwise.sources.tables import SCHEMAS, load
 from tillwise.uplift import evaluation, features, tree
 from tillwise.uplift.campaign import run_task
-from tillwise.uplift.learners import MODELS
+from tillwise.uplift.learners import MODELS, x_learner
 from tillwise.uplift.targeting import target_next_campaign
 
 TRIAL = "id bigint, w int, y double, a double, b double"
@@ -201,3 +201,10 @@ def test_profit_targeting_selects_responsive_shoppers(spark, work, tmp_path):
     scored = target_next_campaign(spark, f"{work}/data", str(tmp_path))
     assert gain_of_the_best(scored.where("sample = 'valid'"), "score", "profit") > 100
     assert read_published(spark, f"{tmp_path}/selected", "csv").count() == scored.where("serve_score > 5").count() > 0
+
+
+def test_a_fitted_propensity_weighs_each_row_by_its_own_chance_of_treatment(spark):
+    rows = spark.range(2000).selectExpr("id", "id % 2 AS a", "int(id % 10 IN (0, 3, 5, 7, 9)) AS w")
+    model = x_learner(rows.withColumn("y", 3.0 * F.col("w")), ["a"], "id", propensity="fitted")
+    scored = model.propensity.transform(model.transform(rows), "chance")
+    assert_same_rows(scored.select("a", F.round("chance", 1), "uplift").distinct(), [(0, 0.2, 3.0), (1, 0.8, 3.0)])

@@ -1,13 +1,17 @@
 """Bootstrap intervals. A replicate whose statistic is undefined, such as one with an empty arm, is skipped."""
 
+import math
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.experiments.significance import ARMS, in_arm
 from tillwise.functions.columns import lookup, stacked, varies
-from tillwise.functions.hashing import Seed
+from tillwise.functions.hashing import Seed, seeded_hash
+from tillwise.operators.ordered import row_numbers
 from tillwise.operators.relational import Keys, attach
 from tillwise.operators.resampling import replicate_totals
 from tillwise.sources.storage import checkpoint
@@ -46,12 +50,58 @@ def stratified_bootstrap(
     return attach(observed.where(F.col("difference").isNotNull()), interval, by)
 
 
+def _resampled_ranks(size: int, key: int, quantile: float, replicates: int) -> list[list[int]]:
+    """The ranks of the two values between which the quantile lies: first in the data itself, then in each resample.
+
+    The k-th lowest of n uniform draws is Beta(k, n - k + 1), so the ranks are drawn without drawing the resample.
+    """
+    random, lower = np.random.default_rng(key % 2**64), math.floor((size - 1) * quantile) + 1
+    first = random.beta(lower, size - lower + 1, replicates)
+    second = first + (1 - first) * random.beta(1, size - lower, replicates) if lower < size else first
+    drawn = np.ceil(np.column_stack([first, second]) * size).clip(1, size).astype(int)
+    return [[lower, min(lower + 1, size)], *drawn.tolist()]
+
+
+def quantile_bootstrap(
+    df: DataFrame, value: str, quantile: float, by: Keys, replicates: int, alpha: float, seed: Seed
+) -> DataFrame:
+    """The `difference` of the arms' interpolated quantiles and its interval. Groups that lack an arm have no row."""
+
+    @F.pandas_udf("array<array<bigint>>")
+    def ranks(sizes: pd.Series, keys: pd.Series) -> pd.Series:
+        return pd.Series([_resampled_ranks(*arm, quantile, replicates) for arm in zip(sizes.tolist(), keys.tolist())])
+
+    cell = [*by, "pilot"]
+    ranked = checkpoint(row_numbers(df.select(*cell, value).dropna(subset=["pilot", value]), cell, [value]))
+    sizes = ranked.groupBy(*cell).agg(F.count("*").alias("n"))
+    drawn = sizes.select("*", F.posexplode(ranks("n", seeded_hash(seed, *cell))).alias("replicate", "ranks"))
+    ends = attach(drawn.select("*", F.posexplode("ranks").alias("end", "rank")), ranked, [*cell, "rank"], "inner")
+    share = 1 - F.abs(F.col("end") - (F.col("n") - 1) * quantile % 1)
+    difference = F.sum(F.when(F.col("pilot"), share).otherwise(-share) * F.col(value)).alias("difference")
+    arm_sizes = [F.max(in_arm(arm, "n")).alias(f"n_{arm}") for arm in ARMS]
+    replicated = ends.groupBy(*by, "replicate").agg(*arm_sizes, difference, F.count("*").alias("ends"))
+    replicated = checkpoint(replicated.where(F.col("ends") == 4).drop("ends"))
+    interval = _percentile_interval(replicated.where(F.col("replicate") > 0), "difference", by, alpha, "ci")
+    return attach(replicated.where(F.col("replicate") == 0).drop("replicate"), interval, by)
+
+
 def bootstrap_diff_test(
-    df: DataFrame, value: str, by: Keys = (), replicates: int = 1000, alpha: float = 0.05, seed: Seed = 0
+    df: DataFrame,
+    value: str,
+    by: Keys = (),
+    replicates: int = 1000,
+    alpha: float = 0.05,
+    seed: Seed = 0,
+    stat: str | float = "mean",
 ) -> DataFrame:
-    """The difference in means and its interval; `significant` when the interval excludes 0."""
-    one_stratum = df.withColumn("_stratum", F.lit(0))
-    result = stratified_bootstrap(one_stratum, "_stratum", value, {0: 1.0}, by, replicates, alpha, seed)
+    """The difference in the "mean", the "median" or a quantile, and its interval; `significant` if that excludes 0."""
+    if stat == "mean":
+        one_stratum = df.withColumn("_stratum", F.lit(0))
+        result = stratified_bootstrap(one_stratum, "_stratum", value, {0: 1.0}, by, replicates, alpha, seed)
+    elif stat == "median" or (isinstance(stat, float) and 0 <= stat <= 1):
+        result = quantile_bootstrap(df, value, 0.5 if stat == "median" else stat, by, replicates, alpha, seed)
+    else:
+        raise ValueError(f"unknown statistic {stat!r}; use 'mean', 'median' or a quantile from 0.0 to 1.0")
     return result.withColumn("significant", F.coalesce((F.col("ci_low") > 0) | (F.col("ci_high") < 0), F.lit(False)))
 
 

@@ -175,6 +175,12 @@ def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.bootstrap_diff_test(_member_spend(spark, data_dir), "spend", EXPERIMENT)
 
 
+def median_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's difference in the median spend of members who bought, with a 95% bootstrap interval."""
+    buyers = _member_spend(spark, data_dir).where(F.col("spend") > 0)
+    return bootstrap.bootstrap_diff_test(buyers, "spend", EXPERIMENT, stat="median")
+
+
 def stratified_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference in spend weighted by gender, with an interval from resampling inside each gender."""
     spend = _with_profile(_member_spend(spark, data_dir), spark, data_dir, "gender")

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.text import word_count
+from tillwise.functions.text import string_features, word_count
 from tillwise.operators import summaries
 from tillwise.operators.quantiles import histogram
+from tillwise.operators.relational import key_overlap
 from tillwise.pricing.flats import MEASURES
 from tillwise.sources.pages import extract_html_records, extract_links, publish_page_records
 from tillwise.sources.storage import scratch_folder
 from tillwise.sources.tables import load
 
+OFFER_DAY = 102
+
 
 def daily_receipt_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase log by day: receipts, distinct buyers, quantities, amounts and discounts."""
@@ -63,6 +66,30 @@ def title_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("title_type", "genre_name", "n_titles", share, "n_described", "mean_chars", "mean_words")
 
 
+def returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, the customers who bought there both before and since the day the discount offer began."""
+    receipts, since_offer = load(spark, data_dir, "receipts"), F.col("day_num") >= OFFER_DAY
+    loyal = key_overlap(receipts.where(~since_offer), receipts.where(since_offer), ["store_id", "customer_id"])
+    return loyal.groupBy("store_id").agg(F.count("*").alias("n_returning"))
+
+
+def title_initials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alphabetical index of the catalogue: titles per initial, those filed under an article, and name lengths."""
+    titles = load(spark, data_dir, "titles").withColumns(string_features("title_name", starts_with="The "))
+    return titles.groupBy(F.col("title_name_code").alias("initial")).agg(
+        F.count("*").alias("n_titles"),
+        F.count_if("title_name_matches").alias("n_with_article"),
+        F.avg("title_name_chars").alias("mean_chars"),
+    )
+
+
+def page_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored page's declared language, and the labels and targets of the links in its navigation."""
+    menu = {"menu_labels": "nav a", "menu_targets": "nav a@href"}
+    records = extract_html_records(load(spark, data_dir, "pages"), {"declared_lang": "html@lang"}, menu)
+    return records.select("page_id", "declared_lang", *menu)
+
+
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link graph of the stored pages: every link within a site, made absolute, in document order."""
     return extract_links(extract_html_records(load(spark, data_dir, "pages"), fields={}, link_limit=None))

@@ -62,3 +62,15 @@ FROM (
     FROM (SELECT *, count(*) OVER (PARTITION BY title_type) AS of_type FROM titles))
 GROUP BY 1, 2
 """
+
+RETURNING_BUYERS = """
+SELECT store_id, count(*) AS n_returning
+FROM (SELECT store_id FROM receipts GROUP BY store_id, customer_id HAVING min(day_num) < 102 AND max(day_num) >= 102)
+GROUP BY store_id
+"""
+
+TITLE_INITIALS = """
+SELECT title_name[:1] AS initial, count(*) AS n_titles,
+       count(*) FILTER (starts_with(title_name, 'The ')) AS n_with_article, avg(length(title_name)) AS mean_chars
+FROM titles GROUP BY initial
+"""

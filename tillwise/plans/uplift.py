@@ -122,6 +122,14 @@ def uplift_meta_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("learner", KEY, "sample", "w", "y", "uplift")
 
 
+def propensity_weighted_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's response to the offer by an X-learner that also learns who was likely to be treated."""
+    examples = checkpoint(_examples(spark, data_dir))
+    model = learners.x_learner(examples, examples.drop(KEY, "w", "y").columns, KEY, propensity="fitted")
+    scored = model.propensity.transform(model.transform(examples), "propensity")
+    return scored.select(KEY, "w", "y", "propensity", "uplift")
+
+
 def uplift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uplift and cumulative gain of contacting the youngest shoppers first, at every percent."""
     return evaluation.uplift_curve(_outcomes(spark, data_dir).select(KEY, "age", "w", "y"), _youngest_first())

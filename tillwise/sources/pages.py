@@ -1,8 +1,10 @@
 """Records and links from stored HTML pages."""
 
+import re
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,30 +19,50 @@ _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*"
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+class _Selector(NamedTuple):
+    """Steps from an outer scope to the wanted element, each of tag names, #ids and .classes, and an attribute."""
+
+    steps: list[frozenset[str]]
+    attribute: str
+
+    @classmethod
+    def of(cls, text: str) -> "_Selector":
+        path, _, attribute = text.partition("@")
+        return cls([frozenset(re.findall(r"[#.]?[^#.]+", step)) for step in path.split()], attribute)
+
+
 class _ElementReader(HTMLParser):
-    """Gathers the text of the wanted tags. An unclosed element ends with its parent or with the page."""
+    """Gathers what the selectors ask for. An unclosed element ends with its parent or with the page."""
 
-    def __init__(self, tags: frozenset[str]):
+    def __init__(self, selectors: Sequence[_Selector]):
         super().__init__()
-        self.tags = tags
+        self.selectors = selectors
         self.found: list[dict] = []
         self.open_tags: list[str] = []
         self.open_counts: Counter[str] = Counter()
         self.gathering: list[tuple[int, list[str]]] = []
+        # Per selector, the depths of the open elements that match its outer steps.
+        self.scopes: list[list[int]] = [[] for _ in selectors]
 
     def handle_starttag(self, tag, attrs):
-        if tag in _VOID_TAGS:
-            return
         if tag == "a":
             self.handle_endtag("a")
-        if tag in self.tags:
-            values, pieces = dict(reversed(attrs)), []
-            href = values.get("href") or ""
-            classes = values.get("class") or ""
-            self.found.append({"tag": tag, "classes": classes.split(), "href": href.strip(), "text": pieces})
-            self.gathering.append((len(self.open_tags), pieces))
+        values = {name: value or "" for name, value in reversed(attrs)}
+        marks = {tag, f"#{values.get('id', '')}", *(f".{name}" for name in values.get("class", "").split())}
+        for number, ((steps, attribute), scope) in enumerate(zip(self.selectors, self.scopes)):
+            if not steps[len(scope)] <= marks:
+                continue
+            if len(scope) < len(steps) - 1:
+                scope.append(len(self.open_tags))
+            elif not attribute or attribute in values:
+                pieces = [values[attribute]] if attribute else []
+                self.found.append({"selector": number, "href": values.get("href", "").strip(), "text": pieces})
+                if not attribute:
+                    self.gathering.append((len(self.open_tags), pieces))
         self.open_tags.append(tag)
         self.open_counts[tag] += 1
+        if tag in _VOID_TAGS:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if not self.open_counts[tag]:
@@ -50,6 +72,7 @@ class _ElementReader(HTMLParser):
             closed = self.open_tags.pop()
             self.open_counts[closed] -= 1
         self.gathering = [(depth, pieces) for depth, pieces in self.gathering if depth < len(self.open_tags)]
+        self.scopes = [[depth for depth in scope if depth < len(self.open_tags)] for scope in self.scopes]
 
     def handle_data(self, data):
         if self.gathering and self.open_tags[-1] not in ("script", "style"):
@@ -57,11 +80,11 @@ class _ElementReader(HTMLParser):
                 pieces.append(data)
 
 
-def _elements(html: str, tags: frozenset[str]) -> Column:
-    """The page's elements with one of the tags, in document order."""
+def _elements(html: str, selectors: Sequence[_Selector]) -> Column:
+    """The page's matches of all selectors, in document order."""
 
     def read(page: str | None) -> list[dict]:
-        reader = _ElementReader(tags)
+        reader = _ElementReader(selectors)
         # Browsers take `<![...>` for a comment, whereas the standard parser may raise on it.
         reader.feed((page or "").replace("<![", "<! ["))
         # Closing would turn a tag that was cut off into text.
@@ -69,20 +92,13 @@ def _elements(html: str, tags: frozenset[str]) -> Column:
             reader.close()
         return [{**element, "text": "".join(element["text"]).strip()} for element in reader.found]
 
-    @F.pandas_udf("array<struct<tag: string, classes: array<string>, href: string, text: string>>")
+    @F.pandas_udf("array<struct<selector: int, href: string, text: string>>")
     def page_elements(pages: pd.Series) -> pd.Series:
         return pages.map(read)
 
     return page_elements(html)
 
 
-def _matches(selector: str) -> Callable[[Column], Column]:
-    tag, _, css_class = selector.partition(".")
-    if css_class:
-        return lambda element: (element.tag == tag) & F.array_contains(element.classes, css_class)
-    return lambda element: element.tag == tag
-
-
 def extract_html_records(
     pages: DataFrame,
     fields: Mapping[str, str],
@@ -92,22 +108,25 @@ def extract_html_records(
 ) -> DataFrame:
     """Replace the `html` column by trimmed texts and by the page's first matching links, made absolute from `url`.
 
-    Selectors are "tag" or "tag.class". A field holds the first match, null if there is none; a list field holds all.
+    A selector names an element as in CSS, by "tag", "#id" and ".class", after any elements that it must lie in. With
+    "@name" it gives that attribute instead of the text: "#cast li a@title". A field holds the first match, null if
+    there is none; a list field holds all.
     """
     list_fields = list_fields or {}
-    tags = frozenset(selector.partition(".")[0] for selector in ["a", *fields.values(), *list_fields.values()])
+    selectors = list(dict.fromkeys(["a", *fields.values(), *list_fields.values()]))
 
     def texts(selector: str) -> Column:
-        return F.filter("_elements", _matches(selector))["text"]
+        return F.filter("_elements", lambda e: e.selector == selectors.index(selector))["text"]
 
-    links = F.filter("_elements", lambda e: (e.tag == "a") & e.href.rlike(link_pattern))
+    links = F.filter("_elements", lambda e: (e.selector == 0) & e.href.rlike(link_pattern))
     if link_limit is not None:
         links = F.slice(links, 1, link_limit)
     origin = F.coalesce(F.regexp_extract("url", _ORIGIN, 0), F.lit(""))
     absolute = F.transform(
         links, lambda e: F.when(e.href.rlike(SITE_RELATIVE), F.concat(origin, e.href)).otherwise(e.href)
     )
-    parsed = pages.repartition(parallelism(pages.sparkSession)).withColumn("_elements", _elements("html", tags))
+    elements = _elements("html", [_Selector.of(selector) for selector in selectors])
+    parsed = pages.repartition(parallelism(pages.sparkSession)).withColumn("_elements", elements)
     return parsed.select(
         *[name for name in pages.columns if name != "html"],
         *[F.get(texts(selector), 0).alias(name) for name, selector in fields.items()],

@@ -10,8 +10,8 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.config import Registry
-from tillwise.functions.columns import row_sum
+from tillwise.config import Registry, require
+from tillwise.functions.columns import clamp, row_sum
 from tillwise.functions.hashing import uniform_index
 from tillwise.models.saving import Fitted
 from tillwise.models.trees import Regressor, fit_regressor, random_forest
@@ -32,18 +32,26 @@ def _learner(base: Base) -> Estimator:
 
 @dataclass(frozen=True)
 class MetaLearner(Fitted):
-    """`uplift` as a weighted sum of predictions. A model that takes `w` as a feature is shown its `assumed_w`."""
+    """`uplift` as a weighted sum of predictions. A model that takes `w` as a feature is shown its `assumed_w`.
+
+    With a `propensity` model, two predictions are weighted by each row's own chance of treatment and by its rest.
+    """
 
     models: list[Regressor]
     weights: list[float]
     assumed_w: list[int] | None = None
+    propensity: Regressor | None = None
 
     def transform(self, df: DataFrame) -> DataFrame:
         scored = df
         for i, model in enumerate(self.models):
             shown = scored.withColumn("_w", F.lit(self.assumed_w[i])) if self.assumed_w else scored
             scored = model.transform(shown, f"_part_{i}")
-        uplift = row_sum(F.col(f"_part_{i}") * weight for i, weight in enumerate(self.weights))
+        weights = self.weights
+        if self.propensity is not None:
+            scored, chance = self.propensity.transform(scored, "_chance"), clamp("_chance", 0.0, 1.0)
+            weights = [chance, 1 - chance]
+        uplift = row_sum(F.col(f"_part_{i}") * weight for i, weight in enumerate(weights))
         return scored.select(*df.columns, uplift.alias("uplift"))
 
 
@@ -63,7 +71,7 @@ def t_learner(df: DataFrame, features: Sequence[str], key: str, *, base: Base =
 
 
 def cross_imputed(
-    df: DataFrame, key: str, outcomes: MetaLearner, base: Base = None, propensity: float | None = 0.5
+    df: DataFrame, key: str, outcomes: MetaLearner, base: Base = None, propensity: float | str | None = 0.5
 ) -> MetaLearner:
     """The X-learner's second stage, on top of a fitted T-learner."""
 
@@ -74,15 +82,22 @@ def cross_imputed(
             imputed, [key], other_arm.features, (2 * w - 1) * (F.col("y") - F.col("_otherwise")), _learner(base)
         )
 
+    require(not isinstance(propensity, str) or propensity == "fitted", "a propensity is a number, 'fitted' or absent")
+    effects = concurrently(df.sparkSession, effect_model, (0, 1))
+    if propensity == "fitted":
+        return MetaLearner(effects, [], propensity=fit_regressor(df, [key], effects[0].features, "w", _learner(base)))
     share = df.agg(F.avg("w")).first()[0] if propensity is None else propensity
-    return MetaLearner(concurrently(df.sparkSession, effect_model, (0, 1)), [share, 1 - share])
+    return MetaLearner(effects, [share, 1 - share])
 
 
 @MODELS.register("x_learner")
 def x_learner(
-    df: DataFrame, features: Sequence[str], key: str, *, base: Base = None, propensity: float | None = 0.5
+    df: DataFrame, features: Sequence[str], key: str, *, base: Base = None, propensity: float | str | None = 0.5
 ) -> MetaLearner:
-    """A blend of two models of the effects imputed from the other arm. No `propensity` means the treated share."""
+    """A blend of two models of the effects imputed from the other arm.
+
+    The `propensity` is a number, "fitted" to learn it from the features, or absent for the treated share.
+    """
     return cross_imputed(df, key, t_learner(df, features, key, base=base), base, propensity)
 
 
