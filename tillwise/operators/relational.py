@@ -45,7 +45,8 @@ def salted_join(df: DataFrame, facts: DataFrame, by: Keys, spread_by: Sequence[C
     """
     salt = free_name(df, "_salt")
     salted = df.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
-    copies = salted.select(*by, salt).distinct().join(facts, list(by))
+    in_use = salted.groupBy(*by).agg(F.collect_set(salt).alias(salt))
+    copies = in_use.join(facts, list(by)).withColumn(salt, F.explode(salt))
     return salted.join(copies, [*by, salt], how).drop(salt)
 
 
