@@ -24,7 +24,7 @@ from tillwise.llm.characters import pre_tokens
 from tillwise.llm.tasks import annotate, share, text_or_empty
 
 _TEXT_CHUNK = 2 << 20
-_QUERY_ROWS = 1 << 18
+_QUERY_ROWS = 1 << 17
 _KNOWN_WORDS = 400_000
 _LONG_WORD_BYTES = 128
 

@@ -16,6 +16,7 @@ from tillwise.llm import ragged
 from tillwise.operators.relational import free_name
 
 Step = Callable[..., Sequence[pa.Array | np.ndarray]]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(column: Col) -> Column:
@@ -28,7 +29,12 @@ def annotate(df: DataFrame, step: Step, schema: str, *inputs: Col, chunk: int =
 
     Only the inputs travel to Python. The step gets whole rows that together hold at most `chunk` bytes or list items
     of the first input, or one larger row. Columns of `df` with the same names are replaced.
+
+    Spark's default Arrow batch of 64 MB is copied several times on either side and stays allocated in a reused worker,
+    so a session that has not chosen a batch size gets one of 8 MB.
     """
+    settings = df.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or "8MB")
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -38,7 +44,9 @@ def annotate(df: DataFrame, step: Step, schema: str, *inputs: Col, chunk: int =
     @F.arrow_udf(fields)
     def in_chunks(*columns: pa.Array) -> pa.Array:
         runs = ragged.chunks(ragged.offsets_of(ragged.lengths(columns[0])), chunk)
-        return pa.concat_arrays([records([column[rows] for column in columns]) for rows in runs])
+        batch = pa.concat_arrays([records([column[rows] for column in columns]) for rows in runs])
+        pa.default_memory_pool().release_unused()
+        return batch
 
     # A filter can't move below the explode, so filtering on the result doesn't run the step a second time.
     result = free_name(df, "_result")
