@@ -16,7 +16,7 @@ from tillwise.config import require
 from tillwise.llm.components import connected_components
 from tillwise.llm.pivots import close_pairs
 from tillwise.llm.tasks import annotate, text_or_empty
-from tillwise.operators.relational import attach, free_name, salted_join
+from tillwise.operators.relational import free_name, salted_join
 from tillwise.sources.storage import stage
 
 _HASH_SEED = 42
@@ -51,7 +51,7 @@ def _with_first_member(prints: DataFrame, member: Column, max_distance: int) ->
     components = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "component")
     linked = stage(distinct.join(components, "fingerprint"))
     least = linked.groupBy("component").agg(F.min("first").alias("least"))
-    merged = attach(linked, least, ["component"], "inner").select("fingerprint", "least")
+    merged = salted_join(linked, least, ["component"], ["fingerprint"]).select("fingerprint", "least")
     firsts = distinct.join(merged, "fingerprint", "left").withColumn("first", F.coalesce("least", "first"))
     return salted_join(prints, firsts.drop("least"), ["fingerprint"], [member])
 
