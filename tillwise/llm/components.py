@@ -1,31 +1,35 @@
 """Connected components of a graph that is too large for one machine."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.relational import salted_join
 from tillwise.sources.storage import stage
 
+HUB_LINKS = 256
+
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """Every node's leader: the one of itself and its neighbours that hashes lowest in this step."""
+    """Every node's `degree` and `leader`: the one of itself and its neighbours that hashes lowest in this step."""
     first_is_lower = F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b")
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(first_is_lower, F.col("a")).otherwise(F.col("b")).alias("leader"),
     )
-    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader"))
+    leader = F.min_by("leader", F.xxhash64(F.lit(step), "leader"))
+    return offers.groupBy("node").agg(leader.alias("leader"), F.count("*").alias("degree"))
 
 
-def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    ends = links.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where(F.col("x") != F.col("y"))
-    return ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+def _with_leader(rows: DataFrame, node: str, leaders: DataFrame, name: str, has_hub: bool) -> DataFrame:
+    """Add the leader of the column `node` as `name`. A node without one leads itself."""
+    facts = leaders.toDF(node, name)
+    joined = salted_join(rows, facts, [node], rows.columns[:2], "left") if has_hub else rows.join(facts, node, "left")
+    return joined.select(*rows.columns, F.coalesce(name, node).alias(name))
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return joined.select("node", F.coalesce("final", "leader").alias("leader"))
+def _between_leaders(links: DataFrame, leaders: DataFrame, has_hub: bool) -> DataFrame:
+    ends = _with_leader(_with_leader(links, "a", leaders, "x", has_hub), "b", leaders, "y", has_hub)
+    return ends.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,13 +37,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each step merges every node into a randomly ranked neighbour (Bögeholz, Brand and Todor, 2020). That removes a
     fixed share of the nodes whatever the graph's shape, so a long chain too takes only logarithmically many steps. A
-    hub's neighbours are reduced where they lie, and every step is stored, so a lost executor repeats no earlier one.
+    hub's neighbours are reduced where they lie, and a step in which a node has over HUB_LINKS links salts its joins.
+    Every step is stored, so a lost executor repeats no earlier one.
     """
-    links = stage(links)
-    if links.isEmpty():
-        return links.toDF("node", "component")
-    steps = []
-    while not steps or not links.isEmpty():
-        steps.append(stage(_leaders(links, len(steps))))
-        links = stage(_between_leaders(links, steps[-1]))
-    return reduce(_follow, reversed(steps)).toDF("node", "component")
+    links, steps = stage(links), []
+    while not links.isEmpty():
+        nodes = stage(_leaders(links, len(steps)))
+        leaders, has_hub = nodes.drop("degree"), nodes.agg(F.max("degree")).first()[0] > HUB_LINKS
+        steps.append((leaders, has_hub))
+        links = stage(_between_leaders(links, leaders, has_hub))
+    components = steps.pop()[0] if steps else links
+    for leaders, has_hub in reversed(steps):
+        components = _with_leader(leaders, "leader", components, "component", has_hub).drop("leader")
+        if has_hub:
+            components = stage(components)
+    return components.toDF("node", "component")
