@@ -36,7 +36,7 @@ _ANCHORS_AND_ECHOES = (
 
 
 def _variant(text: str) -> Column:
-    return F.hash(text)
+    return F.xxhash64(text)
 
 
 def _later_occurrences(rows: DataFrame, may_be_first: Column) -> DataFrame:
@@ -167,7 +167,9 @@ def remove_repeats(
     document, spans, kept = (free_name(docs, name) for name in ("_document", "_spans", "_kept"))
     repeats = _repeats(docs, Winnower(min_words, seed_words), key, text)
     by_document = repeats.groupBy(F.struct(*_DOCUMENT).alias(document))
-    cuts = by_document.agg(F.collect_set(F.struct("start", "stop")).alias(spans))
+    # Adaptive execution splits an often repeated row in a join with a stored table, but not in one with an aggregate.
+    with releasing_shuffles(docs.sparkSession):
+        cuts = stage(by_document.agg(F.collect_set(F.struct("start", "stop")).alias(spans)))
     keyed = docs.withColumn(document, F.struct(F.col(key).alias("doc"), _variant(text).alias("variant")))
     outcome = f"{kept} binary, n_words long, n_removed long, removed_spans {SPANS}"
     result = annotate(keyed.join(cuts, document, "left"), _cut_out, outcome, F.col(text).cast("binary"), spans)
