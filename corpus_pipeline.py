@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import decontamination, language, queries, simhash, substrings
-from tillwise.sources.storage import releasing_shuffles, stage
+from tillwise.sources.files import publish, read_published
+from tillwise.sources.storage import complete_versions, releasing_shuffles, scratch_folder
 from tillwise.sources.tables import load
 
 
@@ -64,10 +65,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written as Parquet to the shared folder and reread."""
-    docs = load(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`. Each result is written as Parquet under `work_dir` and reread.
+
+    That is by default a new place in the shared folder. Given the `work_dir` of an interrupted run over the same
+    tables, the pipeline goes on from the first stage that was not completely written.
+    """
+    work_dir = work_dir or scratch_folder(spark, "corpus")
+    docs, resuming = load(spark, sf_dir, "documents"), True
     with releasing_shuffles(spark):
-        for _, step in STAGES:
-            docs = stage(step(spark, docs, sf_dir))
+        for name, step in STAGES:
+            folder = f"{work_dir}/{name}"
+            resuming = resuming and bool(complete_versions(spark, folder))
+            docs = read_published(spark, folder) if resuming else publish(step(spark, docs, sf_dir), folder)
     return docs

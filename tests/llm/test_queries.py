@@ -3,13 +3,15 @@
 import hashlib
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm.samples import prose
-from tests.support import assert_result_matches, duck, holds, value
+from tests.support import assert_result_matches, duck, holds, rows_of, value
 from tillwise.cli import public_functions
 from tillwise.llm import queries, queries_sql
 from tillwise.session import concurrently
+from tillwise.sources.storage import stage
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +101,7 @@ def test_each_pipeline_stage_takes_effect(spark, table, tmp_path):
 
     columns, survivors = docs.dtypes, []
     for _, step in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.stage(step(spark, docs, str(tmp_path)))
+        docs = stage(step(spark, docs, str(tmp_path)))
         assert docs.dtypes == columns
         survivors.append(sorted(row.doc_id or 0 for row in docs.collect()))
     assert survivors == [[0, 1, 1, 2, 3, 4, 7], [0, 1, 3, 4, 7], [0, 1, 3, 4], [0, 1, 3]]
@@ -113,3 +115,15 @@ def test_the_pipeline_runs_on_empty_tables(spark, table, tmp_path):
     table([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     table([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_an_interrupted_pipeline_repeats_no_finished_stage(spark, table, tmp_path):
+    texts = [prose(30, 1), prose(30, 1), prose(30, 2), prose(30, 3)]
+    docs = table([(doc, text, "xx") for doc, text in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(AnalysisException, match="benchmark"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+
+    table([(0, texts[2])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work"), "doc_id") == [(0,), (3,)]
+    assert [len(list(tmp_path.glob(f"work/{name}/*"))) for name, _ in corpus_pipeline.STAGES] == [1] * 5
