@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of
+from tillwise.neighbours.cells import Cells
 from tillwise.neighbours.hybrid import DISTANCES, HybridDistance, collect_tags, hybrid_neighbours
 from tillwise.neighbours.join import knn_join
+from tillwise.neighbours.metrics import METRICS
 from tillwise.recommend import content, social
 
 POINT = "id bigint, vec array<double>"
@@ -66,6 +68,21 @@ def test_excluded_items_are_skipped_however_many(table, points, tile_rows):
     assert_same_rows(found, nearest(points, "inner_product", 5, barred))
 
 
+def test_lengths_and_angles_rule_out_cells_that_the_radius_leaves_open(table):
+    random = np.random.default_rng(1)
+    tastes = random.normal(size=(8, 16))
+    items, users = (tastes[random.integers(8, size=n)] + 0.2 * random.normal(size=(n, 16)) for n in (3000, 200))
+    items *= random.random((3000, 1)) ** 3
+    metric = METRICS["inner_product"]
+    cells = Cells.learn(table(list(enumerate(items.tolist())), POINT), metric, 16)
+    costs, lowest = -users @ items.T, metric.cell_costs(users, cells.outlines).lowest
+    assert (lowest[:, [cell for _, cell in rows_of(cells.items, "id", "cell")]] <= costs + 1e-9).all()
+
+    tenth = np.sort(costs, axis=1)[:, 9, None]
+    by_radius = -users @ cells.outlines.centres.T - np.outer(np.linalg.norm(users, axis=1), cells.outlines.radii)
+    assert (lowest <= tenth).mean() < min(0.25, (by_radius <= tenth).mean())
+
+
 def test_a_few_probes_find_most_neighbours(table, points):
     rows = table(list(enumerate(points.tolist())), POINT)
     found = set(rows_of(knn_join(rows, rows, 5, exclude_self=True, probes=3, tile_rows=24), "id", "neighbour_id"))

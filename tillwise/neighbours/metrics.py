@@ -1,4 +1,4 @@
-"""How vectors are compared inside a task, and what a cell's centre and radius say about its items."""
+"""How vectors are compared inside a task, and what a cell's outline says about its items."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -20,6 +20,11 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
+def angles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In radians, between every two rows. A zero vector is at a right angle to all."""
+    return np.arccos((unit_rows(left) @ unit_rows(right).T).clip(-1, 1))
+
+
 def with_margin(costs: np.ndarray) -> np.ndarray:
     """A bound that keeps everything that could tie with a cost once it is precise and rounded."""
     return costs + 1e-6 * (1 + np.abs(costs))
@@ -35,6 +40,15 @@ class TileCosts(NamedTuple):
     precise: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
+class Outlines(NamedTuple):
+    """Each cell's centre, and its items' greatest distance from it, length, and angle to it."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    lengths: np.ndarray
+    apertures: np.ndarray
+
+
 class CellCosts(NamedTuple):
     """Per point and cell: a `typical` cost by which cells are ordered, and a `lowest` that no item can go below."""
 
@@ -54,9 +68,9 @@ class Metric:
     def tile_costs(self, queries: pa.Table, items: pa.Table) -> TileCosts:
         raise NotImplementedError
 
-    def cell_costs(self, points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> CellCosts:
+    def cell_costs(self, points: np.ndarray, cells: Outlines) -> CellCosts:
         """By default nearer cells come first and none can be ruled out."""
-        squares = squared_distances(points, centres)
+        squares = squared_distances(points, cells.centres)
         return CellCosts(squares, np.full_like(squares, -np.inf))
 
 
@@ -72,19 +86,19 @@ class Euclidean(Metric):
             lambda rows, columns: self.sign * np.linalg.norm(left[rows] - right[columns], axis=1),
         )
 
-    def cell_costs(self, points, centres, radii):
+    def cell_costs(self, points, cells):
         """An item lies within its cell's radius, and beyond the plane between that cell and the point's own."""
-        squares = squared_distances(points, centres)
-        from_own_centre = np.sqrt(squared_distances(centres[squares.argmin(axis=1)], centres))
+        squares = squared_distances(points, cells.centres)
+        from_own_centre = np.sqrt(squared_distances(cells.centres[squares.argmin(axis=1)], cells.centres))
         to_plane = (squares - squares.min(axis=1, keepdims=True)) / with_margin(2 * from_own_centre)
-        return CellCosts(squares, np.maximum(np.sqrt(squares) - radii, to_plane))
+        return CellCosts(squares, np.maximum(np.sqrt(squares) - cells.radii, to_plane))
 
 
 class Farthest(Euclidean):
     sign = -1
 
-    def cell_costs(self, points, centres, radii):
-        reach = np.sqrt(squared_distances(points, centres)) + radii
+    def cell_costs(self, points, cells):
+        reach = np.sqrt(squared_distances(points, cells.centres)) + cells.radii
         return CellCosts(-reach, -reach)
 
 
@@ -96,9 +110,13 @@ class InnerProduct(Metric):
         right = self.points(items).T
         return TileCosts(lambda rows: left[rows] @ right)
 
-    def cell_costs(self, points, centres, radii):
-        at_centre = -points @ centres.T
-        return CellCosts(at_centre, at_centre - np.outer(np.linalg.norm(points, axis=1), radii))
+    def cell_costs(self, points, cells):
+        """An item lies in the ball around its cell's centre, and in the cone around its direction."""
+        at_centre, norms = points @ cells.centres.T, np.linalg.norm(points, axis=1)
+        in_ball = at_centre + np.outer(norms, cells.radii)
+        least_angle = (angles(points, cells.centres) - with_margin(cells.apertures)).clip(0, np.pi / 2)
+        in_cone = np.outer(norms, cells.lengths) * np.cos(least_angle)
+        return CellCosts(-at_centre, -np.minimum(in_ball, in_cone))
 
 
 class Cosine(InnerProduct):
