@@ -56,6 +56,25 @@ def test_upserts_ignore_replays_and_survive_compaction(spark, table, tmp_path):
     assert not any("000000000001-" in file for file in stored.read().inputFiles())
 
 
+def test_compaction_leaves_older_tiers_alone(spark, table, tmp_path):
+    stored, live = sinks.UpsertTable(spark, str(tmp_path), "id int, v int", ["id"], compact_after=2), []
+    for batch_id in range(9):
+        stored.upsert(table([(batch_id, batch_id), (-1, batch_id)], "id int, v int"), batch_id)
+        live.append(sorted({int(file.split("/")[-2][:12]) for file in stored.read().inputFiles()}))
+        if batch_id == 7:
+            assert rows_of(stored.read(among=table([(-1,), (4,), (99,)], "id int"))) == [(-1, 7), (4, 4)]
+    assert live == [[0], [0, 1], [2], [2, 3], [2, 3, 4], [2, 5], [2, 5, 6], [2, 5, 6, 7], [8]]
+    assert rows_of(stored.read()) == [(-1, 8), *zip(range(9), range(9))]
+
+
+def test_a_backlog_is_spread_over_batches(spark, deliver, tmp_path):
+    deliver("inbox", [(2, DAY, 1, 5, 20.0, None)], offer_history.RECORD, "json")
+    inbox = deliver("inbox", [(3, DAY, 1, 5, None, 1)], offer_history.RECORD, "json")
+    history = offer_history.update_offer_history(spark, inbox, f"{tmp_path}/state", max_bytes=100)
+    assert rows_of(history) == [(DAY, 1, 5, 2, 20.0, 1)]
+    assert len(list(tmp_path.glob("state/offsets/commits/[0-9]"))) == 2
+
+
 def test_bandit_state_counts_each_pull_once(spark, deliver, crash_after_storing, tmp_path):
     def arrive(*rows):
         return spark, deliver("inbox", rows, bandit_state.FEEDBACK, "parquet"), f"{tmp_path}/state"

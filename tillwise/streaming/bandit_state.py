@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.pricing.bandits import is_pull
 from tillwise.sources.storage import checkpoint
-from tillwise.streaming.sinks import UpsertTable, read_inbox, run_stream, stateful_session
+from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, read_inbox, run_stream, stateful_session
 
 FEEDBACK = "tr_id bigint, sku bigint, action_id int, bought int"
 _STATE = (
@@ -14,13 +14,15 @@ _STATE = (
 )
 
 
-def update_bandit_state(spark: SparkSession, inbox: str, state: str, interval: str | None = None) -> DataFrame:
-    """Fold Parquet feedback files into each SKU's and action's pulls, rewards and Beta posterior.
+def update_bandit_state(
+    spark: SparkSession, inbox: str, state: str, interval: str | None = None, max_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Fold Parquet feedback files, `max_bytes` a batch, into each SKU's and action's pulls, rewards and Beta posterior.
 
     There is no watermark, because feedback counts however late it comes and a repeat must be recognised
     however late too. The ids seen live in Spark's state store, partitioned by id.
     """
-    feedback = read_inbox(stateful_session(spark), inbox, "parquet", FEEDBACK)
+    feedback = read_inbox(stateful_session(spark), inbox, "parquet", FEEDBACK, max_bytes)
     pulls = feedback.where(is_pull()).dropDuplicates(["tr_id"])
     count, wins = F.count("*"), F.sum("bought")
     totals = pulls.groupBy("sku", "action_id").agg(

@@ -12,7 +12,7 @@ from tillwise.experiments.metrics import members
 from tillwise.experiments.sequential import ARRIVAL_ORDER, UNDECIDED, WaldTest, advance, decisions_for, observations
 from tillwise.sources.storage import checkpoint, complete_versions
 from tillwise.sources.tables import SCHEMAS, read_parquet
-from tillwise.streaming.sinks import UpsertTable, read_inbox, run_stream, write_batch_once
+from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, read_inbox, run_stream, write_batch_once
 
 _EXPERIMENT = ["experiment_id"]
 _PLACE = "struct<transaction_datetime: timestamp_ntz, receipt_id: bigint>"
@@ -55,10 +55,11 @@ def update_sequential_tests(
     effect: float = 0.45,
     variance: float = 162.0,
     interval: str | None = None,
+    max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Test whether pilots buy `effect` more per receipt, from Parquet receipt files and a group table.
 
-    After every batch the decisions are published in the table `<state>/decisions`.
+    After every batch, of up to `max_bytes`, the decisions are published in the table `<state>/decisions`.
     """
     test = WaldTest.normal(effect, variance)
     enrolled = members(read_parquet(spark, groups, SCHEMAS["campaigns"]))
@@ -75,5 +76,5 @@ def update_sequential_tests(
         furthest = F.max_by(F.struct(*progress.columns), "n_pairs").alias("state")
         progress.upsert(advanced.unionByName(starts).groupBy(*_EXPERIMENT).agg(furthest).select("state.*"), batch_id)
 
-    run_stream(read_inbox(spark, inbox, "parquet", SCHEMAS["receipts"]), update, state, interval)
+    run_stream(read_inbox(spark, inbox, "parquet", SCHEMAS["receipts"], max_bytes), update, state, interval)
     return decisions_for(enrolled.select(*_EXPERIMENT).distinct(), progress.read())
