@@ -14,7 +14,7 @@ from tillwise.functions.columns import or_zero, stacked, total
 from tillwise.models.saving import Fitted
 from tillwise.operators.ordered import Running, group_size, position, scan, top_k_per_group
 from tillwise.operators.quantiles import percentile_of
-from tillwise.operators.relational import Keys, union_all
+from tillwise.operators.relational import Keys, attach, union_all
 from tillwise.sources.files import small_table
 from tillwise.sources.storage import checkpoint
 
@@ -23,6 +23,8 @@ PERCENTILES = (3, 5, 10, 20, 30, 50, 70, 80, 90, 95, 97)
 FEW_VALUES = 10
 FEW_VALUE_PERCENTILES = (10, 50, 90)
 
+_SUMS = ("count", "treated", "y_treated", "y_control")
+
 NODE_SCHEMA = "node_id int, n_items bigint, ate double, split_feature string, split_threshold double"
 GAIN_SCHEMA = (
     "node_id int, feature string, threshold double, gain double, "
@@ -47,7 +49,7 @@ class LeafMinimums(NamedTuple):
 
 
 def _thresholds(cells: DataFrame, keys: Keys) -> DataFrame:
-    """Each group's distinct candidate thresholds, from its `count` per `value`."""
+    """Each group's distinct candidate thresholds as the array `cuts`, from its `count` per `value`."""
     distribution = scan(
         cells.select(*keys, "value", "count"),
         keys,
@@ -63,14 +65,13 @@ def _thresholds(cells: DataFrame, keys: Keys) -> DataFrame:
     return (
         distribution.groupBy(*keys)
         .agg(F.when(F.count("*") > FEW_VALUES, of_rows).otherwise(of_values).alias("cuts"))
-        .select(*keys, F.explode(rounded).alias("threshold"))
+        .select(*keys, rounded.alias("cuts"))
     )
 
 
 def _side(name: str, rows: Column, minimums: LeafMinimums) -> list[Column]:
     """Aggregates: one side's size and its effect, which is null if the side is too small."""
-    sums = ("count", "treated", "y_treated", "y_control")
-    n, treated, y_treated, y_control = (total(F.when(rows, F.col(column))) for column in sums)
+    n, treated, y_treated, y_control = (total(F.when(rows, F.col(column))) for column in _SUMS)
     ate = F.try_divide(y_treated, treated) - F.try_divide(y_control, n - treated)
     large_enough = (n >= minimums.customers) & (treated >= minimums.treated) & (n - treated >= minimums.control)
     return [n.alias(f"n_{name}"), F.when(large_enough, ate).alias(f"ate_{name}")]
@@ -92,9 +93,16 @@ def uplift_split_gains(
             total((1 - F.col("w")) * F.col("y")).alias("y_control"),
         )
     )
+    # Values are summed per interval between thresholds, and only those few sums meet every threshold.
+    interval = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))
+    intervals = (
+        attach(cells, _thresholds(cells, keys), keys, "inner")
+        .groupBy(*keys, "cuts", interval)
+        .agg(F.max("value").alias("value"), *[F.sum(name).alias(name) for name in _SUMS])
+    )
     goes_left = F.col("value") <= F.col("threshold")
     return (
-        cells.join(_thresholds(cells, keys), keys)
+        intervals.withColumn("threshold", F.explode("cuts"))
         .groupBy(*keys, "threshold")
         .agg(*_side("left", goes_left, minimums), *_side("right", ~goes_left, minimums))
         .withColumn("gain", F.abs(F.col("ate_left") - F.col("ate_right")))
@@ -126,8 +134,11 @@ class UpliftTree(Fitted):
 def grow_uplift_tree(
     df: DataFrame, features: Sequence[str], depth: int = 3, minimums: LeafMinimums = LeafMinimums()
 ) -> tuple[UpliftTree, DataFrame]:
-    """The tree and the gains of all its candidate splits. Ties go to the first feature, then the lowest threshold."""
-    rows = checkpoint(df.select("w", "y", *features))
+    """The tree and the gains of all its candidate splits. Ties go to the first feature, then the lowest threshold.
+
+    Every level reads `df`, so pass a stored table.
+    """
+    rows = df.select("w", "y", *features)
     treated, control = (F.avg(F.when(F.col("w") == w, F.col("y"))) for w in (1, 0))
     nodes = {1: Node(1, *rows.agg(F.count("*"), treated - control).first())}
     gains = [small_table(df.sparkSession, [], GAIN_SCHEMA)]
