@@ -1,6 +1,7 @@
 """The experiment check: one run decides, for every experiment of a group table, whether the pilot had an effect.
 
-Shoppers and receipts are CSV exports; the group table is Parquet in the form of `campaigns`.
+Shoppers and receipts are CSV exports; the group table is Parquet in the form of `campaigns`. If no shopper's field
+holds a line break, turn `multiline` off, and many tasks can share each file.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,8 @@ OUTLIER_CAP = 1090.844079
 GENDER_SHARES = (0.570202, 0.429798)
 
 
-def _mean_purchase(spark: SparkSession, shoppers: str, receipts: str, groups: str) -> DataFrame:
-    profiles = read_delimited(spark, shoppers, SCHEMAS["shoppers"], multiline=True)
+def _mean_purchase(spark: SparkSession, shoppers: str, receipts: str, groups: str, multiline: bool) -> DataFrame:
+    profiles = read_delimited(spark, shoppers, SCHEMAS["shoppers"], multiline=multiline)
     purchases = read_delimited(spark, receipts, SCHEMAS["receipts"])
     enrolled = members(read_parquet(spark, groups, SCHEMAS["campaigns"]))
     metrics = user_metric(enrolled, purchases, "purchase_sum", during(), "metric", aggregate="mean")
@@ -34,10 +35,11 @@ def check_experiments(
     groups: str,
     outlier_cap: float = OUTLIER_CAP,
     alpha: float = 0.05,
+    multiline: bool = True,
 ) -> DataFrame:
     """Student's test of the mean purchase per user, as it is ('plain') and with outliers 'capped'."""
     variants = stacked("method", "value", {"plain": "metric", "capped": cap("metric", outlier_cap)})
-    metrics = _mean_purchase(spark, shoppers, receipts, groups).select("*", variants)
+    metrics = _mean_purchase(spark, shoppers, receipts, groups, multiline).select("*", variants)
     tests = t_test(metrics, "value", ["experiment_id", "method"])
     figures = "n_control", "n_pilot", "mean_control", "mean_pilot", "t_stat", "p_value"
     return tests.select("experiment_id", "method", *figures, is_significant(alpha=alpha).alias("has_effect"))
@@ -50,8 +52,9 @@ def check_experiments_stratified(
     groups: str,
     weights: Sequence[float] = GENDER_SHARES,
     alpha: float = 0.05,
+    multiline: bool = True,
 ) -> DataFrame:
     """Test the mean purchase per user post-stratified by gender, which removes chance imbalance between the arms."""
-    metrics = _mean_purchase(spark, shoppers, receipts, groups)
+    metrics = _mean_purchase(spark, shoppers, receipts, groups, multiline)
     tests = poststratified_test(metrics, "gender", "metric", dict(enumerate(weights)), ["experiment_id"])
     return tests.withColumn("has_effect", is_significant(alpha=alpha))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -121,13 +122,14 @@ def last_offers(transactions: DataFrame) -> DataFrame:
     return latest.select("user_id", "latest.*")
 
 
-def pricing_contexts(transactions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def pricing_contexts(
+    transactions: DataFrame, earlier: DataFrame | None = None, start: date = HISTORY_SPAN[0]
+) -> DataFrame:
     """Distinct transactions with the user's `previous_price` and the CONTEXT features, each of order one.
 
-    `earlier` are the `last_offers` of the logs before this one.
+    `earlier` are the `last_offers` of the logs before this one, and time counts from `start`.
     """
     rows = transactions.select("tr_id", "dates", "user_id", "price", "action_id", "bought").distinct()
-    start = HISTORY_SPAN[0]
     features = (
         F.datediff("dates", F.lit(start)) / 365,
         F.weekofyear("dates") / 53,

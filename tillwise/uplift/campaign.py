@@ -36,10 +36,13 @@ def run_task(spark: SparkSession, name: str, task: str, config: str | Mapping, w
     return TASKS.choose(task, load_config(config))(spark, name, work_dir)
 
 
-def read_sources(spark: SparkSession, folder: str) -> Tables:
-    """The raw files of a campaign: shoppers and campaigns as CSV, receipts as Parquet."""
+def read_sources(spark: SparkSession, folder: str, multiline: bool = True) -> Tables:
+    """The raw files of a campaign: shoppers and campaigns as CSV, receipts as Parquet.
+
+    Without `multiline` no shopper's field may hold a line break, and many tasks can share each file.
+    """
     return {
-        "shoppers": read_delimited(spark, f"{folder}/shoppers.csv", SCHEMAS["shoppers"], multiline=True),
+        "shoppers": read_delimited(spark, f"{folder}/shoppers.csv", SCHEMAS["shoppers"], multiline=multiline),
         "campaigns": read_delimited(spark, f"{folder}/campaigns.csv", SCHEMAS["campaigns"]),
         "receipts": load(spark, folder, "receipts"),
     }
@@ -56,9 +59,12 @@ def _best_first() -> list[Column]:
 
 
 @TASKS.register("featurise")
-def featurise(spark: SparkSession, name: str, work_dir: str, *, builders: Sequence[Mapping]) -> DataFrame:
+def featurise(
+    spark: SparkSession, name: str, work_dir: str, *, builders: Sequence[Mapping], multiline: bool = True
+) -> DataFrame:
     """Build the configured feature table and write it. Returns the written rows."""
-    return publish(compute_features(read_sources(spark, f"{work_dir}/data"), builders), f"{work_dir}/features/{name}")
+    tables = read_sources(spark, f"{work_dir}/data", multiline)
+    return publish(compute_features(tables, builders), f"{work_dir}/features/{name}")
 
 
 def _publish_evaluation(

@@ -34,12 +34,13 @@ def target_next_campaign(
     margin: float = 0.35,
     min_uplift: float = 5.0,
     seed: int = 0,
+    multiline: bool = True,
 ) -> DataFrame:
     """Fit an R-learner of profit on half the shoppers, chart its gain on the other half, and select for `next_day`.
 
     Writes `gain_curve` and the ids `selected` as CSV under `output`, and returns every shopper's scores.
     """
-    tables = read_sources(spark, sources)
+    tables = read_sources(spark, sources, multiline)
     outcomes = campaign_dataset(tables, campaign_day, profit_days)
     outcomes = outcomes.select(KEY, "w", profit_target("purchase_sum", "discount", "w", margin).alias("y"))
     past = features_before(tables, campaign_day)
