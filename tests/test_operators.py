@@ -229,3 +229,10 @@ def test_distinct_draws_go_on_until_the_pool_runs_out(table, pool):
     drawn = rows_of(pool.draw_distinct(table([(1,), (2,), (3,)], "key int"), "key", 4, excluded), "key", "rank", "item")
     assert [row[:2] for row in drawn] == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 2)]
     assert sorted((key, item) for key, _, item in drawn) == [*((1, item) for item in "abcd"), (2, "c"), (2, "d")]
+
+
+def test_overlap_counts_ignore_nulls_and_repeats(table):
+    left = table([(1,), (1,), (2,), (None,)], "a int")
+    right = table([(2,), (2,), (3,), (4,), (None,)], "b bigint")
+    assert rows_of(relational.overlap_counts(left, right, "a", "b")) == [(2, 3, 1, 1, 2)]
+    assert rows_of(relational.overlap_counts(left.limit(0), right.limit(0), "a", "b")) == [(0, 0, 0, 0, 0)]

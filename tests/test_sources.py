@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, data_dir, rows_of
+from tillwise.plans import profiles
 from tillwise.sources import files, pages, storage, tables
 
 # Awkward strings made up for the test.
@@ -111,3 +112,21 @@ def test_selectors_reach_attributes_ids_and_nested_scopes(table):
     page = table([("", html)], "url string, html string")
     records = pages.extract_html_records(page, fields, {"cast": "#cast li a@title"})
     assert rows_of(records, *fields, "cast") == [("PT2H", "p.png", None, ["Ann", "Bo"])]
+
+
+def test_sub_records_take_their_fields_from_their_own_item(spark, table, tmp_path):
+    # Pages made up for the test, with deliberately broken markup.
+    menu = """<HTML LANG=" dé "><meta name=x><meta CHARSET=utf-8><div class="adx">no</div><div class="x ad">A&amp;<b>B</b>
+        <script>no</script></div><nav><ul><li>plain<li><a>bare</a><a href="/second">no</a>
+        <li><a href=" /a?x&amp;y ">é</a><ul><li><a href="">inner</a></ul></ul></nav><nav><li><a href="/no">no</a></nav>
+        <h1>no</h1><article><a>1</a><article><h1> Head </h1><a>2</a></article></article><a>no</a><article><a>3<a href="/cut"""
+    rows = [(1, None, menu), (2, None, None), (3, None, "<html><html lang=no><nav></nav><nav><li><a>no</a></nav>")]
+    table(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    page = ("dé", "utf-8", "A&B", "Head", 3)
+    items = [(1, None, None), (2, "bare", None), (3, "é", "/a?x&y"), (4, "inner", "")]
+    assert_same_rows(
+        profiles.page_nested_records(spark, str(tmp_path), f"{tmp_path}/out"),
+        [(1, *item, *page) for item in items] + [(page_id, 0, *[None] * 6, 0) for page_id in (2, 3)],
+    )
+    lines = [line for part in tmp_path.glob("out/pages/*/*.json") for line in part.read_text("utf-8").splitlines()]
+    assert len(lines) == 3 and any('{"label":"é","href":"/a?x&y"}' in line for line in lines)

@@ -170,6 +170,28 @@ def key_overlap(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     return left.select(*keys).distinct().intersect(right.select(*keys).distinct())
 
 
+def overlap_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """One row: how many distinct non-null keys each table has, both have, and only one has.
+
+    The keys are reduced where they lie and meet in one aggregate, so a key that fills a log costs one row per task.
+    """
+    in_left, in_right, in_both = 1, 2, 3
+    sides = left.select(F.col(left_key).alias("key"), F.lit(in_left).alias("side"))
+    sides = sides.union(right.select(right_key, F.lit(in_right))).where(F.col("key").isNotNull())
+    found = F.col("found")
+    return (
+        sides.groupBy("key")
+        .agg(F.bit_or("side").alias("found"))
+        .agg(
+            F.count_if(found != in_right).alias("n_left"),
+            F.count_if(found != in_left).alias("n_right"),
+            F.count_if(found == in_both).alias("n_both"),
+            F.count_if(found == in_left).alias("n_left_only"),
+            F.count_if(found == in_right).alias("n_right_only"),
+        )
+    )
+
+
 def new_entities(df: DataFrame, key: str, time: str, begin, end, **aggregates: Column) -> DataFrame:
     """Keys first seen in [begin, end), with `first_seen` and aggregates over that period, from a single scan."""
     seen = df.where(F.col(time) < end).groupBy(key).agg(F.min(time).alias("first_seen"), *named(aggregates))

@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import string_features, word_count
-from tillwise.operators import summaries
+from tillwise.operators import relational, summaries
 from tillwise.operators.quantiles import histogram
-from tillwise.operators.relational import key_overlap
 from tillwise.pricing.flats import MEASURES
-from tillwise.sources.pages import extract_html_records, extract_links, publish_page_records
+from tillwise.sources.files import publish
+from tillwise.sources.pages import Each, extract_html_records, extract_links, publish_page_records
 from tillwise.sources.storage import scratch_folder
 from tillwise.sources.tables import load
 
 OFFER_DAY = 102
+# Dictionary tables with their logs, and the key column of each.
+JOINS = {
+    ("shoppers", "receipts"): ("customer_id", "customer_id"),
+    ("shoppers", "campaigns"): ("customer_id", "customer_id"),
+    ("sku_weeks", "sku_transactions"): ("sku", "sku"),
+    ("part", "lineitem"): ("p_partkey", "l_partkey"),
+}
 
 
 def daily_receipt_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +76,22 @@ def title_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, the customers who bought there both before and since the day the discount offer began."""
     receipts, since_offer = load(spark, data_dir, "receipts"), F.col("day_num") >= OFFER_DAY
-    loyal = key_overlap(receipts.where(~since_offer), receipts.where(since_offer), ["store_id", "customer_id"])
+    earlier, later = receipts.where(~since_offer), receipts.where(since_offer)
+    loyal = relational.key_overlap(earlier, later, ["store_id", "customer_id"])
     return loyal.groupBy("store_id").agg(F.count("*").alias("n_returning"))
 
 
+def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a join would lose: the keys that each dictionary table shares with its log, and those on one side only."""
+
+    def counted(left: str, right: str) -> DataFrame:
+        tables = (load(spark, data_dir, name) for name in (left, right))
+        counts = relational.overlap_counts(*tables, *JOINS[left, right])
+        return counts.select(F.lit(left).alias("left_table"), F.lit(right).alias("right_table"), "*")
+
+    return relational.union_all([counted(*tables) for tables in JOINS])
+
+
 def title_initials(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alphabetical index of the catalogue: titles per initial, those filed under an article, and name lengths."""
     titles = load(spark, data_dir, "titles").withColumns(string_features("title_name", starts_with="The "))
@@ -98,3 +117,18 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each stored page's title, heading and first site links, also written as JSON lines."""
     return publish_page_records(load(spark, data_dir, "pages"), output or scratch_folder(spark, "pages"))
+
+
+def page_nested_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The items of each page's first menu, beside the page's language, charset, advert and article.
+
+    A page without items has one row with `item_no` 0. `output` gets a JSON line per page, with the items nested.
+    """
+    fields = {"lang": "html:first@lang", "charset": "meta@charset", "ad_text": "div.ad", "article_heading": "article h1"}
+    lists = {"article_links": "article a", "items": Each("nav:first li", {"label": "a", "href": "a:first@href"})}
+    records = extract_html_records(load(spark, data_dir, "pages"), fields, lists)
+    records = records.select("page_id", *fields, F.size("article_links").alias("article_links"), "items")
+    written = publish(records, f"{output or scratch_folder(spark, 'nested-pages')}/pages", "json")
+    items = written.select("*", F.posexplode_outer("items").alias("place", "item"))
+    item_no = F.coalesce(F.col("place") + 1, F.lit(0)).alias("item_no")
+    return items.select("page_id", item_no, "item.label", "item.href", *fields, "article_links")

@@ -74,3 +74,16 @@ SELECT title_name[:1] AS initial, count(*) AS n_titles,
        count(*) FILTER (starts_with(title_name, 'The ')) AS n_with_article, avg(length(title_name)) AS mean_chars
 FROM titles GROUP BY initial
 """
+
+_OVERLAP = """
+SELECT '{0}' AS left_table, '{2}' AS right_table, count(l) AS n_left, count(r) AS n_right,
+       count(*) FILTER (l = r) AS n_both, n_left - n_both AS n_left_only, n_right - n_both AS n_right_only
+FROM (SELECT DISTINCT {1} AS l FROM {0}) FULL JOIN (SELECT DISTINCT {3} AS r FROM {2}) ON l = r
+"""
+
+KEY_OVERLAP = f"""
+{_OVERLAP.format("shoppers", "customer_id", "receipts", "customer_id")}
+UNION ALL {_OVERLAP.format("shoppers", "customer_id", "campaigns", "customer_id")}
+UNION ALL {_OVERLAP.format("sku_weeks", "sku", "sku_transactions", "sku")}
+UNION ALL {_OVERLAP.format("part", "p_partkey", "lineitem", "l_partkey")}
+"""

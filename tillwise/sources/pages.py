@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,48 +18,105 @@ SITE_RELATIVE = r"^/(?!/)"
 _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*"
 # HTML elements that never have content or an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that hold their own list items.
+_LIST_TAGS = frozenset("menu nav ol ul".split())
+_FIRST = ":first"
+
+
+class Each(NamedTuple):
+    """A list of sub-records: one per element that `selector` matches, with `fields` sought inside that element."""
+
+    selector: str
+    fields: Mapping[str, str]
 
 
 class _Selector(NamedTuple):
-    """Steps from an outer scope to the wanted element, each of tag names, #ids and .classes, and an attribute."""
+    """Steps from an outer scope to the wanted element, each a set of marks; an attribute; a sub-record's fields."""
 
-    steps: list[frozenset[str]]
+    steps: tuple[frozenset[str], ...]
     attribute: str
+    fields: tuple["_Selector", ...] = ()
 
     @classmethod
-    def of(cls, text: str) -> "_Selector":
-        path, _, attribute = text.partition("@")
-        return cls([frozenset(re.findall(r"[#.]?[^#.]+", step)) for step in path.split()], attribute)
+    def of(cls, wanted: str | Each) -> "_Selector":
+        if isinstance(wanted, Each):
+            return cls.of(wanted.selector)._replace(fields=tuple(map(cls.of, wanted.fields.values())))
+        path, _, attribute = wanted.partition("@")
+        marks = (re.findall(r":first|[#.]?(?:(?!:first)[^#.])+", step) for step in path.split())
+        steps = tuple(frozenset(mark if mark[0] in "#." else mark.lower() for mark in step) for step in marks)
+        return cls(steps, attribute.lower())
+
+
+class _Match(NamedTuple):
+    href: str
+    pieces: list[str]
+    fields: list["_Search"]
+
+    @property
+    def text(self) -> str:
+        return "".join(self.pieces).strip()
+
+    def as_record(self) -> dict:
+        values = [search.found[0].text if search.found else None for search in self.fields]
+        return {"href": self.href, "text": self.text, "values": values}
+
+
+@dataclass
+class _Search:
+    """One selector's way through the page, or through the element that is open at `depth`."""
+
+    selector: _Selector
+    depth: int = -1
+    # The depths of the open elements that match the outer steps.
+    scope: list[int] = field(default_factory=list)
+    spent_steps: set[int] = field(default_factory=set)
+    found: list[_Match] = field(default_factory=list)
+
+    def enter(self, marks: set[str], depth: int) -> bool:
+        """Note an element that opens, and tell whether it matches the last step."""
+        steps, step = self.selector.steps, len(self.scope)
+        if step in self.spent_steps or not steps[step] <= marks:
+            return False
+        if _FIRST in steps[step]:
+            self.spent_steps.add(step)
+        if step < len(steps) - 1:
+            self.scope.append(depth)
+        return step == len(steps) - 1
 
 
 class _ElementReader(HTMLParser):
-    """Gathers what the selectors ask for. An unclosed element ends with its parent or with the page."""
+    """Carries the searches through a page. An unclosed element ends with its parent or with the page.
 
-    def __init__(self, selectors: Sequence[_Selector]):
+    As in a browser, a link also ends at the next link, and a list item at the next item of its list.
+    """
+
+    def __init__(self, searches: Sequence[_Search]):
         super().__init__()
-        self.selectors = selectors
-        self.found: list[dict] = []
+        self.searches = list(searches)
         self.open_tags: list[str] = []
         self.open_counts: Counter[str] = Counter()
         self.gathering: list[tuple[int, list[str]]] = []
-        # Per selector, the depths of the open elements that match its outer steps.
-        self.scopes: list[list[int]] = [[] for _ in selectors]
+
+    def _in_list_item(self) -> bool:
+        enclosing = (tag for tag in reversed(self.open_tags) if tag == "li" or tag in _LIST_TAGS)
+        return self.open_counts["li"] > 0 and next(enclosing) == "li"
 
     def handle_starttag(self, tag, attrs):
-        if tag == "a":
-            self.handle_endtag("a")
+        if tag == "a" or (tag == "li" and self._in_list_item()):
+            self.handle_endtag(tag)
+        depth = len(self.open_tags)
         values = {name: value or "" for name, value in reversed(attrs)}
-        marks = {tag, f"#{values.get('id', '')}", *(f".{name}" for name in values.get("class", "").split())}
-        for number, ((steps, attribute), scope) in enumerate(zip(self.selectors, self.scopes)):
-            if not steps[len(scope)] <= marks:
+        marks = {tag, _FIRST, f"#{values.get('id', '')}", *(f".{name}" for name in values.get("class", "").split())}
+        for search in [search for search in self.searches if search.enter(marks, depth)]:
+            _, attribute, fields = search.selector
+            if attribute and attribute not in values:
                 continue
-            if len(scope) < len(steps) - 1:
-                scope.append(len(self.open_tags))
-            elif not attribute or attribute in values:
-                pieces = [values[attribute]] if attribute else []
-                self.found.append({"selector": number, "href": values.get("href", "").strip(), "text": pieces})
-                if not attribute:
-                    self.gathering.append((len(self.open_tags), pieces))
+            inner = [_Search(selector, depth) for selector in fields]
+            match = _Match(values.get("href", "").strip(), [values[attribute]] if attribute else [], inner)
+            search.found.append(match)
+            self.searches += inner
+            if not attribute and not fields:
+                self.gathering.append((depth, match.pieces))
         self.open_tags.append(tag)
         self.open_counts[tag] += 1
         if tag in _VOID_TAGS:
@@ -71,8 +129,12 @@ class _ElementReader(HTMLParser):
         while closed != tag:
             closed = self.open_tags.pop()
             self.open_counts[closed] -= 1
-        self.gathering = [(depth, pieces) for depth, pieces in self.gathering if depth < len(self.open_tags)]
-        self.scopes = [[depth for depth in scope if depth < len(self.open_tags)] for scope in self.scopes]
+        still_open = len(self.open_tags)
+        self.gathering = [(depth, pieces) for depth, pieces in self.gathering if depth < still_open]
+        self.searches = [search for search in self.searches if search.depth < still_open]
+        for search in self.searches:
+            while search.scope and search.scope[-1] >= still_open:
+                search.scope.pop()
 
     def handle_data(self, data):
         if self.gathering and self.open_tags[-1] not in ("script", "style"):
@@ -81,18 +143,19 @@ class _ElementReader(HTMLParser):
 
 
 def _elements(html: str, selectors: Sequence[_Selector]) -> Column:
-    """The page's matches of all selectors, in document order."""
+    """The page's matches of one selector after the other, each in document order."""
 
     def read(page: str | None) -> list[dict]:
-        reader = _ElementReader(selectors)
+        searches = [_Search(selector) for selector in selectors]
+        reader = _ElementReader(searches)
         # Browsers take `<![...>` for a comment, whereas the standard parser may raise on it.
         reader.feed((page or "").replace("<![", "<! ["))
         # Closing would turn a tag that was cut off into text.
         if not reader.rawdata.startswith("<"):
             reader.close()
-        return [{**element, "text": "".join(element["text"]).strip()} for element in reader.found]
+        return [{"selector": i, **match.as_record()} for i, search in enumerate(searches) for match in search.found]
 
-    @F.pandas_udf("array<struct<selector: int, href: string, text: string>>")
+    @F.pandas_udf("array<struct<selector: int, href: string, text: string, values: array<string>>>")
     def page_elements(pages: pd.Series) -> pd.Series:
         return pages.map(read)
 
@@ -102,7 +165,7 @@ def _elements(html: str, selectors: Sequence[_Selector]) -> Column:
 def extract_html_records(
     pages: DataFrame,
     fields: Mapping[str, str],
-    list_fields: Mapping[str, str] | None = None,
+    list_fields: Mapping[str, str | Each] | None = None,
     link_pattern: str = SITE_RELATIVE,
     link_limit: int | None = 15,
 ) -> DataFrame:
@@ -110,13 +173,19 @@ def extract_html_records(
 
     A selector names an element as in CSS, by "tag", "#id" and ".class", after any elements that it must lie in. With
     "@name" it gives that attribute instead of the text: "#cast li a@title". A field holds the first match, null if
-    there is none; a list field holds all.
+    there is none; a list field holds all, as texts or, with `Each`, as sub-records. A step marked ":first" takes only
+    the first element that fits it: "nav:first li".
     """
     list_fields = list_fields or {}
-    selectors = list(dict.fromkeys(["a", *fields.values(), *list_fields.values()]))
+    selectors = list(dict.fromkeys(map(_Selector.of, ["a", *fields.values(), *list_fields.values()])))
 
-    def texts(selector: str) -> Column:
-        return F.filter("_elements", lambda e: e.selector == selectors.index(selector))["text"]
+    def matches(wanted: str | Each) -> Column:
+        found = F.filter("_elements", lambda e: e.selector == selectors.index(_Selector.of(wanted)))
+        if not isinstance(wanted, Each):
+            return found["text"]
+        return F.transform(
+            found["values"], lambda values: F.struct(*[values[i].alias(name) for i, name in enumerate(wanted.fields)])
+        )
 
     links = F.filter("_elements", lambda e: (e.selector == 0) & e.href.rlike(link_pattern))
     if link_limit is not None:
@@ -125,12 +194,11 @@ def extract_html_records(
     absolute = F.transform(
         links, lambda e: F.when(e.href.rlike(SITE_RELATIVE), F.concat(origin, e.href)).otherwise(e.href)
     )
-    elements = _elements("html", [_Selector.of(selector) for selector in selectors])
-    parsed = pages.repartition(parallelism(pages.sparkSession)).withColumn("_elements", elements)
+    parsed = pages.repartition(parallelism(pages.sparkSession)).withColumn("_elements", _elements("html", selectors))
     return parsed.select(
         *[name for name in pages.columns if name != "html"],
-        *[F.get(texts(selector), 0).alias(name) for name, selector in fields.items()],
-        *[texts(selector).alias(name) for name, selector in list_fields.items()],
+        *[F.get(matches(selector), 0).alias(name) for name, selector in fields.items()],
+        *[matches(selector).alias(name) for name, selector in list_fields.items()],
         links["text"].alias("link_texts"),
         absolute.alias("link_urls"),
     )
