@@ -115,3 +115,20 @@ def test_text_dates_are_parsed_by_the_first_fitting_pattern(table):
     texts = [" 2019-12-01 ", "2019-12-1T08:30:00", "01.12.2019 8:30", "20191201", "2019-02-30", "soon", "", None]
     parsed = table([(one,) for one in texts], "text string").select(dates.parse_date("text"))
     assert [day for (day,) in parsed.collect()] == [date(2019, 12, 1)] * 4 + [None] * 4
+
+
+def test_text_dates_are_read_year_first_in_any_time_zone(spark, table):
+    unreadable = ["2019-25-03", "2019-02-29", "2019-03-25 24:10:00", "2019", "2019-03-25 soon", "", None]
+    readable = {
+        "2018-12-31T14:05:09": (date(2018, 12, 31), 50709, 0, "2018-12", "2018-01"),
+        "2019-04-03": (date(2019, 4, 3), 0, 2, "2019-04", "2019-14"),
+        "2019-03-31 02:30:00": (date(2019, 3, 31), 9000, 6, "2019-03", "2019-13"),
+    }
+    log = table([(written,) for written in [*readable, *unreadable]], "written string")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        found = {row[0]: row[1:] for row in dates.with_text_calendar(log, "written").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = {written: (True, *calendar) for written, calendar in readable.items()}
+    assert found == expected | dict.fromkeys(unreadable, (False, *[None] * 5))
