@@ -250,3 +250,18 @@ def test_the_median_bootstrap_agrees_with_drawn_resamples(table):
     assert usual[:4] == ("e", 200, 301, pytest.approx(np.median(pilot) - np.median(control)))
     assert usual[4:6] == pytest.approx(np.quantile(medians[1] - medians[0], [0.025, 0.975]), abs=0.02)
     assert single == ("single", 1, 1, 3.0, 3.0, 3.0, True)
+
+
+@pytest.mark.parametrize(
+    "stat, exact", [(F.stddev_pop, lambda x: x.std(axis=-1)), (0.9, lambda x: np.quantile(x, 0.9, axis=-1))]
+)
+def test_the_bootstrap_of_any_statistic_matches_plain_resampling(table, stat, exact):
+    random = np.random.default_rng(1)
+    control, pilot = random.normal(10, 1, 300).round(1), random.normal(10, 3, 200).round(1)
+    rows = [(False, x) for x in control.tolist()] + [(True, x) for x in [*pilot.tolist(), None]]
+    found = bootstrap.bootstrap_diff_test(table(rows, "pilot boolean, x double"), "x", stat=stat).first()
+    assert (found.n_control, found.n_pilot, found.significant) == (300, 200, True)
+    assert (found.value_control, found.value_pilot) == pytest.approx((exact(control), exact(pilot)))
+    ideal = exact(random.choice(pilot, (20_000, 200))) - exact(random.choice(control, (20_000, 300)))
+    lowest, low, high, highest = np.percentile(ideal, [0.5, 6, 94, 99.5])
+    assert lowest <= found.ci_low <= low and high <= found.ci_high <= highest

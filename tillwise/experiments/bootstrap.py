@@ -1,7 +1,7 @@
 """Bootstrap intervals. A replicate whose statistic is undefined, such as one with an empty arm, is skipped."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.experiments.significance import ARMS, in_arm
-from tillwise.functions.columns import lookup, stacked, varies
-from tillwise.functions.hashing import Seed, seeded_hash
+from tillwise.functions.columns import lookup, nan_to_null, stacked, varies
+from tillwise.functions.hashing import Seed, poisson, seeded_hash, uniform
 from tillwise.operators.ordered import row_numbers
 from tillwise.operators.relational import Keys, attach
 from tillwise.operators.resampling import replicate_totals
+from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint
 
+Aggregate = Callable[[Column], Column]
+
 
 def _percentile_interval(replicated: DataFrame, statistic: str, by: Keys, alpha: float, prefix: str) -> DataFrame:
     """A group here has one row per replicate, so the buffering `percentile` is safe."""
@@ -62,27 +65,54 @@ def _resampled_ranks(size: int, key: int, quantile: float, replicates: int) -> l
     return [[lower, min(lower + 1, size)], *drawn.tolist()]
 
 
+def _ranked_in_arms(df: DataFrame, value: str, by: Keys) -> DataFrame:
+    cell = [*by, "pilot"]
+    return row_numbers(df.select(*cell, value).dropna(subset=["pilot", value]), cell, [value])
+
+
+def _compare_arms(statistics: DataFrame, by: Keys, alpha: float) -> DataFrame:
+    """The observed difference and its interval, from each arm's `n` and `value` per replicate; 0 is the data itself."""
+    sides = [F.max(in_arm(arm, name)).alias(f"{name}_{arm}") for name in ("n", "value") for arm in ARMS]
+    replicated = statistics.groupBy(*by, "replicate").agg(*sides).dropna(subset=[f"n_{arm}" for arm in ARMS])
+    replicated = checkpoint(replicated.withColumn("difference", F.col("value_pilot") - F.col("value_control")))
+    interval = _percentile_interval(replicated.where(F.col("replicate") > 0), "difference", by, alpha, "ci")
+    return attach(replicated.where(F.col("replicate") == 0).drop("replicate"), interval, by)
+
+
 def quantile_bootstrap(
     df: DataFrame, value: str, quantile: float, by: Keys, replicates: int, alpha: float, seed: Seed
 ) -> DataFrame:
-    """The `difference` of the arms' interpolated quantiles and its interval. Groups that lack an arm have no row."""
+    """The arms' interpolated quantiles, their `difference` and its interval. Groups that lack an arm have no row."""
 
     @F.pandas_udf("array<array<bigint>>")
     def ranks(sizes: pd.Series, keys: pd.Series) -> pd.Series:
         return pd.Series([_resampled_ranks(*arm, quantile, replicates) for arm in zip(sizes.tolist(), keys.tolist())])
 
     cell = [*by, "pilot"]
-    ranked = checkpoint(row_numbers(df.select(*cell, value).dropna(subset=["pilot", value]), cell, [value]))
+    ranked = checkpoint(_ranked_in_arms(df, value, by))
     sizes = ranked.groupBy(*cell).agg(F.count("*").alias("n"))
     drawn = sizes.select("*", F.posexplode(ranks("n", seeded_hash(seed, *cell))).alias("replicate", "ranks"))
-    ends = attach(drawn.select("*", F.posexplode("ranks").alias("end", "rank")), ranked, [*cell, "rank"], "inner")
-    share = 1 - F.abs(F.col("end") - (F.col("n") - 1) * quantile % 1)
-    difference = F.sum(F.when(F.col("pilot"), share).otherwise(-share) * F.col(value)).alias("difference")
-    arm_sizes = [F.max(in_arm(arm, "n")).alias(f"n_{arm}") for arm in ARMS]
-    replicated = ends.groupBy(*by, "replicate").agg(*arm_sizes, difference, F.count("*").alias("ends"))
-    replicated = checkpoint(replicated.where(F.col("ends") == 4).drop("ends"))
-    interval = _percentile_interval(replicated.where(F.col("replicate") > 0), "difference", by, alpha, "ci")
-    return attach(replicated.where(F.col("replicate") == 0).drop("replicate"), interval, by)
+    ends = attach(drawn.withColumn("rank", F.explode("ranks")), ranked, [*cell, "rank"], "inner")
+    between = F.min(value) + (F.max(value) - F.min(value)) * ((F.col("n") - 1) * quantile % 1)
+    return _compare_arms(ends.groupBy(*cell, "replicate", "n").agg(between.alias("value")), by, alpha)
+
+
+def aggregate_bootstrap(
+    df: DataFrame, value: str, statistic: Aggregate, by: Keys, replicates: int, alpha: float, seed: Seed
+) -> DataFrame:
+    """Like `quantile_bootstrap`, for any Spark aggregate of the values.
+
+    Each unit enters a replicate a Poisson number of times. The copies stream into the partial aggregates, so only
+    their states are shuffled; prefer aggregates with a small state, such as `stddev` or `percentile_approx`.
+    """
+    cell = [*by, "pilot"]
+    units = _ranked_in_arms(df, value, by).select(*cell, value, seeded_hash(seed, *cell, "rank").alias("_unit"))
+    spread = units.repartition(parallelism(df.sparkSession), "_unit")
+    replicated = spread.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+    copies = F.when(F.col("replicate") == 0, 1).otherwise(poisson(1.0, uniform("copies", "_unit", "replicate")))
+    drawn = replicated.withColumn(value, F.explode(F.array_repeat(value, copies)))
+    measured = nan_to_null(statistic(F.col(value)).cast("double")).alias("value")
+    return _compare_arms(drawn.groupBy(*cell, "replicate").agg(F.count("*").alias("n"), measured), by, alpha)
 
 
 def bootstrap_diff_test(
@@ -92,16 +122,21 @@ def bootstrap_diff_test(
     replicates: int = 1000,
     alpha: float = 0.05,
     seed: Seed = 0,
-    stat: str | float = "mean",
+    stat: str | float | Aggregate = "mean",
 ) -> DataFrame:
-    """The difference in the "mean", the "median" or a quantile, and its interval; `significant` if that excludes 0."""
+    """The difference in a statistic and its interval; `significant` if that excludes 0.
+
+    `stat` is "mean", "median", a quantile, or a function from the value's column to an aggregate, like `F.stddev`.
+    """
     if stat == "mean":
         one_stratum = df.withColumn("_stratum", F.lit(0))
         result = stratified_bootstrap(one_stratum, "_stratum", value, {0: 1.0}, by, replicates, alpha, seed)
     elif stat == "median" or (isinstance(stat, float) and 0 <= stat <= 1):
         result = quantile_bootstrap(df, value, 0.5 if stat == "median" else stat, by, replicates, alpha, seed)
+    elif callable(stat):
+        result = aggregate_bootstrap(df, value, stat, by, replicates, alpha, seed)
     else:
-        raise ValueError(f"unknown statistic {stat!r}; use 'mean', 'median' or a quantile from 0.0 to 1.0")
+        raise ValueError(f"unknown statistic {stat!r}; use 'mean', 'median', a quantile from 0.0 to 1.0 or a function")
     return result.withColumn("significant", F.coalesce((F.col("ci_low") > 0) | (F.col("ci_high") < 0), F.lit(False)))
 
 
