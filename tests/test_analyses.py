@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_result_matches, holds, value
+from tests.support import assert_result_matches, assert_same_rows, holds, value
 from tillwise.cli import ANALYSES
 from tillwise.plans import (
     experiments_sql,
@@ -126,6 +126,40 @@ def test_bootstrap_intervals_are_as_wide_as_normal_theory_says(db, name):
     assert holds(db, "difference BETWEEN ci_low AND ci_high")
 
 
+@analysis("bootstrap_quantile_difference")
+def test_quantiles_of_spend_are_exact_over_members_who_bought(db):
+    arms = """WITH buyers AS (
+            SELECT experiment_id, target_group_flag = 1 AS pilot, sum(purchase_sum) AS spend
+            FROM (SELECT DISTINCT * FROM campaigns) JOIN receipts USING (customer_id)
+            WHERE day_num >= start_day AND day_num < start_day + n_offer_days AND purchase_sum IS NOT NULL
+            GROUP BY experiment_id, pilot, customer_id)
+        SELECT experiment_id, unnest(['median', 'p90']), count(*) FILTER (NOT pilot), count(*) FILTER (pilot),
+               unnest(quantile_cont(spend, [0.5, 0.9]) FILTER (NOT pilot)),
+               unnest(quantile_cont(spend, [0.5, 0.9]) FILTER (pilot))
+        FROM buyers GROUP BY 1 HAVING min(pilot) <> max(pilot)"""
+    found = "SELECT experiment_id, statistic, n_control, n_pilot, value_control, value_pilot FROM result"
+    assert_same_rows(db.execute(found).fetchall(), db.execute(arms).fetchall())
+    assert holds(db, "difference = value_pilot - value_control AND significant = (ci_low > 0 OR ci_high < 0)")
+
+
+@analysis("propensity_x_learner")
+def test_one_x_learner_follows_each_experiments_share_and_effect(db):
+    experiments = """(SELECT count(*) AS n, avg(propensity - w) AS miss, avg(uplift) AS uplift,
+        avg(y) FILTER (w = 1) - avg(y) FILTER (w = 0) AS effect FROM result GROUP BY experiment_id)"""
+    assert holds(db, "effect IS NOT NULL AND (n < 500 OR abs(miss) < 0.1)", experiments)
+    assert value(db, f"SELECT corr(uplift, effect) FROM {experiments}") >= 0.6
+    assert holds(db, "abs(uplift - propensity * effect_control - (1 - propensity) * effect_treated) < 1e-6")
+    profits = """SELECT experiment_id, c.customer_id,
+            sum(28 * coalesce(purchase_amt, 0) - coalesce(discount, 0)) - target_group_flag
+        FROM (SELECT DISTINCT * FROM campaigns SEMI JOIN shoppers USING (customer_id)
+              QUALIFY var_pop(target_group_flag) OVER (PARTITION BY experiment_id) > 0) c
+        LEFT JOIN receipts r
+            ON r.customer_id = c.customer_id AND day_num >= start_day AND day_num < start_day + n_offer_days
+        GROUP BY experiment_id, c.customer_id, target_group_flag"""
+    found = db.execute("SELECT experiment_id, customer_id, y FROM result").fetchall()
+    assert_same_rows(found, db.execute(profits).fetchall())
+
+
 @analysis("bootstrap_intervals")
 def test_reflected_intervals_mirror_the_percentile_ones(db):
     assert holds(db, "estimate BETWEEN pct_low AND pct_high AND abs(reflected_low + pct_high - 2 * estimate) < 1e-9")

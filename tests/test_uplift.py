@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_dir, duck, rows_of
 from tillwise.config import ConfigError, load_config
-from tillwise.models.saving import batch_score, save_model
+from tillwise.models.saving import batch_score, load_model, save_model
 from tillwise.plans.uplift_sql import CAMPAIGN_FEATURES
 from tillwise.sources.files import publish, read_published, write_table
 from tillwise.sources.tables import SCHEMAS, load
@@ -208,3 +209,13 @@ def test_a_fitted_propensity_weighs_each_row_by_its_own_chance_of_treatment(spar
     model = x_learner(rows.withColumn("y", 3.0 * F.col("w")), ["a"], "id", propensity="fitted")
     scored = model.propensity.transform(model.transform(rows), "chance")
     assert_same_rows(scored.select("a", F.round("chance", 1), "uplift").distinct(), [(0, 0.2, 3.0), (1, 0.8, 3.0)])
+
+
+def test_a_saved_x_learner_blends_by_a_given_propensity_without_outcomes(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "id % 7 AS a", "int(id % 2) AS w", "id % 5 / 4 AS known", "id % 11 AS y")
+    save_model(spark, x_learner(rows, ["a"], "id", base={"trees": 2}, propensity="known"), str(tmp_path))
+    model, unseen = load_model(spark, str(tmp_path)), rows.drop("w", "y")
+    for learner, chance in ((model, lambda row: row.known), (replace(model, propensity=0.25), lambda row: 0.25)):
+        for row in learner.explain(unseen).collect():
+            blend = chance(row) * row.effect_control + (1 - chance(row)) * row.effect_treated
+            assert (row.propensity, row.uplift) == pytest.approx((chance(row), blend))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import bind, load_config
-from tillwise.experiments.metrics import user_metric
-from tillwise.functions.columns import total
+from tillwise.experiments.metrics import during, members, period_totals, user_metric
+from tillwise.functions.columns import total, varies
 from tillwise.models import encoders
 from tillwise.models.saving import Chain, save_model
 from tillwise.operators.quantiles import quantile_bin_summary
-from tillwise.operators.relational import flag_cohort, new_entities, union_tagged
-from tillwise.operators.sampling import split_stratified
+from tillwise.operators.relational import flag_cohort, new_entities, union_tagged, with_group_facts
+from tillwise.operators.sampling import random_label, split_stratified
 from tillwise.session import concurrently
 from tillwise.sources.files import publish, report
 from tillwise.sources.storage import checkpoint, scratch_folder
@@ -41,6 +41,18 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _member_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's enrolments in experiments with two arms: `w`, profit `y`, and the purchases of 60 days before."""
+    profiles = load(spark, data_dir, "shoppers").select(KEY, "age", "gender").fillna(0)
+    enrolled = members(load(spark, data_dir, "campaigns")).join(profiles, KEY)
+    enrolled = checkpoint(with_group_facts(enrolled, ["experiment_id"], two_arms=varies("pilot")).where("two_arms"))
+    measures = {"count": F.count("*"), **{name: F.sum(name) for name in ("purchase_sum", "purchase_amt", "discount")}}
+    periods = {"": during(), "pre_": (F.col("start_day") - 60, F.col("start_day"))}
+    totals = period_totals(enrolled, load(spark, data_dir, "receipts"), measures, periods)
+    profit = features.profit_target("purchase_amt", "discount", "w", MARGIN_PER_GRAM)
+    return totals.withColumn("w", F.col("pilot").cast("int")).withColumn("y", profit)
+
+
 def _youngest_first() -> list:
     return [F.asc_nulls_last("age"), KEY]
 
@@ -126,8 +138,22 @@ def propensity_weighted_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's response to the offer by an X-learner that also learns who was likely to be treated."""
     examples = checkpoint(_examples(spark, data_dir))
     model = learners.x_learner(examples, examples.drop(KEY, "w", "y").columns, KEY, propensity="fitted")
-    scored = model.propensity.transform(model.transform(examples), "propensity")
-    return scored.select(KEY, "w", "y", "propensity", "uplift")
+    return model.explain(examples).select(KEY, "w", "y", "propensity", "uplift")
+
+
+def propensity_x_learner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every member's response across experiments with unequal arms, by one X-learner with a fitted propensity.
+
+    It learns from about 70% of the members and is saved to `output`.
+    """
+    member, inputs = ["experiment_id", KEY], ["age", "gender", "pre_count", "pre_purchase_sum"]
+    drawn = random_label(member, {"test": 0.3}).alias("sample"), F.struct(*member).alias("member")
+    examples = checkpoint(_member_examples(spark, data_dir).select(*member, *drawn, "w", "y", *inputs))
+    training = examples.where(F.col("sample") == "train")
+    forest = {"depth": 6, "features": "all"}
+    model = learners.x_learner(training, ["experiment_id", *inputs], "member", base=forest, propensity="fitted")
+    save_model(spark, model, f"{output or scratch_folder(spark, 'x-learner')}/model")
+    return model.explain(examples).select(*member, "sample", "w", "y", *learners.X_PARTS)
 
 
 def uplift_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ MODELS = Registry("uplift model")
 MODELS.register("forest")(fit_uplift_forest)
 
 Base = Estimator | Mapping | None
+X_PARTS = ("propensity", "effect_control", "effect_treated", "uplift")
 
 
 def _learner(base: Base) -> Estimator:
@@ -32,29 +33,50 @@ def _learner(base: Base) -> Estimator:
 
 @dataclass(frozen=True)
 class MetaLearner(Fitted):
-    """`uplift` as a weighted sum of predictions. A model that takes `w` as a feature is shown its `assumed_w`.
-
-    With a `propensity` model, two predictions are weighted by each row's own chance of treatment and by its rest.
-    """
+    """`uplift` as a weighted sum of predictions. A model that takes `w` as a feature is shown its `assumed_w`."""
 
     models: list[Regressor]
     weights: list[float]
     assumed_w: list[int] | None = None
-    propensity: Regressor | None = None
 
     def transform(self, df: DataFrame) -> DataFrame:
         scored = df
         for i, model in enumerate(self.models):
             shown = scored.withColumn("_w", F.lit(self.assumed_w[i])) if self.assumed_w else scored
             scored = model.transform(shown, f"_part_{i}")
-        weights = self.weights
-        if self.propensity is not None:
-            scored, chance = self.propensity.transform(scored, "_chance"), clamp("_chance", 0.0, 1.0)
-            weights = [chance, 1 - chance]
-        uplift = row_sum(F.col(f"_part_{i}") * weight for i, weight in enumerate(weights))
+        uplift = row_sum(F.col(f"_part_{i}") * weight for i, weight in enumerate(self.weights))
         return scored.select(*df.columns, uplift.alias("uplift"))
 
 
+@dataclass(frozen=True)
+class XLearner(Fitted):
+    """One effect model per arm, blended by the chance of treatment: a model, a constant or the name of a column.
+
+    Scoring needs the features and that column, but neither the treatment nor the outcome.
+    """
+
+    control: Regressor
+    treated: Regressor
+    propensity: Regressor | float | str
+
+    def _scored(self, df: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        scored = self.treated.transform(self.control.transform(df, "_control"), "_treated")
+        if isinstance(self.propensity, Regressor):
+            scored, chance = self.propensity.transform(scored, "_chance"), F.col("_chance")
+        else:
+            chance = F.col(self.propensity) if isinstance(self.propensity, str) else F.lit(self.propensity)
+        chance, control, treated = clamp(chance, 0.0, 1.0), F.col("_control"), F.col("_treated")
+        parts = dict(zip(X_PARTS, (chance, control, treated, chance * control + (1 - chance) * treated)))
+        return scored.withColumns({name: parts[name] for name in wanted}).drop("_control", "_treated", "_chance")
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self._scored(df, ["uplift"])
+
+    def explain(self, df: DataFrame) -> DataFrame:
+        """Add `uplift` and what it is made of: `propensity`, `effect_control` and `effect_treated`."""
+        return self._scored(df, X_PARTS)
+
+
 @MODELS.register("s_learner")
 def s_learner(df: DataFrame, features: Sequence[str], key: str, *, base: Base = None) -> MetaLearner:
     """One model with the treatment as a feature, asked about both treatments."""
@@ -72,7 +94,7 @@ def t_learner(df: DataFrame, features: Sequence[str], key: str, *, base: Base =
 
 def cross_imputed(
     df: DataFrame, key: str, outcomes: MetaLearner, base: Base = None, propensity: float | str | None = 0.5
-) -> MetaLearner:
+) -> XLearner:
     """The X-learner's second stage, on top of a fitted T-learner."""
 
     def effect_model(w: int) -> Regressor:
@@ -82,21 +104,22 @@ def cross_imputed(
             imputed, [key], other_arm.features, (2 * w - 1) * (F.col("y") - F.col("_otherwise")), _learner(base)
         )
 
-    require(not isinstance(propensity, str) or propensity == "fitted", "a propensity is a number, 'fitted' or absent")
-    effects = concurrently(df.sparkSession, effect_model, (0, 1))
+    known = not isinstance(propensity, str) or propensity in ("fitted", *df.columns)
+    require(known, "a propensity is a number, a column, 'fitted' or absent")
+    control, treated = concurrently(df.sparkSession, effect_model, (0, 1))
     if propensity == "fitted":
-        return MetaLearner(effects, [], propensity=fit_regressor(df, [key], effects[0].features, "w", _learner(base)))
-    share = df.agg(F.avg("w")).first()[0] if propensity is None else propensity
-    return MetaLearner(effects, [share, 1 - share])
+        return XLearner(control, treated, fit_regressor(df, [key], control.features, "w", _learner(base)))
+    return XLearner(control, treated, df.agg(F.avg("w")).first()[0] if propensity is None else propensity)
 
 
 @MODELS.register("x_learner")
 def x_learner(
     df: DataFrame, features: Sequence[str], key: str, *, base: Base = None, propensity: float | str | None = 0.5
-) -> MetaLearner:
+) -> XLearner:
     """A blend of two models of the effects imputed from the other arm.
 
-    The `propensity` is a number, "fitted" to learn it from the features, or absent for the treated share.
+    The `propensity` is a number, a column's name, "fitted" to learn it from the features, or absent for the treated
+    share.
     """
     return cross_imputed(df, key, t_learner(df, features, key, base=base), base, propensity)
 
