@@ -1,3 +1,4 @@
+import json
 from datetime import date, timedelta
 
 import numpy as np
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_dir, rows_of
 from tillwise.models.saving import load_model
-from tillwise.pricing import analytics, bandits, features, forecast, jobs
+from tillwise.operators.cleaning import Cap, Drop
+from tillwise.pricing import analytics, bandits, features, flats, forecast, jobs
 from tillwise.pricing.seasonal import SeasonalModel, seasonal_forecast
 from tillwise.sources.files import read_published, write_table
 from tillwise.sources.tables import SCHEMAS, load
@@ -175,3 +177,27 @@ def test_a_late_change_of_price_level_moves_the_forecast():
     steady, raised = (np.where(days < 300, 100.0, level) for level in (100.0, 150.0))
     before, after = (SeasonalModel().forecast(days, prices, np.array([410]))[0] for prices in (steady, raised))
     assert after > before + 15
+
+
+def test_codes_group_under_their_first_code_points(table):
+    codes = [("🍎🍐ab", "B17"), ("🍎🍐ab", None), ("🍎🍐ac", "b1"), ("", "B1"), (" a", "B2"), (None, "B1")]
+    assert_same_rows(
+        analytics.code_groups(table(codes, "name string, brand string"), "name", "brand", family="B1"),
+        [("🍎🍐ab", "🍎🍐a", 2, 1, 2, 3), ("🍎🍐ac", "🍎🍐a", 1, 0, 2, 3), ("", "", 1, 1, 1, 1), (" a", " a", 1, 0, 1, 1)],
+    )
+
+
+def test_cleaning_trials_share_an_untouched_test_set(spark, tmp_path):
+    listings = load(spark, data_dir("sf0.001"), "flats").dropna(subset="price")
+    harsh = {"harsh": [Drop("flat_id % 2 = 0"), Cap("price", 1.0)]}
+    found = flats.compare_cleaning(listings, harsh, str(tmp_path), folds=2, max_trees=2).toPandas()
+    baseline, tried = (found[found.trial == name].set_index("flat_id").sort_index() for name in ("baseline", "harsh"))
+    test = baseline["sample"] == "test"
+    assert test.sum() == int(0.3 * len(baseline)) and test.equals(tried["sample"] == "test")
+    assert (tried["sample"] == "dropped").equals(~test & (tried.index % 2 == 0))
+    assert tried.price.to_dict() == dict(rows_of(listings, "flat_id", "price"))
+    assert np.allclose(tried.predicted_price, 1.0)
+    assert np.allclose(tried.rmse, np.sqrt(((tried.price[test] - 1) ** 2).mean()))
+    reported = json.loads(next(tmp_path.glob("trials/*/report.json")).read_text().splitlines()[1])
+    assert reported == {"trial": "harsh", "rmse": tried.rmse.iloc[0], "baseline_rmse": baseline.rmse.iloc[0]}
+    assert read_published(spark, f"{tmp_path}/predictions/harsh", "csv").count() == len(tried)

@@ -42,7 +42,10 @@ class CapAtPercentile(NamedTuple):
         return winsorize(df, self.column, self.percent)
 
 
-def clean_by_rules(df: DataFrame, rules: Sequence[Drop | Replace | Cap | CapAtPercentile]) -> DataFrame:
+Rule = Drop | Replace | Cap | CapAtPercentile
+
+
+def clean_by_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply the rules in order; each sees the result of those before it."""
     for rule in rules:
         df = rule.apply(df)

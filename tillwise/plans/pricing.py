@@ -41,6 +41,11 @@ def catalog_price_summary(spark: SparkSession, data_dir: str, output: str | None
     return attach(prices, groups, ["product_group"])
 
 
+def catalog_code_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per category code and per three-letter parent code, and those of the brand family Brand#1."""
+    return analytics.code_groups(load(spark, data_dir, "part"), "p_name", "p_brand", family="Brand#1")
+
+
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers banded by their number of purchases, with the variety of what they buy."""
     return analytics.buyer_segments(_transactions(spark, data_dir))
@@ -82,6 +87,12 @@ def flat_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("flat_id", "full_sq", "life_sq", "life_sq_imputed", "build_year", "price")
 
 
+def flat_cleaning_trials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Which cleaning rules help the price model: its predictions and held-out error under each rule alone."""
+    output = output or scratch_folder(spark, "cleaning-trials")
+    return flats.compare_cleaning(load(spark, data_dir, "flats"), flats.CLEANING_TRIALS, output)
+
+
 def top_flats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten dearest flats, the five largest, and the dearest of each month."""
     return flats.top_flats(load(spark, data_dir, "flats"))

@@ -103,3 +103,12 @@ FROM (
     FROM flats)
 WHERE measure IS NOT NULL QUALIFY rank <= places
 """
+
+CATALOG_CODE_GROUPS = """
+SELECT *, count(*) OVER parent AS parent_codes, (sum(n_products) OVER parent)::bigint AS parent_products
+FROM (
+    SELECT p_name AS code, p_name[:3] AS parent_code, count(*) AS n_products,
+           count(*) FILTER (starts_with(p_brand, 'Brand#1')) AS n_matching
+    FROM part WHERE p_name IS NOT NULL GROUP BY p_name)
+WINDOW parent AS (PARTITION BY parent_code)
+"""

@@ -1,26 +1,35 @@
 """Cleaning, ranking and valuing flat listings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.models.encoders import Expressions
 from tillwise.models.saving import Chain, batch_score, save_model
-from tillwise.models.trees import FoldEnsemble, boosted_trees, cv_ensemble, fit_regressor, random_forest
-from tillwise.operators.cleaning import Cap, CapAtPercentile, Drop, Replace, clean_by_rules
+from tillwise.models.trees import FoldEnsemble, boosted_trees, cv_ensemble, fit_regressor, random_forest, rmse
+from tillwise.operators.cleaning import Cap, CapAtPercentile, Drop, Replace, Rule, clean_by_rules
 from tillwise.operators.ordered import top_k_per_group, top_n
-from tillwise.operators.relational import union_all, union_tagged, with_group_facts
+from tillwise.operators.relational import flag_cohort, union_all, union_tagged, with_group_facts
 from tillwise.operators.sampling import assign_folds, split_stratified
 from tillwise.session import concurrently
-from tillwise.sources.files import report
+from tillwise.sources.files import publish, report
 from tillwise.sources.storage import checkpoint
 
 MEASURES = ["full_sq", "life_sq", "floor_num", "num_room", "build_year", "apartment_condition"]
 IMPOSSIBLE_AREA = Drop("full_sq IS NULL OR full_sq <= 1")
 # Living area is usually 62% of the total, and no listed flat was built after 2014.
-REPAIRS = [Replace("life_sq", "life_sq = 0 OR life_sq > full_sq", "0.62D * full_sq"), Cap("build_year", 2014)]
+LIVING_AREA = Replace("life_sq", "life_sq = 0 OR life_sq > full_sq", "0.62D * full_sq")
+YEAR_CAP = Cap("build_year", 2014)
+REPAIRS = [LIVING_AREA, YEAR_CAP]
 PRICE_CAP = CapAtPercentile("price", 99.5)
+CLEANING_TRIALS = {
+    "drop_tiny": [Drop("full_sq <= 1")],
+    "drop_huge": [Drop("full_sq > 250")],
+    "repair_living": [LIVING_AREA],
+    "cap_year": [YEAR_CAP],
+    "cap_price": [PRICE_CAP],
+}
 
 
 def clean_flats(flats: DataFrame) -> DataFrame:
@@ -44,20 +53,63 @@ def top_flats(flats: DataFrame, dearest: int = 10, largest: int = 5) -> DataFram
     return union_all(lists).select("list_name", "rank", "flat_id", "measure")
 
 
+def _with_sale_month(flats: DataFrame) -> DataFrame:
+    return flats.withColumn("sale_month", F.year("sold_on") * 12 + F.month("sold_on"))
+
+
+def _fit_prices(training: DataFrame, folds: int, seed: int, max_trees: int) -> FoldEnsemble:
+    learner = boosted_trees(max_trees, depth=4, rate=0.2, seed=seed)
+    return cv_ensemble(training, ["flat_id"], ["sale_month", "sub_area", *MEASURES], "price", learner, folds)
+
+
 def value_flats(
     flats: DataFrame, folds: int = 5, seed: int = 0, max_trees: int = 500
 ) -> tuple[DataFrame, FoldEnsemble]:
     """Every flat's `predicted_price`, out of fold for the flats that trained the ensemble, and the ensemble."""
-    listings = clean_by_rules(flats, REPAIRS).withColumn("sale_month", F.year("sold_on") * 12 + F.month("sold_on"))
-    listings = checkpoint(listings)
+    listings = checkpoint(_with_sale_month(clean_by_rules(flats, REPAIRS)))
     priced = clean_by_rules(listings, [Drop("price IS NULL"), IMPOSSIBLE_AREA, PRICE_CAP])
     training = checkpoint(assign_folds(priced, ["flat_id"], folds, seed=seed))
-    learner = boosted_trees(max_trees, depth=4, rate=0.2, seed=seed)
-    ensemble = cv_ensemble(training, ["flat_id"], ["sale_month", "sub_area", *MEASURES], "price", learner, folds)
+    ensemble = _fit_prices(training, folds, seed, max_trees)
     placed = listings.join(training.select("flat_id", "fold"), "flat_id", "left")
     return ensemble.transform(placed, "predicted_price").select("flat_id", "price", "fold", "predicted_price"), ensemble
 
 
+def compare_cleaning(
+    flats: DataFrame,
+    trials: Mapping[str, Sequence[Rule]],
+    output: str,
+    folds: int = 5,
+    seed: int = 0,
+    max_trees: int = 500,
+) -> DataFrame:
+    """Refit the price ensemble under each named list of rules, and as 'baseline' under none, and score all priced flats.
+
+    The trials share their folds and the 30% of flats on which `rmse` is measured. Rules that drop flats or change
+    prices touch only the training flats, so no trial can win by an easier test; repairs of features touch all.
+    Predictions go to `<output>/predictions/<trial>` as CSV, and the errors to `<output>/trials`.
+    """
+    spark, trials = flats.sparkSession, {"baseline": [], **trials}
+    priced = _with_sale_month(flats.dropna(subset="price"))
+    split = checkpoint(split_stratified(priced, ["flat_id"], {"test": 0.3}, folds=folds, seed=seed))
+    is_test = F.col("sample") == "test"
+
+    def run(name: str) -> tuple[DataFrame, float | None]:
+        training = checkpoint(clean_by_rules(split.where(~is_test), trials[name]))
+        repairs = [rule for rule in trials[name] if not isinstance(rule, Drop) and rule.column != "price"]
+        listings = flag_cohort(clean_by_rules(split.drop("fold"), repairs), training, "flat_id", "trained")
+        scored = _fit_prices(training, folds, seed, max_trees).transform(listings, "predicted_price")
+        sample = F.when(is_test | F.col("trained"), F.col("sample")).otherwise("dropped").alias("sample")
+        scored = checkpoint(scored.select("flat_id", sample, "price", "predicted_price"))
+        publish(scored.select("flat_id", "predicted_price"), f"{output}/predictions/{name}", "csv")
+        error = scored.where(is_test).agg(rmse("predicted_price", "price")).first()[0]
+        return scored.select(F.lit(name).alias("trial"), "*", F.lit(error).cast("double").alias("rmse")), error
+
+    predictions, errors = zip(*concurrently(spark, run, trials))
+    figures = [{"trial": name, "rmse": error, "baseline_rmse": errors[0]} for name, error in zip(trials, errors)]
+    report(spark, figures, f"{output}/trials")
+    return union_all(predictions)
+
+
 def sweep_forests(flats: DataFrame, output: str, sizes: Sequence[int] = (10, 20), seed: int = 0) -> DataFrame:
     """Fit and save a random forest of each size, and score the priced flats with the reloaded models.
 
