@@ -18,6 +18,7 @@ from tillwise.sources.storage import checkpoint, scratch_folder
 from tillwise.sources.tables import load, table_path
 
 HELD_OUT = 3
+PLAYED_RATING = 5.0
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +139,18 @@ def implicit_factor_recommender(spark: SparkSession, data_dir: str, output: str
 
 
 def explicit_factor_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Twenty artists per user by squared-loss factorisation of played pairs, all rated 5."""
+    """Twenty artists per user by squared-loss factorisation of played pairs, all rated 5.
+
+    Beside the lists and their quality, `output` gets the error of the fit on the rated pairs.
+    """
     output = output or scratch_folder(spark, "explicit-mf")
-    return _validated(spark, data_dir, output, lambda training: factorisation.explicit_mf(training).recommend(training))
+
+    def recommend(training: DataFrame) -> DataFrame:
+        factors = factorisation.explicit_mf(training, rating=PLAYED_RATING)
+        report(spark, [{"train_rmse": factors.rating_error(training, PLAYED_RATING)}], f"{output}/fit")
+        return factors.recommend(training)
+
+    return _validated(spark, data_dir, output, recommend)
 
 
 def ranking_factor_recommender(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
