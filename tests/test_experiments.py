@@ -261,7 +261,7 @@ def test_the_bootstrap_of_any_statistic_matches_plain_resampling(table, stat, ex
     rows = [(False, x) for x in control.tolist()] + [(True, x) for x in [*pilot.tolist(), None]]
     found = bootstrap.bootstrap_diff_test(table(rows, "pilot boolean, x double"), "x", stat=stat).first()
     assert (found.n_control, found.n_pilot, found.significant) == (300, 200, True)
-    assert (found.value_control, found.value_pilot) == pytest.approx((exact(control), exact(pilot)))
+    assert found.difference == pytest.approx(exact(pilot) - exact(control))
     ideal = exact(random.choice(pilot, (20_000, 200))) - exact(random.choice(control, (20_000, 300)))
     lowest, low, high, highest = np.percentile(ideal, [0.5, 6, 94, 99.5])
     assert lowest <= found.ci_low <= low and high <= found.ci_high <= highest

@@ -116,10 +116,12 @@ def test_selectors_reach_attributes_ids_and_nested_scopes(table):
 
 def test_sub_records_take_their_fields_from_their_own_item(spark, table, tmp_path):
     # Pages made up for the test, with deliberately broken markup.
-    menu = """<HTML LANG=" dé "><meta name=x><meta CHARSET=utf-8><div class="adx">no</div><div class="x ad">A&amp;<b>B</b>
+    menu = """<HTML LANG=" dé "><meta name=x><meta CHARSET=utf-8>
+        <div class="adx">no</div><div class="x ad">A&amp;<b>B</b>
         <script>no</script></div><nav><ul><li>plain<li><a>bare</a><a href="/second">no</a>
         <li><a href=" /a?x&amp;y ">é</a><ul><li><a href="">inner</a></ul></ul></nav><nav><li><a href="/no">no</a></nav>
-        <h1>no</h1><article><a>1</a><article><h1> Head </h1><a>2</a></article></article><a>no</a><article><a>3<a href="/cut"""
+        <h1>no</h1><article><a>1</a><article><h1> Head </h1><a>2</a></article></article>
+        <a>no</a><article><a>3<a href="/cut"""
     rows = [(1, None, menu), (2, None, None), (3, None, "<html><html lang=no><nav></nav><nav><li><a>no</a></nav>")]
     table(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     page = ("dé", "utf-8", "A&B", "Head", 3)

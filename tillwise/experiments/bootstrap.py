@@ -115,6 +115,11 @@ def aggregate_bootstrap(
     return _compare_arms(drawn.groupBy(*cell, "replicate").agg(F.count("*").alias("n"), measured), by, alpha)
 
 
+def excludes_zero() -> Column:
+    """Whether the interval from `ci_low` to `ci_high` lies wholly on one side of 0; an undefined one does not."""
+    return F.coalesce((F.col("ci_low") > 0) | (F.col("ci_high") < 0), F.lit(False))
+
+
 def bootstrap_diff_test(
     df: DataFrame,
     value: str,
@@ -136,8 +141,8 @@ def bootstrap_diff_test(
     elif callable(stat):
         result = aggregate_bootstrap(df, value, stat, by, replicates, alpha, seed)
     else:
-        raise ValueError(f"unknown statistic {stat!r}; use 'mean', 'median', a quantile from 0.0 to 1.0 or a function")
-    return result.withColumn("significant", F.coalesce((F.col("ci_low") > 0) | (F.col("ci_high") < 0), F.lit(False)))
+        raise ValueError(f"unknown statistic {stat!r}; use 'mean', 'median', a quantile in [0.0, 1.0] or a function")
+    return result.drop("value_control", "value_pilot").withColumn("significant", excludes_zero())
 
 
 def _shape_statistics() -> Column:

@@ -18,7 +18,6 @@ from tillwise.sources.storage import checkpoint, scratch_folder
 from tillwise.sources.tables import load
 
 EXPERIMENT = ["experiment_id"]
-_ARM_VALUES = ["value_control", "value_pilot"]
 PLANNING_WEEK = (42, 49)
 SLOT_MAP = {"exp_1": (0, 1), "exp_2": (0, 1), "exp_3": (0, 1, 2, 3)}
 # Purchases weigh about 15 g with variance 81: 3% more is 0.45, and a pair's difference has variance 162.
@@ -180,7 +179,7 @@ def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's difference in the median spend of members who bought, with a 95% bootstrap interval."""
     buyers = _member_spend(spark, data_dir).where(F.col("spend") > 0)
-    return bootstrap.bootstrap_diff_test(buyers, "spend", EXPERIMENT, stat="median").drop(*_ARM_VALUES)
+    return bootstrap.bootstrap_diff_test(buyers, "spend", EXPERIMENT, stat="median")
 
 
 def bootstrap_quantile_difference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,11 +187,13 @@ def bootstrap_quantile_difference(spark: SparkSession, data_dir: str) -> DataFra
     totals = _member_totals(spark, data_dir, {"spend": F.sum("purchase_sum"), "purchases": F.count("purchase_sum")})
     buyers = checkpoint(totals.where(F.col("purchases") > 0).select(*EXPERIMENT, "pilot", "spend"))
     quantiles = {"median": 0.5, "p90": 0.9}
-    results = concurrently(
-        spark, lambda stat: bootstrap.bootstrap_diff_test(buyers, "spend", EXPERIMENT, stat=stat), quantiles.values()
-    )
-    figures = ["n_control", "n_pilot", *_ARM_VALUES, "difference", "ci_low", "ci_high", "significant"]
-    return union_tagged(dict(zip(quantiles, results)), "statistic").select(*EXPERIMENT, "statistic", *figures)
+
+    def compare(quantile: float) -> DataFrame:
+        return bootstrap.quantile_bootstrap(buyers, "spend", quantile, EXPERIMENT, replicates=1000, alpha=0.05, seed=0)
+
+    results = union_tagged(dict(zip(quantiles, concurrently(spark, compare, quantiles.values()))), "statistic")
+    figures = ["n_control", "n_pilot", "value_control", "value_pilot", "difference", "ci_low", "ci_high"]
+    return results.select(*EXPERIMENT, "statistic", *figures, bootstrap.excludes_zero().alias("significant"))
 
 
 def stratified_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,12 @@ def page_nested_records(spark: SparkSession, data_dir: str, output: str | None =
 
     A page without items has one row with `item_no` 0. `output` gets a JSON line per page, with the items nested.
     """
-    fields = {"lang": "html:first@lang", "charset": "meta@charset", "ad_text": "div.ad", "article_heading": "article h1"}
+    fields = {
+        "lang": "html:first@lang",
+        "charset": "meta@charset",
+        "ad_text": "div.ad",
+        "article_heading": "article h1",
+    }
     lists = {"article_links": "article a", "items": Each("nav:first li", {"label": "a", "href": "a:first@href"})}
     records = extract_html_records(load(spark, data_dir, "pages"), fields, lists)
     records = records.select("page_id", *fields, F.size("article_links").alias("article_links"), "items")

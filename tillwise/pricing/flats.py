@@ -82,7 +82,7 @@ def compare_cleaning(
     seed: int = 0,
     max_trees: int = 500,
 ) -> DataFrame:
-    """Refit the price ensemble under each named list of rules, and as 'baseline' under none, and score all priced flats.
+    """Refit the price ensemble under each named list of rules, and as 'baseline' under none; score all priced flats.
 
     The trials share their folds and the 30% of flats on which `rmse` is measured. Rules that drop flats or change
     prices touch only the training flats, so no trial can win by an easier test; repairs of features touch all.
