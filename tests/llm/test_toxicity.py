@@ -1,5 +1,7 @@
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -33,10 +35,18 @@ def text_of(doc: int) -> str:
 
 
 @pytest.fixture(scope="module")
-def model(table):
+def docs():
     copied = f"{prose(60, 0, 'mnop')} snurl"
-    docs = [(doc, text_of(doc)) for doc in range(400)] + [(doc, copied) for doc in range(1000, 1200)]
-    docs += [(1, text_of(1)), (None, "snurl"), (2000, None)]
+    rows = [(doc, text_of(doc)) for doc in range(400)] + [(doc, copied) for doc in range(1000, 1200)]
+    return [*rows, (1, text_of(1)), (None, "snurl"), (2000, None)]
+
+
+def weights_of(model) -> dict[str, float]:
+    return dict(zip(model.index.counter.vocabulary.cast("string").to_pylist(), model.index.label_weights()))
+
+
+@pytest.fixture(scope="module")
+def model(table, docs):
     labels = [(doc, int(doc % 5 == 0)) for doc in range(300)] + [(doc, 1) for doc in range(1000, 1200)]
     labels += [(5, 0), (301, None), (None, 1), (2000, 0), (9999, 1)]
     return fit_toxicity_model(table(docs, DOCS), table(labels, LABELS))
@@ -55,8 +65,34 @@ def test_block_max_search_is_exact_and_skips_most_blocks(monkeypatch):
     assert sum(scored) < 0.4 * 200 * 250
 
 
-def test_only_telling_terms_are_kept_whatever_is_copied(model):
-    assert sorted(model.index.counter.vocabulary) == sorted(INSULTS)
+@pytest.mark.parametrize("block_rows", [3, 64, 2048])
+def test_block_max_search_is_exact_for_rare_and_common_terms_and_empty_rows(block_rows):
+    draw = np.random.default_rng(2)
+    matrix = draw.random((340, 400)) * (draw.random((340, 400)) < 3 / np.arange(1, 401))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[:10] = 0
+    items, queries = matrix[:300], matrix[300:]
+    _, row, _ = BlockMaxIndex(sparse(items), 400, block_rows).search(sparse(queries), 5)
+    assert row.reshape(40, 5).tolist() == np.argsort(-queries @ items.T)[:, :5].tolist()
+
+
+def test_only_telling_terms_weigh_much_whatever_is_copied(model):
+    weights = weights_of(model)
+    assert sorted(term for term, weight in weights.items() if weight > 10) == sorted(INSULTS)
+    assert min(weights.values()) >= 1
+
+
+def test_rare_insults_and_copies_of_toxic_examples_are_found(table):
+    # Made up for the test: an insult that three examples use, and a toxic text whose words no other example has.
+    rare = [(500 + doc, f"{prose(20, 500 + doc, 'abcd')} glorpz") for doc in range(3)]
+    lone = (600, prose(20, 600, "uvwxyz"))
+    docs = [*((doc, text_of(doc)) for doc in range(300)), *rare, lone]
+    model = fit_toxicity_model(table(docs, DOCS), table([(d, int(d % 5 == 0 or d >= 500)) for d, _ in docs], LABELS))
+    asked = table([(0, lone[1]), (1, "you glorpz"), (2, text_of(301))], DOCS)
+    copy, insult, clean = score_toxicity(asked, model).orderBy("doc_id").collect()
+    assert [(hit.id, hit.cosine) for hit in copy.evidence] == [(600, pytest.approx(1))]
+    assert sorted(hit.id for hit in insult.evidence) == [500, 501, 502]
+    assert min(copy.score, insult.score) > 0.5 and clean.score < 0.1
 
 
 def test_held_out_documents_are_told_apart(table, model):
@@ -64,19 +100,25 @@ def test_held_out_documents_are_told_apart(table, model):
     assert all(row.score > 0.9 if row.doc_id % 5 == 0 else row.score < 0.1 for row in scored)
 
 
-def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(table, model):
-    holders = {term: sum(term in text_of(doc) for doc in range(400)) + 201 * (term == "snurl") for term in INSULTS}
-    idf = [1 + math.log(604 / (1 + count)) for count in holders.values()]
+@pytest.mark.parametrize("text", ["VRÉX, vréx! Snurl quux.", text_of(301)], ids=["toxic", "clean"])
+def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(table, docs, model, text):
+    def terms(one: str | None) -> Counter:
+        return Counter(re.findall(r"\w+", (one or "").lower()))
+
+    holders, weights = Counter(term for _, one in docs for term in terms(one)), weights_of(model)
+    examples = {doc: one for doc, one in docs if doc is not None and not 300 <= doc < 400}
+    assert set(weights) == {term for one in examples.values() for term in terms(one)}
+    scale = {term: weight * (1 + math.log(604 / (1 + holders[term]))) for term, weight in weights.items()}
 
-    def vector(text: str) -> np.ndarray:
-        counts = np.array([text.lower().count(term) for term in INSULTS])
-        weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
-        return weights / np.linalg.norm(weights)
+    def vector(one: str | None) -> dict[str, float]:
+        raw = {term: (1 + math.log(count)) * scale[term] for term, count in terms(one).items() if term in scale}
+        return {term: value / math.hypot(*raw.values()) for term, value in raw.items()}
 
-    text = "VRÉX, vréx! Snurl quux."
-    nearest = sorted((-round(vector(text) @ vector(text_of(doc)), 10), doc) for doc in range(0, 300, 5))[:15]
+    asked = vector(text)
+    cosines = {doc: sum(asked.get(term, 0) * x for term, x in vector(one).items()) for doc, one in examples.items()}
+    nearest = sorted((-round(cosine, 10), doc) for doc, cosine in cosines.items())[:15]
     evidence = score_toxicity(table([(0, text)], DOCS), model).first().evidence
-    assert [(hit.id, hit.toxic) for hit in evidence] == [(doc, True) for _, doc in nearest]
+    assert [(hit.id, hit.toxic) for hit in evidence] == [(doc, doc % 5 == 0 or doc >= 1000) for _, doc in nearest]
     assert [hit.cosine for hit in evidence] == pytest.approx([-cosine for cosine, _ in nearest])
 
 

@@ -1,8 +1,8 @@
 """Exact top-k inner products of sparse, non-negative vectors, by an inverted index with block maxima.
 
 Rows are cut into blocks, and each term's postings in a block carry their largest weight. That bounds what any row of
-the block can score (Ding and Suel, 2011). A query takes the blocks by falling bound and stops at the first one that
-can't reach its k-th best score. All queries of a batch advance together.
+the block can score (Ding and Suel, 2011). A query starts with the block of its highest bound, and skips every other one
+that can't reach its k-th best score. All queries of a batch advance together.
 """
 
 from typing import NamedTuple
@@ -14,7 +14,10 @@ from tillwise.llm import ragged
 # A hit is one sortable number: its score to 40 binary places, then its row counted backwards.
 _SCORE_UNIT = 2.0**-40
 MAX_ROWS = 2**22
-_TERMS_AT_ONCE = 1 << 13
+_QUERIES_AT_ONCE = 1024
+_SCORES_AT_ONCE = 1 << 16
+# From this share of a block's rows on, a term is cheaper to score in a matrix product than posting by posting.
+_DENSE_SHARE = 0.1
 
 
 class SparseRows(NamedTuple):
@@ -27,52 +30,102 @@ class SparseRows(NamedTuple):
         return SparseRows(ragged.offsets_of(np.diff(self.offsets)[rows]), self.terms[entries], self.weights[entries])
 
 
+class _Block:
+    """The postings of one block's rows. Only the terms that occur in it take space."""
+
+    def __init__(self, vectors: SparseRows, width: int):
+        order = np.argsort(vectors.terms)
+        terms, first = np.unique(vectors.terms[order], return_index=True)
+        places = ragged.owners(vectors.offsets).astype(np.min_scalar_type(width))[order]
+        # A last slot without postings stands for all other terms.
+        self._terms = np.append(terms, np.iinfo(np.int32).max).astype(np.int32)
+        self._postings = SparseRows(np.append(first, [len(order)] * 2), places, vectors.weights[order])
+        self.maxima = np.append(np.maximum.reduceat(self._postings.weights, first), 0.0)
+        self._width = width
+
+    def slots(self, terms: np.ndarray, n_terms: int) -> np.ndarray:
+        table = np.full(n_terms, len(self._terms) - 1, np.int32)
+        table[self._terms[:-1]] = np.arange(len(self._terms) - 1)
+        return table[terms]
+
+    def scores(self, queries: SparseRows) -> np.ndarray:
+        """The inner product of every row with every query, whose terms are given as slots."""
+        offsets, places, weights = self._postings
+        sizes, query, n_queries = np.diff(offsets), ragged.owners(queries.offsets), len(queries.offsets) - 1
+        common = sizes >= _DENSE_SHARE * self._width
+        dense, held = common[queries.terms], self._postings.take(np.flatnonzero(common))
+        left, right = np.zeros((n_queries, common.sum())), np.zeros((common.sum(), self._width))
+        left[query[dense], (np.cumsum(common) - 1)[queries.terms[dense]]] = queries.weights[dense]
+        right[ragged.owners(held.offsets), held.terms] = held.weights
+        scores = left @ right
+
+        rare = np.flatnonzero((~common & (sizes > 0))[queries.terms])
+        slots, factors, row_starts = queries.terms[rare], queries.weights[rare], query[rare] * self._width
+        counts = sizes[slots]
+        ends = ragged.offsets_of(counts)
+        shifts = offsets[slots] - ends[:-1]
+        for part in ragged.chunks(ends, _SCORES_AT_ONCE):
+            posting = np.arange(ends[part.start], ends[part.stop]) + np.repeat(shifts[part], counts[part])
+            cells = np.repeat(row_starts[part], counts[part]) + places[posting]
+            np.add.at(scores.reshape(-1), cells, np.repeat(factors[part], counts[part]) * weights[posting])
+        return scores
+
+
 class BlockMaxIndex:
-    """An index over fewer than MAX_ROWS vectors of at most unit length, each with at least one term."""
-
-    def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 64):
-        row, n_rows = ragged.owners(vectors.offsets), len(vectors.offsets) - 1
-        self._blocks = max(-(-n_rows // block_rows), 1)
-        # Rows with the same heaviest term share blocks, which keeps the other blocks' maxima for that term low.
-        heaviest = np.lexsort((vectors.weights, row))[vectors.offsets[1:] - 1]
-        order = np.lexsort((-vectors.weights[heaviest], vectors.terms[heaviest]))
-        self._rows = np.pad(order, (0, self._blocks * block_rows - n_rows)).reshape(self._blocks, block_rows)
-
-        block, place = np.divmod(np.argsort(order)[row], block_rows)
-        cell = vectors.terms * self._blocks + block
-        postings = np.argsort(cell, kind="stable")
-        self._places, self._weights = place[postings].astype(np.int32), vectors.weights[postings]
-        self._bounds = ragged.offsets_of(np.bincount(cell, minlength=n_terms * self._blocks))
-        self._maxima = np.zeros((n_terms, self._blocks))
-        np.maximum.at(self._maxima, (vectors.terms, block), vectors.weights)
+    """An index over fewer than MAX_ROWS vectors of at most unit length. One without terms is never found."""
+
+    def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 2048):
+        n_rows, self._n_terms = len(vectors.offsets) - 1, n_terms
+        # A row's leading term adds most to its products with all rows. Rows with the same one share blocks, which
+        # keeps the other blocks' maxima for that term low.
+        totals, leading = np.bincount(vectors.terms, vectors.weights, n_terms), np.full(n_rows, -1)
+        filled = np.flatnonzero(np.diff(vectors.offsets))
+        for rows in (filled[start : start + block_rows] for start in range(0, len(filled), block_rows)):
+            some = vectors.take(rows)
+            pull, row = some.weights * totals[some.terms], ragged.owners(some.offsets)
+            strongest = pull == np.maximum.reduceat(pull, some.offsets[:-1])[row]
+            leading[rows[row[strongest]]] = some.terms[strongest]
+        order, starts = np.argsort(leading, kind="stable"), range(0, max(n_rows, 1), block_rows)
+        self._blocks = [_Block(vectors.take(order[start : start + block_rows]), block_rows) for start in starts]
+        self._rows = np.pad(order, (0, len(starts) * block_rows - n_rows)).reshape(-1, block_rows)
 
     def _hits_in(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """Score every row of each query's block from the postings of the query's terms."""
-        query, width = ragged.owners(queries.offsets), self._rows.shape[1]
-        cell = queries.terms * self._blocks + blocks[query]
-        entry, posting = ragged.ranges(self._bounds[cell], self._bounds[cell + 1])
-        products = queries.weights[entry] * self._weights[posting]
-        scores = np.bincount(query[entry] * width + self._places[posting], products, len(blocks) * width)
-        units = np.rint(scores / _SCORE_UNIT).astype(np.int64).reshape(-1, width)
-        return units * MAX_ROWS + (MAX_ROWS - 1 - self._rows[blocks])
+        hits = np.empty((len(blocks), self._rows.shape[1]), np.int64)
+        for number in np.unique(blocks):
+            asking, block = np.flatnonzero(blocks == number), self._blocks[number]
+            some = queries if len(asking) == len(blocks) else queries.take(asking)
+            scores = block.scores(SparseRows(some.offsets, block.slots(some.terms, self._n_terms), some.weights))
+            scores /= _SCORE_UNIT
+            units = np.rint(scores, out=scores).astype(np.int64)
+            units *= MAX_ROWS
+            units += MAX_ROWS - 1 - self._rows[number]
+            hits[asking] = units
+        return hits
 
     def _best_hits(self, queries: SparseRows, k: int) -> np.ndarray:
-        bounds = np.add.reduceat(self._maxima[queries.terms] * queries.weights[:, None], queries.offsets[:-1])
-        best, active = np.zeros((len(bounds), k), np.int64), np.arange(len(bounds))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[active, blocks[active]]
-            active = active[(bound > 0) & (bound / _SCORE_UNIT + 1 >= best[active, 0] // MAX_ROWS)]
-            if not len(active):
-                break
-            hits = self._hits_in(queries.take(active), blocks[active])
-            best[active] = np.sort(np.hstack([best[active], hits]), axis=1)[:, -k:]
+        maxima = (block.maxima[block.slots(queries.terms, self._n_terms)] for block in self._blocks)
+        bounds = np.array([np.add.reduceat(most * queries.weights, queries.offsets[:-1]) for most in maxima])
+        best, first = np.zeros((bounds.shape[1], k), np.int64), bounds.argmax(axis=0)
+
+        def visit(active: np.ndarray, blocks: np.ndarray) -> None:
+            hits = self._hits_in(queries.take(active), blocks)
+            hits.partition(max(hits.shape[1] - k, 0), axis=1)
+            best[active] = np.sort(np.hstack([best[active], hits[:, -k:]]), axis=1)[:, -k:]
+
+        visit(np.arange(len(best)), first)
+        for number, bound in enumerate(bounds):
+            reachable = (bound > 0) & (bound / _SCORE_UNIT + 1 >= best[:, 0] // MAX_ROWS)
+            active = np.flatnonzero(reachable & (first != number))
+            if len(active):
+                visit(active, np.full(len(active), number))
         return best[:, ::-1]
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, row, score) of each query's k best rows with a positive score, best first, ties to the lower row."""
         sizes = np.diff(queries.offsets)
         best, asked = np.zeros((len(sizes), k), np.int64), np.flatnonzero(sizes)
-        for part in ragged.chunks(ragged.offsets_of(sizes[asked]), _TERMS_AT_ONCE):
+        for part in ragged.chunks(np.arange(len(asked) + 1), _QUERIES_AT_ONCE):
             best[asked[part]] = self._best_hits(queries.take(asked[part]), k)
         found = best >= MAX_ROWS
         units, backwards = np.divmod(best[found], MAX_ROWS)

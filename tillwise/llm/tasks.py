@@ -1,6 +1,7 @@
 """Running Arrow and NumPy steps inside Spark tasks, in bounded memory."""
 
 import pickle
+import zlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -57,13 +58,27 @@ def annotate(df: DataFrame, step: Step, schema: str, *inputs: Col, chunk: int =
 class _WithCode:
     """Pickles as its value, together with the library classes in it."""
 
-    def __init__(self, value):
-        self._value = value
+    def __init__(self, value, compress: bool):
+        self._value, self._compress = value, compress
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+        data = cloudpickle.dumps(self._value)
+        return pickle.loads, (_Compressed(data) if self._compress else data,)
 
 
-def share(spark: SparkSession, model) -> Broadcast:
-    """Broadcast a model of bounded size. A Python worker loads it once and keeps it from task to task."""
-    return spark.sparkContext.broadcast(_WithCode(model))
+class _Compressed:
+    """Pickles as its bytes, in less space."""
+
+    def __init__(self, data: bytes):
+        self._data = data
+
+    def __reduce__(self):
+        return zlib.decompress, (zlib.compress(self._data, 1),)
+
+
+def share(spark: SparkSession, model, compress: bool = False) -> Broadcast:
+    """Broadcast a model of bounded size. A Python worker loads it once and keeps it from task to task.
+
+    Every executor also keeps it in a file, which `compress` makes smaller.
+    """
+    return spark.sparkContext.broadcast(_WithCode(model, compress))

@@ -1,18 +1,18 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a text toxic, and a cosine over all words would find texts on the same subject instead. The vectors
-are therefore over the terms that the labels show to go with toxicity. Clean examples that use those terms are indexed
-like toxic ones and outvote them where they are nearer. The index is broadcast, so documents are never shuffled.
+A few words make a text toxic, and a plain cosine would find texts on the same subject instead. The vectors hold all
+terms of the examples, but a term weighs more the more clearly the labels show it to go with toxicity. Clean examples
+are indexed like toxic ones and outvote them where they are nearer. The examples are broadcast, so documents are never
+shuffled.
 """
 
-import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -26,10 +26,11 @@ from tillwise.llm.hash_index import HashIndex, slice_hashes
 from tillwise.llm.tasks import annotate, share, text_or_empty
 from tillwise.llm.words import Words
 from tillwise.session import parallelism
-from tillwise.sources.storage import stage
+from tillwise.sources.storage import releasing_shuffles, stage
 
 _SKETCH_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=4, dtype=np.uint64) | 1
 _CHUNK = 4 << 20
+_FOLDS = 5
 
 
 def _terms(texts: pa.Array) -> Words:
@@ -61,37 +62,88 @@ def _sketch(texts: pa.Array) -> list[np.ndarray]:
 class TermCounter:
     """Counts the terms of a vocabulary in texts."""
 
-    def __init__(self, vocabulary: Sequence[str]):
-        self.vocabulary = list(vocabulary)
-        self._spellings = pa.array(self.vocabulary, pa.string()).cast(pa.large_binary())
-        data, offsets = ragged.raw_bytes(self._spellings)
+    def __init__(self, vocabulary: pa.Array):
+        self.vocabulary = vocabulary.cast(pa.large_binary())
+        data, offsets = ragged.raw_bytes(self.vocabulary)
         self._index = HashIndex(slice_hashes(data, offsets[:-1], offsets[1:]))
 
+    def __reduce__(self):
+        """The hash table is larger than the vocabulary and quickly rebuilt, so it does not travel."""
+        return TermCounter, (self.vocabulary,)
+
     def __call__(self, texts: pa.Array) -> SparseRows:
         words = _terms(texts)
         places, terms = self._index.matches(words.hashes())
-        verified = ragged.equal(words.take(places), self._spellings.take(terms))
+        verified = ragged.equal(words.take(places), self.vocabulary.take(terms))
         return _tally(words.text_of(places[verified]), terms[verified], len(texts))
 
 
+def _log_likelihood(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Of `hits` among `rows`, at their own rate."""
+    return sum(count * np.log(np.maximum(count, 1) / np.maximum(rows, 1)) for count in (hits, rows - hits))
+
+
+def _label_weights(hits: np.ndarray, rows: np.ndarray, n_toxic: int, n_rows: int) -> np.ndarray:
+    """At least 1 for each term, which `rows` examples hold and `hits` toxic ones, and more by its G-test's gain.
+
+    With many examples a slight tilt has a large gain too, so it counts as far as the term goes from the base rate to 1.
+    """
+    apart = _log_likelihood(hits, rows) + _log_likelihood(n_toxic - hits, n_rows - rows)
+    gain = apart - _log_likelihood(n_toxic, n_rows)
+    tilt = np.maximum(hits * n_rows - rows * n_toxic, 0) / np.maximum(rows * (n_rows - n_toxic), 1)
+    return 1 + gain * tilt
+
+
 class ExampleIndex:
-    """Labelled examples, in the order of their ids, as unit vectors of (1 + ln count) times idf."""
+    """Labelled examples, in the order of their ids, as unit vectors of (1 + ln count) times idf times label weight.
+
+    Only the counts are broadcast. A worker inverts them when it first searches.
+    """
 
     def __init__(self, counter: TermCounter, idf: np.ndarray, examples: pa.Table):
         self.counter, self.idf = counter, idf
-        self.ids, self.labels, terms, counts = (column.combine_chunks() for column in examples.columns)
-        offsets = ragged.offsets_of(ragged.lengths(terms))
-        vectors = self._weighted(SparseRows(offsets, terms.flatten().to_numpy(), counts.flatten().to_numpy()))
-        self._index = BlockMaxIndex(vectors, len(idf))
-
-    def _weighted(self, counts: SparseRows) -> SparseRows:
-        weights, row = (1 + np.log(counts.weights)) * self.idf[counts.terms], ragged.owners(counts.offsets)
-        return counts._replace(weights=weights / np.sqrt(np.bincount(row, weights**2))[row])
-
-    def nearest(self, texts: pa.Array, k: int) -> pa.ListArray:
-        text, row, cosine = self._index.search(self._weighted(self.counter(texts)), k)
+        self.ids, self.labels = examples["id"].combine_chunks(), examples["toxic"].combine_chunks()
+        self._folds, self._originals = examples["fold"].to_numpy(), examples["original"].to_numpy()
+        offsets = ragged.offsets_of(ragged.lengths(examples["terms"]))
+        terms, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts"))
+        self._counts = SparseRows(offsets, terms, counts.astype(np.min_scalar_type(counts.max(initial=0))))
+        self._inverted = {}
+
+    def label_weights(self, without: int | None = None) -> np.ndarray:
+        """Each term's weight by the labels outside the fold `without`. Near copies count once."""
+        counted, toxic = self._originals & (self._folds != without), self.labels.to_numpy(zero_copy_only=False)
+        hits, rows = (
+            np.bincount(self._counts.terms[np.repeat(chosen, np.diff(self._counts.offsets))], minlength=len(self.idf))
+            for chosen in (counted & toxic, counted)
+        )
+        return _label_weights(hits, rows, (counted & toxic).sum(), counted.sum())
+
+    @staticmethod
+    def _weighted(counts: SparseRows, scale: np.ndarray) -> SparseRows:
+        weights = np.empty(len(counts.terms))
+        for rows in ragged.chunks(counts.offsets, 1 << 18):
+            offsets = counts.offsets[rows.start : rows.stop + 1]
+            part, row = slice(offsets[0], offsets[-1]), ragged.owners(offsets)
+            raw = (1 + np.log(counts.weights[part], dtype=float)) * scale[counts.terms[part]]
+            weights[part] = raw / np.sqrt(np.bincount(row, raw**2))[row]
+        return counts._replace(weights=weights)
+
+    def nearest(self, texts: pa.Array, k: int, without: int | None = None) -> pa.ListArray:
+        """Each text's k nearest examples, as if those of the fold `without` had no labels."""
+        if without not in self._inverted:
+            self._inverted.clear()
+            scale = self.idf * self.label_weights(without)
+            vectors = self._weighted(self._counts, scale)
+            vectors.weights[np.repeat(self._folds == without, np.diff(vectors.offsets))] = 0
+            self._inverted[without] = scale, BlockMaxIndex(vectors, len(scale))
+        scale, index = self._inverted[without]
+        text, row, cosine = index.search(self._weighted(self.counter(texts), scale), k)
         return ragged.record_lists(text, len(texts), id=self.ids.take(row), toxic=self.labels.take(row), cosine=cosine)
 
+    def nearest_in_other_folds(self, texts: pa.Array, folds: np.ndarray, k: int) -> pa.ListArray:
+        found = [self.nearest(texts.filter(folds == fold), k, fold) for fold in np.unique(folds)]
+        return pa.concat_arrays(found).take(np.argsort(np.argsort(folds, kind="stable")))
+
 
 class ToxicityModel(NamedTuple):
     index: ExampleIndex
@@ -100,10 +152,10 @@ class ToxicityModel(NamedTuple):
 
 
 def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most `max_examples` rows (id, toxic, text).
+    """At most `max_examples` rows (id, toxic, text, fold, original).
 
-    Of examples with the same label and sketch only the first stays, or every word of one often-copied toxic text
-    would look like evidence.
+    Of examples with the same label and sketch only the first is the `original`, which counts for the label weights, or
+    every word of one often-copied toxic text would look like evidence. Equal sketches share a fold.
     """
     known = labels.dropna().groupBy("id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     draw = uniform("examples", "id")
@@ -111,51 +163,49 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     chosen = texts.join(F.broadcast(likely.orderBy(draw).limit(max_examples)), "id")
     single = chosen.groupBy("id", "toxic").agg(text_or_empty(F.max("text")).alias("text"))
     spread = annotate(single, _sketch, "sketch long", "text").repartition(parallelism(texts.sparkSession), "sketch")
-    first = spread.groupBy("sketch", "toxic").agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"))
-    return stage(first.drop("sketch"))
-
-
-def _log_likelihood(hits: Column, rows: Column) -> Column:
-    """Of `hits` among `rows`, at their own rate."""
-    return sum(F.when(count > 0, count * F.log(count / rows)).otherwise(0.0) for count in (hits, rows - hits))
-
+    original = F.row_number().over(Window.partitionBy("sketch", "toxic").orderBy("id")) == 1
+    fold = F.pmod(F.xxhash64("sketch"), F.lit(_FOLDS))
+    return stage(spread.withColumns({"fold": fold, "original": original}).drop("sketch"))
 
-def _toxic_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose examples are more often toxic than the rest, by a G-test that allows for the number of terms.
 
-    With many examples a slight tilt is significant too, so a term must also go half the way from the base rate to 1.
-    """
-    n_rows, n_toxic = examples.select(F.count("*"), F.count_if("toxic")).first()
-    terms = annotate(examples, _distinct_terms, "terms array<string>", "text")
-    by_term = terms.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
-    counts = stage(by_term.agg(F.count("*").alias("rows"), F.count_if("toxic").alias("hits")))
-    rows, hits = F.col("rows"), F.col("hits")
-    apart = _log_likelihood(hits, rows) + _log_likelihood(n_toxic - hits, n_rows - rows)
-    gain = apart - _log_likelihood(F.lit(n_toxic), F.lit(n_rows))
-    telling = (gain >= 0.75 * math.log(max(counts.count(), 2))) & (hits / rows >= (1 + n_toxic / max(n_rows, 1)) / 2)
-    return [row.term for row in counts.where(telling).orderBy(gain.desc(), "term").limit(max_terms).collect()]
+def _vocabulary(examples: DataFrame) -> pa.Array:
+    terms = annotate(examples, _distinct_terms, "terms array<string>", "text").select(F.explode("terms").alias("term"))
+    return terms.distinct().toArrow()["term"].combine_chunks().sort()
 
 
-def _with_counts(texts: DataFrame, counter: TermCounter) -> DataFrame:
+def _with_counts(texts: DataFrame, counter: Broadcast) -> DataFrame:
     def step(column: pa.Array):
-        tally = counter(column)
+        tally = counter.value(column)
         return ragged.lists(tally.offsets, tally.terms), ragged.lists(tally.offsets, tally.weights)
 
-    return annotate(texts, step, "terms array<long>, counts array<long>", text_or_empty("text"))
+    return annotate(texts, step, "terms array<int>, counts array<int>", text_or_empty("text"))
 
 
-def _inverse_frequencies(texts: DataFrame, counter: TermCounter) -> np.ndarray:
+def _inverse_frequencies(texts: DataFrame, counter: Broadcast, n_terms: int) -> np.ndarray:
     """1 + ln((1 + documents) / (1 + documents with the term)), over all documents."""
-    holders = np.zeros(len(counter.vocabulary))
-    for term, count in _with_counts(texts, counter).select(F.explode("terms")).groupBy("col").count().collect():
-        holders[term] = count
+    found = _with_counts(texts, counter).select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    holders = np.zeros(n_terms)
+    holders[found["term"].to_numpy()] = found["count"].to_numpy()
     return 1 + np.log((1 + texts.count()) / (1 + holders))
 
 
-def _with_evidence(docs: DataFrame, index: ExampleIndex, k: int, text: str) -> DataFrame:
-    shared = share(docs.sparkSession, index)
+def _index_examples(examples: DataFrame, texts: DataFrame) -> ExampleIndex:
+    counter = TermCounter(_vocabulary(examples))
+    shared = share(texts.sparkSession, counter, compress=True)
+    idf = _inverse_frequencies(texts, shared, len(counter.vocabulary))
+    return ExampleIndex(counter, idf, _with_counts(examples, shared).drop("text").toArrow().sort_by("id"))
+
+
+def _with_evidence(docs: DataFrame, index: ExampleIndex, k: int, text: str, fold: str | None = None) -> DataFrame:
+    shared = share(docs.sparkSession, index, compress=True)
+
+    def step(texts: pa.Array, folds: pa.Array | None = None):
+        if folds is None:
+            return [shared.value.nearest(texts, k)]
+        return [shared.value.nearest_in_other_folds(texts, folds.to_numpy(), k)]
+
     schema = f"evidence array<struct<id:{from_arrow_type(index.ids.type).simpleString()},toxic:boolean,cosine:double>>"
-    return annotate(docs, lambda texts: [shared.value.nearest(texts, k)], schema, text_or_empty(text), chunk=_CHUNK)
+    return annotate(docs, step, schema, text_or_empty(text), *([fold] if fold else []), chunk=_CHUNK)
 
 
 def _vote(evidence: Column) -> Column:
@@ -172,34 +222,33 @@ def fit_toxicity_model(
     label: str = "toxic",
     neighbours: int = 15,
     max_examples: int = 30_000,
-    max_terms: int = 2048,
 ) -> ToxicityModel:
-    """Index a hashed sample of at most `max_examples` labelled documents over at most `max_terms` terms.
+    """Index a hashed sample of at most `max_examples` labelled documents, each over all its terms.
 
-    The two bound the broadcast index. Document frequencies come from all of `docs`. Votes are calibrated on the
-    examples, each judged by its nearest others.
+    The broadcast index grows with the distinct terms of those documents. Document frequencies come from all of `docs`.
+    Votes are calibrated on the examples, each judged by neighbours and label weights from the other folds, since its
+    own label would make its rare words look telling.
 
     Labels with a null key or value, or without a document, are ignored. A key with several labels is toxic if one says
     so, and of several texts under one key the greatest is used.
     """
     require(neighbours >= 1 and 1 <= max_examples < MAX_ROWS, f"use 1 or more neighbours and under {MAX_ROWS} examples")
     texts = docs.select(key, text).toDF("id", "text")
-    examples = _sample_examples(texts, labels.select(key, label).toDF("id", "toxic"), max_examples)
-    counter = TermCounter(_toxic_terms(examples, max_terms))
-    indexed = _with_counts(examples, counter).where(F.size("terms") > 0).select("id", "toxic", "terms", "counts")
-    index = ExampleIndex(counter, _inverse_frequencies(texts, counter), indexed.toArrow().sort_by("id"))
-
-    others = F.slice(F.filter("evidence", lambda hit: hit.id != F.col("id")), 1, neighbours)
-    judged = _with_evidence(examples, index, neighbours + 1, "text").select(_vote(others).alias("vote"), "toxic")
-    return ToxicityModel(index, neighbours, fit_calibration(judged, "vote", "toxic"))
+    with releasing_shuffles(docs.sparkSession):
+        examples = _sample_examples(texts, labels.select(key, label).toDF("id", "toxic"), max_examples)
+        index = _index_examples(examples, texts)
+        by_fold = examples.where("original").repartitionByRange(_FOLDS, "fold").sortWithinPartitions("fold")
+        judged = _with_evidence(by_fold, index, neighbours, "text", "fold")
+        votes = judged.select(_vote(F.col("evidence")).alias("vote"), "toxic")
+        return ToxicityModel(index, neighbours, fit_calibration(votes, "vote", "toxic"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `score`, the calibrated chance that the whole text is toxic, and `evidence`, the examples that voted.
 
-    The evidence lists (id, toxic, cosine) nearest first, ties to the lower id. A null or empty text, like any without a
-    term of the model, has none and gets the lowest score; without any examples that is one half. Each row is scored by
-    itself, repeated ones too; an empty table stays empty, and columns with the added names are replaced.
+    The evidence lists (id, toxic, cosine) nearest first, ties to the lower id. A null or empty text, like any that shares
+    no term with an example, has none and gets the lowest score; without examples that is one half. Each row is scored
+    by itself, repeated ones too; an empty table stays empty, and columns with the added names are replaced.
     """
     found = _with_evidence(docs, model.index, model.neighbours, text)
     return found.withColumn("score", model.calibration.probability(_vote(F.col("evidence"))))
