@@ -58,7 +58,19 @@ def test_the_ratio_is_that_of_two_smoothed_markov_models(table):
     assert model.markov.log_ratio(pa.array(urls)) == pytest.approx(expected)
 
 
-def test_a_pruned_model_is_still_a_distribution_and_judges_new_urls(table):
+@pytest.mark.parametrize("max_grams", [0, 300])
+def test_the_ratio_is_that_of_the_full_models_however_few_grams_are_broadcast(table, max_grams):
+    model = fit_url_model(table(JUDGED, "url string, verdict string"), max_grams=max_grams, held_out_share=0.0)
+    accepted, rejected = ([url for url, verdict in JUDGED if verdict == side] for side in ("allow", "block"))
+    urls = [accepted[0], accepted[0], rejected[0] * 3, "https://lemon.example/win", "", None, "~~unseen~~"]
+    judged = judge_urls(table([(url,) for url in urls], "url string"), [], model).collect()
+    assert Counter(row.url for row in judged) == Counter(urls)
+    for url, ratio in ((row.url or "", row.log_ratio) for row in judged):
+        expected = (witten_bell(url, rejected, 5) - witten_bell(url, accepted, 5)) / (len(url) + 1)
+        assert ratio == pytest.approx(expected, abs=1e-10)
+
+
+def test_a_small_broadcast_is_still_a_distribution_and_judges_new_urls(table):
     model = fit_url_model(table(JUDGED, "url string, verdict string"), max_grams=300)
     assert model.markov.chances(int.from_bytes(b"mple/") << 8 | np.arange(256)).sum(axis=0) == pytest.approx([1, 1])
 

@@ -2,6 +2,8 @@
 
 One variable-order Markov model is learned from accepted URLs and one from rejected ones. A URL's raw score is the
 difference of their log-likelihoods per character, which held-out URLs calibrate into the chance of a rejection.
+
+All counts stay in a table. Those of the commonest contexts are also broadcast, and other grams are scored by a join.
 """
 
 from collections.abc import Sequence
@@ -11,14 +13,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import require
+from tillwise.functions.columns import or_zero
 from tillwise.functions.hashing import uniform
 from tillwise.llm import ragged
 from tillwise.llm.calibration import Calibration, fit_calibration
 from tillwise.llm.tasks import annotate, share, text_or_empty
+from tillwise.operators.relational import free_name
+from tillwise.sources.storage import stage
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A byte that UTF-8 never uses stands before a URL's start and at its end.
@@ -80,7 +86,7 @@ class MarkovPair:
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        self._order = order
+        self.order = order
         contexts, first = np.unique(grams >> 8, return_index=True)
         self._counts = self._lookup_table(grams, counts)
         self._totals = self._lookup_table(contexts, np.add.reduceat(np.hstack([counts, counts > 0]), first))
@@ -98,28 +104,43 @@ class MarkovPair:
     def chances(self, grams: np.ndarray) -> np.ndarray:
         """The chance of each gram's last byte after its context, under both models."""
         chance = np.full((len(grams), 2), 1 / 256)
-        for order in range(self._order + 1):
+        for order in range(self.order + 1):
             gram = grams % _marker(order) + _marker(order)
             total, kinds = np.hsplit(self._look_up(self._totals, gram >> 8), 2)
             smoothed = (self._look_up(self._counts, gram) + kinds * chance) / np.maximum(total + kinds, 1)
             chance = np.where(total > 0, smoothed, chance)
         return chance
 
+    def depths(self, grams: np.ndarray) -> np.ndarray:
+        """How many of each gram's contexts are held here. With a context, all its shorter ones are."""
+        contexts = ((grams % _marker(order) + _marker(order)) >> 8 for order in range(self.order + 1))
+        return sum(self._look_up(self._totals, context).any(axis=1) for context in contexts)
+
     def log_ratio(self, urls: pa.Array) -> np.ndarray:
         """The rejected model's log-likelihood less the accepted one's, per predicted byte."""
-        grams, offsets = _grams(urls, self._order)
+        grams, offsets = _grams(urls, self.order)
         distinct, which = np.unique(grams, return_inverse=True)
         accepted, rejected = np.log(self.chances(distinct)).T
         return np.add.reduceat((rejected - accepted)[which], offsets[:-1]) / np.diff(offsets)
 
+    def open_grams(self, urls: pa.Array) -> pa.ListArray:
+        """Each URL's grams whose longest context is not held here."""
+        grams, offsets = _grams(urls, self.order)
+        distinct, which = np.unique(grams, return_inverse=True)
+        is_open = (self.depths(distinct) <= self.order)[which]
+        return ragged.lists(ragged.offsets_of(is_open)[offsets], grams[is_open])
+
 
 class UrlModel(NamedTuple):
+    """`markov` holds the commonest contexts, and `rare` the counts of all others, if there are any."""
+
     markov: MarkovPair
     calibration: Calibration
+    rare: DataFrame | None = None
 
 
-def _fit_markov(examples: DataFrame, order: int, max_grams: int) -> MarkovPair:
-    """Count the longest grams, sum the shorter ones from those, and keep the grams of the commonest contexts."""
+def _count_contexts(examples: DataFrame, order: int) -> DataFrame:
+    """Per context: how often it was `seen`, and its at most 256 `grams`. Shorter grams are summed from the longest."""
 
     def step(urls: pa.Array):
         grams, offsets = _grams(urls, order)
@@ -132,15 +153,82 @@ def _fit_markov(examples: DataFrame, order: int, max_grams: int) -> MarkovPair:
     shortened = F.array(*[F.col("gram") % _marker(length) + _marker(length) for length in range(order + 1)])
     counts = longest.withColumn("gram", F.explode(shortened)).groupBy("gram").sum("accepted", "rejected")
     counts = counts.toDF("gram", "accepted", "rejected")
-    # A context has at most 256 grams.
-    seen = F.sum(F.col("accepted") + F.col("rejected")).over(Window.partitionBy(F.shiftright("gram", 8)))
-    kept = counts.withColumn("seen", seen).orderBy(F.desc("seen"), "gram").limit(max_grams).toArrow().sort_by("gram")
-    return MarkovPair(kept["gram"].to_numpy(), np.column_stack([kept["accepted"], kept["rejected"]]), order)
+    by_context = counts.groupBy(F.shiftright("gram", 8).alias("context"))
+    seen = F.sum(F.col("accepted") + F.col("rejected"))
+    return stage(by_context.agg(seen.alias("seen"), F.collect_list(F.struct(*counts.columns)).alias("grams")))
+
+
+def _split_contexts(contexts: DataFrame, order: int, max_grams: int) -> tuple[MarkovPair, DataFrame | None]:
+    """The commonest contexts, with at most `max_grams` grams together, and the table of the others.
+
+    Equally common contexts stay together. A context is seen no more often than its shorter ones, so it never comes
+    without them.
+    """
+    # Counts that sum to n have fewer than sqrt(2n) distinct values.
+    sizes = contexts.groupBy("seen").agg(F.sum(F.size("grams")).alias("size")).toArrow()
+    seen, size = (column.to_numpy() for column in sizes.sort_by([("seen", "descending")]).columns)
+    cutoff = int(seen[np.cumsum(size) > max_grams].max(initial=0))
+    common = contexts.where(F.col("seen") > cutoff).select(F.inline("grams")).toArrow().sort_by("gram")
+    markov = MarkovPair(common["gram"].to_numpy(), np.column_stack([common["accepted"], common["rejected"]]), order)
+    return markov, contexts.where(F.col("seen") <= cutoff) if cutoff else None
+
+
+def _smoothing(side: str) -> Column:
+    """From a context's `grams`, what one model needs for the chance of the last byte of `gram`."""
+
+    def summed(value) -> Column:
+        return F.aggregate("grams", F.lit(0).cast("long"), lambda so_far, one: so_far + value(one))
+
+    return F.struct(
+        summed(lambda one: F.when(one.gram % 256 == F.col("gram") % 256, one[side]).otherwise(0)).alias("hits"),
+        summed(lambda one: one[side]).alias("total"),
+        summed(lambda one: (one[side] > 0).cast("long")).alias("kinds"),
+    ).alias(side)
+
+
+def _log_gain(side: str) -> Column:
+    """How the longer contexts in `levels` change the logarithm of one model's chance."""
+
+    def smoothed(chance: Column, level: Column) -> Column:
+        blended = (level.hits + level.kinds * chance) / (level.total + level.kinds)
+        return F.when(level.total > 0, blended).otherwise(chance)
+
+    return F.log(F.aggregate(F.col("levels")[side], F.col(side), smoothed) / F.col(side))
+
+
+def _corrections(grams: DataFrame, shared: Broadcast, rare: DataFrame, order: int) -> DataFrame:
+    """What the rare contexts add to the log ratio of each of the distinct grams that has one."""
+
+    def step(batch: pa.Array):
+        flat = batch.flatten().to_numpy()
+        return shared.value.depths(flat), *np.ascontiguousarray(shared.value.chances(flat).T)
+
+    started = annotate(grams, step, "depth int, accepted double, rejected double", F.array("gram"))
+    contexts = F.array(*[F.shiftright(F.col("gram") % _marker(size) + _marker(size), 8) for size in range(order + 1)])
+    asked = started.withColumn("context", F.explode(F.slice(contexts, F.col("depth") + 1, order + 1)))
+    level = F.struct("context", _smoothing("accepted"), _smoothing("rejected"))
+    by_gram = asked.join(rare, "context").withColumn("level", level).groupBy("gram", "accepted", "rejected")
+    # The markers put shorter contexts first.
+    levels = by_gram.agg(F.sort_array(F.collect_list("level")).alias("levels"))
+    return levels.select("gram", (_log_gain("rejected") - _log_gain("accepted")).alias("correction"))
 
 
-def _with_log_ratio(pages: DataFrame, markov: MarkovPair, url: str) -> DataFrame:
-    shared = share(pages.sparkSession, markov)
-    return annotate(pages, lambda urls: [shared.value.log_ratio(urls)], "log_ratio double", text_or_empty(url))
+def _with_log_ratio(pages: DataFrame, markov: MarkovPair, rare: DataFrame | None, url: str) -> DataFrame:
+    """Score by the broadcast contexts, then correct by the rare ones, once per distinct gram and distinct URL."""
+    shared, text = share(pages.sparkSession, markov), text_or_empty(url)
+    scored = annotate(pages, lambda urls: [shared.value.log_ratio(urls)], "log_ratio double", text)
+    if rare is None:
+        return scored
+    key, extra, digest = free_name(pages, "_url"), free_name(pages, "_correction"), F.unhex(F.sha2(text, 256))
+    distinct = pages.select(text.alias("url"), digest.alias(key)).distinct()
+    opened = annotate(distinct, lambda urls: [shared.value.open_grams(urls)], "grams array<long>", "url")
+    grams = opened.select(key, F.explode("grams").alias("gram"))
+    corrections = _corrections(grams.select("gram").distinct(), shared, rare, markov.order)
+    # Decimals add up to the same sum in any order.
+    summed = F.sum(F.col("correction").cast("decimal(18, 14)")).cast("double")
+    by_url = grams.join(corrections, "gram").groupBy(key).agg(summed.alias(extra))
+    ratio = F.col("log_ratio") + or_zero(F.col(extra)) / (F.octet_length(text) + 1)
+    return scored.withColumn(key, digest).join(by_url, key, "left").withColumn("log_ratio", ratio).drop(key, extra)
 
 
 def fit_url_model(
@@ -153,17 +241,17 @@ def fit_url_model(
 ) -> UrlModel:
     """Learn from all rows whose verdict is "allow" or "block"; a URL counts as often as it occurs.
 
-    A hashed share of the URLs is left out of the counts and calibrates the ratio. Contexts have up to `order` bytes,
-    and the model holds the `max_grams` grams of the commonest ones, so it is deep only where the data is.
+    A hashed share of the URLs is left out of the counts and calibrates the ratio. Contexts have up to `order` bytes.
+    At most `max_grams` grams are broadcast and the others are joined, so that bound changes the speed, not the ratios.
     """
     require(0 <= order <= 6, "the order must lie between 0 and 6")
     examples = judged.where(F.col(verdict).isin("allow", "block")).select(
         text_or_empty(url).alias("url"), (F.col(verdict) == "block").alias("is_rejected")
     )
     held_out = uniform("calibration", "url") < held_out_share
-    markov = _fit_markov(examples.where(~held_out), order, max_grams)
-    scored = _with_log_ratio(examples.where(held_out), markov, "url")
-    return UrlModel(markov, fit_calibration(scored, "log_ratio", "is_rejected"))
+    markov, rare = _split_contexts(_count_contexts(examples.where(~held_out), order), order, max_grams)
+    scored = _with_log_ratio(examples.where(held_out), markov, rare, "url")
+    return UrlModel(markov, fit_calibration(scored, "log_ratio", "is_rejected"), rare)
 
 
 def judge_urls(
@@ -181,4 +269,5 @@ def judge_urls(
     model = model or fit_url_model(ruled, url)
     chance = model.calibration.probability("log_ratio")
     verdict = F.coalesce("verdict", F.when(chance > threshold, "block").otherwise("allow"))
-    return _with_log_ratio(ruled, model.markov, url).withColumns({"block_probability": chance, "verdict": verdict})
+    scored = _with_log_ratio(ruled, model.markov, model.rare, url)
+    return scored.withColumns({"block_probability": chance, "verdict": verdict})
