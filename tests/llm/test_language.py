@@ -54,6 +54,12 @@ def test_the_model_is_bounded_and_the_same_under_any_partitioning(labelled, mode
     assert small.references == {lang: text[:500] for lang, text in model.references.items()}
 
 
+@pytest.mark.parametrize("size", [32_768, 50_000])
+def test_short_texts_fill_the_reference(table, size):
+    short = table([(f"{prose(3, seed)} ... {seed}", "aa") for seed in range(4000)], SCHEMA)
+    assert len(fit_language_model(short, sample_docs=5000, reference_bytes=size).references["aa"]) == size
+
+
 def test_held_out_texts_are_identified_from_all_their_words(table, model):
     rows = [(prose(30, seed, letters), lang) for lang, letters in LETTERS.items() for seed in range(100, 130)]
     rows += [rows[0], (prose(5_000, 1, LETTERS["aa"]) + prose(100_000, 2, LETTERS["bb"]), "bb")]

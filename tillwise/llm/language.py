@@ -20,12 +20,11 @@ from tillwise.llm import ragged
 from tillwise.llm.automaton import CrossParser
 from tillwise.llm.characters import LETTER, byte_kinds
 from tillwise.llm.tasks import annotate, share, text_or_empty
-from tillwise.operators.ordered import top_k_per_group
+from tillwise.operators.ordered import Running, scan
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 _PASSAGE = r"(?s).{1,256}"
-_PASSAGES = 512
 _CHUNK = 4 << 20
 
 
@@ -63,6 +62,10 @@ class LanguageModel:
         return names.take(np.where(known, best + 1, 0)), np.where(known, score, 0.0), np.where(known, rate, 1.0)
 
 
+def _normalised_sizes(texts: pa.Array) -> list[np.ndarray]:
+    return [np.diff(normalise(texts)[1])]
+
+
 def fit_language_model(
     labelled: DataFrame,
     text: str = "text",
@@ -73,7 +76,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Build each language's reference from random, distinct passages of about `sample_docs` of its texts.
 
-    A reference has at most `reference_bytes`, and fewer if that is needed to keep all automata within
+    Passages are taken until they fill `reference_bytes`, or fewer bytes if that is needed to keep all automata within
     `max_model_bytes`. Rows with a null language are not used, and a language without a letter is not learned.
     """
     rows = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string"), text).toDF("lang", "text")
@@ -85,7 +88,9 @@ def fit_language_model(
     pieces = F.regexp_extract_all(text_or_empty("text"), F.lit(_PASSAGE), 0)
     passages = sample.select("lang", F.explode(pieces).alias("passage")).where(F.col("passage").rlike(r"\p{L}"))
     order = [seeded_hash("passage", "passage"), "passage"]
-    chosen = top_k_per_group(passages.distinct(), ["lang"], order, _PASSAGES).toArrow().sort_by("rank")
+    sized = annotate(passages.distinct(), _normalised_sizes, "size long", F.concat("passage", F.lit(" ")))
+    placed = scan(sized, ["lang"], order, start=Running("sum", "size", "before"))
+    chosen = placed.where((F.col("start") < reference_bytes) & (F.col("size") > 0)).toArrow().sort_by("start")
 
     grouped = chosen.group_by("lang", use_threads=False).aggregate([("passage", "list")])
     data, offsets = normalise(pc.binary_join(grouped["passage_list"].combine_chunks(), " "))
