@@ -88,6 +88,11 @@ def _adam_step(state: DataFrame, gradient: DataFrame, step: int, rate: float, pe
     return checkpoint(moved.withColumn("vec", F.zip_with("vec", "momentum", lambda x, m: x - size * m)).drop("slope"))
 
 
+def _has_converged(losses: list[float], tolerance: float) -> bool:
+    """Whether the last gain is a small share of the loss. The first gains are small too, but they are growing."""
+    return len(losses) >= 3 and losses[-2] - losses[-1] <= min(tolerance * losses[-2], losses[-3] - losses[-2])
+
+
 def lightgcn(
     interactions: DataFrame,
     dimension: int = 100,
@@ -102,7 +107,7 @@ def lightgcn(
 
     A pass is one full-batch step with a fresh negative per pair. Propagation is linear and symmetric, so the
     backward pass is the same propagation applied to the gradients. Training ends before `passes` once the loss's
-    gain per pass is shrinking and below `tolerance`.
+    gain per pass is shrinking and at most the share `tolerance` of the loss.
     """
     spark = interactions.sparkSession
     user = node_of("user", "user_id")
@@ -137,7 +142,7 @@ def lightgcn(
         gradient = propagate_embeddings(edges, by_final, dimension, layers)
         state = _adam_step(state, gradient, step, rate, penalty)
         losses.append(scores[-1].agg(or_zero(_ranking_loss())).first()[0])
-        if step >= 3 and losses[-2] - losses[-1] <= min(tolerance, losses[-3] - losses[-2]):
+        if _has_converged(losses, tolerance):
             break
         if step % _PASSES_PER_DRAW == 0:
             triples = sample_triples(step)
