@@ -246,7 +246,7 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `score`, the calibrated chance that the whole text is toxic, and `evidence`, the examples that voted.
 
-    The evidence lists (id, toxic, cosine) nearest first, ties to the lower id. A null or empty text, like any that shares
+    The evidence lists (id, toxic, cosine) nearest first, ties to the lower id. A null or empty text, like any sharing
     no term with an example, has none and gets the lowest score; without examples that is one half. Each row is scored
     by itself, repeated ones too; an empty table stays empty, and columns with the added names are replaced.
     """
