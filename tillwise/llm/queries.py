@@ -10,8 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import require
-from tillwise.llm import bpe, decontamination, language, sharding, simhash, substrings, token_counts, toxicity, urls
+from tillwise.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    language,
+    merkle,
+    packing,
+    sharding,
+    simhash,
+    substrings,
+    token_counts,
+    toxicity,
+    urls,
+)
 from tillwise.llm.neighbours import nearest_neighbours
+from tillwise.llm.pieces import token_pieces
 from tillwise.sources.tables import load
 
 URL_RULES = (
@@ -25,6 +39,8 @@ BENCHMARK_WINDOW_WORDS = 10
 REPEAT_WORDS = 20
 CONTEXT_TOKENS = 1024
 TOXIC_FROM = 0.7
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 0
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> Path:
@@ -137,3 +153,47 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree by language, and an audit of it in which some documents were altered.
+
+    For the audit, a seventh of the documents have `n_chars` raised by one. Each document's leaf is folded with its
+    recorded proof, and `verified` says whether that leads to the root.
+    """
+    raised = [F.col(name).cast("decimal(20)") + 1 if name == "n_chars" else name for name in MANIFEST_FIELDS]
+    docs = load(spark, data_dir, "documents").withColumn("altered", F.when(_in_fold(0, 7), merkle.leaf_digest(raised)))
+    audited = merkle.manifest(docs, MANIFEST_FIELDS, by=["lang"], order=["doc_id"], keep=["altered"]).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.digest_of(merkle.siblings("proof")).alias("proof_sha256"),
+        merkle.folded_root(F.coalesce("altered", "leaf"), "proof").alias("folded_root"),
+    )
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among eight after ten rounds, with the inertias and a digest of its centroid."""
+    embeddings = load(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = clustering.fit_centroids(embeddings, clusters=8, dimension=64, rounds=10, seed=3)
+    return (
+        clustering.assign_clusters(embeddings, model)
+        .join(F.broadcast(model.summary(spark)), "cluster")
+        .select(
+            "vec_id",
+            "cluster",
+            "distance",
+            *[F.col(name).try_cast("long").alias(name) for name in ("cluster_inertia", "inertia")],
+            F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+        )
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
+    tokenizer = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = token_pieces(load(spark, data_dir, "documents"), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(checksummed, SEQUENCE_TOKENS, order=["doc_id", "piece", "ids_crc32"])

@@ -4,18 +4,15 @@ A text's count is the sum over its pre-tokens. The frequent ones are found in a
 cache that each Python worker fills by encoding them. The table only saves time: any table gives the same counts.
 """
 
-import json
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from tillwise.config import require
 from tillwise.llm import ragged
+from tillwise.llm.byte_level import ByteLevelTokenizer
 from tillwise.llm.characters import pre_tokens
 from tillwise.llm.hash_index import HashIndex, slice_hashes
 from tillwise.llm.tasks import annotate, share, text_or_empty
@@ -24,8 +21,6 @@ from tillwise.llm.tasks import annotate, share, text_or_empty
 _STORED_BYTES = 48
 _SAMPLE_TASKS = 8
 _CHUNK = 4 << 20
-# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the other bytes as U+0100 onwards.
-_INVISIBLE_BYTES = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def _hashes(pieces: pa.Array) -> np.ndarray:
@@ -33,42 +28,19 @@ def _hashes(pieces: pa.Array) -> np.ndarray:
     return slice_hashes(data, offsets[:-1], offsets[1:])
 
 
-def _added_token_pattern(spec: dict) -> str:
-    """A pattern for the strings that are one token wherever they stand; the longest wins."""
-    contents = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
-    return "|".join("".join(rf"\x{{{ord(character):x}}}" for character in content) for content in contents)
-
-
-def _is_plain_byte_level(spec: dict) -> bool:
-    split = spec["pre_tokenizer"] or {}
-    strips = any(token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
-    changes_text = spec["normalizer"] or split.get("add_prefix_space") or strips or spec["model"].get("dropout")
-    return split.get("type") == "ByteLevel" and split.get("use_regex", True) and not changes_text
-
-
 class TokenCounter:
     """The two tiers of pre-token lengths for a byte-level tokenizer file of the `tokenizers` library."""
 
     def __init__(self, tokenizer_file: str | Path, frequent: pa.Array, cache_entries: int = 500_000):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        spec = json.loads(self._definition)
-        require(_is_plain_byte_level(spec), "token counts need a byte-level tokenizer that leaves the text unchanged")
-        self._added_tokens = _added_token_pattern(spec)
+        self._tokenizer = ByteLevelTokenizer(tokenizer_file)
         self._frequent = frequent.cast(pa.large_binary())
         self._index = HashIndex(_hashes(self._frequent))
         self._lengths = np.array([self._encoded_length(piece) for piece in self._frequent.to_pylist()], np.int32)
         self._cache_entries = cache_entries
         self.cache: dict[bytes, int] = {}
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_model"}
-
-    @cached_property
-    def _model(self):
-        return Tokenizer.from_str(self._definition).model
-
     def _encoded_length(self, piece: bytes) -> int:
-        return len(self._model.tokenize(piece.decode("latin-1").translate(_INVISIBLE_BYTES)))
+        return len(self._tokenizer.pre_token_ids(piece))
 
     def _remember(self, piece: bytes) -> int:
         length = self._encoded_length(piece)
@@ -90,8 +62,8 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """Inside a task: the number of tokens of each text, none of which is null."""
         segments, per_text = texts, np.ones(len(texts), np.int64)
-        if self._added_tokens:
-            split = pc.split_pattern_regex(texts, self._added_tokens)
+        if self._tokenizer.added_tokens:
+            split = pc.split_pattern_regex(texts, self._tokenizer.added_tokens)
             segments, per_text = split.flatten(), ragged.lengths(split)
         pieces, offsets = pre_tokens(segments)
         lengths = self._lengths_of(pieces.dictionary)[pieces.indices]
