@@ -1,6 +1,8 @@
 """Session settings and the sizing of parallel work."""
 
 import math
+import os
+import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,11 +23,21 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 _SMALL_FIT_SHARDS = 8
+_LONGEST_SOCKET_FOLDER = 60
+
+
+def _local_settings() -> dict[str, str]:
+    """On one machine short jobs dominate, and Unix sockets to the Python workers about halve their latency."""
+    folder = tempfile.gettempdir()
+    if os.name != "posix" or len(folder) > _LONGEST_SOCKET_FOLDER:
+        return {}
+    return {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": folder}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the settings that suit the library; `settings` overrides them."""
-    builder = SparkSession.builder.appName("tillwise").config(map={**SETTINGS, **(settings or {})})
+    local = _local_settings() if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tillwise").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

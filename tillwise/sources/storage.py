@@ -40,13 +40,27 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, as a Parquet table: later joins see its true size and read only the columns they use."""
+def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, as a Parquet table: later joins see its true size and read only the columns they use.
+
+    With `partition_by`, a filter on that column also reads only its own files.
+    """
     path = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `stage`, in one sorted file per bucket of `key`: joins and groupings on it never shuffle these rows."""
+    spark, name = df.sparkSession, f"tillwise_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    rows = spark.table(name)
+    # The plan now knows the files and their buckets, so the catalog can forget the name. The files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when the query ends, instead of at some later garbage collection.
