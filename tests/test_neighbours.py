@@ -4,14 +4,19 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillwise.neighbours.cells import Cells
-from tillwise.neighbours.hybrid import DISTANCES, HybridDistance, collect_tags, hybrid_neighbours
+from tillwise.neighbours.cells import CellTree
+from tillwise.neighbours.hybrid import hybrid_neighbours, weighted_min_hash
 from tillwise.neighbours.join import knn_join
 from tillwise.neighbours.metrics import METRICS
+from tillwise.neighbours.products import balanced, greatest_in_tile, top_products
+from tillwise.neighbours.tagged import DISTANCES, HybridDistance, collect_tags
 from tillwise.recommend import content, social
+from tillwise.sources.storage import checkpoint
 
 POINT = "id bigint, vec array<double>"
 MEASURES = {
@@ -47,11 +52,12 @@ def nearest(points: np.ndarray, metric: str, k: int, barred) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "metric, tile_rows", [("l2", 1000), ("l2", 24), ("farthest", 24), ("inner_product", 24), ("cosine", 24)]
+    "metric, tile_rows, fan_out",
+    [("l2", 1000, 64), ("l2", 24, 64), ("farthest", 24, 64), ("inner_product", 8, 8), ("cosine", 24, 64)],
 )
-def test_pruned_search_is_exact(table, points, metric, tile_rows):
+def test_pruned_search_is_exact(table, points, metric, tile_rows, fan_out):
     rows = table(list(enumerate(points.tolist())), POINT)
-    found = knn_join(rows, rows, 5, metric, exclude_self=True, tile_rows=tile_rows)
+    found = knn_join(rows, rows, 5, metric, exclude_self=True, tile_rows=tile_rows, fan_out=fan_out)
     assert_same_rows(found, nearest(points, metric, 5, lambda i, j: i == j))
 
 
@@ -73,14 +79,67 @@ def test_lengths_and_angles_rule_out_cells_that_the_radius_leaves_open(table):
     tastes = random.normal(size=(8, 16))
     items, users = (tastes[random.integers(8, size=n)] + 0.2 * random.normal(size=(n, 16)) for n in (3000, 200))
     items *= random.random((3000, 1)) ** 3
-    metric = METRICS["inner_product"]
-    cells = Cells.learn(table(list(enumerate(items.tolist())), POINT), metric, 16)
-    costs, lowest = -users @ items.T, metric.cell_costs(users, cells.outlines).lowest
-    assert (lowest[:, [cell for _, cell in rows_of(cells.items, "id", "cell")]] <= costs + 1e-9).all()
+    tree, placed = CellTree.learn(table(list(enumerate(items.tolist())), POINT), 3000, METRICS["inner_product"], 190)
+    tenth = np.sort(-users @ items.T, axis=1)[:, 9]
+    queries = table(list(zip(range(200), users.tolist(), tenth.tolist())), f"{POINT}, bound double")
+    possible, homes = set(rows_of(tree.still_possible(queries))), dict(rows_of(placed, "id", "cell"))
+    assert all((user, homes[item]) in possible for user, item in np.argwhere(-users @ items.T <= tenth[:, None]))
 
-    tenth = np.sort(costs, axis=1)[:, 9, None]
-    by_radius = -users @ cells.outlines.centres.T - np.outer(np.linalg.norm(users, axis=1), cells.outlines.radii)
-    assert (lowest <= tenth).mean() < min(0.25, (by_radius <= tenth).mean())
+    centres, radii = map(np.array, zip(*tree.nodes.where("is_leaf").select("centre", "radius").collect()))
+    by_radius = -users @ centres.T - np.outer(np.linalg.norm(users, axis=1), radii) <= tenth[:, None]
+    assert len(possible) / by_radius.size < min(0.25, by_radius.mean())
+
+
+def test_a_tree_of_thousands_of_cells_is_exact_and_visits_few(spark, table, monkeypatch):
+    points, trees, learn = np.random.default_rng(6).random((30_000, 2)), [], CellTree.learn
+    monkeypatch.setattr(CellTree, "learn", lambda *arguments: trees.append(learn(*arguments)) or trees[0])
+    rows = table(list(enumerate(points.tolist())), POINT)
+    found = knn_join(rows.where("id < 100"), rows, 3, exclude_self=True, tile_rows=12, fan_out=128)
+    distances = np.linalg.norm(points[:100, None] - points, axis=2)
+    close_by = {i: {int(j): row[j] for j in row.argsort()[1:10]} for i, row in enumerate(distances)}
+    assert_same_rows(found, ranked(close_by, 3, sign=1))
+
+    ((tree, _),) = trees
+    assert tree.depth >= 2 and tree.leaves.count() > 4096
+    assert tree.still_possible(rows.where("id < 100").withColumn("bound", F.lit(0.01))).count() < 100 * 10
+
+
+@pytest.mark.parametrize("metric", ["inner_product", "cosine"])
+@pytest.mark.parametrize("dimension, decay", [(1, 1.0), (7, 1.0), (32, 0.7)])
+def test_early_termination_in_a_tile_equals_brute_force(metric, dimension, decay):
+    random = np.random.default_rng(7)
+    users, items = (random.normal(size=(n, dimension)) * decay ** np.arange(dimension) for n in (2100, 900))
+    items *= random.random((900, 1)) ** 2
+    items[500:800], items[3], users[5] = items[0], 0, 0
+    seen = random.random((2100, 900)) < 0.02
+    seen[1], seen[2, 3:] = True, True
+    asked = {"id": range(2100), "vec": users.tolist(), "excluded": [np.flatnonzero(row) for row in seen]}
+    offered = pa.table({"id": range(900), "vec": items.tolist()})
+    found = greatest_in_tile(5, METRICS[metric], None, pa.table(asked), offered)
+
+    costs = -METRICS[metric].points(pa.table(asked)) @ METRICS[metric].points(offered).T
+    best = np.where(seen, np.inf, costs.round(9)).argsort(kind="stable")[:, :5]
+    expected = [(user, item) for user, row in enumerate(best) for item in row if not seen[user, item]]
+    assert list(zip(found["id"].to_pylist(), found["neighbour_id"].to_pylist())) == expected
+    assert np.allclose(found["cost"], costs[tuple(zip(*expected))], atol=1e-9)
+
+
+def test_balancing_keeps_products_even_without_full_rank():
+    users, items = np.random.default_rng(8).normal(size=(2, 3, 10))
+    left, right = balanced(users, 1e4 * items)
+    assert left @ right.T == pytest.approx(1e4 * users @ items.T)
+
+
+def test_bands_of_length_are_exact_and_skip_most_products(spark, table):
+    random = np.random.default_rng(9)
+    users, items = random.normal(size=(60, 8)), random.normal(size=(3000, 8)) / np.arange(1, 3001)[:, None]
+    seen = [(0, item) for item in range(2998)] + [(user, user % 7) for user in range(1, 60)]
+    work, barred = spark.sparkContext.accumulator(0), set(seen)
+    sides = (table(list(enumerate(side.tolist())), POINT) for side in (users, items))
+    found = top_products(*sides, 4, exclude=table(seen, "id bigint, neighbour_id bigint"), tile_rows=250, work=work)
+    scores = {u: {i: x for i, x in enumerate(row) if (u, i) not in barred} for u, row in enumerate(users @ items.T)}
+    assert_same_rows(found, ranked(scores, 4))
+    assert work.value < 0.2 * 60 * items.size
 
 
 def test_a_few_probes_find_most_neighbours(table, points):
@@ -142,7 +201,7 @@ def test_content_distances_equal_those_of_the_dense_vectors(table, distance):
         (
             i,
             row[:3],
-            [{"code": code - 5, "weight": x, "is_rare": code > 3} for code, x in enumerate(row[3:]) if x] or None,
+            [{"code": code - 5, "weight": x, "holders": 2} for code, x in enumerate(row[3:]) if x] or None,
         )
         for i, row in enumerate(dense.tolist())
     ]
@@ -152,15 +211,49 @@ def test_content_distances_equal_those_of_the_dense_vectors(table, distance):
         "l2": MEASURES["l2"][1],
     }[distance]
     scores = {i: {j: float(measure(a, b)) for j, b in enumerate(dense) if i != j} for i, a in enumerate(dense)}
-    features = table(rows, f"{POINT}, tags array<struct<code: bigint, weight: double, is_rare: boolean>>")
+    features = table(rows, f"{POINT}, tags array<struct<code: bigint, weight: double, holders: bigint>>")
     found = knn_join(features, features, 4, HybridDistance(distance), exclude_self=True, tile_rows=30)
     assert_same_rows(found, ranked(scores, 4, sign=1))
 
 
-def test_a_shared_rare_tag_is_found_in_any_cell(table):
-    random = np.random.default_rng(5)
-    dense = table(list(enumerate(random.normal(size=(300, 3)).tolist())), POINT)
-    entries = [(i, code, 9.0) for i in range(300) for code in (i // 2, -1)]
-    rows = dense.join(collect_tags(table(entries, "id bigint, code bigint, weight double"), cell_rows=10), "id")
-    found = hybrid_neighbours(rows, rows, 1, "l2", probes=1, cell_rows=10)
-    assert rows_of(found, "id", "neighbour_id") == [(i, i ^ 1) for i in range(300)]
+def test_min_hashes_agree_as_often_as_the_weights_overlap(spark):
+    def tags(**weights: float):
+        entries = [f"named_struct('code', xxhash64(id, '{tag}'), 'weight', {x}D)" for tag, x in weights.items()]
+        return F.expr(f"array({', '.join(entries)})")
+
+    same = weighted_min_hash(tags(a=2.0, b=1.0), "seed") == weighted_min_hash(tags(a=2.0, c=1.0), "seed")
+    assert spark.range(5000).agg(F.avg(same.cast("int"))).first()[0] == pytest.approx(4 / 6, abs=0.03)
+
+
+def test_hashed_candidates_reach_their_recall_on_a_share_of_the_pairs(table):
+    random, size = np.random.default_rng(5), 3000
+    topic = random.integers(40, size=size)
+    dense = random.normal(size=(40, 6))[topic] + 0.2 * random.normal(size=(size, 6))
+    genres = np.eye(8)[topic % 8] * (random.random((size, 1)) < 0.95)
+    # A third of the rows are identical, and two far-apart rows share a heavy rare tag.
+    dense[2000:], genres[2000:] = dense[1999], genres[1999]
+    matrix = np.column_stack([dense, genres, 9.0 * (np.arange(size) < 2)])
+    entries = [(int(row), int(code), matrix[row, 6 + code]) for row, code in np.argwhere(matrix[:, 6:])]
+    tags = collect_tags(table(entries, "id bigint, code bigint, weight double"))
+    rows = checkpoint(table(list(enumerate(dense.tolist())), POINT).join(tags, "id", "left"))
+    found = hybrid_neighbours(rows, 5, block_rows=48)
+    assert min(found.recall.values()) >= 0.95 and found.pairs < 0.5 * size**2
+
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    lists = found.lists.where("id < 300").toPandas()
+    for metric, listed in lists.groupby("metric"):
+        gaps = np.linalg.norm(matrix[:300, None] - matrix, 1 if metric == "l1" else 2, axis=2)
+        true = 1 - unit[:300] @ unit.T if metric == "cosine" else gaps
+        assert np.allclose(listed.distance, true[listed.id, listed.neighbour_id], atol=1e-7)
+        assert (listed.distance <= np.sort(true)[listed.id, 5] + 1e-7).mean() >= 0.9
+    assert lists.query("id == 0 and rank == 1").neighbour_id.tolist() == [1] * 3
+    assert found.lists.where("id != neighbour_id").distinct().count() == 3 * 5 * size
+
+
+def test_rows_without_structure_cost_more_rounds_but_not_recall(table):
+    rows = table(list(enumerate(np.random.default_rng(10).normal(size=(150, 40)).tolist())), POINT)
+    untagged = checkpoint(rows.join(collect_tags(table([], "id bigint, code bigint, weight double")), "id", "left"))
+    found = hybrid_neighbours(untagged, 3, ["l2"], recall=0.99, block_rows=10)
+    true = set(rows_of(knn_join(rows, rows, 3, exclude_self=True), "id", "neighbour_id"))
+    assert len(true & set(rows_of(found.lists, "id", "neighbour_id"))) >= 0.99 * len(true)
+    assert hybrid_neighbours(untagged.limit(0), 3).lists.isEmpty()

@@ -1,6 +1,7 @@
-"""Nearest-neighbour joins of two tables of vectors.
+"""Nearest-neighbour searches between two tables of vectors.
 
-Items are divided into cells around learned centres, and a query visits only the cells that can hold one of its
-neighbours. The visits are cut into tiles of bounded size. A task multiplies a tile out in NumPy and emits k rows
-per query, so candidate pairs are never shuffled.
+Each search decides in its own way which queries meet which items: a tree of cells in `join` and in the stored
+`inverted_lists`, bands of falling length in `products`, and locality-sensitive orders in `hybrid`. The meetings are cut
+into `tiles` of bounded size. A task multiplies a tile out in NumPy and emits k rows per query, so candidate pairs are
+never shuffled.
 """

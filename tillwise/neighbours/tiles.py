@@ -1,49 +1,65 @@
-"""Searching the visited cells, in tiles of bounded size."""
+"""Bringing queries and items together in tiles of bounded size, and keeping each query's best."""
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwise.functions.columns import literal_array
 from tillwise.functions.hashing import uniform_index
 from tillwise.functions.vectors import owner_rows, to_ragged
 from tillwise.neighbours.metrics import COSTS_PER_STEP, DECIMALS, Metric, with_margin
+from tillwise.operators.ordered import top_k_per_group
+from tillwise.operators.relational import Keys
 from tillwise.session import parallelism
+from tillwise.sources.storage import stage
 
 TILE_ROWS = 32_768
-# Less work than this isn't worth a task of its own.
-_FEWEST_COSTS_PER_TILE = 2**21
+# Less work than the first isn't worth a task of its own, and more than the second would make a cell a straggler.
+_FEWEST_COSTS_PER_TILE, _MOST_COSTS_PER_TILE = 2**21, 2**26
 
 
-def _forbidden(queries: pa.Table, items: pa.Table, exclude_self: bool) -> np.ndarray:
-    """The places in a tile's flattened cost matrix that must not be returned, in ascending order."""
-    item_ids = items["id"].combine_chunks()
-
-    def places(rows: np.ndarray, ids: pa.Array) -> np.ndarray:
-        columns = pc.index_in(ids, item_ids).fill_null(-1).to_numpy()
-        return (rows * len(items) + columns)[columns >= 0]
-
-    found = [np.zeros(0, np.int64)]
+def forbidden_pairs(queries: pa.Table, items: pa.Table, exclude_self: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile's queries and items that must not be paired."""
+    rows, ids = [np.zeros(0, int)], [pa.array([], items["id"].type)]
     if exclude_self:
-        found.append(places(np.arange(len(queries)), queries["id"]))
+        rows.append(np.arange(len(queries)))
+        ids.append(queries["id"].combine_chunks().cast(items["id"].type))
     if "excluded" in queries.column_names:
         listed, offsets = to_ragged(queries["excluded"])
-        found.append(places(owner_rows(offsets), listed))
-    return np.sort(np.concatenate(found))
+        rows.append(owner_rows(offsets))
+        ids.append(listed.cast(items["id"].type))
+    columns = pc.index_in(pa.concat_arrays(ids), items["id"].combine_chunks()).fill_null(-1).to_numpy()
+    return np.concatenate(rows)[columns >= 0], columns[columns >= 0]
 
 
-def _best_in_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric, exclude_self: bool) -> pa.Table:
-    """Each query's k best items, by rounded cost and then by id."""
+def listed_best(queries: pa.Table, items: pa.Table, best_items: np.ndarray, best_costs: np.ndarray) -> pa.Table:
+    """Rows of (id, rank, neighbour_id, cost) from each query's best item rows, of which -1 is none."""
+    rows, places = np.nonzero(best_items >= 0)
+    return pa.table(
+        {
+            "id": queries["id"].take(rows),
+            "rank": (places + 1).astype(np.int32),
+            "neighbour_id": items["id"].take(best_items[rows, places]),
+            # Tied costs may differ in their last bits; the running maximum keeps them in order.
+            "cost": np.maximum.accumulate(best_costs, axis=1)[rows, places],
+        }
+    )
+
+
+def best_in_tile(k: int, metric: Metric, exclude_self: bool, queries: pa.Table, items: pa.Table) -> pa.Table:
+    """Each query's k best items, by rounded cost and then by id. A query with a `bound` wants none that cost more."""
     best_items = np.full((len(queries), k), -1)
     best_costs = np.full((len(queries), k), np.inf)
     if len(queries) and len(items):
         items = items.sort_by("id")
         tile = metric.tile_costs(queries, items)
-        forbidden = _forbidden(queries, items, exclude_self)
+        forbidden = np.sort(np.dot([len(items), 1], forbidden_pairs(queries, items, exclude_self)))
         step = max(1, COSTS_PER_STEP // len(items))
         last = min(k, len(items)) - 1
         for start in range(0, len(queries), step):
@@ -52,8 +68,10 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric, ex
             first, beyond = np.searchsorted(forbidden, [offset, offset + costs.size])
             costs.flat[forbidden[first:beyond] - offset] = np.inf
 
-            kth = np.partition(costs, last, axis=1)[:, last, None]
-            rows, columns = np.divmod(np.flatnonzero(costs < with_margin(kth)), len(items))
+            kth = np.partition(costs, last, axis=1)[:, last]
+            if "bound" in queries.column_names:
+                kth = np.minimum(kth, queries["bound"].slice(start, step).fill_null(np.inf).to_numpy())
+            rows, columns = np.divmod(np.flatnonzero(costs < with_margin(kth[:, None])), len(items))
             precise = tile.precise(rows + start, columns) if tile.precise else costs[rows, columns]
             # Candidates come ordered by query and id, and the stable sort leaves ties that way.
             order = np.lexsort((precise.round(DECIMALS), rows))
@@ -62,75 +80,78 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric, ex
             slots = rows[kept] + start, places[places < k]
             best_items[slots] = columns[kept]
             best_costs[slots] = precise[kept]
+    return listed_best(queries, items, best_items, best_costs)
 
-    rows, places = np.nonzero(best_items >= 0)
-    return pa.table(
-        {
-            "id": queries["id"].take(rows),
-            "rank": (places + 1).astype(np.int32),
-            "neighbour_id": items["id"].take(best_items[rows, places]),
-            # Tied costs may differ in their last bits; the running maximum keeps them in order.
-            "cost": np.maximum.accumulate(best_costs, axis=1)[rows, places],
-        }
-    )
+
+def found_schema(queries: DataFrame, items: DataFrame) -> str:
+    return f"id {dict(queries.dtypes)['id']}, rank int, neighbour_id {dict(items.dtypes)['id']}, cost double"
 
 
-def _of_cell(numbers: np.ndarray) -> Column:
-    return literal_array(numbers.astype(np.int64), "bigint")[F.col("cell")]
+def merge_tiles(found: DataFrame, k: int, by: Keys = ("id",)) -> DataFrame:
+    """Each query's k best among the rows of all its tiles."""
+    best = top_k_per_group(found, by, [F.rint(F.col("cost") * 10**DECIMALS), "neighbour_id"], k)
+    return best.withColumn("cost", F.max("cost").over(Window.partitionBy(*by).orderBy("rank")))
 
 
-class TileSearch(NamedTuple):
-    """A cell's items are cut by hash into parts and its visitors into shards; a tile is one part with one shard."""
+def with_bounds(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add `bound`, the query's k-th cost so far, which is null while it has fewer."""
+    return queries.join(found.where(F.col("rank") == k).selectExpr("id", "cost AS bound"), "id", "left")
 
-    k: int
-    metric: Metric
-    exclude: DataFrame | None
-    exclude_self: bool
-    tile_rows: int
 
-    def _parts_and_shards(self, visits: DataFrame, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per cell, enough of each to bound a tile's memory and to give every core some of the work."""
-        visitors = np.zeros(len(sizes))
-        for cell, count in visits.groupBy("cell").count().collect():
-            visitors[cell] = count
-        parts = np.ceil(sizes / self.tile_rows).clip(1)
-        costs_per_tile = max(_FEWEST_COSTS_PER_TILE, visitors @ sizes / parallelism(visits.sparkSession))
-        shards = np.maximum(visitors / TILE_ROWS, visitors * sizes / parts / costs_per_tile)
-        return parts, np.ceil(shards).clip(1)
+class Tiles(NamedTuple):
+    """A cell's items are cut by hash into parts and its visitors into shards; a tile is one part with one shard.
 
-    def run(self, queries: DataFrame, items: DataFrame, sizes: np.ndarray) -> DataFrame:
-        """The best k of every tile in each query's `cells`. Items have their `cell`, and `sizes` counts them."""
-        visits = queries.withColumn("cell", F.explode("cells")).drop("cells")
-        parts, shards = self._parts_and_shards(visits, sizes)
-        items = items.withColumn("part", uniform_index(_of_cell(parts), "part", "id"))
-        visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), _of_cell(parts - 1))))
+    `work` turns a tile's queries and items into rows of `schema`. With `exclude`, a table of (id, neighbour_id), a
+    query has an array of the tile's `excluded` items.
+    """
+
+    work: Callable[[pa.Table, pa.Table], pa.Table]
+    schema: str | StructType
+    exclude: DataFrame | None = None
+    part_rows: int = TILE_ROWS
+
+    def against_all(self, queries: DataFrame, items: DataFrame, n_queries: int, n_items: int) -> DataFrame:
+        """All queries visit one cell of all items."""
+        cores, parts = parallelism(queries.sparkSession), max(1, math.ceil(n_items / self.part_rows))
+        worthwhile = min(cores, n_queries * n_items / _FEWEST_COSTS_PER_TILE) / parts
+        shards = math.ceil(max(1, n_queries / TILE_ROWS, worthwhile))
+        plan = {"cell": F.lit(0), "parts": F.lit(parts), "shards": F.lit(shards)}
+        sides = self._cut(queries.withColumns(plan), items.withColumns(plan))
+        numbered = (side.withColumn("tile", F.col("part") * shards + F.col("shard")) for side in sides)
+        return self.in_buckets(*numbered, tasks=min(parts * shards, 4 * cores))
+
+    def in_cells(self, visits: DataFrame, items: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Visits and items each have a `cell`, and `sizes` has every cell's `size`."""
+        parts = F.ceil(F.col("size") / self.part_rows)
+        shards = F.ceil(F.col("count") * F.greatest(F.lit(1 / TILE_ROWS), F.col("size") / parts / _MOST_COSTS_PER_TILE))
+        visited = visits.groupBy("cell").count().join(sizes, "cell")
+        plan = stage(visited.select("cell", parts.alias("parts"), shards.alias("shards")))
+        sides = self._cut(visits.join(plan, "cell"), items.join(plan, "cell"))
+        named = (side.withColumn("tile", F.array("cell", "part", "shard")) for side in sides)
+        return self._meet(*(side.repartition(parallelism(items.sparkSession), "tile") for side in named))
+
+    def in_buckets(self, visits: DataFrame, items: DataFrame, tasks: int) -> DataFrame:
+        """Visits and items each have a `tile` number. The caller must keep the tiles small."""
+        sides = (side.withColumn("tile", F.col("tile").cast("int")) for side in (visits, items))
+        return self._meet(*(side.repartitionById(tasks, "tile") for side in sides))
+
+    def _cut(self, visits: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+        items = items.withColumn("part", uniform_index(F.col("parts"), "part", "id"))
+        visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         if self.exclude is not None:
             # A query carries only the exclusions that lie in the tile, so even a huge history fits.
             located = self.exclude.join(items.selectExpr("id AS neighbour_id", "cell", "part"), "neighbour_id")
             per_tile = located.groupBy("id", "cell", "part").agg(F.collect_set("neighbour_id").alias("excluded"))
             visits = visits.join(per_tile, ["id", "cell", "part"], "left")
-        visits = visits.withColumn("shard", uniform_index(_of_cell(shards), "shard", "id"))
-        items = items.withColumn("shard", F.explode(F.sequence(F.lit(0), _of_cell(shards - 1))))
-
-        tiles = parts * shards
-        number = _of_cell(tiles.cumsum() - tiles) + F.col("part") * _of_cell(shards) + F.col("shard")
-        tasks = min(int(tiles.sum()), 4 * parallelism(queries.sparkSession))
-        return self._best_per_tile(visits, items, number, tasks)
-
-    def run_in_buckets(self, queries: DataFrame, items: DataFrame, buckets: Column) -> DataFrame:
-        """The best k of every bucket in a query's array of `buckets`. The caller must keep buckets small."""
-        return self._best_per_tile(queries, items, F.explode(buckets), parallelism(queries.sparkSession))
-
-    def _best_per_tile(self, queries: DataFrame, items: DataFrame, tile: Column, tasks: int) -> DataFrame:
-        settings = self.k, self.metric, self.exclude_self
+        visits = visits.withColumn("shard", uniform_index(F.col("shards"), "shard", "id"))
+        return visits, items.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
 
-        def search_tile(its_queries: pa.Table, its_items: pa.Table) -> pa.Table:
-            return _best_in_tile(its_queries, its_items, *settings)
+    def _meet(self, visits: DataFrame, items: DataFrame) -> DataFrame:
+        work = self.work
 
-        def by_tile(side: DataFrame) -> GroupedData:
-            # Fresh column identities let the two sides come from the same table.
-            numbered = side.toDF(*side.columns).withColumn("tile", tile).withColumn("tile", F.col("tile").cast("int"))
-            return numbered.repartitionById(tasks, "tile").groupBy("tile")
+        def search_tile(its_visits: pa.Table, its_items: pa.Table) -> pa.Table:
+            return work(its_visits, its_items)
 
-        schema = f"id {dict(queries.dtypes)['id']}, rank int, neighbour_id {dict(items.dtypes)['id']}, cost double"
-        return by_tile(queries).cogroup(by_tile(items)).applyInArrow(search_tile, schema)
+        # Fresh column identities let the two sides come from the same table.
+        by_tile = (side.toDF(*side.columns).groupBy("tile") for side in (visits, items))
+        return next(by_tile).cogroup(next(by_tile)).applyInArrow(search_tile, self.schema)
