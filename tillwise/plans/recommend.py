@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.models.embeddings import LOSSES
+from tillwise.models.cell_training import LOSSES
 from tillwise.models.trees import rmse
 from tillwise.operators.ordered import collect_sequences, index_ids
 from tillwise.operators.relational import union_tagged
 from tillwise.operators.sampling import random_label
 from tillwise.recommend import baselines, content, contrastive, convolution, factorisation, jobs, social
 from tillwise.recommend.evaluation import list_metrics, mean_metrics, publish_lists
+from tillwise.recommend.lightgcn import lightgcn
 from tillwise.session import concurrently
 from tillwise.sources.files import publish, report
 from tillwise.sources.storage import checkpoint, scratch_folder
@@ -177,7 +178,7 @@ def graph_convolution_recommender(spark: SparkSession, data_dir: str, output: st
     output = output or scratch_folder(spark, "lightgcn")
 
     def recommend(training: DataFrame) -> DataFrame:
-        factors, passes = convolution.lightgcn(training)
+        factors, passes = lightgcn(training)
         report(spark, passes, f"{output}/passes")
         return factors.recommend(training)
 

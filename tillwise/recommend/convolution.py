@@ -4,20 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.experiments.significance import mann_whitney
-from tillwise.functions.columns import clamp, or_zero, sigmoid, softplus, stacked, total
-from tillwise.functions.hashing import uniform_vector
+from tillwise.functions.columns import clamp, softplus, stacked, total
 from tillwise.functions.vectors import dot, vector_mean
-from tillwise.models.embeddings import node_of, vectors_of
 from tillwise.models.trees import fit_regressor, random_forest
-from tillwise.operators.relational import attach, union_all, with_group_facts
+from tillwise.operators.relational import attach, with_group_facts
 from tillwise.recommend.algebra import SparseMatrix
-from tillwise.recommend.baselines import negative_samples
-from tillwise.recommend.factorisation import Factors
-from tillwise.recommend.social import degrees, symmetrize_edges
-from tillwise.session import parallelism, together
-from tillwise.sources.storage import checkpoint, stage
-
-_PASSES_PER_DRAW = 8
+from tillwise.recommend.social import degrees
+from tillwise.sources.storage import checkpoint
 
 
 def normalised_edges(links: DataFrame) -> SparseMatrix:
@@ -48,113 +41,15 @@ def score_triples(triples: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _ranking_loss() -> Column:
-    return F.avg(softplus(F.col("unplayed_score") - F.col("played_score")))
-
-
 def bpr_metrics(scored: DataFrame, by: str) -> DataFrame:
     """Per group of scored triples: the mean `ranking_loss`, and the `roc_auc` of played against unplayed scores."""
-    losses = scored.groupBy(by).agg(_ranking_loss().alias("ranking_loss"))
+    loss = softplus(F.col("unplayed_score") - F.col("played_score"))
+    losses = scored.groupBy(by).agg(F.avg(loss).alias("ranking_loss"))
     classes = scored.select(by, stacked("pilot", "score", {True: "played_score", False: "unplayed_score"}))
     auc = F.col("u_pilot") / F.col("n_pilot") / F.col("n_control")
     return losses.join(mann_whitney(classes, "score", [by]).select(by, auc.alias("roc_auc")), by)
 
 
-def _loss_gradient(scored: DataFrame, final: DataFrame, nodes: int, dimension: int) -> DataFrame:
-    """The BPR gradient by the final embeddings, which is itself a weighted neighbour sum over the triples."""
-    error = sigmoid(F.col("unplayed_score") - F.col("played_score"))
-    terms = [
-        F.struct(F.col(source).alias("src"), F.col(target).alias("dst"), (sign * error).alias("weight"))
-        for item, sign in (("played", -1), ("unplayed", 1))
-        for source, target in (("user", item), (item, "user"))
-    ]
-    return checkpoint(SparseMatrix(scored.select(F.inline(F.array(*terms))), nodes).times(final, dimension))
-
-
-def _adam_step(state: DataFrame, gradient: DataFrame, step: int, rate: float, penalty: float) -> DataFrame:
-    """Adam with one second moment per node. A node's penalty counts once for each of its edges."""
-    decay = penalty * F.col("degree")
-    slope = F.zip_with(F.coalesce("slope", F.array()), "vec", lambda g, x: F.coalesce(g, F.lit(0.0)) + decay * x)
-    moments = {
-        "momentum": F.zip_with("momentum", "slope", lambda m, g: 0.9 * m + 0.1 * g),
-        "energy": 0.999 * F.col("energy") + 0.001 * dot("slope", "slope") / F.size("slope"),
-    }
-    size = rate / (1 - 0.9**step) / (F.sqrt(F.col("energy") / (1 - 0.999**step)) + 1e-12)
-    moved = (
-        state.join(gradient.withColumnRenamed("vec", "slope"), "id", "left")
-        .withColumn("slope", slope)
-        .withColumns(moments)
-    )
-    return checkpoint(moved.withColumn("vec", F.zip_with("vec", "momentum", lambda x, m: x - size * m)).drop("slope"))
-
-
-def _has_converged(losses: list[float], tolerance: float) -> bool:
-    """Whether the last gain is a small share of the loss. The first gains are small too, but they are growing."""
-    return len(losses) >= 3 and losses[-2] - losses[-1] <= min(tolerance * losses[-2], losses[-3] - losses[-2])
-
-
-def lightgcn(
-    interactions: DataFrame,
-    dimension: int = 100,
-    layers: int = 2,
-    passes: int = 50,
-    tolerance: float = 0.03,
-    rate: float = 0.1,
-    penalty: float = 1e-4,
-    seed: int = 0,
-) -> tuple[Factors, list[dict]]:
-    """LightGCN (He et al. 2020), and each pass's ranking loss, squared penalty and ROC AUC.
-
-    A pass is one full-batch step with a fresh negative per pair. Propagation is linear and symmetric, so the
-    backward pass is the same propagation applied to the gradients. Training ends before `passes` once the loss's
-    gain per pass is shrinking and at most the share `tolerance` of the loss.
-    """
-    spark = interactions.sparkSession
-    user = node_of("user", "user_id")
-    item = node_of("item", "item_id")
-    links = checkpoint(symmetrize_edges(interactions.select(user.alias("uid"), item.alias("friend_uid"))))
-
-    def sample_triples(done: int = 0) -> DataFrame:
-        nodes = user.alias("user"), item.alias("played"), node_of("item", "negative_id").alias("unplayed")
-        negatives = negative_samples(interactions, _PASSES_PER_DRAW, seed=f"{seed}:{done}")
-        drawn = negatives.select((F.col("draw_no") + done).alias("pass"), *nodes)
-        return checkpoint(drawn.repartitionByRange(parallelism(spark), "user", "played"))
-
-    edges, triples = together(spark, lambda: normalised_edges(links), sample_triples)
-    start = {
-        "vec": uniform_vector(dimension, 0.02, f"{seed}:base", "id"),
-        "momentum": F.array_repeat(F.lit(0.0), dimension),
-    }
-    state = checkpoint(degrees(links).withColumnRenamed("uid", "id").withColumns({**start, "energy": F.lit(0.0)}))
-
-    def final_embeddings(base: DataFrame) -> DataFrame:
-        return stage(
-            propagate_embeddings(edges, base, dimension, layers).withColumn("vec", F.col("vec").cast("array<float>"))
-        )
-
-    scores, penalties, losses = [], [], []
-    for step in range(1, passes + 1):
-        final = final_embeddings(state)
-        scores.append(checkpoint(score_triples(triples.where(F.col("pass") == step), final)))
-        squares = penalty * F.sum(F.col("degree") * dot("vec", "vec")) / F.sum("degree")
-        penalties.append(state.agg(F.lit(step).alias("pass"), squares.alias("squared_penalty")))
-        by_final = _loss_gradient(scores[-1], final, edges.sources, dimension)
-        gradient = propagate_embeddings(edges, by_final, dimension, layers)
-        state = _adam_step(state, gradient, step, rate, penalty)
-        losses.append(scores[-1].agg(or_zero(_ranking_loss())).first()[0])
-        if _has_converged(losses, tolerance):
-            break
-        if step % _PASSES_PER_DRAW == 0:
-            triples = sample_triples(step)
-
-    def history() -> list[dict]:
-        rows = bpr_metrics(union_all(scores), "pass").join(union_all(penalties), "pass").collect()
-        return [row.asDict() for row in sorted(rows)]
-
-    final, figures = together(spark, lambda: final_embeddings(state).withColumnRenamed("id", "node"), history)
-    return Factors(*(vectors_of(final, interactions, side, f"{side}_id") for side in ("user", "item"))), figures
-
-
 def neighbourhood_features(
     edges: DataFrame, features: dict[str, DataFrame], sides: tuple[str, str], dimension: int
 ) -> tuple[DataFrame, list[str]]:
