@@ -1,10 +1,13 @@
+from functools import reduce
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillwise.models.network import Network, list_gradient
-from tillwise.ranking import lambdamart, listnet, metrics, pairwise
+from tillwise.models.network import Network, list_gradient, train_network
+from tillwise.ranking import lambdamart, listnet, metrics, packs, pairwise
+from tillwise.ranking.binned_trees import BinnedTree, grow_tree
 
 DOCS = "query_id bigint, doc_id bigint, label int, score double"
 
@@ -119,3 +122,45 @@ def test_the_blocks_of_a_long_query_add_up_to_its_full_softmax_gradient(table):
         return list_gradient(weights, 4, its_features, its_labels, block.rest)
 
     assert len(blocks) == 5 and sum(map(gradient, blocks)) == pytest.approx(list_gradient(weights, 4, x, labels))
+
+
+def test_a_network_is_the_same_under_any_partitioning(table):
+    random = np.random.default_rng(4)
+    rows = [(i // 8, i, int(random.integers(3)), random.normal(size=3).tolist()) for i in range(400)]
+    blocks = listnet.query_blocks(table(rows, "query_id bigint, doc_id bigint, label int, features array<double>"))
+    start = Network.untrained(3, 4)
+    one, many = (next(train_network(start, blocks.repartition(n), ["query_id"], 1, 0.05, steps=3)) for n in (1, 20))
+    assert one.weights == pytest.approx(many.weights, abs=1e-8) and one.weights != start.weights
+
+
+@pytest.mark.parametrize("pack_docs", [1024, 40])
+def test_packed_gradients_equal_lambda_gradients_across_a_save_of_the_scores(table, monkeypatch, pack_docs):
+    monkeypatch.setattr(packs, "_TREES_PER_SAVE", 2)
+    random = np.random.default_rng(5)
+    bins = np.column_stack([random.integers(4, size=250), np.arange(250)]).astype(np.uint8)
+    trees = [BinnedTree(np.zeros(2, int), np.full(2, cut), random.normal(size=2)) for cut in range(3)]
+    scores = sum(tree.predict(bins) for tree in trees)
+    rows = [(min(i // 7, 20), i, int(random.integers(3)) * (i > 6), bytes(bins[i]), scores[i]) for i in range(250)]
+    docs = table(rows, "query_id bigint, doc_id bigint, label int, bins binary, score double")
+
+    examples = reduce(packs.QueryPacks.with_tree, trees, packs.QueryPacks.of(docs, 2, pack_docs)).examples(1.0, 1)
+    found = [pair for row in examples.collect() for pair in zip(row.bins[1::2], (-np.frombuffer(row.targets)).tolist())]
+    assert_same_rows(pairwise.lambda_gradients(docs).select("doc_id", "gradient"), found)
+    assert ("Exchange" in examples._jdf.queryExecution().executedPlan().toString()) == (pack_docs == 40)
+
+
+def test_a_tree_from_subtracted_histograms_equals_a_plain_greedy_one(table):
+    random = np.random.default_rng(6)
+    bins, targets = random.integers(32, size=(300, 3), dtype=np.uint8), random.normal(size=300)
+
+    def greedy(rows: np.ndarray, depth: int) -> np.ndarray:
+        sides = [[rows & (bins[:, f] <= cut), rows & (bins[:, f] > cut)] for f in (0, 2) for cut in range(31)]
+        allowed = [two for two in sides if depth and min(map(sum, two)) >= 20]
+        if not allowed:
+            return rows * targets[rows].mean()
+        best = max(allowed, key=lambda two: sum(targets[side].sum() ** 2 / side.sum() for side in two))
+        return sum(greedy(side, depth - 1) for side in best)
+
+    chunks = [(bins[i::4].tobytes(), targets[i::4].tobytes()) for i in range(4)]
+    tree = grow_tree(table(chunks, "bins binary, targets binary"), 4, np.array([True, False, True]), 4, 20, 0.5)
+    assert tree.predict(bins) == pytest.approx(0.5 * greedy(np.ones(300, bool), 4))

@@ -1,30 +1,26 @@
 """LambdaMART (Burges 2010): regression trees boosted on NDCG-weighted pairwise gradients.
 
-Features are binned once, to a byte each. A tree grows level by level from histograms of the gradients, whose size
-depends on the model's settings and not on the data.
+Features are binned to a byte each and laid out once as `QueryPacks`. A tree then costs one scan of them and a few of
+its cached sample; no feature is shuffled or written again.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
-from tillwise.functions.hashing import uniform
 from tillwise.functions.vectors import from_matrix, to_matrix
 from tillwise.models.saving import Fitted
 from tillwise.models.trees import HeapTrees, bin_edges, descend
 from tillwise.operators.ordered import top_k_per_group
-from tillwise.operators.totals import array_total
+from tillwise.ranking.binned_trees import BINS, binned, grow_tree, on_values
 from tillwise.ranking.metrics import discount, gain, ideal_dcg
-from tillwise.ranking.pairwise import current_gradients, prepare_gradients
+from tillwise.ranking.packs import QueryPacks
 from tillwise.ranking.scaling import scale_within_group
 from tillwise.session import parallelism
-from tillwise.sources.storage import checkpoint, stage
-
-BINS = 32
 
 
 @dataclass(frozen=True)
@@ -37,67 +33,6 @@ class LambdaMart(Fitted):
         return scaled.withColumn("score", self.trees.total("features"))
 
 
-def _binned(edges: np.ndarray) -> Column:
-    @F.arrow_udf("binary")
-    def feature_bins(rows: pa.Array) -> pa.Array:
-        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, to_matrix(rows).T)]).astype(np.uint8)
-        return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
-
-    return feature_bins("features")
-
-
-def _bin_matrix(rows: pa.Array, width: int) -> np.ndarray:
-    fixed = rows.cast(pa.binary(width))
-    return np.frombuffer(fixed.buffers()[1], np.uint8, len(rows) * width, fixed.offset * width).reshape(-1, width)
-
-
-class _BinnedTree:
-    """One of the `HeapTrees` while it grows; its thresholds are bin numbers, and the last bin means no split."""
-
-    def __init__(self, depth: int, width: int):
-        self.depth, self.width = depth, width
-        self.feature, self.cut, self.leaf = np.zeros(2**depth, int), np.full(2**depth, BINS - 1), np.zeros(2**depth)
-
-    def _histogram(self, rows: DataFrame, level: int) -> np.ndarray:
-        """Row counts and target totals by node, feature and bin."""
-        shape = 2, 2**level, self.width, BINS
-
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            bins = _bin_matrix(batch["bins"], self.width)
-            node = descend(bins, self.feature, self.cut, level)
-            cells = ((node[:, None] * self.width + np.arange(self.width)) * BINS + bins).ravel()
-            weights = None, batch["target"].to_numpy().repeat(self.width)
-            return np.reshape([np.bincount(cells, weight, np.prod(shape[1:])) for weight in weights], shape)
-
-        return array_total(rows, of_batch, shape)
-
-    def grow(self, rows: DataFrame, offered: np.ndarray, min_leaf: int, rate: float) -> None:
-        """Split each node where the squared error falls most, among the `offered` features."""
-        for level in range(self.depth):
-            left = self._histogram(rows, level).cumsum(axis=-1)
-            counts, totals = np.stack([left, left[..., -1:] - left], axis=-1)
-            means = totals / np.maximum(counts, 1)
-            explained = (means * totals).sum(axis=-1)
-            allowed = offered[:, None] & (counts >= min_leaf).all(axis=-1)
-            # Rounding lets equal gains tie in whatever order the partitions were added.
-            gains = np.where(allowed, explained - explained[..., -1:], 0).round(10).reshape(2**level, -1)
-            feature, cut = np.divmod(np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), BINS - 1), BINS)
-            nodes = slice(2**level, 2 ** (level + 1))
-            self.feature[nodes], self.cut[nodes] = feature, cut
-            self.leaf = rate * means[np.arange(2**level), feature, cut].ravel()
-
-    def prediction(self) -> Column:
-        @F.arrow_udf("double")
-        def leaf_value(rows: pa.Array) -> pa.Array:
-            return pa.array(self.leaf[descend(_bin_matrix(rows, self.width), self.feature, self.cut, self.depth)])
-
-        return leaf_value("bins")
-
-    def on_values(self, edges: np.ndarray) -> HeapTrees:
-        thresholds = np.pad(edges, ((0, 0), (0, 1)), constant_values=np.inf)[self.feature, self.cut]
-        return HeapTrees([self.feature.tolist()], [thresholds.tolist()], [self.leaf.tolist()])
-
-
 def _ndcg_of_prefixes(docs: DataFrame, trees: HeapTrees, depth: int, k: int = 10) -> list[float]:
     """The mean NDCG@k after each tree, from one pass over the documents."""
     arrays = [tuple(map(np.array, tree)) for tree in zip(trees.feature, trees.threshold, trees.leaf)]
@@ -137,18 +72,15 @@ def fit_lambdamart(
     edges = bin_edges(train, "features", BINS)
     # The margin keeps values together that differ only in the last bits of their scaling.
     edges = edges + 1e-9 if len(edges) else np.zeros((dimension, BINS - 1))
-    binned = train.select("query_id", "doc_id", "label", _binned(edges).alias("bins"), F.lit(0.0).alias("score"))
-    prepared = prepare_gradients(binned)
-    # Long queries need self-joins, whose size estimates would compound from tree to tree without a written table.
-    keep = stage if prepared.has_long_queries else checkpoint
-    draws, grown = np.random.default_rng(seed), []
-    for number in range(trees):
-        graded = keep(current_gradients(prepared))
-        rows = graded.where(uniform(f"{seed}:{number}", "doc_id") < row_share).selectExpr("bins", "-gradient AS target")
-        tree = _BinnedTree(depth, dimension)
-        tree.grow(rows, draws.permutation(dimension) < max(1, int(feature_share * dimension)), min_leaf, rate)
-        grown.append(tree.on_values(edges))
-        rescored = graded.select(*prepared.docs.columns).withColumn("score", F.col("score") + tree.prediction())
-        prepared = prepared._replace(docs=rescored)
+    docs = train.select("query_id", "doc_id", "label", binned("features", edges).alias("bins"))
+    packs, draws, grown = QueryPacks.of(docs, dimension), np.random.default_rng(seed), []
+    for _ in range(trees):
+        # A lost part of the cache is computed again from the packs.
+        examples = packs.examples(row_share, 2 * int(draws.integers(2**63)) + 1).persist()
+        offered = draws.permutation(dimension) < max(1, int(feature_share * dimension))
+        tree = grow_tree(examples, packs.buckets, offered, depth, min_leaf, rate)
+        examples.unpersist()
+        packs = packs.with_tree(tree)
+        grown.append(on_values(tree, edges))
     history = _ndcg_of_prefixes(valid, HeapTrees.together(grown), depth)
     return LambdaMart(dimension, HeapTrees.together(grown[: np.argmax(history) + 1])), history

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.hashing import uniform_index
-from tillwise.models.network import Network
+from tillwise.models.network import Network, train_network
 from tillwise.models.saving import Fitted
 from tillwise.operators.relational import with_group_facts
-from tillwise.operators.sampling import training_layout
 from tillwise.ranking.metrics import mean_ndcg
 from tillwise.ranking.scaling import scale_within_group
+from tillwise.session import concurrently
 from tillwise.sources.storage import checkpoint
 
 # A longer query is held as blocks of about this size, which share one softmax.
@@ -58,18 +58,22 @@ def fit_listnet(
     dimension: int,
     hidden: int = 30,
     passes: int = 5,
-    rate: float = 0.01,
+    steps: int = 5,
+    rate: float = 0.05,
     seed: int = 0,
 ) -> tuple[ListNet, list[float | None]]:
-    """The ranker, and the mean NDCG@10 of `valid` after each pass. Features must be scaled within queries."""
-    count = train.count()
-    blocks = checkpoint(training_layout(query_blocks(train), _BLOCK, count))
-    has_long_queries = not blocks.where("is_long").isEmpty()
-
-    network = Network.untrained(dimension, hidden, seed)
-    history = []
-    for done in range(passes):
-        lists = training_layout(with_rest_of_query(blocks, network), _BLOCK, count) if has_long_queries else blocks
-        network = network.after_pass(lists, rate / (1 + done))
-        history.append(mean_ndcg(valid.withColumn("score", network.score("features"))))
-    return ListNet(dimension, network), history
+    """The ranker, and the mean NDCG@10 of `valid` after each pass of `steps` batches of whole queries.
+
+    Features must be scaled within queries.
+    """
+    blocks = checkpoint(query_blocks(train))
+
+    def complete(batch: DataFrame, network: Network) -> DataFrame:
+        return batch if batch.where("is_long").isEmpty() else checkpoint(with_rest_of_query(batch, network))
+
+    def quality(network: Network) -> float | None:
+        return mean_ndcg(valid.withColumn("score", network.score("features")))
+
+    start, is_plain = Network.untrained(dimension, hidden, seed), blocks.where("is_long").isEmpty()
+    networks = list(train_network(start, blocks, ["query_id"], passes, rate, steps, None if is_plain else complete))
+    return ListNet(dimension, networks[-1]), concurrently(train.sparkSession, quality, networks)
