@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.experiments.metrics import before, during, period_totals
 from tillwise.experiments.significance import Z_95, Sample, side_by_side, t_test, welch_dof
+from tillwise.experiments.sweep import equations_by_period, steady_stretches, totals_at
 from tillwise.functions.columns import lookup, or_zero, varies
 from tillwise.functions.distributions import student_p
 from tillwise.functions.hashing import Seed
@@ -22,9 +23,8 @@ from tillwise.models.ridge import (
     solve_ridge,
 )
 from tillwise.operators.ordered import row_numbers
-from tillwise.operators.relational import Keys, attach, build_side, named, numbered, with_group_facts
+from tillwise.operators.relational import Keys, attach, named, with_group_facts
 from tillwise.operators.sampling import random_label
-from tillwise.session import parallelism
 from tillwise.sources.storage import checkpoint
 
 _HABIT_DAYS = 91
@@ -87,38 +87,40 @@ def cuped_predicted(
     return _cuped_by_models(df, fit_ridge(training, features, value, by, penalty), features, value, by)
 
 
+def _remainder(whole: Column, part: Column) -> Column:
+    """The difference of two sums, 0 where it is only their rounding."""
+    rest = whole - or_zero(part)
+    return F.when(F.abs(rest) > 1e-13 * F.abs(whole), rest).otherwise(0.0)
+
+
 def spend_with_predicted_covariate(enrolled: DataFrame, shoppers: DataFrame, receipts: DataFrame) -> DataFrame:
     """Members' `spend`, adjusted by what their profile and earlier purchases predict for the period.
 
     Each experiment's model learns from all shoppers who are not its members. Their normal equations are those of all
-    shoppers in the period, which simultaneous experiments share, less those of the members.
+    shoppers in the period, which one sweep gives for all periods, less those of the members.
     """
     experiment, period = ["experiment_id"], ["start_day", "n_offer_days"]
     calendar = enrolled.groupBy(*experiment).agg(F.min(F.struct(*period)).alias("period"))
     calendar = checkpoint(calendar.select(*experiment, "period.*"))
-    spans = checkpoint(row_numbers(calendar.select(*period).distinct(), [], period, "number"))
-    count = spans.count()
-    spread = shoppers.select("customer_id").repartition(parallelism(shoppers.sparkSession), "customer_id")
-    everyone = numbered(spread, "number", count).join(build_side(spans, count, 64), "number").drop("number")
+    spans = checkpoint(row_numbers(calendar.select(*period).distinct(), [], period[::-1], "number"))
+    numbers = calendar.join(spans, period).select(*experiment, "number")
 
     start = F.col("start_day")
-    periods = {"": during(), "recent_": before(), "usual_": (start - _HABIT_DAYS, start)}
+    windows = {"": during(), "recent_": before(), "usual_": (start - _HABIT_DAYS, start)}
     measures = {"spend": F.sum("purchase_sum"), "purchases": F.count("*")}
-    totals = period_totals(enrolled.unionByName(everyone, allowMissingColumns=True), receipts, measures, periods)
+    stretches = checkpoint(steady_stretches(receipts, spans, measures, windows))
     age = F.when(F.col("age").between(1, 110), F.col("age"))
     profiles = shoppers.select("customer_id", "gender", age.alias("age"), age.isNotNull().cast("int").alias("has_age"))
-    units = checkpoint(totals.join(profiles, "customer_id", "left"))
 
     features = ["gender", "age", "has_age", "recent_spend", "recent_purchases", "usual_spend", "usual_purchases"]
-    is_member = F.col("pilot").isNotNull()
-    shopped = units.where(~is_member).drop(*experiment)
-    members = enrolled.select(*experiment, "customer_id").join(calendar, experiment)
-    inside = normal_equations(members.join(shopped, ["customer_id", *period]), features, "spend", experiment)
-    both = calendar.join(normal_equations(shopped, features, "spend", period), period)
+    members = attach(enrolled.select(*experiment, "customer_id"), numbers, experiment).join(profiles, "customer_id")
+    inside = normal_equations(totals_at(members, stretches), features, "spend", experiment)
+    both = numbers.join(equations_by_period(profiles, stretches, spans, features, "spend"), "number")
     both = both.join(inside.toDF(*experiment, "inside"), experiment, "left")
-    outside = both.select(*experiment, F.zip_with("gram", "inside", lambda a, b: a - or_zero(b)).alias("gram"))
+    outside = both.select(*experiment, F.zip_with("gram", "inside", _remainder).alias("gram"))
     models = solve_groups(outside.where(F.col("gram")[0] > 0))
-    return _cuped_by_models(units.where(is_member), models, features, "spend", experiment)
+    units = period_totals(enrolled, receipts, measures, windows).join(profiles, "customer_id", "left")
+    return _cuped_by_models(units, models, features, "spend", experiment)
 
 
 def with_t_stat(df: DataFrame, value: str, by: Keys = ()) -> DataFrame:
