@@ -1,25 +1,25 @@
-"""Records and links from stored HTML pages."""
+"""Records and links from stored HTML pages.
+
+`markup.parsed` flattens a page into an array of its elements. A selector becomes a column expression over that array,
+which narrows a list of places step by step, so matching runs in the JVM and needs no shuffle.
+"""
 
 import re
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections.abc import Mapping
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import all_of
+from tillwise.operators.relational import free_name
 from tillwise.session import parallelism
 from tillwise.sources.files import publish
+from tillwise.sources.markup import parsed
 
 SITE_RELATIVE = r"^/(?!/)"
 _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*"
-# HTML elements that never have content or an end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements that hold their own list items.
-_LIST_TAGS = frozenset("menu nav ol ul".split())
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _FIRST = ":first"
 
 
@@ -30,136 +30,72 @@ class Each(NamedTuple):
     fields: Mapping[str, str]
 
 
-class _Selector(NamedTuple):
-    """Steps from an outer scope to the wanted element, each a set of marks; an attribute; a sub-record's fields."""
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
-    steps: tuple[frozenset[str], ...]
-    attribute: str
-    fields: tuple["_Selector", ...] = ()
 
-    @classmethod
-    def of(cls, wanted: str | Each) -> "_Selector":
-        if isinstance(wanted, Each):
-            return cls.of(wanted.selector)._replace(fields=tuple(map(cls.of, wanted.fields.values())))
-        path, _, attribute = wanted.partition("@")
-        marks = (re.findall(r":first|[#.]?(?:(?!:first)[^#.])+", step) for step in path.split())
-        steps = tuple(frozenset(mark if mark[0] in "#." else mark.lower() for mark in step) for step in marks)
-        return cls(steps, attribute.lower())
+def _places(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
-class _Match(NamedTuple):
-    href: str
-    pieces: list[str]
-    fields: list["_Search"]
+def _fits(element: Column, step: str) -> Column:
+    """Whether the element has the step's tag, "#id" and every ".class"."""
+    classes = F.split(element.attributes["class"], r"(?U)\s+")
+    tests = {
+        "": lambda name: element.tag == name.lower(),
+        "#": lambda name: element.attributes["id"] == name,
+        ".": lambda name: F.array_contains(classes, name),
+    }
+    return all_of(tests[mark](name) for mark, name in re.findall(r"([#.]?)([^#.]+)", step.replace(_FIRST, "")))
 
-    @property
-    def text(self) -> str:
-        return "".join(self.pieces).strip()
 
-    def as_record(self) -> dict:
-        values = [search.found[0].text if search.found else None for search in self.fields]
-        return {"href": self.href, "text": self.text, "values": values}
+class _Page(NamedTuple):
+    """Expressions over a parsed page. A scope is an ascending array of places in its `elements`."""
 
+    elements: Column
+    text: Column
 
-@dataclass
-class _Search:
-    """One selector's way through the page, or through the element that is open at `depth`."""
+    def everything(self) -> Column:
+        return _places(F.lit(0), F.size(self.elements) - 1)
 
-    selector: _Selector
-    depth: int = -1
-    # The depths of the open elements that match the outer steps.
-    scope: list[int] = field(default_factory=list)
-    spent_steps: set[int] = field(default_factory=set)
-    found: list[_Match] = field(default_factory=list)
+    def inside(self, place: Column) -> Column:
+        return _places(place + 1, self.elements[place].last)
 
-    def enter(self, marks: set[str], depth: int) -> bool:
-        """Note an element that opens, and tell whether it matches the last step."""
-        steps, step = self.selector.steps, len(self.scope)
-        if step in self.spent_steps or not steps[step] <= marks:
-            return False
-        if _FIRST in steps[step]:
-            self.spent_steps.add(step)
-        if step < len(steps) - 1:
-            self.scope.append(depth)
-        return step == len(steps) - 1
+    def inside_any(self, places: Column) -> Column:
+        """What lies in any of these elements, once. One is outermost if all before it have ended where it begins."""
+        ends = F.array_prepend(F.sort_array(F.transform(places, lambda place: self.elements[place].last)), -1)
+        outermost = F.array_compact(F.zip_with(places, ends, lambda place, end: F.when(place > end, place)))
+        return F.flatten(F.transform(outermost, self.inside))
 
+    def narrowed(self, scope: Column, step: str) -> Column:
+        found = F.filter(scope, lambda place: _fits(self.elements[place], step))
+        return F.slice(found, 1, 1) if _FIRST in step else found
 
-class _ElementReader(HTMLParser):
-    """Carries the searches through a page. An unclosed element ends with its parent or with the page.
+    def matches(self, scope: Column, path: str) -> Column:
+        *outer, last = path.split()
+        for step in outer:
+            scope = self.inside_any(self.narrowed(scope, step))
+        return self.narrowed(scope, last)
 
-    As in a browser, a link also ends at the next link, and a list item at the next item of its list.
-    """
+    def text_of(self, place: Column) -> Column:
+        element = self.elements[place]
+        return _trimmed(F.substring(self.text, element.text_start + 1, element.text_bytes).cast("string"))
 
-    def __init__(self, searches: Sequence[_Search]):
-        super().__init__()
-        self.searches = list(searches)
-        self.open_tags: list[str] = []
-        self.open_counts: Counter[str] = Counter()
-        self.gathering: list[tuple[int, list[str]]] = []
-
-    def _in_list_item(self) -> bool:
-        enclosing = (tag for tag in reversed(self.open_tags) if tag == "li" or tag in _LIST_TAGS)
-        return self.open_counts["li"] > 0 and next(enclosing) == "li"
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "a" or (tag == "li" and self._in_list_item()):
-            self.handle_endtag(tag)
-        depth = len(self.open_tags)
-        values = {name: value or "" for name, value in reversed(attrs)}
-        marks = {tag, _FIRST, f"#{values.get('id', '')}", *(f".{name}" for name in values.get("class", "").split())}
-        for search in [search for search in self.searches if search.enter(marks, depth)]:
-            _, attribute, fields = search.selector
-            if attribute and attribute not in values:
-                continue
-            inner = [_Search(selector, depth) for selector in fields]
-            match = _Match(values.get("href", "").strip(), [values[attribute]] if attribute else [], inner)
-            search.found.append(match)
-            self.searches += inner
-            if not attribute and not fields:
-                self.gathering.append((depth, match.pieces))
-        self.open_tags.append(tag)
-        self.open_counts[tag] += 1
-        if tag in _VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        if not self.open_counts[tag]:
-            return
-        closed = None
-        while closed != tag:
-            closed = self.open_tags.pop()
-            self.open_counts[closed] -= 1
-        still_open = len(self.open_tags)
-        self.gathering = [(depth, pieces) for depth, pieces in self.gathering if depth < still_open]
-        self.searches = [search for search in self.searches if search.depth < still_open]
-        for search in self.searches:
-            while search.scope and search.scope[-1] >= still_open:
-                search.scope.pop()
-
-    def handle_data(self, data):
-        if self.gathering and self.open_tags[-1] not in ("script", "style"):
-            for _, pieces in self.gathering:
-                pieces.append(data)
-
-
-def _elements(html: str, selectors: Sequence[_Selector]) -> Column:
-    """The page's matches of one selector after the other, each in document order."""
-
-    def read(page: str | None) -> list[dict]:
-        searches = [_Search(selector) for selector in selectors]
-        reader = _ElementReader(searches)
-        # Browsers take `<![...>` for a comment, whereas the standard parser may raise on it.
-        reader.feed((page or "").replace("<![", "<! ["))
-        # Closing would turn a tag that was cut off into text.
-        if not reader.rawdata.startswith("<"):
-            reader.close()
-        return [{"selector": i, **match.as_record()} for i, search in enumerate(searches) for match in search.found]
-
-    @F.pandas_udf("array<struct<selector: int, href: string, text: string, values: array<string>>>")
-    def page_elements(pages: pd.Series) -> pd.Series:
-        return pages.map(read)
-
-    return page_elements(html)
+    def attribute_of(self, place: Column, name: str) -> Column:
+        return _trimmed(self.elements[place].attributes[name.lower()])
+
+    def values(self, scope: Column, wanted: str | Each) -> Column:
+        """The texts, attribute values or sub-records of all matches in the scope."""
+        if isinstance(wanted, Each):
+            items = self.matches(scope, wanted.selector)
+            return F.transform(items, lambda item: F.struct(*self.fields(self.inside(item), wanted.fields)))
+        path, _, attribute = wanted.partition("@")
+        if not attribute:
+            return F.transform(self.matches(scope, path), self.text_of)
+        return F.array_compact(F.transform(self.matches(scope, path), lambda at: self.attribute_of(at, attribute)))
+
+    def fields(self, scope: Column, selectors: Mapping[str, str]) -> list[Column]:
+        return [F.get(self.values(scope, selector), 0).alias(name) for name, selector in selectors.items()]
 
 
 def extract_html_records(
@@ -176,31 +112,24 @@ def extract_html_records(
     there is none; a list field holds all, as texts or, with `Each`, as sub-records. A step marked ":first" takes only
     the first element that fits it: "nav:first li".
     """
-    list_fields = list_fields or {}
-    selectors = list(dict.fromkeys(map(_Selector.of, ["a", *fields.values(), *list_fields.values()])))
-
-    def matches(wanted: str | Each) -> Column:
-        found = F.filter("_elements", lambda e: e.selector == selectors.index(_Selector.of(wanted)))
-        if not isinstance(wanted, Each):
-            return found["text"]
-        return F.transform(
-            found["values"], lambda values: F.struct(*[values[i].alias(name) for i, name in enumerate(wanted.fields)])
-        )
-
-    links = F.filter("_elements", lambda e: (e.selector == 0) & e.href.rlike(link_pattern))
+    tree = free_name(pages, "_page")
+    page = _Page(F.col(tree).elements, F.col(tree).text)
+    links = F.filter(page.matches(page.everything(), "a"), lambda at: page.attribute_of(at, "href").rlike(link_pattern))
     if link_limit is not None:
         links = F.slice(links, 1, link_limit)
     origin = F.coalesce(F.regexp_extract("url", _ORIGIN, 0), F.lit(""))
-    absolute = F.transform(
-        links, lambda e: F.when(e.href.rlike(SITE_RELATIVE), F.concat(origin, e.href)).otherwise(e.href)
-    )
-    parsed = pages.repartition(parallelism(pages.sparkSession)).withColumn("_elements", _elements("html", selectors))
-    return parsed.select(
+
+    def absolute(place: Column) -> Column:
+        href = page.attribute_of(place, "href")
+        return F.when(href.rlike(SITE_RELATIVE), F.concat(origin, href)).otherwise(href)
+
+    spread = pages.repartition(parallelism(pages.sparkSession))
+    return spread.withColumn(tree, parsed("html")).select(
         *[name for name in pages.columns if name != "html"],
-        *[F.get(matches(selector), 0).alias(name) for name, selector in fields.items()],
-        *[matches(selector).alias(name) for name, selector in list_fields.items()],
-        links["text"].alias("link_texts"),
-        absolute.alias("link_urls"),
+        *page.fields(page.everything(), fields),
+        *[page.values(page.everything(), wanted).alias(name) for name, wanted in (list_fields or {}).items()],
+        F.transform(links, page.text_of).alias("link_texts"),
+        F.transform(links, absolute).alias("link_urls"),
     )
 
 
