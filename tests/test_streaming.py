@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of
 from tillwise.experiments import metrics, sequential
+from tillwise.pricing import offers
 from tillwise.sources.files import write_table
 from tillwise.sources.tables import SCHEMAS
 from tillwise.streaming import bandit_state, dynamic_pricing, offer_history, sequential_test, sinks
@@ -42,29 +43,32 @@ def crash_after_storing(monkeypatch):
     return run
 
 
-def test_upserts_ignore_replays_and_survive_compaction(spark, table, tmp_path):
-    stored = sinks.UpsertTable(spark, str(tmp_path), "id int, v string", ["id"], compact_after=2)
+def test_upserts_replace_rows_by_key_and_ignore_replays(spark, table, tmp_path):
+    stored = sinks.UpsertTable(spark, str(tmp_path), "id int, v string", ["id"], sinks.by_bucket("id"))
     for batch_id, rows in [
         (0, [(1, "a"), (2, "a")]),
         (1, [(2, None)]),
         (1, [(2, "replay")]),
         (2, [(3, "c")]),
         (3, [(1, "d")]),
+        (4, []),
     ]:
         stored.upsert(table(rows, "id int, v string"), batch_id)
     assert rows_of(stored.read()) == [(1, "d"), (3, "c"), (2, None)]
-    assert not any("000000000001-" in file for file in stored.read().inputFiles())
+    assert stored.has(4) and not stored.has(5)
 
 
-def test_compaction_leaves_older_tiers_alone(spark, table, tmp_path):
-    stored, live = sinks.UpsertTable(spark, str(tmp_path), "id int, v int", ["id"], compact_after=2), []
-    for batch_id in range(9):
-        stored.upsert(table([(batch_id, batch_id), (-1, batch_id)], "id int, v int"), batch_id)
-        live.append(sorted({int(file.split("/")[-2][:12]) for file in stored.read().inputFiles()}))
-        if batch_id == 7:
-            assert rows_of(stored.read(among=table([(-1,), (4,), (99,)], "id int"))) == [(-1, 7), (4, 4)]
-    assert live == [[0], [0, 1], [2], [2, 3], [2, 3, 4], [2, 5], [2, 5, 6], [2, 5, 6, 7], [8]]
-    assert rows_of(stored.read()) == [(-1, 8), *zip(range(9), range(9))]
+def test_a_batch_rewrites_only_its_own_weeks_and_counts_only_when_complete(spark, table, tmp_path):
+    schema, weeks = "dates date, id int, v int", [DAY + timedelta(7 * week) for week in range(3)]
+    stored = sinks.UpsertTable(spark, str(tmp_path), schema, ["id"], sinks.by_week("dates"))
+    stored.upsert(table([(weeks[0], 0, 0), (weeks[1], 1, 0), (weeks[1], 2, 0), (None, 3, 0)], schema), 0)
+    stored.upsert(table([(weeks[1], 1, 1), (weeks[2], 4, 1)], schema), 1)
+    write_table(table([(None, 3, 2)], schema), f"{tmp_path}/000000000002-broken/part=undated")
+
+    assert rows_of(stored.read(), "id", "v") == [(0, 0), (1, 1), (2, 0), (3, 0), (4, 1)]
+    batches = {file.split("/")[-2]: int(file.split("/")[-3][:12]) for file in stored.read().inputFiles()}
+    assert batches == {"part=2019-11-25": 0, "part=2019-12-02": 1, "part=2019-12-09": 1, "part=undated": 0}
+    assert rows_of(stored.read(beside=table([(weeks[1] - timedelta(1),)], "dates date")), "id") == [(1,), (2,)]
 
 
 def test_a_backlog_is_spread_over_batches(spark, deliver, tmp_path):
@@ -173,9 +177,9 @@ def test_every_request_is_priced_once(spark, table, deliver, crash_after_storing
 
     first = [(1, DAY, 1, 0), (1, DAY, 1, 0), (2, DAY, 3, None), (3, DAY, 4, 77)]
     crash_after_storing(dynamic_pricing.price_requests, *arrive(first, [(1, 1)]))
-    offers = dynamic_pricing.price_requests(*arrive([first[0], (4, DAY + timedelta(9), 3, 1)], [(2, 0), (99, 1)]))
+    priced = dynamic_pricing.price_requests(*arrive([first[0], (4, DAY + timedelta(9), 3, 1)], [(2, 0), (99, 1)]))
     assert_same_rows(
-        offers.select("tr_id", "offered_price", "bought"),
+        priced.select("tr_id", "offered_price", "bought"),
         [(1, 50.0, 1), (2, 700.0, 0), (3, 75.0, None), (4, 700.0, None)],
     )
     assert rows_of(spark.read.json(f"{state}/prices/*"), "tr_id") == [(1,), (2,), (3,), (4,)]
@@ -194,9 +198,30 @@ def test_a_backlog_gets_the_prices_of_timely_deliveries(spark, table, deliver, t
             asked = deliver(f"{name}-asked", [(day, DAY + timedelta(day), 1, 0)], dynamic_pricing.REQUEST, "json")
             told = deliver(f"{name}-told", [(day, 1)], dynamic_pricing.FEEDBACK, "json")
             if day in running_on:
-                offers = dynamic_pricing.price_requests(spark, asked, told, weeks, state)
-        return rows_of(offers, "tr_id", "offered_price")
+                priced = dynamic_pricing.price_requests(spark, asked, told, weeks, state)
+        return rows_of(priced, "tr_id", "offered_price")
 
     timely = prices("timely", [0, 1, 2])
     assert len({price for _, price in timely}) == 3
     assert_same_rows(prices("backlog", [2]), timely)
+
+
+def test_the_tails_stay_short_and_count_early_late_and_repeated_feedback_once(spark, table, deliver, tmp_path):
+    history = [(100 + day, DAY - timedelta(day), 1, 7, 50.0, 1, 1) for day in range(1, 40)]
+    weeks, state = f"{tmp_path}/weeks", f"{tmp_path}/state"
+    write_table(table(history, SCHEMAS["sku_transactions"]), f"{tmp_path}/history", "csv")
+    write_table(table([(1, 2019, 48, None, None, None, None)], SCHEMAS["sku_weeks"]), weeks, "csv")
+    dynamic_pricing.train_pricing_model(spark, f"{tmp_path}/history", weeks, state)
+    for requests, feedback in [
+        ([(1, DAY, 1, 7), (2, DAY, 1, 7)], [(2, 1), (3, 1)]),
+        ([(3, DAY + timedelta(1), 1, 7)], [(1, 1), (2, 1)]),
+    ]:
+        asked = deliver("requests", requests, dynamic_pricing.REQUEST, "json")
+        told = deliver("feedback", feedback, dynamic_pricing.FEEDBACK, "json")
+        priced = dynamic_pricing.price_requests(spark, asked, told, weeks, state)
+
+    assert rows_of(priced, "tr_id", "bought") == [(1, 1), (2, 1), (3, 1)]
+    tails = sinks.UpsertTable(spark, f"{state}/tails", offers.TOTALS, offers.OWNER, sinks.by_bucket(*offers.OWNER))
+    kept = {"sku": 13, "user_id": 7}
+    expected = [(owner, DAY + timedelta(1 - back), 1 + (back == 1)) for owner in kept for back in range(kept[owner])]
+    assert_same_rows(tails.read().select("owner", "dates", "n"), expected)

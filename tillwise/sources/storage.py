@@ -111,6 +111,18 @@ def complete_versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{marker.getPath().getParent().getName()}" for marker in markers)
 
 
+def newest_partitions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For versions that each hold some partitions of one table: every partition's value, and its newest path."""
+    filesystem, pattern = _resolve(spark, f"{folder}/*/*=*")
+    complete = set(complete_versions(spark, folder))
+    found = sorted(status.getPath().toString().rsplit("/", 2)[1:] for status in filesystem.globStatus(pattern) or [])
+    return {
+        partition.partition("=")[2]: f"{folder}/{version}/{partition}"
+        for version, partition in found
+        if f"{folder}/{version}" in complete
+    }
+
+
 def latest_version(spark: SparkSession, folder: str, what: str = "table") -> str:
     versions = complete_versions(spark, folder)
     if not versions:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.pricing.bandits import is_pull
 from tillwise.sources.storage import checkpoint
-from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, read_inbox, run_stream, stateful_session
+from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, by_bucket, read_inbox, run_stream, stateful_session
 
 FEEDBACK = "tr_id bigint, sku bigint, action_id int, bought int"
 _STATE = (
@@ -32,7 +32,7 @@ def update_bandit_state(
         (1 + wins).alias("posterior_a"),
         (1 + count - wins).alias("posterior_b"),
     )
-    table = UpsertTable(spark, f"{state}/arms", _STATE, ["sku", "action_id"])
+    table = UpsertTable(spark, f"{state}/arms", _STATE, ["sku", "action_id"], by_bucket("sku"))
 
     def store(changed: DataFrame, batch_id: int) -> None:
         # The state store commits only when the batch is computed, so even a replayed batch must be.

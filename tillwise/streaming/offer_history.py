@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources.storage import checkpoint
-from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, read_inbox, run_stream
+from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, by_week, read_inbox, run_stream
 
 RECORD = "tr_id bigint, dates date, sku bigint, user_id bigint, price double, bought int"
 _KEY = ["dates", "sku", "user_id"]
@@ -31,15 +31,14 @@ def update_offer_history(
     spark: SparkSession, inbox: str, state: str, interval: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Upsert JSON records, `max_bytes` a batch, into the history on day, SKU and user. Anonymous ones are left out."""
-    history = UpsertTable(spark, f"{state}/history", _HISTORY, _KEY)
+    history = UpsertTable(spark, f"{state}/history", _HISTORY, _KEY, by_week("dates"))
     sources = {f"{name}_tr_id": F.when(F.col(name).isNotNull(), F.col("tr_id")) for name in _VALUES}
     records = read_inbox(spark, inbox, "json", RECORD, max_bytes).where(F.col("user_id").isNotNull())
     records = records.withColumns(sources).withColumnRenamed("tr_id", "first_tr_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(batch)
-        first_day, last_day = arrived.agg(F.min("dates"), F.max("dates")).first()
-        stored = history.read().where(F.col("dates").between(first_day, last_day)).join(arrived, _KEY, "left_semi")
+        stored = history.read(beside=arrived).join(arrived, _KEY, "left_semi")
         history.upsert(merge_offers(stored.unionByName(arrived)), batch_id)
 
     run_stream(records, upsert, state, interval)

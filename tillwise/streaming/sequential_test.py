@@ -12,7 +12,7 @@ from tillwise.experiments.metrics import members
 from tillwise.experiments.sequential import ARRIVAL_ORDER, UNDECIDED, WaldTest, advance, decisions_for, observations
 from tillwise.sources.storage import checkpoint, complete_versions
 from tillwise.sources.tables import SCHEMAS, read_parquet
-from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, read_inbox, run_stream, write_batch_once
+from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, by_bucket, read_inbox, run_stream, write_batch_once
 
 _EXPERIMENT = ["experiment_id"]
 _PLACE = "struct<transaction_datetime: timestamp_ntz, receipt_id: bigint>"
@@ -63,7 +63,7 @@ def update_sequential_tests(
     """
     test = WaldTest.normal(effect, variance)
     enrolled = members(read_parquet(spark, groups, SCHEMAS["campaigns"]))
-    progress = UpsertTable(spark, f"{state}/decisions", _PROGRESS, _EXPERIMENT)
+    progress = UpsertTable(spark, f"{state}/decisions", _PROGRESS, _EXPERIMENT, by_bucket(*_EXPERIMENT))
     log = f"{state}/observations"
 
     def update(receipts: DataFrame, batch_id: int) -> None:
