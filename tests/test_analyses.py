@@ -220,6 +220,30 @@ def test_the_predicted_covariate_removes_variance(db):
     assert holds(db, "r > 0.25 AND kept < 0.95", figures)
 
 
+@analysis("price_trend_turns")
+def test_every_priced_sku_has_a_trend_that_turns_within_its_history(db):
+    spans = "(SELECT sku, min(dates) AS first, max(dates) AS last FROM sku_transactions WHERE price NOT NULL GROUP BY 1)"
+    fitted = "isfinite(first_slope + last_slope) AND coalesce(bend_date > first AND bend_date < last, true)"
+    assert holds(db, fitted, f"{spans} LEFT JOIN result USING (sku)")
+
+
+@analysis("stored_index_search")
+def test_the_stored_index_finds_true_neighbours_in_a_part_of_its_lists(db):
+    db.execute(f"CREATE TABLE points AS WITH {QUESTIONS}, {MEAN_VECTORS} SELECT question_id, embedding FROM means")
+    db.execute("""CREATE TABLE radii AS SELECT a.question_id, min(list_distance(a.embedding, b.embedding), 10)[10] AS r
+        FROM points a JOIN points b ON a.question_id != b.question_id GROUP BY 1""")
+    found = """(SELECT *, unnest(neighbour_ids) AS id, unnest(distances) AS distance FROM result) f
+        JOIN points a USING (question_id) JOIN radii USING (question_id)
+        JOIN points b ON b.question_id = id JOIN result home ON home.question_id = id"""
+    assert holds(db, "list_unique(neighbour_ids) = 10", "points FULL JOIN result USING (question_id)")
+    assert holds(db, "distances = list_sort(distances) AND NOT list_contains(neighbour_ids, question_id)")
+    assert holds(db, "abs(distance - list_distance(a.embedding, b.embedding)) < 1e-6", found)
+    assert holds(db, "list_contains(f.probed_lists, home.list_id)", found)
+    assert value(db, f"SELECT avg((distance <= r + 1e-9)::int) FROM {found}") >= 0.9
+    read = "(SELECT unnest(probed_lists) AS list_id FROM result) JOIN result USING (list_id)"
+    assert value(db, f"SELECT count(*) FROM {read}") <= 0.25 * value(db, "SELECT count(*) FROM result") ** 2
+
+
 @analysis("proxy_metric_test")
 def test_the_proxy_is_zero_without_receipts_and_grows_with_spend(db):
     assert holds(db, "(predicted_spend = 0) = (week_receipts = 0)")

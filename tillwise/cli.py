@@ -64,10 +64,12 @@ JOBS = {
     "train-ranker": search_jobs.train_ranker,
     "train-language": search_jobs.train_language_model,
     "update-index": search_jobs.update_index,
+    "nearest-questions": search_jobs.nearest_questions,
     "search": search_jobs.answer_queries,
     "promo-report": pricing_jobs.promo_report,
     "competitor-report": pricing_jobs.competitor_report,
     "seasonal-forecast": pricing_jobs.seasonal_forecast_job,
+    "trend-forecast": pricing_jobs.trend_forecast_job,
     "stacked-forecast": pricing_jobs.stacked_forecast_job,
     "recursive-forecast": pricing_jobs.recursive_forecast_job,
     "contextual-bandit": pricing_jobs.contextual_bandit_job,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import nan_to_null
 from tillwise.operators.ordered import forward_fill
 from tillwise.operators.relational import attach
-from tillwise.pricing import analytics, bandits, features, flats
+from tillwise.pricing import analytics, bandits, bending, features, flats, forecast
 from tillwise.sources.files import publish
 from tillwise.sources.storage import scratch_folder
 from tillwise.sources.tables import load
@@ -56,6 +56,14 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.seasonal_profile(_transactions(spark, data_dir), ["sku"], "dates", "price")
 
 
+def price_trend_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's yearly price trend at the start and the end of its history, and when and how far it turned most."""
+    prices = forecast.true_prices(_transactions(spark, data_dir), load(spark, data_dir, "sku_weeks"))
+    without_holidays = prices.withColumn("holiday", F.lit(None).cast("string"))
+    models = bending.fit_bending_trends(without_holidays, ["sku"], "dates", "actual_price")
+    return bending.strongest_bends(models, ["sku"])
+
+
 def price_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's price, or if it has none the SKU's last known one."""
     rows = _transactions(spark, data_dir).select("tr_id", "sku", "dates", "price").distinct()

@@ -1,4 +1,4 @@
-"""SKU price forecasts: seasonal, stacked and recursive."""
+"""SKU price forecasts: seasonal, with a bending trend, stacked and recursive."""
 
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -10,6 +10,7 @@ from tillwise.functions.columns import or_zero, row_max, stacked
 from tillwise.operators.sampling import random_label
 from tillwise.operators.series import fill_days, lag_features, lag_names, split_by_time_quantile
 from tillwise.pricing.analytics import RIVAL_PRICES, per_day, undiscounted, with_week
+from tillwise.pricing.bending import BendingTrend, decompose, fit_bending_trends, with_holiday
 from tillwise.pricing.features import PriceModel, price_regressor, typical_price
 from tillwise.pricing.seasonal import SeasonalModel, seasonal_forecast
 from tillwise.sources.storage import checkpoint
@@ -22,17 +23,46 @@ def _priced_days(transactions: DataFrame, weeks: DataFrame) -> DataFrame:
     return with_week(daily, weeks, "m:1").withColumn("true_price", undiscounted("avg_price"))
 
 
+def true_prices(transactions: DataFrame, weeks: DataFrame) -> DataFrame:
+    """(sku, dates, actual_price): the mean undiscounted price of every day that has one."""
+    return _priced_days(transactions, weeks).select(*SKU_DAY, F.col("true_price").alias("actual_price")).dropna()
+
+
 def forecast_true_prices(
     transactions: DataFrame, weeks: DataFrame, model: SeasonalModel = SeasonalModel()
 ) -> DataFrame:
     """Fit each SKU's undiscounted price on its earliest 70% of days and forecast the rest, with an interval."""
-    days = _priced_days(transactions, weeks).select("sku", "dates", F.col("true_price").alias("actual_price")).dropna()
+    days = true_prices(transactions, weeks)
     forecasts = seasonal_forecast(
         split_by_time_quantile(days, ["sku"], "dates"), ["sku"], "dates", "actual_price", model
     )
     return forecasts.select(*days.columns, F.col("forecast").alias("predicted_price"), "lower_bound", "upper_bound")
 
 
+class TrendForecast(NamedTuple):
+    days: DataFrame
+    models: DataFrame
+
+
+def forecast_bending_trends(
+    prices: DataFrame, holidays: DataFrame, shape: BendingTrend = BendingTrend(), interval: float = 0.5
+) -> TrendForecast:
+    """Split all days of `true_prices` into trend, season and holiday effect, fitted on each SKU's earliest 70%.
+
+    `holidays` is a calendar of (holiday, dates). Later prices are hidden before the fit, so they can't influence it.
+    """
+    days = checkpoint(with_holiday(split_by_time_quantile(prices, ["sku"], "dates"), holidays, "dates"))
+    models = checkpoint(fit_bending_trends(days.where("is_train"), ["sku"], "dates", "actual_price", shape))
+    split = decompose(days, models, ["sku"], "dates", shape, interval).select(
+        *SKU_DAY,
+        F.when(F.col("is_train"), "train").otherwise("test").alias("sample"),
+        *("actual_price", "trend", "season", "holiday_effect"),
+        F.col("forecast").alias("predicted_price"),
+        *("lower_bound", "upper_bound"),
+    )
+    return TrendForecast(split, models)
+
+
 class StackedForecast(NamedTuple):
     predictions: DataFrame
     failures: DataFrame
