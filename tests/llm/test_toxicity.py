@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.samples import prose
 from tests.support import rows_of
-from tillwise.llm import ragged
+from tillwise.llm import block_max, ragged
 from tillwise.llm.block_max import BlockMaxIndex, SparseRows
 from tillwise.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -55,8 +55,13 @@ def model(table, docs):
 def test_block_max_search_is_exact_and_skips_most_blocks(monkeypatch):
     items, queries = unit_rows(2000, 0), np.vstack([unit_rows(200, 1), np.zeros(30)])
     index, scored = BlockMaxIndex(sparse(items), 30, block_rows=8), []
-    score_block = index._hits_in
-    monkeypatch.setattr(index, "_hits_in", lambda some, blocks: scored.append(len(blocks)) or score_block(some, blocks))
+    score_block = block_max._Block.rough_scores
+
+    def counted(block, some: np.ndarray) -> np.ndarray:
+        scored.append(len(some))
+        return score_block(block, some)
+
+    monkeypatch.setattr(block_max._Block, "rough_scores", counted)
     query, row, score = index.search(sparse(queries), 7)
 
     cosines = queries @ items.T
@@ -76,6 +81,47 @@ def test_block_max_search_is_exact_for_rare_and_common_terms_and_empty_rows(bloc
     assert row.reshape(40, 5).tolist() == np.argsort(-queries @ items.T)[:, :5].tolist()
 
 
+def test_scores_that_single_precision_confuses_are_ranked_exactly():
+    angles = 0.5 + 1e-9 * np.random.default_rng(3).permutation(200)
+    items, queries = np.column_stack([np.cos(angles), np.sin(angles)]), np.array([[0.6, 0.8]])
+    _, row, _ = BlockMaxIndex(sparse(items), 2, block_rows=16).search(sparse(queries), 5)
+    assert row.tolist() == np.argsort(-angles)[:5].tolist()
+
+
+@pytest.mark.parametrize("weigh_by_labels", [True, False])
+def test_neighbours_and_votes_equal_a_plain_computation(table, weigh_by_labels):
+    counts, toxic = [Counter(text_of(doc).split()) for doc in range(160)], [doc % 5 == 0 for doc in range(120)]
+
+    def label_weight(term: str) -> float:
+        cells, base = Counter((term in counts[doc], label) for doc, label in enumerate(toxic)), sum(toxic) / len(toxic)
+        holding = {has: cells[has, True] + cells[has, False] for has in (True, False)}
+        gain = sum(n * math.log(n / holding[has] / (base if label else 1 - base)) for (has, label), n in cells.items())
+        return 1 + weigh_by_labels * gain * max(cells[True, True] / holding[True] - base, 0) / (1 - base)
+
+    holders, known = Counter(term for one in counts for term in one), set().union(*counts[:120])
+    scale = {term: label_weight(term) * (1 + math.log(161 / (1 + holders[term]))) for term in known}
+    vectors = np.array([[(1 + math.log(one[t])) * scale[t] if t in one else 0 for t in scale] for one in counts])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    docs, labels = table([(doc, text_of(doc)) for doc in range(160)], DOCS), table(enumerate(map(int, toxic)), LABELS)
+    model = fit_toxicity_model(docs, labels, weigh_by_labels=weigh_by_labels)
+    scored, (slope, intercept) = score_toxicity(docs, model).orderBy("doc_id").collect(), model.calibration
+    for row, cosines in zip(scored, vectors @ vectors[:120].T, strict=True):
+        nearest = np.argsort(-cosines.round(11), kind="stable")[:15]
+        vote = np.square(cosines[nearest]) @ np.array(toxic)[nearest] / (1 + np.square(cosines[nearest]).sum())
+        assert [hit.id for hit in row.evidence] == nearest.tolist()
+        assert row.score == pytest.approx(1 / (1 + math.exp(-slope * vote - intercept)))
+
+
+def test_the_examples_are_bounded_in_bytes_and_kept_whole(table):
+    docs = table([(doc, prose(30_000, doc)) for doc in range(6)], DOCS)
+    model = fit_toxicity_model(docs, table([(doc, doc % 2) for doc in range(6)], LABELS), max_example_bytes=700_000)
+    chosen = model.index.ids.to_pylist()
+    nearest = {row.doc_id: row.evidence[0] for row in score_toxicity(docs, model).drop("text").collect()}
+    assert len(chosen) == 3 and len(nearest) == 6
+    assert all((nearest[doc].id, nearest[doc].cosine) == (doc, pytest.approx(1)) for doc in chosen)
+
+
 def test_only_telling_terms_weigh_much_whatever_is_copied(model):
     weights = weights_of(model)
     assert sorted(term for term, weight in weights.items() if weight > 10) == sorted(INSULTS)

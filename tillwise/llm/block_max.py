@@ -1,23 +1,29 @@
 """Exact top-k inner products of sparse, non-negative vectors, by an inverted index with block maxima.
 
-Rows are cut into blocks, and each term's postings in a block carry their largest weight. That bounds what any row of
-the block can score (Ding and Suel, 2011). A query starts with the block of its highest bound, and skips every other one
-that can't reach its k-th best score. All queries of a batch advance together.
+Rare terms weigh most and have short posting lists, so a query reads those first and in full. For the common terms the
+rows are cut into blocks, and a term's postings in a block carry their largest weight. That bounds what the rest of the
+query can add to any row of the block (Ding and Suel, 2011). A query starts with the block of its highest bound, and
+skips every other one that can't reach its k-th best score.
+
+All this is done at low precision, which halves the memory read. Only the rows that its rounding leaves in doubt,
+about k a query, are then scored in double precision.
 """
 
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tillwise.llm import ragged
 
-# A hit is one sortable number: its score to 40 binary places, then its row counted backwards.
+# A hit is one sortable number: its query, the bits of its rough score, which is at most 1, and its row.
+_ROW_BITS, _SCORE_BITS, _QUERIES_AT_ONCE = 22, 30, 1024
+MAX_ROWS = 2**_ROW_BITS
+# Scores that agree to this many binary places tie.
 _SCORE_UNIT = 2.0**-40
-MAX_ROWS = 2**22
-_QUERIES_AT_ONCE = 1024
-_SCORES_AT_ONCE = 1 << 16
-# From this share of a block's rows on, a term is cheaper to score in a matrix product than posting by posting.
-_DENSE_SHARE = 0.1
+_SCORES_AT_ONCE = 12 << 20
+# From this share of a block's pairs of query and row on, a term is cheaper in a matrix product than posting by posting.
+_COMMON_SHARE = 0.004
 
 
 class SparseRows(NamedTuple):
@@ -26,107 +32,174 @@ class SparseRows(NamedTuple):
     weights: np.ndarray
 
     def take(self, rows: np.ndarray) -> "SparseRows":
-        _, entries = ragged.ranges(self.offsets[rows], self.offsets[rows + 1])
-        return SparseRows(ragged.offsets_of(np.diff(self.offsets)[rows]), self.terms[entries], self.weights[entries])
-
-
-class _Block:
-    """The postings of one block's rows. Only the terms that occur in it take space."""
-
-    def __init__(self, vectors: SparseRows, width: int):
-        order = np.argsort(vectors.terms)
-        terms, first = np.unique(vectors.terms[order], return_index=True)
-        places = ragged.owners(vectors.offsets).astype(np.min_scalar_type(width))[order]
-        # A last slot without postings stands for all other terms.
-        self._terms = np.append(terms, np.iinfo(np.int32).max).astype(np.int32)
-        self._postings = SparseRows(np.append(first, [len(order)] * 2), places, vectors.weights[order])
-        self.maxima = np.append(np.maximum.reduceat(self._postings.weights, first), 0.0)
-        self._width = width
-
-    def slots(self, terms: np.ndarray, n_terms: int) -> np.ndarray:
-        table = np.full(n_terms, len(self._terms) - 1, np.int32)
-        table[self._terms[:-1]] = np.arange(len(self._terms) - 1)
-        return table[terms]
-
-    def scores(self, queries: SparseRows) -> np.ndarray:
-        """The inner product of every row with every query, whose terms are given as slots."""
-        offsets, places, weights = self._postings
-        sizes, query, n_queries = np.diff(offsets), ragged.owners(queries.offsets), len(queries.offsets) - 1
-        common = sizes >= _DENSE_SHARE * self._width
-        dense, held = common[queries.terms], self._postings.take(np.flatnonzero(common))
-        left, right = np.zeros((n_queries, common.sum())), np.zeros((common.sum(), self._width))
-        left[query[dense], (np.cumsum(common) - 1)[queries.terms[dense]]] = queries.weights[dense]
-        right[ragged.owners(held.offsets), held.terms] = held.weights
-        scores = left @ right
-
-        rare = np.flatnonzero((~common & (sizes > 0))[queries.terms])
-        slots, factors, row_starts = queries.terms[rare], queries.weights[rare], query[rare] * self._width
-        counts = sizes[slots]
-        ends = ragged.offsets_of(counts)
-        shifts = offsets[slots] - ends[:-1]
-        for part in ragged.chunks(ends, _SCORES_AT_ONCE):
-            posting = np.arange(ends[part.start], ends[part.stop]) + np.repeat(shifts[part], counts[part])
-            cells = np.repeat(row_starts[part], counts[part]) + places[posting]
-            np.add.at(scores.reshape(-1), cells, np.repeat(factors[part], counts[part]) * weights[posting])
-        return scores
+        starts = self.offsets[rows]
+        sizes = self.offsets[rows + 1] - starts
+        offsets = ragged.offsets_of(sizes)
+        entries = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+        return SparseRows(offsets, self.terms[entries], self.weights[entries])
+
+
+class _Block(NamedTuple):
+    """The rows at some `places`, and for each of their common `terms` a line of weights and its maximum."""
+
+    places: slice
+    terms: np.ndarray
+    weights: np.ndarray
+    maxima: np.ndarray
+
+    def rough_scores(self, queries: np.ndarray) -> np.ndarray:
+        """What the common terms add to every row, for queries given by their weights of those terms."""
+        return queries @ self.weights
+
+
+def _alike_rows(vectors: SparseRows, holders: np.ndarray, block_rows: int) -> list[np.ndarray]:
+    """The rows with terms, in blocks whose maxima are low for most terms.
+
+    Rows go by their commonest term, which tells languages apart, and then by its weight, which is high in a short text
+    and low where other terms dominate. A commonest term of many rows starts a new block.
+    """
+    filled, rank = np.flatnonzero(np.diff(vectors.offsets)), np.argsort(np.argsort(-holders, kind="stable"))
+    kind, weight = np.zeros(len(filled), int), np.zeros(len(filled))
+    for part in ragged.chunks(ragged.offsets_of(np.diff(vectors.offsets)[filled]), 1 << 18):
+        some = vectors.take(filled[part])
+        kind[part] = np.minimum.reduceat(rank[some.terms], some.offsets[:-1])
+        weight[part] = some.weights[rank[some.terms] == np.repeat(kind[part], np.diff(some.offsets))]
+    order = np.lexsort((weight, kind))
+    _, first, sizes = np.unique(kind[order], return_index=True, return_counts=True)
+    large = sizes >= block_rows // 4
+    borders = np.unique([0, *first[large], *(first + sizes)[large], len(order)])
+    runs = (filled[order[start:stop]] for start, stop in pairwise(borders))
+    return [block for run in runs for block in np.array_split(run, -(-len(run) // block_rows))]
+
+
+class _Contenders:
+    """The rows that may still be among each query's k best, and the `bars` that a further row has to reach."""
+
+    def __init__(self, queries: SparseRows, k: int, weight_error: float):
+        self._hits, self._k, term_counts = np.zeros(0, np.int64), k, np.diff(queries.offsets)
+        self._excess = weight_error * np.add.reduceat(queries.weights, queries.offsets[:-1]) + _SCORE_UNIT
+        # A sum of n non-negative products is off by at most n + 2 roundings, and two such sums are compared.
+        self._leeway = 1 - (term_counts + 4) * 2.0**-22
+        self.bars = np.full(len(term_counts), _SCORE_UNIT / 4, np.float32)
+
+    def _unpacked(self) -> tuple[np.ndarray, np.ndarray]:
+        query, bits = np.divmod(self._hits >> _ROW_BITS, 2**_SCORE_BITS)
+        return query, bits.astype(np.int32).view(np.float32)
+
+    def raise_bars(self, queries: np.ndarray, kth_best: np.ndarray) -> None:
+        self.bars[queries] = np.maximum(self.bars[queries], kth_best * self._leeway[queries] - self._excess[queries])
+
+    def admit(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        cells = np.flatnonzero(scores >= self.bars[queries, None])
+        ranked = queries[cells // len(rows)] << _SCORE_BITS | np.minimum(scores.reshape(-1)[cells], 1).view(np.int32)
+        self._hits = np.sort(np.append(self._hits, ranked << _ROW_BITS | rows[cells % len(rows)]))
+        query, score = self._unpacked()
+        counts = np.bincount(query)
+        full = np.flatnonzero(counts >= self._k)
+        self.raise_bars(full, score[np.cumsum(counts)[full] - self._k])
+        self._hits = self._hits[score >= self.bars[query]]
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """(query, row), by query."""
+        return self._unpacked()[0], self._hits % MAX_ROWS
+
+
+class _PostingLists:
+    """A list of `sizes[term]` postings per term. A posting is one number: its weight, rounded up, above its place."""
+
+    def __init__(self, sizes: np.ndarray, places: int):
+        self._sizes, self._ends, self._place_bits = sizes, ragged.offsets_of(sizes), places.bit_length()
+        self._postings = np.empty(self._ends[-1], np.int32)
+        self._lists = ragged.binaries(self._postings.view(np.uint8), 4 * self._ends)
+        # Read as a whole and divided by 2 ** 30, a posting exceeds its weight by less than this.
+        self.weight_error = 2.0 ** (self._place_bits - 29)
+
+    def add(self, terms: np.ndarray, places: np.ndarray, weights: np.ndarray) -> None:
+        postings = np.ceil(weights * 2 ** (30 - self._place_bits)).astype(int) << self._place_bits | places
+        term, posting = np.divmod(np.sort(terms.astype(np.int64) << 32 | postings), 2**32)
+        added = np.bincount(term, minlength=len(self._ends))
+        self._postings[np.arange(len(term)) + (self._ends + added - np.cumsum(added))[term]] = posting
+        self._ends += added
+
+    def accumulate(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
+        """Add one query's products with all postings of its terms to the scores at their places."""
+        postings = np.frombuffer(self._lists.take(terms).buffers()[2] or b"", np.int32)
+        amounts = postings.astype(np.float32)
+        amounts *= (weights / 2**30).astype(np.float32).repeat(self._sizes[terms])
+        np.add.at(scores, (postings & (2**self._place_bits - 1)).astype(np.intp), amounts)
 
 
 class BlockMaxIndex:
     """An index over fewer than MAX_ROWS vectors of at most unit length. One without terms is never found."""
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 2048):
-        n_rows, self._n_terms = len(vectors.offsets) - 1, n_terms
-        # A row's leading term adds most to its products with all rows. Rows with the same one share blocks, which
-        # keeps the other blocks' maxima for that term low.
-        totals, leading = np.bincount(vectors.terms, vectors.weights, n_terms), np.full(n_rows, -1)
-        filled = np.flatnonzero(np.diff(vectors.offsets))
-        for rows in (filled[start : start + block_rows] for start in range(0, len(filled), block_rows)):
+        self._vectors, self._spread_query, self._blocks = vectors, np.zeros(n_terms), []
+        holders = np.zeros(n_terms, int)
+        np.add.at(holders, vectors.terms, 1)
+        groups, listed, commons = _alike_rows(vectors, holders, block_rows), holders.copy(), []
+        self._rows = np.concatenate([np.zeros(0, int), *groups])
+        for rows in groups:
+            sizes = np.bincount(vectors.take(rows).terms, minlength=n_terms)
+            commons.append(np.flatnonzero(sizes * holders >= _COMMON_SHARE * len(rows) * len(self._rows)))
+            listed[commons[-1]] -= sizes[commons[-1]]
+
+        self._lists, self._common = _PostingLists(listed, len(self._rows)), np.flatnonzero(listed < holders)
+        for rows, common, (start, stop) in zip(groups, commons, pairwise(accumulate(map(len, groups), initial=0))):
             some = vectors.take(rows)
-            pull, row = some.weights * totals[some.terms], ragged.owners(some.offsets)
-            strongest = pull == np.maximum.reduceat(pull, some.offsets[:-1])[row]
-            leading[rows[row[strongest]]] = some.terms[strongest]
-        order, starts = np.argsort(leading, kind="stable"), range(0, max(n_rows, 1), block_rows)
-        self._blocks = [_Block(vectors.take(order[start : start + block_rows]), block_rows) for start in starts]
-        self._rows = np.pad(order, (0, len(starts) * block_rows - n_rows)).reshape(-1, block_rows)
-
-    def _hits_in(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """Score every row of each query's block from the postings of the query's terms."""
-        hits = np.empty((len(blocks), self._rows.shape[1]), np.int64)
-        for number in np.unique(blocks):
-            asking, block = np.flatnonzero(blocks == number), self._blocks[number]
-            some = queries if len(asking) == len(blocks) else queries.take(asking)
-            scores = block.scores(SparseRows(some.offsets, block.slots(some.terms, self._n_terms), some.weights))
-            scores /= _SCORE_UNIT
-            units = np.rint(scores, out=scores).astype(np.int64)
-            units *= MAX_ROWS
-            units += MAX_ROWS - 1 - self._rows[number]
-            hits[asking] = units
-        return hits
-
-    def _best_hits(self, queries: SparseRows, k: int) -> np.ndarray:
-        maxima = (block.maxima[block.slots(queries.terms, self._n_terms)] for block in self._blocks)
-        bounds = np.array([np.add.reduceat(most * queries.weights, queries.offsets[:-1]) for most in maxima])
-        best, first = np.zeros((bounds.shape[1], k), np.int64), bounds.argmax(axis=0)
-
-        def visit(active: np.ndarray, blocks: np.ndarray) -> None:
-            hits = self._hits_in(queries.take(active), blocks)
-            hits.partition(max(hits.shape[1] - k, 0), axis=1)
-            best[active] = np.sort(np.hstack([best[active], hits[:, -k:]]), axis=1)[:, -k:]
-
-        visit(np.arange(len(best)), first)
-        for number, bound in enumerate(bounds):
-            reachable = (bound > 0) & (bound / _SCORE_UNIT + 1 >= best[:, 0] // MAX_ROWS)
-            active = np.flatnonzero(reachable & (first != number))
-            if len(active):
-                visit(active, np.full(len(active), number))
-        return best[:, ::-1]
+            place, rare = ragged.owners(some.offsets), ~np.isin(some.terms, common)
+            self._lists.add(some.terms[rare], start + place[rare], some.weights[rare])
+            lines = np.zeros((len(common), len(rows)), np.float32)
+            lines[np.searchsorted(common, some.terms[~rare]), place[~rare]] = some.weights[~rare]
+            self._blocks.append(_Block(slice(start, stop), np.searchsorted(self._common, common), lines, lines.max(1)))
+
+    def _listed_scores(self, queries: SparseRows, scores: np.ndarray) -> np.ndarray:
+        """Fill each query's line of `scores` from its posting lists, and give its highest in every block."""
+        starts = np.array([block.places.start for block in self._blocks])
+        highest = np.empty((len(scores), len(starts)), np.float32)
+        for line, its_highest, (start, stop) in zip(scores, highest, pairwise(queries.offsets)):
+            line.fill(0)
+            self._lists.accumulate(queries.terms[start:stop], queries.weights[start:stop], line)
+            np.maximum.reduceat(line, starts, out=its_highest)
+        return highest
+
+    def _contenders(self, queries: SparseRows, k: int, scores: np.ndarray) -> _Contenders:
+        in_matrix, common = np.isin(queries.terms, self._common), np.zeros((len(scores), len(self._common)), np.float32)
+        columns = np.searchsorted(self._common, queries.terms[in_matrix])
+        common[ragged.owners(queries.offsets)[in_matrix], columns] = queries.weights[in_matrix]
+        bounds = self._listed_scores(queries, scores).T + [common[:, one.terms] @ one.maxima for one in self._blocks]
+
+        found, first = _Contenders(queries, k, self._lists.weight_error), bounds.argmax(axis=0)
+        for starting in (True, False):
+            for number, block in enumerate(self._blocks):
+                active = np.flatnonzero(((first == number) == starting) & (bounds[number] >= found.bars))
+                if len(active):
+                    whole = block.rough_scores(common[active][:, block.terms])
+                    whole += scores[active, block.places]
+                    if starting and whole.shape[1] >= k:
+                        found.raise_bars(active, np.partition(whole, -k, axis=1)[:, -k])
+                    found.admit(active, self._rows[block.places], whole)
+        return found
+
+    def _ranked_exactly(self, terms: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """One query's rows, best first, each as a number of its score in units and its row counted backwards."""
+        (offsets, held, amounts), self._spread_query[terms] = self._vectors, weights
+        spans = map(slice, offsets[rows].tolist(), offsets[rows + 1].tolist())
+        scores = np.array([amounts[span].dot(self._spread_query.take(held[span], mode="clip")) for span in spans])
+        self._spread_query[terms] = 0
+        return np.sort(np.rint(scores / _SCORE_UNIT).astype(np.int64) * MAX_ROWS + (MAX_ROWS - 1 - rows))[::-1]
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, row, score) of each query's k best rows with a positive score, best first, ties to the lower row."""
         sizes = np.diff(queries.offsets)
-        best, asked = np.zeros((len(sizes), k), np.int64), np.flatnonzero(sizes)
-        for part in ragged.chunks(np.arange(len(asked) + 1), _QUERIES_AT_ONCE):
-            best[asked[part]] = self._best_hits(queries.take(asked[part]), k)
+        best, asked = np.zeros((len(sizes), k), np.int64), np.flatnonzero(sizes * len(self._blocks))
+        at_once = min(_QUERIES_AT_ONCE, _SCORES_AT_ONCE // max(len(self._rows), 1))
+        scores = np.empty((min(at_once, len(asked)), len(self._rows)), np.float32)
+        for part in ragged.chunks(np.arange(len(asked) + 1), at_once):
+            query, rows = self._contenders(queries.take(asked[part]), k, scores[: len(asked[part])]).pairs()
+            for one, (start, stop) in zip(asked[part], pairwise(ragged.offsets_of(np.bincount(query)))):
+                own = slice(*queries.offsets[one : one + 2])
+                hits = self._ranked_exactly(queries.terms[own], queries.weights[own], rows[start:stop])[:k]
+                best[one, : len(hits)] = hits
         found = best >= MAX_ROWS
         units, backwards = np.divmod(best[found], MAX_ROWS)
         return np.nonzero(found)[0], MAX_ROWS - 1 - backwards, units * _SCORE_UNIT

@@ -6,18 +6,19 @@ are indexed like toxic ones and outvote them where they are nearer. The examples
 shuffled.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwise.config import require
-from tillwise.functions.hashing import uniform
+from tillwise.functions.hashing import uniform, uniform_index
 from tillwise.llm import ragged
 from tillwise.llm.block_max import MAX_ROWS, BlockMaxIndex, SparseRows
 from tillwise.llm.calibration import Calibration, fit_calibration
@@ -25,12 +26,17 @@ from tillwise.llm.characters import NUMBER, byte_kinds
 from tillwise.llm.hash_index import HashIndex, slice_hashes
 from tillwise.llm.tasks import annotate, share, text_or_empty
 from tillwise.llm.words import Words
+from tillwise.operators.ordered import Running, scan
+from tillwise.operators.relational import with_group_facts
 from tillwise.session import parallelism
 from tillwise.sources.storage import releasing_shuffles, stage
 
 _SKETCH_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=4, dtype=np.uint64) | 1
 _CHUNK = 4 << 20
+_COUNTED_AT_ONCE = 1 << 19
 _FOLDS = 5
+# A task inverts the index for its fold, which pays only if it then judges about this many examples.
+_JUDGED_PER_TASK = 8192
 
 
 def _terms(texts: pa.Array) -> Words:
@@ -71,11 +77,17 @@ class TermCounter:
         """The hash table is larger than the vocabulary and quickly rebuilt, so it does not travel."""
         return TermCounter, (self.vocabulary,)
 
+    def in_parts(self, texts: pa.Array) -> Iterator[SparseRows]:
+        for rows in ragged.chunks(ragged.offsets_of(ragged.lengths(texts)), _COUNTED_AT_ONCE):
+            words = _terms(texts[rows])
+            places, terms = self._index.matches(words.hashes())
+            verified = ragged.equal(words.take(places), self.vocabulary.take(terms))
+            yield _tally(ragged.owners(words.offsets)[places[verified]], terms[verified], len(words.counts))
+
     def __call__(self, texts: pa.Array) -> SparseRows:
-        words = _terms(texts)
-        places, terms = self._index.matches(words.hashes())
-        verified = ragged.equal(words.take(places), self.vocabulary.take(terms))
-        return _tally(words.text_of(places[verified]), terms[verified], len(texts))
+        offsets, terms, counts = zip(*self.in_parts(texts))
+        sizes = np.concatenate([np.diff(some) for some in offsets])
+        return SparseRows(ragged.offsets_of(sizes), np.concatenate(terms), np.concatenate(counts))
 
 
 def _log_likelihood(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -100,8 +112,8 @@ class ExampleIndex:
     Only the counts are broadcast. A worker inverts them when it first searches.
     """
 
-    def __init__(self, counter: TermCounter, idf: np.ndarray, examples: pa.Table):
-        self.counter, self.idf = counter, idf
+    def __init__(self, counter: TermCounter, idf: np.ndarray, examples: pa.Table, weigh_by_labels: bool = True):
+        self.counter, self.idf, self._weigh_by_labels = counter, idf, weigh_by_labels
         self.ids, self.labels = examples["id"].combine_chunks(), examples["toxic"].combine_chunks()
         self._folds, self._originals = examples["fold"].to_numpy(), examples["original"].to_numpy()
         offsets = ragged.offsets_of(ragged.lengths(examples["terms"]))
@@ -132,7 +144,7 @@ class ExampleIndex:
         """Each text's k nearest examples, as if those of the fold `without` had no labels."""
         if without not in self._inverted:
             self._inverted.clear()
-            scale = self.idf * self.label_weights(without)
+            scale = self.idf * self.label_weights(without) if self._weigh_by_labels else self.idf
             vectors = self._weighted(self._counts, scale)
             vectors.weights[np.repeat(self._folds == without, np.diff(vectors.offsets))] = 0
             self._inverted[without] = scale, BlockMaxIndex(vectors, len(scale))
@@ -151,8 +163,8 @@ class ToxicityModel(NamedTuple):
     calibration: Calibration
 
 
-def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most `max_examples` rows (id, toxic, text, fold, original).
+def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """At most `max_examples` rows (id, toxic, text, fold, original), whose whole texts have at most `max_bytes`.
 
     Of examples with the same label and sketch only the first is the `original`, which counts for the label weights, or
     every word of one often-copied toxic text would look like evidence. Equal sketches share a fold.
@@ -161,16 +173,23 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     draw = uniform("examples", "id")
     likely = known.where(draw * known.count() < 2 * max_examples + 64)
     chosen = texts.join(F.broadcast(likely.orderBy(draw).limit(max_examples)), "id")
-    single = chosen.groupBy("id", "toxic").agg(text_or_empty(F.max("text")).alias("text"))
-    spread = annotate(single, _sketch, "sketch long", "text").repartition(parallelism(texts.sparkSession), "sketch")
-    original = F.row_number().over(Window.partitionBy("sketch", "toxic").orderBy("id")) == 1
-    fold = F.pmod(F.xxhash64("sketch"), F.lit(_FOLDS))
-    return stage(spread.withColumns({"fold": fold, "original": original}).drop("sketch"))
+    spread = chosen.repartition(parallelism(texts.sparkSession), "id")
+    single = spread.groupBy("id", "toxic").agg(text_or_empty(F.max("text")).alias("text"))
+    sketched = stage(annotate(single, _sketch, "sketch long", "text").withColumn("size", F.octet_length("text")))
+
+    filled = scan(sketched.drop("text"), [], [draw, "id"], filled=Running("sum", "size"))
+    fitting = filled.where(F.col("filled") <= max_bytes)
+    roles = with_group_facts(fitting, ["sketch", "toxic"], first=F.min("id")).select(
+        "id", F.pmod(F.xxhash64("sketch"), F.lit(_FOLDS)).alias("fold"), F.expr("id = first AS original")
+    )
+    return sketched.select("id", "toxic", "text").join(F.broadcast(stage(roles)), "id")
 
 
 def _vocabulary(examples: DataFrame) -> pa.Array:
+    """The examples' terms, commonest first, so that most look-ups fall into a small part of any table of terms."""
     terms = annotate(examples, _distinct_terms, "terms array<string>", "text").select(F.explode("terms").alias("term"))
-    return terms.distinct().toArrow()["term"].combine_chunks().sort()
+    counted = terms.groupBy("term").count().toArrow()
+    return counted.sort_by([("count", "descending"), ("term", "ascending")])["term"].combine_chunks()
 
 
 def _with_counts(texts: DataFrame, counter: Broadcast) -> DataFrame:
@@ -183,17 +202,26 @@ def _with_counts(texts: DataFrame, counter: Broadcast) -> DataFrame:
 
 def _inverse_frequencies(texts: DataFrame, counter: Broadcast, n_terms: int) -> np.ndarray:
     """1 + ln((1 + documents) / (1 + documents with the term)), over all documents."""
-    found = _with_counts(texts, counter).select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    holders = np.zeros(n_terms)
-    holders[found["term"].to_numpy()] = found["count"].to_numpy()
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_terms, np.int64)
+        for batch in batches:
+            for tally in counter.value.in_parts(batch[0]):
+                np.add.at(counts, tally.terms, 1)
+        yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    per_task = texts.select(text_or_empty("text").alias("text")).mapInArrow(count_holders, "term long, count long")
+    found, holders = per_task.groupBy("term").sum("count").toArrow(), np.zeros(n_terms)
+    holders[found[0].to_numpy()] = found[1].to_numpy()
     return 1 + np.log((1 + texts.count()) / (1 + holders))
 
 
-def _index_examples(examples: DataFrame, texts: DataFrame) -> ExampleIndex:
+def _index_examples(examples: DataFrame, texts: DataFrame, weigh_by_labels: bool) -> ExampleIndex:
     counter = TermCounter(_vocabulary(examples))
     shared = share(texts.sparkSession, counter, compress=True)
     idf = _inverse_frequencies(texts, shared, len(counter.vocabulary))
-    return ExampleIndex(counter, idf, _with_counts(examples, shared).drop("text").toArrow().sort_by("id"))
+    counted = _with_counts(examples, shared).drop("text").toArrow().sort_by("id")
+    return ExampleIndex(counter, idf, counted, weigh_by_labels)
 
 
 def _with_evidence(docs: DataFrame, index: ExampleIndex, k: int, text: str, fold: str | None = None) -> DataFrame:
@@ -222,12 +250,15 @@ def fit_toxicity_model(
     label: str = "toxic",
     neighbours: int = 15,
     max_examples: int = 30_000,
+    max_example_bytes: int = 256 << 20,
+    weigh_by_labels: bool = True,
 ) -> ToxicityModel:
     """Index a hashed sample of at most `max_examples` labelled documents, each over all its terms.
 
-    The broadcast index grows with the distinct terms of those documents. Document frequencies come from all of `docs`.
-    Votes are calibrated on the examples, each judged by neighbours and label weights from the other folds, since its
-    own label would make its rare words look telling.
+    The sample also ends before its whole texts exceed `max_example_bytes`, which bounds the broadcast index. Document
+    frequencies come from all of `docs`. Without `weigh_by_labels` the cosine is that of plain TF-IDF. Votes are
+    calibrated on the examples, each judged by neighbours and label weights from the other folds, since its own label
+    would make its rare words look telling.
 
     Labels with a null key or value, or without a document, are ignored. A key with several labels is toxic if one says
     so, and of several texts under one key the greatest is used.
@@ -235,10 +266,12 @@ def fit_toxicity_model(
     require(neighbours >= 1 and 1 <= max_examples < MAX_ROWS, f"use 1 or more neighbours and under {MAX_ROWS} examples")
     texts = docs.select(key, text).toDF("id", "text")
     with releasing_shuffles(docs.sparkSession):
-        examples = _sample_examples(texts, labels.select(key, label).toDF("id", "toxic"), max_examples)
-        index = _index_examples(examples, texts)
-        by_fold = examples.where("original").repartitionByRange(_FOLDS, "fold").sortWithinPartitions("fold")
-        judged = _with_evidence(by_fold, index, neighbours, "text", "fold")
+        known = labels.select(key, label).toDF("id", "toxic")
+        examples = _sample_examples(texts, known, max_examples, max_example_bytes)
+        index = _index_examples(examples, texts, weigh_by_labels)
+        parts = len(index.ids) // (_FOLDS * _JUDGED_PER_TASK) + 1
+        by_fold = examples.where("original").repartitionByRange(_FOLDS * parts, "fold", uniform_index(parts, 0, "id"))
+        judged = _with_evidence(by_fold.sortWithinPartitions("fold"), index, neighbours, "text", "fold")
         votes = judged.select(_vote(F.col("evidence")).alias("vote"), "toxic")
         return ToxicityModel(index, neighbours, fit_calibration(votes, "vote", "toxic"))
 
