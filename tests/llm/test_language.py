@@ -1,23 +1,25 @@
+import math
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
 from tests.llm.samples import prose
 from tests.support import rows_of
+from tillwise.config import ConfigError
 from tillwise.llm import ragged
-from tillwise.llm.automaton import BLOCK_BYTES, CrossParser
+from tillwise.llm.automaton import BLOCK_BYTES, Automaton, Blocks
 from tillwise.llm.language import LanguageModel, fit_language_model, identify_language, keep_languages, normalise
 
 SCHEMA = "text string, lang string"
 LETTERS = {"aa": "abcdeé", "bb": "abcfgh", "cc": "абвгде"}
 
 
-def phrases_by_search(text: str, reference: str) -> int:
-    count = 0
-    for block in (text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)):
-        while block:
-            length = next((size for size in range(1, len(block)) if block[: size + 1] not in reference), len(block))
-            block, count = block[length:], count + 1
+def phrases_by_search(text: bytes, reference: bytes) -> int:
+    count, start = 0, 0
+    for stop in range(1, len(text) + 1):
+        if stop == 1 or text[start:stop] not in reference:
+            count, start = count + 1, stop - 1
     return count
 
 
@@ -32,15 +34,36 @@ def model(labelled):
     return fit_language_model(labelled, sample_docs=30)
 
 
-@settings(deadline=None, max_examples=50)
+@settings(deadline=None, max_examples=150)
 @given(
-    strategies.lists(strategies.text("abc", min_size=1), min_size=1, max_size=3),
+    strategies.text("abc", min_size=1),
     strategies.lists(strategies.text("abcd")),
+    strategies.sampled_from([1, 3, 16, BLOCK_BYTES]),
 )
-def test_the_automata_count_the_phrases_of_a_greedy_search(references, texts):
-    texts = [*texts, "abcab" * 250]
-    counts = CrossParser([text.encode() for text in references]).phrase_counts(*ragged.raw_bytes(pa.array(texts)))
-    assert counts.tolist() == [[phrases_by_search(text, reference) for reference in references] for text in texts]
+def test_the_automaton_counts_the_phrases_of_an_uncut_greedy_search(reference, texts, block_bytes):
+    texts = [text.encode() for text in (*texts, "abcab" * 450, "a" * 2100 + "".join(texts))]
+    counts = Automaton(reference.encode()).phrase_counts(Blocks(*ragged.raw_bytes(pa.array(texts)), block_bytes))
+    assert counts.tolist() == [phrases_by_search(text, reference.encode()) for text in texts]
+
+
+def test_the_winner_and_its_score_follow_from_the_phrase_counts():
+    references = {"aa": prose(900, 0, "abcde").encode(), "bb": prose(300, 1, "abcdf").encode(), "cc": b"fed cab "}
+    texts = [prose(words, words, "abcdef") for words in (1, 2, 3, 5, 8, 13, 700)]
+    bits = {lang: math.log2(len(reference) + 256) for lang, reference in references.items()}
+    names, scores, _ = LanguageModel(references).identify(pa.array(texts))
+    for text, name, score in zip(texts, names.to_pylist(), scores):
+        costs = {lang: phrases_by_search(text.encode(), references[lang]) * bits[lang] / bits["aa"] for lang in bits}
+        assert name == min(costs, key=costs.get)
+        assert score == pytest.approx(1 / sum(math.exp(costs[name] - cost) for cost in costs.values()))
+
+
+def test_a_hundred_languages_keep_their_whole_references_or_the_fit_fails(table):
+    scripts = ["".join(map(chr, range(first, first + 24))) for first in (0x61, 0x3B1, 0x430, 0x4E00)]
+    many = table([(prose(600, number, scripts[number % 4]), f"l{number}") for number in range(100)], SCHEMA)
+    model = fit_language_model(many, reference_bytes=2048, max_model_bytes=(256 << 20) // 16)
+    assert [len(reference) for reference in model.references.values()] == [2048] * 100
+    with pytest.raises(ConfigError, match="max_model_bytes"):
+        fit_language_model(many, reference_bytes=2048, max_model_bytes=model.nbytes - 1)
 
 
 def test_only_letters_and_the_ends_of_words_are_read():

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 import numpy as np
 
 from tillwise.llm import ragged
-from tillwise.llm.characters import translate
 
-# Parsing starts afresh after this many bytes, so that all blocks of all texts advance together, a byte per step.
+# Texts are read in blocks of this many bytes, so that all blocks of all texts advance together, a byte per step.
 BLOCK_BYTES = 1024
-_UNKNOWN = 0
+# A table entry holds a move's target above its byte. The byte 256 marks a free place.
+_BYTE_BITS, _FREE = 9, 256
 
 
 def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
@@ -38,50 +38,99 @@ def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
     return moves
 
 
-def _parsing_table(reference: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each state and symbol, the next state and whether a new phrase begins.
+def _row_places(moves: Sequence[dict[int, int]]) -> list[int]:
+    """Distinct places for the states' rows in one table, at which no two moves collide (Tarjan and Yao, 1979)."""
+    places, filled, place = [], set(), 0
+    for options in moves:
+        while any(place + byte in filled for byte in options):
+            place += 1
+        filled.update(place + byte for byte in options)
+        places.append(place)
+        place += 1
+    return places
 
-    The last state has no moves. It is where parsing starts, and where a symbol that the reference lacks leads.
+
+class Blocks:
+    """A batch of texts in blocks. `columns[i]` holds byte i of every block that has one, longest block first."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, block_bytes: int = BLOCK_BYTES):
+        per_text = -(-np.diff(offsets) // block_bytes)
+        text, number = ragged.ranges(np.zeros_like(per_text), per_text)
+        self.data, self.offsets, self.continues = data, ragged.offsets_of(per_text), np.append(number > 0, False)
+        self.starts = offsets[text] + number * block_bytes
+        self.stops = np.minimum(offsets[text + 1], self.starts + block_bytes)
+        longest_first = np.argsort(self.starts - self.stops, kind="stable")
+        self.rank, starts = np.argsort(longest_first), self.starts[longest_first]
+        running = len(starts) - np.cumsum(np.bincount(self.stops - self.starts))[:-1]
+        self.columns = [data[step:].take(starts[:count]) for step, count in enumerate(running)]
+
+
+class Automaton:
+    """The suffix automaton of one reference, in a table of about 15 bytes per reference byte whatever its alphabet.
+
+    A state is named by the place of its row, and the rows lie in each other's gaps. An entry repeats its byte, which
+    tells it from the entry of another row.
     """
-    moves = suffix_automaton(reference)
-    targets = np.full((len(moves) + 1, width), -1, np.int32)
-    for state, options in enumerate(moves):
-        for symbol, target in options.items():
-            targets[state, symbol] = target
-    stuck = targets < 0
-    return np.where(stuck, np.where(stuck[0], len(moves), targets[0]), targets), stuck
-
-
-class CrossParser:
-    """The automata of several references in one table, of at most 8 bytes per reference byte and distinct byte."""
-
-    def __init__(self, references: Sequence[bytes]):
-        alphabet = sorted(set(b"".join(references)))
-        self._symbols = bytes(alphabet.index(byte) + 1 if byte in alphabet else _UNKNOWN for byte in range(256))
-        width, states, tables, starts = len(alphabet) + 1, 0, [], []
-        for reference in references:
-            targets, begins = _parsing_table(reference.translate(self._symbols), width)
-            # An entry holds the offset of the next state's row, and in its lowest bit whether a phrase begins.
-            tables.append(2 * width * (targets + states) + begins)
-            states += len(targets)
-            starts.append(width * (states - 1))
-        self._table, self._starts = np.concatenate(tables).ravel(), np.array(starts, np.int32)
-
-    def phrase_counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How many phrases each text (row) needs under each reference (column)."""
-        symbols = translate(data, self._symbols)
-        blocks = -(-np.diff(offsets) // BLOCK_BYTES)
-        text, number = ragged.ranges(np.zeros_like(blocks), blocks)
-        starts = offsets[text] + number * BLOCK_BYTES
-        sizes = np.minimum(offsets[text + 1] - starts, BLOCK_BYTES)
-        longest_first = np.argsort(-sizes, kind="stable")
-        starts = starts[longest_first]
-
-        state = np.repeat(self._starts[:, None], len(starts), axis=1)
-        counts = np.zeros_like(state)
-        for step, running in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1]):
-            state = self._table.take(state[:, :running] + symbols[step:].take(starts[:running]))
-            counts[:, :running] += state & 1
-            state >>= 1
-        in_text_order, block_offsets = counts[:, np.argsort(longest_first)], ragged.offsets_of(blocks)
-        return np.column_stack([ragged.row_sums(row, block_offsets) for row in in_text_order])
+
+    def __init__(self, reference: bytes):
+        # Parsing starts in a state without moves, and a byte that the reference lacks leads there too.
+        moves = [*suffix_automaton(reference), {}]
+        places = _row_places(moves)
+        entries = [_FREE] * (places[-1] + 256)
+        for place, options in zip(places, moves):
+            for byte, target in options.items():
+                entries[place + byte] = places[target] << _BYTE_BITS | byte
+        kind = np.int32 if len(entries) << _BYTE_BITS < 2**31 else np.int64
+        self.table, self._start = np.array(entries, kind), places[-1]
+        self._after_first_byte = np.array([places[moves[0].get(byte, -1)] for byte in range(256)], kind)
+
+    def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and whether a new phrase begins."""
+        entries = self.table.take(states + symbols)
+        begins = (entries & (2**_BYTE_BITS - 1)) != symbols
+        entries >>= _BYTE_BITS
+        return entries + begins * (self._after_first_byte.take(symbols) - entries), begins
+
+    def _read(self, state: int, block: bytes) -> tuple[int, int]:
+        """The state after one block, and the phrases that begin in it."""
+        table, phrases = memoryview(self.table), 0
+        for byte in block:
+            state, expected = divmod(table[state + byte], 2**_BYTE_BITS)
+            if expected != byte:
+                state, phrases = int(self._after_first_byte[byte]), phrases + 1
+        return state, phrases
+
+    def _carry_over(self, blocks: Blocks, ends: np.ndarray, counts: np.ndarray) -> None:
+        """Correct the counts of blocks that were parsed afresh, as if each went on from the one before it.
+
+        The two parses of a block soon fall into step, and only the bytes up to there are read again. If they never do,
+        as in a long repetition, the following blocks are read one after the other.
+        """
+        open_blocks, unsettled = np.flatnonzero(blocks.continues), {}
+        at, both = blocks.starts[open_blocks], np.stack([np.full_like(open_blocks, self._start), ends[open_blocks - 1]])
+        while len(open_blocks):
+            both, (afresh, carried) = self._step(both, blocks.data[at])
+            counts[open_blocks] += carried.astype(counts.dtype) - afresh
+            apart, ended = both[0] != both[1], at + 1 == blocks.stops[open_blocks]
+            unsettled.update(zip(open_blocks[apart & ended].tolist(), both[1, apart & ended].tolist()))
+            going = apart & ~ended
+            open_blocks, at, both = open_blocks[going], at[going] + 1, both[:, going]
+        block = -1
+        for first, state in sorted(unsettled.items()):
+            if first > block:
+                block = first
+                while state != ends[block] and blocks.continues[block + 1]:
+                    block += 1
+                    its_bytes = blocks.data[blocks.starts[block] : blocks.stops[block]].tobytes()
+                    state, counts[block] = self._read(state, its_bytes)
+
+    def phrase_counts(self, blocks: Blocks) -> np.ndarray:
+        """How many phrases each whole text needs. The size of the blocks doesn't change it."""
+        states = np.full(len(blocks.starts), self._start, self.table.dtype)
+        counts = np.zeros_like(states)
+        for column in blocks.columns:
+            states[: len(column)], begins = self._step(states[: len(column)], column)
+            counts[: len(column)] += begins
+        counts = counts[blocks.rank]
+        self._carry_over(blocks, states[blocks.rank], counts)
+        return ragged.row_sums(counts, blocks.offsets)

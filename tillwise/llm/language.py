@@ -17,7 +17,7 @@ from tillwise.config import require
 from tillwise.functions.columns import lookup
 from tillwise.functions.hashing import seeded_hash, uniform
 from tillwise.llm import ragged
-from tillwise.llm.automaton import CrossParser
+from tillwise.llm.automaton import Automaton, Blocks
 from tillwise.llm.characters import LETTER, byte_kinds
 from tillwise.llm.tasks import annotate, share, text_or_empty
 from tillwise.operators.ordered import Running, scan
@@ -44,14 +44,16 @@ class LanguageModel:
 
     def __init__(self, references: Mapping[str, bytes]):
         self.references = {language: text for language, text in sorted(references.items()) if text}
-        self._parser = CrossParser(list(self.references.values())) if self.references else None
+        self._automata = [Automaton(reference) for reference in self.references.values()]
+        self.nbytes = sum(automaton.table.nbytes for automaton in self._automata)
 
     def identify(self, texts: pa.Array):
         """Inside a task: each text's language, score and phrase rate."""
-        if self._parser is None:
+        if not self._automata:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)), np.ones(len(texts))
         data, offsets = normalise(texts)
-        phrases, sizes = self._parser.phrase_counts(data, offsets), np.diff(offsets)
+        blocks, sizes = Blocks(data, offsets), np.diff(offsets)
+        phrases = np.column_stack([automaton.phrase_counts(blocks) for automaton in self._automata])
         # A phrase is a place in the reference or one of 256 literal bytes.
         pointer_bits = np.log2([len(reference) + 256 for reference in self.references.values()])
         cost = phrases * (pointer_bits / pointer_bits.max())
@@ -76,8 +78,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Build each language's reference from random, distinct passages of about `sample_docs` of its texts.
 
-    Passages are taken until they fill `reference_bytes`, or fewer bytes if that is needed to keep all automata within
-    `max_model_bytes`. Rows with a null language are not used, and a language without a letter is not learned.
+    Passages are taken until they fill `reference_bytes`, however many languages there are. The automata are broadcast,
+    so ConfigError is raised if they outgrow `max_model_bytes`; by default that takes several hundred languages. Rows
+    with a null language are not used, and a language without a letter is not learned.
     """
     rows = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string"), text).toDF("lang", "text")
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
@@ -94,9 +97,10 @@ def fit_language_model(
 
     grouped = chosen.group_by("lang", use_threads=False).aggregate([("passage", "list")])
     data, offsets = normalise(pc.binary_join(grouped["passage_list"].combine_chunks(), " "))
-    affordable = max_model_bytes // (8 * (len(np.unique(data)) + 1) * max(len(grouped), 1))
-    references = pc.binary_slice(ragged.binaries(data, offsets), 0, min(reference_bytes, affordable)).to_pylist()
-    return LanguageModel(dict(zip(grouped["lang"].to_pylist(), references)))
+    references = pc.binary_slice(ragged.binaries(data, offsets), 0, reference_bytes).to_pylist()
+    model = LanguageModel(dict(zip(grouped["lang"].to_pylist(), references)))
+    require(model.nbytes <= max_model_bytes, f"the automata take {model.nbytes} bytes, more than max_model_bytes")
+    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
