@@ -1,5 +1,6 @@
 import base64
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -66,10 +67,22 @@ def test_ranks_in_any_order_are_followed_in_short_and_long_words(seed):
     draw = random.Random(seed)
     merged = dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(30))
     ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *merged])}
-    texts = ["".join(draw.choices("ab", k=size)) for size in (2, 3, 4, 5, 9, 40, 150, 151)] + ["a" * 131, "ab" * 70]
+    texts = ["".join(draw.choices("ab", k=size)) for size in (2, 3, 4, 5, 9, 40, 150, 151, 1025, 3000)]
+    texts += ["a" * 131, "ab" * 70, "b" + "a" * 1500, "aab" * 500]
     assert encoded(bpe.Codec(bpe.Vocabulary(ranks)), texts) == list(map(library_encoding(ranks).encode_ordinary, texts))
 
 
+def test_very_long_varied_words_are_contracted_in_short_windows(codec, library, monkeypatch):
+    draw, longest, contract = random.Random(0), [], codec._contract
+    letters, signs = ("".join(draw.choices(abc, k=n)) for abc, n in ((ascii_lowercase, 200_000), ("漢字かなのは", 5000)))
+    monkeypatch.setattr(
+        codec, "_contract", lambda sql, words: longest.append(ragged.lengths(words).max()) or contract(sql, words)
+    )
+    texts = [letters, signs, letters[:3001] + "a" * 700 + letters[:2000]]
+    assert encoded(codec, texts) == list(map(library.encode_ordinary, texts))
+    assert max(longest) < 2048
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_long_and_repeated_texts_make_the_round_trip(table, vocabulary, library, packed):
     docs = table([(text, "clash", 1) for text in TEXTS], "text string, ids string, decoded int").coalesce(2)

@@ -8,7 +8,7 @@ left. Nothing is shuffled, and only the vocabulary is broadcast.
 import base64
 import math
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from tillwise.config import require
 from tillwise.llm import ragged
 from tillwise.llm.characters import pre_tokens
+from tillwise.llm.splicing import encode_by_windows
 from tillwise.llm.tasks import annotate, share, text_or_empty
 
 _TEXT_CHUNK = 2 << 20
 _QUERY_ROWS = 1 << 17
 _KNOWN_WORDS = 400_000
-_LONG_WORD_BYTES = 128
+_LONG_WORD_BYTES, _WINDOWED_BYTES = 128, 1024
 
 # Each row knows the token after it, so a step needs no sort: the pair's left row goes, its right row becomes the
 # merged token, and the row before them learns of it. A word without a mergeable pair is done.
@@ -135,6 +136,10 @@ class Codec:
         database.from_arrow(self._vocabulary.spellings).create("spellings")
         return database
 
+    @cached_property
+    def _token_sizes(self) -> dict[int, int]:
+        return dict(zip(self._vocabulary.ids.tolist(), ragged.lengths(self._vocabulary.tokens).tolist()))
+
     def _contract(self, sql: str, words: pa.Array) -> pa.ListArray:
         """The ids of each word, starting from one row per byte."""
         data, bounds = ragged.raw_bytes(words)
@@ -148,21 +153,43 @@ class Codec:
         ids[offsets[word] + place] = token
         return ragged.lists(offsets, ids)
 
+    def _merged(self, words: pa.Array) -> pa.ListArray:
+        """The ids that merging gives each word. Its length chooses the way, which doesn't change the result."""
+        sizes, places, encoded = ragged.lengths(words), [np.zeros(0, int)], [self._known_ids[:0]]
+        ways = partial(self._contract, CONTRACT_WORDS), partial(self._contract, CONTRACT_LONG_WORDS), self._by_windows
+        for number, way in enumerate(ways):
+            chosen = np.flatnonzero(np.searchsorted([_LONG_WORD_BYTES, _WINDOWED_BYTES], sizes) == number)
+            for part in ragged.chunks(ragged.offsets_of(sizes[chosen]), _QUERY_ROWS):
+                places.append(chosen[part])
+                encoded.append(way(words.take(chosen[part])))
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(places)))
+
+    def _by_windows(self, words: pa.Array) -> pa.ListArray:
+        """A varied word needs a step for most of its bytes, so a very long one is contracted in short windows."""
+
+        def contract(windows: list[bytes]) -> list[list[int]]:
+            ids = {}
+            for sql, long in ((CONTRACT_WORDS, False), (CONTRACT_LONG_WORDS, True)):
+                chosen = [window for window in windows if (len(window) > _LONG_WORD_BYTES) == long]
+                for part in ragged.chunks(ragged.offsets_of(np.array([*map(len, chosen)], int)), _QUERY_ROWS):
+                    ids.update(zip(chosen[part], self._contract(sql, pa.array(chosen[part])).to_pylist()))
+            return [ids[window] for window in windows]
+
+        return pa.array(encode_by_windows(words.to_pylist(), contract, self._token_sizes), self._known_ids.type)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words."""
         known_at = pc.index_in(self._known_words, words)
-        places, encoded = [known_at.drop_null().to_numpy()], [self._known_ids.filter(known_at.is_valid())]
-        new, sizes = np.delete(np.arange(len(words)), places[0]), ragged.lengths(words)
-        long = sizes[new] > _LONG_WORD_BYTES
-        for sql, chosen in ((CONTRACT_WORDS, new[~long]), (CONTRACT_LONG_WORDS, new[long])):
-            for part in ragged.chunks(ragged.offsets_of(sizes[chosen]), _QUERY_ROWS):
-                places.append(chosen[part])
-                encoded.append(self._contract(sql, words.take(chosen[part])))
-        ids = pa.concat_arrays(encoded).take(np.argsort(np.concatenate(places), kind="stable"))
+        known = known_at.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._merged(new_words)
+        ids = pa.concat_arrays([self._known_ids.filter(known_at.is_valid()), new_ids])
         if len(self._known_words) < _KNOWN_WORDS:
-            self._known_words = pa.concat_arrays([self._known_words, words.take(new[~long])])
-            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(new[~long])])
-        return ids
+            short = pa.array(ragged.lengths(new_words) <= _LONG_WORD_BYTES)
+            self._known_words = pa.concat_arrays([self._known_words, new_words.filter(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(short)])
+        return ids.take(np.argsort(np.concatenate([known, new]), kind="stable"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
@@ -189,8 +216,9 @@ def encode(
     one binary value of little-endian 32-bit numbers, as trainers read them. `round_trip` also adds what `decode`
     would, in the same Python worker.
 
-    A null or empty text has no ids, and no text or word is too long. Each row is encoded by itself, repeated ones
-    too; an empty table stays empty, and columns with the added names are replaced.
+    A null or empty text has no ids. A text of any length is encoded whole, a very long word in windows that are spliced
+    exactly. Each row is encoded by itself, repeated ones too; an empty table stays empty, and columns with the added
+    names are replaced.
     """
     codec = share(docs.sparkSession, Codec(vocabulary))
 
