@@ -15,11 +15,15 @@ def _scramble(values: np.ndarray, multiplier: np.uint64) -> np.ndarray:
 
 
 def slice_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A hash of each slice's length and of its first and last eight bytes."""
+    """A hash of all bytes of each slice. Most words are covered by their first and last eight, which need no loop."""
     eight_bytes = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
     sizes = stops - starts
     mask = _LOW_BYTES[np.minimum(sizes, 8)]
     head, tail = eight_bytes[starts] & mask, eight_bytes[np.maximum(starts, stops - 8)] & mask
+    long = np.flatnonzero(sizes > 16)
+    which, number = ranges(np.ones_like(long), (sizes[long] - 1) // 8)
+    middles = _scramble(eight_bytes[starts[long][which] + 8 * number] + number.astype(np.uint64) * _GOLDEN, _MIX_A)
+    np.add.at(tail, long[which], _scramble(middles, _MIX_B))
     return _scramble(_scramble(head + sizes.astype(np.uint64) * _GOLDEN, _MIX_A) + tail, _MIX_B)
 
 
