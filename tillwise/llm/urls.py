@@ -23,9 +23,10 @@ from tillwise.functions.hashing import uniform
 from tillwise.llm import ragged
 from tillwise.llm.calibration import Calibration, fit_calibration
 from tillwise.llm.tasks import annotate, share, text_or_empty
-from tillwise.operators.relational import free_name
+from tillwise.operators.relational import free_name, salted_join
 from tillwise.sources.storage import stage
 
+_REPEATED_URLS = 50_000
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A byte that UTF-8 never uses stands before a URL's start and at its end.
 _EDGE = 0xFF
@@ -213,22 +214,41 @@ def _corrections(grams: DataFrame, shared: Broadcast, rare: DataFrame, order: in
     return levels.select("gram", (_log_gain("rejected") - _log_gain("accepted")).alias("correction"))
 
 
-def _with_log_ratio(pages: DataFrame, markov: MarkovPair, rare: DataFrame | None, url: str) -> DataFrame:
-    """Score by the broadcast contexts, then correct by the rare ones, once per distinct gram and distinct URL."""
-    shared, text = share(pages.sparkSession, markov), text_or_empty(url)
-    scored = annotate(pages, lambda urls: [shared.value.log_ratio(urls)], "log_ratio double", text)
-    if rare is None:
-        return scored
-    key, extra, digest = free_name(pages, "_url"), free_name(pages, "_correction"), F.unhex(F.sha2(text, 256))
-    distinct = pages.select(text.alias("url"), digest.alias(key)).distinct()
+def _with_corrections(
+    pages: DataFrame, text: Column, name: str, shared: Broadcast, rare: DataFrame, order: int
+) -> DataFrame:
+    """Add what the rare contexts change in the log ratio of each URL, worked out once per distinct gram and URL.
+
+    The grams of a hot host are salted over tasks. The most repeated URLs are broadcast, so no key of the last join
+    holds more than one row in _REPEATED_URLS.
+    """
+    key, digest = free_name(pages, "_url"), F.unhex(F.sha2(text, 256))
+    distinct = pages.groupBy(text.alias("url"), digest.alias(key)).count()
     opened = annotate(distinct, lambda urls: [shared.value.open_grams(urls)], "grams array<long>", "url")
+    opened = stage(opened.drop("url"))
     grams = opened.select(key, F.explode("grams").alias("gram"))
-    corrections = _corrections(grams.select("gram").distinct(), shared, rare, markov.order)
+    corrections = _corrections(grams.select("gram").distinct(), shared, rare, order)
     # Decimals add up to the same sum in any order.
     summed = F.sum(F.col("correction").cast("decimal(18, 14)")).cast("double")
-    by_url = grams.join(corrections, "gram").groupBy(key).agg(summed.alias(extra))
+    by_url = stage(salted_join(grams, corrections, ["gram"], [key]).groupBy(key).agg(summed.alias(name)))
+
+    repeated = opened.select(key, "count").orderBy(F.desc("count"), key).limit(_REPEATED_URLS).drop("count")
+    repeated, keyed = F.broadcast(stage(repeated.join(by_url, key, "left"))), pages.withColumn(key, digest)
+    return keyed.join(repeated, key, "left_anti").join(by_url, key, "left").union(keyed.join(repeated, key)).drop(key)
+
+
+def _with_log_ratio(pages: DataFrame, markov: MarkovPair, rare: DataFrame | None, url: str) -> DataFrame:
+    """Score by the broadcast contexts, and correct by the rare ones if there are any."""
+    shared, text, extra = share(pages.sparkSession, markov), text_or_empty(url), free_name(pages, "_correction")
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return annotate(rows, lambda urls: [shared.value.log_ratio(urls)], "log_ratio double", text)
+
+    if rare is None:
+        return scored(pages)
     ratio = F.col("log_ratio") + or_zero(F.col(extra)) / (F.octet_length(text) + 1)
-    return scored.withColumn(key, digest).join(by_url, key, "left").withColumn("log_ratio", ratio).drop(key, extra)
+    corrected = _with_corrections(pages, text, extra, shared, rare, markov.order)
+    return scored(corrected).withColumn("log_ratio", ratio).drop(extra)
 
 
 def fit_url_model(
