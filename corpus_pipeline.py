@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, near and substring deduplication, decontamination, encoding.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the tables, and works on all that the stage
-before it kept. All but the last return the columns of the documents.
+before it kept. All but the last return the columns of the documents, extra ones included, even where an operator uses
+their name for a result of its own. In every stage an empty table stays empty and a text of any length is read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +26,31 @@ def _unwrapped(rows: DataFrame) -> DataFrame:
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that are not clearly in one of the corpus's labelled languages.
 
-    If no document has a label there is nothing to judge by, and all stay.
+    Null and empty texts go, and so does one whose best language has under half the weight; two may tie. A null label
+    teaches nothing, but its text is judged. Repeated rows share their fate. If there is no `lang` column or no label in
+    it, there is nothing to judge by and all rows stay.
     """
+    if "lang" not in docs.columns:
+        return docs
     model = language.fit_language_model(docs)
     return _unwrapped(language.keep_languages(_wrapped(docs), model)) if model.references else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and empty texts are one group. Null ids come last, equal ids go by a hash of the text, and of repeated rows one
+    stays.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur earlier, recount `n_chars`, and drop documents that lose all their words."""
+    """Cut passages that occur earlier, recount `n_chars`, and drop documents that lose all their words.
+
+    Null and empty texts have nothing to lose and stay. A row with a null id neither loses words nor causes others to.
+    Repeated rows count as one document, and different texts under one id are ordered by their hashes.
+    """
     cut, removed = substrings.remove_repeats(_wrapped(docs), queries.REPEAT_WORDS, key="doc.doc_id"), F.col("n_removed")
     if "n_chars" in docs.columns:
         n_chars = F.when(removed > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
@@ -46,13 +59,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window of words with an item of the table `benchmark`."""
+    """Drop the documents that share a window of words with an item of the table `benchmark`.
+
+    Null and empty texts have no words and stay, and null or empty items match nothing. Each row is judged by its text
+    alone, so ids don't matter and repeated rows share their fate.
+    """
     ngrams = decontamination.benchmark_ngrams(load(spark, sf_dir, "benchmark"), queries.BENCHMARK_WINDOW_WORDS)
     return _unwrapped(decontamination.decontaminate(_wrapped(docs), ngrams, remove="documents"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ids as little-endian 32-bit numbers, with digests of them and of what they decode to."""
+    """Each document's ids as little-endian 32-bit numbers, with digests of them and of what they decode to.
+
+    A null or empty text has no ids. Every row gives one, also with a null id or repeated; other columns are left out.
+    """
     return queries.with_round_trip(docs).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids")
 
 
