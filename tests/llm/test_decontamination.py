@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 
 from tests.llm.samples import prose
@@ -49,6 +52,31 @@ def test_hits_spans_and_items_in_one_pass_or_several(table, ngrams, max_bytes):
     ]
 
 
+def test_hits_equal_a_search_for_every_window_at_every_place(table):
+    draw = random.Random(0)
+
+    def text(words: int) -> str:
+        return "".join(draw.choice(["a", "A", "é"]) + draw.choice([" ", ", ", "\n-"]) for _ in range(words))
+
+    def words_of(one: str) -> list[str]:
+        return re.findall(r"\w+", one.lower())
+
+    items, docs = [text(size) for size in (0, 6, 9, 10, 11, 25, 40)], [text(draw.randrange(80)) for _ in range(150)]
+    expected = []
+    for doc, words in enumerate(map(words_of, docs)):
+        found = [
+            (item, range(at, at + len(window)))
+            for item, asked in enumerate(map(words_of, items))
+            for window in (asked[start : start + 10] for start in range(max(len(asked) - 9, 1)))
+            for at in range(len(words))
+            if window and words[at : at + len(window)] == window
+        ]
+        hit = {place for _, places in found for place in places}
+        expected.append((doc, len(words), len(hit), sorted({item for item, _ in found})))
+    result = find_contamination(table(enumerate(docs), DOCS), benchmark_ngrams(table(enumerate(items), ITEMS), 10))
+    assert rows_of(result, "doc_id", "n_words", "n_hit", "item_ids") == expected
+
+
 def test_spans_or_whole_documents_are_removed(table, ngrams):
     docs = table([(1, "Quiz: What is the capital of France? Think!"), (2, "Clean,  Text"), (3, None)], DOCS)
     clean = [(2, "Clean,  Text"), (3, None)]

@@ -1,6 +1,7 @@
 """The ready-made corpus reports on a copy of the tables with nulls and a hot vector, and the pipeline."""
 
 import hashlib
+import zlib
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,9 +10,11 @@ import corpus_pipeline
 from tests.llm.samples import prose
 from tests.support import assert_result_matches, duck, holds, rows_of, value
 from tillwise.cli import public_functions
+from tillwise.functions.hashing import uniform
 from tillwise.llm import queries, queries_sql
 from tillwise.session import concurrently
 from tillwise.sources.storage import stage
+from tillwise.sources.tables import load
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +47,8 @@ def test_shards_hold_every_document_once(result_of):
     db = result_of("document_shards")
     assert holds(db, "size = coalesce(strlen(text), 0) + 1 AND law = 'rows'", "documents NATURAL FULL JOIN result")
     assert value(db, "SELECT count(DISTINCT (shard, slot)), max(shard), max(slot) FROM result") == (1000, 7, 124)
+    checksums = db.sql("SELECT coalesce(text, ''), text_crc32 FROM documents NATURAL JOIN result").fetchall()
+    assert all(zlib.crc32(text.encode()) == checksum for text, checksum in checksums)
 
 
 def test_ids_decode_to_the_text(result_of):
@@ -69,10 +74,14 @@ def test_held_out_languages_are_predicted(result_of):
     assert value(db, f"SELECT avg((lang = lang_pred)::INT) FROM {joined} WHERE held_out AND text IS NOT NULL") > 0.98
 
 
-def test_every_page_gets_a_verdict_and_the_model_agrees_with_the_rules(result_of):
+def test_every_page_gets_a_verdict_and_the_model_agrees_with_the_rules_on_unseen_urls(spark, untidy_dir, result_of):
     db = result_of("url_verdicts")
     assert holds(db, "verdict IN ('allow', 'block')", "pages NATURAL FULL JOIN result")
-    assert value(db, "SELECT avg(((block_probability > 0.5) = (verdict = 'block'))::INT) FROM result") > 0.95
+    unseen = load(spark, untidy_dir, "pages").where(uniform("calibration", "url") < 0.2)
+    db.register("unseen", unseen.select("page_id").toArrow())
+    agrees = "avg(((block_probability > 0.5) = (verdict = 'block'))::INT)"
+    assert value(db, f"SELECT {agrees} FROM result NATURAL JOIN unseen WHERE rule IS NOT NULL") > 0.9
+    assert value(db, f"SELECT {agrees} FROM result") > 0.95
 
 
 def test_held_out_toxic_documents_are_flagged(result_of):
@@ -111,6 +120,34 @@ def test_each_pipeline_stage_takes_effect(spark, table, tmp_path):
     assert len(encoded.ids) == 4 * encoded.n_tokens
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 4, 4]),
+        ("simhash_near_dedup", [0, 3, 4]),
+        ("substring_dedup", [0, 1, 2, 3, 4, 4]),
+        ("benchmark_decontamination", [0, 1, 2, 3, 4, 4]),
+        ("bpe_encoding", [0, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_by_itself_takes_null_empty_long_and_repeated_texts(spark, table, tmp_path, name, kept):
+    texts = [None, "", " \n", prose(150_000, 1), prose(12, 2)]
+    rows = [(doc, texts[doc], "xx", 7, 7) for doc in (0, 1, 2, 3, 4, 4)]
+    docs = table(rows, "doc_id long, text string, lang string, n_words int, fingerprint int")
+    table([(0, prose(15, 3)), (None, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).orderBy("doc_id").collect()
+    if name == "bpe_encoding":
+        digests = [hashlib.sha256((texts[doc] or "").encode()).hexdigest() for doc in kept]
+        assert [row.decoded_sha256 for row in result] == digests
+    else:
+        assert list(map(tuple, result)) == [rows[doc] for doc in kept]
+
+
+def test_documents_without_a_language_column_all_stay(spark, table):
+    docs = table([(1, "words"), (2, None)], "doc_id long, text string")
+    assert rows_of(corpus_pipeline.filter_languages(spark, docs, "")) == rows_of(docs)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, table, tmp_path):
     table([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     table([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

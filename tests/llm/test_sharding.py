@@ -1,14 +1,36 @@
+import math
+import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillwise.llm.sharding import assign_shards, permuted, write_shards
 
 
+def plain_feistel(number: int, size: int, seed: int) -> int:
+    height = math.ceil(math.sqrt(size))
+    width = math.ceil(size / height)
+    for key in range(1, 9):
+        (left, right), digest = divmod(number, width), 42
+        for part in struct.pack("<i", seed), struct.pack("<i", key), struct.pack("<q", right):
+            digest = xxhash.xxh64_intdigest(part, digest)
+        signed = digest - 2**64 * (digest >= 2**63)
+        number = right * height + (left + signed) % height
+    return number if number < size else plain_feistel(number, size, seed)
+
+
+def test_shards_and_slots_are_those_of_a_plain_feistel_network(table):
+    ids = [number * number for number in range(503)]
+    expected = [(doc, *divmod(plain_feistel(number, 503, 5), 8)) for number, doc in enumerate(ids)]
+    assigned = assign_shards(table([(doc,) for doc in reversed(ids)], "doc_id long"), 8, seed=5)
+    assert rows_of(assigned, "doc_id", "slot", "shard") == expected
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 13, 64, 1057])
 def test_cycle_walking_gives_a_permutation_of_any_size(spark, size):
     images = spark.range(size).select(*[permuted(F.col("id"), size, seed).alias(f"s{seed}") for seed in range(3)])

@@ -65,7 +65,8 @@ def assign_shards(df: DataFrame, shards: int, order: Sequence[Col] = ("doc_id",)
 
     The result depends on the rows, `order` and the seed, not on the partitioning. Nulls sort first. Rows that tie in
     `order`, such as repeated ones, each get a slot of their own but may swap them between runs, so `order` should
-    tell different rows apart. An empty table stays empty, and columns named shard or slot are replaced.
+    tell different rows apart. An empty or very long text is a row like any other and is carried whole. An empty table
+    stays empty, and columns named shard or slot are replaced.
     """
     require(shards >= 1, "there must be at least one shard")
     position = free_name(df, "_position")

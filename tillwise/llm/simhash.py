@@ -63,7 +63,8 @@ def near_duplicate_groups(
 
     Fingerprints link when at most `max_distance` bits differ. Null and empty texts share the fingerprint 0, which
     links like any other. A row with a null key links too but names no component, so `component_id` is null only if all
-    its keys are. Repeated rows are repeated in the result, an empty table gives none, and other columns are ignored.
+    its keys are. Every shingle of a very long text counts. Repeated rows are repeated in the result, an empty table
+    gives none, and other columns are ignored.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     prints = stage(with_fingerprints(texts, shingle_words).drop("text"))
@@ -77,7 +78,8 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of `near_duplicate_groups`.
 
     That is the row with the least key. Null keys come last, rows with the same key are ordered by a hash of their
-    text, and of rows equal in both an arbitrary one stays.
+    text, and of rows equal in both an arbitrary one stays. Null and empty texts are one group, and very long ones are
+    kept whole. An empty table stays empty, and no column is added or changed, whatever its name.
     """
     member, copy = free_name(docs, "_member"), free_name(docs, "_copy")
     keyed = docs.withColumn(member, F.struct(F.isnull(key), F.col(key).alias("id"), F.xxhash64(text)))

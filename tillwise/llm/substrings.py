@@ -162,7 +162,7 @@ def remove_repeats(
 
     A null text stays null and has no words. A row with a null key has no place in the order, so it neither loses words
     nor causes others to. Rows equal in key and text are one document and get the same result; different texts under
-    one key are ordered by their hashes. An empty table stays empty.
+    one key are ordered by their hashes. A very long text is searched whole, and an empty table stays empty.
     """
     document, spans, kept = (free_name(docs, name) for name in ("_document", "_spans", "_kept"))
     repeats = _repeats(docs, Winnower(min_words, seed_words), key, text)
