@@ -222,7 +222,8 @@ def test_the_predicted_covariate_removes_variance(db):
 
 @analysis("price_trend_turns")
 def test_every_priced_sku_has_a_trend_that_turns_within_its_history(db):
-    spans = "(SELECT sku, min(dates) AS first, max(dates) AS last FROM sku_transactions WHERE price NOT NULL GROUP BY 1)"
+    spans = """(SELECT sku, min(dates) AS first, max(dates) AS last
+        FROM sku_transactions WHERE price IS NOT NULL GROUP BY 1)"""
     fitted = "isfinite(first_slope + last_slope) AND coalesce(bend_date > first AND bend_date < last, true)"
     assert holds(db, fitted, f"{spans} LEFT JOIN result USING (sku)")
 

@@ -24,10 +24,8 @@ def true_trend(day):
 
 def series(sku: int, days, later_factor: float = 1.0) -> list[tuple]:
     noise = np.random.default_rng(0).normal(0, 1, 730)
-    prices = {
-        day: true_trend(day) + 4 * math.sin(8 * math.pi * day / 365.25) + EFFECTS.get(HOLIDAY_OF.get(day), 0) + noise[day]
-        for day in days
-    }
+    usual = true_trend(np.arange(730)) + 4 * np.sin(8 * math.pi * np.arange(730) / 365.25) + noise
+    prices = {day: usual[day] + EFFECTS.get(HOLIDAY_OF.get(day), 0) for day in days}
     factors = {day: 10 if day % 97 == 5 else later_factor if day > 510 else 1 for day in days}
     return [(sku, START + timedelta(day), float(prices[day] * factors[day])) for day in days]
 

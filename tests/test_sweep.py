@@ -26,7 +26,8 @@ def receipts(table):
 def swept_and_plain(table, receipts):
     measures = {name: F.expr(sql) for name, sql in MEASURES.items()}
     windows = {"": metrics.during(), "recent_": metrics.before()}
-    everyone = table([(id_, *period) for id_ in (*range(45), 99) for period in PERIODS], f"customer_id bigint, {PERIOD}")
+    rows = [(id_, *period) for id_ in (*range(45), 99) for period in PERIODS]
+    everyone = table(rows, f"customer_id bigint, {PERIOD}")
     stretches = sweep.steady_stretches(receipts, table(PERIODS, PERIOD), measures, windows)
     return everyone, stretches, metrics.period_totals(everyone, receipts, measures, windows)
 
@@ -58,7 +59,8 @@ def test_staggered_experiments_get_the_models_of_their_own_outsiders(table, rece
         for wanted in (True, False)
     )
     measures = {name: F.expr(sql) for name, sql in MEASURES.items()}
-    windows = {"": metrics.during(), "recent_": metrics.before(), "usual_": (F.col("start_day") - 91, F.col("start_day"))}
+    start = F.col("start_day")
+    windows = {"": metrics.during(), "recent_": metrics.before(), "usual_": (start - 91, start)}
     units, training = (
         metrics.period_totals(side, receipts, measures, windows).join(shoppers, "customer_id")
         for side in (enrolled, outside)

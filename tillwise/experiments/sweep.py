@@ -61,12 +61,14 @@ def steady_stretches(
 
     # A key has at most one change point per period, however many events it has.
     along = Window.partitionBy(key).orderBy("number")
-    running = {name: F.sum(name).over(along) for name in steps}
-    swept = points.select(key, F.col("number").alias("first"), F.lead("number").over(along).alias("stop"), *named(running))
+    stretch = {"first": F.col("number"), "stop": F.lead("number").over(along)}
+    swept = points.select(key, *named(stretch), *[F.sum(name).over(along).alias(name) for name in steps])
     # The days are counted exactly, so an empty window is 0 and not what rounding has left of its amounts.
-    is_filled = {prefix: F.col(f"{prefix}_days") > 0 for prefix in windows}
-    totals = {p + name: or_zero(F.when(filled, F.col(p + name))) for p, filled in is_filled.items() for name in measures}
-    return swept.where(F.array_max(F.array(*is_filled.values()))).select(key, "first", "stop", *named(totals))
+    filled = {prefix: F.col(f"{prefix}_days") > 0 for prefix in windows}
+    totals = {
+        prefix + name: or_zero(F.when(filled[prefix], F.col(prefix + name))) for prefix in windows for name in measures
+    }
+    return swept.where(F.array_max(F.array(*filled.values()))).select(key, *stretch, *named(totals))
 
 
 def totals_at(units: DataFrame, stretches: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -88,7 +90,7 @@ def equations_by_period(
     """(number, gram): the `normal_equations` of all `profiles` in every period.
 
     Each feature and the target is a column of the profiles or of the stretches. Products of two profile columns are the
-    same in all periods and are summed once. Every other product is 0 for an idle customer, so the stretches hold it all.
+    same in all periods and are summed once. Any other is 0 for an idle customer, so it needs only the stretches.
     """
     terms = [*features, target]
     resting = [F.col(name) if name in profiles.columns else F.lit(0) for name in terms]
@@ -103,5 +105,8 @@ def equations_by_period(
     so_far = Running("sum", F.col("sign") * F.col("amount"))
     summed = scan(cells.union(readings), ["cell"], ["number", "sign"], so_far=so_far).where("sign = 2")
     swept = attach(summed.groupBy("number").agg(ordered_list("so_far", "cell").alias("gram")), when_idle)
-    gram = F.transform("gram", lambda value, cell: F.when(cell_is_constant[cell], swept.when_idle[cell]).otherwise(value))
-    return swept.select("number", gram.alias("gram"))
+
+    def of_everyone(of_active: Column, cell: Column) -> Column:
+        return F.when(cell_is_constant[cell], F.col("when_idle")[cell]).otherwise(of_active)
+
+    return swept.select("number", F.transform("gram", of_everyone).alias("gram"))

@@ -106,7 +106,7 @@ class BendingTrend(NamedTuple):
 
 
 def with_holiday(days: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
-    """Add each day's `holiday` from a calendar of (holiday, dates): null on other days, and the first name of several."""
+    """Add each day's `holiday` from a calendar of (holiday, dates): null if it has none, the first of several."""
     # One row per date, which bounds the broadcast.
     names = calendar.groupBy(F.col("dates").alias(day)).agg(F.min("holiday").alias("holiday"))
     return days.drop("holiday").join(F.broadcast(names), day, "left")
@@ -143,8 +143,8 @@ def decompose(
 ) -> DataFrame:
     """Add `trend`, `season`, `holiday_effect`, their sum `forecast`, and the bounds of its prediction `interval`.
 
-    `days` has a `holiday` column and may lie anywhere in time. The interval covers the noise and, beyond the last fitted
-    day, the doubt about the slope and about bends to come. A series without a fitted model gets nulls.
+    `days` has a `holiday` column and may lie anywhere in time. The interval covers the noise and, beyond the last
+    fitted day, the doubt about the slope and about bends to come. A series without a fitted model gets nulls.
     """
     require(0 < interval < 1, "the interval is a probability between 0 and 1")
     name = free_name(days, "_model")
