@@ -132,6 +132,8 @@ class Codec:
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:
         database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        # A worker lives on after a query, so what the query frees must go back to the system.
+        database.sql("SET allocator_flush_threshold = '1MB'; SET allocator_bulk_deallocation_flush_threshold = '1MB'")
         database.from_arrow(self._vocabulary.merges).create("merges")
         database.from_arrow(self._vocabulary.spellings).create("spellings")
         return database
@@ -199,6 +201,10 @@ class Codec:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes that each row's ids stand for, or null if one of them is unknown."""
+        runs = [offsets[rows.start : rows.stop + 1] for rows in ragged.chunks(offsets, _QUERY_ROWS)] or [offsets]
+        return pa.concat_arrays([self._concatenated(ids[run[0] : run[-1]], run - run[0]) for run in runs])
+
+    def _concatenated(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         counts = np.diff(offsets)
         rows = pa.table({"row": ragged.owners(offsets), "place": np.arange(len(ids), dtype=np.int32), "token": ids})
         found = self._database.register("ids", rows).sql(CONCATENATE_TOKENS).to_arrow_table()
