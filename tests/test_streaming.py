@@ -156,6 +156,26 @@ def test_sequential_tests_equal_the_batch_after_every_delivery(spark, table, del
     assert ("a", 0.0, 1) in rows_of(streamed, "experiment_id", "decision", "n_pairs")
 
 
+def test_sequential_tests_open_only_the_batches_that_they_still_need(spark, table, deliver, tmp_path):
+    groups = [(1, "old", 0, 9, 1), (2, "old", 0, 9, 0), (3, "new", 0, 9, 1), (4, "new", 0, 9, 0)]
+    write_table(table(groups, SCHEMAS["campaigns"]), f"{tmp_path}/groups")
+
+    def update(*receipts: tuple[int, int, float]):
+        rows = [(hour, buyer, 1, datetime(2019, 1, 1, hour), 1, amount, None, None) for hour, buyer, amount in receipts]
+        inbox = deliver("inbox", rows, SCHEMAS["receipts"], "parquet")
+        return sequential_test.update_sequential_tests(spark, inbox, f"{tmp_path}/groups", f"{tmp_path}/state", 1, 1)
+
+    update((1, 1, 2.0), (2, 2, 1.0))
+    # The first batch is fully paired. Its files are corrupted for the test, so that reading them would fail.
+    for file in (first_batch := list(tmp_path.glob("state/observations/*/*.parquet"))):
+        file.write_bytes(b"unreadable")
+    assert first_batch
+    update((5, 1, 1.75), (6, 3, 2.0), (7, 4, 1.0))
+    # "old" pairs a receipt that has waited since the second batch, and a late receipt makes "new" start over.
+    decisions = update((8, 2, 1.0), (4, 3, 1.25))
+    assert_same_rows(decisions, [("old", 0.5, 2, 0.5 + 0.25), ("new", 0.5, 1, -0.25)])
+
+
 def test_every_request_is_priced_once(spark, table, deliver, crash_after_storing, tmp_path):
     history = [
         (100 * sku + day, DAY - timedelta(day), sku, day % 3, 50.0 * sku, 1, day % 2)

@@ -3,6 +3,9 @@
 All observations are stored. Usually an experiment resumes from its last pair and reads only the receipts
 that are still unpaired. A late receipt shifts every later pair, so its experiment alone is replayed from the
 start, and may change its decision. The result always equals the batch test on the receipts seen so far.
+
+Each experiment records its `first_batch` and its `open_batch`, the oldest with a receipt that is still unpaired. Only
+the batches from there on are read, so an update costs no more in an old stream than in a new one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,16 +13,25 @@ from pyspark.sql import functions as F
 
 from tillwise.experiments.metrics import members
 from tillwise.experiments.sequential import ARRIVAL_ORDER, UNDECIDED, WaldTest, advance, decisions_for, observations
-from tillwise.sources.storage import checkpoint, complete_versions
+from tillwise.sources.storage import checkpoint
 from tillwise.sources.tables import SCHEMAS, read_parquet
-from tillwise.streaming.sinks import BATCH_BYTES, UpsertTable, by_bucket, read_inbox, run_stream, write_batch_once
+from tillwise.streaming.sinks import (
+    BATCH_BYTES,
+    UpsertTable,
+    by_bucket,
+    read_batches,
+    read_inbox,
+    run_stream,
+    write_batch_once,
+)
 
 _EXPERIMENT = ["experiment_id"]
 _PLACE = "struct<transaction_datetime: timestamp_ntz, receipt_id: bigint>"
 _PROGRESS = (
     "experiment_id string, decision double, n_pairs bigint, log_ratio double, "
-    f"last_control {_PLACE}, last_pilot {_PLACE}"
+    f"last_control {_PLACE}, last_pilot {_PLACE}, open_batch bigint, first_batch bigint"
 )
+_TEST_STATE = ["decision", "n_pairs", "log_ratio", "last_control", "last_pilot"]
 
 
 def _unpaired() -> Column:
@@ -28,23 +40,39 @@ def _unpaired() -> Column:
     return last_used.isNull() | (F.struct(*ARRIVAL_ORDER) > last_used)
 
 
-def _starting_points(arrived: DataFrame, progress: DataFrame) -> DataFrame:
+def _starting_points(arrived: DataFrame, progress: DataFrame, batch_id: int) -> DataFrame:
     """The state from which each experiment that the batch can change must be run."""
     earliest = arrived.groupBy(*_EXPERIMENT, "pilot").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
     known = earliest.select(*_EXPERIMENT, "pilot", "first.*").join(progress, _EXPERIMENT, "left")
     in_order = F.bool_and(_unpaired())
     starts = known.groupBy(*_EXPERIMENT).agg(
-        *[F.when(in_order, F.max(name)).alias(name) for name in progress.columns[1:]]
+        *[F.when(in_order, F.max(name)).alias(name) for name in (*_TEST_STATE, "open_batch")],
+        F.coalesce(F.max("first_batch"), F.lit(batch_id)).alias("first_batch"),
     )
+    starts = starts.withColumn("open_batch", F.coalesce("open_batch", "first_batch"))
     return starts.fillna({"decision": UNDECIDED, "n_pairs": 0, "log_ratio": 0.0}).where(F.col("decision") == UNDECIDED)
 
 
 def _pending(stored: DataFrame, starts: DataFrame) -> DataFrame:
-    """The unpaired observations of the experiments to run. The time bound lets the scan skip older files."""
+    """The unpaired observations of the experiments to run, each with the last `batch` that delivered it."""
     last_used = "least(last_control.transaction_datetime, last_pilot.transaction_datetime)"
     earliest = starts.selectExpr(f"min(coalesce({last_used}, timestamp_ntz'0001-01-01'))").scalar()
     recent = stored.where(F.col("transaction_datetime") >= earliest)
-    return recent.join(starts, _EXPERIMENT).where(_unpaired()).select(*stored.columns).distinct()
+    unpaired = recent.join(starts, _EXPERIMENT).where(_unpaired())
+    return unpaired.groupBy(*stored.drop("batch").columns).agg(F.max("batch").alias("batch"))
+
+
+def _advanced(pending: DataFrame, starts: DataFrame, test: WaldTest, batch_id: int) -> DataFrame:
+    """The progress of the experiments in `starts` once their pending observations are paired."""
+    reached = advance(pending, "value", ARRIVAL_ORDER, test, _EXPERIMENT, starts)
+    candidates = reached.unionByName(starts, allowMissingColumns=True).groupBy(*_EXPERIMENT)
+    furthest = F.max_by(F.struct(*_TEST_STATE), "n_pairs").alias("state")
+    states = candidates.agg(furthest, F.max("first_batch").alias("first_batch"))
+    states = checkpoint(states.select(*_EXPERIMENT, "state.*", "first_batch"))
+    latest = pending.groupBy(*_EXPERIMENT, "pilot", "batch").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"))
+    by_batch = states.join(latest.select(*_EXPERIMENT, "pilot", "batch", "last.*"), _EXPERIMENT, "left")
+    still_open = F.coalesce(F.min(F.when(_unpaired(), F.col("batch"))), F.lit(batch_id + 1))
+    return by_batch.groupBy(*states.columns).agg(still_open.alias("open_batch"))
 
 
 def update_sequential_tests(
@@ -69,12 +97,13 @@ def update_sequential_tests(
     def update(receipts: DataFrame, batch_id: int) -> None:
         if progress.has(batch_id):
             return
-        arrived = write_batch_once(observations(enrolled, receipts), log, batch_id, "parquet")
-        starts = checkpoint(_starting_points(arrived, progress.read()))
-        stored = spark.read.schema(arrived.schema).parquet(*complete_versions(spark, log))
-        advanced = advance(_pending(stored, starts), "value", ARRIVAL_ORDER, test, _EXPERIMENT, starts)
-        furthest = F.max_by(F.struct(*progress.columns), "n_pairs").alias("state")
-        progress.upsert(advanced.unionByName(starts).groupBy(*_EXPERIMENT).agg(furthest).select("state.*"), batch_id)
+        observed = observations(enrolled, receipts).withColumn("batch", F.lit(batch_id).cast("long"))
+        arrived = write_batch_once(observed, log, batch_id, "parquet")
+        starts = checkpoint(_starting_points(arrived, progress.read(), batch_id))
+        (oldest,) = starts.agg(F.min("open_batch")).first()
+        if oldest is not None:
+            pending = _pending(read_batches(spark, log, arrived.schema, oldest), starts)
+            progress.upsert(_advanced(pending, starts, test, batch_id), batch_id)
 
     run_stream(read_inbox(spark, inbox, "parquet", SCHEMAS["receipts"], max_bytes), update, state, interval)
     return decisions_for(enrolled.select(*_EXPERIMENT).distinct(), progress.read())
