@@ -136,6 +136,14 @@ def test_joins_and_set_operations(table):
     assert derived.columns == ["odd"] and rows_of(derived) == [(3,), (7,)]
 
 
+@pytest.mark.parametrize("how, rows", [("inner", 4000), ("left", 4001)])
+def test_a_salted_join_spreads_a_hot_key_even_if_a_side_is_small(spark, table, many_partitions, how, rows):
+    hot = spark.range(0, 4001, 1, 2).withColumn("key", F.least("id", F.lit(1)))
+    joined = relational.salted_join(hot, table([(1, "one")], "key long, name string"), ["key"], ["id"], how)
+    per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == rows and max(per_task.values()) < 1000
+
+
 def test_long_ranges_expand_completely(table):
     expanded = relational.expand_range(table([(5, 5), (1, 10_000)], "a int, b int"), "n", F.col("a"), F.col("b"))
     assert rows_of(expanded.groupBy("b").agg(F.count("*"), F.sum("n"))) == [(5, 1, 5), (10_000, 10_000, 50_005_000)]

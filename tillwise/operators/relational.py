@@ -47,7 +47,8 @@ def salted_join(df: DataFrame, facts: DataFrame, by: Keys, spread_by: Sequence[C
     salted = df.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
     in_use = salted.groupBy(*by).agg(F.collect_set(salt).alias(salt))
     copies = in_use.join(facts, list(by)).withColumn(salt, F.explode(salt))
-    return salted.join(copies, [*by, salt], how).drop(salt)
+    # A broadcast of either side would leave the other where it was made, with all of a key's copies in one task.
+    return salted.join(copies.hint("merge"), [*by, salt], how).drop(salt)
 
 
 def build_side(df: DataFrame, rows: int, bytes_per_row: int) -> DataFrame:
