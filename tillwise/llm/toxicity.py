@@ -220,8 +220,12 @@ def _index_examples(examples: DataFrame, texts: DataFrame, weigh_by_labels: bool
     counter = TermCounter(_vocabulary(examples))
     shared = share(texts.sparkSession, counter, compress=True)
     idf = _inverse_frequencies(texts, shared, len(counter.vocabulary))
-    counted = _with_counts(examples, shared).drop("text").toArrow().sort_by("id")
-    return ExampleIndex(counter, idf, counted, weigh_by_labels)
+    counted = _with_counts(examples, shared).drop("text")
+    index = ExampleIndex(counter, idf, counted.toArrow().sort_by("id"), weigh_by_labels)
+    # The allocators would hold on to the collected table and its sorted copy while the index is pickled.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return index
 
 
 def _with_evidence(docs: DataFrame, index: ExampleIndex, k: int, text: str, fold: str | None = None) -> DataFrame:
