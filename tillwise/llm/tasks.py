@@ -1,7 +1,8 @@
 """Running Arrow and NumPy steps inside Spark tasks, in bounded memory."""
 
+import gzip
+import io
 import pickle
-import zlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -62,18 +63,20 @@ class _WithCode:
         self._value, self._compress = value, compress
 
     def __reduce__(self):
-        data = cloudpickle.dumps(self._value)
-        return pickle.loads, (_Compressed(data) if self._compress else data,)
+        return pickle.loads, (_Compressed(self._value) if self._compress else cloudpickle.dumps(self._value),)
 
 
 class _Compressed:
-    """Pickles as its bytes, in less space."""
+    """Pickles as the pickle of its value, compressed while it is written so that the sender holds no plain copy."""
 
-    def __init__(self, data: bytes):
-        self._data = data
+    def __init__(self, value):
+        self._value = value
 
     def __reduce__(self):
-        return zlib.decompress, (zlib.compress(self._data, 1),)
+        packed = io.BytesIO()
+        with gzip.GzipFile(fileobj=packed, mode="wb", compresslevel=1) as stream:
+            cloudpickle.dump(self._value, stream)
+        return gzip.decompress, (packed.getvalue(),)
 
 
 def share(spark: SparkSession, model, compress: bool = False) -> Broadcast:

@@ -34,6 +34,7 @@ from tillwise.sources.storage import releasing_shuffles, stage
 _SKETCH_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=4, dtype=np.uint64) | 1
 _CHUNK = 4 << 20
 _COUNTED_AT_ONCE = 1 << 19
+_PLACED_AT_ONCE = 1024
 _FOLDS = 5
 # A task inverts the index for its fold, which pays only if it then judges about this many examples.
 _JUDGED_PER_TASK = 8192
@@ -106,6 +107,18 @@ def _label_weights(hits: np.ndarray, rows: np.ndarray, n_toxic: int, n_rows: int
     return 1 + gain * tilt
 
 
+def _counts_in_order(examples: pa.Table, order: np.ndarray) -> SparseRows:
+    """The term counts of the examples in this order, placed batch by batch because sorting would copy them twice."""
+    offsets, places = ragged.offsets_of(ragged.lengths(examples["terms"])[order]), np.argsort(order)
+    most = pc.max(pc.list_flatten(examples["counts"])).as_py() or 0
+    terms, counts = np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.min_scalar_type(most))
+    for batch in examples.to_batches(_PLACED_AT_ONCE):
+        rows, places = np.split(places, [len(batch)])
+        _, entries = ragged.ranges(offsets[rows], offsets[rows + 1])
+        terms[entries], counts[entries] = (batch[name].flatten().to_numpy() for name in ("terms", "counts"))
+    return SparseRows(offsets, terms, counts)
+
+
 class ExampleIndex:
     """Labelled examples, in the order of their ids, as unit vectors of (1 + ln count) times idf times label weight.
 
@@ -114,11 +127,10 @@ class ExampleIndex:
 
     def __init__(self, counter: TermCounter, idf: np.ndarray, examples: pa.Table, weigh_by_labels: bool = True):
         self.counter, self.idf, self._weigh_by_labels = counter, idf, weigh_by_labels
-        self.ids, self.labels = examples["id"].combine_chunks(), examples["toxic"].combine_chunks()
-        self._folds, self._originals = examples["fold"].to_numpy(), examples["original"].to_numpy()
-        offsets = ragged.offsets_of(ragged.lengths(examples["terms"]))
-        terms, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts"))
-        self._counts = SparseRows(offsets, terms, counts.astype(np.min_scalar_type(counts.max(initial=0))))
+        order = pc.sort_indices(examples["id"]).to_numpy()
+        self.ids, self.labels = (examples[name].combine_chunks().take(order) for name in ("id", "toxic"))
+        self._folds, self._originals = (examples[name].to_numpy()[order] for name in ("fold", "original"))
+        self._counts = _counts_in_order(examples, order)
         self._inverted = {}
 
     def label_weights(self, without: int | None = None) -> np.ndarray:
@@ -158,7 +170,10 @@ class ExampleIndex:
 
 
 class ToxicityModel(NamedTuple):
+    """The `index`, and its one broadcast, `shared`, which serves the calibration and all scoring in this session."""
+
     index: ExampleIndex
+    shared: Broadcast
     neighbours: int
     calibration: Calibration
 
@@ -221,16 +236,16 @@ def _index_examples(examples: DataFrame, texts: DataFrame, weigh_by_labels: bool
     shared = share(texts.sparkSession, counter, compress=True)
     idf = _inverse_frequencies(texts, shared, len(counter.vocabulary))
     counted = _with_counts(examples, shared).drop("text")
-    index = ExampleIndex(counter, idf, counted.toArrow().sort_by("id"), weigh_by_labels)
-    # The allocators would hold on to the collected table and its sorted copy while the index is pickled.
+    index = ExampleIndex(counter, idf, counted.toArrow(), weigh_by_labels)
+    # The allocators would hold on to the collected table while the index is pickled.
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
     return index
 
 
-def _with_evidence(docs: DataFrame, index: ExampleIndex, k: int, text: str, fold: str | None = None) -> DataFrame:
-    shared = share(docs.sparkSession, index, compress=True)
-
+def _with_evidence(
+    docs: DataFrame, index: ExampleIndex, shared: Broadcast, k: int, text: str, fold: str | None = None
+) -> DataFrame:
     def step(texts: pa.Array, folds: pa.Array | None = None):
         if folds is None:
             return [shared.value.nearest(texts, k)]
@@ -273,11 +288,12 @@ def fit_toxicity_model(
         known = labels.select(key, label).toDF("id", "toxic")
         examples = _sample_examples(texts, known, max_examples, max_example_bytes)
         index = _index_examples(examples, texts, weigh_by_labels)
+        shared = share(docs.sparkSession, index, compress=True)
         parts = len(index.ids) // (_FOLDS * _JUDGED_PER_TASK) + 1
         by_fold = examples.where("original").repartitionByRange(_FOLDS * parts, "fold", uniform_index(parts, 0, "id"))
-        judged = _with_evidence(by_fold.sortWithinPartitions("fold"), index, neighbours, "text", "fold")
+        judged = _with_evidence(by_fold.sortWithinPartitions("fold"), index, shared, neighbours, "text", "fold")
         votes = judged.select(_vote(F.col("evidence")).alias("vote"), "toxic")
-        return ToxicityModel(index, neighbours, fit_calibration(votes, "vote", "toxic"))
+        return ToxicityModel(index, shared, neighbours, fit_calibration(votes, "vote", "toxic"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -287,5 +303,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     no term with an example, has none and gets the lowest score; without examples that is one half. Each row is scored
     by itself, repeated ones too; an empty table stays empty, and columns with the added names are replaced.
     """
-    found = _with_evidence(docs, model.index, model.neighbours, text)
+    found = _with_evidence(docs, model.index, model.shared, model.neighbours, text)
     return found.withColumn("score", model.calibration.probability(_vote(F.col("evidence"))))
