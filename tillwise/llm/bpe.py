@@ -22,7 +22,7 @@ from tillwise.config import require
 from tillwise.llm import ragged
 from tillwise.llm.characters import pre_tokens
 from tillwise.llm.splicing import encode_by_windows
-from tillwise.llm.tasks import annotate, share, text_or_empty
+from tillwise.llm.tasks import Packed, annotate, share, text_or_empty
 
 _TEXT_CHUNK = 2 << 20
 _QUERY_ROWS = 1 << 17
@@ -226,12 +226,14 @@ def encode(
     exactly. Each row is encoded by itself, repeated ones too; an empty table stays empty, and columns with the added
     names are replaced.
     """
-    codec = share(docs.sparkSession, Codec(vocabulary))
+    shared = share(docs.sparkSession, Packed(Codec(vocabulary)))
 
     def step(texts: pa.Array):
-        ids, offsets = codec.value.encode(texts)
+        with shared.value as codec:
+            ids, offsets = codec.encode(texts)
+            decoded = [codec.decode(ids, offsets)] if round_trip else []
         rows = ragged.binaries(ids.astype("<u4").view(np.uint8), 4 * offsets) if packed else ragged.lists(offsets, ids)
-        return rows, np.diff(offsets), *([codec.value.decode(ids, offsets)] if round_trip else [])
+        return rows, np.diff(offsets), *decoded
 
     schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded binary' if round_trip else ''}"
     return annotate(docs, step, schema, text_or_empty(text), chunk=_TEXT_CHUNK)
@@ -243,14 +245,15 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame
     Null or no ids give no bytes; an id that is null or not in the vocabulary makes the row's result null. Each row
     is decoded by itself, an empty table stays empty, and a column named decoded is replaced.
     """
-    codec = share(df.sparkSession, Codec(vocabulary))
+    shared = share(df.sparkSession, Packed(Codec(vocabulary)))
     packed = df.select(ids).dtypes[0][1] == "binary"
 
     def step(column: pa.Array):
-        if packed:
-            data, offsets = ragged.raw_bytes(column)
-            return [codec.value.decode(data.view("<i4"), offsets // 4)]
-        flat = column.flatten().fill_null(-1).to_numpy()
-        return [codec.value.decode(flat, ragged.offsets_of(ragged.lengths(column)))]
+        with shared.value as codec:
+            if packed:
+                data, offsets = ragged.raw_bytes(column)
+                return [codec.decode(data.view("<i4"), offsets // 4)]
+            flat = column.flatten().fill_null(-1).to_numpy()
+            return [codec.decode(flat, ragged.offsets_of(ragged.lengths(column)))]
 
     return annotate(df, step, "decoded binary", ids, chunk=_QUERY_ROWS * (4 if packed else 1))

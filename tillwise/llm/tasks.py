@@ -3,6 +3,7 @@
 import gzip
 import io
 import pickle
+import threading
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -19,6 +20,13 @@ from tillwise.operators.relational import free_name
 
 Step = Callable[..., Sequence[pa.Array | np.ndarray]]
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_IDLE_SECONDS = 5.0
+
+
+def return_freed_memory() -> None:
+    """Hand back to the system what Arrow's and NumPy's allocators would keep for as long as the process lives."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_or_empty(column: Col) -> Column:
@@ -47,7 +55,7 @@ def annotate(df: DataFrame, step: Step, schema: str, *inputs: Col, chunk: int =
     def in_chunks(*columns: pa.Array) -> pa.Array:
         runs = ragged.chunks(ragged.offsets_of(ragged.lengths(columns[0])), chunk)
         batch = pa.concat_arrays([records([column[rows] for column in columns]) for rows in runs])
-        pa.default_memory_pool().release_unused()
+        return_freed_memory()
         return batch
 
     # A filter can't move below the explode, so filtering on the result doesn't run the step a second time.
@@ -59,29 +67,45 @@ def annotate(df: DataFrame, step: Step, schema: str, *inputs: Col, chunk: int =
 class _WithCode:
     """Pickles as its value, together with the library classes in it."""
 
-    def __init__(self, value, compress: bool):
-        self._value, self._compress = value, compress
-
-    def __reduce__(self):
-        return pickle.loads, (_Compressed(self._value) if self._compress else cloudpickle.dumps(self._value),)
-
-
-class _Compressed:
-    """Pickles as the pickle of its value, compressed while it is written so that the sender holds no plain copy."""
-
     def __init__(self, value):
         self._value = value
 
     def __reduce__(self):
-        packed = io.BytesIO()
-        with gzip.GzipFile(fileobj=packed, mode="wb", compresslevel=1) as stream:
-            cloudpickle.dump(self._value, stream)
-        return gzip.decompress, (packed.getvalue(),)
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model) -> Broadcast:
+    """Broadcast a model of bounded size. A Python worker loads it once and keeps it from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def share(spark: SparkSession, model, compress: bool = False) -> Broadcast:
-    """Broadcast a model of bounded size. A Python worker loads it once and keeps it from task to task.
+class Packed:
+    """A compressed model for `share`, which a worker opens with `with` and keeps open only while it has work for it.
 
-    Every executor also keeps it in a file, which `compress` makes smaller.
+    A Python worker outlives its stage. If it held on to a large model, the executor would need room for that beside
+    the full heap of whatever stage comes next, so the open model is dropped after `idle_seconds` without use.
     """
-    return spark.sparkContext.broadcast(_WithCode(model, compress))
+
+    def __init__(self, model, idle_seconds: float = _IDLE_SECONDS):
+        packed = io.BytesIO()
+        with gzip.GzipFile(fileobj=packed, mode="wb", compresslevel=1) as stream:
+            cloudpickle.dump(model, stream)
+        self._data, self._idle_seconds = packed.getvalue(), idle_seconds
+        self._model = self._closing = None
+
+    def __enter__(self):
+        if self._closing:
+            self._closing.cancel()
+            self._closing.join()
+        if self._model is None:
+            self._model = pickle.loads(gzip.decompress(self._data))
+        return self._model
+
+    def __exit__(self, *error) -> None:
+        self._closing = threading.Timer(self._idle_seconds, self._close)
+        self._closing.daemon = True
+        self._closing.start()
+
+    def _close(self) -> None:
+        self._model = None
+        return_freed_memory()

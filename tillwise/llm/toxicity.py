@@ -24,7 +24,7 @@ from tillwise.llm.block_max import MAX_ROWS, BlockMaxIndex, SparseRows
 from tillwise.llm.calibration import Calibration, fit_calibration
 from tillwise.llm.characters import NUMBER, byte_kinds
 from tillwise.llm.hash_index import HashIndex, slice_hashes
-from tillwise.llm.tasks import annotate, share, text_or_empty
+from tillwise.llm.tasks import Packed, annotate, return_freed_memory, share, text_or_empty
 from tillwise.llm.words import Words
 from tillwise.operators.ordered import Running, scan
 from tillwise.operators.relational import with_group_facts
@@ -207,22 +207,24 @@ def _vocabulary(examples: DataFrame) -> pa.Array:
     return counted.sort_by([("count", "descending"), ("term", "ascending")])["term"].combine_chunks()
 
 
-def _with_counts(texts: DataFrame, counter: Broadcast) -> DataFrame:
+def _with_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
     def step(column: pa.Array):
-        tally = counter.value(column)
+        with shared.value as counter:
+            tally = counter(column)
         return ragged.lists(tally.offsets, tally.terms), ragged.lists(tally.offsets, tally.weights)
 
     return annotate(texts, step, "terms array<int>, counts array<int>", text_or_empty("text"))
 
 
-def _inverse_frequencies(texts: DataFrame, counter: Broadcast, n_terms: int) -> np.ndarray:
+def _inverse_frequencies(texts: DataFrame, shared: Broadcast, n_terms: int) -> np.ndarray:
     """1 + ln((1 + documents) / (1 + documents with the term)), over all documents."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_terms, np.int64)
-        for batch in batches:
-            for tally in counter.value.in_parts(batch[0]):
-                np.add.at(counts, tally.terms, 1)
+        with shared.value as counter:
+            for batch in batches:
+                for tally in counter.in_parts(batch[0]):
+                    np.add.at(counts, tally.terms, 1)
         yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     per_task = texts.select(text_or_empty("text").alias("text")).mapInArrow(count_holders, "term long, count long")
@@ -233,13 +235,11 @@ def _inverse_frequencies(texts: DataFrame, counter: Broadcast, n_terms: int) ->
 
 def _index_examples(examples: DataFrame, texts: DataFrame, weigh_by_labels: bool) -> ExampleIndex:
     counter = TermCounter(_vocabulary(examples))
-    shared = share(texts.sparkSession, counter, compress=True)
+    shared = share(texts.sparkSession, Packed(counter))
     idf = _inverse_frequencies(texts, shared, len(counter.vocabulary))
     counted = _with_counts(examples, shared).drop("text")
     index = ExampleIndex(counter, idf, counted.toArrow(), weigh_by_labels)
-    # The allocators would hold on to the collected table while the index is pickled.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    return_freed_memory()
     return index
 
 
@@ -247,9 +247,10 @@ def _with_evidence(
     docs: DataFrame, index: ExampleIndex, shared: Broadcast, k: int, text: str, fold: str | None = None
 ) -> DataFrame:
     def step(texts: pa.Array, folds: pa.Array | None = None):
-        if folds is None:
-            return [shared.value.nearest(texts, k)]
-        return [shared.value.nearest_in_other_folds(texts, folds.to_numpy(), k)]
+        with shared.value as examples:
+            if folds is None:
+                return [examples.nearest(texts, k)]
+            return [examples.nearest_in_other_folds(texts, folds.to_numpy(), k)]
 
     schema = f"evidence array<struct<id:{from_arrow_type(index.ids.type).simpleString()},toxic:boolean,cosine:double>>"
     return annotate(docs, step, schema, text_or_empty(text), *([fold] if fold else []), chunk=_CHUNK)
@@ -288,7 +289,7 @@ def fit_toxicity_model(
         known = labels.select(key, label).toDF("id", "toxic")
         examples = _sample_examples(texts, known, max_examples, max_example_bytes)
         index = _index_examples(examples, texts, weigh_by_labels)
-        shared = share(docs.sparkSession, index, compress=True)
+        shared = share(docs.sparkSession, Packed(index))
         parts = len(index.ids) // (_FOLDS * _JUDGED_PER_TASK) + 1
         by_fold = examples.where("original").repartitionByRange(_FOLDS * parts, "fold", uniform_index(parts, 0, "id"))
         judged = _with_evidence(by_fold.sortWithinPartitions("fold"), index, shared, neighbours, "text", "fold")
