@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows
-from tillwise.llm.kd_tree import KdTree
+from tillwise.llm.kd_tree import KdTree, Shells, squared_distance_floors
 from tillwise.llm.neighbours import chi_square_quantile, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -15,14 +15,22 @@ def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.99, 16) == pytest.approx(32.000, abs=1e-3)
 
 
-def test_the_tree_yields_every_point_by_rising_distance():
-    points = np.random.default_rng(0).normal(size=(1000, 4))
-    distances = np.square(points - 0.3).sum(axis=1)
-    seen = []
-    for rows, floor in KdTree(points, 5).nearest_first(points, np.full(4, 0.3), 16):
-        seen += rows.tolist()
-        assert np.delete(distances, seen).min(initial=math.inf) >= floor - 1e-12
-    assert seen == np.argsort(distances).tolist()
+def test_shells_give_each_target_every_point_once_by_rising_distance():
+    points, targets = np.random.default_rng(0).normal(size=(1000, 4)), np.array([[0.3] * 4, [-2.0] * 4])
+    distances = np.square(points - targets[:, None]).sum(axis=2)
+    shells, given = Shells(KdTree(points, 5), points, targets), np.zeros(distances.shape, int)
+    for frontier in 1.2 ** np.arange(-20, 30):
+        for near, rows, inside in shells.widen(np.full(2, frontier)):
+            given[np.ix_(near, rows)] += inside
+        assert (given == (distances <= frontier)).all()
+        assert (np.where(given, math.inf, distances).min(axis=1) >= shells.floors() - 1e-12).all()
+        assert (shells.floors() > frontier).all()
+    assert given.all() and np.isinf(shells.floors()).all()
+
+
+def test_distances_by_products_never_exceed_the_true_ones_far_from_the_origin():
+    points = 1e7 + np.random.default_rng(3).normal(size=(200, 64))
+    assert (squared_distance_floors(points, points) <= np.square(points - points[:, None]).sum(axis=2)).all()
 
 
 def test_a_reach_visits_the_leaves_of_all_points_in_it_and_few_others():

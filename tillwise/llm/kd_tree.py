@@ -1,11 +1,17 @@
 """A balanced kd-tree in arrays. Node 1 is the root, and node n has the children 2n and 2n + 1."""
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
 
-from tillwise.llm import ragged
+
+def squared_distance_floors(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The squared distances of all pairs by one matrix product, less the most that its rounding can have added."""
+    kept = 1 - 4 * (left.shape[1] + 4) * np.finfo(float).eps
+    floors = (-2 * left) @ right.T
+    floors += kept * np.einsum("ij,ij->i", left, left)[:, None]
+    floors += kept * np.einsum("ij,ij->i", right, right)
+    return np.where((floors > 0) & (floors < np.inf), floors, 0)
 
 
 class KdTree:
@@ -46,35 +52,43 @@ class KdTree:
         order = np.argsort(point, kind="stable")
         return point[order], node[order] - self.leaves
 
-    def nearest_first(self, points: np.ndarray, target: np.ndarray, batch: int) -> Iterator[tuple[np.ndarray, float]]:
-        """The rows of the tree's `points` by rising distance from the target (Hjaltason and Samet, 1999).
+    def leaf_rows(self) -> list[np.ndarray]:
+        return np.split(self._rows, self._starts[self.leaves + 1 :])
 
-        They come in batches, each with a squared distance that no later row is under. Nodes are opened only when the
-        batches asked for need them, twice as many leaves each time.
-        """
-        boxes, quota = [(0.0, 1)], 1
-        rows, distances = np.zeros(0, int), np.zeros(0)
-        while boxes:
-            leaves = []
-            while boxes and len(leaves) < quota:
-                _, node = heapq.heappop(boxes)
-                if node >= self.leaves:
-                    leaves.append(node)
-                    continue
-                children = slice(2 * node, 2 * node + 2)
-                gaps = np.maximum(np.maximum(self._low[children] - target, target - self._high[children]), 0)
-                for child, gap in enumerate(np.square(gaps).sum(axis=1).tolist(), 2 * node):
-                    heapq.heappush(boxes, (gap, child))
-            quota *= 2
-            opened = self._rows[ragged.ranges(self._starts[leaves], self._stops[leaves])[1]]
-            offsets = points[opened] - target
-            rows, distances = np.append(rows, opened), np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
-
-            frontier = boxes[0][0] if boxes else np.inf
-            waiting = distances > frontier
-            ready = np.flatnonzero(~waiting)
-            ready = ready[np.argsort(distances[ready])]
-            floors = np.append(distances[ready[batch::batch]], frontier)
-            for number, floor in enumerate(floors):
-                yield rows[ready[number * batch : (number + 1) * batch]], floor
-            rows, distances = rows[waiting], distances[waiting]
+    def box_distances(self, targets: np.ndarray) -> np.ndarray:
+        """The squared distance of every target from the box around every leaf's points."""
+        low, high = self._low[self.leaves :], self._high[self.leaves :]
+        return np.square(targets[:, None] - np.clip(targets[:, None], low, high)).sum(axis=2)
+
+
+class Shells:
+    """A tree's points around many targets at once, handed out once each in shells of rising squared distance."""
+
+    def __init__(self, tree: KdTree, points: np.ndarray, targets: np.ndarray):
+        self._points, self._targets, self._leaves = points, targets, tree.leaf_rows()
+        self._floors = np.nan_to_num(tree.box_distances(targets))
+        self._waiting = [np.ones((len(targets), len(rows)), bool) for rows in self._leaves]
+
+    def floors(self) -> np.ndarray:
+        """For each target, a squared distance that no point still to come is under; infinite after the last."""
+        return self._floors.min(axis=1)
+
+    def first_frontiers(self, count: int) -> np.ndarray:
+        """For each target, the squared distance that takes in `count` points of its nearest leaf."""
+        nearest, frontiers = self._floors.argmin(axis=1), np.zeros(len(self._targets))
+        for leaf in np.unique(nearest):
+            distances = squared_distance_floors(self._targets[nearest == leaf], self._points[self._leaves[leaf]])
+            frontiers[nearest == leaf] = np.sort(distances)[:, :count].max(axis=1)
+        return frontiers
+
+    def widen(self, frontiers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each leaf that a frontier reaches: those targets, its rows, and which of their pairs are newly inside."""
+        for leaf, (rows, waiting) in enumerate(zip(self._leaves, self._waiting)):
+            near = np.flatnonzero((self._floors[:, leaf] <= frontiers) & (self._floors[:, leaf] < np.inf))
+            if len(near):
+                distances = squared_distance_floors(self._targets[near], self._points[rows])
+                inside = waiting[near] & (distances <= frontiers[near, None])
+                waiting[near] ^= inside
+                self._floors[near, leaf] = np.where(waiting[near], distances, np.inf).min(axis=1)
+                busy = inside.any(axis=1)
+                yield near[busy], rows, inside[busy]

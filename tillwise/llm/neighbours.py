@@ -6,11 +6,11 @@ distance, measures each exactly, and stops once the projected distance exceeds t
 best. Whatever the data, each true neighbour is then found with at least the quantile's probability.
 
 The tree's upper levels cut the table into cells, and each task builds the lower levels of one shard of a cell. A query
-first searches one shard of its own cell, and then only the shards that the test does not rule out.
+first searches one shard of its own cell, and then only the shards that the test does not rule out. In a shard, many
+queries widen their shells of projected distance together, so that a leaf is verified by one matrix product.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillwise.config import require
 from tillwise.functions.hashing import uniform, uniform_index
 from tillwise.llm import ragged
-from tillwise.llm.kd_tree import KdTree
+from tillwise.llm.kd_tree import KdTree, Shells, squared_distance_floors
 from tillwise.llm.tasks import annotate
 from tillwise.operators.ordered import top_k_per_group
 from tillwise.session import parallelism
@@ -33,7 +33,7 @@ from tillwise.sources.storage import stage
 _RESULT = "query_id long, rank int, vec_id long, distance double"
 _SAMPLE_ROWS_PER_CELL = 16
 _LEAF_ROWS = 256
-_VERIFIED_AT_ONCE = 256
+_SEARCHED_AT_ONCE = 512
 _QUERY_BLOCK = 4096
 _ROUTED_AT_ONCE = 64
 
@@ -61,6 +61,25 @@ def _halvings(rows: int, most: int) -> int:
     return (math.ceil(rows / most) - 1).bit_length()
 
 
+class _Best:
+    """Each query's k nearest `rows` so far, with their `distances`. A free place holds `free` at the query's radius."""
+
+    def __init__(self, radii: np.ndarray, k: int, free: int):
+        self.rows, self.distances = np.full((len(radii), k), free), np.repeat(radii[:, None], k, axis=1)
+
+    @property
+    def radii(self) -> np.ndarray:
+        return self.distances[:, -1]
+
+    def admit(self, query: np.ndarray, rows: np.ndarray, distances: np.ndarray) -> None:
+        changed, k = np.unique(query), self.rows.shape[1]
+        query, rows = np.append(changed.repeat(k), query), np.append(self.rows[changed], rows)
+        distances = np.append(self.distances[changed], distances)
+        order = np.lexsort((rows, distances, query))
+        kept = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
+        self.rows[changed], self.distances[changed] = rows[kept], distances[kept]
+
+
 @dataclass(frozen=True)
 class _Search:
     """What tasks need to know: the projection, the quantile of the stopping test, and the wanted neighbours."""
@@ -88,30 +107,36 @@ class _Search:
             members = members.sort_by("id")
             ids, vectors = members["id"].to_numpy(), _matrix(members["vec"])
             points = vectors @ self.projection
-            nearest_first = partial(KdTree(points, _halvings(len(points), _LEAF_ROWS)).nearest_first, points)
-            for query, vector, radius in zip(queries["id"].to_numpy(), _matrix(queries["vec"]), queries["radius"]):
-                allowed = ids != query if self.exclude_self else np.ones(len(ids), bool)
-                rows, distances = self._nearest(nearest_first, vectors, allowed, vector, radius.as_py())
-                found.append((np.full(len(rows), query), ids[rows], distances))
+            tree = KdTree(points, _halvings(len(points), _LEAF_ROWS))
+            for block in queries.combine_chunks().to_batches(_SEARCHED_AT_ONCE):
+                shells = Shells(tree, points, _matrix(block["vec"]) @ self.projection)
+                best = self._nearest(block, shells, ids, vectors)
+                filled = best.rows < len(ids)
+                askers = block["id"].to_numpy().repeat(filled.sum(axis=1))
+                found.append((askers, ids[best.rows[filled]], best.distances[filled]))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "distance"])
 
-    def _nearest(
-        self, nearest_first: Callable, vectors: np.ndarray, allowed: np.ndarray, query: np.ndarray, radius: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        target = query @ self.projection
-        best, distances, reach = np.zeros(0, int), np.zeros(0), self.reach(target, radius)
-        for rows, floor in nearest_first(target, _VERIFIED_AT_ONCE):
-            exact = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-            better = (exact <= radius) & allowed[rows]
-            if better.any():
-                best, distances = np.append(best, rows[better]), np.append(distances, exact[better])
-                order = np.lexsort((best, distances))[: self.k]
-                best, distances = best[order], distances[order]
-                if len(best) == self.k:
-                    radius, reach = distances[-1], self.reach(target, distances[-1])
-            if floor > reach:
-                break
-        return best, distances
+    def _nearest(self, block: pa.RecordBatch, shells: Shells, ids: np.ndarray, vectors: np.ndarray) -> _Best:
+        """Verify shell after shell until the stopping test holds for every query.
+
+        The product rules most rows out, and the few that may beat a query's k-th best are measured by differences.
+        """
+        askers, queries = block["id"].to_numpy(), _matrix(block["vec"])
+        best, frontiers = _Best(block["radius"].to_numpy(), self.k, len(ids)), shells.first_frontiers(self.k + 1)
+        while True:
+            floors, reach = shells.floors(), self.reach(queries @ self.projection, best.radii)
+            searching = (floors <= reach) & (floors < math.inf)
+            if not searching.any():
+                return best
+            frontiers = np.where(searching, frontiers.clip(floors, reach), -1)
+            for near, rows, inside in shells.widen(frontiers):
+                inside &= squared_distance_floors(queries[near], vectors[rows]) <= np.square(best.radii[near, None])
+                query, row = (chosen[places] for chosen, places in zip((near, rows), np.nonzero(inside)))
+                if self.exclude_self:
+                    other = askers[query] != ids[row]
+                    query, row = query[other], row[other]
+                best.admit(query, row, np.sqrt(np.square(vectors[row] - queries[query]).sum(axis=1)))
+            frontiers *= 2
 
 
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
