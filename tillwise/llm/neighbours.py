@@ -174,7 +174,7 @@ def nearest_neighbours(
     vector: str = "embedding",
     *,
     exclude_self: bool = True,
-    projections: int = 16,
+    projections: int = 24,
     confidence: float = 0.98,
     sample_rows: int = 65_536,
     shard_rows: int = 8192,
