@@ -1,8 +1,10 @@
 """Running Arrow and NumPy steps inside Spark tasks, in bounded memory."""
 
+import ctypes
 import gzip
 import io
 import pickle
+import sys
 import threading
 from collections.abc import Callable, Sequence
 
@@ -25,8 +27,10 @@ _IDLE_SECONDS = 5.0
 
 def return_freed_memory() -> None:
     """Hand back to the system what Arrow's and NumPy's allocators would keep for as long as the process lives."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates from the C heap, which releasing Arrow's system pool leaves untrimmed.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def text_or_empty(column: Col) -> Column:
