@@ -3,6 +3,7 @@
 import math
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -74,6 +75,22 @@ def _sort_key(row: tuple):
     return nulls, exact, [round(cell, 5) for cell in row if isinstance(cell, float)]
 
 
+class Shuffled(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def shuffled_by(spark, action) -> Shuffled:
+    """What the stages that `action` starts write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    return Shuffled(sum(one.shuffleWriteRecords() for one in stages), sum(one.shuffleWriteBytes() for one in stages))
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples; those with nulls come last."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
