@@ -257,3 +257,10 @@ def test_rows_without_structure_cost_more_rounds_but_not_recall(table):
     true = set(rows_of(knn_join(rows, rows, 3, exclude_self=True), "id", "neighbour_id"))
     assert len(true & set(rows_of(found.lists, "id", "neighbour_id"))) >= 0.99 * len(true)
     assert hybrid_neighbours(untagged.limit(0), 3).lists.isEmpty()
+
+
+def test_a_later_tile_returns_only_what_can_beat_the_bound():
+    offered = pa.table({"id": range(100), "vec": [[float(length), 0.0] for length in range(100)]})
+    asked = pa.table({"id": [0, 1, 2], "vec": [[1.0, 0.5]] * 3, "bound": [-98.0, -200.0, None]})
+    found = greatest_in_tile(3, METRICS["inner_product"], None, asked, offered).to_pydict()
+    assert list(zip(found["id"], found["neighbour_id"])) == [(0, 99), (0, 98), (2, 99), (2, 98), (2, 97)]
