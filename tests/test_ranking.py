@@ -164,3 +164,10 @@ def test_a_tree_from_subtracted_histograms_equals_a_plain_greedy_one(table):
     chunks = [(bins[i::4].tobytes(), targets[i::4].tobytes()) for i in range(4)]
     tree = grow_tree(table(chunks, "bins binary, targets binary"), 4, np.array([True, False, True]), 4, 20, 0.5)
     assert tree.predict(bins) == pytest.approx(0.5 * greedy(np.ones(300, bool), 4))
+
+
+def test_a_tree_applies_only_a_few_earlier_trees_again(table):
+    docs = table([(0, i, i % 2, bytes([i, 0])) for i in range(4)], "query_id long, doc_id long, label int, bins binary")
+    tree = BinnedTree(np.zeros(2, int), np.ones(2, int), np.array([1.0, 2.0]))
+    grown = reduce(packs.QueryPacks.with_tree, [tree] * 20, packs.QueryPacks.of(docs, 2))
+    assert len(grown.unsaved) < 12 and grown.scored().first().scores == [20, 20, 40, 40]

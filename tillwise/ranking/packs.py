@@ -25,7 +25,8 @@ from tillwise.session import shard_count
 from tillwise.sources.storage import bucketed, stage
 
 _PAIRS_AT_ONCE = 1 << 18
-_TREES_PER_SAVE = 64
+# Every tree applies all unsaved ones again, so that work grows with the square of this number.
+_TREES_PER_SAVE = 12
 _FACTS = ("query_id", "doc_id", "label", "ideal_dcg", "n_docs")
 
 
@@ -70,7 +71,9 @@ class QueryPacks(NamedTuple):
         count = max(1, math.ceil(prepared.count / pack_docs))
         dealt, whole = -1 - uniform_index(count, "pack", "doc_id"), uniform_index(count, "pack", "query_id")
         placed = prepared.docs.withColumn("pack", F.when(F.col("n_docs") > pack_docs, dealt).otherwise(whole))
-        buckets = shard_count(docs.sparkSession, prepared.count, fewest_rows=8 * pack_docs, most_rows=2_000_000)
+        # Every level of every tree starts a task per bucket, so small buckets get no second wave of tasks.
+        fewest_rows = max(8 * pack_docs, prepared.count // docs.sparkSession.sparkContext.defaultParallelism)
+        buckets = shard_count(docs.sparkSession, prepared.count, fewest_rows, most_rows=2_000_000)
         entries = F.sort_array(F.collect_list(F.struct(*_FACTS, "bins", seeded_hash("lot", "doc_id").alias("lot"))))
         packs = placed.repartition(buckets, "pack").groupBy("pack").agg(entries.alias("docs"))
         return cls(bucketed(packs, "pack", buckets), buckets, width, prepared)
