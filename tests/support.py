@@ -2,11 +2,12 @@
 
 import math
 import os
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Per table: columns to blank out at random, whether rows may repeat, and a key that gets a third of the rows.
 _UNTIDY = {
@@ -41,6 +42,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable) -> tuple[object, int]:
+    """The result of `work`, and the bytes that Spark wrote to shuffles meanwhile."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    return work(), so_far() - before
+
+
 def write_untidy_copy(source: str, target: Path) -> None:
     """Copy the tables with nulls, repeated rows and hot keys that are made up for the tests."""
     connection = duck(source)
