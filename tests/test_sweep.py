@@ -70,3 +70,11 @@ def test_staggered_experiments_get_the_models_of_their_own_outsiders(table, rece
     columns = "experiment_id", "customer_id", "spend", "covariate", "spend_cuped"
     found = variance.spend_with_predicted_covariate(enrolled, shoppers, receipts)
     assert_same_rows(found.select(*columns), rows_of(expected, *columns), tolerance=1e-7)
+
+
+def test_the_sweep_gets_tasks_for_its_moves_and_not_for_its_input_bytes(spark):
+    events = spark.range(1_100_000).selectExpr("id % 100 AS customer_id", "int(id % 3) AS day_num")
+    periods = spark.range(1, 25).selectExpr("id AS number", "int(id % 2 * 10) AS start_day", "5 AS n_offer_days")
+    stretches = sweep.steady_stretches(events, periods, {"purchases": F.count("*")}, {"": metrics.during()})
+    assert stretches.rdd.getNumPartitions() >= 24 * 1.1
+    assert rows_of(stretches.groupBy("purchases").count()) == [(11_000, 1200)]

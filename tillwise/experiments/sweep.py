@@ -16,8 +16,11 @@ from tillwise.functions.columns import or_zero, total, within
 from tillwise.models.ridge import normal_equations
 from tillwise.operators.ordered import Running, ordered_list, scan
 from tillwise.operators.relational import attach, build_side, named
+from tillwise.session import shard_count
 from tillwise.sources.storage import checkpoint
 
+_FEWEST_TASK_MOVES, _MOST_TASK_MOVES = 100_000, 1_000_000
+
 
 def _entering_and_leaving(first: str, stop: str) -> Column:
     """Generator: the `number` at which something begins to count, with `sign` 1, and the one at which it stops."""
@@ -57,7 +60,11 @@ def steady_stretches(
         for place, prefix in enumerate(windows)
         for name in (*measures, "_days")
     }
-    points = daily.join(build_side(changes, changes.count(), 64), "day").groupBy(key, "number").agg(*named(steps))
+    changes = build_side(changes, changes.count(), 64)
+    # The join multiplies the rows, so tasks are sized by what it gives. The sums and the sweep need no further shuffle.
+    (moves,) = events.groupBy(F.col(day).alias("day")).count().join(changes, "day").agg(total("count")).first()
+    by_key = daily.repartition(shard_count(events.sparkSession, moves, _FEWEST_TASK_MOVES, _MOST_TASK_MOVES), key)
+    points = by_key.join(changes, "day").groupBy(key, "number").agg(*named(steps))
 
     # A key has at most one change point per period, however many events it has.
     along = Window.partitionBy(key).orderBy("number")
