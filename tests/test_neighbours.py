@@ -15,6 +15,7 @@ from tillwise.neighbours.join import knn_join
 from tillwise.neighbours.metrics import METRICS
 from tillwise.neighbours.products import balanced, greatest_in_tile, top_products
 from tillwise.neighbours.tagged import DISTANCES, HybridDistance, collect_tags
+from tillwise.neighbours.tiles import best_in_tile
 from tillwise.recommend import content, social
 from tillwise.sources.storage import checkpoint
 
@@ -264,3 +265,16 @@ def test_a_later_tile_returns_only_what_can_beat_the_bound():
     asked = pa.table({"id": [0, 1, 2], "vec": [[1.0, 0.5]] * 3, "bound": [-98.0, -200.0, None]})
     found = greatest_in_tile(3, METRICS["inner_product"], None, asked, offered).to_pydict()
     assert list(zip(found["id"], found["neighbour_id"])) == [(0, 99), (0, 98), (2, 99), (2, 98), (2, 97)]
+
+
+@pytest.mark.parametrize("metric", ["l2", "farthest"])
+def test_a_wide_tile_is_exact_with_ties_and_selects_among_few_of_its_costs(metric, monkeypatch):
+    points = np.random.default_rng(11).integers(4, size=(3001, 5)).astype(float)
+    rows = pa.table({"id": range(len(points)), "vec": points.tolist()})
+    widths, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *k, **axis: widths.append(a.shape[1]) or partition(a, *k, **axis))
+    found = best_in_tile(10, METRICS[metric], True, rows.slice(0, 200), rows)
+    costs = METRICS[metric].sign * np.linalg.norm(points[:200, None] - points, axis=2)
+    np.fill_diagonal(costs, np.inf)
+    assert found["neighbour_id"].to_pylist() == np.argsort(costs.round(9), kind="stable")[:, :10].ravel().tolist()
+    assert max(widths) < len(points) / 4
