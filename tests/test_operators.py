@@ -244,3 +244,10 @@ def test_overlap_counts_ignore_nulls_and_repeats(table):
     right = table([(2,), (2,), (3,), (4,), (None,)], "b bigint")
     assert rows_of(relational.overlap_counts(left, right, "a", "b")) == [(2, 3, 1, 1, 2)]
     assert rows_of(relational.overlap_counts(left.limit(0), right.limit(0), "a", "b")) == [(0, 0, 0, 0, 0)]
+
+
+def test_a_task_holds_a_bounded_number_of_distinct_draws(spark):
+    keys = spark.range(100_000)
+    drawn = Pool.of(spark.range(5000), "id").draw_distinct(keys, "id", 20, keys.selectExpr("id", "id % 5000 AS item"))
+    sizes = [size for _, size in drawn.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000_000 and max(sizes) < 200_000
