@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tillwise.experiments import metrics, sequential
@@ -245,3 +246,14 @@ def test_the_tails_stay_short_and_count_early_late_and_repeated_feedback_once(sp
     kept = {"sku": 13, "user_id": 7}
     expected = [(owner, DAY + timedelta(1 - back), 1 + (back == 1)) for owner in kept for back in range(kept[owner])]
     assert_same_rows(tails.read().select("owner", "dates", "n"), expected)
+
+
+def test_the_pending_receipts_of_one_experiment_are_spread_over_tasks(spark, table):
+    stored = spark.range(1_200_000).selectExpr(
+        *("string(id div 2000000) AS experiment_id", "id % 2 = 0 AS pilot", "id % 600000 AS receipt_id", "1D AS value"),
+        *("timestamp_ntz'2020-01-01' AS transaction_datetime", "id div 600000 AS batch"),
+    )
+    starts = table([("0", 0.5, 0, 0.0, None, None, 0, 0)], sequential_test._PROGRESS).hint("merge")
+    pending = sequential_test._pending(stored, starts).withColumn("task", F.spark_partition_id())
+    sizes = rows_of(pending.groupBy("task", "batch").count(), "batch", "count")
+    assert sum(size for _, size in sizes) == 600_000 and all(batch == 1 and size < 250_000 for batch, size in sizes)

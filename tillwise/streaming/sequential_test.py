@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillwise.experiments.metrics import members
 from tillwise.experiments.sequential import ARRIVAL_ORDER, UNDECIDED, WaldTest, advance, decisions_for, observations
+from tillwise.operators.relational import build_side
+from tillwise.session import shard_count
 from tillwise.sources.storage import checkpoint
 from tillwise.sources.tables import SCHEMAS, read_parquet
 from tillwise.streaming.sinks import (
@@ -32,6 +34,8 @@ _PROGRESS = (
     f"last_control {_PLACE}, last_pilot {_PLACE}, open_batch bigint, first_batch bigint"
 )
 _TEST_STATE = ["decision", "n_pairs", "log_ratio", "last_control", "last_pilot"]
+_START_BYTES = 256
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 500_000
 
 
 def _unpaired() -> Column:
@@ -58,8 +62,11 @@ def _pending(stored: DataFrame, starts: DataFrame) -> DataFrame:
     last_used = "least(last_control.transaction_datetime, last_pilot.transaction_datetime)"
     earliest = starts.selectExpr(f"min(coalesce({last_used}, timestamp_ntz'0001-01-01'))").scalar()
     recent = stored.where(F.col("transaction_datetime") >= earliest)
-    unpaired = recent.join(starts, _EXPERIMENT).where(_unpaired())
-    return unpaired.groupBy(*stored.drop("batch").columns).agg(F.max("batch").alias("batch"))
+    unpaired = recent.join(build_side(starts, starts.count(), _START_BYTES), _EXPERIMENT).where(_unpaired())
+    # Spread by receipt, since a grouping that kept the join's partitions would hold a whole experiment in one task.
+    tasks = shard_count(stored.sparkSession, stored.count(), _FEWEST_TASK_ROWS, _MOST_TASK_ROWS)
+    spread = unpaired.repartition(tasks, *_EXPERIMENT, *ARRIVAL_ORDER)
+    return checkpoint(spread.groupBy(*stored.drop("batch").columns).agg(F.max("batch").alias("batch")))
 
 
 def _advanced(pending: DataFrame, starts: DataFrame, test: WaldTest, batch_id: int) -> DataFrame:
