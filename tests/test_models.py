@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +112,18 @@ def test_bin_edges_are_the_percentiles_of_all_rows(spark):
 def test_arrays_add_up_over_many_partitions(spark):
     total = array_total(spark.range(0, 1000, 1, 20), lambda batch: np.bincount(batch["id"].to_numpy() % 2), (2,))
     assert total.tolist() == [500, 500]
+
+
+def test_folds_are_fitted_side_by_side_only_while_their_rows_fit_the_cache(spark, monkeypatch):
+    running = []
+
+    def fit(*_, **__) -> int:
+        running.append(1)
+        time.sleep(0.5)
+        beside = len(running)
+        running.pop()
+        return beside
+
+    monkeypatch.setattr(trees, "fit_regressor", fit)
+    small, large = (trees.cv_ensemble(spark.range(n), ["id"], [], "id", None, 3).models for n in (10, 15_000_000))
+    assert max(small) > 1 and large == [1, 1, 1]

@@ -28,6 +28,7 @@ MISSING = -1e12
 # A category's mean is pulled towards the overall mean as if by this many more rows.
 _PRIOR_ROWS = 2
 _ENCODING_FOLDS = 10
+_CACHED_ROWS, _MOST_FITS = 20_000_000, 6
 
 
 def boosted_trees(trees: int = 500, depth: int = 5, rate: float = 0.15, min_leaf: int = 10, seed: int = 0) -> Estimator:
@@ -168,6 +169,14 @@ class FoldEnsemble(Fitted):
         return {name: fmean(share[name] for share in shares) for name in shares[0]}
 
 
+def fits_at_once(rows: int) -> int:
+    """How many fits on `rows` each may run side by side.
+
+    MLlib caches a few hundred bytes per row and reads them for every level of every tree, from disk if they don't fit.
+    """
+    return min(max(1, _CACHED_ROWS // max(rows, 1)), _MOST_FITS)
+
+
 def cv_ensemble(
     df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, learner: Estimator, folds: int
 ) -> FoldEnsemble:
@@ -176,7 +185,7 @@ def cv_ensemble(
     def fit(fold: int) -> Regressor:
         return fit_regressor(df, keys, features, target, learner, valid=F.col("fold") == fold)
 
-    return FoldEnsemble(concurrently(df.sparkSession, fit, range(1, folds + 1)))
+    return FoldEnsemble(concurrently(df.sparkSession, fit, range(1, folds + 1), fits_at_once(df.count())))
 
 
 def bin_edges(rows: DataFrame, values: str, bins: int) -> np.ndarray:

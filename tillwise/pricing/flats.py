@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tillwise.models.encoders import Expressions
 from tillwise.models.saving import Chain, batch_score, save_model
-from tillwise.models.trees import FoldEnsemble, boosted_trees, cv_ensemble, fit_regressor, random_forest, rmse
+from tillwise.models.trees import (
+    FoldEnsemble,
+    boosted_trees,
+    cv_ensemble,
+    fit_regressor,
+    fits_at_once,
+    random_forest,
+    rmse,
+)
 from tillwise.operators.cleaning import Cap, CapAtPercentile, Drop, Replace, Rule, clean_by_rules
 from tillwise.operators.ordered import top_k_per_group, top_n
 from tillwise.operators.relational import flag_cohort, union_all, union_tagged, with_group_facts
@@ -104,7 +112,8 @@ def compare_cleaning(
         error = scored.where(is_test).agg(rmse("predicted_price", "price")).first()[0]
         return scored.select(F.lit(name).alias("trial"), "*", F.lit(error).cast("double").alias("rmse")), error
 
-    predictions, errors = zip(*concurrently(spark, run, trials))
+    at_once = fits_at_once(split.where(~is_test).count() * folds)
+    predictions, errors = zip(*concurrently(spark, run, trials, at_once))
     figures = [{"trial": name, "rmse": error, "baseline_rmse": errors[0]} for name, error in zip(trials, errors)]
     report(spark, figures, f"{output}/trials")
     return union_all(predictions)
